@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.analytics.facts import LISTED_PRODUCT, known_price, of_feed
 from shelfline.config import BRAND_FEED
-from shelfline.functions.times import SECONDS_PER_HOUR
+from shelfline.functions.times import SECONDS_PER_HOUR, seconds_between
 from shelfline.operators.components import connected_components
 from shelfline.operators.normalize import clean_names
 from shelfline.operators.sequences import dated, value_runs
@@ -76,7 +76,7 @@ def soldout_periods(products: DataFrame) -> DataFrame:
         F.bool_and(~F.col("issoldout").eqNullSafe(0)).alias("sold_out")
     )
     spells = value_runs(observations, ["goodsname"], "createdat", "sold_out").where("sold_out")
-    hours = F.timestamp_diff("second", "started_at", "ended_at") / SECONDS_PER_HOUR
+    hours = seconds_between(F.col("started_at"), F.col("ended_at")) / SECONDS_PER_HOUR
     return spells.select(
         "goodsname",
         "started_at",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.analytics.facts import LISTED_PRODUCT, daily_ranks, known_price, ranked_rows
 from shelfline.config import BRAND_FEED, RANK_FEED
-from shelfline.functions.times import SECONDS_PER_HOUR, epoch_seconds
+from shelfline.functions.times import SECONDS_PER_HOUR, epoch_seconds, seconds_between
 from shelfline.operators.groups import top_per_group
 from shelfline.operators.sequences import dated, day_streaks, with_day_before
 
@@ -41,7 +41,7 @@ def latest_rank_of_listings(products: DataFrame, max_age_hours: int = 48) -> Dat
         .withColumn("latest", F.last("ranking", ignorenulls=True).over(so_far))
         .where(F.col("listed") & (F.col("span") == own_span))
     )
-    age = F.timestamp_diff("second", "latest.ranked_at", "createdat")
+    age = seconds_between(F.col("latest.ranked_at"), F.col("createdat"))
     fresh = listings.withColumn("latest", F.when(age <= max_age, F.col("latest")))
     return fresh.select("goodsname", "createdat", "latest.*")
 

@@ -1,7 +1,8 @@
 """Snapshot bodies in relaxed JSON, parsed inside the JVM without a schema.
 
-A record is a map from each key, as spelled, to a variant value. Unlike a struct schema this keeps
-unknown keys, both spellings of a key, and the JSON type of every value.
+A record is a list of `keys` and a list of variant `values`, both from last to first, so that of
+repeated keys the last is found. Unlike a struct schema this keeps unknown keys, both spellings of a
+key, and the JSON type of every value.
 """
 
 from __future__ import annotations
@@ -20,63 +21,90 @@ RELAXED_SYNTAX = {
     "allowBackslashEscapingAnyCharacter": "true",
 }
 
+TEXT_MAP = "map<string,string>"
+COMMENT_OR_STRING = (
+    r"(?s)(//[^\n]*|/\*.*?\*/)"
+    r"""|(")((?:[^"\\]++|\\.)*+")"""
+    r"""|(')((?:[^'\\]++|\\.)*+')"""
+)
+
 
 def parse_value(text: Column) -> Column:
     """Any JSON value as a variant; null if the text is no JSON."""
     return F.from_json(text, "variant", RELAXED_SYNTAX)
 
 
-def parse_records(body: Column) -> Column:
+def parse_records(body: Column, ignore_case: bool = True) -> Column:
     """The records of a body: its first JSON value, if that is an object or an array of objects.
 
     Any other body gives null. Text after the first value is ignored.
     """
-    return F.coalesce(_parse(body, "variant"), F.transform(_parse(body, "string"), _as_variants))
+
+    def from_variants(record: Column) -> Column:
+        return _indexed(F.map_keys(record), F.map_values(record), ignore_case)
+
+    def from_texts(record: Column, marked: Column) -> Column:
+        values = F.zip_with(F.map_values(record), F.map_values(marked), _as_variant)
+        return _indexed(F.map_keys(record), values, ignore_case)
+
+    # A variant cannot hold a nested object that repeats a key, so such a body is read as text. A
+    # copy whose strings all start with a space then tells "1" from 1.
+    marked_body = F.regexp_replace(body, COMMENT_OR_STRING, "$1$2$4 $3$5")
+    return F.coalesce(
+        F.transform(_objects(body, "variant"), from_variants),
+        F.zip_with(_objects(body, "string"), _objects(marked_body, "string"), from_texts),
+    )
 
 
-def _parse(body: Column, value_type: str) -> Column:
+def _objects(body: Column, value_type: str) -> Column:
     options = {**RELAXED_SYNTAX, "allowNonNumericNumbers": "false"}
     record = f"map<string,{value_type}>"
     parsed = F.coalesce(
         F.from_json(body, f"array<{record}>", options), F.array(F.from_json(body, record, options))
     )
-    only_objects = F.filter(F.array(parsed), lambda all_: F.forall(all_, lambda one: one.isNotNull()))
-    return F.get(only_objects, 0)
 
+    def has_no_null(records: Column) -> Column:
+        return F.size(F.array_compact(records)) == F.size(records)
+
+    return F.get(F.filter(F.array(parsed), has_no_null), 0)
 
-def _as_variants(record: Column) -> Column:
-    # Variants cannot hold a nested object that repeats a key. Such a body is read as text instead.
-    def convert(_: Column, text: Column) -> Column:
-        nested = F.when(text.rlike(r"\A[\[{]"), F.try_parse_json(text))
-        return F.coalesce(nested, text.cast("variant"))
 
-    return F.transform_values(record, convert)
+def _as_variant(text: Column, marked: Column) -> Column:
+    members = F.map_from_entries(distinct_fields(_index_map(F.from_json(text, TEXT_MAP), False)))
+    return (
+        F.when(marked.startswith(" "), text.cast("variant"))
+        .when(F.try_parse_json(text).isNotNull(), F.try_parse_json(text))
+        .when(text.startswith("["), F.to_variant_object(F.from_json(text, "array<string>")))
+        .otherwise(F.to_variant_object(members))
+    )
 
 
-def index_record(record: Column, ignore_case: bool = True) -> Column:
-    """A record's keys and values, last first, so that of repeated keys the last is found."""
-    keys = F.map_keys(record)
+def _indexed(keys: Column, values: Column, ignore_case: bool) -> Column:
     if ignore_case:
         keys = F.transform(keys, lambda key: F.lower(key))
-    return F.struct(F.reverse(keys).alias("keys"), F.reverse(F.map_values(record)).alias("values"))
+    return F.struct(F.reverse(keys).alias("keys"), F.reverse(values).alias("values"))
+
 
+def _index_map(entries: Column, ignore_case: bool = True) -> Column:
+    return _indexed(F.map_keys(entries), F.map_values(entries), ignore_case)
 
-def field_value(indexed: Column, name: str) -> Column:
-    """The variant under `name` in an indexed record; null if the key is absent."""
-    position = F.array_position(indexed["keys"], name).cast("int")
-    return F.get(indexed["values"], position - 1)
 
+def field_value(record: Column, name: str) -> Column:
+    """The variant under `name` in a record; null if the key is absent."""
+    position = F.array_position(record["keys"], name).cast("int")
+    return F.get(record["values"], position - 1)
 
-def field_text(indexed: Column, name: str) -> Column:
+
+def field_text(record: Column, name: str) -> Column:
     """A string's decoded text or any other value's JSON text; null if absent or null."""
-    return field_value(indexed, name).cast("string")
+    return field_value(record, name).cast("string")
 
 
-def distinct_fields(indexed: Column) -> Column:
-    """One `(keys, values)` entry for each key of an indexed record, with its last value."""
-    entries = F.arrays_zip(indexed["keys"].alias("keys"), indexed["values"].alias("values"))
+def distinct_fields(record: Column) -> Column:
+    """One `(keys, values)` entry for each key of a record, with its last value."""
+    entries = F.arrays_zip(record["keys"].alias("keys"), record["values"].alias("values"))
     return F.filter(
-        entries, lambda entry, index: F.array_position(indexed["keys"], entry["keys"]) == index + 1
+        entries, lambda entry, index: F.array_position(record["keys"], entry["keys"]) == index + 1
     )
 
 
@@ -101,17 +129,15 @@ def flag_labels(value: Column) -> Column:
 
 def review_items(value: Column) -> Column:
     """The non-null items of a review list as `(type, value, gauge)` texts; null if it is null."""
-    item_type = "map<string,string>"
     listed = F.try_variant_get(value, "$", "array<variant>")
-    present = F.filter(listed, lambda item: item.isNotNull() & ~F.is_variant_null(item))
-    text = value.cast("string")
-    items = F.coalesce(
-        F.transform(present, lambda item: F.try_variant_get(item, "$", item_type)),
-        F.array_compact(F.from_json(text, f"array<{item_type}>")),
-        F.when(text.isNotNull(), F.array().cast(f"array<{item_type}>")),
-    )
+    items = F.coalesce(listed, F.when(~F.is_variant_null(value) & value.isNotNull(), F.array()))
+    present = F.filter(items, lambda item: item.isNotNull() & ~F.is_variant_null(item))
+
+    def members(item: Column) -> Column:
+        as_object = F.try_variant_get(item, "$", TEXT_MAP)
+        return F.coalesce(as_object, F.from_json(item.cast("string"), TEXT_MAP))
 
     def pick(item: Column) -> Column:
         return F.struct(*(field_value(item, name).alias(name) for name in REVIEW_FIELDS))
 
-    return F.transform(F.transform(items, lambda item: index_record(item)), pick)
+    return F.transform(F.transform(F.transform(present, members), lambda item: _index_map(item)), pick)

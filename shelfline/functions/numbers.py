@@ -42,7 +42,7 @@ def parse_percent(value: Column) -> Column:
     return lenient_int(without(value, "%"))
 
 
-def parse_indicator(value: Column, number=None) -> Column:
+def parse_indicator(value: Column, number: Column | None = None) -> Column:
     """1 for true and 0 for false, quoted or not; otherwise `number`, by default a 16-bit reading."""
     text = value.cast("string")
     number = lenient_int(value, "smallint") if number is None else number

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,15 @@ def restamp_created_at(created_at: Column, time_of_day: Column) -> Column:
     return F.when(is_real, F.concat(F.substring(created_at, 1, 11), time_of_day))
 
 
+def local_time(time: dt.datetime | str) -> Column:
+    """A constant timestamp without zone. A plain literal would get the session's zone."""
+    return F.lit(str(time)).cast("timestamp_ntz")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole wall-clock seconds. Unlike `timestamp_diff`, this ignores the session's zone."""
+    return (end - start).cast("bigint")
+
+
 def epoch_seconds(time: Column) -> Column:
-    """Whole wall-clock seconds since 1970 of a timestamp without zone."""
-    return F.timestamp_diff("second", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+    return seconds_between(local_time("1970-01-01"), time)

@@ -19,11 +19,8 @@ MAX_PROMOTED_FIELDS = 100
 
 
 def parse_bodies(files: DataFrame, ignore_case: bool = True) -> DataFrame:
-    """Adds `records`, the indexed records of each body; null where the body is corrupt."""
-    records = F.transform(
-        json.parse_records(F.col("body")), lambda record: json.index_record(record, ignore_case)
-    )
-    return with_computed(files, "records", records)
+    """Adds `records`, the parsed records of each body; null where the body is corrupt."""
+    return with_computed(files, "records", json.parse_records(F.col("body"), ignore_case))
 
 
 def classify_files(files: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.times import local_time
 from shelfline.operators.sequences import dated
 from shelfline.sinks.batches import BatchStore
 
@@ -50,9 +52,8 @@ def apply_history(store: BatchStore, products: DataFrame, batches: int = 3) -> D
     first, last = products.agg(F.min("written_at"), F.max("written_at")).first()
     if first is not None:
         span = (last - first) / batches + dt.timedelta(seconds=1)
-        bounds = [(first + span * step).isoformat(" ") for step in range(batches + 1)]
-        for start, end in zip(bounds, bounds[1:]):
-            low, high = (F.lit(bound).cast("timestamp_ntz") for bound in (start, end))
-            rows = products.where((F.col("written_at") >= low) & (F.col("written_at") < high))
-            apply_batch(store, f"{start} to {end}".replace(":", ""), rows)
+        written_at = F.col("written_at")
+        for start, end in pairwise(first + span * step for step in range(batches + 1)):
+            rows = products.where((written_at >= local_time(start)) & (written_at < local_time(end)))
+            apply_batch(store, f"{start:%Y%m%dT%H%M%S}-{end:%Y%m%dT%H%M%S}", rows)
     return store.read(SUMMARY, schema=summarise(products).schema)

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.config import FLAG, PRODUCT, REVIEW
+from shelfline.functions.times import local_time
 from shelfline.operators.normalize import normalize_feeds
 from shelfline.plans import brand_summary, catalog, cleaning, loading, results, upkeep
 from shelfline.schemas import column_names, feed_table
 from shelfline.session import new_id, run_together, work_dir
 from shelfline.sinks.batches import BatchStore
+from shelfline.sinks.jdbc import trial_database
 from shelfline.sinks.layouts import DatedTables
 from shelfline.sinks.parquet import sink_parquet_append
-from shelfline.sinks.warehouse import CatalogWarehouse, create_tables
+from shelfline.sinks.warehouse import CatalogWarehouse, create_tables, warehouse_tables
 from shelfline.sources import tables
+from shelfline.sources.curated import scan_parquet
 from shelfline.storage import join_path
 
 
@@ -60,6 +63,12 @@ def build_review_detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build_table(spark, data_dir, REVIEW)
 
 
+def normalize_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the cleaning: the rows that each file's records would give in the three tables."""
+    cleaned = normalize_feeds(tables.listing_feeds(spark, data_dir), tables.category_rules(spark, data_dir))
+    return results.rows_per_kind(cleaned, ["feed", "source_path"])
+
+
 def rerun_day_replacing_output(
     spark: SparkSession, data_dir: str, run_date: str = "20250707", first_run_at: str = "2025-07-08"
 ) -> DataFrame:
@@ -70,10 +79,10 @@ def rerun_day_replacing_output(
     feeds = {feed: tables.listings(spark, data_dir, feed) for feed in tables.LISTING_TABLES}
     rules = tables.category_rules(spark, data_dir)
     output = DatedTables(spark, work_dir(spark, "curated"))
-    landed = F.col("landed_at") < F.lit(first_run_at).cast("timestamp_ntz")
+    landed = F.col("landed_at") < local_time(first_run_at)
     cleaning.clean_listings((records.where(landed) for records in feeds.values()), output, rules)
     cleaning.reclean_listings_of_day(feeds, output, run_date, rules)
-    return results.rows_per_kind(output, ["feed", "source_path"])
+    return results.rows_per_kind(output.read_all(), ["feed", "source_path"])
 
 
 def quarantine_corrupt_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +106,52 @@ def load_product_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.loaded_rows(warehouse, targets)
 
 
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creates the listed feeds' warehouse tables, loads all staged rows, and sums up each table."""
+    feeds = sorted({group.feed for group in tables.feed_groups(spark, data_dir)})
+    warehouse = fresh_warehouse(spark)
+    warehouse_tables(warehouse, feeds, reset=True)
+    loads = {}
+    for kind, rows in tables.staged_tables(spark, data_dir).items():
+        loads.update(loading.by_feed(rows, kind, feeds))
+    rejections = loading.load_tables(loads, warehouse, fresh_store(spark, "journal"))
+    return results.load_summary(warehouse, rejections)
+
+
+def load_cleaned_day(spark: SparkSession, data_dir: str, run_date: str = "20250707") -> DataFrame:
+    """Cleans and stores all raw records, then runs each feed's daily load for one date."""
+    root, groups = work_dir(spark, "lake"), tables.feed_groups(spark, data_dir)
+    feeds = tables.listing_feeds(spark, data_dir)
+    cleaning.clean_listings(feeds, DatedTables.in_lake(spark, root), tables.category_rules(spark, data_dir))
+    warehouse, rejections = fresh_warehouse(spark), {}
+    warehouse_tables(warehouse, tables.LISTING_TABLES)
+    for feed in tables.LISTING_TABLES:
+        rejections.update(loading.run_daily_load(spark, root, feed, run_date, groups, warehouse))
+    return results.load_summary(warehouse, rejections)
+
+
+def append_staged_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends the staged flags to a Parquet table partitioned by feed, and reads them back."""
+    flags = tables.staged(spark, data_dir, FLAG)
+    folder = sink_parquet_append(flags, work_dir(spark, "tables"), FLAG)
+    return scan_parquet(spark, folder).select(*flags.columns)
+
+
+def scan_staged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged reviews as a load reads them, with the columns of all their files."""
+    return scan_parquet(spark, tables.table_path(data_dir, tables.STAGED_TABLES[REVIEW]))
+
+
+def jdbc_trial_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads all staged flags over JDBC into a new schema of the trial database, and reads them back."""
+    warehouse = trial_database(spark, f"shelf_{new_id()}")
+    flags = tables.staged(spark, data_dir, FLAG)
+    loads = loading.by_feed(flags, FLAG, sorted({*loading.feeds_in(flags), *tables.LISTING_TABLES}))
+    create_tables(warehouse, loads)
+    loading.load_tables(loads, warehouse, fresh_store(spark, "journal"))
+    return results.loaded_rows(warehouse, loads)
+
+
 def scratch_schema_trial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tries the load of all staged rows in a scratch schema, and sums up its three tables."""
     scratch, journal = fresh_warehouse(spark), fresh_store(spark, "journal")

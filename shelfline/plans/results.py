@@ -11,7 +11,6 @@ from shelfline.config import FLAG, KINDS, PRODUCT, REVIEW
 from shelfline.operators.normalize import union_all
 from shelfline.plans.loading import Rejections
 from shelfline.schemas import WarehouseTable
-from shelfline.sinks.layouts import DatedTables
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.curated import scan_folders
 
@@ -23,19 +22,15 @@ def stack_kinds(tables: Mapping[str, DataFrame], *columns: str | Column) -> Data
     return union_all(rows.select(F.lit(kind).alias("kind"), *columns) for kind, rows in tables.items())
 
 
-def _stored(tables: DatedTables, *columns: str) -> DataFrame:
-    return stack_kinds({kind: tables.read(kind) for kind in KINDS}, *columns)
-
-
-def rows_per_kind(tables: DatedTables, keys: Sequence[str]) -> DataFrame:
+def rows_per_kind(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """`product_rows`, `flag_rows` and `review_rows` for each combination of `keys`."""
     counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in ROW_COUNTS.items())
-    return _stored(tables, *keys).groupBy(*keys).agg(*counts)
+    return stack_kinds(tables, *keys).groupBy(*keys).agg(*counts)
 
 
-def rows_per_group(tables: DatedTables) -> DataFrame:
+def rows_per_group(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Files, rows and distinct names per feed, group and kind."""
-    rows = _stored(tables, "feed", "source_group", "source_path", "goodsname")
+    rows = stack_kinds(tables, "feed", "source_group", "source_path", "goodsname")
     return rows.groupBy("feed", "source_group", "kind").agg(
         F.count_distinct("source_path").alias("files"),
         F.count("*").alias("row_count"),

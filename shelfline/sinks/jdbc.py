@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.schemas import WarehouseColumn, WarehouseTable
-from shelfline.session import checkpointed, new_id
+from shelfline.session import checkpointed, is_single_machine, new_id
 from shelfline.sinks.warehouse import checked_name
 
 # Connection properties that are meant for Spark's JDBC source and not for the database.
@@ -19,6 +19,7 @@ DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000"}
 # The codes of java.sql.Types, and how the warehouse tables spell them.
 SQL_TYPES = {4: "INTEGER", 5: "SMALLINT", 6: "FLOAT", 8: "FLOAT", 12: "VARCHAR({})", 93: "TIMESTAMP"}
 
+TRIAL_SETTINGS = "spark.shelfline.jdbc."
 ROW_NUMBER = "load_row"
 LOAD_LOG = WarehouseTable(
     "load_log",
@@ -164,6 +165,28 @@ class JdbcWarehouse:
                 raise
 
 
+def trial_database(spark: SparkSession, schema: str) -> JdbcWarehouse:
+    """A schema in the database that the session's `spark.shelfline.jdbc.*` settings describe.
+
+    `url` is the JDBC URL and the others are connection properties. Without them a single-machine
+    session gets a new embedded Derby database, which no other process can see.
+    """
+    settings = {
+        key.removeprefix(TRIAL_SETTINGS): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(TRIAL_SETTINGS)
+    }
+    if "url" in settings:
+        return JdbcWarehouse(spark, settings.pop("url"), schema, settings)
+    if not is_single_machine(spark):
+        raise RuntimeError(f"set {TRIAL_SETTINGS}url to a database that all executors can reach")
+    system = spark.sparkContext._jvm.java.lang.System
+    if system.getProperty("derby.stream.error.file") is None:
+        system.setProperty("derby.stream.error.field", "java.lang.System.err")
+    url = f"jdbc:derby:memory:{checked_name(schema)};create=true"
+    return JdbcWarehouse(spark, url, schema, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
 class _Database:
     """Statements and catalog lookups on an open connection, in the database's own letter case."""
 

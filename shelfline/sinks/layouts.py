@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfline.config import CURATED_AREA, KINDS, FeedGroup
 from shelfline.functions import paths
+from shelfline.functions.times import local_time
 from shelfline.operators.columns import add_missing_columns
 from shelfline.session import run_together
 from shelfline.sinks.batches import BatchStore
@@ -70,6 +71,9 @@ class DatedTables:
         """All rows of a kind, in the shape that the load jobs and the reports take."""
         return self._with_folder(self.store.read(kind, schema=self._empty_schema(kind)), kind)
 
+    def read_all(self) -> dict[str, DataFrame]:
+        return {kind: self.read(kind) for kind in KINDS}
+
     def read_day(self, kind: str, groups: Sequence[FeedGroup], run_date: str | dt.date) -> DataFrame:
         day = self._day_filter({group.feed for group in groups}, run_date)
         rows = self.store.read(kind, day, self._empty_schema(kind))
@@ -89,10 +93,9 @@ class DatedTables:
     @staticmethod
     def _stamped(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         path = F.col("source_path")
-        now = dt.datetime.now().isoformat(" ")
         stamps = {
             "file_date": paths.run_dates(paths.file_name(path)),
-            "written_at": F.lit(now).cast("timestamp_ntz"),
+            "written_at": local_time(dt.datetime.now()),
         }
         lineage = {
             "feed": paths.feed_of(path),

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from shelfline.config import FeedGroup
 from shelfline.functions.json import RELAXED_SYNTAX
 from shelfline.functions.paths import directory_of
-from shelfline.operators.columns import present
+from shelfline.operators.columns import column, present
 from shelfline.storage import Storage, escape_glob, join_path
 
 CORRUPT_RECORD = "_corrupt_record"
@@ -138,6 +138,7 @@ def scan_json_lenient(
     reader = spark.read.options(
         **RELAXED_SYNTAX,
         multiLine=True,
+        recursiveFileLookup=True,
         encoding="UTF-8",
         prefersDecimal=True,
         mode="PERMISSIVE",
@@ -156,5 +157,8 @@ def capture_corrupt_json(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Splits the result of `scan_json_lenient` into parsed records and rows of unparseable text."""
     if not present(records, [CORRUPT_RECORD]):
         records = records.withColumn(CORRUPT_RECORD, F.lit(None).cast("string"))
-    corrupt = F.col(CORRUPT_RECORD).isNotNull()
+    # Spark refuses a scan that reads nothing but the corrupt text, so the test names one field too.
+    fields = [name for name in records.columns if name not in (CORRUPT_RECORD, "source_path")]
+    probe = F.array(F.col(CORRUPT_RECORD), *(column(name).cast("string") for name in fields[:1]))
+    corrupt = F.get(F.slice(probe, 1, 1), 0).isNotNull()
     return records.where(~corrupt).drop(CORRUPT_RECORD), records.where(corrupt)
