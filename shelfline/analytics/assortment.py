@@ -9,6 +9,7 @@ from shelfline.analytics.facts import LISTED_PRODUCT, known_price, of_feed
 from shelfline.config import BRAND_FEED
 from shelfline.functions.times import SECONDS_PER_HOUR, seconds_between
 from shelfline.operators.components import connected_components
+from shelfline.operators.joins import join_back
 from shelfline.operators.normalize import clean_names
 from shelfline.operators.sequences import dated, value_runs
 from shelfline.session import checkpointed
@@ -93,7 +94,7 @@ def identity_groups(records: DataFrame) -> DataFrame:
     linked = sightings.where(F.col("link").isNotNull())
     # Tying a page's names to one of them connects them with one edge each.
     pages = linked.groupBy("link").agg(F.min("goodsname").alias("anchor"))
-    edges = linked.join(pages, "link").select(F.col("goodsname").alias("a"), F.col("anchor").alias("b"))
+    edges = join_back(linked, pages, ["link"]).select("goodsname", "anchor").toDF("a", "b")
     roots = connected_components(edges).withColumnRenamed("node", "goodsname")
 
     anchored = pages.groupBy(F.col("anchor").alias("goodsname")).agg(F.count("*").alias("links"))
@@ -107,7 +108,7 @@ def identity_groups(records: DataFrame) -> DataFrame:
     groups = names.groupBy("group_name").agg(
         F.count("*").alias("group_names"), F.coalesce(F.sum("links"), F.lit(0)).alias("group_links")
     )
-    return names.join(groups, "group_name").select(
+    return join_back(names, groups, ["group_name"]).select(
         "goodsname", "group_name", "group_names", "group_links"
     )
 

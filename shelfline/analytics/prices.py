@@ -11,6 +11,7 @@ from shelfline.analytics.facts import LISTED_PRODUCT, daily_ranking_prices, pric
 from shelfline.functions.times import epoch_seconds
 from shelfline.operators.groups import exact_median, top_per_group
 from shelfline.operators.sequences import value_runs, with_day_before
+from shelfline.session import checkpointed
 
 PERCENTS = (10, 25, 50, 75, 90, 99)
 
@@ -77,12 +78,10 @@ def price_rollup(products: DataFrame) -> DataFrame:
         F.count(discount).alias("discounted_rows"),
         F.sum(discount).alias("discounts"),
     )
-    histogram = per_level(prices).groupBy("cell", "saleprice").agg(
-        *(F.sum(name).alias(name) for name in measures)
-    )
+    sums = [F.sum(name).alias(name) for name in measures]
+    histogram = checkpointed(per_level(prices).groupBy("cell", "saleprice").agg(*sums))
     totals = histogram.groupBy("cell").agg(
-        F.sum(F.col("saleprice").cast("double") * F.col("rows")).alias("prices"),
-        *(F.sum(name).alias(name) for name in measures),
+        F.sum(F.col("saleprice").cast("double") * F.col("rows")).alias("prices"), *sums
     )
     names = per_level(rows.select(*dimensions, "goodsname").distinct()).groupBy("cell").agg(
         F.count_distinct("goodsname").alias("names")

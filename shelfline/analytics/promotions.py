@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.analytics.facts import flag_rows, of_feed, ranked_rows
@@ -24,13 +24,16 @@ def rank_with_and_without_flag(products: DataFrame, flags: DataFrame) -> DataFra
     days = ranked_rows(products).groupBy("goodsname", "day").agg(F.min("rank").alias("rank"))
     flagged = flag_rows(of_feed(flags, RANK_FEED)).select("goodsname", "day", "flag").distinct()
     # The days without a label are all days minus those with it, so they are never listed.
-    overall = days.groupBy("goodsname").agg(F.count("*").alias("days"), F.sum("rank").alias("ranks"))
-    labelled = flagged.join(days, ["goodsname", "day"]).groupBy("goodsname", "flag").agg(
-        F.count("*").alias("flag_days"), F.sum("rank").alias("flag_ranks")
+    life = Window.partitionBy("goodsname")
+    days = days.withColumns({"days": F.count("*").over(life), "ranks": F.sum("rank").over(life)})
+    labelled = (
+        flagged.join(days, ["goodsname", "day"])
+        .groupBy("goodsname", "flag", "days", "ranks")
+        .agg(F.count("*").alias("flag_days"), F.sum("rank").alias("flag_ranks"))
     )
     rank_with = F.col("flag_ranks") / F.col("flag_days")
     rank_without = (F.col("ranks") - F.col("flag_ranks")) / (F.col("days") - F.col("flag_days"))
-    comparable = labelled.join(overall, "goodsname").where(F.col("flag_days") < F.col("days"))
+    comparable = labelled.where(F.col("flag_days") < F.col("days"))
     return comparable.groupBy("flag").agg(
         F.count("*").alias("names"),
         F.avg(rank_with).alias("rank_with"),

@@ -10,6 +10,7 @@ from shelfline.config import BRAND_FEED, RANK_FEED
 from shelfline.functions.times import SECONDS_PER_HOUR, epoch_seconds, seconds_between
 from shelfline.operators.groups import top_per_group
 from shelfline.operators.sequences import dated, day_streaks, with_day_before
+from shelfline.session import checkpointed
 
 TOP_TEN = 10
 
@@ -119,8 +120,8 @@ def cohort_retention(products: DataFrame) -> DataFrame:
     cohort = ["source_group", "entry_day"]
     present = ranked_rows(products).select(*LISTED_PRODUCT, "day").distinct()
     entry_day = F.min("day").over(Window.partitionBy(*LISTED_PRODUCT))
-    counts = present.withColumn("entry_day", entry_day).groupBy(*cohort, "day").count()
-    last_day = ranked_rows(products).agg(F.max("day")).scalar()
+    counts = checkpointed(present.withColumn("entry_day", entry_day).groupBy(*cohort, "day").count())
+    last_day = counts.agg(F.max("day")).scalar()
 
     # Each day with survivors also yields the empty days that follow it.
     by_day = Window.partitionBy(*cohort).orderBy("day")

@@ -164,7 +164,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     add["warehouse"]("--schema", default="preprocessed_data")
     add["warehouse"]("--jdbc-url", help="default: tables in Spark's own catalog")
     add["warehouse"]("--jdbc-option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
-    add["warehouse"]("--location", help="where a new catalog schema keeps its tables")
+    add["warehouse"]("--location", help="where new catalog tables keep their files")
     add["once"]("--load-id", help="a second run with the same id loads nothing twice")
     return shared
 

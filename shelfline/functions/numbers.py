@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted number formats; group 1 is the part that is converted.
-WHOLE_NUMBER = r"\A\s*([+-]?[0-9]+)\s*\z"
+# Accepted number formats. Only the whole part, group 1, of the last one is converted.
+WHOLE_NUMBER = r"\A\s*[+-]?[0-9]+\s*\z"
+DECIMAL_NUMBER = r"\A\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*\z"
 NUMBER_WITH_FRACTION = r"\A\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
-DECIMAL_NUMBER = r"\A\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*\z"
 
 
-def _convert(value: Column, pattern: str, data_type: str) -> Column:
-    # A failed cast throws internally, which is slow, so text that does not match never reaches it.
-    digits = F.regexp_extract(value.cast("string"), pattern, 1)
-    return F.nullif(digits, F.lit("")).try_cast(data_type)
+def _cast_matching(text: Column, pattern: str, data_type: str) -> Column:
+    # The pattern is stricter than the cast, and it is faster than a cast that fails.
+    return F.when(text.rlike(pattern), text.try_cast(data_type))
 
 
 def without(value: Column, symbol: str) -> Column:
@@ -24,12 +23,13 @@ def without(value: Column, symbol: str) -> Column:
 
 def strict_int(value: Column) -> Column:
     """A 32-bit whole number; a fraction gives null."""
-    return _convert(value, WHOLE_NUMBER, "int")
+    return _cast_matching(value.cast("string"), WHOLE_NUMBER, "int")
 
 
 def lenient_int(value: Column, data_type: str = "int") -> Column:
     """A number with its fraction cut off toward zero. Exponents and overflow give null."""
-    return _convert(value, NUMBER_WITH_FRACTION, data_type)
+    digits = F.regexp_extract(value.cast("string"), NUMBER_WITH_FRACTION, 1)
+    return F.nullif(digits, F.lit("")).try_cast(data_type)
 
 
 def parse_price(value: Column) -> Column:
@@ -58,7 +58,7 @@ def fallback_original_price(original: Column, sale: Column) -> Column:
 def coerce_rating(value: Column) -> Column:
     """The mean rating as a float: 0.0 if it is missing, but null if it is junk such as `4,5`."""
     text = F.coalesce(F.nullif(value.cast("string"), F.lit("")), F.lit("0"))
-    return _convert(text, DECIMAL_NUMBER, "float")
+    return _cast_matching(text, DECIMAL_NUMBER, "float")
 
 
 def plain_decimal(value: Column) -> Column:

@@ -31,7 +31,8 @@ def snapshot_time(name: Column) -> Column:
 
     The digits are not checked, so a name that ends in a date gives a time like `25:07:16`.
     """
-    digits = F.lpad(F.regexp_extract(name, r"([0-9]{6})(?:\.json)?\z", 1), 6, "0")
+    ending = F.right(name, F.lit(len("000000.json")))
+    digits = F.lpad(F.regexp_extract(ending, r"([0-9]{6})(?:\.json)?\z", 1), 6, "0")
     return F.concat_ws(":", *(F.substring(digits, start, 2) for start in (1, 3, 5)))
 
 
@@ -81,9 +82,8 @@ def curated_directory(directory: Column) -> Column:
     return F.regexp_replace(directory, rf"\A{RAW_AREA}(?=/|\z)", CURATED_AREA)
 
 
-def category_label(path: Column, rules: Iterable[CategoryRule]) -> Column:
-    """The label of the lowest-priority rule whose keyword is in the lower-cased path, or null."""
-    lowered = F.lower(path)
+def category_label(lowered: Column, rules: Iterable[CategoryRule]) -> Column:
+    """The label of the lowest-priority rule whose keyword is in a lower-cased path, or null."""
     by_priority = sorted(rules, key=lambda rule: rule.priority)
     labels = [F.when(lowered.contains(rule.keyword), rule.label) for rule in by_priority]
     return F.coalesce(*labels, F.lit(None).cast("string"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.config import BRAND_FEED, RANK_FEED
 from shelfline.functions import strip_bracket_tags
+from shelfline.session import checkpointed
 
 # Words that mark an edition of a product: renewal, n-th generation, limited, edition, new.
 EDITION_WORDS = ("리뉴얼", "[0-9]+세대", "한정", "한정판", "에디션", "renewal", "limited", "edition", "new")
@@ -62,7 +63,7 @@ def match_listings(products: DataFrame) -> DataFrame:
         F.count_if(F.col("feed") == RANK_FEED).alias("rows"),
         F.bool_or(F.col("feed") == BRAND_FEED).alias("listed"),
     )
-    names = names.withColumn("words", name_words(F.col("goodsname")))
+    names = checkpointed(names.withColumn("words", name_words(F.col("goodsname"))))
     listings = names.where("listed")
     choice = F.struct((-F.col("rows")).alias("order"), F.col("goodsname").alias("name"))
     ranked = _keys(names.where(F.col("rows") > 0)).groupBy("key", F.col("level").alias("ranked_level"))

@@ -10,12 +10,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.analytics.facts import LISTED_PRODUCT, daily_ranking_prices
 
-OVERLAP_SCHEMA = "source_group string, day int, other int, overlap double"
+# The sums for each two days of a category. `names` and `deviation` belong to a day with itself.
+CELL_SCHEMA = (
+    "source_group string, day int, other int, overlap double, names bigint, deviation double"
+)
 EFFECT_SCHEMA = "source_group string, day int, names bigint, effect double"
 
 
@@ -24,50 +27,65 @@ def adjusted_price_levels(products: DataFrame) -> DataFrame:
 
     The level is null on a day that no chain of shared products connects to the first day.
     """
-    prices = daily_ranking_prices(products).select(
-        *LISTED_PRODUCT, F.unix_date("day").alias("day"), F.log("price").alias("log_price")
+    point = F.struct(F.unix_date("day").alias("day"), F.log("price").alias("log_price"))
+    histories = (
+        daily_ranking_prices(products)
+        .groupBy(*LISTED_PRODUCT)
+        .agg(F.collect_list(point).alias("points"))
+        .select("source_group", "points.day", "points.log_price")
     )
-    deviation = F.col("log_price") - F.avg("log_price").over(Window.partitionBy(*LISTED_PRODUCT))
-    days = prices.withColumn("deviation", deviation).groupBy("source_group", "day").agg(
-        F.count("*").alias("names"), F.sum("deviation").alias("deviation")
+    cells = (
+        histories.mapInPandas(_partial_sums, CELL_SCHEMA)
+        .groupBy("source_group", "day", "other")
+        .agg(*(F.sum(name).alias(name) for name in ("overlap", "names", "deviation")))
     )
-    calendars = (
-        prices.groupBy(*LISTED_PRODUCT)
-        .agg(F.sort_array(F.collect_list("day")).alias("days"))
-        .groupBy("source_group", "days")
-        .agg(F.count("*").alias("names"))
-    )
-    overlaps = calendars.mapInPandas(_day_overlaps, OVERLAP_SCHEMA)
-    overlaps = overlaps.groupBy("source_group", "day", "other").agg(F.sum("overlap").alias("overlap"))
-    effects = days.groupBy("source_group").cogroup(overlaps.groupBy("source_group"))
-    return effects.applyInPandas(_solve_day_effects, EFFECT_SCHEMA).select(
-        "source_group",
-        F.date_from_unix_date("day").alias("day"),
-        "names",
-        (100 * F.exp("effect")).alias("price_level"),
+    return (
+        cells.groupBy("source_group")
+        .applyInPandas(_solve_day_effects, EFFECT_SCHEMA)
+        .select(
+            "source_group",
+            F.date_from_unix_date("day").alias("day"),
+            "names",
+            (100 * F.exp("effect")).alias("price_level"),
+        )
     )
 
 
-def _day_overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For two days, the products priced on both, each weighted by one over its number of days."""
+def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each batch's share of the equations.
+
+    `overlap` counts the products priced on both days, each weighted by one over its number of days.
+    `deviation` adds up how far their log prices lie above their own means.
+    """
     for batch in batches:
-        for group, calendars in batch.groupby("source_group"):
-            lengths = calendars["days"].map(len).to_numpy()
-            days, positions = np.unique(np.concatenate(calendars["days"].to_list()), return_inverse=True)
-            priced = np.zeros((len(calendars), len(days)))
-            priced[np.repeat(np.arange(len(calendars)), lengths), positions] = 1
-            overlap = (priced.T * (calendars["names"].to_numpy() / lengths)) @ priced
-            day, other = np.nonzero(overlap)
+        for group, histories in batch.groupby("source_group"):
+            lengths = histories["day"].map(len).to_numpy()
+            product = np.repeat(np.arange(len(histories)), lengths)
+            days, day = np.unique(np.concatenate(histories["day"].to_list()), return_inverse=True)
+            log_price = np.concatenate(histories["log_price"].to_list())
+            deviation = log_price - (np.bincount(product, log_price) / lengths)[product]
+
+            priced = np.zeros((len(histories), len(days)))
+            priced[product, day] = 1
+            overlap = (priced.T / lengths) @ priced
+            row, column = np.nonzero(overlap)
             yield pd.DataFrame(
-                {"source_group": group, "day": days[day], "other": days[other], "overlap": overlap[day, other]}
+                {
+                    "source_group": group,
+                    "day": days[row],
+                    "other": days[column],
+                    "overlap": overlap[row, column],
+                    "names": np.bincount(day)[row] * (row == column),
+                    "deviation": np.bincount(day, deviation)[row] * (row == column),
+                }
             )
 
 
-def _solve_day_effects(days: pd.DataFrame, overlaps: pd.DataFrame) -> pd.DataFrame:
-    days = days.sort_values("day", ignore_index=True)
+def _solve_day_effects(cells: pd.DataFrame) -> pd.DataFrame:
+    days = cells[cells["day"] == cells["other"]].sort_values("day", ignore_index=True)
     overlap = np.zeros((len(days), len(days)))
-    cells = (np.searchsorted(days["day"], overlaps[side]) for side in ("day", "other"))
-    overlap[tuple(cells)] = overlaps["overlap"]
+    row, column = (np.searchsorted(days["day"], cells[side]) for side in ("day", "other"))
+    overlap[row, column] = cells["overlap"]
 
     connected = np.zeros(len(days), dtype=bool)
     frontier = np.arange(len(days)) == 0

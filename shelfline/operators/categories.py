@@ -14,43 +14,60 @@ from shelfline.config import CATEGORY_RULES, RANKING_FILE_PREFIX, CategoryRule
 from shelfline.functions.paths import category_label, file_name
 from shelfline.operators.columns import present
 
+LOWERED_PATH = "_lowered_path"
+
 
 def _own_category(frame: DataFrame) -> Column:
     return (F.col("category") if present(frame, ["category"]) else F.lit(None)).cast("string")
 
 
-def _override(path: Column, stem: Column, rules: Sequence[CategoryRule]) -> Column:
-    label = category_label(path, [rule for rule in rules if rule.overrides])
+def _override(stem: Column, rules: Sequence[CategoryRule]) -> Column:
+    label = category_label(F.col(LOWERED_PATH), [rule for rule in rules if rule.overrides])
     return F.when(stem.startswith(RANKING_FILE_PREFIX), label)
 
 
+def _default(rules: Sequence[CategoryRule]) -> Column:
+    return category_label(F.col(LOWERED_PATH), rules)
+
+
+def _with_columns(frame: DataFrame, path: Column, **columns: Column) -> DataFrame:
+    # A column of its own, so that the path is lowered once per row and not once per rule.
+    return frame.withColumn(LOWERED_PATH, F.lower(path)).withColumns(columns).drop(LOWERED_PATH)
+
+
 def default_category(
     frame: DataFrame, path: Column, rules: Sequence[CategoryRule] = CATEGORY_RULES
 ) -> DataFrame:
     """Fills each null category from the path; it stays null if no rule matches."""
-    return frame.withColumn("category", F.coalesce(_own_category(frame), category_label(path, rules)))
+    return _with_columns(frame, path, category=F.coalesce(_own_category(frame), _default(rules)))
 
 
 def override_rank_category(
     frame: DataFrame, path: Column, stem: Column, rules: Sequence[CategoryRule] = CATEGORY_RULES
 ) -> DataFrame:
-    """In ranking files, replaces the category by that of the list, if an overriding rule matches."""
-    return frame.withColumn("category", F.coalesce(_override(path, stem, rules), _own_category(frame)))
+    """In ranking files, replaces the category by the list's, if an overriding rule matches."""
+    category = F.coalesce(_override(stem, rules), _own_category(frame))
+    return _with_columns(frame, path, category=category)
 
 
-def assign_categories(frame: DataFrame, rules: Sequence[CategoryRule] = CATEGORY_RULES) -> DataFrame:
+def assign_categories(
+    frame: DataFrame, rules: Sequence[CategoryRule] = CATEGORY_RULES
+) -> DataFrame:
     """Applies both category steps, using the `source_path` column."""
     path = F.col("source_path")
-    return override_rank_category(default_category(frame, path, rules), path, file_name(path), rules)
+    filled = default_category(frame, path, rules)
+    return override_rank_category(filled, path, file_name(path), rules)
 
 
-def explain_categories(frame: DataFrame, rules: Sequence[CategoryRule] = CATEGORY_RULES) -> DataFrame:
+def explain_categories(
+    frame: DataFrame, rules: Sequence[CategoryRule] = CATEGORY_RULES
+) -> DataFrame:
     """Assigns categories and adds `decided_by`: `override`, `record`, `default` or `none`."""
     path = F.col("source_path")
     decided_by = (
-        F.when(_override(path, file_name(path), rules).isNotNull(), "override")
+        F.when(_override(file_name(path), rules).isNotNull(), "override")
         .when(_own_category(frame).isNotNull(), "record")
-        .when(category_label(path, rules).isNotNull(), "default")
+        .when(_default(rules).isNotNull(), "default")
         .otherwise("none")
     )
-    return assign_categories(frame.withColumn("decided_by", decided_by), rules)
+    return assign_categories(_with_columns(frame, path, decided_by=decided_by), rules)

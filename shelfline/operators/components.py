@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import join_back
 from shelfline.session import checkpointed
 
 
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Points the larger neighbours of every node at its smallest neighbour, or else at itself."""
     smallest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    moved = links.join(smallest, "root", "left")
+    moved = join_back(links, smallest, ["root"], "left")
     return moved.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
 
 
@@ -36,7 +37,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Points every node and its smaller neighbours at the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     follower = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    moved = links.join(smallest, "node")
+    moved = join_back(links, smallest, ["node"])
     return moved.select(follower.alias("node"), F.col("smallest").alias("root")).distinct()
 
 

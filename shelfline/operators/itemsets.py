@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import broadcast_if_small, join_back
 from shelfline.session import checkpointed
 
-MAX_BROADCAST_PAIRS = 500_000
-
 
 def item_pairs(rows: DataFrame, items: str, first: str, second: str) -> DataFrame:
     """One row for every two elements of a row's own list, the earlier one as `first`."""
@@ -36,20 +35,16 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
     # With the rarest item first, a common item leads few pairs, which keeps the triples few.
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
     pruned = checkpointed(
-        entries.join(_count(entries, ["item"], min_count), "item")
+        join_back(entries, _count(entries, ["item"], min_count), ["item"])
         .groupBy("basket", "weight")
         .agg(rarest_first.alias("items"))
         .drop("basket")
     )
     pairs = checkpointed(_count(item_pairs(pruned, "items", "a", "b"), ["a", "b"], min_count))
 
-    partners = pairs.groupBy("a").agg(F.collect_list("b").alias("partners"))
-    if pairs.count() <= MAX_BROADCAST_PAIRS:
-        partners = F.broadcast(partners)
-    extensions = (
-        pruned.withColumn("a", F.explode("items"))
-        .join(partners, "a")
-        .select("weight", "a", F.array_intersect("items", "partners").alias("later"))
+    partners = broadcast_if_small(pairs.groupBy("a").agg(F.collect_list("b").alias("partners")))
+    extensions = join_back(pruned.withColumn("a", F.explode("items")), partners, ["a"]).select(
+        "weight", "a", F.array_intersect("items", "partners").alias("later")
     )
     triples = _count(item_pairs(extensions, "later", "b", "c"), ["a", "b", "c"], min_count)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,8 +62,9 @@ def clean_names(frame: DataFrame) -> DataFrame:
 
 def restamp(frame: DataFrame) -> DataFrame:
     """Gives `createdat` the time of day in the name of the record's file."""
-    time_of_day = snapshot_time(file_name(F.col("source_path")))
-    return frame.withColumn("createdat", restamp_created_at(F.col("createdat"), time_of_day))
+    timed = frame.withColumn("_time", snapshot_time(file_name(F.col("source_path"))))
+    restamped = restamp_created_at(F.col("createdat"), F.col("_time"))
+    return timed.withColumn("createdat", restamped).drop("_time")
 
 
 def parse_prices(frame: DataFrame) -> DataFrame:
@@ -167,3 +168,10 @@ def normalize_feeds(
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames; a column that one of them lacks is null for its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def stack_kinds(tables: Mapping[str, DataFrame], *columns: str | Column) -> DataFrame:
+    """The named columns of several tables, with the `kind` that each row comes from."""
+    return union_all(
+        rows.select(F.lit(kind).alias("kind"), *columns) for kind, rows in tables.items()
+    )

@@ -1,13 +1,15 @@
 """Neighbours, runs and streaks in the history of each key.
 
 One product may account for a large share of all rows, so no window here ever holds a key's whole
-history of observations. A window spans either one day of a key, which has at most 86,400 distinct
-seconds, or at most two rows for each of its days.
+history of observations. A window spans either at most one week of a key, which has only so many
+distinct seconds, or at most two rows for each of its days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,41 +49,45 @@ def value_runs(observations: DataFrame, keys: Sequence[str], time: str, value: s
     """One row per maximal run of equal values in a key's observations, in time order.
 
     Gives `run` (from 1), the value, `started_at`, `ended_at` (the start of the next run, or null)
-    and `observations`. There must be one row per key and time, and no null value.
+    and `observations`. There must be one row per key and time, and no null key or value.
+
+    Runs are found within each week, and then numbered and joined up from one summary per week.
     """
-    within_day = Window.partitionBy(*keys, "_day").orderBy(time)
-    changed = F.coalesce(F.col(value) != F.lag(value).over(within_day), F.lit(False))
+    key_week = [*keys, "_week"]
+    within_week = Window.partitionBy(*key_week).orderBy(time)
+    changed = F.coalesce(F.col(value) != F.lag(value).over(within_week), F.lit(False))
     pieces = (
-        observations.withColumn("_day", F.col(time).cast("date"))
-        .withColumns({"_changed": changed.cast("int"), "_next": F.lead(time).over(within_day)})
-        .withColumn("_step", F.sum("_changed").over(within_day))
-        .groupBy(*keys, "_day", "_step", value)
+        observations.withColumn("_week", F.trunc(F.col(time).cast("date"), "week"))
+        # The join below implies these filters. Stating them lets its two sides share one shuffle.
+        .where(reduce(and_, (F.col(name).isNotNull() for name in key_week)))
+        .withColumns({"_changed": changed.cast("int"), "_next": F.lead(time).over(within_week)})
+        .withColumn("_step", F.sum("_changed").over(within_week))
+        .groupBy(*key_week, "_step", value)
         .agg(
             F.min(time).alias("started_at"),
             F.count("*").alias("observations"),
             F.max_by("_next", time).alias("_next"),
         )
     )
-    days = pieces.groupBy(*keys, "_day").agg(
+    weeks = pieces.groupBy(*key_week).agg(
         F.min_by(value, "_step").alias("_opening"),
         F.max_by(value, "_step").alias("_closing"),
         F.max("_step").alias("_steps"),
         F.min("started_at").alias("_opens_at"),
     )
-    across_days = Window.partitionBy(*keys).orderBy("_day")
-    opens_run = ~F.col("_opening").eqNullSafe(F.lag("_closing").over(across_days))
-    days = days.withColumn("_started", F.col("_steps") + opens_run.cast("int")).select(
-        *keys,
-        "_day",
-        (F.sum("_started").over(across_days) - F.col("_steps")).alias("_opening_run"),
-        F.lead("_opens_at").over(across_days).alias("_next_day_opens_at"),
+    across_weeks = Window.partitionBy(*keys).orderBy("_week")
+    opens_run = ~F.col("_opening").eqNullSafe(F.lag("_closing").over(across_weeks))
+    weeks = weeks.withColumn("_started", F.col("_steps") + opens_run.cast("int")).select(
+        *key_week,
+        (F.sum("_started").over(across_weeks) - F.col("_steps")).alias("_opening_run"),
+        F.lead("_opens_at").over(across_weeks).alias("_next_week_opens_at"),
     )
     return (
-        pieces.join(days, [*keys, "_day"])
+        pieces.join(weeks, key_week)
         .groupBy(*keys, (F.col("_opening_run") + F.col("_step")).alias("run"), value)
         .agg(
             F.min("started_at").alias("started_at"),
-            F.max_by(F.coalesce("_next", "_next_day_opens_at"), "started_at").alias("ended_at"),
+            F.max_by(F.coalesce("_next", "_next_week_opens_at"), "started_at").alias("ended_at"),
             F.sum("observations").alias("observations"),
         )
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import join_back
 from shelfline.session import checkpointed
 
 SKETCH_ITEMS = 5
@@ -32,25 +33,28 @@ def similar_sets(sets: DataFrame, threshold: float = MIN_SIMILARITY, tile: int =
     named = checkpointed(sets.where(F.size("items") >= SKETCH_ITEMS).withColumn("id", identity))
     distinct = named.drop("name").dropDuplicates(["id"])
 
-    matches = _candidates(distinct, threshold, tile)
-    for side in "ab":
-        matches = matches.join(distinct.select(F.col("id").alias(side), F.col("items").alias(f"items_{side}")), side)
+    candidates = _with_both(_candidates(distinct, threshold, tile), distinct, "items")
     shared = F.size(F.array_intersect("items_a", "items_b"))
     similarity = F.col("shared") / (F.size("items_a") + F.size("items_b") - F.col("shared"))
-    matches = matches.withColumn("shared", shared).select("a", "b", "shared", similarity.alias("similarity"))
-    matches = matches.where(F.col("similarity") >= threshold)
-    for side in "ab":
-        matches = matches.join(named.select(F.col("id").alias(side), F.col("name").alias(f"name_{side}")), side)
-    near = matches.select(
+    scored = candidates.withColumn("shared", shared).withColumn("similarity", similarity)
+    matches = scored.where(F.col("similarity") >= threshold).drop("items_a", "items_b")
+    near = _with_both(matches, named, "name").select(
         F.least("name_a", "name_b").alias("name_a"),
         F.greatest("name_a", "name_b").alias("name_b"),
         "shared",
         "similarity",
     )
 
-    twins = named.select(F.struct("id", F.size("items").alias("shared")).alias("bucket"), F.col("name").alias("id"))
-    equal = _pairs_in_tiles(_with_bucket_size(twins), tile).select("a", "b", "bucket.shared", F.lit(1.0))
-    return near.union(equal)
+    same_set = F.struct("id", F.size("items").alias("shared"))
+    twins = _with_bucket_size(named.select(same_set.alias("bucket"), F.col("name").alias("id")))
+    return near.union(_pairs_in_tiles(twins, tile).select("a", "b", "bucket.shared", F.lit(1.0)))
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Adds `<column>_a` and `<column>_b`, from the sets whose ids are `a` and `b`."""
+    for side in "ab":
+        pairs = join_back(pairs, sets.select("id", column).toDF(side, f"{column}_{side}"), [side])
+    return pairs
 
 
 def _sketch_keys(items: Column) -> Column:
@@ -64,7 +68,7 @@ def _sketch_keys(items: Column) -> Column:
 def _with_bucket_size(members: DataFrame) -> DataFrame:
     """The members of the buckets that have more than one, with their bucket's `size`."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    return members.join(sizes.where(F.col("size") > 1), "bucket")
+    return join_back(members, sizes.where(F.col("size") > 1), ["bucket"])
 
 
 def _candidates(sets: DataFrame, threshold: float, tile: int) -> DataFrame:
@@ -84,7 +88,7 @@ def _rarest_items(sets: DataFrame, threshold: float) -> DataFrame:
     """So many of each set's rarest items that any similar set holds one among its own."""
     entries = sets.select("id", F.explode("items").alias("item"))
     ordered = (
-        entries.join(entries.groupBy("item").count(), "item")
+        join_back(entries, entries.groupBy("item").count(), ["item"])
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"))
     )
@@ -97,6 +101,6 @@ def _pairs_in_tiles(members: DataFrame, tile: int) -> DataFrame:
     blocks = F.ceil(F.col("size") / tile)
     placed = members.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("id"), blocks)})
     across = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = placed.select("bucket", F.col("id").alias("a"), F.col("block").alias("row"), across.alias("column"))
-    columns = placed.select("bucket", F.col("id").alias("b"), F.col("block").alias("column"), across.alias("row"))
+    rows = placed.select("bucket", "id", "block", across).toDF("bucket", "a", "row", "column")
+    columns = placed.select("bucket", "id", "block", across).toDF("bucket", "b", "column", "row")
     return rows.join(columns, ["bucket", "row", "column"]).where(F.col("a") < F.col("b"))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.config import CATEGORY_RULES, RAW_AREA, CategoryRule, FeedGroup
@@ -141,21 +141,33 @@ def backfill_cleaning(
     """
     tables = tables or DatedTables.in_lake(spark, root)
     files = raw.scan_snapshots(spark, root, groups)
-    file_date = run_dates(file_name(F.col("path")))
-
-    def pending(candidates: DataFrame, dates: Sequence[str] | None = None) -> DataFrame:
-        done = tables.files(dates).select(F.col("source_path").alias("path"))
-        return candidates.join(done, "path", "left_anti")
-
-    open_dates = pending(files).select(file_date).distinct()
-    dates = sorted(date for (date,) in collect_few(open_dates, "file dates", MAX_PARTITIONS))
+    dates = file_dates(unfinished_files(files, tables))
     report = CleaningReport()
     for start in range(0, len(dates), dates_per_batch):
         batch = dates[start : start + dates_per_batch]
-        report += clean_files(pending(files.where(file_date.isin(batch)), batch), tables.append, rules)
+        due = unfinished_files(files.where(_file_date().isin(batch)), tables, batch)
+        report += clean_files(due, tables.append, rules)
     return report
 
 
+def _file_date() -> Column:
+    return run_dates(file_name(F.col("path")))
+
+
+def file_dates(files: DataFrame) -> list[str]:
+    """The `file_date` partitions that the files belong to. Only their paths are read."""
+    dates = collect_few(files.select(_file_date()).distinct(), "file dates", MAX_PARTITIONS)
+    return sorted(date for (date,) in dates)
+
+
+def unfinished_files(
+    files: DataFrame, tables: DatedTables, dates: Sequence[str] | None = None
+) -> DataFrame:
+    """The files that no job has stored in `tables` yet. Giving their `dates` narrows the search."""
+    done = tables.files(dates).select(F.col("source_path").alias("path"))
+    return files.join(done, "path", "left_anti")
+
+
 def clean_listings(
     feeds: Iterable[DataFrame], tables: DatedTables, rules: Sequence[CategoryRule] = CATEGORY_RULES
 ) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfline.config import FLAG, PRODUCT, REVIEW
 from shelfline.functions.times import local_time
-from shelfline.operators.normalize import normalize_feeds
+from shelfline.operators.normalize import normalize_feeds, stack_kinds
 from shelfline.plans import brand_summary, catalog, cleaning, loading, results, upkeep
 from shelfline.schemas import column_names, feed_table
 from shelfline.session import new_id, run_together, work_dir
@@ -179,12 +179,12 @@ def remove_repeated_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     repaired = dict(zip(staged, run_together(spark, writes)))
     key = ["kind", "feed", "source_group"]
     appends = {kind: upkeep.folder_appends(rows) for kind, rows in staged.items()}
-    before = results.stack_kinds(appends, "*").groupBy(*key).agg(
+    before = stack_kinds(appends, "*").groupBy(*key).agg(
         F.count("*").alias("folders"),
         F.count_if("repeated").alias("repeated_folders"),
         F.sum("row_count").alias("input_rows"),
     )
-    after = results.stack_kinds(repaired, "feed", "source_group").groupBy(*key).count()
+    after = stack_kinds(repaired, "feed", "source_group").groupBy(*key).count()
     return before.join(after, key).select(
         *key,
         "folders",

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.config import FLAG, KINDS, PRODUCT, REVIEW
-from shelfline.operators.normalize import union_all
+from shelfline.operators.normalize import stack_kinds, union_all
 from shelfline.plans.loading import Rejections
 from shelfline.schemas import WarehouseTable
 from shelfline.sinks.warehouse import Warehouse
@@ -17,11 +17,6 @@ from shelfline.sources.curated import scan_folders
 ROW_COUNTS = {PRODUCT: "product_rows", FLAG: "flag_rows", REVIEW: "review_rows"}
 
 
-def stack_kinds(tables: Mapping[str, DataFrame], *columns: str | Column) -> DataFrame:
-    """The named columns of all three tables, with the `kind` that each row comes from."""
-    return union_all(rows.select(F.lit(kind).alias("kind"), *columns) for kind, rows in tables.items())
-
-
 def rows_per_kind(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """`product_rows`, `flag_rows` and `review_rows` for each combination of `keys`."""
     counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in ROW_COUNTS.items())

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from shelfline.config import PRODUCT, RANK_FEED, STAR_SHARE_FIELDS
 from shelfline.functions.paths import folder_stem, name_date
 from shelfline.operators.columns import column_types
-from shelfline.operators.normalize import union_all
+from shelfline.operators.normalize import stack_kinds, union_all
 from shelfline.schemas import COLUMNS, WarehouseColumn
 
 GROUP = ["feed", "source_group"]
@@ -48,18 +48,12 @@ def orphans(staged: Mapping[str, DataFrame]) -> DataFrame:
     """Per snapshot and kind with any: the flag or review rows whose product row is missing."""
     snapshot = [*GROUP, "stem"]
     key = [*snapshot, "goodsname", "createdat"]
-
-    def counted(kind: str) -> DataFrame:
-        # An unreadable time is null in a child but empty in its product.
-        time = F.coalesce("createdat", F.lit("")).alias("createdat")
-        rows = staged[kind].groupBy(*GROUP, "folder", "goodsname", time).count()
-        return rows.withColumns({"kind": F.lit(kind), "stem": folder_stem(F.col("folder"))})
-
-    def rows_of(kind: str) -> Column:
-        return F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0))
-
+    # An unreadable time is null in a child but empty in its product.
+    time = F.coalesce("createdat", F.lit("")).alias("createdat")
+    stem = folder_stem(F.col("folder")).alias("stem")
+    rows = stack_kinds(staged, *GROUP, stem, "goodsname", time)
+    families = rows.groupBy(*key).agg(*(F.count_if(F.col("kind") == k).alias(k) for k in staged))
     children = [kind for kind in staged if kind != PRODUCT]
-    families = union_all(map(counted, staged)).groupBy(*key).agg(*(rows_of(k).alias(k) for k in staged))
     has_parent = F.col(PRODUCT) > 0
     tallies = (
         F.struct(

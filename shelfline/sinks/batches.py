@@ -109,6 +109,12 @@ class BatchStore:
             merged = combine(self.read(table, touched, changes.schema), changes)
             return self.commit({table: merged}, key, [partition], {table: touched})
 
+    def compact(
+        self, table: str, partition_by: Sequence[str] = (), where: PartitionFilter = every_partition
+    ) -> None:
+        """Rewrites the chosen partitions, which many small batches may have filled, as one batch."""
+        self.commit({table: self.read(table, where)}, None, partition_by, {table: where})
+
     def write(self, table: str, batch: str, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
         """Writes one table's share of a batch, still unpublished, and returns its folders."""
         base = join_path(self.root, table)

@@ -67,11 +67,13 @@ def scan_files(
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     scan = reader.load(list(paths))
-    absolute_root = Storage(spark, root).absolute(root)
+    storage = Storage(spark, root)
+    absolute_root = storage.absolute(root)
     files = _as_files(scan, absolute_root)
 
     # A scan passes over files of zero bytes, but they are failed crawls that must be reported.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    uris = pa.array(storage.input_files(scan), pa.string())
+    listed = spark.createDataFrame(pa.table({"uri": uris}))
     empty = listed.select(relative_path(F.col("uri"), absolute_root).alias("path")).join(
         files.select("path"), "path", "left_anti"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.session import new_id
 
@@ -54,9 +54,19 @@ class Storage:
         if not self.exists(directory):
             return []
         entries = self._fs.listStatus(self._path(directory))
-        names = (entry.getPath().getName() for entry in entries)
+        paths = self._texts(self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries))
+        names = (path.rpartition("/")[2] for path in paths)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def input_files(self, scan: DataFrame) -> list[str]:
+        """The percent-encoded URIs of the files that a scan has listed, empty ones included."""
+        return self._texts(scan._jdf.inputFiles())
+
+    def _texts(self, java_array) -> list[str]:
+        # Fetching the elements one by one would take a call to the JVM for each.
+        text = self._jvm.scala.collection.mutable.ArraySeq.make(java_array).mkString("\0")
+        return text.split("\0") if text else []
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

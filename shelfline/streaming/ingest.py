@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.config import CATEGORY_RULES, CategoryRule, FeedGroup
 from shelfline.functions.paths import file_name, run_dates
-from shelfline.plans.cleaning import clean_files
+from shelfline.plans.cleaning import clean_files, file_dates, unfinished_files
 from shelfline.plans.loading import by_feed, load_tables
 from shelfline.schemas import feed_table
 from shelfline.session import cached
@@ -30,10 +30,14 @@ def start_cleaning(
     rules: Sequence[CategoryRule] = CATEGORY_RULES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Cleans a stream of whole files, such as `stream_snapshots` gives, into the three tables."""
+    """Cleans a stream of whole files, such as `stream_snapshots` gives, into the three tables.
+
+    Files that a backfill or a daily run has already stored there are skipped.
+    """
 
     def clean(batch: DataFrame, key: str) -> None:
-        clean_files(batch, partial(tables.append, key=key), rules)
+        due = unfinished_files(batch, tables, file_dates(batch))
+        clean_files(due, partial(tables.append, key=key), rules)
 
     return start_batches(files, tables.store, clean, interval)
 

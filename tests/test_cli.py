@@ -8,6 +8,7 @@ import pytest
 
 from shelfline import cli
 from shelfline.session import new_id
+from shelfline.sinks.layouts import DatedTables
 from tests.brute_force import write_files
 from tests.compare import assert_rows
 
@@ -60,9 +61,12 @@ def test_a_whole_day_over_jdbc(run, lake, schema, tmp_path):
     assert "records=1" in outcome and "pb_reviewDetail_table: 0 rows rejected" in outcome
 
 
-def test_a_backfill_finds_nothing_that_the_stream_has_cleaned(run, lake):
+def test_stream_and_backfill_skip_each_others_files(spark, run, lake):
+    assert "files=1" in run("backfill", lake, "--groups", "pb=acme")
+    write_files(lake, {FILE.replace("093000", "170000"): json.dumps([RECORD])})
     run("watch", lake, "--groups", "pb=acme")
     assert "files=0" in run("backfill", lake, "--groups", "pb=acme")
+    assert DatedTables.in_lake(spark, str(lake)).read("product").count() == 2
 
 
 def test_reports_are_shown_or_written(spark, run, sample_dir, tmp_path):

@@ -56,6 +56,16 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, store):
     assert len(store.replaced_folders("t")) == 3
 
 
+def test_compacting_small_batches_keeps_their_rows_and_keys(spark, store):
+    for number in range(3):
+        rows = spark.createDataFrame([("a", number), ("b", number)], SCHEMA)
+        store.commit({"t": rows}, f"batch {number}", ["part"])
+    before = rows_of(store.read("t"))
+    store.compact("t", ["part"], lambda partition: partition["part"] == "a")
+    assert len(store.folders("t")) == 4 and store.has("batch 0")
+    assert_rows(store.read("t"), before)
+
+
 def test_later_batches_may_bring_new_columns(spark, store):
     rows = spark.createDataFrame([("a", 1)], SCHEMA)
     store.commit({"t": rows})
