@@ -49,7 +49,9 @@ def daily_ranking_prices(products: DataFrame) -> DataFrame:
 
 def formulas(products: DataFrame) -> DataFrame:
     """Each name's `items`: the sorted, distinct ingredients of its latest row that lists any."""
-    listed = products.where(F.col("ingredients") != "").select("goodsname", "createdat", "ingredients")
+    listed = (
+        products.where(F.col("ingredients") != "").select("goodsname", "createdat", "ingredients")
+    )
     latest = first_per_group(listed, ["goodsname"], F.desc("createdat"), "ingredients")
     items = F.transform(F.split("ingredients", ","), lambda item: F.trim(item))
     return latest.where(F.col("ingredients").rlike("[^, ]")).select(

@@ -25,7 +25,9 @@ def ingredient_lift(products: DataFrame) -> DataFrame:
     names = members.drop("source_group").dropDuplicates(["goodsname"])
 
     def holders(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.select(*keys, F.explode("items").alias("ingredient")).groupBy(*keys, "ingredient")
+        return (
+            rows.select(*keys, F.explode("items").alias("ingredient")).groupBy(*keys, "ingredient")
+        )
 
     usage = holders(members, "source_group").agg(F.count("*").alias("names"))
     group_sizes = members.groupBy("source_group").agg(F.count("*").alias("group_names"))

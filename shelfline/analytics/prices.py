@@ -37,7 +37,7 @@ def price_versions(products: DataFrame) -> DataFrame:
 
 
 def price_panel(products: DataFrame, low_days: int = 7) -> DataFrame:
-    """A price for every day of each product's life, carried over missed days, with its recent low."""
+    """A price for each day of a product's life, carried over gaps, with its recent low."""
     observed = priced_rows(products).groupBy("goodsname", "day").agg(
         F.min("saleprice").alias("saleprice")
     )
@@ -66,7 +66,10 @@ def price_rollup(products: DataFrame) -> DataFrame:
         cells = [
             F.struct(
                 F.lit(level).alias("level"),
-                *(F.when(F.lit(i < level), F.col(name)).alias(name) for i, name in enumerate(dimensions)),
+                *(
+                    F.when(F.lit(i < level), F.col(name)).alias(name)
+                    for i, name in enumerate(dimensions)
+                ),
             )
             for level in range(len(dimensions) + 1)
         ]
@@ -101,7 +104,9 @@ def price_rollup(products: DataFrame) -> DataFrame:
 def cheapest_per_unit(products: DataFrame, count: int = 10) -> DataFrame:
     """Each category's cheapest products per 100 millilitres or grams, at their latest offer."""
     sized = priced_rows(products.where((F.col("capacity") > 0) & (F.col("category") != "")))
-    preference = F.struct(epoch_seconds(F.col("createdat")), -F.col("saleprice"), "capacity", "saleprice")
+    preference = F.struct(
+        epoch_seconds(F.col("createdat")), -F.col("saleprice"), "capacity", "saleprice"
+    )
     offers = sized.groupBy("category", "goodsname").agg(F.max(preference).alias("offer"))
     offers = offers.select("category", "goodsname", "offer.saleprice", "offer.capacity")
     offers = offers.withColumn("unit_price", 100.0 * F.col("saleprice") / F.col("capacity"))

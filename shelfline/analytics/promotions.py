@@ -15,7 +15,9 @@ from shelfline.operators.sequences import day_streaks
 def promotion_periods(flags: DataFrame) -> DataFrame:
     """The runs of consecutive days on which a product carried a label."""
     key = ["goodsname", "flag"]
-    days = flag_rows(flags).groupBy(*key, "day").agg(F.count_distinct("createdat").alias("sightings"))
+    days = (
+        flag_rows(flags).groupBy(*key, "day").agg(F.count_distinct("createdat").alias("sightings"))
+    )
     return day_streaks(days, key, F.sum("sightings").alias("sightings"))
 
 
@@ -51,13 +53,17 @@ def flag_lift(flags: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("flag")).alias("flags")
     )
     label_sets = listings.groupBy("feed", "flags").count()
-    together = item_pairs(label_sets, "flags", "flag_a", "flag_b").groupBy("feed", "flag_a", "flag_b")
+    together = (
+        item_pairs(label_sets, "flags", "flag_a", "flag_b").groupBy("feed", "flag_a", "flag_b")
+    )
     singles = label_sets.withColumn("flag", F.explode("flags")).groupBy("feed", "flag").agg(
         F.sum("count").alias("listings")
     )
     pairs = together.agg(F.sum("count").alias("together"))
     for side in "ab":
-        renamed = singles.withColumnsRenamed({"flag": f"flag_{side}", "listings": f"listings_{side}"})
+        renamed = singles.withColumnsRenamed(
+            {"flag": f"flag_{side}", "listings": f"listings_{side}"}
+        )
         pairs = pairs.join(renamed, ["feed", f"flag_{side}"])
     totals = label_sets.groupBy("feed").agg(F.sum("count").cast("double").alias("listings"))
     expected = F.col("listings_a").cast("double") * F.col("listings_b")
@@ -77,4 +83,6 @@ def tag_usage(records: DataFrame) -> DataFrame:
     )
     totals = records.groupBy("feed").count()
     share = F.col("records") / F.col("count")
-    return usage.join(totals, "feed").select("feed", "tag", "records", "files", share.alias("share"))
+    return (
+        usage.join(totals, "feed").select("feed", "tag", "records", "files", share.alias("share"))
+    )

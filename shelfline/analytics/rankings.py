@@ -18,8 +18,9 @@ TOP_TEN = 10
 def latest_rank_of_listings(products: DataFrame, max_age_hours: int = 48) -> DataFrame:
     """Each brand listing with the latest ranking of its name that is at most `max_age_hours` old.
 
-    This as-of join is one sorted pass over both feeds. Time is cut into spans of the maximum age and
-    a ranking is also copied into the next span, so no window holds more than two spans of a name.
+    This as-of join is one sorted pass over both feeds. Time is cut into spans of the maximum age
+    and a ranking is also copied into the next span, so no window holds more than two spans of a
+    name.
     """
     max_age = max_age_hours * SECONDS_PER_HOUR
     is_listing = F.col("feed") == BRAND_FEED
@@ -76,7 +77,7 @@ def top_streaks(products: DataFrame, last_place: int = TOP_TEN) -> DataFrame:
 
 
 def private_brand_presence(products: DataFrame) -> DataFrame:
-    """How private-brand products compare with the rest, in number and price, per category and day."""
+    """Private-brand products against the rest, in number and price, per category and day."""
     entries = ranked_rows(products).groupBy(*LISTED_PRODUCT, "day").agg(
         F.min("rank").alias("rank"),
         F.min(known_price()).alias("price"),
@@ -98,7 +99,9 @@ def weekly_concentration(products: DataFrame) -> DataFrame:
 
     A brand's share is its fraction of the slots, where a slot is one product ranked on one day.
     """
-    rows = ranked_rows(products).withColumn("brand", F.trim("brandname")).where(F.col("brand") != "")
+    rows = (
+        ranked_rows(products).withColumn("brand", F.trim("brandname")).where(F.col("brand") != "")
+    )
     brands = (
         rows.select(*LISTED_PRODUCT, "day", "brand")
         .distinct()
@@ -120,7 +123,9 @@ def cohort_retention(products: DataFrame) -> DataFrame:
     cohort = ["source_group", "entry_day"]
     present = ranked_rows(products).select(*LISTED_PRODUCT, "day").distinct()
     entry_day = F.min("day").over(Window.partitionBy(*LISTED_PRODUCT))
-    counts = checkpointed(present.withColumn("entry_day", entry_day).groupBy(*cohort, "day").count())
+    counts = checkpointed(
+        present.withColumn("entry_day", entry_day).groupBy(*cohort, "day").count()
+    )
     last_day = counts.agg(F.max("day")).scalar()
 
     # Each day with survivors also yields the empty days that follow it.

@@ -10,7 +10,7 @@ from shelfline.operators.sequences import dated
 
 
 def review_count_growth(products: DataFrame) -> DataFrame:
-    """Reviews gained per day by each product seen on two days or more, and how often the count fell."""
+    """Reviews gained per day by products seen on several days, and how often the count fell."""
     counted = dated(products.where(F.col("numofreviews") > 0))
     days = counted.groupBy("goodsname", "day").agg(F.max("numofreviews").alias("reviews"))
     before = F.lag("reviews").over(Window.partitionBy("goodsname").orderBy("day"))
@@ -23,7 +23,13 @@ def review_count_growth(products: DataFrame) -> DataFrame:
     )
     per_day = (F.col("last_count") - F.col("first_count")) / F.datediff("last_day", "first_day")
     return growth.where(F.col("last_day") > F.col("first_day")).select(
-        "goodsname", "first_day", "last_day", "first_count", "last_count", per_day.alias("per_day"), "drops"
+        "goodsname",
+        "first_day",
+        "last_day",
+        "first_count",
+        "last_count",
+        per_day.alias("per_day"),
+        "drops",
     )
 
 

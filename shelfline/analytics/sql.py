@@ -5,7 +5,8 @@ from shelfline.functions import sql as x
 _PRODUCTS = x.dated("staged_products")
 _RANKED = f"(SELECT * FROM {_PRODUCTS} WHERE feed = 'rank' AND rank > 0)"
 _FLAGS = f"(SELECT *, trim(flagname, ' ') AS flag FROM {x.dated('staged_flags')} WHERE flag <> '')"
-_DAILY_RANKS = f"(SELECT source_group, goodsname, day, min(rank) AS rank FROM {_RANKED} GROUP BY ALL)"
+_DAILY_RANKS = f"""(
+    SELECT source_group, goodsname, day, min(rank) AS rank FROM {_RANKED} GROUP BY ALL)"""
 
 _FORMULA_ITEMS = """(
     SELECT DISTINCT goodsname, trim(piece, ' ') AS item
@@ -16,10 +17,12 @@ _FORMULA_ITEMS = """(
 
 PRICE_HISTORY_VERSIONS = f"""
 WITH observed AS (
-    SELECT feed, goodsname, time, min(saleprice) AS price FROM {_PRODUCTS} WHERE saleprice > 0 GROUP BY ALL
+    SELECT feed, goodsname, time, min(saleprice) AS price FROM {_PRODUCTS} WHERE saleprice > 0
+    GROUP BY ALL
 ),
 marked AS (
-    SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY feed, goodsname ORDER BY time) AS starts
+    SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY feed, goodsname
+        ORDER BY time) AS starts
     FROM observed
 ),
 versions AS (
@@ -41,11 +44,13 @@ calendar AS (
     FROM observed GROUP BY goodsname
 )
 SELECT c.goodsname, c.day, price AS saleprice, (c.day - o.day)::INTEGER AS days_stale,
-    min(price) OVER (PARTITION BY c.goodsname ORDER BY c.day RANGE INTERVAL 6 DAYS PRECEDING) AS low_7d
+    min(price) OVER (PARTITION BY c.goodsname
+        ORDER BY c.day RANGE INTERVAL 6 DAYS PRECEDING) AS low_7d
 FROM calendar AS c ASOF JOIN observed AS o ON c.goodsname = o.goodsname AND c.day >= o.day"""
 
 CATEGORY_PRICE_ROLLUP = f"""
-SELECT (3 - grouping(feed) - grouping(category) - grouping(day))::INTEGER AS level, feed, category, day,
+SELECT (3 - grouping(feed) - grouping(category) - grouping(day))::INTEGER AS level, feed, category,
+    day,
     count(*) AS row_count, count(DISTINCT goodsname) AS names, avg(saleprice) AS mean_price,
     median(saleprice::DOUBLE) AS median_price,
     count(*) FILTER (originalprice > saleprice) AS discounted_rows,
@@ -54,7 +59,8 @@ FROM (SELECT * REPLACE (coalesce(category, '') AS category) FROM {_PRODUCTS} WHE
 GROUP BY ROLLUP (feed, category, day)"""
 
 UNIT_PRICE_LEADERS = f"""
-SELECT category, row_number() OVER (PARTITION BY category ORDER BY unit_price, goodsname)::INTEGER AS place,
+SELECT category, row_number() OVER (PARTITION BY category
+    ORDER BY unit_price, goodsname)::INTEGER AS place,
     goodsname, saleprice, capacity, unit_price
 FROM (
     SELECT *, 100 * saleprice::DOUBLE / capacity AS unit_price FROM {_PRODUCTS}
@@ -67,12 +73,14 @@ INFLATED_DISCOUNTS = f"""
 WITH offers AS (
     SELECT goodsname, day, saleprice, originalprice FROM {_PRODUCTS}
     WHERE saleprice > 0 AND originalprice > 0
-    QUALIFY row_number() OVER (PARTITION BY goodsname, day ORDER BY saleprice, originalprice DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY goodsname, day
+        ORDER BY saleprice, originalprice DESC) = 1
 )
 SELECT today.goodsname, today.day, before.saleprice AS previous_price, today.saleprice,
     today.originalprice, 1 - today.saleprice / today.originalprice AS advertised_cut,
     1 - today.saleprice / before.saleprice AS real_cut
-FROM offers AS today JOIN offers AS before ON before.goodsname = today.goodsname AND before.day = today.day - 1
+FROM offers AS today JOIN offers AS before ON before.goodsname = today.goodsname
+    AND before.day = today.day - 1
 WHERE today.originalprice > today.saleprice AND before.originalprice <= before.saleprice
     AND before.originalprice < today.originalprice"""
 
@@ -89,7 +97,8 @@ links AS (
         AND before.goodsname = today.goodsname AND before.step = today.step - 1
     GROUP BY ALL
 )
-SELECT *, 100 * product(link) OVER (PARTITION BY source_group ORDER BY day) AS price_index FROM links"""
+SELECT *, 100 * product(link) OVER (PARTITION BY source_group ORDER BY day) AS price_index
+FROM links"""
 
 BRAND_LISTING_LATEST_RANK = f"""
 SELECT listing.goodsname, listing.time AS createdat, ranking.time AS ranked_at, rank,
@@ -98,7 +107,8 @@ FROM (SELECT DISTINCT goodsname, time FROM {_PRODUCTS} WHERE feed = 'pb') AS lis
 LEFT JOIN {_RANKED} AS ranking ON ranking.goodsname = listing.goodsname
     AND ranking.time BETWEEN listing.time - INTERVAL 48 HOURS AND listing.time
 QUALIFY row_number() OVER (
-    PARTITION BY listing.goodsname, listing.time ORDER BY ranking.time DESC, rank, source_group) = 1"""
+    PARTITION BY listing.goodsname, listing.time ORDER BY ranking.time DESC, rank,
+        source_group) = 1"""
 
 DAILY_RANK_MOVERS = f"""
 SELECT source_group, day, direction,
@@ -115,7 +125,8 @@ QUALIFY place <= 5"""
 TOP_TEN_STREAKS = f"""
 WITH streaks AS (
     SELECT source_group, goodsname, min(day) AS first_day, count(*) AS days, min(rank) AS best
-    FROM (SELECT *, day - (row_number() OVER (PARTITION BY source_group, goodsname ORDER BY day))::INTEGER
+    FROM (SELECT *, day - (row_number() OVER (PARTITION BY source_group, goodsname
+        ORDER BY day))::INTEGER
         AS run FROM {_DAILY_RANKS} WHERE rank <= 10)
     GROUP BY source_group, goodsname, run
 )
@@ -161,13 +172,15 @@ GROUP BY ALL"""
 PROMOTION_SPELLS = f"""
 SELECT goodsname, flag, min(day) AS first_day, max(day) AS last_day,
     count(DISTINCT day)::INTEGER AS days, count(DISTINCT time) AS sightings
-FROM (SELECT *, day - (dense_rank() OVER (PARTITION BY goodsname, flag ORDER BY day))::INTEGER AS run
+FROM (SELECT *, day - (dense_rank() OVER (PARTITION BY goodsname, flag
+    ORDER BY day))::INTEGER AS run
     FROM {_FLAGS})
 GROUP BY goodsname, flag, run"""
 
 FLAG_EFFECT_ON_RANK = f"""
 WITH days AS (SELECT goodsname, day, min(rank) AS rank FROM {_RANKED} GROUP BY ALL),
-labels AS (SELECT goodsname, flag, list(DISTINCT day) AS shown FROM {_FLAGS} WHERE feed = 'rank' GROUP BY ALL),
+labels AS (SELECT goodsname, flag, list(DISTINCT day) AS shown FROM {_FLAGS} WHERE feed = 'rank'
+    GROUP BY ALL),
 means AS (
     SELECT flag, goodsname, avg(rank) FILTER (list_contains(shown, day)) AS flagged,
         avg(rank) FILTER (NOT list_contains(shown, day)) AS plain
@@ -192,14 +205,17 @@ NAME_TAG_USAGE = rf"""
 SELECT feed, tag, count(DISTINCT record_id) AS records, count(DISTINCT source_path) AS files,
     count(DISTINCT record_id) / any_value(total) AS share
 FROM (
-    SELECT *, translate(trim(inside, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS tag
+    SELECT *,
+        translate(trim(inside, ' '),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS tag
     FROM (SELECT *, unnest(regexp_extract_all(goodsname, '\[({x.SAME_LINE}*?)\]', 1)) AS inside
         FROM (SELECT *, count(*) OVER (PARTITION BY feed) AS total
             FROM {x.both_feeds("source_path, goodsname")})))
 WHERE tag <> '' GROUP BY feed, tag"""
 
 REVIEW_GROWTH = f"""
-SELECT goodsname, min(day) AS first_day, max(day) AS last_day, first(reviews ORDER BY day) AS first_count,
+SELECT goodsname, min(day) AS first_day, max(day) AS last_day, first(reviews
+    ORDER BY day) AS first_count,
     last(reviews ORDER BY day) AS last_count,
     (last_count - first_count) / (last_day - first_day) AS per_day,
     count(*) FILTER (reviews < before) AS drops
@@ -212,7 +228,8 @@ REVIEW_GAUGE_PROFILE = f"""
 SELECT category, type, value, count(*) AS names, avg(gauge) AS mean_gauge,
     count(*) / sum(count(*)) OVER (PARTITION BY category, type) AS share
 FROM (
-    SELECT * FROM (SELECT * REPLACE (coalesce(category, '') AS category) FROM {x.dated("staged_reviews")})
+    SELECT * FROM (SELECT * REPLACE (coalesce(category, '') AS category)
+        FROM {x.dated("staged_reviews")})
     WHERE type <> '' AND value <> '' AND gauge BETWEEN 0 AND 100
     QUALIFY row_number() OVER (
         PARTITION BY category, goodsname, type ORDER BY time DESC, gauge DESC, value) = 1)
@@ -233,15 +250,18 @@ before AS (
     FROM steps AS s JOIN present AS p ON p.source_group = s.source_group AND p.day = s.previous_day
 )
 SELECT source_group, day, goodsname,
-    CASE WHEN was_there IS NULL THEN 'added' WHEN is_there IS NULL THEN 'removed' ELSE 'repriced' END AS change,
+    CASE WHEN was_there IS NULL THEN 'added' WHEN is_there IS NULL THEN 'removed'
+        ELSE 'repriced' END AS change,
     previous_day, before.price AS old_price, today.price AS new_price
 FROM today FULL JOIN before USING (source_group, day, previous_day, goodsname)
 WHERE was_there IS NULL OR is_there IS NULL OR before.price <> today.price"""
 
 PRODUCT_WIDE_VIEW = f"""
-SELECT feed, goodsname, time AS createdat, product_rows, price AS saleprice, coalesce(flags, '') AS flags,
+SELECT feed, goodsname, time AS createdat, product_rows, price AS saleprice,
+    coalesce(flags, '') AS flags,
     coalesce(review_rows, 0) AS review_rows, mean_gauge
-FROM (SELECT feed, goodsname, time, count(*) AS product_rows, min(saleprice) FILTER (saleprice > 0) AS price
+FROM (SELECT feed, goodsname, time, count(*) AS product_rows, min(saleprice) FILTER (saleprice > 0)
+    AS price
     FROM {_PRODUCTS} GROUP BY ALL)
 LEFT JOIN (SELECT feed, goodsname, time, string_agg(DISTINCT flag, '|' ORDER BY flag) AS flags
     FROM {_FLAGS} GROUP BY ALL) USING (feed, goodsname, time)
@@ -252,7 +272,8 @@ SOLDOUT_SPELLS = f"""
 SELECT goodsname, min(time) AS started_at, restocked_at, count(*) AS observations,
     date_diff('second', min(time), restocked_at) / 3600 AS hours
 FROM (
-    SELECT *, min(time) FILTER (in_stock) OVER (PARTITION BY goodsname ORDER BY time DESC) AS restocked_at
+    SELECT *, min(time) FILTER (in_stock) OVER (PARTITION BY goodsname
+        ORDER BY time DESC) AS restocked_at
     FROM (SELECT goodsname, time, bool_or(issoldout = 0) AS in_stock FROM {_PRODUCTS} GROUP BY ALL))
 WHERE NOT in_stock GROUP BY goodsname, restocked_at"""
 
@@ -261,7 +282,8 @@ WITH RECURSIVE seen AS (
     SELECT DISTINCT {x.clean_name()} AS name, nullif(link, '') AS page
     FROM {x.both_feeds("goodsname, link")} WHERE name <> ''
 ),
-joined AS (SELECT DISTINCT a.name AS here, b.name AS there FROM seen AS a JOIN seen AS b USING (page)),
+joined AS (SELECT DISTINCT a.name AS here, b.name AS there FROM seen AS a JOIN seen AS b
+    USING (page)),
 reachable(name, reached) AS (
     SELECT DISTINCT name, name FROM seen
     UNION SELECT name, there FROM reachable JOIN joined ON here = reached
@@ -271,17 +293,20 @@ sizes AS (
     SELECT group_name, count(DISTINCT name) AS group_names, count(DISTINCT page) AS group_links
     FROM members JOIN seen USING (name) GROUP BY group_name
 )
-SELECT name AS goodsname, group_name, group_names, group_links FROM members JOIN sizes USING (group_name)"""
+SELECT name AS goodsname, group_name, group_names, group_links FROM members JOIN sizes
+    USING (group_name)"""
 
 INGREDIENT_USAGE = f"""
 WITH held AS (
     SELECT * FROM {_FORMULA_ITEMS}
-    JOIN (SELECT DISTINCT source_group, goodsname FROM staged_products WHERE feed = 'rank') USING (goodsname)
+    JOIN (SELECT DISTINCT source_group, goodsname FROM staged_products WHERE feed = 'rank')
+        USING (goodsname)
 )
 SELECT source_group, item AS ingredient, names, names / in_group AS share,
     share / (holders / (SELECT count(DISTINCT goodsname) FROM held)) AS lift
 FROM (SELECT source_group, item, count(*) AS names FROM held GROUP BY ALL)
-JOIN (SELECT source_group, count(DISTINCT goodsname) AS in_group FROM held GROUP BY ALL) USING (source_group)
+JOIN (SELECT source_group, count(DISTINCT goodsname) AS in_group FROM held GROUP BY ALL)
+    USING (source_group)
 JOIN (SELECT item, count(DISTINCT goodsname) AS holders FROM held GROUP BY ALL) USING (item)"""
 
 SIMILAR_FORMULAS = f"""
@@ -299,7 +324,8 @@ total AS (SELECT count(DISTINCT goodsname) AS total FROM held),
 pairs AS MATERIALIZED (
     SELECT goodsname, a.item AS first, b.item AS second
     FROM held AS a JOIN held AS b USING (goodsname) WHERE a.item < b.item
-    QUALIFY count(*) OVER (PARTITION BY a.item, b.item) >= greatest(5, (SELECT total FROM total) / 200)
+    QUALIFY count(*) OVER (PARTITION BY a.item, b.item) >= greatest(5, (SELECT total
+        FROM total) / 200)
 ),
 sets AS (
     SELECT first || ',' || second AS items, 2 AS size FROM pairs

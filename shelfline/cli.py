@@ -49,7 +49,9 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _groups(spark: SparkSession, args: argparse.Namespace) -> list[FeedGroup]:
-    groups = [FeedGroup.standard(feed, name) for feed, names in args.groups for name in names.split(",")]
+    groups = [
+        FeedGroup.standard(feed, name) for feed, names in args.groups for name in names.split(",")
+    ]
     if not groups and not args.settings:
         raise SystemExit("name the directories to visit with --groups or --settings")
     return groups or tables.feed_groups(spark, args.settings)
@@ -70,7 +72,9 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
         return CatalogWarehouse(spark, args.schema, args.location, track_loads=True)
     variables = CREDENTIAL_VARIABLES.items()
     credentials = {key: os.environ[name] for key, name in variables if name in os.environ}
-    return JdbcWarehouse(spark, args.jdbc_url, args.schema, {**credentials, **dict(args.jdbc_option)})
+    return JdbcWarehouse(
+        spark, args.jdbc_url, args.schema, {**credentials, **dict(args.jdbc_option)}
+    )
 
 
 def _describe(rejections: loading.Rejections) -> str:
@@ -125,7 +129,9 @@ def load(spark: SparkSession, args: argparse.Namespace) -> object:
     for source, target in args.rename:
         table = table.with_column(source, name=target, loaded_from=source)
     journal = BatchStore(spark, args.journal)
-    return _describe({table: loading.load_folder(spark, args.folder, table, _warehouse(spark, args), journal)})
+    return _describe(
+        {table: loading.load_folder(spark, args.folder, table, _warehouse(spark, args), journal)}
+    )
 
 
 def load_day(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -142,7 +148,7 @@ def run_day(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> object:
-    """Run an audit, report or model on a data folder; write it as Parquet or show its first rows."""
+    """Run an audit, report or model on a data folder, and write it or show its first rows."""
     result = available_reports()[args.name](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
@@ -170,14 +176,18 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfline", description="Jobs on crawled shop snapshots.")
+    parser = argparse.ArgumentParser(
+        prog="shelfline", description="Jobs on crawled shop snapshots."
+    )
     parser.add_argument("--master", help="default: what spark-submit or Spark's defaults say")
     parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE")
     commands, shared = parser.add_subparsers(required=True, metavar="COMMAND"), _shared_options()
 
     def command(run: Callable, *options: str) -> Callable:
         name, parents = run.__name__.replace("_", "-"), [shared[option] for option in options]
-        subparser = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        subparser = commands.add_parser(
+            name, parents=parents, help=run.__doc__, description=run.__doc__
+        )
         subparser.set_defaults(run=run)
         return subparser.add_argument
 

@@ -39,7 +39,9 @@ def sum_quantities(text: Column) -> Column:
         count = F.when(quantity["count"] == "", 1.0).otherwise(quantity["count"].cast("double"))
         return total + quantity["amount"].cast("double") * count
 
-    return F.aggregate(F.arrays_zip(amounts.alias("amount"), counts.alias("count")), F.lit(0.0), add)
+    return F.aggregate(
+        F.arrays_zip(amounts.alias("amount"), counts.alias("count")), F.lit(0.0), add
+    )
 
 
 def total_capacity(text: Column, whole_marker: bool = False) -> Column:

@@ -140,4 +140,6 @@ def review_items(value: Column) -> Column:
     def pick(item: Column) -> Column:
         return F.struct(*(field_value(item, name).alias(name) for name in REVIEW_FIELDS))
 
-    return F.transform(F.transform(F.transform(present, members), lambda item: _index_map(item)), pick)
+    return F.transform(
+        F.transform(F.transform(present, members), lambda item: _index_map(item)), pick
+    )

@@ -43,7 +43,7 @@ def parse_percent(value: Column) -> Column:
 
 
 def parse_indicator(value: Column, number: Column | None = None) -> Column:
-    """1 for true and 0 for false, quoted or not; otherwise `number`, by default a 16-bit reading."""
+    """1 for true and 0 for false, quoted or not; else `number`, by default a 16-bit reading."""
     text = value.cast("string")
     number = lenient_int(value, "smallint") if number is None else number
     one, zero = (F.lit(flag).cast("smallint") for flag in (1, 0))

@@ -55,7 +55,9 @@ def run_dates(name: Column) -> Column:
     """
     month_and_day = "(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])"
     dates = F.regexp_extract_all(name, F.lit(f"(?=([0-9]{{4}}{month_and_day}))"))
-    return F.coalesce(F.nullif(F.array_join(F.array_distinct(dates), "-"), F.lit("")), F.lit(UNDATED))
+    return F.coalesce(
+        F.nullif(F.array_join(F.array_distinct(dates), "-"), F.lit("")), F.lit(UNDATED)
+    )
 
 
 def feed_of(path: Column) -> Column:

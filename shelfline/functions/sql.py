@@ -58,7 +58,8 @@ def whole_part(text: str, symbol: str) -> str:
 
 def gauge(text: str) -> str:
     number = stripped(f"replace({text}, '%', '')")
-    return f"CASE WHEN regexp_full_match({number}, '[+-]?[0-9]+') THEN try_cast({number} AS INTEGER) END"
+    return f"""CASE WHEN regexp_full_match({number}, '[+-]?[0-9]+')
+        THEN try_cast({number} AS INTEGER) END"""
 
 
 def rating(text: str = "avgreview") -> str:
@@ -68,7 +69,8 @@ def rating(text: str = "avgreview") -> str:
 
 
 def option_segment(text: str = "capacity") -> str:
-    return f"CASE WHEN contains({text}, '옵션') THEN regexp_extract({text}, '옵션[^옵션]*') ELSE {text} END"
+    return f"""CASE WHEN contains({text}, '옵션') THEN regexp_extract({text}, '옵션[^옵션]*')
+        ELSE {text} END"""
 
 
 def quantities(text: str) -> str:
@@ -90,7 +92,8 @@ def timestamp(text: str = "createdat") -> str:
 
 def dated(table: str) -> str:
     """The table's rows with a real time, as `time`, and its `day`."""
-    return f"(SELECT *, time::DATE AS day FROM (SELECT *, {timestamp()} AS time FROM {table}) WHERE time IS NOT NULL)"
+    return f"""(SELECT *, time::DATE AS day FROM (SELECT *, {timestamp()} AS time FROM {table})
+        WHERE time IS NOT NULL)"""
 
 
 def file_name(path: str = "source_path") -> str:
@@ -112,7 +115,8 @@ def snapshot_time(path: str = "source_path") -> str:
 
 def restamped() -> str:
     text = f"left(createdat, 11) || {snapshot_time()}"
-    return f"CASE WHEN {timestamp()} IS NOT NULL AND {timestamp(f'({text})')} IS NOT NULL THEN {text} END"
+    return f"""CASE WHEN {timestamp()} IS NOT NULL AND {timestamp(f"({text})")} IS NOT NULL
+        THEN {text} END"""
 
 
 def name_date(name: str) -> str:
@@ -122,8 +126,13 @@ def name_date(name: str) -> str:
 
 def rule_label(only_overriding: bool = False) -> str:
     among = "AND overrides" if only_overriding else ""
-    label = f"(SELECT arg_min(label, priority) FROM category_rules WHERE contains(lower(source_path), keyword) {among})"
-    return f"CASE WHEN starts_with({file_name()}, 'rank') THEN {label} END" if only_overriding else label
+    label = f"""(SELECT arg_min(label, priority) FROM category_rules
+        WHERE contains(lower(source_path), keyword) {among})"""
+    return (
+        f"CASE WHEN starts_with({file_name()}, 'rank') THEN {label} END"
+        if only_overriding
+        else label
+    )
 
 
 def category() -> str:
@@ -137,7 +146,9 @@ def fits(kind: str, **changed_widths: int) -> str:
 
 def load_summary(table_name: str, kind: str, rows: str, **changed_widths: int) -> str:
     """One row that sums up the table into which `rows` were loaded."""
-    with_ingredient = "count(*) FILTER (loaded AND ingredients <> '')" if kind == "product" else "NULL"
+    with_ingredient = (
+        "count(*) FILTER (loaded AND ingredients <> '')" if kind == "product" else "NULL"
+    )
     return f"""
     SELECT '{table_name}' AS table_name, count(*) FILTER (loaded) AS row_count,
         count(DISTINCT goodsname) FILTER (loaded) AS names,

@@ -34,21 +34,29 @@ def labelled_names(products: DataFrame) -> DataFrame:
 
 def with_words(names: DataFrame, products: DataFrame) -> DataFrame:
     """Adds `words`: the words of the name and, marked apart from those, its ingredients."""
-    name_words = F.array_distinct(F.regexp_extract_all(F.lower("goodsname"), F.lit(r"([\p{L}\p{N}]+)")))
-    ingredients = F.transform(F.coalesce("items", F.array()), lambda item: F.concat(F.lit("+"), item))
+    name_words = F.array_distinct(
+        F.regexp_extract_all(F.lower("goodsname"), F.lit(r"([\p{L}\p{N}]+)"))
+    )
+    ingredients = F.transform(
+        F.coalesce("items", F.array()), lambda item: F.concat(F.lit("+"), item)
+    )
     described = names.join(formulas(products), "goodsname", "left")
     return described.withColumn("words", F.concat(name_words, ingredients)).drop("items")
 
 
 def classify(training: DataFrame, unlabelled: DataFrame) -> DataFrame:
-    """Adds `predicted` to rows of `goodsname` and `words`, learning from rows of `label` and `words`.
+    """Adds `predicted` to rows of `goodsname` and `words`, learning from `label` and `words`.
 
     A row competes only among the labels that share a word with it; with none it gets the most
     common label. Without training rows there is no result.
     """
-    counts = training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
+    counts = (
+        training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
+    )
     vocabulary = counts.agg(F.count_distinct("word")).scalar()
-    labels = training.groupBy("label").agg(F.count("*").alias("names"), F.sum(F.size("words")).alias("words"))
+    labels = training.groupBy("label").agg(
+        F.count("*").alias("names"), F.sum(F.size("words")).alias("words")
+    )
     priors = labels.select(
         "label",
         F.log("names").alias("prior"),
@@ -57,7 +65,9 @@ def classify(training: DataFrame, unlabelled: DataFrame) -> DataFrame:
 
     hits = unlabelled.select("goodsname", F.explode("words").alias("word")).join(counts, "word")
     known = hits.groupBy("goodsname").agg(F.count_distinct("word").alias("known"))
-    evidence = hits.groupBy("goodsname", "label").agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"))
+    evidence = hits.groupBy("goodsname", "label").agg(
+        F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence")
+    )
     score = F.col("prior") + F.col("evidence") + F.col("known") * F.col("unseen")
     best = (
         evidence.join(known, "goodsname")
@@ -66,7 +76,9 @@ def classify(training: DataFrame, unlabelled: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(-F.round(score, 9), "label"))["label"].alias("best"))
     )
     most_common = labels.agg(F.min(F.struct(-F.col("names"), "label"))["label"]).scalar()
-    predicted = unlabelled.join(best, "goodsname", "left").withColumn("predicted", F.coalesce("best", most_common))
+    predicted = unlabelled.join(best, "goodsname", "left").withColumn(
+        "predicted", F.coalesce("best", most_common)
+    )
     return predicted.where(F.col("predicted").isNotNull()).drop("best")
 
 

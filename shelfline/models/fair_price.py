@@ -16,7 +16,9 @@ def fair_prices(products: DataFrame) -> DataFrame:
 
     The curve is the least-squares line of log price on log size; it is flat if all sizes are equal.
     """
-    sized = of_feed(products, RANK_FEED).where((F.col("originalprice") > 0) & (F.col("capacity") > 0))
+    sized = (
+        of_feed(products, RANK_FEED).where((F.col("originalprice") > 0) & (F.col("capacity") > 0))
+    )
     preference = F.struct(
         epoch_seconds(F.col("createdat")), -F.col("originalprice"), "capacity", "originalprice"
     )

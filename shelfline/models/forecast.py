@@ -41,7 +41,7 @@ def fit_weights(examples: DataFrame) -> list[float]:
 
 
 def forecast_ranks(products: DataFrame, first_day: dt.date) -> DataFrame:
-    """Learns from the days before `first_day`, and forecasts each day from then on one day ahead."""
+    """Learns from the days before `first_day`; forecasts each day from then on, a day ahead."""
     examples = checkpointed(_examples(products))
     weights = fit_weights(examples.where(F.col("day") < first_day))
     change = sum(weight * feature for weight, feature in zip(weights, _features()))

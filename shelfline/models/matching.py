@@ -16,8 +16,8 @@ from shelfline.session import checkpointed
 # Words that mark an edition of a product: renewal, n-th generation, limited, edition, new.
 EDITION_WORDS = ("리뉴얼", "[0-9]+세대", "한정", "한정판", "에디션", "renewal", "limited", "edition", "new")
 
-# What cleaning leaves of nested and unclosed tags: the text up to a lone closing bracket, and a lone
-# opening bracket with its word.
+# What cleaning leaves of nested and unclosed tags: the text up to a lone closing bracket, and a
+# lone opening bracket with its word.
 LEFTOVER_TAG = r"\A[^\[({]*[\])}]|[\[({]\S*"
 
 # From the surest kind of match to the least sure.
@@ -30,7 +30,7 @@ def _compatibility_form(names: pd.Series) -> pd.Series:
 
 
 def name_words(name: Column) -> Column:
-    """The words that identify a product: in one Unicode form and case, without tags and editions."""
+    """The words that identify a product: in one form and case, without tags and editions."""
     folded = F.lower(F.pandas_udf(_compatibility_form, "string")(name))
     untagged = F.regexp_replace(strip_bracket_tags(folded), LEFTOVER_TAG, " ")
     words = F.regexp_extract_all(untagged, F.lit(r"([\p{L}\p{N}]+)"))
@@ -38,13 +38,16 @@ def name_words(name: Column) -> Column:
 
 
 def _keys(names: DataFrame) -> DataFrame:
-    """One row per name and `key`; `level` is 0 for the name, 1 for its words, 2 for one word less."""
+    """One row per name and `key`. `level` 0 is the name, 1 its words, 2 those less one."""
     words, count = F.col("words"), F.size("words")
 
     def key(level: int, text: Column, usable: Column) -> Column:
         return F.when(usable, F.struct(F.lit(level).alias("level"), text.alias("key")))
 
-    shortened = (F.array_join(F.slice(words, start, F.greatest(count - 1, F.lit(0))), " ") for start in (1, 2))
+    shortened = (
+        F.array_join(F.slice(words, start, F.greatest(count - 1, F.lit(0))), " ")
+        for start in (1, 2)
+    )
     keys = F.array(
         key(0, F.concat(F.lit("="), "goodsname"), F.lit(True)),
         key(1, F.array_join(words, " "), count > 0),
@@ -54,10 +57,10 @@ def _keys(names: DataFrame) -> DataFrame:
 
 
 def match_listings(products: DataFrame) -> DataFrame:
-    """Each brand-feed name with its best `ranked_name` and the kind of `match`; null if it has none.
+    """Each brand-feed name with its best `ranked_name`, if any, and the kind of `match`.
 
-    A match is `exact`, `normalised` (the same words), or `extra_word` (one name has a further word at
-    its start or end). Among equally good ones, the name with the most ranking rows wins.
+    A match is `exact`, `normalised` (the same words), or `extra_word` (one name has a further word
+    at its start or end). Among equally good ones, the name with the most ranking rows wins.
     """
     names = products.groupBy("goodsname").agg(
         F.count_if(F.col("feed") == RANK_FEED).alias("rows"),
@@ -66,13 +69,17 @@ def match_listings(products: DataFrame) -> DataFrame:
     names = checkpointed(names.withColumn("words", name_words(F.col("goodsname"))))
     listings = names.where("listed")
     choice = F.struct((-F.col("rows")).alias("order"), F.col("goodsname").alias("name"))
-    ranked = _keys(names.where(F.col("rows") > 0)).groupBy("key", F.col("level").alias("ranked_level"))
+    ranked = (
+        _keys(names.where(F.col("rows") > 0)).groupBy("key", F.col("level").alias("ranked_level"))
+    )
     ranked = ranked.agg(F.min(choice).alias("choice"))
 
     # Dropping a word from both names would match two variants of a product line.
     kind = F.when(F.least("level", "ranked_level") < 2, F.greatest("level", "ranked_level"))
     candidates = _keys(listings).join(ranked, "key", "left")
-    found = F.when(kind.isNotNull() & F.col("choice").isNotNull(), F.struct(kind.alias("kind"), "choice"))
+    found = F.when(
+        kind.isNotNull() & F.col("choice").isNotNull(), F.struct(kind.alias("kind"), "choice")
+    )
     best = candidates.groupBy("goodsname").agg(F.min(found).alias("best"))
     return best.select(
         "goodsname",

@@ -96,5 +96,7 @@ def _solve_day_effects(cells: pd.DataFrame) -> pd.DataFrame:
     free = np.flatnonzero(connected)[1:]
     equations = np.diag(days["names"].to_numpy(dtype=float)) - overlap
     effect = np.where(connected, 0.0, np.nan)
-    effect[free] = np.linalg.solve(equations[np.ix_(free, free)], days["deviation"].to_numpy()[free])
+    effect[free] = np.linalg.solve(
+        equations[np.ix_(free, free)], days["deviation"].to_numpy()[free]
+    )
     return days[["source_group", "day", "names"]].assign(effect=effect)

@@ -80,8 +80,12 @@ def _fill_empty_segments(
 ) -> list[Centre]:
     """Replaces any centre that attracts no product by the product farthest from all centres."""
     while True:
-        placed = features.select(_nearest(point, centres).alias("near"), F.array(*point).alias("point"))
-        used, farthest = placed.agg(F.collect_set("near.index"), F.max_by("point", "near.distance")).first()
+        placed = features.select(
+            _nearest(point, centres).alias("near"), F.array(*point).alias("point")
+        )
+        used, farthest = (
+            placed.agg(F.collect_set("near.index"), F.max_by("point", "near.distance")).first()
+        )
         if len(used) == segments:
             return centres
         centres = [*(centres[index] for index in sorted(used)), farthest]

@@ -11,7 +11,8 @@ WITH offers AS (
 ),
 lines AS (
     SELECT source_group,
-        CASE WHEN count(DISTINCT capacity) > 1 THEN regr_slope(ln(originalprice), ln(capacity)) ELSE 0 END
+        CASE WHEN count(DISTINCT capacity) > 1 THEN regr_slope(ln(originalprice), ln(capacity))
+            ELSE 0 END
             AS slope,
         avg(ln(originalprice)) - slope * avg(ln(capacity)) AS intercept
     FROM offers GROUP BY source_group

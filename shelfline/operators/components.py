@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs
-a number of passes that grows only with the logarithm of a component's size. Each step is a grouped
-minimum and a join, so a node with very many neighbours is never collected.
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
+needs a number of passes that grows only with the logarithm of a component's size. Each step is a
+grouped minimum and a join, so a node with very many neighbours is never collected.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from shelfline.session import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between columns `a` and `b`: each `node` with `root`, its component's smallest node.
+    """For edges from `a` to `b`: each `node` with `root`, the smallest node of its component.
 
     The roots themselves and nodes without an edge to another node have no row.
     """

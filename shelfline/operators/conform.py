@@ -31,7 +31,9 @@ def conform(rows: DataFrame, table: WarehouseTable, keep: Sequence[str] = ()) ->
     """
     rows = narrow_indicators_for_load(rename_aliases(rows))
     types = column_types(rows)
-    return rows.select(*keep, *(_converted(c, types.get(c.source)).alias(c.name) for c in table.columns))
+    return rows.select(
+        *keep, *(_converted(c, types.get(c.source)).alias(c.name) for c in table.columns)
+    )
 
 
 def too_wide(table: WarehouseTable) -> Column:

@@ -68,7 +68,7 @@ def restamp(frame: DataFrame) -> DataFrame:
 
 
 def parse_prices(frame: DataFrame) -> DataFrame:
-    """Both prices as whole numbers: 0 if unreadable, and the sale price for a missing list price."""
+    """Both prices as whole numbers, 0 if unreadable. A missing list price is the sale price."""
     priced = frame.withColumn("saleprice", F.coalesce(parse_price(F.col("saleprice")), F.lit(0)))
     original = fallback_original_price(parse_price(F.col("originalprice")), F.col("saleprice"))
     return priced.withColumn("originalprice", original)

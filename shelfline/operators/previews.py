@@ -98,7 +98,7 @@ def override_rank_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rename_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three aliased fields of both feeds under their proper names, with nulls left as they are."""
+    """The three aliased fields of both feeds under their proper names, nulls included."""
     fields = ["ingredients", "totalcomment", F.array_size("reviewdetail").alias("review_items")]
     return tables.across_feeds(
         spark, data_dir, lambda records: columns.rename_aliases(records).select(*RECORD, *fields)
@@ -120,7 +120,9 @@ def add_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators of both feeds, one boolean and one numeric, as small integers."""
     return tables.across_feeds(
-        spark, data_dir, lambda raw: columns.encode_indicators(raw.select(*RECORD, *INDICATOR_FIELDS))
+        spark, data_dir, lambda raw: columns.encode_indicators(
+            raw.select(*RECORD, *INDICATOR_FIELDS)
+        )
     )
 
 
@@ -177,7 +179,9 @@ def halve_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows and columns of each raw and staged table."""
     names = ["snapshot_files", *tables.LISTING_TABLES.values(), *tables.STAGED_TABLES.values()]
-    profiles = {name: profile.profile_input(tables.read_table(spark, data_dir, name)) for name in names}
+    profiles = {
+        name: profile.profile_input(tables.read_table(spark, data_dir, name)) for name in names
+    }
     return normalize.union_all(
         summary.select(F.lit(name).alias("table_name"), "row_count", "column_count")
         for name, summary in profiles.items()

@@ -13,7 +13,9 @@ def profile_input(frame: DataFrame) -> DataFrame:
         F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
         F.count("*").alias("partitions"),
         F.lit(len(frame.columns)).alias("column_count"),
-        F.lit(", ".join(f"{name} {data_type}" for name, data_type in frame.dtypes)).alias("columns"),
+        F.lit(
+            ", ".join(f"{name} {data_type}" for name, data_type in frame.dtypes)
+        ).alias("columns"),
     )
 
 

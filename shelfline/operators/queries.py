@@ -69,7 +69,9 @@ def parse_counts_and_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def unify_field_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand feed's drifting fields in one shape: aliases merged and missing texts filled."""
     unified = normalize.unify_fields(tables.listings(spark, data_dir, BRAND_FEED))
-    filled = columns.fill_nulls_by_type(columns.add_missing_columns(normalize.parse_reviews(unified)))
+    filled = columns.fill_nulls_by_type(
+        columns.add_missing_columns(normalize.parse_reviews(unified))
+    )
     review_items = F.size("reviewdetail").alias("review_items")
     return filled.select(
         "record_id", "ingredients", "totalcomment", review_items, "brandname", "detail", "origin"

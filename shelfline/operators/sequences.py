@@ -21,10 +21,14 @@ from shelfline.operators.columns import with_computed
 def dated(rows: DataFrame) -> DataFrame:
     """The rows with a real `createdat`, as a timestamp, and its date as `day`."""
     timed = with_computed(rows, "createdat", strict_timestamp(F.col("createdat")))
-    return timed.where(F.col("createdat").isNotNull()).withColumn("day", F.col("createdat").cast("date"))
+    return timed.where(F.col("createdat").isNotNull()).withColumn(
+        "day", F.col("createdat").cast("date")
+    )
 
 
-def with_previous(observations: DataFrame, keys: Sequence[str], time: str, value: Column) -> DataFrame:
+def with_previous(
+    observations: DataFrame, keys: Sequence[str], time: str, value: Column
+) -> DataFrame:
     """Adds `previous`: the `value` of the key's observation just before, or null for its first.
 
     There must be one row per key and time.

@@ -2,8 +2,8 @@
 
 Equal sets are compared once. Two distinct sets become candidates if, under one of several hash
 functions, their five smallest items are the same (a bottom-k sketch, Broder 1997). Every candidate
-is then checked exactly, so no false pair appears. At a similarity of 0.8 fewer than one true pair in
-5,000 is missed, and fewer still above that.
+is then checked exactly, so no false pair appears. At a similarity of 0.8 fewer than one true pair
+in 5,000 is missed, and fewer still above that.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ TILE = 256
 def similar_sets(sets: DataFrame, threshold: float = MIN_SIMILARITY, tile: int = TILE) -> DataFrame:
     """For rows of a unique `name` and sorted, distinct `items`: each pair of similar ones, once.
 
-    Gives `name_a` < `name_b`, the number of `shared` items and the `similarity`. Sets with fewer than
-    five items are left out.
+    Gives `name_a` < `name_b`, the number of `shared` items and the `similarity`. Sets with fewer
+    than five items are left out.
     """
     if threshold < MIN_SIMILARITY:
         raise ValueError(f"the sketches are sized for thresholds of at least {MIN_SIMILARITY}")
@@ -97,7 +97,7 @@ def _rarest_items(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _pairs_in_tiles(members: DataFrame, tile: int) -> DataFrame:
-    """Each two ids `a` < `b` of a bucket. A large bucket is cut into tiles that spread over tasks."""
+    """Each two ids `a` < `b` of a bucket. A large one is cut into tiles for many tasks."""
     blocks = F.ceil(F.col("size") / tile)
     placed = members.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("id"), blocks)})
     across = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -46,7 +46,9 @@ def _raw_field(record: Column, name: str) -> Column:
 
 
 def _unknown_fields(record: Column) -> Column:
-    unknown = F.filter(json.distinct_fields(record), lambda field: ~field["keys"].isin(*KNOWN_FIELDS))
+    unknown = F.filter(
+        json.distinct_fields(record), lambda field: ~field["keys"].isin(*KNOWN_FIELDS)
+    )
     return F.map_from_entries(
         F.transform(unknown, lambda field: F.struct(field["keys"], field["values"].cast("string")))
     )
@@ -55,8 +57,8 @@ def _unknown_fields(record: Column) -> Column:
 def split_files(files: DataFrame) -> DataFrame:
     """One row per record with the raw fields that cleaning keeps, from a single parse of each body.
 
-    An unusable file gives one row without a `record_id`, which keeps its `reason` and `body`. Fields
-    that no rule knows are kept as text in the map `extra_fields`.
+    An unusable file gives one row without a `record_id`, which keeps its `reason` and `body`.
+    Fields that no rule knows are kept as text in the map `extra_fields`.
     """
     carried = [name for name in files.columns if name not in ("path", "body")]
     usable = F.col("reason").isNull()
@@ -95,7 +97,9 @@ def files_of(split: DataFrame) -> DataFrame:
     return first_rows.drop(*dropped).withColumnRenamed("file_records", "records")
 
 
-def read_fields(files: DataFrame, texts: Sequence[str], indicators: Sequence[str] = ()) -> DataFrame:
+def read_fields(
+    files: DataFrame, texts: Sequence[str], indicators: Sequence[str] = ()
+) -> DataFrame:
     """One uncleaned row per record of every readable file, with its `path` and the named fields."""
     records = parse_bodies(files).select("path", F.explode("records").alias("record"))
 
@@ -110,9 +114,11 @@ def read_fields(files: DataFrame, texts: Sequence[str], indicators: Sequence[str
 
 
 def spelled_fields(files: DataFrame) -> DataFrame:
-    """One row per record and key, as spelled: `field`, its variant `value`, and the file's columns."""
+    """One row per record and key: the file's columns, `field` as spelled, and its `value`."""
     carried = [name for name in files.columns if name != "body"]
-    records = parse_bodies(files, ignore_case=False).select(*carried, F.explode("records").alias("r"))
+    records = (
+        parse_bodies(files, ignore_case=False).select(*carried, F.explode("records").alias("r"))
+    )
     return records.select(
         *carried, F.inline(json.distinct_fields(F.col("r"))).alias("field", "value")
     )

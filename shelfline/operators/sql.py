@@ -5,7 +5,8 @@ from shelfline.functions import sql as x
 SHARES = [f"pctof{stars}" for stars in (5, 4, 3, 2, 1)]
 
 CLEAN_PRODUCT_NAMES = f"""
-SELECT * FROM (SELECT feed, record_id, {x.clean_name()} AS goodsname FROM {x.both_feeds("goodsname")})
+SELECT * FROM (SELECT feed, record_id, {x.clean_name()} AS goodsname
+    FROM {x.both_feeds("goodsname")})
 WHERE goodsname <> ''"""
 
 RESTAMP_CREATED_AT = f"""
@@ -65,7 +66,8 @@ COLLAPSE_WHITESPACE = _beside("goodsname", x.single_spaced("goodsname"))
 FIRST_OPTION_SEGMENT = _beside("capacity", x.option_segment())
 EXTRACT_QUANTITIES = _beside(
     "capacity",
-    f"CASE WHEN capacity IS NOT NULL THEN coalesce(array_to_string({x.quantities('capacity')}, '|'), '') END",
+    f"""CASE WHEN capacity IS NOT NULL
+        THEN coalesce(array_to_string({x.quantities("capacity")}, '|'), '') END""",
 )
 PARSE_PRICE = _beside("saleprice", x.whole_part("saleprice", ","))
 PARSE_PERCENT = _beside("pctof5", x.whole_part("pctof5", "%"))
@@ -116,7 +118,8 @@ FROM rank_listings"""
 
 FILL_NULLS_BY_TYPE = f"""
 SELECT * REPLACE (
-    {", ".join(f"coalesce({name}, '') AS {name}" for name in ("brandname", "category", "totalcomment"))},
+    coalesce(brandname, '') AS brandname, coalesce(category, '') AS category,
+    coalesce(totalcomment, '') AS totalcomment,
     {", ".join(f"coalesce({name}, 0) AS {name}" for name in ("rank", "numofreviews", *SHARES))})
 FROM staged_products"""
 

@@ -40,7 +40,7 @@ def _combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def apply_batch(store: BatchStore, batch_key: str, products: DataFrame) -> bool:
-    """Merges new rows into the days they belong to. Returns False if the batch was already applied."""
+    """Merges new rows into their days. Returns False if the batch was already applied."""
     return store.merge(SUMMARY, summarise(products), "day", _combine, batch_key)
 
 
@@ -54,6 +54,8 @@ def apply_history(store: BatchStore, products: DataFrame, batches: int = 3) -> D
         span = (last - first) / batches + dt.timedelta(seconds=1)
         written_at = F.col("written_at")
         for start, end in pairwise(first + span * step for step in range(batches + 1)):
-            rows = products.where((written_at >= local_time(start)) & (written_at < local_time(end)))
+            rows = products.where(
+                (written_at >= local_time(start)) & (written_at < local_time(end))
+            )
             apply_batch(store, f"{start:%Y%m%dT%H%M%S}-{end:%Y%m%dT%H%M%S}", rows)
     return store.read(SUMMARY, schema=summarise(products).schema)

@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CleaningReport:
-    """What a run read. `records` counts before any filter; the `files` table names the bad files."""
+    """What a run read. `records` counts before any filter; the `files` table has the details."""
 
     files: int = 0
     records: int = 0
@@ -75,9 +75,9 @@ def clean_snapshot_files(
 ) -> CleaningReport:
     """Cleans one snapshot, or all below a folder, into `pp_<stem>_<kind>` folders in `output_dir`.
 
-    Subdirectories of the input are mirrored, with a leading `raw_data` becoming `preprocessed_data`.
-    Category rules see a path from `raw_data` on, or else from the input folder on, so the name of a
-    bucket or home directory cannot trigger one.
+    Subdirectories of the input are mirrored, with a leading `raw_data` becoming
+    `preprocessed_data`. Category rules see a path from `raw_data` on, or else from the input folder
+    on, so the name of a bucket or home directory cannot trigger one.
     """
     storage = Storage(spark, input_path)
     path = storage.qualified(input_path)
@@ -191,7 +191,7 @@ def reclean_listings_of_day(
 
 
 def quarantine_files(files: DataFrame, path: str) -> DataFrame:
-    """Appends the unusable files, with reason and text, to the table at `path`; returns the table."""
+    """Appends the unusable files, with reason and text, to the table at `path`; returns it."""
     unusable = snapshots.unusable_files(files)
     unusable.write.mode("append").parquet(path)
     return files.sparkSession.read.schema(unusable.schema).parquet(path)

@@ -64,8 +64,10 @@ def build_review_detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the cleaning: the rows that each file's records would give in the three tables."""
-    cleaned = normalize_feeds(tables.listing_feeds(spark, data_dir), tables.category_rules(spark, data_dir))
+    """A dry run of the cleaning: how many rows each file would add to the three tables."""
+    cleaned = normalize_feeds(
+        tables.listing_feeds(spark, data_dir), tables.category_rules(spark, data_dir)
+    )
     return results.rows_per_kind(cleaned, ["feed", "source_path"])
 
 
@@ -89,7 +91,9 @@ def quarantine_corrupt_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets aside the archived files that cannot be parsed or name no product, and lists them."""
     files = tables.snapshot_files(spark, data_dir)
     quarantine = cleaning.quarantine_files(files, work_dir(spark, "quarantine"))
-    return quarantine.select("path", "reason", F.octet_length("body").cast("bigint").alias("body_bytes"))
+    return quarantine.select(
+        "path", "reason", F.octet_length("body").cast("bigint").alias("body_bytes")
+    )
 
 
 def load_product_folders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +103,9 @@ def load_product_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, journal = fresh_warehouse(spark), fresh_store(spark, "journal")
     targets = create_tables(warehouse, [feed_table(feed, PRODUCT) for feed in feeds])
     loads = (
-        partial(loading.load_folder, spark, folder, table, warehouse, journal, F.col("feed") == feed)
+        partial(
+            loading.load_folder, spark, folder, table, warehouse, journal, F.col("feed") == feed
+        )
         for feed, table in zip(feeds, targets)
     )
     run_together(spark, loads)
@@ -122,7 +128,9 @@ def load_cleaned_day(spark: SparkSession, data_dir: str, run_date: str = "202507
     """Cleans and stores all raw records, then runs each feed's daily load for one date."""
     root, groups = work_dir(spark, "lake"), tables.feed_groups(spark, data_dir)
     feeds = tables.listing_feeds(spark, data_dir)
-    cleaning.clean_listings(feeds, DatedTables.in_lake(spark, root), tables.category_rules(spark, data_dir))
+    cleaning.clean_listings(
+        feeds, DatedTables.in_lake(spark, root), tables.category_rules(spark, data_dir)
+    )
     warehouse, rejections = fresh_warehouse(spark), {}
     warehouse_tables(warehouse, tables.LISTING_TABLES)
     for feed in tables.LISTING_TABLES:
@@ -134,7 +142,7 @@ def append_staged_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the staged flags to a Parquet table partitioned by feed, and reads them back."""
     flags = tables.staged(spark, data_dir, FLAG)
     folder = sink_parquet_append(flags, work_dir(spark, "tables"), FLAG)
-    return scan_parquet(spark, folder).select(*flags.columns)
+    return spark.read.schema(flags.schema).parquet(folder).select(*flags.columns)
 
 
 def scan_staged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +151,7 @@ def scan_staged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jdbc_trial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads all staged flags over JDBC into a new schema of the trial database, and reads them back."""
+    """Loads all staged flags into a new schema of the JDBC trial database; reads them back."""
     warehouse = trial_database(spark, f"shelf_{new_id()}")
     flags = tables.staged(spark, data_dir, FLAG)
     loads = loading.by_feed(flags, FLAG, sorted({*loading.feeds_in(flags), *tables.LISTING_TABLES}))
@@ -175,7 +183,9 @@ def compact_staged_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the three staged tables without their double runs, and counts what went per group."""
     staged, out = tables.staged_tables(spark, data_dir), work_dir(spark, "repaired")
-    writes = (partial(upkeep.write_first_appends, rows, join_path(out, k)) for k, rows in staged.items())
+    writes = (
+        partial(upkeep.write_first_appends, rows, join_path(out, k)) for k, rows in staged.items()
+    )
     repaired = dict(zip(staged, run_together(spark, writes)))
     key = ["kind", "feed", "source_group"]
     appends = {kind: upkeep.folder_appends(rows) for kind, rows in staged.items()}
@@ -203,4 +213,6 @@ def upsert_current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the daily brand summary by merging the staged products in order of their arrival."""
-    return brand_summary.apply_history(fresh_store(spark, "summary"), tables.staged(spark, data_dir))
+    return brand_summary.apply_history(
+        fresh_store(spark, "summary"), tables.staged(spark, data_dir)
+    )

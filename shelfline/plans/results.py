@@ -85,6 +85,8 @@ def table_columns(warehouse: Warehouse, tables: Iterable[WarehouseTable]) -> Dat
             for position, (name, sql_type) in enumerate(warehouse.describe(table), start=1)
         ]
         size = warehouse.read(table).agg(F.count("*").alias("row_count"))
-        return size.select(F.lit(table.name).alias("table_name"), F.inline(F.array(*columns)), "row_count")
+        return size.select(
+            F.lit(table.name).alias("table_name"), F.inline(F.array(*columns)), "row_count"
+        )
 
     return union_all(map(describe, tables))

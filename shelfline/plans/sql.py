@@ -109,7 +109,8 @@ REMOVE_REPEATED_APPENDS = " UNION ALL ".join(
     SELECT '{kind}' AS kind, feed, source_group, count(DISTINCT folder) AS folders,
         count(DISTINCT folder) FILTER (later) AS repeated_folders,
         count(*) FILTER (NOT later) AS kept_rows, count(*) FILTER (later) AS removed_rows
-    FROM (SELECT *, written_at > min(written_at) OVER (PARTITION BY feed, source_group, folder) AS later
+    FROM (SELECT *, written_at > min(written_at)
+        OVER (PARTITION BY feed, source_group, folder) AS later
         FROM {table})
     GROUP BY ALL"""
     for kind, table in x.STAGED.items()
@@ -130,11 +131,14 @@ SELECT feed, goodsname,
 FROM offers
 WINDOW product AS (PARTITION BY feed, goodsname)
 QUALIFY row_number() OVER (
-    PARTITION BY feed, goodsname ORDER BY time DESC, side DESC, saleprice, originalprice, issoldout) = 1"""
+    PARTITION BY feed, goodsname ORDER BY time DESC, side DESC, saleprice, originalprice,
+        issoldout) = 1"""
 
 INCREMENTAL_BRAND_SUMMARY = f"""
 SELECT feed, coalesce(trim(brandname, ' '), '') AS brand, day, count(*) AS row_count,
-    count(*) FILTER (issoldout <> 0) AS soldout_rows, count(*) FILTER (saleprice > 0) AS priced_rows,
+    count(*) FILTER (issoldout <> 0) AS soldout_rows,
+        count(*) FILTER (saleprice > 0) AS priced_rows,
     coalesce(sum(saleprice) FILTER (saleprice > 0), 0)::BIGINT AS price_sum,
-    min(saleprice) FILTER (saleprice > 0) AS min_price, max(saleprice) FILTER (saleprice > 0) AS max_price
+    min(saleprice) FILTER (saleprice > 0) AS min_price,
+        max(saleprice) FILTER (saleprice > 0) AS max_price
 FROM {x.dated("staged_products")} GROUP BY ALL"""

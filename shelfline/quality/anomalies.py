@@ -1,4 +1,4 @@
-"""Snapshots that differ so much from their list's usual ones that the crawler is probably broken."""
+"""Snapshots so unlike their list's usual ones that the crawler is probably broken."""
 
 from __future__ import annotations
 
@@ -26,7 +26,9 @@ MIN_RATE_SPREAD = 0.05
 def _delivery_measures(records: DataFrame) -> DataFrame:
     path, price = F.col("source_path"), parse_price(F.col("saleprice"))
     list_name = F.concat_ws(
-        "/", directory_of(path), F.nullif(F.regexp_extract(file_name(path), LIST_IN_NAME, 1), F.lit(""))
+        "/",
+        directory_of(path),
+        F.nullif(F.regexp_extract(file_name(path), LIST_IN_NAME, 1), F.lit("")),
     )
     rows = records.withColumns({"list": list_name, "price": F.when(price > 0, price)})
 
@@ -63,7 +65,10 @@ def broken_snapshots(records: DataFrame) -> DataFrame:
     measures = F.array(
         measure("size", F.log(size), F.lit(MIN_LOG_SPREAD), False),
         measure("price_level", F.log("price_level"), price_noise, False),
-        *(measure(name, F.col(name), rate_noise, True) for name in ("no_name", "no_price", "no_time")),
+        *(
+            measure(name, F.col(name), rate_noise, True)
+            for name in ("no_name", "no_price", "no_time")
+        ),
     )
     shown = ["records", "price_level", "no_name", "no_price", "no_time"]
     values = _delivery_measures(records).select(*DELIVERY, *shown, F.inline(measures))
@@ -77,7 +82,9 @@ def broken_snapshots(records: DataFrame) -> DataFrame:
     )
     offset = F.col("offset")
     distance = F.when(F.col("only_above"), F.greatest(offset, F.lit(0.0))).otherwise(F.abs(offset))
-    score = F.when(F.col("snapshots") >= MIN_SNAPSHOTS, distance / F.greatest("spread", "least_spread"))
+    score = F.when(
+        F.col("snapshots") >= MIN_SNAPSHOTS, distance / F.greatest("spread", "least_spread")
+    )
     scored = offsets.join(spreads, key).withColumn("score", score)
 
     def usual(name: str) -> Column:

@@ -35,7 +35,8 @@ def schema_drift(files: DataFrame) -> DataFrame:
     """Which keys each directory delivers, in which spellings and JSON types, and until when."""
     fields = spelled_fields(files).withColumn("json_type", json_type(F.col("value")))
     per_file = fields.groupBy("path", "landed_at", "field", "json_type").count()
-    return per_file.groupBy(directory_of(F.col("path")).alias("directory"), "field", "json_type").agg(
+    directory = directory_of(F.col("path")).alias("directory")
+    return per_file.groupBy(directory, "field", "json_type").agg(
         F.sum("count").alias("records"),
         F.count("*").alias("files"),
         F.max("landed_at").alias("last_landed"),
@@ -54,7 +55,9 @@ def field_types(files: DataFrame) -> DataFrame:
         {"kind": json_type(value), "digits": without(value, ",")}
     )
     is_whole = (kind == "number") & (F.schema_of_variant(value) == "BIGINT")
-    is_decimal = kind.isin("number", "string") & digits.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
+    is_decimal = (
+        kind.isin("number", "string") & digits.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
+    )
     family = (
         F.when((kind == "null") | (value.cast("string") == ""), F.lit(None))
         .when(is_whole | is_decimal | (kind == "number"), "number")
@@ -86,7 +89,10 @@ def field_types(files: DataFrame) -> DataFrame:
     data_type = (
         F.when(F.col("family") == "number", number)
         .when(F.col("family") == "boolean", "BOOLEAN")
-        .when(F.col("family").isin("array", "object"), F.regexp_replace(nested, r"\bOBJECT<", "STRUCT<"))
+        .when(
+            F.col("family").isin("array", "object"),
+            F.regexp_replace(nested, r"\bOBJECT<", "STRUCT<"),
+        )
         .otherwise("STRING")
     )
     return fields.select("path", "field", data_type.alias("data_type"))
@@ -109,7 +115,7 @@ def file_schemas(files: DataFrame) -> DataFrame:
 
 
 def missed_files(files: DataFrame, groups: Sequence[FeedGroup]) -> DataFrame:
-    """The files that no daily run picks up: in an `unlisted_directory`, with `no_date`, or `late`."""
+    """The files that no daily run takes: in an `unlisted_directory`, with `no_date`, or `late`."""
     path = F.col("path")
     listed = F.array_contains(F.lit([group.directory for group in groups]), directory_of(path))
     delay = F.datediff(F.col("landed_at").cast("date"), "file_date")
@@ -120,4 +126,6 @@ def missed_files(files: DataFrame, groups: Sequence[FeedGroup]) -> DataFrame:
     )
     judged = files.withColumn("file_date", name_date(file_name(path))).withColumn("reason", reason)
     days_late = F.when(F.col("reason") == "late", delay).alias("days_late")
-    return judged.where(F.col("reason").isNotNull()).select("path", "reason", "file_date", days_late)
+    return (
+        judged.where(F.col("reason").isNotNull()).select("path", "reason", "file_date", days_late)
+    )

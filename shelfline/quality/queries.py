@@ -42,7 +42,9 @@ def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unread_capacity_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size texts that the capacity rule fails on, with their frequency."""
-    return records.unread_capacities(tables.all_listings(spark, data_dir, "source_path", "capacity"))
+    return records.unread_capacities(
+        tables.all_listings(spark, data_dir, "source_path", "capacity")
+    )
 
 
 def detect_broken_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def warehouse_width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged flags and reviews without a product: the trace of a run that stopped between writes."""
+    """Staged flags and reviews without a product, left by a run that stopped between writes."""
     return staged.orphans(tables.staged_tables(spark, data_dir))
 
 

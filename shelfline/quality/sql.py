@@ -58,9 +58,11 @@ WAREHOUSE_WIDTH_VIOLATIONS = " UNION ALL ".join(
 _STEM = "regexp_replace(regexp_replace(folder, '^pp_', ''), '_[^_]*$', '')"
 
 ORPHAN_CHILD_ROWS = f"""
-WITH parents AS (SELECT feed, source_group, {_STEM} AS stem, goodsname, createdat FROM staged_products),
+WITH parents AS (SELECT feed, source_group, {_STEM} AS stem, goodsname, createdat
+    FROM staged_products),
 children AS (
-    SELECT 'flag' AS kind, feed, source_group, {_STEM} AS stem, goodsname, createdat FROM staged_flags
+    SELECT 'flag' AS kind, feed, source_group, {_STEM} AS stem, goodsname, createdat
+    FROM staged_flags
     UNION ALL
     SELECT 'reviewDetail', feed, source_group, {_STEM}, goodsname, createdat FROM staged_reviews
 ),
@@ -86,12 +88,14 @@ FROM (
         last_rank - count(DISTINCT rank) FILTER (rank > 0) AS missing_ranks,
         count(DISTINCT rank) FILTER (rank > 0 AND holders > 1) AS shared_ranks,
         count(DISTINCT written_at) AS appends
-    FROM (SELECT *, count(DISTINCT goodsname) OVER (PARTITION BY source_group, folder, rank) AS holders
+    FROM (SELECT *, count(DISTINCT goodsname)
+        OVER (PARTITION BY source_group, folder, rank) AS holders
         FROM staged_products WHERE feed = 'rank')
     GROUP BY source_group, folder)"""
 
 MISSING_SNAPSHOT_DAYS = f"""
-WITH delivered AS (SELECT DISTINCT feed, source_group, {x.name_date("folder")} AS day FROM staged_products),
+WITH delivered AS (SELECT DISTINCT feed, source_group, {x.name_date("folder")} AS day
+    FROM staged_products),
 period AS (
     SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM delivered
 ),
@@ -99,7 +103,8 @@ missed AS (
     SELECT feed, source_group, day FROM feed_groups, period EXCEPT SELECT * FROM delivered
 )
 SELECT feed, source_group, min(day) AS first_day, max(day) AS last_day, count(*)::INTEGER AS days
-FROM (SELECT *, day - (row_number() OVER (PARTITION BY feed, source_group ORDER BY day))::INTEGER AS run
+FROM (SELECT *, day - (row_number() OVER (PARTITION BY feed, source_group
+    ORDER BY day))::INTEGER AS run
     FROM missed)
 GROUP BY feed, source_group, run"""
 
@@ -109,7 +114,8 @@ SELECT feed, source_group, count(*) AS row_count, count(*) FILTER (is_rated) AS
     count(*) FILTER (is_rated AND odd_total) AS bad_total,
     count(*) FILTER (is_rated AND odd_rating) AS bad_rating,
     count(*) FILTER (is_rated AND NOT (odd_share OR odd_total OR odd_rating)
-        AND abs(avgreview::DOUBLE - list_dot_product(shares, [1, 2, 3, 4, 5]) / list_sum(shares)) > 0.255)
+        AND abs(avgreview::DOUBLE - list_dot_product(shares, [1, 2, 3, 4, 5])
+            / list_sum(shares)) > 0.255)
         AS mismatch
 FROM (
     SELECT *, [pctof1, pctof2, pctof3, pctof4, pctof5]::DOUBLE[] AS given,

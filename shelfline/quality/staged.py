@@ -22,7 +22,7 @@ RATING_TOLERANCE = 0.255
 
 
 def width_violations(staged: Mapping[str, DataFrame]) -> DataFrame:
-    """Per kind, feed and text column: the rows wider than the warehouse, in bytes and characters."""
+    """Per kind, feed and text column: the rows too wide to load, in bytes and in characters."""
 
     def measure(column: WarehouseColumn) -> Column:
         size = F.octet_length(column.name)
@@ -37,7 +37,9 @@ def width_violations(staged: Mapping[str, DataFrame]) -> DataFrame:
 
     def audit(kind: str, rows: DataFrame) -> DataFrame:
         types = column_types(rows)
-        texts = [c for c in COLUMNS[kind] if c.width and isinstance(types.get(c.name), T.StringType)]
+        texts = [
+            c for c in COLUMNS[kind] if c.width and isinstance(types.get(c.name), T.StringType)
+        ]
         measured = rows.groupBy("feed").agg(F.array(*map(measure, texts)).alias("columns"))
         return measured.select(F.lit(kind).alias("kind"), "feed", F.inline("columns"))
 
@@ -74,7 +76,7 @@ def orphans(staged: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def ranking_gaps(products: DataFrame) -> DataFrame:
-    """Per ranking folder: unranked rows, missing and shared places, and how often it was appended."""
+    """Per ranking folder: unranked rows, missing and shared places, and repeated appends."""
     key = ["source_group", "folder"]
     rows = products.where(F.col("feed") == RANK_FEED)
     place = F.when(F.col("rank") > 0, F.col("rank")).alias("place")
@@ -115,7 +117,7 @@ def missed_days(products: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def rating_faults(products: DataFrame) -> DataFrame:
-    """Per feed and group: rated rows with impossible shares or ratings, or where the two disagree."""
+    """Per feed and group: rated rows whose shares or rating are impossible, or disagree."""
     shares = {int(name[-1]): F.col(name).cast("bigint") for name in STAR_SHARE_FIELDS}
     total = sum(shares.values())
     lowest, highest = F.least(*shares.values()), F.greatest(*shares.values())

@@ -17,7 +17,7 @@ SPARK_TYPES = {
 
 @dataclass(frozen=True)
 class WarehouseColumn:
-    """A nullable column. `width` is in UTF-8 bytes; `loaded_from` names a differently named source."""
+    """A nullable column. `width` is in UTF-8 bytes; `loaded_from` names its source if renamed."""
 
     name: str
     base_type: str

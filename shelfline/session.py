@@ -87,7 +87,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def collect_few(frame: DataFrame, what: str, limit: int = MAX_SETTING_ROWS) -> list[Row]:
-    """All rows of a table of settings or partition names; refuses one that is too large for that."""
+    """All rows of a table of settings or partition names; refuses a table that is too large."""
     rows = frame.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"expected at most {limit} {what}")

@@ -47,7 +47,7 @@ def partitions_of(rows: DataFrame, column: str) -> PartitionFilter:
 
 
 class BatchStore:
-    """The tables under one root. Appends may run side by side; replacements need a single writer."""
+    """The tables under one root. Appends may run side by side; replacing needs a sole writer."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -112,10 +112,12 @@ class BatchStore:
     def compact(
         self, table: str, partition_by: Sequence[str] = (), where: PartitionFilter = every_partition
     ) -> None:
-        """Rewrites the chosen partitions, which many small batches may have filled, as one batch."""
+        """Rewrites the chosen partitions, filled by many small batches, as one batch."""
         self.commit({table: self.read(table, where)}, None, partition_by, {table: where})
 
-    def write(self, table: str, batch: str, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    def write(
+        self, table: str, batch: str, rows: DataFrame, partition_by: Sequence[str]
+    ) -> list[str]:
         """Writes one table's share of a batch, still unpublished, and returns its folders."""
         base = join_path(self.root, table)
         partition_by = [name for name in partition_by if name in rows.columns]
@@ -144,7 +146,7 @@ class BatchStore:
         where: PartitionFilter = every_partition,
         schema: T.StructType | str | None = None,
     ) -> DataFrame:
-        """The rows in the chosen partitions. `schema` lets a table be read before its first batch."""
+        """The rows in the chosen partitions. With `schema`, the table need not exist yet."""
         schema = self._schema(table) or schema
         if schema is None:
             raise LookupError(f"nothing is published in table {table!r} under {self.root}")

@@ -17,7 +17,9 @@ SPARK_OPTIONS = ("driver", "batchsize", "numpartitions", "isolationlevel", "fetc
 DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000"}
 
 # The codes of java.sql.Types, and how the warehouse tables spell them.
-SQL_TYPES = {4: "INTEGER", 5: "SMALLINT", 6: "FLOAT", 8: "FLOAT", 12: "VARCHAR({})", 93: "TIMESTAMP"}
+SQL_TYPES = {
+    4: "INTEGER", 5: "SMALLINT", 6: "FLOAT", 8: "FLOAT", 12: "VARCHAR({})", 93: "TIMESTAMP"
+}
 
 TRIAL_SETTINGS = "spark.shelfline.jdbc."
 ROW_NUMBER = "load_row"
@@ -45,7 +47,11 @@ class JdbcWarehouse:
     """
 
     def __init__(
-        self, spark: SparkSession, url: str, schema: str, properties: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        url: str,
+        schema: str,
+        properties: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.url = url
@@ -78,7 +84,9 @@ class JdbcWarehouse:
             names = {name: database.fold(name) for name in (*table.column_names, ROW_NUMBER)}
 
         # The checkpoint fixes the row numbers, so that a retried task repeats the same ones.
-        numbered = rows.select(*table.column_names, F.monotonically_increasing_id().alias(ROW_NUMBER))
+        numbered = rows.select(
+            *table.column_names, F.monotonically_increasing_id().alias(ROW_NUMBER)
+        )
         numbered = checkpointed(numbered).withColumnsRenamed(names)
         try:
             sink_jdbc_append(numbered, self.url, staging, self._staging_properties(table, names))
@@ -94,7 +102,9 @@ class JdbcWarehouse:
             name, time = database.quote(self.schema, table.name), database.quote("createdat")
         second = f"{{fn SECOND({time})}}"
         bounds = [60 * index // slices for index in range(slices + 1)]
-        predicates = [f"{second} >= {low} AND {second} < {high}" for low, high in zip(bounds, bounds[1:])]
+        predicates = [
+            f"{second} >= {low} AND {second} < {high}" for low, high in zip(bounds, bounds[1:])
+        ]
         options = {**DEFAULT_OPTIONS, **self.properties, "preferTimestampNTZ": "true"}
         rows = self.spark.read.jdbc(
             self.url, name, predicates=[*predicates, f"{time} IS NULL"], properties=options
@@ -105,7 +115,9 @@ class JdbcWarehouse:
         with self._database() as database:
             return database.columns(self.schema, table.name)
 
-    def _staging_properties(self, table: WarehouseTable, names: Mapping[str, str]) -> dict[str, str]:
+    def _staging_properties(
+        self, table: WarehouseTable, names: Mapping[str, str]
+    ) -> dict[str, str]:
         # Derby takes Spark's null texts only into its default column type, which has no limit.
         texts = [f"{names[c.name]} {c.sql_type}" for c in table.columns if c.width]
         if self.url.startswith("jdbc:derby:") or not texts:
@@ -216,7 +228,9 @@ class _Database:
 
     def has_table(self, schema: str, table: str) -> bool:
         key = (self.fold(schema), self.fold(table))
-        return key in self._rows(self._catalog.getTables(None, *key, None), "TABLE_SCHEM", "TABLE_NAME")
+        return key in self._rows(
+            self._catalog.getTables(None, *key, None), "TABLE_SCHEM", "TABLE_NAME"
+        )
 
     def columns(self, schema: str, table: str) -> list[tuple[str, str]]:
         found = self._catalog.getColumns(None, self.fold(schema), self.fold(table), None)

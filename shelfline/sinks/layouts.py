@@ -34,7 +34,9 @@ class Layout(Protocol):
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         """Stores cleaned rows, which say by their `source_path` where they belong."""
 
-    def read_day(self, kind: str, groups: Sequence[FeedGroup], run_date: str | dt.date) -> DataFrame:
+    def read_day(
+        self, kind: str, groups: Sequence[FeedGroup], run_date: str | dt.date
+    ) -> DataFrame:
         """The groups' rows from files whose name contains the date, with their `folder`."""
 
 
@@ -74,7 +76,9 @@ class DatedTables:
     def read_all(self) -> dict[str, DataFrame]:
         return {kind: self.read(kind) for kind in KINDS}
 
-    def read_day(self, kind: str, groups: Sequence[FeedGroup], run_date: str | dt.date) -> DataFrame:
+    def read_day(
+        self, kind: str, groups: Sequence[FeedGroup], run_date: str | dt.date
+    ) -> DataFrame:
         day = self._day_filter({group.feed for group in groups}, run_date)
         rows = self.store.read(kind, day, self._empty_schema(kind))
         return self._with_folder(rows.where(listed_in(groups)), kind)
@@ -133,7 +137,9 @@ class SnapshotFolders:
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         run_together(self.spark, (partial(self._append, t, rows) for t, rows in tables.items()))
 
-    def read_day(self, kind: str, groups: Sequence[FeedGroup], run_date: str | dt.date) -> DataFrame:
+    def read_day(
+        self, kind: str, groups: Sequence[FeedGroup], run_date: str | dt.date
+    ) -> DataFrame:
         return scan_curated_for_date(self.spark, self.root, groups, kind, run_date)
 
     def _append(self, table: str, rows: DataFrame) -> None:
@@ -144,7 +150,9 @@ class SnapshotFolders:
         path = F.col("source_path")
         below = F.substr(path, F.lit(len(self.source_dir) + 2)) if self.source_dir else path
         directory = F.nullif(paths.curated_directory(paths.directory_of(below)), F.lit(""))
-        append_to_folders(rows, self.root, F.concat_ws("/", directory, paths.snapshot_folder(path, table)))
+        append_to_folders(
+            rows, self.root, F.concat_ws("/", directory, paths.snapshot_folder(path, table))
+        )
 
 
 def listed_in(groups: Sequence[FeedGroup]) -> Column:

@@ -29,7 +29,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def sink_parquet_append(rows: DataFrame, out: str, kind: str, stem: str | None = None) -> str:
-    """Appends to `<out>/<kind>`, partitioned by feed, or to one snapshot's `<out>/pp_<stem>_<kind>`.
+    """Appends to `<out>/<kind>`, partitioned by feed, or to a snapshot's `pp_<stem>_<kind>`.
 
     Returns the folder. Appending the same rows again stores them twice.
     """
@@ -61,9 +61,9 @@ def path_below(base: str, relative: str) -> str:
 def append_to_folders(rows: DataFrame, root: str, folder: Column) -> int:
     """Appends each row to the Parquet folder `<root>/<folder>`, all in one job; returns the rows.
 
-    Spark's own writer can only name folders `column=value`, so the tasks write through Arrow. A task
-    adds one file per folder, named after the run and its partition and moved into place when it is
-    whole, so a retried task rewrites its own files and doubles nothing.
+    Spark's own writer can only name folders `column=value`, so the tasks write through Arrow. A
+    task adds one file per folder, named after the run and its partition and moved into place when
+    it is whole, so a retried task rewrites its own files and doubles nothing.
     """
     root = Storage(rows.sparkSession, root).qualified(root)
     run = new_id()

@@ -30,7 +30,8 @@ def start_hourly_volume(
 ) -> StreamingQuery:
     """Counts raw records, late ones and those without a price per feed and hour of capture.
 
-    There is no watermark, so that every record counts; the state is one small row per feed and hour.
+    There is no watermark, so that every record counts; the state is one small row per feed and
+    hour.
     """
     captured = F.col("captured")
     timed = with_computed(records, "captured", strict_timestamp(F.col("createdat")))
@@ -40,7 +41,9 @@ def start_hourly_volume(
         .groupBy("feed", hour.alias("hour_start"))
         .agg(
             F.count("*").alias("records"),
-            F.count_if(F.col("landed_at") > captured + F.expr("INTERVAL 1 HOUR")).alias("late_records"),
+            F.count_if(
+                F.col("landed_at") > captured + F.expr("INTERVAL 1 HOUR")
+            ).alias("late_records"),
             F.count_if(F.coalesce("saleprice", F.lit("")) == "").alias("no_price"),
             F.max("landed_at").alias("last_landed"),
         )

@@ -67,7 +67,7 @@ def start_loading(
 def start_dropping_redeliveries(
     records: DataFrame, store: BatchStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Appends each distinct raw record to `first_deliveries` once, however far apart its copies are.
+    """Appends each distinct raw record to `first_deliveries` once, however late its copies are.
 
     Copies share their file's name, so a batch is checked only against the dates that it names.
     """
@@ -78,7 +78,9 @@ def start_dropping_redeliveries(
         with cached(batch.distinct().withColumn("file_date", file_date)) as arrived:
             seen = store.read(FIRST_DELIVERIES, partitions_of(arrived, "file_date"), arrived.schema)
             same = [arrived[name].eqNullSafe(seen[name]) for name in RECORD_IDENTITY]
-            store.commit({FIRST_DELIVERIES: arrived.join(seen, same, "left_anti")}, key, ["file_date"])
+            store.commit(
+                {FIRST_DELIVERIES: arrived.join(seen, same, "left_anti")}, key, ["file_date"]
+            )
 
     return start_batches(identity, store, keep_new, interval)
 

@@ -36,5 +36,7 @@ def start_batches(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.foreachBatch(handle).outputMode("update" if stateful else "append")
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    writer = (
+        writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    )
     return writer.option("checkpointLocation", join_path(store.root, "_checkpoint")).start()

@@ -31,7 +31,9 @@ class Reader:
         self.text, self.at = text, 0
 
     def take(self, pattern: str) -> str | None:
-        self.at = re.compile(r"(?:[ \t\r\n]|//[^\n]*|/\*.*?\*/)*+", re.S).match(self.text, self.at).end()
+        self.at = (
+            re.compile(r"(?:[ \t\r\n]|//[^\n]*|/\*.*?\*/)*+", re.S).match(self.text, self.at).end()
+        )
         found = re.compile(pattern, re.S).match(self.text, self.at)
         if found:
             self.at = found.end()
@@ -209,15 +211,22 @@ def clean_file(path: str, body: str) -> dict[str, list[dict]]:
             tables["flag"].append({**child, "flagname": text_of(flag)})
         for item in _first(record.last("reviewdetail"), record.last("review_detail"), []):
             if item is not None:
-                aspect, answer, gauge = (text_of(item.last(key)) for key in ("type", "value", "gauge"))
-                answers = {"type": aspect, "value": answer, "gauge": whole(gauge, "%", fraction=False)}
+                aspect, answer, gauge = (
+                    text_of(item.last(key)) for key in ("type", "value", "gauge")
+                )
+                answers = {
+                    "type": aspect, "value": answer, "gauge": whole(gauge, "%", fraction=False)
+                }
                 tables["reviewDetail"].append({**child, **answers, "category": label})
     return tables
 
 
 def clean_files(files: dict[str, str]) -> dict[str, list[dict]]:
     cleaned = [clean_file(path, body) for path, body in files.items()]
-    return {kind: [row for tables in cleaned for row in tables[kind]] for kind in ("product", "flag", "reviewDetail")}
+    return {
+        kind: [row for tables in cleaned for row in tables[kind]]
+        for kind in ("product", "flag", "reviewDetail")
+    }
 
 
 def read_rows(data_dir: str, name: str) -> list[dict]:

@@ -34,23 +34,52 @@ NAMES = ["a", "A", "a ", "크림", unicodedata.normalize("NFD", "크림"), "b\u0
 NAMES += [f"item {number}" for number in range(14)]
 BAD_TIMES = ["", "2025-06-31 10:00:00", "2025-06-18 24:00:00", "2025-06-18T10:00:00", "junk"]
 BAD_TIMES += ["2025-6-8 1:00:00", " 2025-06-18 10:00:00", "2025-06-18 10:00:00\n", "2025-06-18"]
-DAYS = [dt.date(2025, 3, 9), *(dt.date(2025, 6, day) for day in (14, 15, 16, 17, 18, 20, 21, 22, 23, 24, 29))]
+DAYS = [
+    dt.date(2025, 3, 9),
+    *(dt.date(2025, 6, day) for day in (14, 15, 16, 17, 18, 20, 21, 22, 23, 24, 29)),
+]
 CLOCK = ["00:00:00", "02:30:00", "09:30:00", "09:30:01", "17:00:00", "23:59:59"]
 LABELS = ["sale", " sale", "Sale", "gift", "쿠폰 ", "", " ", None, "가" * 34, "～", "😀"]
 
-RAW_NAMES = ["[a] {b} Cream (c)", "[x]Cream", "Cream", "  Aqua \t Gel\n", "a(b) c", "[a[b]c] d", "(a[b)c] d"]
-RAW_NAMES += ["[open Cream", "[a\nb] c", "[a\u2028b] c", "[only]", "", " ", None, "[ NEW ][new]\x0bToner"]
-RAW_NAMES += ["[É] 크림\u00a0", "（전각） 크림", "[] [ ] Balm", "가" * 170, *(f"chain {n}" for n in range(9))]
-RAW_NUMBERS = ["12,900", "0", "", None, " 7 ", "\t8\n", "-3.9", "+4", "5.", "5.00", ".5", "1e3", "12,900원"]
-RAW_NUMBERS += ["2147483647", "2147483648", "-2147483648", "999+", "81%", "12.7%", "%", "１２", "007", "9" * 30]
+RAW_NAMES = [
+    "[a] {b} Cream (c)", "[x]Cream", "Cream", "  Aqua \t Gel\n", "a(b) c", "[a[b]c] d", "(a[b)c] d"
+]
+RAW_NAMES += [
+    "[open Cream", "[a\nb] c", "[a\u2028b] c", "[only]", "", " ", None, "[ NEW ][new]\x0bToner"
+]
+RAW_NAMES += [
+    "[É] 크림\u00a0", "（전각） 크림", "[] [ ] Balm", "가" * 170, *(f"chain {n}" for n in range(9))
+]
+RAW_NUMBERS = [
+    "12,900", "0", "", None, " 7 ", "\t8\n", "-3.9", "+4", "5.", "5.00", ".5", "1e3", "12,900원"
+]
+RAW_NUMBERS += [
+    "2147483647", "2147483648", "-2147483648", "999+", "81%", "12.7%", "%", "１２", "007", "9" * 30
+]
 RAW_RATINGS = ["4.5", " 4.5", "4,5", "", " ", None, "47", "4.5점", "NaN", "4.5f", "-1", ".5", "5."]
-RAW_SIZES = ["50ml", "1.5 g", "25mL * 10", "50ml*2 + 10g", "10ml*2*3", "50ml x2", "1,500ml", "30 gummies"]
-RAW_SIZES += ["200ml 옵션1 30ml+5g 옵션2 80ml", "옵션1 로션 150ml", "1L 50ML", "0ml", "5g*0", "1.2.3g", "", None]
+RAW_SIZES = [
+    "50ml", "1.5 g", "25mL * 10", "50ml*2 + 10g", "10ml*2*3", "50ml x2", "1,500ml", "30 gummies"
+]
+RAW_SIZES += [
+    "200ml 옵션1 30ml+5g 옵션2 80ml", "옵션1 로션 150ml", "1L 50ML", "0ml", "5g*0", "1.2.3g", "", None
+]
 RAW_SIZES += ["옵션\n40ml", "3g* ", "99999999999ml*99999999999"]
-RAW_TIMES = [None, "2025-03-09 02:30:00", "2025-07-07 09:41:07", "2025-07-07 10:00:00", "2025-07-08 00:00:10"]
+RAW_TIMES = [
+    None, "2025-03-09 02:30:00", "2025-07-07 09:41:07", "2025-07-07 10:00:00", "2025-07-08 00:00:10"
+]
 RAW_TIMES += ["2025-07-06 23:59:59"] * 4 + BAD_TIMES[:5]
-FILE_NAMES = ["rank_x_{date}_093000.json", "rank_x_{date}_023000", "x_{date}.json", "rank_SkinCare_{date}_235900.json"]
-FILE_NAMES += ["Rank x+y_{date}_120000 (1).json", "x_latest.json", "x_20250706_{date}_010203.json", "x_9{date}9.v2.json"]
+FILE_NAMES = [
+    "rank_x_{date}_093000.json",
+    "rank_x_{date}_023000",
+    "x_{date}.json",
+    "rank_SkinCare_{date}_235900.json",
+]
+FILE_NAMES += [
+    "Rank x+y_{date}_120000 (1).json",
+    "x_latest.json",
+    "x_20250706_{date}_010203.json",
+    "x_9{date}9.v2.json",
+]
 FILE_NAMES += ["x%20[1]{{2}}_{date}_101010.json", "한글_{date}_111111.json", "x_20250631_{date}.json"]
 
 # Deliberately damaged bodies, and bodies that are merely unusual.
@@ -70,13 +99,18 @@ ODD_BODIES = [
     '[{"goodsName": "a", "GOODSNAME": null}]',
     '[{"goodsName": "[tag only]"}]',
     '{"goodsName": "first", "rank": 1}\n{"goodsName": "second"}',
-    "// dump\n[ /* page */ {goodsName: 'it\\'s \\(x) y', rank: 007, isPB: 'true', pctOf5: '5\\%'}] end",
+    "// dump\n[ /* page */ {goodsName: 'it\\'s \\(x) y', rank: 007, "
+    "isPB: 'true', pctOf5: '5\\%'}] end",
     '[{"goodsName": "x", "goodsname": "y", "isPb": 1, "isPB": false, "origin": 1, "origin": "kr"}]',
-    '[{"goodsName": 12, "brandName": ["a", 1], "link": true, "isPB": 70000, "salePrice": 12345678.9}]',
-    '[{"goodsName": "f", "flagList": "[\\"a\\",\\"b\\"]"}, {"goodsName": "g", "flagList": [1, null, ""]}]',
-    '[{"goodsName": "r", "reviewDetail": [null, {"TYPE": "t", "gauge": 72}], "review_detail": [{}]}]',
+    '[{"goodsName": 12, "brandName": ["a", 1], "link": true, '
+    '"isPB": 70000, "salePrice": 12345678.9}]',
+    '[{"goodsName": "f", "flagList": "[\\"a\\",\\"b\\"]"}, '
+    '{"goodsName": "g", "flagList": [1, null, ""]}]',
+    '[{"goodsName": "r", "reviewDetail": [null, {"TYPE": "t", "gauge": 72}], '
+    '"review_detail": [{}]}]',
     '[{"goodsName": "s", "reviewDetail": null, "review_detail": [{"type": "t", "type": "u"}, {}]}]',
-    "/* it's */ {goodsName: '1', rank: 1, isPB: \"true\", x: {a: 1, a: 2}, flagList: ['\\'', null]} {",
+    "/* it's */ {goodsName: '1', rank: 1, isPB: \"true\", x: {a: 1, a: 2}, "
+    "flagList: ['\\'', null]} {",
 ]
 
 
@@ -88,7 +122,18 @@ def _write(folder: Path, name: str, types: dict, rows: list[dict]) -> None:
 def _reviews(pick) -> list | None:
     def item():
         gauge = pick(["72%", "0%", "72.5%", "", None, " 5 %", "x", "3000000000"])
-        return pick([None, *[{"type": pick(["t", "", None, "가" * 17]), "value": pick(["v", None]), "gauge": gauge}] * 4])
+        return pick(
+            [
+                None,
+                *[
+                    {
+                        "type": pick(["t", "", None, "가" * 17]),
+                        "value": pick(["v", None]),
+                        "gauge": gauge,
+                    }
+                ] * 4,
+            ]
+        )
 
     return pick([None, [], [item()], [item(), item(), item()]])
 
@@ -98,7 +143,11 @@ def _raw_record(rng: random.Random, feed: str) -> dict:
     name = pick(RAW_NAMES)
     # Neighbouring "chain" names share a page, which links all of them through a long path.
     chained = name and name.startswith("chain")
-    link = f"p{int(name[-1]) + pick([0, 1])}" if chained else pick([None, "", "", f"q{rng.randrange(60)}"])
+    link = (
+        f"p{int(name[-1]) + pick([0, 1])}"
+        if chained
+        else pick([None, "", "", f"q{rng.randrange(60)}"])
+    )
     record = {
         "brandname": pick(["Acme", " Acme", "", None]),
         "goodsname": name,
@@ -110,7 +159,10 @@ def _raw_record(rng: random.Random, feed: str) -> dict:
         "link": link,
         "reviewdetail": _reviews(pick),
         **{key: pick([None, "", key]) for key in ("totalcomment", "ingredient")},
-        **{key: pick(RAW_NUMBERS) for key in ("saleprice", "originalprice", "numofreviews", *STAR_SHARE_FIELDS)},
+        **{
+            key: pick(RAW_NUMBERS)
+            for key in ("saleprice", "originalprice", "numofreviews", *STAR_SHARE_FIELDS)
+        },
     }
     if feed == "rank":
         flags = pick([None, [], ["a", "a", None], ["", " b"], ["가" * 34]])
@@ -119,7 +171,10 @@ def _raw_record(rng: random.Random, feed: str) -> dict:
     return {
         **record,
         **{key: pick([0, 1, 2, None, 32767, 32768, -(2**40)]) for key in ("ispb", "issoldout")},
-        **{key: pick([None, "", key]) for key in ("totalcoment", "ingredients", "origin", *UNWANTED_FIELDS[:-1])},
+        **{
+            key: pick([None, "", key])
+            for key in ("totalcoment", "ingredients", "origin", *UNWANTED_FIELDS[:-1])
+        },
         "flaglist": pick([None, "", "a, b,", "a", '["a","b"]']),
         "review_detail": _reviews(pick),
     }
@@ -128,32 +183,60 @@ def _raw_record(rng: random.Random, feed: str) -> dict:
 def _paths(feed: str, dates: list[str]) -> list[str]:
     directories = [FeedGroup.standard(f, name).directory for f, name in PLACES if f == feed]
     directories.append(f"{directories[0]}/archive")
-    return sorted({f"{d}/{name.format(date=date)}" for d in directories for name in FILE_NAMES for date in dates})
+    return sorted(
+        {
+            f"{d}/{name.format(date=date)}"
+            for d in directories
+            for name in FILE_NAMES
+            for date in dates
+        }
+    )
 
 
 def _write_listings(folder: Path, rng: random.Random, feed: str, name: str) -> None:
     paths = rng.sample(_paths(feed, ["20250706", "20250707", "20250708"]), 40)
-    arrivals = [dt.datetime(2025, 7, 7, 10, 41, 7), dt.datetime(2025, 7, 7, 11), dt.datetime(2025, 7, 8), dt.datetime(2025, 7, 10)]
+    arrivals = [
+        dt.datetime(2025, 7, 7, 10, 41, 7),
+        dt.datetime(2025, 7, 7, 11),
+        dt.datetime(2025, 7, 8),
+        dt.datetime(2025, 7, 10),
+    ]
     records = [{"source_path": rng.choice(paths), **_raw_record(rng, feed)} for _ in range(400)]
     records += rng.sample(records, 60)
     rows = [{"record_id": n, "landed_at": rng.choice(arrivals), **r} for n, r in enumerate(records)]
     types = dict.fromkeys(rows[0], TEXT)
     indicator = pa.bool_() if feed == "rank" else pa.int64()
-    types.update(record_id=pa.int64(), landed_at=TIME, ispb=indicator, issoldout=indicator, reviewdetail=REVIEWS)
+    types.update(
+        record_id=pa.int64(),
+        landed_at=TIME,
+        ispb=indicator,
+        issoldout=indicator,
+        reviewdetail=REVIEWS,
+    )
     types.update({"flaglist": pa.list_(TEXT)} if feed == "rank" else {"review_detail": REVIEWS})
     _write(folder, name, types, rows)
 
 
 def _write_snapshot_files(folder: Path, rng: random.Random) -> None:
-    spellings = {"goodsname": "goodsName", "createdat": "createdAt", "ispb": "isPB", "flaglist": "flagList"}
+    spellings = {
+        "goodsname": "goodsName", "createdat": "createdAt", "ispb": "isPB", "flaglist": "flagList"
+    }
     rows = []
     for feed in ("rank", "pb"):
         paths = rng.sample(_paths(feed, ["20250714", "20250715", "20250716"]), 70)
         for index, path in enumerate(paths):
             records = [_raw_record(rng, feed) for _ in range(rng.randint(1, 4))]
-            spelled = [{spellings.get(key, key): value for key, value in r.items()} for r in records]
-            body = ODD_BODIES[index] if index < len(ODD_BODIES) else json.dumps(spelled, ensure_ascii=index % 2 == 0)
-            landed_at = dt.datetime(2025, 7, rng.randint(14, 18), *rng.choice([(0, 0, 0), (23, 59, 59)]))
+            spelled = [
+                {spellings.get(key, key): value for key, value in r.items()} for r in records
+            ]
+            body = (
+                ODD_BODIES[index]
+                if index < len(ODD_BODIES)
+                else json.dumps(spelled, ensure_ascii=index % 2 == 0)
+            )
+            landed_at = dt.datetime(
+                2025, 7, rng.randint(14, 18), *rng.choice([(0, 0, 0), (23, 59, 59)])
+            )
             rows.append({"path": path, "landed_at": landed_at, "body": body})
     _write(folder, "snapshot_files", {"path": TEXT, "landed_at": TIME, "body": TEXT}, rows)
 
@@ -171,11 +254,24 @@ def _write_staged(folder: Path, rng: random.Random) -> None:
         (feed, group), day, clock = pick(PLACES), pick(DAYS), pick(CLOCK)
         name = pick([HOT_NAME, pick(NAMES), pick(NAMES)])
         time = pick(BAD_TIMES) if rng.random() < 0.08 else f"{day} {clock}"
-        stem = pick([*[f"{group}_{day:%Y%m%d}_{clock[:2]}0000"] * 12, "latest", "x_20250631", "x_202506180"])
-        written_at = dt.datetime.combine(day, dt.time(12)) + dt.timedelta(days=pick([0, 0, 0, 0, 3]))
+        stem = pick(
+            [*[f"{group}_{day:%Y%m%d}_{clock[:2]}0000"] * 12, "latest", "x_20250631", "x_202506180"]
+        )
+        written_at = (
+            dt.datetime.combine(day, dt.time(12)) + dt.timedelta(days=pick([0, 0, 0, 0, 3]))
+        )
         shared = {"feed": feed, "source_group": group, "written_at": written_at, "goodsname": name}
         category = pick([None, "", "푸드", "스킨케어", "가" * 7])
-        shares = pick([(60, 20, 10, 5, 5), (0, 0, 0, 0, 0), (None, 1, 1, 1, 1), (101, 0, 0, 0, -1), (INT_MAX,) * 5, (50, 47, 0, 0, 0)])
+        shares = pick(
+            [
+                (60, 20, 10, 5, 5),
+                (0, 0, 0, 0, 0),
+                (None, 1, 1, 1, 1),
+                (101, 0, 0, 0, -1),
+                (INT_MAX,) * 5,
+                (50, 47, 0, 0, 0),
+            ]
+        )
         product = {
             "folder": f"pp_{stem}_product",
             **shared,
@@ -199,20 +295,41 @@ def _write_staged(folder: Path, rng: random.Random) -> None:
         child = {**shared, "createdat": time or None}
         for _ in range(pick([0, 1, 2, 3])):
             flags.append({"folder": f"pp_{stem}_flag", **child, "flagname": pick(LABELS)})
-            answer = {"type": pick(["t", "u", "", None]), "value": pick(["v", "w", "😀", "～", "", None, "가" * 17])}
+            answer = {
+                "type": pick(["t", "u", "", None]),
+                "value": pick(["v", "w", "😀", "～", "", None, "가" * 17]),
+            }
             answer["gauge"] = pick([None, -1, 0, 50, 50, 100, 101])
-            reviews.append({"folder": f"pp_{stem}_reviewDetail", **child, **answer, "category": category})
+            reviews.append(
+                {"folder": f"pp_{stem}_reviewDetail", **child, **answer, "category": category}
+            )
 
-    numbers = dict.fromkeys(("ispb", "saleprice", "originalprice", "issoldout", "rank", "numofreviews", "gauge", *STAR_SHARE_FIELDS), INT)
+    numbers = dict.fromkeys(
+        (
+            "ispb",
+            "saleprice",
+            "originalprice",
+            "issoldout",
+            "rank",
+            "numofreviews",
+            "gauge",
+            *STAR_SHARE_FIELDS,
+        ),
+        INT,
+    )
     known = {**numbers, "written_at": TIME, "avgreview": pa.float32(), "capacity": pa.float64()}
-    for name, rows in (("staged_products", products), ("staged_flags", flags), ("staged_reviews", reviews)):
+    for name, rows in (
+        ("staged_products", products), ("staged_flags", flags), ("staged_reviews", reviews)
+    ):
         _write(folder, name, {key: known.get(key, TEXT) for key in rows[0]}, rows)
 
 
 def write_all(folder: Path, seed: int = 7) -> None:
     """Writes all eight tables of a data folder."""
     rng = random.Random(seed)
-    groups = [{"source_group": g.name, "feed": g.feed, "raw_dir": f"{g.directory}/"} for g in GROUPS]
+    groups = [
+        {"source_group": g.name, "feed": g.feed, "raw_dir": f"{g.directory}/"} for g in GROUPS
+    ]
     _write(folder, "feed_groups", dict.fromkeys(groups[0], TEXT), groups)
     rule_types = {"priority": pa.int64(), "keyword": TEXT, "label": TEXT, "overrides": pa.bool_()}
     rules = [dict(zip(rule_types, astuple(rule))) for rule in reversed(CATEGORY_RULES)]

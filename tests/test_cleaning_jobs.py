@@ -32,7 +32,11 @@ def snapshot(*names: str, **fields) -> str:
 def listed(files: dict[str, str], groups, date: str = "") -> dict[str, str]:
     directories = {group.directory for group in groups}
     parts = {path: path.rpartition("/") for path in files}
-    return {p: files[p] for p, (folder, _, name) in parts.items() if folder in directories and date in name}
+    return {
+        p: files[p]
+        for p, (folder, _, name) in parts.items()
+        if folder in directories and date in name
+    }
 
 
 def assert_holds(stored: dict, files: dict[str, str]) -> None:
@@ -64,17 +68,38 @@ def test_every_file_gets_its_three_folders(spark, data_dir, tmp_path):
 def test_one_file_is_appended_directly_to_the_output_directory(spark, tmp_path):
     # "food" in a folder above the lake must not give a category.
     path = "food/raw_data/pb/idealforman/a[1]_20250716_093000.json"
-    body = snapshot("[x] Gel", createdAt="2025-07-16 09:41:07", link="l", Origin="KR", stock=3, weight="1.25", **{"odd key": 1})
-    plain.write_files(tmp_path, {path: body, "food/raw_data/pb/idealforman/other.json": snapshot("other")})
+    body = snapshot(
+        "[x] Gel",
+        createdAt="2025-07-16 09:41:07",
+        link="l",
+        Origin="KR",
+        stock=3,
+        weight="1.25",
+        **{"odd key": 1},
+    )
+    plain.write_files(
+        tmp_path, {path: body, "food/raw_data/pb/idealforman/other.json": snapshot("other")}
+    )
     for _ in range(2):
         cleaning.clean_snapshot_files(spark, str(tmp_path / path), f"{tmp_path}/out/")
 
     stem = "pp_a[1]_20250716_093000"
-    assert {entry.name for entry in (tmp_path / "out").iterdir()} == {f"{stem}_product", f"{stem}_flag", "files"}
+    assert (
+        {
+            entry.name for entry in (tmp_path / "out").iterdir()
+        } == {f"{stem}_product", f"{stem}_flag", "files"}
+    )
     products = spark.read.parquet(f"{tmp_path}/out/*_product")
     assert "link" not in products.columns
-    shown = products.select("goodsname", "createdat", "category", "rank", "origin", "stock", "weight", "extra_fields")
-    assert_rows(shown, [("Gel", "2025-07-16 09:30:00", "맨즈케어", None, "KR", 3, Decimal("1.25"), {"odd key": "1"})] * 2)
+    shown = products.select(
+        "goodsname", "createdat", "category", "rank", "origin", "stock", "weight", "extra_fields"
+    )
+    assert_rows(
+        shown,
+        [
+            ("Gel", "2025-07-16 09:30:00", "맨즈케어", None, "KR", 3, Decimal("1.25"), {"odd key": "1"})
+        ] * 2,
+    )
 
 
 @pytest.mark.parametrize("feed", ["rank", "pb"])
@@ -92,13 +117,21 @@ def test_a_daily_run_stores_every_column_of_its_files(spark, data_dir, tmp_path,
 
 @pytest.mark.parametrize("layout", [DatedTables, SnapshotFolders])
 def test_a_day_can_be_read_back_from_either_layout(spark, tmp_path, layout):
-    files = {"raw_data/pb/acme/a_20250716.json": snapshot("a", "a"), "raw_data/pb/acme/b_20250715.json": snapshot("b")}
+    files = {
+        "raw_data/pb/acme/a_20250716.json": snapshot("a", "a"),
+        "raw_data/pb/acme/b_20250715.json": snapshot("b"),
+    }
     plain.write_files(tmp_path / "lake", files)
     output = layout(spark, str(tmp_path / "out"))
     assert output.read_day(PRODUCT, GROUPS, "20250716").isEmpty()
     for date in ("20250714", "20250715", "20250716"):
-        cleaning.run_daily_cleaning(spark, str(tmp_path / "lake"), "pb", date, GROUPS, layout=output)
-    assert_rows(output.read_day(FLAG, GROUPS, "20250716").select("goodsname", "flagname"), [("a", "x"), ("a", "y")] * 2)
+        cleaning.run_daily_cleaning(
+            spark, str(tmp_path / "lake"), "pb", date, GROUPS, layout=output
+        )
+    assert_rows(
+        output.read_day(FLAG, GROUPS, "20250716").select("goodsname", "flagname"),
+        [("a", "x"), ("a", "y")] * 2,
+    )
     assert output.read_day(FLAG, GROUPS[:1], "20250716").isEmpty()
 
 
@@ -115,7 +148,10 @@ def test_recleaning_replaces_one_feeds_day_and_touches_no_file(spark, tmp_path):
     before = {path: path.stat().st_mtime_ns for path in Path(root, "curated").rglob("*.parquet")}
 
     # The corrected files have no flags, so the old flag rows must go although none replace them.
-    corrected = {path: snapshot("new", flagList=None) for path in (*list(files)[:2], "raw_data/pb/acme/late_20250716")}
+    corrected = {
+        path: snapshot("new", flagList=None)
+        for path in (*list(files)[:2], "raw_data/pb/acme/late_20250716")
+    }
     plain.write_files(tmp_path, corrected)
     for _ in range(2):
         cleaning.reclean_day(spark, root, "pb", "20250716", GROUPS)
@@ -124,7 +160,9 @@ def test_recleaning_replaces_one_feeds_day_and_touches_no_file(spark, tmp_path):
 
 
 @pytest.mark.parametrize("fatal_table", [PRODUCT, "files"])
-def test_a_backfill_survives_a_stop_between_its_writes(spark, odd_dir, tmp_path, monkeypatch, fatal_table):
+def test_a_backfill_survives_a_stop_between_its_writes(
+    spark, odd_dir, tmp_path, monkeypatch, fatal_table
+):
     files, groups = plain.bodies(odd_dir), tables.feed_groups(spark, odd_dir)
     plain.write_files(tmp_path, files)
     root, stored, write = str(tmp_path), DatedTables.in_lake(spark, str(tmp_path)), BatchStore.write
@@ -155,4 +193,7 @@ def test_a_backfill_picks_up_a_late_file_of_a_finished_date(spark, tmp_path):
         assert cleaning.backfill_cleaning(spark, str(tmp_path), GROUPS).files == 1
     stored = DatedTables.in_lake(spark, str(tmp_path)).read_all()
     assert_holds(stored, files)
-    assert_rows(results.rows_per_group(stored), [("pb", "acme", KINDS[0], 2, 2, 2), ("pb", "acme", FLAG, 2, 4, 2)])
+    assert_rows(
+        results.rows_per_group(stored),
+        [("pb", "acme", KINDS[0], 2, 2, 2), ("pb", "acme", FLAG, 2, 4, 2)],
+    )

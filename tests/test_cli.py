@@ -13,7 +13,12 @@ from tests.brute_force import write_files
 from tests.compare import assert_rows
 
 FILE = "raw_data/pb/acme/acme_20250716_093000.json"
-RECORD = {"goodsName": "[x] Gel", "createdAt": "2025-07-16 09:41:07", "flagList": "a,b", "ingredient": "water"}
+RECORD = {
+    "goodsName": "[x] Gel",
+    "createdAt": "2025-07-16 09:41:07",
+    "flagList": "a,b",
+    "ingredient": "water",
+}
 
 
 @pytest.fixture
@@ -40,14 +45,35 @@ def test_one_file_into_a_scratch_table(spark, run, lake, tmp_path, schema):
     assert "files=1, records=1" in run("clean", lake / FILE, tmp_path / "out")
     run("create", "--scratch", "--schema", schema)
     folder = tmp_path / "out" / "pp_acme_20250716_093000_product"
-    outcome = run("load", folder, "product_table", "--scratch", "--schema", schema, "--journal", tmp_path / "journal")
+    outcome = run(
+        "load",
+        folder,
+        "product_table",
+        "--scratch",
+        "--schema",
+        schema,
+        "--journal",
+        tmp_path / "journal",
+    )
     assert outcome == "product_table: 0 rows rejected"
-    assert_rows(spark.table(f"{schema}.product_table").select("goodsname", "ingredient"), [("Gel", "water")])
+    assert_rows(
+        spark.table(f"{schema}.product_table").select("goodsname", "ingredient"), [("Gel", "water")]
+    )
 
 
 @pytest.mark.parametrize("layout", ["dated", "folders"])
 def test_the_two_daily_steps(spark, run, lake, schema, layout):
-    day = (lake, "--feed", "pb", "--groups", "pb=acme,other", "--date", "2025-07-16", "--layout", layout)
+    day = (
+        lake,
+        "--feed",
+        "pb",
+        "--groups",
+        "pb=acme,other",
+        "--date",
+        "2025-07-16",
+        "--layout",
+        layout,
+    )
     run("clean-day", *day)
     run("create", "--schema", schema)
     run("load-day", *day, "--schema", schema)
@@ -57,7 +83,9 @@ def test_the_two_daily_steps(spark, run, lake, schema, layout):
 def test_a_whole_day_over_jdbc(run, lake, schema, tmp_path):
     database = ("--jdbc-url", f"jdbc:derby:memory:{schema};create=true", "--schema", schema)
     connector = ("--jdbc-option", "driver=org.apache.derby.jdbc.EmbeddedDriver")
-    outcome = run("run-day", lake, "--groups", "pb=acme", "--date", "20250716", *database, *connector)
+    outcome = run(
+        "run-day", lake, "--groups", "pb=acme", "--date", "20250716", *database, *connector
+    )
     assert "records=1" in outcome and "pb_reviewDetail_table: 0 rows rejected" in outcome
 
 

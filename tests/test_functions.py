@@ -135,7 +135,9 @@ def test_durations_are_wall_clock_time(spark):
 @pytest.mark.usefixtures("any_ansi_mode")
 def test_review_gauges(spark):
     lists = [None, [], [None], [("t", "v", "72%"), None, (None, "w", "72.5%"), ("u", None, " 0 ")]]
-    cleaned = apply(spark, fn.clean_review_gauges, lists, "array<struct<type:string,value:string,gauge:string>>")
+    cleaned = apply(
+        spark, fn.clean_review_gauges, lists, "array<struct<type:string,value:string,gauge:string>>"
+    )
     assert [[tuple(item) for item in items] for items in cleaned] == [
         [],
         [],
@@ -176,4 +178,6 @@ def test_plain_decimals_are_the_shortest(spark):
     numbers = [110.0, 30.5, 0.1 + 0.2, 1e7, -12345678.5, 2e23, 0.0001, 1.25e-7]
     expected = [format(Decimal(repr(number)), "f") for number in numbers]
     expected = [text if "." in text else f"{text}.0" for text in expected]
-    assert apply(spark, fn.plain_decimal, [*numbers, -0.0, None], "double") == [*expected, "0.0", None]
+    assert (
+        apply(spark, fn.plain_decimal, [*numbers, -0.0, None], "double") == [*expected, "0.0", None]
+    )

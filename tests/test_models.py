@@ -25,7 +25,10 @@ FIRST_FORECAST_DAY = dt.date(2025, 6, 23)
 
 
 def dated_products(data_dir: str) -> list[dict]:
-    rows = ({**row, "time": plain.real_time(row["createdat"])} for row in plain.read_rows(data_dir, "staged_products"))
+    rows = (
+        {**row, "time": plain.real_time(row["createdat"])}
+        for row in plain.read_rows(data_dir, "staged_products")
+    )
     return [{**row, "day": row["time"].date()} for row in rows if row["time"]]
 
 
@@ -35,12 +38,17 @@ def test_price_levels_equal_a_full_least_squares_fit(spark, data_dir):
         if row["feed"] == "rank" and row["saleprice"] > 0:
             group, key = prices[row["source_group"]], (row["goodsname"], row["day"])
             group[key] = min(row["saleprice"], group.get(key, math.inf))
-    fitted = {(row.source_group, row.day): row for row in queries.product_adjusted_price_levels(spark, data_dir).collect()}
+    fitted = {
+        (row.source_group, row.day): row
+        for row in queries.product_adjusted_price_levels(spark, data_dir).collect()
+    }
     assert set(fitted) == {(name, day) for name, group in prices.items() for _, day in group}
 
     for name, group in prices.items():
         names, days = (sorted(set(values)) for values in zip(*group))
-        design = np.array([[n == x for x in names] + [d == x for x in days[1:]] for n, d in group], float)
+        design = np.array(
+            [[n == x for x in names] + [d == x for x in days[1:]] for n, d in group], float
+        )
         effects = [0, *np.linalg.lstsq(design, np.log(list(group.values())))[0][len(names) :]]
         reached = {days[0]}
         for _ in days:
@@ -48,13 +56,26 @@ def test_price_levels_equal_a_full_least_squares_fit(spark, data_dir):
             reached |= {day for n, day in group if n in linking}
         for day, effect in zip(days, effects):
             assert fitted[name, day].names == sum(d == day for _, d in group)
-            assert fitted[name, day].price_level == (pytest.approx(100 * math.exp(effect)) if day in reached else None)
+            assert (
+                fitted[name, day].price_level == (
+                    pytest.approx(100 * math.exp(effect)) if day in reached else None
+                )
+            )
 
 
 def test_price_levels_ignore_assortment_changes_and_unconnected_days(spark):
-    offers = [("cheap", 1, 100), ("cheap", 3, 110), ("dear", 2, 9000), ("dear", 3, 9900), ("island", 4, 5), ("island", 5, 6)]
+    offers = [
+        ("cheap", 1, 100),
+        ("cheap", 3, 110),
+        ("dear", 2, 9000),
+        ("dear", 3, 9900),
+        ("island", 4, 5),
+        ("island", 5, 6),
+    ]
     rows = [("rank", "g", name, f"2025-06-0{day} 10:00:00", price) for name, day, price in offers]
-    products = spark.createDataFrame(rows, "feed string, source_group string, goodsname string, createdat string, saleprice int")
+    products = spark.createDataFrame(
+        rows, "feed string, source_group string, goodsname string, createdat string, saleprice int"
+    )
     levels = price_levels.adjusted_price_levels(products).select(F.day("day"), "price_level")
     assert_rows(levels, [(1, 100.0), (2, 100.0), (3, 110.0), (4, None), (5, None)])
 
@@ -74,17 +95,28 @@ def test_segments_are_tight_and_each_name_is_nearest_its_own(spark, sample_dir):
 
 @pytest.mark.parametrize("distinct", [0, 1, 3, 8, 9])
 def test_few_products_with_constant_features_get_a_segment_each(spark, distinct):
-    rows = [(f"name {n}", 100 * (min(n, distinct - 1) + 1), 0, 0, None) for n in range(distinct * 30)]
-    products = spark.createDataFrame(rows, "goodsname string, saleprice int, originalprice int, issoldout int, numofreviews int")
+    rows = [
+        (f"name {n}", 100 * (min(n, distinct - 1) + 1), 0, 0, None) for n in range(distinct * 30)
+    ]
+    products = spark.createDataFrame(
+        rows, "goodsname string, saleprice int, originalprice int, issoldout int, numofreviews int"
+    )
     result = segments.segment_products(products).collect()
     assert len(result) == len(rows)
     assert {row.segment for row in result} == set(range(min(distinct, 8)))
 
 
 def test_segment_features(spark):
-    rows = [("a", 100, 200, 2, -4), ("a", 300, 300, 0, None), ("a", 0, 5, 1, 99), ("b", 10, 0, 0, 9)]
-    products = spark.createDataFrame(rows, "goodsname string, saleprice int, originalprice int, issoldout int, numofreviews int")
-    assert_rows(segments.product_features(products), [("a", math.log(200), 0.5, 0.5, 0.0), ("b", math.log(10), 0.0, 0.0, math.log(10))])
+    rows = [
+        ("a", 100, 200, 2, -4), ("a", 300, 300, 0, None), ("a", 0, 5, 1, 99), ("b", 10, 0, 0, 9)
+    ]
+    products = spark.createDataFrame(
+        rows, "goodsname string, saleprice int, originalprice int, issoldout int, numofreviews int"
+    )
+    assert_rows(
+        segments.product_features(products),
+        [("a", math.log(200), 0.5, 0.5, 0.0), ("b", math.log(10), 0.0, 0.0, math.log(10))],
+    )
 
 
 def test_predicted_categories_agree_with_held_out_labels(spark, sample_dir):
@@ -95,15 +127,28 @@ def test_predicted_categories_agree_with_held_out_labels(spark, sample_dir):
     assert sum(row.predicted == row.stated for row in stated) >= 0.75 * len(stated)
 
     blinded = products.withColumn("category", F.when(F.col("feed") == "rank", F.col("category")))
-    assert_rows(categories.predict_categories(blinded).drop("stated"), [(row.goodsname, row.predicted) for row in predictions])
+    assert_rows(
+        categories.predict_categories(blinded).drop("stated"),
+        [(row.goodsname, row.predicted) for row in predictions],
+    )
 
 
 def test_unseen_words_get_the_commonest_label_and_no_labels_give_no_rows(spark):
-    rows = [("rank", "green tea", "food", ""), ("rank", "black tea", "food", ""), ("rank", "sun gel", "sun", "zinc")]
-    rows += [("pb", "???", None, ""), ("pb", "stick", "food", "zinc"), ("pb", "sun gel", "other", "")]
-    products = spark.createDataFrame(rows, "feed string, goodsname string, category string, ingredients string")
+    rows = [
+        ("rank", "green tea", "food", ""),
+        ("rank", "black tea", "food", ""),
+        ("rank", "sun gel", "sun", "zinc"),
+    ]
+    rows += [
+        ("pb", "???", None, ""), ("pb", "stick", "food", "zinc"), ("pb", "sun gel", "other", "")
+    ]
+    products = spark.createDataFrame(
+        rows, "feed string, goodsname string, category string, ingredients string"
+    )
     products = products.withColumn("createdat", F.lit(""))
-    assert_rows(categories.predict_categories(products), [("???", "food", None), ("stick", "sun", "food")])
+    assert_rows(
+        categories.predict_categories(products), [("???", "food", None), ("stick", "sun", "food")]
+    )
     assert categories.predict_categories(products.where("feed = 'pb'")).isEmpty()
 
 
@@ -114,11 +159,18 @@ def test_forecasts_cover_the_right_days_and_beat_no_change(spark, sample_dir):
             key = (row["source_group"], row["goodsname"], row["day"])
             ranks[key] = min(row["rank"], ranks.get(key, math.inf))
     before = {key: ranks.get((*key[:2], key[2] - dt.timedelta(days=1))) for key in ranks}
-    expected = [(*key, before[key], rank) for key, rank in ranks.items() if key[2] >= FIRST_FORECAST_DAY and before[key]]
+    expected = [
+        (*key, before[key], rank)
+        for key, rank in ranks.items()
+        if key[2] >= FIRST_FORECAST_DAY and before[key]
+    ]
     result = queries.forecast_next_day_rank(spark, sample_dir).collect()
     assert_rows([tuple(row)[:-1] for row in result], expected)
     assert min(row.forecast for row in result) >= 1
-    error, naive = (sum((row[name] - row["rank"]) ** 2 for row in result) for name in ("forecast", "previous_rank"))
+    error, naive = (
+        sum((row[name] - row["rank"]) ** 2 for row in result)
+        for name in ("forecast", "previous_rank")
+    )
     assert error <= 0.98 * naive
 
 
@@ -164,16 +216,34 @@ def test_planted_crawler_faults_are_found_and_nothing_else(spark):
         for number in range(size // 3 if fault == "size" else size + rng.randint(-2, 2)):
             price = rng.randint(5, 30) * (100_000 if fault == "price_level" else 1000)
             missing = fault if number % 2 else None
-            name, time = None if missing == "no_name" else "a", "?" if missing == "no_time" else "2025-07-01 10:00:00"
-            yield "rank", path, dt.datetime(2025, 7, 1), name, "" if missing == "no_price" else f"{price:,}", time
-
-    rows = [row for day in range(20) for row in snapshot(f"d/rank_l1_{day}.json", 60, faults.get(day))]
+            name, time = (
+                None if missing == "no_name" else "a",
+                "?" if missing == "no_time" else "2025-07-01 10:00:00"
+            )
+            yield (
+                "rank",
+                path,
+                dt.datetime(2025, 7, 1),
+                name,
+                "" if missing == "no_price" else f"{price:,}",
+                time
+            )
+
+    rows = [
+        row for day in range(20) for row in snapshot(f"d/rank_l1_{day}.json", 60, faults.get(day))
+    ]
     rows += [row for day in range(20) for row in snapshot(f"d/rank_l2_{day}.json", 200)]
     rows += [*snapshot("new/a.json", 90), *snapshot("new/b.json", 90, "size")]
-    schema = "feed string, source_path string, landed_at timestamp_ntz, goodsname string, saleprice string, createdat string"
+    schema = (
+        "feed string, source_path string, landed_at timestamp_ntz, goodsname string, "
+        "saleprice string, createdat string"
+    )
     scored = broken_snapshots(spark.createDataFrame(rows, schema))
     assert scored.count() == 42
-    assert_rows(scored.where("broken").select("source_path", "reasons"), [(f"d/rank_l1_{day}.json", fault) for day, fault in faults.items()])
+    assert_rows(
+        scored.where("broken").select("source_path", "reasons"),
+        [(f"d/rank_l1_{day}.json", fault) for day, fault in faults.items()],
+    )
 
 
 def test_small_distinct_counts_are_exact(spark, data_dir):
@@ -182,9 +252,14 @@ def test_small_distinct_counts_are_exact(spark, data_dir):
         names[row["feed"], row["source_group"], row["day"]].add(row["goodsname"])
 
     def week(feed, group, day):
-        return set().union(*(names.get((feed, group, day - dt.timedelta(days=age)), ()) for age in range(7)))
+        return set().union(
+            *(names.get((feed, group, day - dt.timedelta(days=age)), ()) for age in range(7))
+        )
 
-    assert_rows(reports.approx_distinct_products(spark, data_dir), [(*key, len(today), len(week(*key))) for key, today in names.items()])
+    assert_rows(
+        reports.approx_distinct_products(spark, data_dir),
+        [(*key, len(today), len(week(*key))) for key, today in names.items()],
+    )
 
 
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
@@ -192,11 +267,17 @@ def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
         F.lit("rank").alias("feed"),
         F.lit("g").alias("source_group"),
         (F.col("id") % 200_000).cast("string").alias("goodsname"),
-        F.when(F.col("id") < 150_000, "2025-06-01 10:00:00").otherwise("2025-06-02 10:00:00").alias("createdat"),
+        F.when(
+            F.col("id") < 150_000, "2025-06-01 10:00:00"
+        ).otherwise("2025-06-02 10:00:00").alias("createdat"),
     )
 
     def estimates(rows):
-        return assortment.distinct_names(assortment.name_sketches(rows)).orderBy("day").select("names_day", "names_7d")
+        return (
+            assortment.distinct_names(assortment.name_sketches(rows))
+            .orderBy("day")
+            .select("names_day", "names_7d")
+        )
 
     once = rows_of(estimates(products))
     assert np.allclose(once, [(150_000, 150_000), (150_000, 200_000)], rtol=0.05)

@@ -54,7 +54,14 @@ SNAPSHOT = [
     },
     {"goodsName": "[tag only]", "createdAt": "2024-01-05 09:41:11", "flagList": ["sale"]},
 ]
-MINIMAL = {"goodsName": "a", "createdAt": "x", "salePrice": 1, "originalPrice": 0, "isPb": 1, "isSoldout": 0}
+MINIMAL = {
+    "goodsName": "a",
+    "createdAt": "x",
+    "salePrice": 1,
+    "originalPrice": 0,
+    "isPb": 1,
+    "isSoldout": 0,
+}
 
 
 def read(spark, folder, records, path=PATH):
@@ -97,17 +104,26 @@ def test_a_snapshot_gives_its_three_tables(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("lists", [{}, {"flagList": [], "reviewDetail": []}, {"flagList": None, "reviewDetail": None}])
+@pytest.mark.parametrize(
+    "lists", [{}, {"flagList": [], "reviewDetail": []}, {"flagList": None, "reviewDetail": None}]
+)
 def test_absent_lists_give_empty_typed_tables(spark, tmp_path, lists):
     cleaned = normalize_snapshots(read(spark, tmp_path, [{**MINIMAL, **lists}], "a.json"))
-    assert_rows(cleaned[PRODUCT].select("createdat", "category", "originalprice", "capacity"), [("", "", 1, None)])
+    assert_rows(
+        cleaned[PRODUCT].select("createdat", "category", "originalprice", "capacity"),
+        [("", "", 1, None)],
+    )
     assert cleaned[FLAG].isEmpty() and cleaned[REVIEW].isEmpty()
     assert dict(cleaned[REVIEW].dtypes)["gauge"] == "int"
 
 
 def test_both_review_spellings_may_differ_in_their_fields(spark, tmp_path):
     records = [
-        {**MINIMAL, "reviewDetail": [{"gauge": 72}], "review_detail": [{"type": "lost", "gauge": "1%"}]},
+        {
+            **MINIMAL,
+            "reviewDetail": [{"gauge": 72}],
+            "review_detail": [{"type": "lost", "gauge": "1%"}],
+        },
         {**MINIMAL, "review_detail": [None, {"type": "t", "gauge": "5%"}]},
     ]
     reviews = normalize_snapshots(read(spark, tmp_path, records))[REVIEW]
@@ -115,7 +131,10 @@ def test_both_review_spellings_may_differ_in_their_fields(spark, tmp_path):
 
 
 def test_reviews_may_still_be_json_text(spark, tmp_path):
-    write_files(tmp_path, {"a.json": json.dumps([{**MINIMAL, "reviewDetail": [{"type": "t", "gauge": "5%"}]}])})
+    write_files(
+        tmp_path,
+        {"a.json": json.dumps([{**MINIMAL, "reviewDetail": [{"type": "t", "gauge": "5%"}]}])},
+    )
     schema = ", ".join(f"{name} string" for name in (*MINIMAL, "reviewDetail"))
     records, _ = capture_corrupt_json(scan_json_lenient(spark, str(tmp_path), schema))
     assert_rows(normalize_snapshots(records)[REVIEW].select("type", "gauge"), [("t", 5)])
@@ -129,9 +148,14 @@ def test_missing_required_columns_are_named(spark, tmp_path):
 @pytest.mark.parametrize("schema", [None, "goodsName string, rank string"])
 def test_the_json_reader_sets_corrupt_text_aside(spark, tmp_path, schema):
     # The second body is cut off on purpose.
-    write_files(tmp_path, {"a+b.json": "/* c */ [{goodsName: 'a\\%', rank: 007}]", "c.json": '[{"goodsName'})
+    write_files(
+        tmp_path, {"a+b.json": "/* c */ [{goodsName: 'a\\%', rank: 007}]", "c.json": '[{"goodsName'}
+    )
     parsed, corrupt = capture_corrupt_json(scan_json_lenient(spark, str(tmp_path), schema))
-    assert_rows(parsed.select("goodsName", F.col("rank").cast("int"), "source_path"), [("a%", 7, f"{tmp_path}/a+b.json")])
+    assert_rows(
+        parsed.select("goodsName", F.col("rank").cast("int"), "source_path"),
+        [("a%", 7, f"{tmp_path}/a+b.json")],
+    )
     assert_rows(corrupt.select("_corrupt_record"), [('[{"goodsName',)])
 
 

@@ -26,10 +26,20 @@ def test_files_are_read_whole_under_their_exact_paths(spark, data_dir, tmp_path)
 
 
 def test_a_daily_scan_takes_only_the_dates_files_in_listed_directories(spark, tmp_path):
-    taken = ["raw_data/pb/a/x_20250716.json", "raw_data/pb/a/20250716", "raw_data/pb/a/b/y_20250716.json"]
-    left = ["raw_data/pb/a/x_20250715.json", "raw_data/pb/a/20250716_old/x_20250716.json", "raw_data/pb/c/x_20250716.json"]
+    taken = [
+        "raw_data/pb/a/x_20250716.json", "raw_data/pb/a/20250716", "raw_data/pb/a/b/y_20250716.json"
+    ]
+    left = [
+        "raw_data/pb/a/x_20250715.json",
+        "raw_data/pb/a/20250716_old/x_20250716.json",
+        "raw_data/pb/c/x_20250716.json",
+    ]
     plain.write_files(tmp_path, {path: "" if path.endswith("6") else "[]" for path in taken + left})
-    groups = [FeedGroup.standard("pb", "a"), FeedGroup("pb", "nested", "raw_data/pb/a/b/"), FeedGroup.standard("pb", "gone")]
+    groups = [
+        FeedGroup.standard("pb", "a"),
+        FeedGroup("pb", "nested", "raw_data/pb/a/b/"),
+        FeedGroup.standard("pb", "gone"),
+    ]
     found = raw.scan_snapshots_for_date(spark, str(tmp_path), groups, "2025-07-16")
     assert_rows(found.select("path", "source_group"), zip(taken, ["a", "a", "nested"]))
     assert raw.scan_snapshots_for_date(spark, str(tmp_path), groups, "20250101").isEmpty()
@@ -63,7 +73,9 @@ def test_unusable_files_are_quarantined(spark, data_dir):
     for path, body in plain.bodies(data_dir).items():
         records = plain.records_in(body)
         if records is None or all(record.last("goodsname") is None for record in records):
-            expected.append((path, "corrupt" if records is None else "no_names", len(body.encode())))
+            expected.append(
+                (path, "corrupt" if records is None else "no_names", len(body.encode()))
+            )
     assert_rows(quarantine_corrupt_files(spark, data_dir), expected)
 
 
@@ -84,16 +96,20 @@ def test_schema_drift(spark, data_dir):
                 field = (file["path"].rpartition("/")[0], key, plain.kind_of(value))
                 records[field] += 1
                 files[field][file["path"]] = file["landed_at"]
-    expected = [(*field, count, len(files[field]), max(files[field].values())) for field, count in records.items()]
+    expected = [
+        (*field, count, len(files[field]), max(files[field].values()))
+        for field, count in records.items()
+    ]
     assert_rows(queries.snapshot_schema_drift(spark, data_dir), expected)
 
 
 def test_inferred_schemas_are_those_of_sparks_reader(spark, sample_dir, tmp_path):
     samples = dict(sorted(plain.bodies(sample_dir).items())[::12])
     samples["mixed.json"] = """[
-        {"whole": 1, "price": "12,900", "both": 1, "clash": true, "blank": "", "a`b": [], "tiny": 0.005,
-         "nested": {"x": [1, 2], "y": null}},
-        {"whole": null, "price": "7.25", "both": 2.5, "clash": "x", "blank": null, "huge": 123456789012345678901}]"""
+        {"whole": 1, "price": "12,900", "both": 1, "clash": true, "blank": "", "a`b": [],
+         "tiny": 0.005, "nested": {"x": [1, 2], "y": null}},
+        {"whole": null, "price": "7.25", "both": 2.5, "clash": "x", "blank": null,
+         "huge": 123456789012345678901}]"""
     files = spark.createDataFrame(list(samples.items()), "path string, body string")
     inferred = audits.file_schemas(files).collect()
     assert len(inferred) > 10
@@ -102,11 +118,15 @@ def test_inferred_schemas_are_those_of_sparks_reader(spark, sample_dir, tmp_path
         path.write_text(samples[row.path], encoding="utf-8")
         expected = raw.scan_json_lenient(spark, str(path)).drop("source_path").schema
         ours = T.StructType.fromDDL(row.schema)
-        assert {f.name: f.dataType for f in ours} == {f.name: f.dataType for f in expected}, row.path
+        assert {f.name: f.dataType for f in ours} == {
+            f.name: f.dataType for f in expected
+        }, row.path
 
 
 def test_unknown_fields_are_listed_with_their_types(spark):
-    files = spark.createDataFrame([("a", '{"goodsName": "a", "link": 1, "stock": 3}'), ("b", "<")], "path string, body string")
+    files = spark.createDataFrame(
+        [("a", '{"goodsName": "a", "link": 1, "stock": 3}'), ("b", "<")], "path string, body string"
+    )
     assert_rows(audits.file_schemas(files).drop("schema"), [("a", 3, "`stock` BIGINT")])
 
 

@@ -75,14 +75,18 @@ def test_later_batches_may_bring_new_columns(spark, store):
     assert store.read("t").isEmpty()
 
 
-def test_rows_reach_their_own_folders_and_a_repeated_task_doubles_none(spark, tmp_path, monkeypatch):
+def test_rows_reach_their_own_folders_and_a_repeated_task_doubles_none(
+    spark, tmp_path, monkeypatch
+):
     rows = spark.range(0, 25_000, 1, 2)
     folder = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("a b/"), F.col("id") % 7))
     # With the same run id, a second write is what a retry of every task would do.
     monkeypatch.setattr(parquet, "new_id", lambda: "run")
     for _ in range(2):
         assert parquet.append_to_folders(rows, str(tmp_path), folder) == 25_000
-    assert_rows(scan_folders(spark, str(tmp_path), [""], "id bigint"), rows_of(rows.select("id", folder)))
+    assert_rows(
+        scan_folders(spark, str(tmp_path), [""], "id bigint"), rows_of(rows.select("id", folder))
+    )
 
 
 def test_a_folder_name_from_the_data_cannot_leave_the_output(spark, tmp_path):
@@ -109,10 +113,17 @@ def test_repairing_repaired_appends_removes_nothing(spark, odd_dir, tmp_path):
 
 def test_late_rows_do_not_set_the_catalog_back(spark, store):
     def merge(*offers):
-        rows = [("pb", name, f"2025-06-{day} 00:00:00", price, price, 0) for name, day, price in offers]
-        schema = "feed string, goodsname string, createdat string, saleprice int, originalprice int, issoldout int"
+        rows = [
+            ("pb", name, f"2025-06-{day} 00:00:00", price, price, 0) for name, day, price in offers
+        ]
+        schema = (
+            "feed string, goodsname string, createdat string, saleprice int, originalprice int, "
+            "issoldout int"
+        )
         merged = catalog.upsert_catalog(store, spark.createDataFrame(rows, schema))
-        return merged.select("goodsname", "action", F.day("first_seen"), F.day("last_seen"), "saleprice")
+        return merged.select(
+            "goodsname", "action", F.day("first_seen"), F.day("last_seen"), "saleprice"
+        )
 
     merge(("late", 20, 5), ("tie", 20, 5), ("newer", 20, 5), ("quiet", 20, 5))
     batch = [("late", 10, 1), ("tie", 20, 1), ("newer", 21, 9), ("newer", 21, 8), ("new", 11, 1)]
@@ -130,7 +141,10 @@ def test_late_rows_do_not_set_the_catalog_back(spark, store):
 def test_the_brand_summary_ignores_how_batches_are_cut_or_repeated(spark, odd_dir, store):
     products = staged(spark, odd_dir)
     part = F.pmod(F.xxhash64("goodsname", "saleprice"), 3)
-    applied = [brand_summary.apply_batch(store, f"part {n}", products.where(part == n)) for n in (2, 0, 2, 1, 0)]
+    applied = [
+        brand_summary.apply_batch(store, f"part {n}", products.where(part == n))
+        for n in (2, 0, 2, 1, 0)
+    ]
     assert applied == [True, True, False, True, False]
     assert_matches_sql(store.read(brand_summary.SUMMARY), INCREMENTAL_BRAND_SUMMARY, odd_dir)
 

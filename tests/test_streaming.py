@@ -43,15 +43,22 @@ def deliver_scrambled(spark, tmp_path, store, start, *inputs) -> None:
     for delivery in range(DELIVERIES):
         for rows, folder in zip(inputs, folders):
             turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), DELIVERIES)
-            rows.withColumn("turn", turn).where(F.col("turn") == delivery).drop("turn").write.parquet(folder, "append")
-        streams = (spark.readStream.schema(rows.schema).parquet(f) for rows, f in zip(inputs, folders))
+            rows.withColumn("turn", turn).where(
+                F.col("turn") == delivery
+            ).drop("turn").write.parquet(folder, "append")
+        streams = (
+            spark.readStream.schema(rows.schema).parquet(f) for rows, f in zip(inputs, folders)
+        )
         start(*streams).awaitTermination()
         if delivery == 1:
             forget_last_batch(store)
 
 
 def timed(data_dir: str, table: str) -> list[dict]:
-    rows = ({**row, "time": plain.real_time(row["createdat"])} for row in plain.read_rows(data_dir, table))
+    rows = (
+        {**row, "time": plain.real_time(row["createdat"])}
+        for row in plain.read_rows(data_dir, table)
+    )
     return [row for row in rows if row["time"]]
 
 
@@ -68,22 +75,41 @@ def test_files_are_cleaned_once_as_they_land(spark, tmp_path):
     body = json.dumps([{"goodsName": "[x] a", "flagList": ["f"]}])
     # The third body is broken on purpose.
     deliveries = [
-        {"raw_data/pb/acme/a_20250716.json": body, "raw_data/pb/acme/old/b.json": body, "raw_data/pb/acme/c.json": "[{"},
+        {
+            "raw_data/pb/acme/a_20250716.json": body,
+            "raw_data/pb/acme/old/b.json": body,
+            "raw_data/pb/acme/c.json": "[{",
+        },
         {"raw_data/non_pb/a,b/late_20250101.json": body, "raw_data/pb/other/d.json": body},
         {},
     ]
     for files in deliveries:
         plain.write_files(root, files)
-        ingest.start_cleaning(raw.stream_snapshots(spark, str(root), groups), output).awaitTermination()
+        ingest.start_cleaning(
+            raw.stream_snapshots(spark, str(root), groups), output
+        ).awaitTermination()
         forget_last_batch(output.store)
-    expected = [("raw_data/pb/acme/a_20250716.json", "pb"), ("raw_data/non_pb/a,b/late_20250101.json", "rank")]
-    assert_rows(results.rows_per_kind(output.read_all(), ["source_path", "feed"]), [(*file, 1, 1, 0) for file in expected])
-    assert_rows(output.files().where("reason is not null").select("source_path", "body"), [("raw_data/pb/acme/c.json", "[{")])
-
-
-def test_flags_load_once_although_a_batch_fails_after_its_rows_are_in(spark, odd_dir, tmp_path, store, monkeypatch):
+    expected = [
+        ("raw_data/pb/acme/a_20250716.json", "pb"),
+        ("raw_data/non_pb/a,b/late_20250101.json", "rank"),
+    ]
+    assert_rows(
+        results.rows_per_kind(output.read_all(), ["source_path", "feed"]),
+        [(*file, 1, 1, 0) for file in expected],
+    )
+    assert_rows(
+        output.files().where("reason is not null").select("source_path", "body"),
+        [("raw_data/pb/acme/c.json", "[{")],
+    )
+
+
+def test_flags_load_once_although_a_batch_fails_after_its_rows_are_in(
+    spark, odd_dir, tmp_path, store, monkeypatch
+):
     groups = tables.feed_groups(spark, odd_dir)
-    warehouse = CatalogWarehouse(spark, f"test_{new_id()}", str(tmp_path / "warehouse"), track_loads=True)
+    warehouse = CatalogWarehouse(
+        spark, f"test_{new_id()}", str(tmp_path / "warehouse"), track_loads=True
+    )
 
     def start(flags):
         with monkeypatch.context() as patch:
@@ -95,26 +121,48 @@ def test_flags_load_once_although_a_batch_fails_after_its_rows_are_in(spark, odd
     flags = tables.staged(spark, odd_dir, FLAG)
     for delivery in (F.col("feed") == "pb", F.col("feed") != "pb"):
         flags.where(delivery).write.parquet(str(tmp_path / "input"), "append")
-        start(spark.readStream.schema(flags.schema).parquet(str(tmp_path / "input"))).awaitTermination()
+        start(
+            spark.readStream.schema(flags.schema).parquet(str(tmp_path / "input"))
+        ).awaitTermination()
 
     listed = {(group.feed, group.name) for group in groups}
-    rows = [row for row in plain.read_rows(odd_dir, "staged_flags") if (row["feed"], row["source_group"]) in listed]
-    fitting = [r for r in rows if len(r["goodsname"].encode()) <= 500 and len((r["flagname"] or "").encode()) <= 100]
-    expected = [(f"{r['feed']}_flag_table", r["goodsname"], plain.real_time(r["createdat"]), r["flagname"]) for r in fitting]
-    assert_rows(results.loaded_rows(warehouse, [feed_table(feed, FLAG) for feed in ("pb", "rank")]), expected)
+    rows = [
+        row
+        for row in plain.read_rows(odd_dir, "staged_flags")
+        if (row["feed"], row["source_group"]) in listed
+    ]
+    fitting = [
+        r
+        for r in rows
+        if len(r["goodsname"].encode()) <= 500 and len((r["flagname"] or "").encode()) <= 100
+    ]
+    expected = [
+        (f"{r['feed']}_flag_table", r["goodsname"], plain.real_time(r["createdat"]), r["flagname"])
+        for r in fitting
+    ]
+    assert_rows(
+        results.loaded_rows(warehouse, [feed_table(feed, FLAG) for feed in ("pb", "rank")]),
+        expected,
+    )
     assert store.read("rejected").count() == len(rows) - len(fitting)
 
 
 def test_redelivered_records_pass_once(spark, odd_dir, tmp_path, store):
     start = partial(ingest.start_dropping_redeliveries, store=store)
     deliver_scrambled(spark, tmp_path, store, start, tables.listings(spark, odd_dir, "rank"))
-    assert_rows(ingest.first_deliveries(store), grouped(plain.read_rows(odd_dir, "rank_listings"), *ingest.RECORD_IDENTITY))
+    assert_rows(
+        ingest.first_deliveries(store),
+        grouped(plain.read_rows(odd_dir, "rank_listings"), *ingest.RECORD_IDENTITY),
+    )
 
 
 def test_hourly_volume_counts_every_record_however_late(spark, odd_dir, tmp_path, store):
     start = partial(boards.start_hourly_volume, store=store)
     deliver_scrambled(spark, tmp_path, store, start, tables.listings(spark, odd_dir, "rank"))
-    rows = [{**row, "hour": row["time"].replace(minute=0, second=0)} for row in timed(odd_dir, "rank_listings")]
+    rows = [
+        {**row, "hour": row["time"].replace(minute=0, second=0)}
+        for row in timed(odd_dir, "rank_listings")
+    ]
     expected = [
         (
             "rank",
@@ -130,8 +178,18 @@ def test_hourly_volume_counts_every_record_however_late(spark, odd_dir, tmp_path
 
 
 def test_late_rows_do_not_set_the_rank_board_back(spark, odd_dir, tmp_path, store):
-    deliver_scrambled(spark, tmp_path, store, partial(boards.start_rank_board, store=store), tables.staged(spark, odd_dir))
-    ranked = [row for row in timed(odd_dir, "staged_products") if row["feed"] == "rank" and (row["rank"] or 0) > 0]
+    deliver_scrambled(
+        spark,
+        tmp_path,
+        store,
+        partial(boards.start_rank_board, store=store),
+        tables.staged(spark, odd_dir),
+    )
+    ranked = [
+        row
+        for row in timed(odd_dir, "staged_products")
+        if row["feed"] == "rank" and (row["rank"] or 0) > 0
+    ]
     expected = []
     for key, group in grouped(ranked, "source_group", "goodsname").items():
         current = max(group, key=lambda row: (row["time"], -row["rank"], -row["saleprice"]))
@@ -141,11 +199,20 @@ def test_late_rows_do_not_set_the_rank_board_back(spark, odd_dir, tmp_path, stor
 
 
 def test_price_drops_end_as_if_all_rows_had_come_in_order(spark, odd_dir, tmp_path, store):
-    deliver_scrambled(spark, tmp_path, store, partial(alerts.start_price_drops, store=store), tables.staged(spark, odd_dir))
+    deliver_scrambled(
+        spark,
+        tmp_path,
+        store,
+        partial(alerts.start_price_drops, store=store),
+        tables.staged(spark, odd_dir),
+    )
     priced = [row for row in timed(odd_dir, "staged_products") if row["saleprice"] > 0]
     expected = []
     for key, group in grouped(priced, "feed", "goodsname").items():
-        history = sorted((time, min(r["saleprice"] for r in rows)) for (time,), rows in grouped(group, "time").items())
+        history = sorted(
+            (time, min(r["saleprice"] for r in rows))
+            for (time,), rows in grouped(group, "time").items()
+        )
         for (before_at, before), (time, price) in zip(history, history[1:]):
             expected += [(*key, time, before_at, before, price)] * (5 * price <= 4 * before)
     assert_rows(alerts.price_drops(store), expected)
@@ -154,12 +221,21 @@ def test_price_drops_end_as_if_all_rows_had_come_in_order(spark, odd_dir, tmp_pa
 def test_a_late_row_overturns_an_alert_without_rewriting_older_days(spark, tmp_path, store):
     def deliver(*points):
         rows = [("pb", name, f"2025-06-{day} 12:00:00", price) for name, day, price in points]
-        frame = spark.createDataFrame(rows, "feed string, goodsname string, createdat string, saleprice int")
+        frame = spark.createDataFrame(
+            rows, "feed string, goodsname string, createdat string, saleprice int"
+        )
         frame.write.parquet(str(tmp_path / "input"), "append")
-        alerts.start_price_drops(spark.readStream.schema(frame.schema).parquet(str(tmp_path / "input")), store).awaitTermination()
-        return alerts.price_drops(store).select("goodsname", F.day("previous_at"), F.day("createdat"))
+        alerts.start_price_drops(
+            spark.readStream.schema(frame.schema).parquet(str(tmp_path / "input")), store
+        ).awaitTermination()
+        return (
+            alerts.price_drops(store).select("goodsname", F.day("previous_at"), F.day("createdat"))
+        )
 
-    assert_rows(deliver(("a", 10, 100), ("a", 20, 80), ("b", 10, 100), ("b", 11, 50)), [("a", 10, 20), ("b", 10, 11)])
+    assert_rows(
+        deliver(("a", 10, 100), ("a", 20, 80), ("b", 10, 100), ("b", 11, 50)),
+        [("a", 10, 20), ("b", 10, 11)],
+    )
     older = store.folders(alerts.OBSERVATIONS, lambda partition: partition["day"] < "2025-06-15")
     assert_rows(deliver(("a", 15, 90), ("b", 25, 40)), [("b", 10, 11), ("b", 11, 25)])
     assert set(older) < set(store.folders(alerts.OBSERVATIONS))
@@ -168,7 +244,20 @@ def test_a_late_row_overturns_an_alert_without_rewriting_older_days(spark, tmp_p
 
 def test_promoted_soldouts_match_whichever_side_comes_first(spark, odd_dir, tmp_path, store):
     inputs = [tables.staged(spark, odd_dir, kind) for kind in (PRODUCT, FLAG)]
-    deliver_scrambled(spark, tmp_path, store, partial(alerts.start_promoted_soldouts, store=store), *inputs)
-    sold_out = grouped([row for row in timed(odd_dir, "staged_products") if row["issoldout"]], "feed", "goodsname", "time")
-    labels = {(r["feed"], r["goodsname"], r["time"], (r["flagname"] or "").strip(" ")) for r in timed(odd_dir, "staged_flags")}
-    assert_rows(alerts.promoted_soldouts(store), [label for label in labels if label[3] and label[:3] in sold_out])
+    deliver_scrambled(
+        spark, tmp_path, store, partial(alerts.start_promoted_soldouts, store=store), *inputs
+    )
+    sold_out = grouped(
+        [row for row in timed(odd_dir, "staged_products") if row["issoldout"]],
+        "feed",
+        "goodsname",
+        "time",
+    )
+    labels = {
+        (r["feed"], r["goodsname"], r["time"], (r["flagname"] or "").strip(" "))
+        for r in timed(odd_dir, "staged_flags")
+    }
+    assert_rows(
+        alerts.promoted_soldouts(store),
+        [label for label in labels if label[3] and label[:3] in sold_out],
+    )
