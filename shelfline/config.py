@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 RANK_FEED = "rank"
@@ -120,3 +121,11 @@ class FeedGroup:
         """Where the group's per-snapshot Parquet folders lie."""
         area, slash, rest = self.directory.partition("/")
         return (CURATED_AREA if area == RAW_AREA else area) + slash + rest
+
+
+def feeds_of(groups: Iterable[FeedGroup]) -> list[str]:
+    return sorted({group.feed for group in groups})
+
+
+def groups_of(feed: str, groups: Iterable[FeedGroup]) -> list[FeedGroup]:
+    return [group for group in groups if group.feed == feed]

@@ -133,7 +133,7 @@ def promote_extra_fields(records: DataFrame, limit: int = MAX_PROMOTED_FIELDS) -
     fields = records.select(F.explode(EXTRA_FIELDS).alias("name", "text"))
     taken = [name.lower() for name in records.columns]
     found = (
-        fields.where(F.col("name").rlike(r"\A[\p{L}_][\p{L}0-9_]*\z") & ~F.col("name").isin(*taken))
+        fields.where(F.col("name").rlike(r"\A\p{L}[\p{L}0-9_]*\z") & ~F.col("name").isin(*taken))
         .groupBy("name")
         .agg(
             F.count("*").alias("uses"),

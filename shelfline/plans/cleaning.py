@@ -12,7 +12,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.config import CATEGORY_RULES, RAW_AREA, CategoryRule, FeedGroup
+from shelfline.config import (
+    CATEGORY_RULES,
+    CURATED_AREA,
+    RAW_AREA,
+    CategoryRule,
+    FeedGroup,
+    groups_of,
+)
 from shelfline.functions.paths import feed_of, file_name, run_dates
 from shelfline.operators import snapshots
 from shelfline.operators.normalize import Tables, normalize_feeds, normalize_snapshots
@@ -85,15 +92,13 @@ def clean_snapshot_files(
     in_lake = re.fullmatch(rf"(.*)/({RAW_AREA}(?:/.*)?)", directory)
     root, source_dir = in_lake.groups() if in_lake else (directory, "")
     files = raw.scan_files(spark, f"{root}/", [escape_glob(path)])
+    # Input and output may both be the lake's root.
+    files = files.where(~F.col("path").startswith(f"{CURATED_AREA}/"))
     folders = SnapshotFolders(spark, output_dir, source_dir)
     with_feed = files.withColumn("feed", feed_of(F.col("path")))
     return clean_files(with_feed, folders.append, rules, unknown_as_columns=True)
 
 
-def groups_of(feed: str, groups: Iterable[FeedGroup]) -> list[FeedGroup]:
-    return [group for group in groups if group.feed == feed]
-
-
 def run_daily_cleaning(
     spark: SparkSession,
     root: str,

@@ -5,21 +5,24 @@ Each run writes to a place of its own in the shared folder and returns what it s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.config import FLAG, PRODUCT, REVIEW
+from shelfline.config import FLAG, PRODUCT, REVIEW, feeds_of
 from shelfline.functions.times import local_time
 from shelfline.operators.normalize import normalize_feeds, stack_kinds
+from shelfline.operators.repair import repair_files
 from shelfline.plans import brand_summary, catalog, cleaning, loading, results, upkeep
+from shelfline.quality.reconcile import reconcile
 from shelfline.schemas import column_names, feed_table
 from shelfline.session import new_id, run_together, work_dir
 from shelfline.sinks.batches import BatchStore
 from shelfline.sinks.jdbc import trial_database
-from shelfline.sinks.layouts import DatedTables
-from shelfline.sinks.parquet import sink_parquet_append
+from shelfline.sinks.layouts import DatedTables, listed_in
+from shelfline.sinks.parquet import sink_parquet_append, write_table
 from shelfline.sinks.warehouse import CatalogWarehouse, create_tables, warehouse_tables
 from shelfline.sources import tables
 from shelfline.sources.curated import scan_parquet
@@ -96,6 +99,13 @@ def quarantine_corrupt_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores repaired copies of cut-off and JSON Lines files, and lists the records regained."""
+    repaired = repair_files(tables.snapshot_files(spark, data_dir))
+    stored = write_table(repaired, work_dir(spark, "repaired_files"))
+    return stored.select("path", "records_read", "records")
+
+
 def load_product_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads all staged products into their feeds' warehouse tables and reads them back."""
     folder = tables.table_path(data_dir, tables.STAGED_TABLES[PRODUCT])
@@ -112,18 +122,35 @@ def load_product_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.loaded_rows(warehouse, targets)
 
 
+def _staged_by_table(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> loading.Loads:
+    return {
+        table: rows
+        for kind, staged in tables.staged_tables(spark, data_dir).items()
+        for table, rows in loading.by_feed(staged, kind, feeds).items()
+    }
+
+
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creates the listed feeds' warehouse tables, loads all staged rows, and sums up each table."""
-    feeds = sorted({group.feed for group in tables.feed_groups(spark, data_dir)})
+    feeds = feeds_of(tables.feed_groups(spark, data_dir))
     warehouse = fresh_warehouse(spark)
     warehouse_tables(warehouse, feeds, reset=True)
-    loads = {}
-    for kind, rows in tables.staged_tables(spark, data_dir).items():
-        loads.update(loading.by_feed(rows, kind, feeds))
+    loads = _staged_by_table(spark, data_dir, feeds)
     rejections = loading.load_tables(loads, warehouse, fresh_store(spark, "journal"))
     return results.load_summary(warehouse, rejections)
 
 
+def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the listed groups, as the daily loads do, and counts what is left out per day."""
+    groups, warehouse = tables.feed_groups(spark, data_dir), fresh_warehouse(spark)
+    staged = _staged_by_table(spark, data_dir, feeds_of(groups))
+    create_tables(warehouse, staged)
+    is_listed = listed_in(groups)
+    listed = {table: rows.where(is_listed) for table, rows in staged.items()}
+    loading.load_tables(listed, warehouse, fresh_store(spark, "journal"))
+    return reconcile(staged, warehouse)
+
+
 def load_cleaned_day(spark: SparkSession, data_dir: str, run_date: str = "20250707") -> DataFrame:
     """Cleans and stores all raw records, then runs each feed's daily load for one date."""
     root, groups = work_dir(spark, "lake"), tables.feed_groups(spark, data_dir)

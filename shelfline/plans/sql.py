@@ -66,6 +66,16 @@ LOAD_HISTORY = " UNION ALL ".join(
     for kind, table in x.STAGED.items()
 )
 
+RECONCILE_WAREHOUSE = " UNION ALL ".join(
+    f"""
+    SELECT feed || '_{kind}_table' AS table_name, ({x.timestamp()})::DATE AS day,
+        count(*) AS staged_rows, count(raw_dir) AS loaded_rows,
+        count(*) - count(raw_dir) AS missing_rows, 0::BIGINT AS surplus_rows
+    FROM {table} LEFT JOIN feed_groups USING (feed, source_group)
+    WHERE feed IN (SELECT feed FROM feed_groups) AND {x.fits(kind)} GROUP BY ALL"""
+    for kind, table in x.STAGED.items()
+)
+
 LOAD_CLEANED_DAY = f"""
 WITH chosen AS (
     SELECT feed, record_id FROM {x.both_feeds("source_path")} AS r

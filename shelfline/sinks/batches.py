@@ -112,8 +112,16 @@ class BatchStore:
     def compact(
         self, table: str, partition_by: Sequence[str] = (), where: PartitionFilter = every_partition
     ) -> None:
-        """Rewrites the chosen partitions, filled by many small batches, as one batch."""
-        self.commit({table: self.read(table, where)}, None, partition_by, {table: where})
+        """Rewrites the chosen partitions, filled by many small batches, as one batch.
+
+        Batches that are appended meanwhile stay as they are.
+        """
+        batches = {partition_values(folder)["batch"] for folder in self.folders(table, where)}
+
+        def chosen(partition: Mapping[str, str]) -> bool:
+            return partition["batch"] in batches and where(partition)
+
+        self.commit({table: self.read(table, chosen)}, None, partition_by, {table: chosen})
 
     def write(
         self, table: str, batch: str, rows: DataFrame, partition_by: Sequence[str]

@@ -14,7 +14,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.config import CURATED_AREA, KINDS, FeedGroup
+from shelfline.config import CURATED_AREA, KINDS, FeedGroup, feeds_of, groups_of
 from shelfline.functions import paths
 from shelfline.functions.times import local_time
 from shelfline.operators.columns import add_missing_columns
@@ -79,7 +79,7 @@ class DatedTables:
     def read_day(
         self, kind: str, groups: Sequence[FeedGroup], run_date: str | dt.date
     ) -> DataFrame:
-        day = self._day_filter({group.feed for group in groups}, run_date)
+        day = self._day_filter(feeds_of(groups), run_date)
         rows = self.store.read(kind, day, self._empty_schema(kind))
         return self._with_folder(rows.where(listed_in(groups)), kind)
 
@@ -158,7 +158,7 @@ class SnapshotFolders:
 def listed_in(groups: Sequence[FeedGroup]) -> Column:
     """Whether a row's `feed` and `source_group` are those of one of the groups."""
     listed = F.lit(False)
-    for feed in sorted({group.feed for group in groups}):
-        names = [group.name for group in groups if group.feed == feed]
+    for feed in feeds_of(groups):
+        names = [group.name for group in groups_of(feed, groups)]
         listed |= (F.col("feed") == feed) & F.col("source_group").isin(names)
     return listed

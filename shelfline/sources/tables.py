@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.config import (
@@ -69,13 +69,18 @@ def staged_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {kind: staged(spark, data_dir, kind) for kind in KINDS}
 
 
+def _settings(spark: SparkSession, data_dir: str, name: str, schema: str) -> list[Row]:
+    table = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return sorted(collect_few(table, f"rows in {name}"))
+
+
 def feed_groups(spark: SparkSession, data_dir: str) -> list[FeedGroup]:
     """The directories that the daily jobs visit."""
-    groups = read_table(spark, data_dir, "feed_groups").select("feed", "source_group", "raw_dir")
-    return [FeedGroup(*row) for row in sorted(collect_few(groups, "feed groups"))]
+    schema = "feed string, source_group string, raw_dir string"
+    return [FeedGroup(*row) for row in _settings(spark, data_dir, "feed_groups", schema)]
 
 
 def category_rules(spark: SparkSession, data_dir: str) -> list[CategoryRule]:
-    rules = read_table(spark, data_dir, "category_rules")
-    rows = collect_few(rules.select("priority", "keyword", "label", "overrides"), "category rules")
-    return [CategoryRule(*row) for row in sorted(rows)]
+    """The path keywords that give a category."""
+    schema = "priority bigint, keyword string, label string, overrides boolean"
+    return [CategoryRule(*row) for row in _settings(spark, data_dir, "category_rules", schema)]

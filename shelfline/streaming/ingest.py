@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.config import CATEGORY_RULES, CategoryRule, FeedGroup
+from shelfline.config import CATEGORY_RULES, CategoryRule, FeedGroup, feeds_of
 from shelfline.functions.paths import file_name, run_dates
 from shelfline.plans.cleaning import clean_files, file_dates, unfinished_files
 from shelfline.plans.loading import by_feed, load_tables
@@ -54,7 +54,7 @@ def start_loading(
 
     The batch's key is the load's id, so a batch that is retried halfway adds no row twice.
     """
-    feeds = sorted({group.feed for group in groups})
+    feeds = feeds_of(groups)
     create_tables(warehouse, [feed_table(feed, kind) for feed in feeds])
 
     def load(batch: DataFrame, key: str) -> None:

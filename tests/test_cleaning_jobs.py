@@ -9,7 +9,7 @@ from pathlib import Path, PurePosixPath
 
 import pytest
 
-from shelfline.config import FLAG, KINDS, PRODUCT, FeedGroup
+from shelfline.config import FLAG, KINDS, PRODUCT, FeedGroup, groups_of
 from shelfline.plans import cleaning, results
 from shelfline.schemas import column_names
 from shelfline.sinks.batches import BatchStore
@@ -102,13 +102,19 @@ def test_one_file_is_appended_directly_to_the_output_directory(spark, tmp_path):
     )
 
 
+def test_cleaning_a_lake_in_place_does_not_read_its_own_output(spark, tmp_path):
+    plain.write_files(tmp_path, {"raw_data/pb/acme/a.json": snapshot("a")})
+    reports = [cleaning.clean_snapshot_files(spark, str(tmp_path), str(tmp_path)) for _ in range(2)]
+    assert reports == [cleaning.CleaningReport(files=1, records=1)] * 2
+
+
 @pytest.mark.parametrize("feed", ["rank", "pb"])
 def test_a_daily_run_stores_every_column_of_its_files(spark, data_dir, tmp_path, feed):
     files, groups = plain.bodies(data_dir), tables.feed_groups(spark, data_dir)
     plain.write_files(tmp_path, files)
     cleaning.run_daily_cleaning(spark, str(tmp_path), feed, "20250716", groups)
 
-    taken = listed(files, cleaning.groups_of(feed, groups), "20250716")
+    taken = listed(files, groups_of(feed, groups), "20250716")
     stored = DatedTables.in_lake(spark, str(tmp_path))
     assert_holds(stored.read_all(), taken)
     corrupt = [(path, body) for path, body in taken.items() if plain.records_in(body) is None]

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from contextlib import suppress
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.config import FeedGroup
+from shelfline.operators.repair import repair_files
 from shelfline.operators.snapshots import read_fields
-from shelfline.plans.queries import quarantine_corrupt_files
+from shelfline.plans.queries import quarantine_corrupt_files, recover_damaged_files
 from shelfline.quality import files as audits
 from shelfline.quality import queries
 from shelfline.sources import raw
@@ -79,6 +81,38 @@ def test_unusable_files_are_quarantined(spark, data_dir):
     assert_rows(quarantine_corrupt_files(spark, data_dir), expected)
 
 
+def test_a_file_cut_anywhere_gives_back_exactly_its_whole_records(spark):
+    records = [
+        '{"goodsName": "a } [", "reviewDetail": [{"type": "{"}, {"type": "\\""}]}',
+        "{goodsName: 'it\\'s', /* } */ link: 'http://x'}",
+        '{"goodsName": "c", "deep": {"a": {"b": [{"c": 1}]}}}',
+    ]
+    body = "// dump\n[" + ",\n".join(records) + "]"
+    ends = [body.index(record) + len(record) for record in records]
+    cuts = [(str(size), body[:size]) for size in range(len(body) + 1)]
+    repaired = repair_files(spark.createDataFrame(cuts, "path string, body string")).collect()
+
+    expected = {str(size): sum(end <= size for end in ends) for size in range(ends[0], len(body))}
+    assert {row.path: row.records for row in repaired} == expected
+    for row in repaired:
+        assert plain.records_in(row.body) == plain.records_in(body)[: row.records]
+
+
+def test_damaged_files_are_recovered(spark, data_dir):
+    expected = []
+    for path, body in plain.bodies(data_dir).items():
+        reader, whole, read = plain.Reader(body), 0, len(plain.records_in(body) or [])
+        with suppress(ValueError):
+            while True:
+                if not reader.take(r"[,\[\]]"):
+                    reader.expect(r"\{")
+                    reader.items(r"\}", reader.pair)
+                    whole += 1
+        expected += [(path, read, whole)] * (whole > read)
+    assert expected
+    assert_rows(recover_damaged_files(spark, data_dir), expected)
+
+
 def test_file_profiles(spark, data_dir):
     expected = []
     for path, body in plain.bodies(data_dir).items():
