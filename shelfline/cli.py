@@ -48,6 +48,13 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _date(text: str) -> str:
+    try:
+        return raw.compact_run_date(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"expected yyyyMMdd or yyyy-MM-dd, got {text!r}") from None
+
+
 def _groups(spark: SparkSession, args: argparse.Namespace) -> list[FeedGroup]:
     groups = [
         FeedGroup.standard(feed, name) for feed, names in args.groups for name in names.split(",")
@@ -164,14 +171,14 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     add["rules"]("--settings", help="folder with the tables feed_groups and category_rules")
     add["lake"]("root", help="folder or URI that holds raw_data")
     add["lake"]("--groups", type=_pair, action="append", default=[], metavar="FEED=NAME,NAME")
-    add["day"]("--date", type=raw.compact_run_date, default=dt.date.today(), help="default: today")
+    add["day"]("--date", type=_date, default=dt.date.today(), help="default: today")
     add["feed"]("--feed", required=True)
     add["feed"]("--layout", choices=("dated", "folders"), default="dated")
     add["warehouse"]("--schema", default="preprocessed_data")
     add["warehouse"]("--jdbc-url", help="default: tables in Spark's own catalog")
     add["warehouse"]("--jdbc-option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
     add["warehouse"]("--location", help="where new catalog tables keep their files")
-    add["once"]("--load-id", help="a second run with the same id loads nothing twice")
+    add["once"]("--load-id", help="runs with one id load a feed and date only once")
     return shared
 
 

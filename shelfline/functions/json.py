@@ -1,8 +1,11 @@
 """Snapshot bodies in relaxed JSON, parsed inside the JVM without a schema.
 
-A record is a list of `keys` and a list of variant `values`, both from last to first, so that of
-repeated keys the last is found. Unlike a struct schema this keeps unknown keys, both spellings of a
-key, and the JSON type of every value.
+A record is a list of `keys` and a list of `values`, both from last to first, so that of repeated
+keys the last is found. A value has a `text` and a JSON `kind`. Unlike a struct schema this keeps
+unknown keys, both spellings of a key, and the type of every value.
+
+Spark's variant type is no substitute: it fails on a nested repeated key, and it decodes strings in
+the JVM's default charset, which garbles Korean wherever that is not UTF-8.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfline.functions.numbers import plain_decimal
 from shelfline.functions.reviews import REVIEW_FIELDS
 
 # The liberties that the crawlers take with JSON syntax.
@@ -20,126 +24,111 @@ RELAXED_SYNTAX = {
     "allowNumericLeadingZeros": "true",
     "allowBackslashEscapingAnyCharacter": "true",
 }
-
+PARSER_OPTIONS = {**RELAXED_SYNTAX, "allowNonNumericNumbers": "false"}
 TEXT_MAP = "map<string,string>"
-COMMENT_OR_STRING = (
-    r"(?s)(//[^\n]*|/\*.*?\*/)"
-    r"""|(")((?:[^"\\]++|\\.)*+")"""
-    r"""|(')((?:[^'\\]++|\\.)*+')"""
-)
-
-
-def parse_value(text: Column) -> Column:
-    """Any JSON value as a variant; null if the text is no JSON."""
-    return F.from_json(text, "variant", RELAXED_SYNTAX)
 
+COMMENT = r"//[^\r\n]*+|/\*.*?\*/"
+AFTER_DOUBLE_QUOTE = r'(?:[^"\\]++|\\.)*+"'
+AFTER_SINGLE_QUOTE = r"(?:[^'\\]++|\\.)*+'"
+STRING = f"\"{AFTER_DOUBLE_QUOTE}|'{AFTER_SINGLE_QUOTE}"
 
-def parse_records(body: Column, ignore_case: bool = True) -> Column:
-    """The records of a body: its first JSON value, if that is an object or an array of objects.
-
-    Any other body gives null. Text after the first value is ignored.
-    """
 
-    def from_variants(record: Column) -> Column:
-        return _indexed(F.map_keys(record), F.map_values(record), ignore_case)
+def _mark_strings(body: Column) -> Column:
+    """Starts every string value with a space. Read as text, `"1"` then still differs from `1`."""
+    comment_or_key = rf"{COMMENT}|(?:{STRING})(?=(?:\s|{COMMENT})*+:)"
+    pattern = f"(?s)({comment_or_key})|(\")({AFTER_DOUBLE_QUOTE})|(')({AFTER_SINGLE_QUOTE})"
+    return F.regexp_replace(body, pattern, "$1$2$4 $3$5")
 
-    def from_texts(record: Column, marked: Column) -> Column:
-        values = F.zip_with(F.map_values(record), F.map_values(marked), _as_variant)
-        return _indexed(F.map_keys(record), values, ignore_case)
 
-    # A variant cannot hold a nested object that repeats a key, so such a body is read as text. A
-    # copy whose strings all start with a space then tells "1" from 1.
-    marked_body = F.regexp_replace(body, COMMENT_OR_STRING, "$1$2$4 $3$5")
-    return F.coalesce(
-        F.transform(_objects(body, "variant"), from_variants),
-        F.zip_with(_objects(body, "string"), _objects(marked_body, "string"), from_texts),
+def _unmarked(marked: Column) -> Column:
+    """The `text` and `kind` of a value that was parsed from a marked body."""
+    first = F.substring(marked, 1, 1)
+    kind = (
+        F.when(first == " ", "string")
+        .when(marked.isNull(), "null")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
     )
-
-
-def _objects(body: Column, value_type: str) -> Column:
-    options = {**RELAXED_SYNTAX, "allowNonNumericNumbers": "false"}
-    record = f"map<string,{value_type}>"
-    parsed = F.coalesce(
-        F.from_json(body, f"array<{record}>", options), F.array(F.from_json(body, record, options))
+    key_or_string = f'("{AFTER_DOUBLE_QUOTE}:)|(") ({AFTER_DOUBLE_QUOTE})'
+    text = (
+        F.when(first == " ", F.substr(marked, F.lit(2)))
+        .when(first.isin("[", "{"), F.regexp_replace(marked, key_or_string, "$1$2$3"))
+        # The parser writes large and small fractions with an exponent.
+        .when(marked.contains("E"), plain_decimal(marked))
+        .otherwise(marked)
     )
+    return F.struct(text.alias("text"), kind.alias("kind"))
+
 
-    def has_no_null(records: Column) -> Column:
-        return F.size(F.array_compact(records)) == F.size(records)
+def _record(keys: Column, values: Column, ignore_case: bool) -> Column:
+    if ignore_case:
+        keys = F.transform(keys, lambda key: F.lower(key))
+    return F.struct(F.reverse(keys).alias("keys"), F.reverse(values).alias("values"))
 
-    return F.get(F.filter(F.array(parsed), has_no_null), 0)
 
+def parse_records(body: Column, ignore_case: bool = True) -> Column:
+    """The records of a body: its first JSON value, if that is an object or an array of objects.
 
-def _as_variant(text: Column, marked: Column) -> Column:
-    members = F.map_from_entries(distinct_fields(_index_map(F.from_json(text, TEXT_MAP), False)))
-    return (
-        F.when(marked.startswith(" "), text.cast("variant"))
-        .when(F.try_parse_json(text).isNotNull(), F.try_parse_json(text))
-        .when(text.startswith("["), F.to_variant_object(F.from_json(text, "array<string>")))
-        .otherwise(F.to_variant_object(members))
-    )
+    Any other body gives null. Text after the first value is ignored.
+    """
 
+    def objects(marked: Column) -> Column:
+        single = F.array(F.from_json(marked, TEXT_MAP, PARSER_OPTIONS))
+        return F.coalesce(F.from_json(marked, f"array<{TEXT_MAP}>", PARSER_OPTIONS), single)
 
-def _indexed(keys: Column, values: Column, ignore_case: bool) -> Column:
-    if ignore_case:
-        keys = F.transform(keys, lambda key: F.lower(key))
-    return F.struct(F.reverse(keys).alias("keys"), F.reverse(values).alias("values"))
+    def record(members: Column) -> Column:
+        values = F.transform(F.map_values(members), _unmarked)
+        return _record(F.map_keys(members), values, ignore_case)
 
+    def records(found: Column) -> Column:
+        only_objects = F.forall(found, lambda members: members.isNotNull())
+        return F.when(only_objects, F.transform(found, record))
 
-def _index_map(entries: Column, ignore_case: bool = True) -> Column:
-    return _indexed(F.map_keys(entries), F.map_values(entries), ignore_case)
+    # Passing through a one-element array names each result, so that it is computed only once.
+    return F.transform(F.transform(F.array(_mark_strings(body)), objects), records)[0]
 
 
 def field_value(record: Column, name: str) -> Column:
-    """The variant under `name` in a record; null if the key is absent."""
+    """The value under `name` in a record; null if the key is absent."""
     position = F.array_position(record["keys"], name).cast("int")
     return F.get(record["values"], position - 1)
 
 
 def field_text(record: Column, name: str) -> Column:
     """A string's decoded text or any other value's JSON text; null if absent or null."""
-    return field_value(record, name).cast("string")
+    return field_value(record, name)["text"]
 
 
 def distinct_fields(record: Column) -> Column:
-    """One `(keys, values)` entry for each key of a record, with its last value."""
-    entries = F.arrays_zip(record["keys"].alias("keys"), record["values"].alias("values"))
+    """One `(key, value)` entry for each key of a record, with its last value."""
+    entries = F.arrays_zip(record["keys"].alias("key"), record["values"].alias("value"))
     return F.filter(
-        entries, lambda entry, index: F.array_position(record["keys"], entry["keys"]) == index + 1
-    )
-
-
-def json_type(value: Column) -> Column:
-    """`string`, `number`, `boolean`, `array`, `object` or `null`; a quoted number is a string."""
-    outer = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(value.isNull() | (outer == "VOID"), "null")
-        .when(outer == "STRING", "string")
-        .when(outer == "BOOLEAN", "boolean")
-        .when(outer == "ARRAY", "array")
-        .when(outer == "OBJECT", "object")
-        .otherwise("number")
+        entries, lambda entry, index: F.array_position(record["keys"], entry["key"]) == index + 1
     )
 
 
 def flag_labels(value: Column) -> Column:
     """A list's elements, or the untrimmed pieces of a comma-separated text."""
-    listed = F.try_variant_get(value, "$", "array<string>")
-    return F.coalesce(listed, F.split(value.cast("string"), ","))
+    listed = F.from_json(value["text"], "array<string>")
+    return F.when(value["kind"] == "array", listed).otherwise(F.split(value["text"], ","))
 
 
-def review_items(value: Column) -> Column:
-    """The non-null items of a review list as `(type, value, gauge)` texts; null if it is null."""
-    listed = F.try_variant_get(value, "$", "array<variant>")
-    items = F.coalesce(listed, F.when(~F.is_variant_null(value) & value.isNotNull(), F.array()))
-    present = F.filter(items, lambda item: item.isNotNull() & ~F.is_variant_null(item))
+def review_items(text: Column) -> Column:
+    """The non-null items of a JSON review list as `(type, value, gauge)` texts, or null."""
 
-    def members(item: Column) -> Column:
-        as_object = F.try_variant_get(item, "$", TEXT_MAP)
-        return F.coalesce(as_object, F.from_json(item.cast("string"), TEXT_MAP))
+    def indexed(members: Column) -> Column:
+        return _record(F.map_keys(members), F.map_values(members), ignore_case=True)
 
     def pick(item: Column) -> Column:
         return F.struct(*(field_value(item, name).alias(name) for name in REVIEW_FIELDS))
 
-    return F.transform(
-        F.transform(F.transform(present, members), lambda item: _index_map(item)), pick
+    # Only a list that holds something other than objects needs to be read item by item.
+    each_item = F.array_compact(F.from_json(text, "array<string>", PARSER_OPTIONS))
+    items = F.coalesce(
+        F.array_compact(F.from_json(text, f"array<{TEXT_MAP}>", PARSER_OPTIONS)),
+        F.transform(each_item, lambda item: F.from_json(item, TEXT_MAP)),
+        F.when(text.isNotNull(), F.array()),
     )
+    return F.transform(F.transform(items, indexed), pick)

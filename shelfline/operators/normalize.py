@@ -37,7 +37,7 @@ from shelfline.functions import (
     snapshot_time,
     total_capacity,
 )
-from shelfline.functions.json import parse_value, review_items
+from shelfline.functions.json import review_items
 from shelfline.functions.reviews import RAW_REVIEWS
 from shelfline.operators import columns as steps
 from shelfline.operators.categories import assign_categories
@@ -104,7 +104,7 @@ def parse_reviews(frame: DataFrame) -> DataFrame:
     if fields is not None:
         cleaned = clean_review_gauges(reviews, fields)
     elif isinstance(data_type, T.StringType):
-        cleaned = clean_review_gauges(review_items(parse_value(reviews)))
+        cleaned = clean_review_gauges(review_items(reviews))
     else:
         # Schema inference gives a file whose lists are all empty a list of texts.
         cleaned = clean_review_gauges(F.array().cast(RAW_REVIEWS))

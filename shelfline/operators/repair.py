@@ -8,15 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions import json
+from shelfline.functions.json import COMMENT, STRING, parse_records
 from shelfline.operators.columns import with_computed
 from shelfline.operators.snapshots import parse_bodies
 
 MAX_NESTING = 8
 
-COMMENT = r"//[^\n]*+|/\*.*?\*/"
-STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
-
 
 def _object(depth: int) -> str:
     """A pattern for balanced braces. Those within strings and comments do not count."""
@@ -41,7 +38,7 @@ def repair_files(files: DataFrame) -> DataFrame:
     objects = F.col("objects")
     suspect = with_computed(counted, "objects", leading_objects(F.col("body")))
     suspect = suspect.where(F.size(objects) > F.col("records_read"))
-    valid = F.filter(objects, lambda text: json.parse_records(text).isNotNull())
+    valid = F.filter(objects, lambda text: parse_records(text).isNotNull())
     repaired = with_computed(suspect, "objects", valid).withColumns(
         {
             "body": F.concat(F.lit("[\n"), F.array_join(objects, ",\n"), F.lit("\n]")),

@@ -41,16 +41,15 @@ def _raw_field(record: Column, name: str) -> Column:
     if role == "flaglist":
         return json.flag_labels(json.field_value(record, name))
     if role == "reviewdetail":
-        return json.review_items(json.field_value(record, name))
+        return json.review_items(json.field_text(record, name))
     return json.field_text(record, name)
 
 
 def _unknown_fields(record: Column) -> Column:
-    unknown = F.filter(
-        json.distinct_fields(record), lambda field: ~field["keys"].isin(*KNOWN_FIELDS)
-    )
+    fields = json.distinct_fields(record)
+    unknown = F.filter(fields, lambda field: ~field["key"].isin(*KNOWN_FIELDS))
     return F.map_from_entries(
-        F.transform(unknown, lambda field: F.struct(field["keys"], field["values"].cast("string")))
+        F.transform(unknown, lambda field: F.struct(field["key"], field["value"]["text"]))
     )
 
 
@@ -114,14 +113,12 @@ def read_fields(
 
 
 def spelled_fields(files: DataFrame) -> DataFrame:
-    """One row per record and key: the file's columns, `field` as spelled, and its `value`."""
+    """One row per record and key: the file's columns, `field` as spelled, its `text` and `kind`."""
     carried = [name for name in files.columns if name != "body"]
-    records = (
-        parse_bodies(files, ignore_case=False).select(*carried, F.explode("records").alias("r"))
-    )
-    return records.select(
-        *carried, F.inline(json.distinct_fields(F.col("r"))).alias("field", "value")
-    )
+    parsed = parse_bodies(files, ignore_case=False)
+    records = parsed.select(*carried, F.explode("records").alias("record"))
+    fields = records.select(*carried, F.inline(json.distinct_fields(F.col("record"))))
+    return fields.select(*carried, F.col("key").alias("field"), "value.*")
 
 
 def promote_extra_fields(records: DataFrame, limit: int = MAX_PROMOTED_FIELDS) -> DataFrame:

@@ -31,6 +31,8 @@ from shelfline.storage import Storage, escape_glob
 
 log = logging.getLogger(__name__)
 
+MAX_RECORDS_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class CleaningReport:
@@ -58,14 +60,18 @@ def clean_files(
     """
     with cached(snapshots.split_files(files)) as split:
         handled = snapshots.files_of(split)
-        counts = handled.agg(
+        largest, *counts = handled.agg(
+            F.coalesce(F.max("records"), F.lit(0)),
             F.count("*"),
             F.coalesce(F.sum("records"), F.lit(0)),
             F.count_if(F.col("reason") == snapshots.CORRUPT),
             F.count_if(F.col("reason") == snapshots.NO_NAMES),
-        )
-        report = CleaningReport(*counts.first())
+        ).first()
+        report = CleaningReport(*counts)
         records = snapshots.records_of(split)
+        if largest > MAX_RECORDS_PER_TASK:
+            # One task must parse a JSON file, but need not also clean and write all its records.
+            records = records.hint("rebalance", "source_path", "record_id")
         if unknown_as_columns:
             records = snapshots.promote_extra_fields(records)
         store({**normalize_snapshots(records, rules), FILES: handled})

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.config import KNOWN_FIELDS, FeedGroup
-from shelfline.functions.json import json_type
 from shelfline.functions.numbers import without
 from shelfline.functions.paths import directory_of, file_name, name_date
 from shelfline.operators.snapshots import parse_bodies, spelled_fields
@@ -33,7 +32,7 @@ def file_profiles(files: DataFrame) -> DataFrame:
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Which keys each directory delivers, in which spellings and JSON types, and until when."""
-    fields = spelled_fields(files).withColumn("json_type", json_type(F.col("value")))
+    fields = spelled_fields(files).withColumnRenamed("kind", "json_type")
     per_file = fields.groupBy("path", "landed_at", "field", "json_type").count()
     directory = directory_of(F.col("path")).alias("directory")
     return per_file.groupBy(directory, "field", "json_type").agg(
@@ -50,17 +49,15 @@ def field_types(files: DataFrame) -> DataFrame:
     texts and nulls say nothing, and values of several kinds make a string. Unlike the reader, this
     infers any number of files in one job without mixing them.
     """
-    value, kind, digits = F.col("value"), F.col("kind"), F.col("digits")
-    values = spelled_fields(files.select("path", "body")).withColumns(
-        {"kind": json_type(value), "digits": without(value, ",")}
-    )
-    is_whole = (kind == "number") & (F.schema_of_variant(value) == "BIGINT")
+    text, kind, digits = F.col("text"), F.col("kind"), F.col("digits")
+    values = spelled_fields(files.select("path", "body")).withColumn("digits", without(text, ","))
+    is_whole = (kind == "number") & ~text.contains(".") & text.try_cast("bigint").isNotNull()
     is_decimal = (
         kind.isin("number", "string") & digits.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
     )
     family = (
-        F.when((kind == "null") | (value.cast("string") == ""), F.lit(None))
-        .when(is_whole | is_decimal | (kind == "number"), "number")
+        F.when((kind == "null") | (text == ""), F.lit(None))
+        .when(is_decimal, "number")
         .otherwise(kind)
     )
 
@@ -72,12 +69,13 @@ def field_types(files: DataFrame) -> DataFrame:
         .when(is_decimal, count_digits(r"\A[+-]?0*([0-9]*)"))
         .when(kind == "number", MAX_DECIMAL_DIGITS + 1)
     )
+    structure = F.when(kind.isin("array", "object"), F.try_parse_json(text))
     fields = values.withColumn("family", family).groupBy("path", "field").agg(
         F.when(F.min("family") == F.max("family"), F.min("family")).alias("family"),
         F.bool_and(is_whole | F.col("family").isNull()).alias("whole"),
         F.max(whole_digits).alias("whole_digits"),
         F.coalesce(F.max(F.when(is_decimal, count_digits(r"\.([0-9]*)"))), F.lit(0)).alias("scale"),
-        F.schema_of_variant_agg(F.when(kind.isin("array", "object"), value)).alias("nested"),
+        F.schema_of_variant_agg(structure).alias("nested"),
     )
     precision = F.greatest(F.col("whole_digits") + F.col("scale"), F.lit(1))
     number = (
@@ -86,13 +84,11 @@ def field_types(files: DataFrame) -> DataFrame:
         .otherwise(F.format_string("DECIMAL(%d,%d)", precision, "scale"))
     )
     nested = F.regexp_replace("nested", r"(?<=<|: )(VOID|VARIANT)(?=[>,])", "STRING")
+    nested = F.regexp_replace(nested, r"\bOBJECT<", "STRUCT<")
     data_type = (
         F.when(F.col("family") == "number", number)
         .when(F.col("family") == "boolean", "BOOLEAN")
-        .when(
-            F.col("family").isin("array", "object"),
-            F.regexp_replace(nested, r"\bOBJECT<", "STRUCT<"),
-        )
+        .when(F.col("family").isNotNull() & F.col("nested").contains("<"), nested)
         .otherwise("STRING")
     )
     return fields.select("path", "field", data_type.alias("data_type"))

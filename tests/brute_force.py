@@ -32,7 +32,9 @@ class Reader:
 
     def take(self, pattern: str) -> str | None:
         self.at = (
-            re.compile(r"(?:[ \t\r\n]|//[^\n]*|/\*.*?\*/)*+", re.S).match(self.text, self.at).end()
+            re.compile(r"(?:[ \t\r\n]|//[^\r\n]*|/\*.*?\*/)*+", re.S)
+            .match(self.text, self.at)
+            .end()
         )
         found = re.compile(pattern, re.S).match(self.text, self.at)
         if found:
@@ -209,8 +211,10 @@ def clean_file(path: str, body: str) -> dict[str, list[dict]]:
         flags = record.last("flaglist")
         for flag in flags.split(",") if isinstance(flags, str) else flags or []:
             tables["flag"].append({**child, "flagname": text_of(flag)})
-        for item in _first(record.last("reviewdetail"), record.last("review_detail"), []):
+        items = _first(record.last("reviewdetail"), record.last("review_detail"))
+        for item in items if kind_of(items) == "array" else []:
             if item is not None:
+                item = item if isinstance(item, Pairs) else Pairs()
                 aspect, answer, gauge = (
                     text_of(item.last(key)) for key in ("type", "value", "gauge")
                 )

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path, PurePosixPath
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.config import FLAG, KINDS, PRODUCT, FeedGroup, groups_of
 from shelfline.plans import cleaning, results
@@ -102,6 +103,23 @@ def test_one_file_is_appended_directly_to_the_output_directory(spark, tmp_path):
     )
 
 
+def test_only_a_very_large_file_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "MAX_RECORDS_PER_TASK", 50)
+
+    def shuffled(size: int) -> bool:
+        files, plans = {"raw_data/pb/acme/a.json": snapshot(*map(str, range(size)))}, []
+
+        def store(stored):
+            assert_holds(stored, files)
+            plans.append(stored[PRODUCT]._jdf.queryExecution().optimizedPlan().toString())
+
+        frame = spark.createDataFrame(list(files.items()), "path string, body string")
+        cleaning.clean_files(frame.withColumn("feed", F.lit("pb")), store)
+        return "Rebalance" in plans[0]
+
+    assert [shuffled(50), shuffled(51)] == [False, True]
+
+
 def test_cleaning_a_lake_in_place_does_not_read_its_own_output(spark, tmp_path):
     plain.write_files(tmp_path, {"raw_data/pb/acme/a.json": snapshot("a")})
     reports = [cleaning.clean_snapshot_files(spark, str(tmp_path), str(tmp_path)) for _ in range(2)]
