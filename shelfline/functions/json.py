@@ -1,8 +1,8 @@
 """Snapshot bodies in relaxed JSON, parsed inside the JVM without a schema.
 
-A record is a list of `keys` and a list of `values`, both from last to first, so that of repeated
-keys the last is found. A value has a `text` and a JSON `kind`. Unlike a struct schema this keeps
-unknown keys, both spellings of a key, and the type of every value.
+A record is a list of `keys`, one of `texts` and one of JSON `kinds`, all from last to first, so
+that of repeated keys the last is found. Unlike a struct schema this keeps unknown keys and both
+spellings of a key.
 
 Spark's variant type is no substitute: it fails on a nested repeated key, and it decodes strings in
 the JVM's default charset, which garbles Korean wherever that is not UTF-8.
@@ -32,6 +32,13 @@ AFTER_DOUBLE_QUOTE = r'(?:[^"\\]++|\\.)*+"'
 AFTER_SINGLE_QUOTE = r"(?:[^'\\]++|\\.)*+'"
 STRING = f"\"{AFTER_DOUBLE_QUOTE}|'{AFTER_SINGLE_QUOTE}"
 
+# Where cleaning must know whether a value was quoted: a flag list that is not plainly a list, null
+# or ordinary text, and a fraction so large or small that the parser writes it with an exponent.
+NEEDS_KINDS = (
+    r"""[fF](?i:laglist)["']?+(?!\s*+:\s*+(?:\[|null|["'][^\[\\]))"""
+    r"|\.(?:000|(?<=[0-9]{8}\.)[0-9])"
+)
+
 
 def _mark_strings(body: Column) -> Column:
     """Starts every string value with a space. Read as text, `"1"` then still differs from `1`."""
@@ -40,89 +47,91 @@ def _mark_strings(body: Column) -> Column:
     return F.regexp_replace(body, pattern, "$1$2$4 $3$5")
 
 
-def _unmarked(marked: Column) -> Column:
-    """The `text` and `kind` of a value that was parsed from a marked body."""
-    first = F.substring(marked, 1, 1)
-    kind = (
-        F.when(first == " ", "string")
+def _kind(marked: Column) -> Column:
+    return (
+        F.when(marked.startswith(" "), "string")
         .when(marked.isNull(), "null")
-        .when(first == "[", "array")
-        .when(first == "{", "object")
-        .when(first.isin("t", "f"), "boolean")
+        .when(marked.startswith("["), "array")
+        .when(marked.startswith("{"), "object")
+        .when(marked.isin("true", "false"), "boolean")
         .otherwise("number")
     )
+
+
+def _unmarked(marked: Column) -> Column:
     key_or_string = f'("{AFTER_DOUBLE_QUOTE}:)|(") ({AFTER_DOUBLE_QUOTE})'
-    text = (
-        F.when(first == " ", F.substr(marked, F.lit(2)))
-        .when(first.isin("[", "{"), F.regexp_replace(marked, key_or_string, "$1$2$3"))
-        # The parser writes large and small fractions with an exponent.
+    is_nested = marked.startswith("[") | marked.startswith("{")
+    return (
+        F.when(marked.startswith(" "), F.substr(marked, F.lit(2)))
+        .when(is_nested, F.regexp_replace(marked, key_or_string, "$1$2$3"))
         .when(marked.contains("E"), plain_decimal(marked))
         .otherwise(marked)
     )
-    return F.struct(text.alias("text"), kind.alias("kind"))
 
 
-def _record(keys: Column, values: Column, ignore_case: bool) -> Column:
-    if ignore_case:
-        keys = F.transform(keys, lambda key: F.lower(key))
-    return F.struct(F.reverse(keys).alias("keys"), F.reverse(values).alias("values"))
+def _record(members: Column, ignore_case: bool = True, marked: bool = False) -> Column:
+    keys, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
+    no_kinds = F.lit(None).cast("array<string>")
+    return F.struct(
+        (F.transform(keys, lambda key: F.lower(key)) if ignore_case else keys).alias("keys"),
+        (F.transform(values, _unmarked) if marked else values).alias("texts"),
+        (F.transform(values, _kind) if marked else no_kinds).alias("kinds"),
+    )
 
 
-def parse_records(body: Column, ignore_case: bool = True) -> Column:
+def parse_records(body: Column, ignore_case: bool = True, with_kinds: bool = False) -> Column:
     """The records of a body: its first JSON value, if that is an object or an array of objects.
 
-    Any other body gives null. Text after the first value is ignored.
+    Any other body gives null. Text after the first value is ignored. Finding the `kinds` makes
+    parsing several times slower, so unless asked for they are null wherever cleaning can do
+    without.
     """
 
-    def objects(marked: Column) -> Column:
-        single = F.array(F.from_json(marked, TEXT_MAP, PARSER_OPTIONS))
-        return F.coalesce(F.from_json(marked, f"array<{TEXT_MAP}>", PARSER_OPTIONS), single)
+    def objects(text: Column) -> Column:
+        single = F.array(F.from_json(text, TEXT_MAP, PARSER_OPTIONS))
+        return F.coalesce(F.from_json(text, f"array<{TEXT_MAP}>", PARSER_OPTIONS), single)
 
-    def record(members: Column) -> Column:
-        values = F.transform(F.map_values(members), _unmarked)
-        return _record(F.map_keys(members), values, ignore_case)
+    def parse(text: Column, marked: bool) -> Column:
+        def records(found: Column) -> Column:
+            only_objects = F.forall(found, lambda members: members.isNotNull())
+            indexed = F.transform(found, lambda members: _record(members, ignore_case, marked))
+            return F.when(only_objects, indexed)
 
-    def records(found: Column) -> Column:
-        only_objects = F.forall(found, lambda members: members.isNotNull())
-        return F.when(only_objects, F.transform(found, record))
+        # Passing through a one-element array names each result, so that it is computed only once.
+        return F.transform(F.transform(F.array(text), objects), records)[0]
 
-    # Passing through a one-element array names each result, so that it is computed only once.
-    return F.transform(F.transform(F.array(_mark_strings(body)), objects), records)[0]
+    typed = parse(_mark_strings(body), marked=True)
+    if with_kinds:
+        return typed
+    return F.when(body.rlike(NEEDS_KINDS), typed).otherwise(parse(body, marked=False))
 
 
-def field_value(record: Column, name: str) -> Column:
-    """The value under `name` in a record; null if the key is absent."""
-    position = F.array_position(record["keys"], name).cast("int")
-    return F.get(record["values"], position - 1)
+def _lookup(record: Column, part: str, key: str | Column) -> Column:
+    return F.get(record[part], F.array_position(record["keys"], key).cast("int") - 1)
 
 
-def field_text(record: Column, name: str) -> Column:
+def field_text(record: Column, key: str | Column) -> Column:
     """A string's decoded text or any other value's JSON text; null if absent or null."""
-    return field_value(record, name)["text"]
+    return _lookup(record, "texts", key)
 
 
-def distinct_fields(record: Column) -> Column:
-    """One `(key, value)` entry for each key of a record, with its last value."""
-    entries = F.arrays_zip(record["keys"].alias("key"), record["values"].alias("value"))
-    return F.filter(
-        entries, lambda entry, index: F.array_position(record["keys"], entry["key"]) == index + 1
-    )
+def field_kind(record: Column, key: str | Column) -> Column:
+    """`string`, `number`, `boolean`, `array`, `object` or `null`; a quoted number is a string."""
+    return _lookup(record, "kinds", key)
 
 
-def flag_labels(value: Column) -> Column:
-    """A list's elements, or the untrimmed pieces of a comma-separated text."""
-    listed = F.from_json(value["text"], "array<string>")
-    return F.when(value["kind"] == "array", listed).otherwise(F.split(value["text"], ","))
+def flag_labels(record: Column) -> Column:
+    """The elements of a record's flag list, or the untrimmed pieces of its comma-separated text."""
+    text = field_text(record, "flaglist")
+    is_list = F.coalesce(field_kind(record, "flaglist") == "array", text.startswith("["))
+    return F.when(is_list, F.from_json(text, "array<string>")).otherwise(F.split(text, ","))
 
 
 def review_items(text: Column) -> Column:
     """The non-null items of a JSON review list as `(type, value, gauge)` texts, or null."""
 
-    def indexed(members: Column) -> Column:
-        return _record(F.map_keys(members), F.map_values(members), ignore_case=True)
-
     def pick(item: Column) -> Column:
-        return F.struct(*(field_value(item, name).alias(name) for name in REVIEW_FIELDS))
+        return F.struct(*(field_text(item, name).alias(name) for name in REVIEW_FIELDS))
 
     # Only a list that holds something other than objects needs to be read item by item.
     each_item = F.array_compact(F.from_json(text, "array<string>", PARSER_OPTIONS))
@@ -131,4 +140,4 @@ def review_items(text: Column) -> Column:
         F.transform(each_item, lambda item: F.from_json(item, TEXT_MAP)),
         F.when(text.isNotNull(), F.array()),
     )
-    return F.transform(F.transform(items, indexed), pick)
+    return F.transform(F.transform(items, lambda members: _record(members)), pick)

@@ -18,9 +18,10 @@ EXTRA_FIELDS = "extra_fields"
 MAX_PROMOTED_FIELDS = 100
 
 
-def parse_bodies(files: DataFrame, ignore_case: bool = True) -> DataFrame:
+def parse_bodies(files: DataFrame, ignore_case: bool = True, with_kinds: bool = False) -> DataFrame:
     """Adds `records`, the parsed records of each body; null where the body is corrupt."""
-    return with_computed(files, "records", json.parse_records(F.col("body"), ignore_case))
+    records = json.parse_records(F.col("body"), ignore_case, with_kinds)
+    return with_computed(files, "records", records)
 
 
 def classify_files(files: DataFrame) -> DataFrame:
@@ -39,18 +40,16 @@ def unusable_files(files: DataFrame) -> DataFrame:
 def _raw_field(record: Column, name: str) -> Column:
     role = FIELD_ALIASES.get(name, name)
     if role == "flaglist":
-        return json.flag_labels(json.field_value(record, name))
+        return json.flag_labels(record)
     if role == "reviewdetail":
         return json.review_items(json.field_text(record, name))
     return json.field_text(record, name)
 
 
 def _unknown_fields(record: Column) -> Column:
-    fields = json.distinct_fields(record)
-    unknown = F.filter(fields, lambda field: ~field["key"].isin(*KNOWN_FIELDS))
-    return F.map_from_entries(
-        F.transform(unknown, lambda field: F.struct(field["key"], field["value"]["text"]))
-    )
+    unknown = F.array_distinct(F.filter(record["keys"], lambda key: ~key.isin(*KNOWN_FIELDS)))
+    entries = F.transform(unknown, lambda key: F.struct(key, json.field_text(record, key)))
+    return F.map_from_entries(entries)
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -115,10 +114,18 @@ def read_fields(
 def spelled_fields(files: DataFrame) -> DataFrame:
     """One row per record and key: the file's columns, `field` as spelled, its `text` and `kind`."""
     carried = [name for name in files.columns if name != "body"]
-    parsed = parse_bodies(files, ignore_case=False)
-    records = parsed.select(*carried, F.explode("records").alias("record"))
-    fields = records.select(*carried, F.inline(json.distinct_fields(F.col("record"))))
-    return fields.select(*carried, F.col("key").alias("field"), "value.*")
+    record, field = F.col("record"), F.col("field")
+    return (
+        parse_bodies(files, ignore_case=False, with_kinds=True)
+        .select(*carried, F.explode("records").alias("record"))
+        .withColumn("field", F.explode(F.array_distinct(record["keys"])))
+        .select(
+            *carried,
+            field,
+            json.field_text(record, field).alias("text"),
+            json.field_kind(record, field).alias("kind"),
+        )
+    )
 
 
 def promote_extra_fields(records: DataFrame, limit: int = MAX_PROMOTED_FIELDS) -> DataFrame:

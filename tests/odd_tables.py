@@ -84,6 +84,7 @@ FILE_NAMES += ["x%20[1]{{2}}_{date}_101010.json", "한글_{date}_111111.json", "
 
 # Deliberately damaged bodies, and bodies that are merely unusual.
 ODD_BODIES = [
+    '{"goodsName": "q", FLAGLIST /* list? */ : "[1]", "saleprice": -20000000.5}',
     '{"goodsName" /* : */ : " [x] 크림 😀", "원산지": "국내", "flagList": [" a\\":", "😀"]}',
     '{"goodsName": "e", "salePrice": "1.5E7", "rank": 0.0001, "reviewDetail": [1, "x", {}]}',
     '{"goodsName": "t", "flagList": "[1],b", "reviewDetail": "none", "review_detail": [{}]}',
