@@ -19,6 +19,8 @@ HOURLY_VOLUME_SCHEMA = (
     "last_landed timestamp_ntz"
 )
 RANK_BOARD = "rank_board"
+# The board is partitioned by a hash of the category, so a batch rewrites only those that it names.
+BOARD_BUCKETS = 256
 RANK_BOARD_SCHEMA = (
     "source_group string, goodsname string, last_seen timestamp_ntz, rank int, saleprice int, "
     "best_rank int, best_at timestamp_ntz"
@@ -69,9 +71,9 @@ def _best_and_latest(entries: DataFrame) -> DataFrame:
     board = entries.groupBy("source_group", "goodsname").agg(
         F.min(newest_first).alias("latest"), F.min(F.struct("best_rank", "best_at")).alias("best")
     )
-    return board.select(
-        "source_group", "goodsname", "latest.last_seen", "latest.rank", "latest.saleprice", "best.*"
-    )
+    current = ("latest.last_seen", "latest.rank", "latest.saleprice")
+    bucket = F.pmod(F.xxhash64("source_group"), F.lit(BOARD_BUCKETS)).alias("bucket")
+    return board.select("source_group", "goodsname", *current, "best.*", bucket)
 
 
 def start_rank_board(
@@ -92,11 +94,10 @@ def start_rank_board(
         return _best_and_latest(stored.unionByName(changed))
 
     def update(batch: DataFrame, key: str) -> None:
-        store.merge(RANK_BOARD, _best_and_latest(batch), "source_group", upsert, key)
+        store.merge(RANK_BOARD, _best_and_latest(batch), "bucket", upsert, key)
 
     return start_batches(entries, store, update, interval)
 
 
 def rank_board(store: BatchStore) -> DataFrame:
-    # An empty group name is stored as a null partition.
-    return store.read(RANK_BOARD, schema=RANK_BOARD_SCHEMA).fillna("", "source_group")
+    return store.read(RANK_BOARD, schema=RANK_BOARD_SCHEMA).drop("bucket")

@@ -20,8 +20,6 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        # Executors often run in the POSIX locale, which must not garble any text.
-        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         # A zone with daylight saving, which must not shift any capture time.
         "spark.sql.session.timeZone": "America/New_York",
     }

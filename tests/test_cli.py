@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -103,6 +106,23 @@ def test_reports_are_shown_or_written(spark, run, sample_dir, tmp_path):
     assert not spark.read.parquet(str(tmp_path / "missed")).isEmpty()
 
 
+def test_a_jvm_in_the_posix_locale_garbles_no_text(spark, tmp_path):
+    """Runs in a process of its own, because a JVM's default charset is fixed when it starts."""
+    record = {"goodsName": "[특가] 크림", "flagList": ["세일"], "reviewDetail": [{"type": "향"}]}
+    write_files(tmp_path, {"in/a.json": json.dumps([record], ensure_ascii=False)})
+    ascii_jvm = "spark.driver.extraJavaOptions=-Dfile.encoding=US-ASCII"
+    command = [sys.executable, "-m", "shelfline", "--master", "local[2]", "--conf", ascii_jvm]
+    subprocess.run(
+        [*command, "clean", tmp_path / "in", tmp_path / "out"],
+        cwd=Path(cli.__file__).parents[1],
+        check=True,
+        timeout=600,
+    )
+    for kind, column, text in (("flag", "flagname", "세일"), ("reviewDetail", "type", "향")):
+        rows = spark.read.parquet(str(tmp_path / "out" / f"pp_a_{kind}"))
+        assert_rows(rows.select("goodsname", column), [("크림", text)])
+
+
 def test_a_daily_run_needs_its_groups(run, lake):
     with pytest.raises(SystemExit, match="--groups"):
         run("backfill", lake)
