@@ -31,7 +31,7 @@ def collapse_whitespace(text: Column) -> Column:
 
 def clean_name(name: Column) -> Column:
     """The name under which a product is stored: without tags and stray white space."""
-    return collapse_whitespace(strip_bracket_tags(name))
+    return collapse_whitespace(strip_bracket_tags(name.cast("string")))
 
 
 def square_bracket_tags(name: Column) -> Column:

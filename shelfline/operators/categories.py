@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfline.config import CATEGORY_RULES, RANKING_FILE_PREFIX, CategoryRule
 from shelfline.functions.paths import category_label, file_name
-from shelfline.operators.columns import present
+from shelfline.operators.columns import applied, present
 
 LOWERED_PATH = "_lowered_path"
 
@@ -22,12 +22,12 @@ def _own_category(frame: DataFrame) -> Column:
 
 
 def _override(stem: Column, rules: Sequence[CategoryRule]) -> Column:
-    label = category_label(F.col(LOWERED_PATH), [rule for rule in rules if rule.overrides])
+    label = _label([rule for rule in rules if rule.overrides])
     return F.when(stem.startswith(RANKING_FILE_PREFIX), label)
 
 
-def _default(rules: Sequence[CategoryRule]) -> Column:
-    return category_label(F.col(LOWERED_PATH), rules)
+def _label(rules: Sequence[CategoryRule]) -> Column:
+    return applied(category_label, LOWERED_PATH, tuple(rules))
 
 
 def _with_columns(frame: DataFrame, path: Column, **columns: Column) -> DataFrame:
@@ -39,7 +39,7 @@ def default_category(
     frame: DataFrame, path: Column, rules: Sequence[CategoryRule] = CATEGORY_RULES
 ) -> DataFrame:
     """Fills each null category from the path; it stays null if no rule matches."""
-    return _with_columns(frame, path, category=F.coalesce(_own_category(frame), _default(rules)))
+    return _with_columns(frame, path, category=F.coalesce(_own_category(frame), _label(rules)))
 
 
 def override_rank_category(
@@ -67,7 +67,7 @@ def explain_categories(
     decided_by = (
         F.when(_override(file_name(path), rules).isNotNull(), "override")
         .when(_own_category(frame).isNotNull(), "record")
-        .when(_default(rules).isNotNull(), "default")
+        .when(_label(rules).isNotNull(), "default")
         .otherwise("none")
     )
     return assign_categories(_with_columns(frame, path, decided_by=decided_by), rules)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,16 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+@cache
+def applied(function: Callable[..., Column], name: str, *options: Hashable) -> Column:
+    """`function(column, *options)` for the named column, built once for all plans.
+
+    Building an expression takes a call to the JVM for each of its nodes. For the cleaning rules
+    that adds up to seconds, which a stream would otherwise spend on every batch.
+    """
+    return function(column(name), *options)
+
+
 def column_types(frame: DataFrame) -> dict[str, T.DataType]:
     """The type of each column, by lower-cased name."""
     return {field.name.lower(): field.dataType for field in frame.schema}
@@ -117,7 +128,7 @@ def encode_indicators(frame: DataFrame, names: Iterable[str] = INDICATOR_FIELDS)
     def encode(name: str) -> Column:
         if isinstance(types[name.lower()], (T.BooleanType, T.IntegralType)):
             return F.col(name).try_cast("smallint")
-        return parse_indicator(F.col(name))
+        return applied(parse_indicator, name)
 
     return frame.withColumns({name: encode(name) for name in present(frame, names)})
 
@@ -128,7 +139,7 @@ def coerce_int_columns(frame: DataFrame, names: Iterable[str] = INT_FIELDS) -> D
 
     def coerce(name: str) -> Column:
         is_number = isinstance(types[name.lower()], T.IntegralType)
-        number = F.col(name).try_cast("int") if is_number else parse_price(F.col(name))
+        number = F.col(name).try_cast("int") if is_number else applied(parse_price, name)
         return F.coalesce(number, F.lit(0))
 
     return frame.withColumns({name: coerce(name) for name in present(frame, names)})

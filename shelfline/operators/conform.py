@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.functions import plain_decimal, strict_timestamp
-from shelfline.operators.columns import column_types, narrow_indicators_for_load, rename_aliases
+from shelfline.operators.columns import (
+    applied,
+    column_types,
+    narrow_indicators_for_load,
+    rename_aliases,
+)
 from shelfline.schemas import WarehouseColumn, WarehouseTable
 
 
 def _converted(target: WarehouseColumn, stored_type: T.DataType | None) -> Column:
     if stored_type is None:
         return F.lit(None).cast(target.spark_type)
-    value = F.col(target.source)
     if target.base_type == "TIMESTAMP" and isinstance(stored_type, T.StringType):
-        return strict_timestamp(value)
+        return applied(strict_timestamp, target.source)
     if target.base_type == "VARCHAR" and isinstance(stored_type, T.DoubleType):
-        return plain_decimal(value)
-    return value.try_cast(target.spark_type)
+        return applied(plain_decimal, target.source)
+    return F.col(target.source).try_cast(target.spark_type)
 
 
 def conform(rows: DataFrame, table: WarehouseTable, keep: Sequence[str] = ()) -> DataFrame:

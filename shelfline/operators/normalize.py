@@ -42,7 +42,13 @@ from shelfline.functions.reviews import RAW_REVIEWS
 from shelfline.operators import columns as steps
 from shelfline.operators.categories import assign_categories
 from shelfline.operators.children import explode_flags, flatten_review_details
-from shelfline.operators.columns import column_types, present, review_fields, with_computed
+from shelfline.operators.columns import (
+    applied,
+    column_types,
+    present,
+    review_fields,
+    with_computed,
+)
 
 Tables = dict[str, DataFrame]
 
@@ -56,7 +62,7 @@ def unify_fields(raw: DataFrame) -> DataFrame:
 
 def clean_names(frame: DataFrame) -> DataFrame:
     """Cleans `goodsname` and drops the records that are left without one."""
-    named = with_computed(frame, "goodsname", clean_name(F.col("goodsname").cast("string")))
+    named = with_computed(frame, "goodsname", applied(clean_name, "goodsname"))
     return steps.drop_blank_names(named)
 
 
@@ -69,14 +75,14 @@ def restamp(frame: DataFrame) -> DataFrame:
 
 def parse_prices(frame: DataFrame) -> DataFrame:
     """Both prices as whole numbers, 0 if unreadable. A missing list price is the sale price."""
-    priced = frame.withColumn("saleprice", F.coalesce(parse_price(F.col("saleprice")), F.lit(0)))
-    original = fallback_original_price(parse_price(F.col("originalprice")), F.col("saleprice"))
+    priced = frame.withColumn("saleprice", F.coalesce(applied(parse_price, "saleprice"), F.lit(0)))
+    original = fallback_original_price(applied(parse_price, "originalprice"), F.col("saleprice"))
     return priced.withColumn("originalprice", original)
 
 
 def parse_capacity(frame: DataFrame) -> DataFrame:
     """Replaces the `capacity` text, if there is one, by the total size."""
-    sizes = {name: total_capacity(F.col(name)) for name in present(frame, ["capacity"])}
+    sizes = {name: applied(total_capacity, name) for name in present(frame, ["capacity"])}
     return frame.withColumns(sizes)
 
 
@@ -85,8 +91,8 @@ def parse_counts_and_ratings(frame: DataFrame) -> DataFrame:
 
     Brand listings are not ranked, so theirs is the one missing rank that stays null.
     """
-    shares = {name: parse_percent(F.col(name)) for name in present(frame, STAR_SHARE_FIELDS)}
-    ratings = {name: coerce_rating(F.col(name)) for name in present(frame, ["avgreview"])}
+    shares = {name: applied(parse_percent, name) for name in present(frame, STAR_SHARE_FIELDS)}
+    ratings = {name: applied(coerce_rating, name) for name in present(frame, ["avgreview"])}
     parsed = steps.encode_indicators(frame.withColumns({**shares, **ratings}))
     if len(present(frame, ["feed", "rank"])) < 2:
         return steps.coerce_int_columns(parsed)
@@ -100,11 +106,11 @@ def parse_reviews(frame: DataFrame) -> DataFrame:
     data_type = column_types(frame).get("reviewdetail")
     if data_type is None:
         return frame
-    reviews, fields = F.col("reviewdetail"), review_fields(data_type)
+    fields = review_fields(data_type)
     if fields is not None:
-        cleaned = clean_review_gauges(reviews, fields)
+        cleaned = applied(clean_review_gauges, "reviewdetail", tuple(fields))
     elif isinstance(data_type, T.StringType):
-        cleaned = clean_review_gauges(review_items(reviews))
+        cleaned = clean_review_gauges(review_items(F.col("reviewdetail")))
     else:
         # Schema inference gives a file whose lists are all empty a list of texts.
         cleaned = clean_review_gauges(F.array().cast(RAW_REVIEWS))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.config import FIELD_ALIASES, KEPT_FIELDS, KNOWN_FIELDS
 from shelfline.functions import json
 from shelfline.functions.numbers import parse_indicator, strict_int
-from shelfline.operators.columns import column, with_computed
+from shelfline.operators.columns import applied, column, with_computed
 
 CORRUPT = "corrupt"
 NO_NAMES = "no_names"
@@ -20,7 +20,7 @@ MAX_PROMOTED_FIELDS = 100
 
 def parse_bodies(files: DataFrame, ignore_case: bool = True, with_kinds: bool = False) -> DataFrame:
     """Adds `records`, the parsed records of each body; null where the body is corrupt."""
-    records = json.parse_records(F.col("body"), ignore_case, with_kinds)
+    records = applied(json.parse_records, "body", ignore_case, with_kinds)
     return with_computed(files, "records", records)
 
 
@@ -69,7 +69,6 @@ def split_files(files: DataFrame) -> DataFrame:
         F.when(usable, F.col("records")).alias("records"),
     )
     rows = rows.select("*", F.posexplode_outer("records").alias("position", "record"))
-    record = F.col("record")
     return rows.select(
         "source_path",
         *carried,
@@ -77,8 +76,8 @@ def split_files(files: DataFrame) -> DataFrame:
         "body",
         "file_records",
         F.col("position").cast("bigint").alias("record_id"),
-        *(_raw_field(record, name).alias(name) for name in KEPT_FIELDS),
-        _unknown_fields(record).alias(EXTRA_FIELDS),
+        *(applied(_raw_field, "record", name).alias(name) for name in KEPT_FIELDS),
+        applied(_unknown_fields, "record").alias(EXTRA_FIELDS),
     )
 
 

@@ -19,7 +19,8 @@ from shelfline.config import (
 )
 from shelfline.operators.normalize import union_all
 from shelfline.session import collect_few
-from shelfline.storage import join_path
+from shelfline.sinks.layouts import DATED_AREA, DatedTables
+from shelfline.storage import Storage, join_path
 
 LISTING_TABLES = {RANK_FEED: "rank_listings", BRAND_FEED: "brand_listings"}
 STAGED_TABLES = {PRODUCT: "staged_products", FLAG: "staged_flags", REVIEW: "staged_reviews"}
@@ -61,7 +62,12 @@ def all_listings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 
 def staged(spark: SparkSession, data_dir: str, kind: str = PRODUCT) -> DataFrame:
-    """The cleaned rows of one kind, with `feed`, `source_group`, `folder` and `written_at`."""
+    """The cleaned rows of one kind, with `feed`, `source_group`, `folder` and `written_at`.
+
+    The root of a lake also serves as a data folder: its dated tables are the staged ones.
+    """
+    if Storage(spark, data_dir).exists(join_path(data_dir, DATED_AREA)):
+        return DatedTables.in_lake(spark, data_dir).read(kind)
     return read_table(spark, data_dir, STAGED_TABLES[kind])
 
 

@@ -18,10 +18,6 @@ def escape_glob(text: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
 
 
-def is_glob(path: str) -> bool:
-    return re.search(r"[*?\[{]", path) is not None
-
-
 class Storage:
     """The Hadoop file system of `root`, with the session's credentials. It never deletes."""
 

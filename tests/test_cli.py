@@ -106,6 +106,11 @@ def test_reports_are_shown_or_written(spark, run, sample_dir, tmp_path):
     assert not spark.read.parquet(str(tmp_path / "missed")).isEmpty()
 
 
+def test_reports_run_directly_on_a_cleaned_lake(run, lake):
+    run("backfill", lake, "--groups", "pb=acme")
+    assert "|  pb|      Gel|2025-07-16 09:30:00|" in run("report", "product_wide_view", lake)
+
+
 def test_a_jvm_in_the_posix_locale_garbles_no_text(spark, tmp_path):
     """Runs in a process of its own, because a JVM's default charset is fixed when it starts."""
     record = {"goodsName": "[특가] 크림", "flagList": ["세일"], "reviewDetail": [{"type": "향"}]}

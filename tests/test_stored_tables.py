@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,6 +156,13 @@ def test_work_goes_to_the_sessions_shared_folder(spark):
     assert first != second and first.startswith(shared_dir(spark))
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_large_table_is_not_collected_as_settings(spark):
     with pytest.raises(ValueError, match="at most 5 rules"):
         collect_few(spark.range(6), "rules", 5)
