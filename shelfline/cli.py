@@ -70,7 +70,7 @@ def _rules(spark: SparkSession, args: argparse.Namespace) -> Sequence[CategoryRu
 
 def _layout(spark: SparkSession, args: argparse.Namespace) -> Layout:
     if args.layout == "folders":
-        return SnapshotFolders(spark, args.root)
+        return SnapshotFolders(spark, args.root, mixed_types=getattr(args, "mixed_types", False))
     return DatedTables.in_lake(spark, args.root)
 
 
@@ -218,7 +218,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("--kind", choices=KINDS)
     add("--scratch", action="store_true", help="the table is one of the scratch schema's")
     add("--rename", type=_pair, action="append", default=[], metavar="COLUMN=NAME_IN_TABLE")
-    command(load_day, "lake", "rules", "day", "feed", "warehouse", "once")
+    add = command(load_day, "lake", "rules", "day", "feed", "warehouse", "once")
+    add("--mixed-types", action="store_true", help="the folders differ in their column types")
     command(run_day, "lake", "rules", "day", "warehouse", "once")
     add = command(report)
     add("name", choices=sorted(available_reports()), metavar="NAME", help="one of: %(choices)s")

@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a small cached result have few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Snapshots are small and costly to parse, so opening a file is worth less than the usual 4 MB.
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every expression slows down building wide plans.

@@ -13,13 +13,14 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfline.config import CURATED_AREA, KINDS, FeedGroup, feeds_of, groups_of
 from shelfline.functions import paths
 from shelfline.functions.times import local_time
 from shelfline.operators.columns import add_missing_columns
 from shelfline.session import run_together
-from shelfline.sinks.batches import BatchStore
+from shelfline.sinks.batches import BatchStore, PartitionFilter
 from shelfline.sinks.parquet import append_to_folders, sink_parquet_append
 from shelfline.sources.curated import scan_curated_for_date, stored_schema
 from shelfline.sources.raw import compact_run_date
@@ -90,7 +91,7 @@ class DatedTables:
         )
 
     @staticmethod
-    def _day_filter(feeds: Collection[str], run_date: str | dt.date):
+    def _day_filter(feeds: Collection[str], run_date: str | dt.date) -> PartitionFilter:
         date = compact_run_date(run_date)
         return lambda partition: partition["feed"] in feeds and date in partition["file_date"]
 
@@ -111,7 +112,7 @@ class DatedTables:
         }
 
     @staticmethod
-    def _empty_schema(kind: str):
+    def _empty_schema(kind: str) -> T.StructType:
         schema = stored_schema(kind)
         for name in ("feed", "source_group", "source_path"):
             schema.add(name, "string")
@@ -127,12 +128,16 @@ class SnapshotFolders:
 
     Use it where other programs expect these folders. Rows from the raw directory `source_dir` are
     stored directly under `root`. The three appends are separate, so a stop can fall between them.
+    Set `mixed_types` to read folders from a writer whose column types differ from file to file.
     """
 
-    def __init__(self, spark: SparkSession, root: str, source_dir: str = ""):
+    def __init__(
+        self, spark: SparkSession, root: str, source_dir: str = "", mixed_types: bool = False
+    ):
         self.spark = spark
         self.root = root
         self.source_dir = source_dir
+        self.mixed_types = mixed_types
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         run_together(self.spark, (partial(self._append, t, rows) for t, rows in tables.items()))
@@ -140,7 +145,9 @@ class SnapshotFolders:
     def read_day(
         self, kind: str, groups: Sequence[FeedGroup], run_date: str | dt.date
     ) -> DataFrame:
-        return scan_curated_for_date(self.spark, self.root, groups, kind, run_date)
+        return scan_curated_for_date(
+            self.spark, self.root, groups, kind, run_date, self.mixed_types
+        )
 
     def _append(self, table: str, rows: DataFrame) -> None:
         if table == FILES:

@@ -5,11 +5,9 @@ from __future__ import annotations
 import itertools
 import uuid
 from collections.abc import Iterator
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.columns import present
 from shelfline.session import new_id
-from shelfline.storage import Storage, join_path
+from shelfline.storage import Storage, arrow_file_system, join_path, path_below
 
 FOLDER = "_folder"
 
@@ -41,23 +39,6 @@ def sink_parquet_append(rows: DataFrame, out: str, kind: str, stem: str | None =
     return folder
 
 
-def arrow_file_system(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system for a qualified Hadoop path, and that path within it."""
-    scheme, _, rest = root.partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    host = urlsplit(root).netloc
-    system, base = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}")
-    return system, base.rstrip("/") + rest.removeprefix(f"//{host}")
-
-
-def path_below(base: str, relative: str) -> str:
-    """Joins a path that comes from the data to `base`, which it must not lead out of."""
-    if ".." in relative.split("/"):
-        raise ValueError(f"path leads out of the output folder: {relative!r}")
-    return f"{base}/{relative.lstrip('/')}"
-
-
 def append_to_folders(rows: DataFrame, root: str, folder: Column) -> int:
     """Appends each row to the Parquet folder `<root>/<folder>`, all in one job; returns the rows.
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +16,7 @@ from shelfline.config import INDICATOR_FIELDS, FeedGroup
 from shelfline.functions.paths import directory_of
 from shelfline.schemas import COLUMNS
 from shelfline.sources.raw import compact_run_date, relative_path
-from shelfline.storage import Storage, escape_glob, join_path
+from shelfline.storage import Storage, arrow_file_system, escape_glob, join_path
 
 
 def stored_schema(kind: str) -> T.StructType:
@@ -29,26 +32,62 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_folders(
-    spark: SparkSession, root: str, patterns: Sequence[str], schema: T.StructType | str
+    spark: SparkSession,
+    root: str,
+    patterns: Sequence[str],
+    schema: T.StructType | str,
+    mixed_types: bool = False,
 ) -> DataFrame:
     """The rows of the folders that match globs below `root`, with their relative `folder`.
 
     A column that a folder lacks is null. Giving the schema spares reading every file's footer.
+    `mixed_types` is slower, but also takes folders that hold a column in some other type.
     """
     storage = Storage(spark, root)
     globs = [join_path(escape_glob(root), pattern) for pattern in patterns]
     matching = [glob for glob in globs if storage.matches(glob)]
     if not matching:
         return spark.createDataFrame([], schema).withColumn("folder", F.lit(None).cast("string"))
-    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*matching)
-    file = relative_path(F.col("_metadata.file_path"), storage.absolute(root))
-    return rows.withColumn("folder", directory_of(file))
+    scan = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*matching)
+    if mixed_types:
+        rows = _read_converting(storage.input_files(scan), scan.schema)
+    else:
+        rows = scan.withColumn("uri", F.col("_metadata.file_path"))
+    folder = directory_of(relative_path(F.col("uri"), storage.absolute(root)))
+    return rows.withColumn("folder", folder).drop("uri")
+
+
+def _read_converting(files: DataFrame, schema: T.StructType) -> DataFrame:
+    """Reads each file's columns as text and converts them; what does not convert is null.
+
+    Spark's reader needs one type per column across all files of a scan, so the tasks use Arrow.
+    """
+    names = schema.names
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            system, path = arrow_file_system(unquote(uri))
+            with pq.ParquetFile(path, filesystem=system) as file:
+                for rows in file.iter_batches():
+                    found = dict(zip(map(str.lower, rows.schema.names), rows.columns))
+                    absent = pa.nulls(rows.num_rows)
+                    texts = [found.get(name.lower(), absent).cast(pa.string()) for name in names]
+                    yield pa.record_batch([*texts, pa.repeat(uri, rows.num_rows)], [*names, "uri"])
+
+    texts = files.mapInArrow(read, ", ".join(f"`{name}` string" for name in (*names, "uri")))
+    return texts.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in schema})
 
 
 def scan_curated_for_date(
-    spark: SparkSession, root: str, groups: Sequence[FeedGroup], kind: str, run_date: str | dt.date
+    spark: SparkSession,
+    root: str,
+    groups: Sequence[FeedGroup],
+    kind: str,
+    run_date: str | dt.date,
+    mixed_types: bool = False,
 ) -> DataFrame:
     """The rows of the groups' folders whose name contains the run date and ends in `_<kind>`."""
     name = f"*{compact_run_date(run_date)}*_{kind}"
     directories = sorted({escape_glob(group.curated_directory) for group in groups})
-    return scan_folders(spark, root, [join_path(d, name) for d in directories], stored_schema(kind))
+    patterns = [join_path(directory, name) for directory in directories]
+    return scan_folders(spark, root, patterns, stored_schema(kind), mixed_types)

@@ -10,7 +10,6 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,8 +71,7 @@ def scan_files(
     files = _as_files(scan, absolute_root)
 
     # A scan passes over files of zero bytes, but they are failed crawls that must be reported.
-    uris = pa.array(storage.input_files(scan), pa.string())
-    listed = spark.createDataFrame(pa.table({"uri": uris}))
+    listed = storage.input_files(scan)
     empty = listed.select(relative_path(F.col("uri"), absolute_root).alias("path")).join(
         files.select("path"), "path", "left_anti"
     )

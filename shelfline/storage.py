@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import urlsplit
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.session import new_id
@@ -18,6 +21,23 @@ def escape_glob(text: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
 
 
+def arrow_file_system(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system for a qualified Hadoop path, and that path within it."""
+    scheme, _, rest = root.partition(":")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    host = urlsplit(root).netloc
+    system, base = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}")
+    return system, base.rstrip("/") + rest.removeprefix(f"//{host}")
+
+
+def path_below(base: str, relative: str) -> str:
+    """Joins a path that comes from the data to `base`, which it must not lead out of."""
+    if ".." in relative.split("/"):
+        raise ValueError(f"path leads out of the output folder: {relative!r}")
+    return f"{base}/{relative.lstrip('/')}"
+
+
 class Storage:
     """The Hadoop file system of `root`, with the session's credentials. It never deletes."""
 
@@ -54,9 +74,10 @@ class Storage:
         names = (path.rpartition("/")[2] for path in paths)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def input_files(self, scan: DataFrame) -> list[str]:
-        """The percent-encoded URIs of the files that a scan has listed, empty ones included."""
-        return self._texts(scan._jdf.inputFiles())
+    def input_files(self, scan: DataFrame) -> DataFrame:
+        """The percent-encoded `uri` of each file that a scan has listed, empty ones included."""
+        uris = pa.array(self._texts(scan._jdf.inputFiles()), pa.string())
+        return scan.sparkSession.createDataFrame(pa.table({"uri": uris}))
 
     def _texts(self, java_array) -> list[str]:
         # Fetching the elements one by one would take a call to the JVM for each.
