@@ -121,7 +121,10 @@ def field_kind(record: Column, key: str | Column) -> Column:
 
 
 def flag_labels(record: Column) -> Column:
-    """The elements of a record's flag list, or the untrimmed pieces of its comma-separated text."""
+    """The elements of a record's flag list, or the untrimmed pieces of its comma-separated text.
+
+    An unquoted fraction in a list keeps its value, but not always its spelling.
+    """
     text = field_text(record, "flaglist")
     is_list = F.coalesce(field_kind(record, "flaglist") == "array", text.startswith("["))
     return F.when(is_list, F.from_json(text, "array<string>")).otherwise(F.split(text, ","))
