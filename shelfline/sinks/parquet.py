@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.columns import present
 from shelfline.session import new_id
-from shelfline.storage import Storage, arrow_file_system, join_path, path_below
+from shelfline.storage import join_path, path_below, task_folder
 
 FOLDER = "_folder"
 
@@ -46,11 +46,11 @@ def append_to_folders(rows: DataFrame, root: str, folder: Column) -> int:
     task adds one file per folder, named after the run and its partition and moved into place when
     it is whole, so a retried task rewrites its own files and doubles nothing.
     """
-    root = Storage(rows.sparkSession, root).qualified(root)
+    target = task_folder(rows.sparkSession, root)
     run = new_id()
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = arrow_file_system(root)
+        system, base = target.open()
         name = f"part-{TaskContext.get().partitionId():05}-{run}.parquet"
         written = 0
         for relative, pieces in itertools.groupby(_by_folder(batches), key=lambda piece: piece[0]):

@@ -16,7 +16,7 @@ from shelfline.config import INDICATOR_FIELDS, FeedGroup
 from shelfline.functions.paths import directory_of
 from shelfline.schemas import COLUMNS
 from shelfline.sources.raw import compact_run_date, relative_path
-from shelfline.storage import Storage, arrow_file_system, escape_glob, join_path
+from shelfline.storage import Storage, TaskFolder, escape_glob, join_path
 
 
 def stored_schema(kind: str) -> T.StructType:
@@ -66,7 +66,7 @@ def _read_converting(files: DataFrame, schema: T.StructType) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            system, path = arrow_file_system(unquote(uri))
+            system, path = TaskFolder(unquote(uri)).open()
             with pq.ParquetFile(path, filesystem=system) as file:
                 for rows in file.iter_batches():
                     found = dict(zip(map(str.lower, rows.schema.names), rows.columns))

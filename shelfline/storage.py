@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -11,6 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.session import new_id
 
+S3_SCHEMES = ("s3", "s3a")
+# Hadoop's S3A settings, below `fs.s3a.`, and what Arrow calls them.
+S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+
 
 def join_path(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *(part.strip("/") for part in parts if part)])
@@ -21,14 +33,46 @@ def escape_glob(text: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
 
 
-def arrow_file_system(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system for a qualified Hadoop path, and that path within it."""
-    scheme, _, rest = root.partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    host = urlsplit(root).netloc
-    system, base = pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}")
-    return system, base.rstrip("/") + rest.removeprefix(f"//{host}")
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder as Python tasks reach it: its qualified path, and the session's S3 settings."""
+
+    uri: str
+    s3_options: Mapping[str, object] = field(default_factory=dict, repr=False)
+
+    def open(self) -> tuple[pyarrow.fs.FileSystem, str]:
+        """Arrow's file system, and the folder's path within it."""
+        scheme, _, rest = self.uri.partition(":")
+        if scheme == "file":
+            return pyarrow.fs.LocalFileSystem(), "/" + rest.lstrip("/")
+        if scheme in S3_SCHEMES:
+            return pyarrow.fs.S3FileSystem(**self.s3_options), rest.lstrip("/")
+        host = urlsplit(self.uri).netloc
+        system, base = pyarrow.fs.FileSystem.from_uri(f"{scheme}://{host}")
+        return system, base.rstrip("/") + rest.removeprefix(f"//{host}")
+
+
+def s3_options(spark: SparkSession, bucket: str) -> dict[str, object]:
+    """The session's `fs.s3a` keys and endpoint for a bucket, as arguments of Arrow's client."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def setting(name: str) -> str | None:
+        return settings.get(f"fs.s3a.bucket.{bucket}.{name}") or settings.get(f"fs.s3a.{name}")
+
+    options = {option: value for name, option in S3_OPTIONS.items() if (value := setting(name))}
+    if setting("connection.ssl.enabled") == "false":
+        options["scheme"] = "http"
+    if "endpoint_override" in options:
+        options["force_virtual_addressing"] = setting("path.style.access") != "true"
+    return options
+
+
+def task_folder(spark: SparkSession, path: str) -> TaskFolder:
+    """What tasks need in order to read and write below `path` as the session would."""
+    parts = urlsplit(str(path))
+    if parts.scheme in S3_SCHEMES:
+        return TaskFolder(str(path).rstrip("/"), s3_options(spark, parts.netloc))
+    return TaskFolder(Storage(spark, path).qualified(path))
 
 
 def path_below(base: str, relative: str) -> str:
