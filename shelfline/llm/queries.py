@@ -10,15 +10,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.decontamination import decontaminate
+from shelfline.llm.embedding_dedup import near_duplicate_vectors
+from shelfline.llm.extraction import extract_main_text
 from shelfline.llm.frames import text_bytes
 from shelfline.llm.labels import in_fold
 from shelfline.llm.packing import pack_documents
+from shelfline.llm.quality import score_quality, train_quality
 from shelfline.llm.simhash import near_duplicate_groups
+from shelfline.llm.substring_dedup import remove_earlier_passages
 from shelfline.llm.suffix_dedup import remove_repeats
 from shelfline.llm.toxicity import score_toxicity, train_toxicity
+from shelfline.llm.warc import read_records, write_archives
+from shelfline.session import work_dir
 from shelfline.sources.tables import read_table
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length in characters."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies, and the smallest id in its group."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return near_duplicate_vectors(vectors).drop("embedding")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a benchmark phrase, and of which items."""
     found = decontaminate(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -39,11 +57,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_toxicity(docs, model), held_out)
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives all pages in the shared folder, and describes each record as it is read back."""
+    folder = work_dir(spark, "warc")
+    records = read_records(write_archives(read_table(spark, data_dir, "pages"), folder), folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     return with_checksums(pack_documents(_texts(spark, data_dir))).drop("ids")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, from a model that has not seen the labels of one fold in three."""
+    docs, held_out = _texts(spark, data_dir), in_fold(F.col("doc_id"), folds=3, fold=1)
+    model = train_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(score_quality(docs, model), held_out)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near copies."""
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
@@ -63,6 +95,14 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word runs that an earlier one has."""
+    cut = remove_earlier_passages(_texts(spark, data_dir))
+    # Single spaces, the usual case, are left alone.
+    words = F.trim(F.regexp_replace("kept", r"\s{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with `ids_crc32`, by which a reader can verify the ids."""
     places = ("doc_tokens", "sequence_id", "offset")
