@@ -82,7 +82,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _links(nodes: DataFrame, matcher: _Matcher, tile_rows: int) -> DataFrame:
-    """Rows of a `node`, the `links` that it gains in one group, and the `root` of its tree there."""
+    """Rows of a `node`, the `links` that it gains in one group, and its tree's `root` there."""
 
     def probe_cells(vectors: pa.Array) -> pa.Array:
         return matcher.probe(vectors)

@@ -40,7 +40,7 @@ def nearest_points(points: np.ndarray) -> np.ndarray:
 
 
 def probed_cells(points: np.ndarray, multipliers: np.ndarray, probes: int) -> np.ndarray:
-    """For points of shape (rows, blocks, 8): the keys of the home cell and the next nearest ones."""
+    """For points of shape (rows, blocks, 8): the keys of the home cell and the nearest others."""
     home = nearest_points(points)
     keys = ((2 * home).astype(np.int64) * multipliers).sum(axis=(1, 2))
     steps = ((2 * NEIGHBOURS).astype(np.int64) @ multipliers.T).T.ravel()
