@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
-import json
 import re
+import string
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfline.llm.arrays import offsets_of
 from shelfline.llm.texts import binary_array, chunks
 
 CACHED_WORDS = 500_000
-ENCODE_BYTES = 1 << 16
+ENCODE_BYTES = 1 << 15
 SENTENCE_END = re.compile(r"[.!?…。！？][\"')\]”’»]*$")
 
+OTHER, SPACE, BREAK, SYMBOL, LETTER = range(5)
+_KINDS = {
+    **dict.fromkeys(string.ascii_letters, LETTER),
+    **dict.fromkeys(string.digits + string.punctuation, SYMBOL),
+    **dict.fromkeys("\t\n\r", BREAK),
+    " ": SPACE,
+}
+BYTE_KINDS = bytes(_KINDS.get(chr(byte), OTHER) for byte in range(256))
+
 
 class Encoder:
     """Gives the ids of a `tokenizers` model, encoding each distinct word only once if it can.
 
-    A byte-level model never merges across a space that stands beside a visible character, so its
-    texts may be split there. Any other model gets whole texts. The names of special tokens are
-    ordinary text.
+    A byte-level model never merges across the borders that `_word_borders` finds, so its texts may
+    be split there. Any other model gets whole texts. The names of special tokens are ordinary text.
     """
 
     def __init__(self, definition: str):
@@ -32,37 +42,51 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_words = _splits_at_spaces(self._tokenizer)
+        if isinstance(self._tokenizer.model, BPE):
+            # The model's own cache would never see a word twice, and its threads never free it.
+            self._tokenizer.model._resize_cache(0)
+        splits = _is_byte_level(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer) if splits else None
         self._forget()
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets at which each text's begin."""
+        texts = [text.decode(errors="replace").encode() for text in texts]
+        if self._token_bytes is None:
+            whole = self._encode([text.decode() for text in texts])
+            return np.concatenate(whole), offsets_of([len(ids) for ids in whole])
         data, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_offsets] = True
-        if self._splits_words:
-            is_cut[1:-2] |= _safe_spaces(np.frombuffer(data, np.uint8), is_cut)
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
+        borders = _word_borders(data, text_offsets)
+        words = binary_array(data, borders).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
-        offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        offsets = ids.offsets.to_numpy()[np.searchsorted(borders, text_offsets)]
         return ids.flatten().to_numpy(), offsets.astype(np.int64)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > CACHED_WORDS or not self._splits_words:
+        if len(self._words) > CACHED_WORDS:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = [self._encode_each(new[part]) for part in chunks(new, ENCODE_BYTES)]
+        encoded = [self._encode_words(new[part]) for part in chunks(new, ENCODE_BYTES)]
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)
 
-    def _encode_each(self, words: pa.Array) -> pa.ListArray:
-        texts = [word.decode(errors="replace") for word in words.to_pylist()]
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encodes runs of words as one text, and tells their ids apart by the bytes they spell."""
+        bounds = offsets_of(pc.binary_length(words).to_numpy())
+        follows = pc.match_substring_regex(words.cast(pa.string()), r"^ \pL")
+        breaks = bounds[1:-1][~follows.to_numpy(zero_copy_only=False)[1:]]
+        data = b"".join(words.to_pylist())
+        runs = binary_array(data, np.concatenate(([0], breaks, bounds[-1:])))
+        ids = np.concatenate(self._encode(runs.cast(pa.string()).to_pylist()))
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        return [np.array(encoding.ids, np.uint32) for encoding in encodings]
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
@@ -90,19 +114,34 @@ def sentence_starts(ids: np.ndarray, tables: np.ndarray) -> np.ndarray:
     return np.concatenate((after_stop[begins_blank[ids[after_stop]]], after_line))
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
-        return False
-    settings = json.loads(tokenizer.pre_tokenizer.__getstate__())
+def _is_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     return (
-        settings["type"] == "ByteLevel"
-        and settings["use_regex"]
-        and not settings["add_prefix_space"]
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
 
 
-def _safe_spaces(symbols: np.ndarray, is_text_start: np.ndarray) -> np.ndarray:
-    """For each byte but the outer two: is it a space with visible ASCII beside it in its text?"""
-    visible = (symbols > 0x20) & (symbols < 0x7F)
-    return (symbols[1:-1] == 0x20) & (visible[:-2] | visible[2:] & ~is_text_start[2:-1])
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes that each id spells. A byte-level vocabulary writes one character for each."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    return sizes
+
+
+def _word_borders(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
+    """Places at which the byte-level pattern is sure to split, judging by ASCII bytes alone."""
+    kinds = np.frombuffer(data.translate(BYTE_KINDS), np.uint8)
+    visible, blank = kinds >= SYMBOL, (kinds == SPACE) | (kinds == BREAK)
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[text_offsets] = True
+    # The last blank of a run is split off, and only a space joins the word after it.
+    last_blank = blank[:-1] & visible[1:] & ~is_border[1:-1]
+    is_border[:-2] |= last_blank
+    is_border[1:-1] |= last_blank & (kinds[:-1] == BREAK)
+    is_border[1:-1] |= visible[:-1] & blank[1:] | (kinds[:-1] == LETTER) & (kinds[1:] == SYMBOL)
+    return np.flatnonzero(is_border)
