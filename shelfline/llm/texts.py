@@ -91,14 +91,20 @@ class Words:
         bounds = np.append(np.column_stack((self.starts, self.ends)), len(self.data))
         return binary_array(self.data, bounds).take(np.arange(0, 2 * len(self), 2))
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first `max_bytes` bytes."""
-        loads = eight_byte_words(self.data)
-        places, left = self.starts, (self.ends - self.starts).clip(max=max_bytes)
-        seeds = left.astype(np.uint64) * GOLDEN_RATIO
-        hashes = mix(seeds + (loads[places] & LOW_BYTES[np.minimum(left, 8)]))
-        longer = np.arange(len(self))
-        while len(more := np.flatnonzero(left > 8)):
-            longer, places, left = longer[more], places[more] + 8, left[more] - 8
-            hashes[longer] = mix(hashes[longer] + (loads[places] & LOW_BYTES[np.minimum(left, 8)]))
-        return hashes
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return _slice_hashes(self.data, self.starts, self.ends - self.starts)
+
+    def prefix_hashes(self, chosen: np.ndarray, size: int) -> np.ndarray:
+        """A 64-bit hash of the first `size` bytes of the chosen words, which must have as many."""
+        return _slice_hashes(self.data, self.starts[chosen], np.full(len(chosen), size))
+
+
+def _slice_hashes(data: bytes, places: np.ndarray, left: np.ndarray) -> np.ndarray:
+    loads, seeds = eight_byte_words(data), left.astype(np.uint64) * GOLDEN_RATIO
+    hashes = mix(seeds + (loads[places] & LOW_BYTES[np.minimum(left, 8)]))
+    longer = np.arange(len(places))
+    while len(more := np.flatnonzero(left > 8)):
+        longer, places, left = longer[more], places[more] + 8, left[more] - 8
+        hashes[longer] = mix(hashes[longer] + (loads[places] & LOW_BYTES[np.minimum(left, 8)]))
+    return hashes

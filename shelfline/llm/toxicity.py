@@ -5,15 +5,15 @@ Here every labelled text that names a group is paired with copies in which the n
 others of their kind, and the loss penalises the squared difference of each pair's logits (Garg et
 al., "Counterfactual Fairness in Text Classification through Robustness", 2019).
 
-The model is a sparse logistic regression on which words and word beginnings a text contains. No
-weight is negative, so harmless text around an insult cannot hide it.
+The model is a sparse logistic regression on which words and word beginnings a text contains, and
+which of them it uses often for its length. No weight is negative, so no word can excuse another.
 """
 
 from __future__ import annotations
 
 import random
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,10 +23,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrays import look_up, run_heads, sigmoid, sorted_distinct
-from shelfline.llm.frames import stored, text_udf
+from shelfline.llm.arrays import look_up, sigmoid, sorted_distinct
+from shelfline.llm.frames import CHUNK_BYTES, stored, text_udf
 from shelfline.llm.labels import MAX_TRAINING_ROWS, labelled_texts
-from shelfline.llm.texts import LETTERS_AND_DIGITS, Words, list_array
+from shelfline.llm.texts import LETTERS_AND_DIGITS, Words, as_bytes, chunks, list_array
 
 # Neutral names of groups. The terms in one line can stand in for each other.
 IDENTITY_TERMS = (
@@ -40,8 +40,12 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "citizens", "locals"),
     ("deaf", "blind", "disabled", "autistic", "elderly", "young"),
 )
-PREFIX_BYTES = 4
-SWEEPS = 40
+PREFIX_BYTES = (4, 5, 6, 7)
+#: A term is frequent in a text that has it at least once in so many words.
+FREQUENT_EVERY = 250
+SWEEPS = 25
+# So many imagined texts without any feature keep the bias finite.
+PRIOR_TOXIC, PRIOR_CLEAN = 0.5, 1.5
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,7 @@ class Training:
 
     max_rows: int = MAX_TRAINING_ROWS
     max_features: int = 2048
-    sparsity: float = 1.0
+    sparsity: float = 0.5
     shrinkage: float = 0.02
     counterfactual_weight: float = 1.0
     swaps: int = 3
@@ -135,37 +139,54 @@ class IdentitySwapper:
         return [self._pattern.sub(lambda found: swap[found[0]], text) for swap in swaps]
 
 
-def _feature_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word, and of the beginning of every longer word."""
+def _features(
+    texts: Sequence[bytes], only: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct pair of a text and a feature, of all terms or `only` those with these hashes.
+
+    A term, which is a word or its beginning, has an even hash. That is the feature for having it,
+    and the next number the one for having it frequently.
+    """
     words = Words.of([text.lower() for text in texts], LETTERS_AND_DIGITS)
-    owners, longer = words.owners(), words.ends - words.starts > PREFIX_BYTES
-    hashes = np.concatenate((words.hashes(), ~words.hashes(PREFIX_BYTES)[longer]))
-    return np.concatenate((owners, owners[longer])), hashes.view(np.int64)
+    owners, hashes = [words.owners()], [words.hashes()]
+    for size in PREFIX_BYTES:
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        owners.append(owners[0][longer])
+        hashes.append(~words.prefix_hashes(longer, size))
+    owners, hashes = np.concatenate(owners), np.concatenate(hashes).view(np.int64) & ~1
+    terms = sorted_distinct(hashes) if only is None else only
+    found, places = look_up(terms, hashes)
+    pairs, uses = np.unique(owners[found] * len(terms) + places, return_counts=True)
+    owners, places = np.divmod(pairs, max(1, len(terms)))
+    frequent = uses * FREQUENT_EVERY >= words.counts[owners]
+    had = terms[places]
+    return np.append(owners, owners[frequent]), np.append(had, had[frequent] + 1)
 
 
 def _present(texts: Sequence[bytes], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct pair of a text and the index of a feature that it has."""
-    owners, hashes = _feature_hashes(texts)
-    found, columns = look_up(features, hashes)
-    width = max(1, len(features))
-    return np.divmod(sorted_distinct(owners[found] * width + columns), width)
+    """Each distinct pair of a text and the index of one of the sorted `features` that it has."""
+    owners, own = _features(texts, sorted_distinct(features & ~1))
+    found, columns = look_up(features, own)
+    return owners[found], columns
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
     """The features that lean most clearly towards toxic texts, by their z-score, best first."""
 
-    def distinct_features(texts: list[bytes]) -> pa.Array:
-        owners, hashes = _feature_hashes(texts)
-        order = np.lexsort((hashes, owners))
-        order = order[run_heads(hashes[order]) | run_heads(owners[order])]
-        return list_array(pa.array(hashes[order]), owners[order], len(texts))
+    def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch["text"], 4 * CHUNK_BYTES):
+                owners, own = _features(as_bytes(batch["text"][part]))
+                features, group, texts = np.unique(own, return_inverse=True, return_counts=True)
+                is_toxic = batch["label"][part].to_numpy()[owners] == 1
+                toxic = np.bincount(group[is_toxic], minlength=len(features))
+                yield pa.record_batch({"feature": features, "texts": texts, "toxic": toxic})
 
     rate = sample.agg(F.avg("label")).first()[0] or 0.0
-    features = text_udf(distinct_features, "array<long>")("text")
     counts = (
-        sample.select("label", F.explode(features).alias("feature"))
+        sample.mapInArrow(count_features, "feature long, texts long, toxic long")
         .groupBy("feature")
-        .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )
     lean = (F.col("toxic") - rate * F.col("texts")) / F.sqrt("texts")
     best = counts.where((F.col("toxic") > 1) & (lean > 0)).orderBy(lean.desc(), "feature")
@@ -179,18 +200,16 @@ def _fit(rows: list, sweep_order: np.ndarray, training: Training) -> tuple[np.nd
     texts = _bit_columns([row.variants[0] for row in rows], size)
     originals = _bit_columns([row.variants[0] for row in rows for _ in row.variants[1:]], size)
     swapped = _bit_columns([variant for row in rows for variant in row.variants[1:]], size)
+    losses = [np.setdiff1d(a, b, assume_unique=True) for a, b in zip(originals, swapped)]
+    gains = [np.setdiff1d(b, a, assume_unique=True) for a, b in zip(originals, swapped)]
     pair_weight = training.counterfactual_weight / max(1, training.swaps)
 
-    # Half a toxic and one and a half clean texts without features keep the bias finite.
-    prior_texts, prior_toxic = 2.0, 0.5
-    bias = float(np.log((targets.sum() + prior_toxic) / ((1 - targets).sum() + 1.5)))
+    bias = float(np.log((targets.sum() + PRIOR_TOXIC) / ((1 - targets).sum() + PRIOR_CLEAN)))
     weights, logits = np.zeros(size), np.zeros(len(rows))
     gaps = np.zeros(sum(len(row.variants) - 1 for row in rows))
     for _ in range(SWEEPS):
         for feature in sweep_order:
-            having = texts[feature]
-            lost = np.setdiff1d(originals[feature], swapped[feature], assume_unique=True)
-            gained = np.setdiff1d(swapped[feature], originals[feature], assume_unique=True)
+            having, lost, gained = texts[feature], losses[feature], gains[feature]
             chances = sigmoid(logits[having] + bias)
             slope = (
                 (chances - targets[having]).sum()
@@ -203,14 +222,14 @@ def _fit(rows: list, sweep_order: np.ndarray, training: Training) -> tuple[np.nd
                 + training.shrinkage
                 + pair_weight * (len(lost) + len(gained))
             )
-            step = max(-weights[feature], min(1.0, max(-1.0, -slope / curvature)))
-            weights[feature] += step
-            logits[having] += step
-            gaps[lost] += step
-            gaps[gained] -= step
+            if step := max(-weights[feature], min(1.0, max(-1.0, -slope / curvature))):
+                weights[feature] += step
+                logits[having] += step
+                gaps[lost] += step
+                gaps[gained] -= step
         chances, base = sigmoid(logits + bias), sigmoid(np.float64(bias))
-        slope = (chances - targets).sum() + prior_texts * base - prior_toxic
-        curvature = (chances * (1 - chances)).sum() + prior_texts * base * (1 - base)
+        slope = (chances - targets).sum() + PRIOR_CLEAN * base - PRIOR_TOXIC * (1 - base)
+        curvature = chances @ (1 - chances) + (PRIOR_CLEAN + PRIOR_TOXIC) * base * (1 - base)
         bias -= float(np.clip(slope / curvature, -1, 1))
     return weights, bias
 
