@@ -47,7 +47,8 @@ def held_out_rows(report, data_dir: str, label: str) -> list:
 
 
 def test_the_sample_is_bounded_and_ignores_odd_labels(spark):
-    docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (3, None), (4, "b"), (5, "c")], DOCS)
+    texts = [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, "b"), (5, "c")]
+    docs = spark.createDataFrame(texts, DOCS)
     rows = [(1, 0, 0), (2, 0, 1), (3, 0, 0), (3, 0, 0), (4, 0, None), (5, 0, 7), (9, 0, 1)]
     labels = spark.createDataFrame([*rows, (None, 0, 1)], LABELS)
     sample = labelled_texts(docs, labels, "toxic", 10)
@@ -71,7 +72,8 @@ def test_the_counterfactual_penalty_spares_neutral_mentions(spark):
     def scores(weight: float) -> list[float]:
         training = replace(toxicity.Training(), counterfactual_weight=weight)
         model = toxicity.train_toxicity(docs, labels, training=training)
-        return [row.score for row in toxicity.score_toxicity(unseen, model).sort("doc_id").collect()]
+        scored = toxicity.score_toxicity(unseen, model)
+        return [row.score for row in scored.orderBy("doc_id").collect()]
 
     plain, fair = scores(0.0), scores(1.0)
     assert plain[0] > 0.5 > plain[1]
@@ -81,12 +83,13 @@ def test_the_counterfactual_penalty_spares_neutral_mentions(spark):
 @pytest.mark.parametrize("labelled", [True, False], ids=["labels", "no labels"])
 def test_odd_rows_and_empty_tables_get_defined_scores(spark, labelled):
     rows = [*odd_documents(), (1, prose(1, 100_000) + " vile"), (2, "vile ###"), (3, "so vile")]
-    docs = with_clashing_columns(spark.createDataFrame(rows, DOCS)).withColumn("score", F.lit("old"))
+    docs = with_clashing_columns(spark.createDataFrame(rows, DOCS).withColumn("score", F.lit("")))
     marks = [(n, int(n > 3), int(n <= 3)) for n in (1, 2, 3, 101, 104, 105, 106) if labelled]
     labels, training = spark.createDataFrame(marks, LABELS), docs if labelled else docs.limit(0)
+    graded = quality.train_quality(training, labels, "quality", SMALL_VECTORS)
     for score, model, base_rate in (
         (toxicity.score_toxicity, toxicity.train_toxicity(training, labels), 0.25),
-        (quality.score_quality, quality.train_quality(training, labels, "quality", SMALL_VECTORS), 0.5),
+        (quality.score_quality, graded, 0.5),
     ):
         result = score(docs, model).cache()
         scores = {(row.text or "", round(row.score, 9)) for row in result.collect()}

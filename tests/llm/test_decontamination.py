@@ -35,9 +35,9 @@ def words_of(text: str | None) -> list[bytes]:
 def overlaps(rows: list[tuple], items: list[tuple], window: int = 10) -> list[tuple]:
     phrases = defaultdict(set)
     for item_id, text in items:
-        words = words_of(text)
+        words, name = words_of(text), "" if item_id is None else str(item_id)
         for start in range(max(len(words) - window + 1, bool(words))):
-            phrases[tuple(words[start : start + window])].add("" if item_id is None else str(item_id))
+            phrases[tuple(words[start : start + window])].add(name)
     found, lengths = [], {len(phrase) for phrase in phrases}
     for doc_id, text in rows:
         words, hit, ids = words_of(text), set(), set()
@@ -78,7 +78,8 @@ def test_matches_brute_force(spark, block_bytes):
     ]
     rows = [*enumerate(texts), *odd_documents()]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS).coalesce(1))
-    result = decontaminate(docs, spark.createDataFrame(items, ITEMS), block_bytes=block_bytes).cache()
+    benchmark = spark.createDataFrame(items, ITEMS)
+    result = decontaminate(docs, benchmark, block_bytes=block_bytes).cache()
     found = Counter(
         (row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), tuple(words_of(row.kept)))
         for row in result.collect()
@@ -89,9 +90,11 @@ def test_matches_brute_force(spark, block_bytes):
 
 
 def test_empty_tables(spark):
-    docs, items = spark.createDataFrame([(1, "a b")], DOCS), spark.createDataFrame([(1, "a")], ITEMS)
+    docs = spark.createDataFrame([(1, "a b")], DOCS)
+    items = spark.createDataFrame([(1, "a")], ITEMS)
     assert decontaminate(docs.limit(0), items).count() == 0
-    assert bag(decontaminate(docs, items.limit(0)), "n_words", "n_hit", "kept") == {(2, 0, "a b"): 1}
+    untouched = decontaminate(docs, items.limit(0))
+    assert bag(untouched, "n_words", "n_hit", "kept") == {(2, 0, "a b"): 1}
 
 
 def test_the_report_on_the_sample(spark, sample_dir):

@@ -55,7 +55,7 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<form><article><header><h1>T</h1>By me</header><p>x</article>y</form>", ["T", "x"]),
         ("<article><p>x</p><div class=comments><article>c</article></div></article>y", ["x"]),
         ("<div class=has-sidebar><main>text<aside>s</aside></main></div>", ["text"]),
-        ("<p>a long story, told in full</p><article>ad</article>", ["a long story, told in full", "ad"]),
+        ("<p>the whole story</p><article>ad</article>", ["the whole story", "ad"]),
         ("<p>cut off <a href='x", ["cut off"]),
         ("<![if x]>a</div></>b&#" + "9" * 5000 + ";", ["a", "b\ufffd"]),
     ],
@@ -118,4 +118,5 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
         text = "\n\n".join(filter(None, blocks))
         expected[page["page_id"], page["url"], text, len(text)] += 1
-    assert bag(queries.page_texts(spark, sample_dir), "page_id", "url", "text", "n_chars") == expected
+    report = queries.page_texts(spark, sample_dir)
+    assert bag(report, "page_id", "url", "text", "n_chars") == expected

@@ -20,7 +20,7 @@ from shelfline.llm.tokenizing import Encoder
 from tests import brute_force as plain
 from tests.llm.corpus import DOCS, odd_documents, order, prose, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u3000", "a", "'s", "é", "한", "1", "!", "<|endoftext|>"]
+FRAGMENTS = [*" \n\r\t\x0b\x1c\xa0\u3000aé한1!'", "  ", " b", "'s", "'ll", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = TOKENIZER_FILE) -> Path:
