@@ -2,7 +2,7 @@
 
 A record is a list of `keys`, one of `texts` and one of JSON `kinds`, all from last to first, so
 that of repeated keys the last is found. Unlike a struct schema this keeps unknown keys and both
-spellings of a key.
+spellings of a key. A number with a fraction or an exponent keeps its source text.
 
 Spark's variant type is no substitute: it fails on a nested repeated key, and it decodes strings in
 the JVM's default charset, which garbles Korean wherever that is not UTF-8.
@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfline.functions.numbers import plain_decimal
 from shelfline.functions.reviews import REVIEW_FIELDS
 
 # The liberties that the crawlers take with JSON syntax.
@@ -32,13 +31,32 @@ AFTER_DOUBLE_QUOTE = r'(?:[^"\\]++|\\.)*+"'
 AFTER_SINGLE_QUOTE = r"(?:[^'\\]++|\\.)*+'"
 STRING = f"\"{AFTER_DOUBLE_QUOTE}|'{AFTER_SINGLE_QUOTE}"
 
-# Where cleaning must know whether a value was quoted: a flag list that is not plainly a list, null
-# or ordinary text, and a fraction so large or small that the parser writes it with an exponent.
-NEEDS_KINDS = (
-    r"""[fF](?i:laglist)["']?+(?!\s*+:\s*+(?:\[|null|["'][^\[\\]))"""
-    r"|\.(?:000|(?<=[0-9]{8}\.)[0-9])"
+# A bare number with a fraction or an exponent, in the place of a value.
+FRACTION = (
+    r"-?[0-9]++(?:\.[0-9]++(?:[eE][-+]?[0-9]++)?+|[eE][-+]?[0-9]++)"
+    rf"(?![\w$.+-]|(?:\s|{COMMENT})*+:)"
 )
 
+# Two tests that let most bodies skip a slow step, which would change nothing for them. The first
+# finds every number that the parser would spell differently: one with an exponent, over three
+# decimals, a needless zero or over seven whole digits. The second finds every flag list that is not
+# plainly a list, null or ordinary text.
+RESPELLED = (
+    r"[0-9][eE][-+]?[0-9]++[\s,\]}/]"
+    r"|\.(?=[0-9]++[\s,\]}/])"
+    r"(?:[0-9]{4}|[0-9]+0(?![0-9])|(?<=[0-9]{8}\.)|(?<=(?<![0-9])0[0-9]{1,6}\.))"
+)
+AMBIGUOUS_FLAGS = r"""[fF](?i:laglist)["']?+(?!\s*+:\s*+(?:\[|null|["'][^\[\\]))"""
+
+
+def _quote_fractions(text: Column) -> Column:
+    other = rf"""[^"'/\w$.+-]++|{STRING}|{COMMENT}|(?!{FRACTION})[\w$.+-]++"""
+    return F.regexp_replace(text, rf"(?s)\G((?:{other})*+)({FRACTION})", '$1"$2"')
+
+
+def _keep_spelling(text: Column) -> Column:
+    return F.when(text.rlike(RESPELLED), _quote_fractions(text)).otherwise(text)
+
 
 def _mark_strings(body: Column) -> Column:
     """Starts every string value with a space. Read as text, `"1"` then still differs from `1`."""
@@ -59,12 +77,11 @@ def _kind(marked: Column) -> Column:
 
 
 def _unmarked(marked: Column) -> Column:
-    key_or_string = f'("{AFTER_DOUBLE_QUOTE}:)|(") ({AFTER_DOUBLE_QUOTE})'
+    key_string_or_number = f'("{AFTER_DOUBLE_QUOTE}:)|(") ({AFTER_DOUBLE_QUOTE})|"([^"]*+)"'
     is_nested = marked.startswith("[") | marked.startswith("{")
     return (
         F.when(marked.startswith(" "), F.substr(marked, F.lit(2)))
-        .when(is_nested, F.regexp_replace(marked, key_or_string, "$1$2$3"))
-        .when(marked.contains("E"), plain_decimal(marked))
+        .when(is_nested, F.regexp_replace(marked, key_string_or_number, "$1$2$3$4"))
         .otherwise(marked)
     )
 
@@ -84,7 +101,7 @@ def parse_records(body: Column, ignore_case: bool = True, with_kinds: bool = Fal
 
     Any other body gives null. Text after the first value is ignored. Finding the `kinds` makes
     parsing several times slower, so unless asked for they are null wherever cleaning can do
-    without.
+    without. A record's texts never depend on the other records of its body.
     """
 
     def objects(text: Column) -> Column:
@@ -100,10 +117,11 @@ def parse_records(body: Column, ignore_case: bool = True, with_kinds: bool = Fal
         # Passing through a one-element array names each result, so that it is computed only once.
         return F.transform(F.transform(F.array(text), objects), records)[0]
 
-    typed = parse(_mark_strings(body), marked=True)
+    typed = parse(_quote_fractions(_mark_strings(body)), marked=True)
     if with_kinds:
         return typed
-    return F.when(body.rlike(NEEDS_KINDS), typed).otherwise(parse(body, marked=False))
+    needs_marks = body.rlike(f"{AMBIGUOUS_FLAGS}|{RESPELLED}")
+    return F.when(needs_marks, typed).otherwise(parse(body, marked=False))
 
 
 def _lookup(record: Column, part: str, key: str | Column) -> Column:
@@ -121,13 +139,11 @@ def field_kind(record: Column, key: str | Column) -> Column:
 
 
 def flag_labels(record: Column) -> Column:
-    """The elements of a record's flag list, or the untrimmed pieces of its comma-separated text.
-
-    An unquoted fraction in a list keeps its value, but not always its spelling.
-    """
+    """The elements of a record's flag list, or the untrimmed pieces of its comma-separated text."""
     text = field_text(record, "flaglist")
     is_list = F.coalesce(field_kind(record, "flaglist") == "array", text.startswith("["))
-    return F.when(is_list, F.from_json(text, "array<string>")).otherwise(F.split(text, ","))
+    elements = F.from_json(_keep_spelling(text), "array<string>")
+    return F.when(is_list, elements).otherwise(F.split(text, ","))
 
 
 def review_items(text: Column) -> Column:
@@ -136,6 +152,7 @@ def review_items(text: Column) -> Column:
     def pick(item: Column) -> Column:
         return F.struct(*(field_text(item, name).alias(name) for name in REVIEW_FIELDS))
 
+    text = _keep_spelling(text)
     # Only a list that holds something other than objects needs to be read item by item.
     each_item = F.array_compact(F.from_json(text, "array<string>", PARSER_OPTIONS))
     items = F.coalesce(

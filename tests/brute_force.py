@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import re
 import struct
-from decimal import Decimal
 from pathlib import Path, PurePosixPath
 
 import pyarrow.parquet as pq
@@ -26,6 +25,16 @@ class Pairs(list):
         return next((value for key, value in reversed(self) if key.lower() == name), None)
 
 
+class Fraction:
+    """A JSON number with a fraction or an exponent, as it is spelled."""
+
+    def __init__(self, text: str):
+        self.text = text
+
+    def __eq__(self, other) -> bool:
+        return isinstance(other, Fraction) and self.text == other.text
+
+
 class Reader:
     def __init__(self, text: str):
         self.text, self.at = text, 0
@@ -80,8 +89,10 @@ class Reader:
             return Pairs(self.items(r"\}", self.pair))
         if (text := self.string()) is not None:
             return text
-        word = self.expect(r"true|false|null|-?[0-9]+(?:\.[0-9]+)?")
-        return LITERALS[word] if word in LITERALS else Decimal(word) if "." in word else int(word)
+        word = self.expect(r"true|false|null|-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?")
+        if word in LITERALS:
+            return LITERALS[word]
+        return int(word) if word.lstrip("-").isdigit() else Fraction(word)
 
 
 def records_in(body: str) -> list[Pairs] | None:
@@ -96,9 +107,15 @@ def records_in(body: str) -> list[Pairs] | None:
 
 
 def text_of(value) -> str | None:
-    if value is None or isinstance(value, (str, Decimal)):
-        return None if value is None else str(value)
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if value is None or isinstance(value, str) else _json_text(value)
+
+
+def _json_text(value) -> str:
+    if isinstance(value, Pairs):
+        return "{" + ",".join(f"{_json_text(key)}:{_json_text(item)}" for key, item in value) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json_text, value)) + "]"
+    return value.text if isinstance(value, Fraction) else json.dumps(value, ensure_ascii=False)
 
 
 def kind_of(value) -> str:

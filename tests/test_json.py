@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +12,8 @@ from tests import brute_force as plain
 
 STRING_PIECES = ["a", " ", "크", "😀", *"[]{}:,1E", "//", "/*", "*/", r"\\", r"\n", r"\%", r"A"]
 GAPS = ["", "", "", " ", "\n", "/* ' \" : */", "// \" '\n"]
-LITERALS = ["1", "-2", "007", "1.5", "12345678.5", "0.0001", "true", "false", "null"]
+FRACTIONS = ["1.5", "1.50", "1e3", "1.29e7", "-1E-4", "12345678.5", "0.0001", "01.5", "2.0"]
+LITERALS = [*FRACTIONS, "12345678901234567890.5", "1", "-2", "007", "true", "false", "null"]
 KEYS = ["goodsName", '"goodsName"', "'GOODSNAME'", "flagList", '"flagList"']
 
 
@@ -76,7 +76,21 @@ def test_generated_bodies_are_read_like_the_plain_parser_reads_them(spark, with_
                 assert labels == flags.split(","), body
             elif plain.kind_of(flags) == "array":
                 for flag, label in zip(flags, labels, strict=True):
-                    if isinstance(flag, Decimal):
-                        assert Decimal(label) == flag, body
-                    elif not isinstance(flag, list):
+                    if not isinstance(flag, list):
                         assert label == plain.text_of(flag), body
+
+
+def test_a_record_reads_the_same_alone_and_beside_any_other(spark):
+    generator = Bodies(2)
+    pairs = [(generator.record(), generator.record()) for _ in range(2000)]
+    pairs += [(f'{{"salePrice": {number}}}', '{"detail": "v1.000 "}') for number in LITERALS]
+
+    def first_record(body):
+        record = json.parse_records(body)[0]
+        return F.struct(record["keys"], record["texts"], json.flag_labels(record))
+
+    records = spark.createDataFrame(pairs, "ours string, other string")
+    beside = F.format_string("[%s,%s]", "ours", "other")
+    readings = (first_record(F.col("ours")), first_record(beside))
+    for body, alone, together in records.select(beside, *readings).collect():
+        assert tuple(alone) == tuple(together), body
