@@ -1,9 +1,9 @@
 """Parquet tables that change together, by whole batches.
 
-A job writes each batch to folders of its own and then publishes it with one small commit file:
+A job writes each batch to folders of its own and then publishes it with one small log entry:
 
     <root>/<table>/batch=<id>/<partition>=<value>/part-*.parquet
-    <root>/_commits/<key>.json
+    <root>/_log/
 
 Readers see only published folders. So a job that stops between two writes leaves nothing half
 done, a retried batch is recognised by its key, and replacing a partition overwrites no file.
@@ -11,22 +11,24 @@ done, a retried batch is recognised by its key, and replacing a partition overwr
 
 from __future__ import annotations
 
-import json
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.session import cached, collect_few, new_id, run_together
+from shelfline.sinks.commit_log import CommitLog
 from shelfline.storage import Storage, escape_glob, join_path
 
 PartitionFilter = Callable[[Mapping[str, str]], bool]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MAX_PARTITIONS = 100_000
+MAX_LOOSE_BATCHES = 16
 
 
 def every_partition(_: Mapping[str, str]) -> bool:
@@ -53,15 +55,14 @@ class BatchStore:
         self.spark = spark
         self._storage = Storage(spark, root)
         self.root = self._storage.qualified(root)
-        self._known_commits: dict[str, dict] = {}
+        self._log = CommitLog(self._storage, join_path(self.root, "_log"))
 
     def has(self, key: str) -> bool:
         """Whether a batch was published under this key."""
-        return self._storage.exists(self._commit_path(key))
+        return self._log.has(key)
 
     def keys(self) -> list[str]:
-        names = self._storage.names(join_path(self.root, "_commits"))
-        return [unquote(name.removesuffix(".json")) for name in names]
+        return self._log.keys()
 
     def commit(
         self,
@@ -82,13 +83,13 @@ class BatchStore:
         retired = {table: self.folders(table, where) for table, where in (replace or {}).items()}
         batch = f"batch={new_id()}"
         writes = (partial(self.write, t, batch, rows, partition_by) for t, rows in tables.items())
-        record = {
+        entry = {
+            "key": key,
             "added": dict(zip(tables, run_together(self.spark, writes))),
             "retired": retired,
-            "schemas": {table: rows.schema.jsonValue() for table, rows in tables.items()},
+            "fields": {table: rows.schema.jsonValue()["fields"] for table, rows in tables.items()},
         }
-        self._storage.create_text(self._commit_path(key), json.dumps(record))
-        return True
+        return self._log.append(entry)
 
     def merge(
         self,
@@ -110,18 +111,38 @@ class BatchStore:
             return self.commit({table: merged}, key, [partition], {table: touched})
 
     def compact(
-        self, table: str, partition_by: Sequence[str] = (), where: PartitionFilter = every_partition
+        self,
+        table: str,
+        partition_by: Sequence[str] = (),
+        where: PartitionFilter = every_partition,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         """Rewrites the chosen partitions, filled by many small batches, as one batch.
 
-        Batches that are appended meanwhile stay as they are.
+        `fold` may merge rows that readers would merge anyway. Batches that are appended meanwhile
+        stay as they are.
         """
         batches = {partition_values(folder)["batch"] for folder in self.folders(table, where)}
 
         def chosen(partition: Mapping[str, str]) -> bool:
             return partition["batch"] in batches and where(partition)
 
-        self.commit({table: self.read(table, chosen)}, None, partition_by, {table: chosen})
+        self.commit({table: fold(self.read(table, chosen))}, None, partition_by, {table: chosen})
+
+    def tidy(
+        self,
+        table: str,
+        partition_by: Sequence[str] = (),
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Compacts just the partitions that more than `MAX_LOOSE_BATCHES` batches have added to."""
+
+        def place(partition: Mapping[str, str]) -> tuple[str, ...]:
+            return tuple(partition[name] for name in partition_by)
+
+        batches = Counter(place(partition_values(folder)) for folder in self.folders(table))
+        if crowded := {values for values, count in batches.items() if count > MAX_LOOSE_BATCHES}:
+            self.compact(table, partition_by, lambda partition: place(partition) in crowded, fold)
 
     def write(
         self, table: str, batch: str, rows: DataFrame, partition_by: Sequence[str]
@@ -139,14 +160,12 @@ class BatchStore:
 
     def folders(self, table: str, where: PartitionFilter = every_partition) -> list[str]:
         """The published folders of a table that nothing has replaced, relative to the table."""
-        commits = self._commits()
-        live = self._listed(commits, "added", table) - self._listed(commits, "retired", table)
+        live = self._log.folders(table)
         return sorted(folder for folder in live if where(partition_values(folder)))
 
     def replaced_folders(self, table: str) -> list[str]:
         """The paths that no reader needs any more, for a retention job to expire."""
-        retired = self._listed(self._commits(), "retired", table)
-        return [join_path(self.root, table, folder) for folder in sorted(retired)]
+        return [join_path(self.root, table, folder) for folder in sorted(self._log.retired(table))]
 
     def read(
         self,
@@ -169,24 +188,5 @@ class BatchStore:
         return rows.select(*(f"`{name}`" for name in empty.columns))
 
     def _schema(self, table: str) -> T.StructType | None:
-        fields = {}
-        for commit in self._commits():
-            for field in commit["schemas"].get(table, {}).get("fields", []):
-                fields.setdefault(field["name"].lower(), T.StructField.fromJson(field))
-        return T.StructType(list(fields.values())).toNullable() if fields else None
-
-    def _commits(self) -> list[dict]:
-        for key in self.keys():
-            if key not in self._known_commits:
-                text = self._storage.read_text(self._commit_path(key))
-                self._known_commits[key] = json.loads(text)
-        return list(self._known_commits.values())
-
-    def _commit_path(self, key: str) -> str:
-        if key.startswith((".", "_")):
-            raise ValueError(f"a batch key must not start with '.' or '_': {key!r}")
-        return join_path(self.root, "_commits", f"{quote(key, safe='')}.json")
-
-    @staticmethod
-    def _listed(commits: Sequence[dict], change: str, table: str) -> set[str]:
-        return {folder for commit in commits for folder in commit[change].get(table, [])}
+        fields = [T.StructField.fromJson(field) for field in self._log.fields(table)]
+        return T.StructType(fields).toNullable() if fields else None

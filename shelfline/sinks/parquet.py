@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.columns import present
-from shelfline.session import new_id
+from shelfline.session import checkpointed, new_id
 from shelfline.storage import join_path, path_below, task_folder
 
 FOLDER = "_folder"
@@ -42,24 +42,36 @@ def sink_parquet_append(rows: DataFrame, out: str, kind: str, stem: str | None =
 def append_to_folders(rows: DataFrame, root: str, folder: Column) -> int:
     """Appends each row to the Parquet folder `<root>/<folder>`, all in one job; returns the rows.
 
-    Spark's own writer can only name folders `column=value`, so the tasks write through Arrow. A
-    task adds one file per folder, named after the run and its partition and moved into place when
-    it is whole, so a retried task rewrites its own files and doubles nothing.
+    Spark's own writer can only name folders `column=value`, so the tasks write through Arrow, one
+    hidden draft per task and folder. Only when all tasks have succeeded does a second job give the
+    drafts their visible names. So a failed job or task shows no row, and a retry doubles none.
     """
-    target = task_folder(rows.sparkSession, root)
-    run = new_id()
+    target, run = task_folder(rows.sparkSession, root), new_id()
 
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = target.open()
         name = f"part-{TaskContext.get().partitionId():05}-{run}.parquet"
-        written = 0
         for relative, pieces in itertools.groupby(_by_folder(batches), key=lambda piece: piece[0]):
             directory = path_below(base, relative)
-            written += _write_file(system, directory, name, (batch for _, batch in pieces))
-        yield pa.record_batch({"rows": pa.array([written], pa.int64())})
+            draft = f"{directory}/.{uuid.uuid4().hex}"
+            system.create_dir(directory)
+            written = _write_file(system, draft, (batch for _, batch in pieces))
+            file = {"draft": [draft], "path": [f"{directory}/{name}"], "rows": [written]}
+            yield pa.record_batch(file)
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = target.open()
+        for batch in batches:
+            for file in batch.to_pylist():
+                draft, final = system.get_file_info([file["draft"], file["path"]])
+                if draft.is_file or not final.is_file:
+                    system.move(file["draft"], file["path"])
+            yield batch.select(["rows"])
 
     ordered = rows.withColumn(FOLDER, folder).sortWithinPartitions(FOLDER)
-    return ordered.mapInArrow(write_partition, "rows bigint").agg(F.sum("rows")).first()[0] or 0
+    drafts = ordered.mapInArrow(write_drafts, "draft string, path string, rows bigint")
+    published = checkpointed(drafts).mapInArrow(publish, "rows bigint")
+    return published.agg(F.sum("rows")).first()[0] or 0
 
 
 def _by_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -71,14 +83,10 @@ def _by_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Reco
             yield folder, data.slice(start, end - start)
 
 
-def _write_file(system, directory: str, name: str, batches: Iterator[pa.RecordBatch]) -> int:
-    first = next(batches)
-    draft = f"{directory}/.{uuid.uuid4().hex}"
-    system.create_dir(directory)
-    written = 0
-    with pq.ParquetWriter(draft, first.schema, filesystem=system, store_schema=False) as writer:
+def _write_file(system, path: str, batches: Iterator[pa.RecordBatch]) -> int:
+    first, written = next(batches), 0
+    with pq.ParquetWriter(path, first.schema, filesystem=system, store_schema=False) as writer:
         for batch in itertools.chain([first], batches):
             writer.write_batch(batch)
             written += batch.num_rows
-    system.move(draft, f"{directory}/{name}")
     return written

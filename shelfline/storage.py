@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
-import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.session import new_id
 
+# What writers leave beside their files.
+MARKER_NAME = re.compile(r"_SUCCESS|_metadata|_common_metadata|\..*\.crc")
 S3_SCHEMES = ("s3", "s3a")
 # Hadoop's S3A settings, below `fs.s3a.`, and what Arrow calls them.
 S3_OPTIONS = {
@@ -83,7 +85,7 @@ def path_below(base: str, relative: str) -> str:
 
 
 class Storage:
-    """The Hadoop file system of `root`, with the session's credentials. It never deletes."""
+    """The Hadoop file system of `root`, with the session's credentials. It deletes only drafts."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark.sparkContext._jvm
@@ -119,9 +121,31 @@ class Storage:
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def input_files(self, scan: DataFrame) -> DataFrame:
-        """The percent-encoded `uri` of each file that a scan has listed, empty ones included."""
-        uris = pa.array(self._texts(scan._jdf.inputFiles()), pa.string())
-        return scan.sparkSession.createDataFrame(pa.table({"uri": uris}))
+        """The percent-encoded `uri` of each file that a scan has listed, empty ones included.
+
+        The list stays in the JVM, where the scan holds it already.
+        """
+        uris = self._jvm.scala.collection.mutable.ArraySeq.make(scan._jdf.inputFiles()).toSeq()
+        strings = self._jvm.org.apache.spark.sql.Encoders.STRING()
+        spark = scan.sparkSession
+        listed = spark._jsparkSession.createDataset(uris, strings)
+        return DataFrame(listed.toDF(), spark).toDF("uri")
+
+    def hidden_files(self, pattern: str, name_glob: str | None = None) -> Iterator[str]:
+        """The files at or below a glob that Spark passes over for a leading `_` or `.`.
+
+        Hidden folders, in which writers keep unfinished work, and their markers do not count.
+        """
+        name = pattern.rpartition("/")[2]
+        levels, folders = [pattern] if name.startswith(("_", ".")) else [], pattern
+        while self.matches(f"{folders}/*"):
+            levels.append(f"{folders}/[_.]*")
+            folders += "/[^_.]*"
+        wanted = self._jvm.org.apache.hadoop.fs.GlobFilter(name_glob or "*")
+        for level in levels:
+            for entry in self._fs.globStatus(self._path(level), wanted) or ():
+                if entry.isFile() and not MARKER_NAME.fullmatch(entry.getPath().getName()):
+                    yield entry.getPath().toString()
 
     def _texts(self, java_array) -> list[str]:
         # Fetching the elements one by one would take a call to the JVM for each.
@@ -144,5 +168,17 @@ class Storage:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
+        created = not self.exists(path) and self._claim(draft, self._path(path))
+        self._fs.delete(draft, False)
+        if not created:
             raise FileExistsError(path)
+
+    def _claim(self, draft, target) -> bool:
+        if self._fs.getUri().getScheme() != "file":
+            return self._fs.rename(draft, target)
+        # A POSIX rename would replace what another writer has just put there; a link cannot.
+        try:
+            os.link(*(self.absolute(path.toString()) for path in (draft, target)))
+        except FileExistsError:
+            return False
+        return True

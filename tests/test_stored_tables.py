@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,10 +13,12 @@ from shelfline.config import FLAG
 from shelfline.plans import brand_summary, catalog, upkeep
 from shelfline.plans.sql import INCREMENTAL_BRAND_SUMMARY
 from shelfline.session import collect_few, shared_dir, work_dir
-from shelfline.sinks import parquet
+from shelfline.sinks import batches, parquet
 from shelfline.sinks.batches import BatchStore, every_partition
+from shelfline.sinks.commit_log import SUMMARY_EVERY, CommitLog
 from shelfline.sources.curated import scan_folders
 from shelfline.sources.tables import staged
+from shelfline.storage import Storage, task_folder
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 SCHEMA = "part string, value int"
@@ -34,6 +37,57 @@ def test_a_key_is_published_once(spark, store):
     assert_rows(BatchStore(spark, store.root).read("t"), [("a", 1)])
 
 
+def test_a_long_history_is_read_from_a_fixed_number_of_files(spark, store, tmp_path):
+    class LocalFiles:
+        """The storage calls of a log, straight on the local disk, which is far faster."""
+
+        opened = 0
+
+        def exists(self, path):
+            return Path(path).exists()
+
+        def read_text(self, path):
+            self.opened += 1
+            return Path(path).read_text()
+
+        def create_text(self, path, text):
+            Path(path).parent.mkdir(parents=True, exist_ok=True)
+            with open(path, "x") as file:
+                file.write(text)
+
+    def entry(number):
+        added, retired = {"t": [f"batch={number}"]}, {"t": [f"batch={number - 1}"]}
+        return {"key": f"k{number}", "added": added, "retired": retired, "fields": {}}
+
+    root = str(tmp_path / "store [1]" / "_log")
+    writers = [CommitLog(LocalFiles(), root) for _ in range(2)]
+    assert all(writers[number % 2].append(entry(number)) for number in range(10_000))
+    files = LocalFiles()
+    reader = CommitLog(files, root)
+    assert reader.folders("t") == {"batch=9999"} and files.opened <= SUMMARY_EVERY + 1
+    assert not any(reader.append(entry(number)) for number in (0, 5000, 9983, 9984, 9999))
+    assert store.folders("t") == ["batch=9999"] and store.has("k17") and not store.has("k10000")
+
+
+def test_a_log_file_is_never_replaced(spark, tmp_path):
+    storage, path = Storage(spark, str(tmp_path)), f"{tmp_path}/a b/entry"
+    storage.create_text(path, "first")
+    with pytest.raises(FileExistsError):
+        storage.create_text(path, "second")
+    assert storage.read_text(path) == "first" and len(list((tmp_path / "a b").iterdir())) == 1
+
+
+def test_tidying_folds_only_crowded_partitions(spark, store, monkeypatch):
+    def total(rows):
+        return rows.groupBy("part").agg(F.sum("value").cast("int").alias("value"))
+
+    monkeypatch.setattr(batches, "MAX_LOOSE_BATCHES", 2)
+    for parts in ("ab", "ab", "a"):
+        store.commit({"t": spark.createDataFrame([(p, 1) for p in parts], SCHEMA)}, None, ["part"])
+    store.tidy("t", ["part"], total)
+    assert_rows(store.read("t"), [("a", 3), ("b", 1), ("b", 1)])
+
+
 def test_a_batch_is_invisible_until_all_its_tables_are_written(spark, store):
     rows = spark.createDataFrame([("a", 1)], SCHEMA)
     with pytest.raises(Exception, match="lost"):
@@ -90,6 +144,35 @@ def test_rows_reach_their_own_folders_and_a_repeated_task_doubles_none(
     )
 
 
+def test_a_write_that_fails_midway_shows_no_row(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 2).where(F.assert_true(F.col("id") < 99, "lost").isNull())
+    with pytest.raises(Exception, match="lost"):
+        parquet.append_to_folders(rows, str(tmp_path), F.lit("folder"))
+    assert not list(tmp_path.rglob("part-*"))
+
+
+def test_the_sessions_endpoint_and_keys_reach_the_tasks(spark):
+    # The keys and hosts are made up for the test.
+    settings = {
+        "fs.s3a.access.key": "general-key",
+        "fs.s3a.bucket.lake.access.key": "lake-key",
+        "fs.s3a.secret.key": "made-up-secret",
+        "fs.s3a.endpoint": "store.example:9000",
+        "fs.s3a.endpoint.region": "north-1",
+        "fs.s3a.path.style.access": "true",
+        "fs.s3a.connection.ssl.enabled": "false",
+    }
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    folder = task_folder(session, "s3a://lake/out/")
+    system, base = pickle.loads(pickle.dumps(folder)).open()
+    options = system.__reduce__()[1][0]
+    assert base == "lake/out" and "made-up-secret" not in repr(folder)
+    assert (options["access_key"], options["secret_key"]) == ("lake-key", "made-up-secret")
+    assert (options["scheme"], options["endpoint_override"]) == ("http", "store.example:9000")
+
+
 def test_a_folder_name_from_the_data_cannot_leave_the_output(spark, tmp_path):
     with pytest.raises(Exception, match="leads out of"):
         parquet.append_to_folders(spark.range(1), str(tmp_path / "out"), F.lit("../elsewhere"))
