@@ -5,6 +5,10 @@ A download that was cut off, a trailing comma and JSON Lines all leave good reco
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,19 +16,33 @@ from shelfline.functions.json import COMMENT, STRING, parse_records
 from shelfline.operators.columns import with_computed
 from shelfline.operators.snapshots import parse_bodies
 
-MAX_NESTING = 8
+OBJECT_START = re.compile(rf"(?:[\s,\[\]]++|{COMMENT})*+\{{", re.S | re.A)
+# Braces within strings and comments do not count.
+NEXT_BRACE = re.compile(rf"""(?:[^{{}}"'/]++|{STRING}|{COMMENT})*+([{{}}])""", re.S)
 
 
-def _object(depth: int) -> str:
-    """A pattern for balanced braces. Those within strings and comments do not count."""
-    nested = f"|{_object(depth - 1)}" if depth > 1 else ""
-    return rf"""\{{(?:[^{{}}"'/]++|{STRING}|{COMMENT}{nested})*+\}}"""
+def _objects(body: str) -> Iterator[str]:
+    end = 0
+    while opening := OBJECT_START.match(body, end):
+        depth, end = 1, opening.end()
+        while depth:
+            if not (brace := NEXT_BRACE.match(body, end)):
+                return
+            depth, end = depth + (1 if brace[1] == "{" else -1), brace.end()
+        yield body[opening.end() - 1 : end]
 
 
 def leading_objects(body: Column) -> Column:
-    """The text of each top-level object, from the start of a body up to the first damage."""
-    pattern = rf"(?s)\G(?:[\s,\[\]]++|{COMMENT})*+({_object(MAX_NESTING)})"
-    return F.regexp_extract_all(body, F.lit(pattern))
+    """The text of each top-level object, from the start of a body up to the first damage.
+
+    A pattern alone cannot count braces, so this takes a loop in Python.
+    """
+
+    def split_objects(bodies: pa.Array) -> pa.Array:
+        found = [list(_objects(text or "")) for text in bodies.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
+    return F.arrow_udf(split_objects, "array<string>")(body)
 
 
 def repair_files(files: DataFrame) -> DataFrame:

@@ -6,16 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfline.config import FIELD_ALIASES, KEPT_FIELDS, KNOWN_FIELDS
 from shelfline.functions import json
-from shelfline.functions.numbers import parse_indicator, strict_int
-from shelfline.operators.columns import applied, column, with_computed
+from shelfline.functions.numbers import parse_indicator, strict_int, without
+from shelfline.operators.columns import applied, with_computed
 
 CORRUPT = "corrupt"
 NO_NAMES = "no_names"
 EXTRA_FIELDS = "extra_fields"
-MAX_PROMOTED_FIELDS = 100
 
 
 def parse_bodies(files: DataFrame, ignore_case: bool = True, with_kinds: bool = False) -> DataFrame:
@@ -127,37 +127,19 @@ def spelled_fields(files: DataFrame) -> DataFrame:
     )
 
 
-def promote_extra_fields(records: DataFrame, limit: int = MAX_PROMOTED_FIELDS) -> DataFrame:
-    """Turns unknown fields into columns, typed as far as all of their values allow.
+def with_extra_columns(products: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """Adds the unknown fields that `schema` names as typed columns; what does not fit is null.
 
-    The `limit` most frequent ones with a plain name become columns; any others stay in the map.
+    Stored products keep all such fields as text, so that files which disagree on a field's type can
+    share a table. `file_schemas` says which fields and types a file has.
     """
-    text = F.col("text")
-    fields = records.select(F.explode(EXTRA_FIELDS).alias("name", "text"))
-    taken = [name.lower() for name in records.columns]
-    found = (
-        fields.where(F.col("name").rlike(r"\A\p{L}[\p{L}0-9_]*\z") & ~F.col("name").isin(*taken))
-        .groupBy("name")
-        .agg(
-            F.count("*").alias("uses"),
-            F.bool_and(text.isin("true", "false")).alias("boolean"),
-            F.bool_and(text.rlike(r"\A-?(0|[1-9][0-9]{0,17})\z")).alias("whole"),
-            F.bool_and(text.rlike(r"\A-?(0|[1-9][0-9]{0,17})(\.[0-9]{1,18})?\z")).alias("decimal"),
-            F.max(F.length(F.regexp_extract(text, r"\.(.*)", 1))).alias("scale"),
-        )
-        .orderBy(F.desc("uses"), "name")
-        .limit(limit)
-        .collect()
-    )
 
-    def data_type(field) -> str:
-        if field.boolean:
-            return "boolean"
-        if field.whole:
-            return "bigint"
-        return f"decimal({18 + field.scale},{field.scale})" if field.decimal else "string"
-
-    extras, names = column(EXTRA_FIELDS), [field.name for field in found]
-    promoted = {field.name: extras[field.name].cast(data_type(field)) for field in found}
-    remaining = F.map_filter(extras, lambda name, _: ~name.isin(*names)) if names else extras
-    return records.withColumns({**promoted, EXTRA_FIELDS: remaining})
+    def typed(field: T.StructField) -> Column:
+        text = F.col(EXTRA_FIELDS)[field.name.lower()]
+        if isinstance(field.dataType, (T.ArrayType, T.StructType)):
+            return F.from_json(text, field.dataType, json.PARSER_OPTIONS)
+        is_decimal = isinstance(field.dataType, T.DecimalType)
+        return (without(text, ",") if is_decimal else text).try_cast(field.dataType)
+
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return products.withColumns({field.name: typed(field) for field in fields})

@@ -20,7 +20,7 @@ from shelfline.config import (
     FeedGroup,
     groups_of,
 )
-from shelfline.functions.paths import feed_of, file_name, run_dates
+from shelfline.functions.paths import UNDATED, directory_of, feed_of, file_name, run_dates
 from shelfline.operators import snapshots
 from shelfline.operators.normalize import Tables, normalize_feeds, normalize_snapshots
 from shelfline.session import cached, collect_few
@@ -51,12 +51,11 @@ def clean_files(
     files: DataFrame,
     store: Callable[[Tables], None],
     rules: Sequence[CategoryRule] = CATEGORY_RULES,
-    unknown_as_columns: bool = False,
 ) -> CleaningReport:
     """Cleans whole files (`path`, `body`) and hands the three tables and `files` to `store`.
 
-    An unusable file is set aside in `files` and stops no other. Unknown fields reach the products
-    in the map `extra_fields`, or as columns of their own with `unknown_as_columns`.
+    An unusable file is set aside in `files` and stops no other. Unknown fields, however many,
+    reach the products as text in the map `extra_fields`; `with_extra_columns` types them.
     """
     with cached(snapshots.split_files(files)) as split:
         handled = snapshots.files_of(split)
@@ -72,8 +71,6 @@ def clean_files(
         if largest > MAX_RECORDS_PER_TASK:
             # One task must parse a JSON file, but need not also clean and write all its records.
             records = records.hint("rebalance", "source_path", "record_id")
-        if unknown_as_columns:
-            records = snapshots.promote_extra_fields(records)
         store({**normalize_snapshots(records, rules), FILES: handled})
     level = logging.WARNING if report.corrupt_files or report.nameless_files else logging.INFO
     log.log(level, "%s", report)
@@ -101,8 +98,9 @@ def clean_snapshot_files(
     # Input and output may both be the lake's root.
     files = files.where(~F.col("path").startswith(f"{CURATED_AREA}/"))
     folders = SnapshotFolders(spark, output_dir, source_dir)
-    with_feed = files.withColumn("feed", feed_of(F.col("path")))
-    return clean_files(with_feed, folders.append, rules, unknown_as_columns=True)
+    group = file_name(directory_of(F.col("path")))
+    placed = files.withColumns({"feed": feed_of(F.col("path")), "source_group": group})
+    return clean_files(placed, folders.append, rules)
 
 
 def run_daily_cleaning(
@@ -151,11 +149,13 @@ def backfill_cleaning(
     point and started again: it loses at most the batch in hand and never stores a file twice.
     """
     tables = tables or DatedTables.in_lake(spark, root)
-    files = raw.scan_snapshots(spark, root, groups)
-    dates = file_dates(unfinished_files(files, tables))
+    dates = file_dates(unfinished_files(raw.scan_snapshots(spark, root, groups), tables))
     report = CleaningReport()
     for start in range(0, len(dates), dates_per_batch):
         batch = dates[start : start + dates_per_batch]
+        first_dates = ",".join(date.partition("-")[0] for date in batch)
+        names = None if UNDATED in batch else f"*{{{first_dates}}}*"
+        files = raw.scan_snapshots(spark, root, groups, names)
         due = unfinished_files(files.where(_file_date().isin(batch)), tables, batch)
         report += clean_files(due, tables.append, rules)
     return report

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,8 @@ from shelfline.config import FeedGroup
 from shelfline.functions.json import RELAXED_SYNTAX
 from shelfline.functions.paths import directory_of
 from shelfline.operators.columns import column, present
-from shelfline.storage import Storage, escape_glob, join_path
+from shelfline.session import work_dir
+from shelfline.storage import Storage, escape_glob, join_path, task_folder
 
 CORRUPT_RECORD = "_corrupt_record"
 FILE_SCHEMA = "path string, landed_at timestamp_ntz, body string"
@@ -58,24 +61,48 @@ def scan_files(
 ) -> DataFrame:
     """Every file in or below `paths`, which are files, folders or globs under `root`.
 
-    Like everywhere in Spark, names that start with `.` or `_` are hidden.
+    That includes the files that Spark's own scans pass over: empty ones, and those whose name
+    starts with `_` or `.`. Folders with such a name hold unfinished work and stay hidden.
     """
     if not paths:
         return spark.createDataFrame([], FILE_SCHEMA)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    scan = reader.load(list(paths))
     storage = Storage(spark, root)
     absolute_root = storage.absolute(root)
-    files = _as_files(scan, absolute_root)
+    scan = _binary_scan(spark, paths, name_glob)
+    empty = _empty_files(scan, storage, absolute_root).withColumn("body", F.lit(""))
+    files = _as_files(scan, absolute_root).unionByName(empty, allowMissingColumns=True)
+    hidden = {uri for path in paths for uri in storage.hidden_files(path, name_glob)}
+    relative = sorted(storage.absolute(uri)[len(absolute_root) + 1 :] for uri in hidden)
+    if not relative:
+        return files
+    return files.unionByName(_read_in_tasks(spark, root, relative), allowMissingColumns=True)
+
+
+def _binary_scan(spark: SparkSession, paths: Sequence[str], name_glob: str | None) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return (reader.option("pathGlobFilter", name_glob) if name_glob else reader).load(list(paths))
+
+
+def _empty_files(scan: DataFrame, storage: Storage, root: str) -> DataFrame:
+    """The `path` of each file that a scan lists but gives no row for. They are failed crawls."""
+    listed = storage.input_files(scan).select(relative_path(F.col("uri"), root).alias("path"))
+    return listed.join(_as_files(scan, root).select("path"), "path", "left_anti")
 
-    # A scan passes over files of zero bytes, but they are failed crawls that must be reported.
-    listed = storage.input_files(scan)
-    empty = listed.select(relative_path(F.col("uri"), absolute_root).alias("path")).join(
-        files.select("path"), "path", "left_anti"
-    )
-    return files.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+
+def _read_in_tasks(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    folder = task_folder(spark, root)
+
+    def read_files(names: pa.Array) -> pa.Array:
+        system, base = folder.open()
+        bodies = []
+        for name in names.to_pylist():
+            with system.open_input_file(f"{base.rstrip('/')}/{name}") as file:
+                bodies.append(file.read())
+        return pa.array(bodies, pa.binary())
+
+    content = F.arrow_udf(read_files, "binary")("path")
+    names = spark.createDataFrame([(path,) for path in paths], "path string")
+    return names.withColumn("body", F.make_valid_utf8(content.cast("string")))
 
 
 def in_groups(files: DataFrame, groups: Sequence[FeedGroup]) -> DataFrame:
@@ -132,9 +159,21 @@ def scan_json_lenient(
 ) -> DataFrame:
     """Whole-file JSON in relaxed syntax through Spark's JSON reader, with `source_path` added.
 
-    Without a schema it is inferred, preferring decimals, which costs a pass and suits a few files
-    that agree in their key spellings. Unparseable text is kept for `capture_corrupt_json`.
+    Without a schema it is inferred, preferring decimals, which costs a pass. Keys that differ only
+    in case then become one column. Unparseable text, an empty file's included, is kept for
+    `capture_corrupt_json`.
     """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    records = _read_inferring(spark, paths) if schema is None else _read_json(spark, paths, schema)
+    empty = _empty_files(_binary_scan(spark, paths, None), Storage(spark, paths[0]), "").select(
+        F.concat(F.lit("/"), "path").alias("source_path"), F.lit("").alias(CORRUPT_RECORD)
+    )
+    return records.unionByName(empty, allowMissingColumns=True)
+
+
+def _read_json(
+    spark: SparkSession, paths: list[str], schema: T.StructType | str | None = None
+) -> DataFrame:
     reader = spark.read.options(
         **RELAXED_SYNTAX,
         multiLine=True,
@@ -148,9 +187,30 @@ def scan_json_lenient(
         fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
         wanted = [field for field in fields if field.name != CORRUPT_RECORD]
         reader = reader.schema(T.StructType(wanted).add(CORRUPT_RECORD, T.StringType()))
-    records = reader.json([paths] if isinstance(paths, str) else list(paths))
     path = F.concat(F.lit("/"), relative_path(F.col("_metadata.file_path"), ""))
-    return records.withColumn("source_path", path)
+    return reader.json(paths).withColumn("source_path", path)
+
+
+def _read_inferring(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Infers in a session that tells cases apart, as any other would lose all but one spelling."""
+    exact = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("fs."):
+            exact.conf.set(key, value)
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    records, spellings = _read_json(exact, paths), defaultdict(list)
+    for field in records.schema:
+        spellings[field.name.lower()].append(field)
+    if len(spellings) == len(records.columns):
+        return _read_json(spark, paths, records.drop("source_path").schema)
+
+    def merged(fields: list[T.StructField]) -> Column:
+        common = fields[0].dataType if len({f.dataType for f in fields}) == 1 else T.StringType()
+        return F.coalesce(*(column(f.name).cast(common) for f in fields)).alias(fields[0].name)
+
+    table = work_dir(spark, "records")
+    records.select(*map(merged, spellings.values())).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def capture_corrupt_json(records: DataFrame) -> tuple[DataFrame, DataFrame]:

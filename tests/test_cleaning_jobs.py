@@ -11,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.config import FLAG, KINDS, PRODUCT, FeedGroup, groups_of
+from shelfline.operators.snapshots import with_extra_columns
 from shelfline.plans import cleaning, results
 from shelfline.schemas import column_names
 from shelfline.sinks.batches import BatchStore
 from shelfline.sinks.layouts import DatedTables, SnapshotFolders
 from shelfline.sources import tables
+from shelfline.sources.curated import scan_parquet
 from tests import brute_force as plain
 from tests.compare import assert_rows
 
@@ -92,15 +94,26 @@ def test_one_file_is_appended_directly_to_the_output_directory(spark, tmp_path):
     )
     products = spark.read.parquet(f"{tmp_path}/out/*_product")
     assert "link" not in products.columns
-    shown = products.select(
-        "goodsname", "createdat", "category", "rank", "origin", "stock", "weight", "extra_fields"
-    )
-    assert_rows(
-        shown,
-        [
-            ("Gel", "2025-07-16 09:30:00", "맨즈케어", None, "KR", 3, Decimal("1.25"), {"odd key": "1"})
-        ] * 2,
-    )
+    typed = with_extra_columns(products, "Origin string, stock bigint, weight decimal(3,2)")
+    shown = typed.select("goodsname", "createdat", "category", "rank", "origin", "stock", "weight")
+    assert_rows(shown, [("Gel", "2025-07-16 09:30:00", "맨즈케어", None, "KR", 3, Decimal("1.25"))] * 2)
+    assert products.first().extra_fields["odd key"] == "1"
+
+
+def test_unknown_fields_take_one_form_whatever_else_is_cleaned(spark, tmp_path):
+    many = {f"field{number}": str(number) for number in range(300)} | {"lot": "12"}
+    root, out = str(tmp_path / "lake"), str(tmp_path / "out")
+    for name, fields in (("a", many), ("b", {"lot": "X7"})):
+        file = {f"raw_data/pb/acme/{name}_20250716.json": snapshot(name, **fields)}
+        plain.write_files(tmp_path / "lake", file)
+        cleaning.clean_snapshot_files(spark, root, out)
+    twice = scan_parquet(spark, f"{out}/preprocessed_data/pb/acme/pp_a_20250716_product")
+    assert [row.extra_fields for row in twice.collect()] == [many] * 2
+
+    daily = SnapshotFolders(spark, str(tmp_path / "daily"))
+    cleaning.run_daily_cleaning(spark, root, "pb", "20250716", GROUPS, layout=daily)
+    once = scan_parquet(spark, f"{daily.root}/preprocessed_data/pb/acme/pp_a_20250716_product")
+    assert sorted(once.dtypes) == sorted(twice.dtypes)
 
 
 def test_only_a_very_large_file_is_spread_over_tasks(spark, monkeypatch):

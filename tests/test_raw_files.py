@@ -98,6 +98,31 @@ def test_a_file_cut_anywhere_gives_back_exactly_its_whole_records(spark):
         assert plain.records_in(row.body) == plain.records_in(body)[: row.records]
 
 
+def test_deeply_nested_records_and_those_after_them_are_recovered(spark):
+    deep = '{"goodsName": "deep", "a": ' + '{"a": ' * 20 + "1" + "}" * 21
+    body = f'[{{"goodsName": "a"}}, {deep}, {{"goodsName": "b"}}, {{"goodsName": "cut'
+    files = spark.createDataFrame([("x", body)], "path string, body string")
+    assert_rows(repair_files(files).select("records_read", "records"), [(0, 3)])
+
+
+def test_hidden_names_are_read_but_markers_and_work_folders_are_not(spark, tmp_path):
+    taken = {"a/_retry_20250716.json": "[]", "a/b/.x 20250716": "{}", "_top": "", "a/plain": "1"}
+    left = {"a/_SUCCESS": "", "a/.plain.json.crc": "x", "a/_temporary/_y_20250716.json": "[]"}
+    plain.write_files(tmp_path, taken | left)
+    root = str(tmp_path)
+    assert_rows(raw.scan_files(spark, root, [root]).select("path", "body"), taken.items())
+    dated = raw.scan_files(spark, root, [root], "*20250716*")
+    assert_rows(dated.select("path", "body"), list(taken.items())[:2])
+    assert_rows(raw.scan_files(spark, root, [f"{root}/_top"]).select("path"), [("_top",)])
+
+
+def test_inference_merges_spellings_and_an_empty_file_is_corrupt(spark, tmp_path):
+    plain.write_files(tmp_path, {"good.json": '[{"ab": 1}, {"aB": 2}]', "empty.json": ""})
+    parsed, corrupt = raw.capture_corrupt_json(raw.scan_json_lenient(spark, str(tmp_path)))
+    assert_rows(parsed, [(value, f"{tmp_path}/good.json") for value in (1, 2)])
+    assert_rows(corrupt.select("source_path", raw.CORRUPT_RECORD), [(f"{tmp_path}/empty.json", "")])
+
+
 def test_damaged_files_are_recovered(spark, data_dir):
     expected = []
     for path, body in plain.bodies(data_dir).items():
@@ -150,10 +175,10 @@ def test_inferred_schemas_are_those_of_sparks_reader(spark, sample_dir, tmp_path
     for number, row in enumerate(inferred):
         path = tmp_path / f"{number}.json"
         path.write_text(samples[row.path], encoding="utf-8")
-        expected = raw.scan_json_lenient(spark, str(path)).drop("source_path").schema
+        expected = raw.scan_json_lenient(spark, str(path)).drop("source_path", raw.CORRUPT_RECORD)
         ours = T.StructType.fromDDL(row.schema)
         assert {f.name: f.dataType for f in ours} == {
-            f.name: f.dataType for f in expected
+            f.name: f.dataType for f in expected.schema
         }, row.path
 
 
