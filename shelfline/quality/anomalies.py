@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions import directory_of, file_name, parse_price, strict_timestamp
+from shelfline.operators.joins import join_back
+from shelfline.session import checkpointed
 
 # How a file name says which of its directory's lists it belongs to.
 LIST_IN_NAME = r"_(l[0-9]+)_"
 
 DELIVERY = ["feed", "list", "source_path", "landed_at"]
+# A delivery is compared with the narrowest of these that is large enough to show what is usual.
+SCOPES = ("list", "directory", "feed")
 MIN_SNAPSHOTS = 5
 # The usual limit for scores built on the median absolute deviation (Iglewicz and Hoaglin, 1993),
 # and the factor that makes this deviation comparable to a standard deviation.
@@ -50,7 +54,9 @@ def broken_snapshots(records: DataFrame) -> DataFrame:
 
     The measures are its size, its price level, and how often names, prices and times are missing.
     `score` is the largest distance of one of them from the list's median, in units of the usual
-    spread, and `reasons` names those beyond the limit. Lists with few snapshots are not judged.
+    spread, and `reasons` names those beyond the limit. A list with few deliveries is judged against
+    its directory or else its feed, as `compared_with` says; if even that has too few, `broken` is
+    null.
     """
     size = F.col("records")
 
@@ -71,31 +77,45 @@ def broken_snapshots(records: DataFrame) -> DataFrame:
         ),
     )
     shown = ["records", "price_level", "no_name", "no_price", "no_time"]
-    values = _delivery_measures(records).select(*DELIVERY, *shown, F.inline(measures))
+    peers = (F.col("list"), directory_of(F.col("source_path")), F.lit(""))
+    scopes = F.array(
+        *(F.struct(F.lit(n).alias("scope"), name.alias("peers")) for n, name in enumerate(peers))
+    )
+    values = (
+        checkpointed(_delivery_measures(records))
+        .select(*DELIVERY, *shown, F.inline(measures))
+        .select("*", F.inline(scopes))
+    )
 
-    key = ["feed", "list", "measure"]
-    medians = values.groupBy(*key).agg(F.percentile_approx("value", 0.5).alias("usual"))
-    offsets = values.join(medians, key).withColumn("offset", F.col("value") - F.col("usual"))
+    key = ["feed", "scope", "peers", "measure"]
+    medians = values.groupBy(*key).agg(
+        F.percentile_approx("value", 0.5).alias("usual"), F.count("*").alias("snapshots")
+    )
+    offset = F.col("value") - F.col("usual")
+    offsets = join_back(values, medians, key)
     spreads = offsets.groupBy(*key).agg(
-        (MAD_TO_SIGMA * F.percentile_approx(F.abs("offset"), 0.5)).alias("spread"),
-        F.count("value").alias("snapshots"),
+        (MAD_TO_SIGMA * F.percentile_approx(F.abs(offset), 0.5)).alias("spread")
     )
-    offset = F.col("offset")
     distance = F.when(F.col("only_above"), F.greatest(offset, F.lit(0.0))).otherwise(F.abs(offset))
-    score = F.when(
-        F.col("snapshots") >= MIN_SNAPSHOTS, distance / F.greatest("spread", "least_spread")
-    )
-    scored = offsets.join(spreads, key).withColumn("score", score)
+    judged = F.col("snapshots") >= MIN_SNAPSHOTS
+    score = F.when(judged, distance / F.greatest("spread", "least_spread"))
+    scored = join_back(offsets, spreads, key).withColumn("score", score)
 
     def usual(name: str) -> Column:
         return F.exp(F.max(F.when(F.col("measure") == name, F.col("usual"))))
 
     reasons = F.sort_array(F.collect_list(F.when(F.col("score") > SCORE_LIMIT, F.col("measure"))))
-    return scored.groupBy(*DELIVERY).agg(
-        *(F.max(name).alias(name) for name in shown),
-        F.round(usual("size")).cast("bigint").alias("usual_records"),
-        usual("price_level").alias("usual_price_level"),
-        F.max("score").alias("score"),
-        F.coalesce(F.max("score") > SCORE_LIMIT, F.lit(False)).alias("broken"),
-        F.array_join(reasons, ",").alias("reasons"),
+    verdicts = scored.groupBy(*DELIVERY, "scope").agg(
+        F.struct(
+            *(F.max(name).alias(name) for name in shown),
+            F.round(usual("size")).cast("bigint").alias("usual_records"),
+            usual("price_level").alias("usual_price_level"),
+            F.max("score").alias("score"),
+            (F.max("score") > SCORE_LIMIT).alias("broken"),
+            F.array_join(reasons, ",").alias("reasons"),
+            F.when(F.max(judged), F.lit(list(SCOPES))[F.col("scope")]).alias("compared_with"),
+        ).alias("verdict")
     )
+    narrowest = F.struct(F.col("verdict.compared_with").isNull(), "scope")
+    chosen = verdicts.groupBy(*DELIVERY).agg(F.min_by("verdict", narrowest).alias("verdict"))
+    return chosen.select(*DELIVERY, "verdict.*")

@@ -233,16 +233,22 @@ def test_planted_crawler_faults_are_found_and_nothing_else(spark):
         row for day in range(20) for row in snapshot(f"d/rank_l1_{day}.json", 60, faults.get(day))
     ]
     rows += [row for day in range(20) for row in snapshot(f"d/rank_l2_{day}.json", 200)]
-    rows += [*snapshot("new/a.json", 90), *snapshot("new/b.json", 90, "size")]
+    rows += [*snapshot("new/a.json", 90), *snapshot("new/b.json", 90, "no_price")]
+    rows += snapshot("d/rank_l3_0.json", 90)
+    rows += [("pb", *row[1:]) for day in range(3) for row in snapshot(f"brand/{day}.json", 9)]
     schema = (
         "feed string, source_path string, landed_at timestamp_ntz, goodsname string, "
         "saleprice string, createdat string"
     )
-    scored = broken_snapshots(spark.createDataFrame(rows, schema))
-    assert scored.count() == 42
+    scored = broken_snapshots(spark.createDataFrame(rows, schema)).cache()
+    assert_rows(
+        scored.groupBy("compared_with", F.col("broken").isNull()).count(),
+        [("list", False, 40), ("directory", False, 1), ("feed", False, 2), (None, True, 3)],
+    )
     assert_rows(
         scored.where("broken").select("source_path", "reasons"),
-        [(f"d/rank_l1_{day}.json", fault) for day, fault in faults.items()],
+        [(f"d/rank_l1_{day}.json", fault) for day, fault in faults.items()]
+        + [("new/b.json", "no_price")],
     )
 
 
