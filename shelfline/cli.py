@@ -17,6 +17,7 @@ from shelfline.models import queries as models
 from shelfline.operators import previews
 from shelfline.operators import queries as steps
 from shelfline.plans import cleaning, loading
+from shelfline.plans.rejections import reload_rejected
 from shelfline.quality import queries as audits
 from shelfline.schemas import COLUMNS, WarehouseTable, scratch_tables
 from shelfline.session import build_session
@@ -70,7 +71,7 @@ def _rules(spark: SparkSession, args: argparse.Namespace) -> Sequence[CategoryRu
 
 def _layout(spark: SparkSession, args: argparse.Namespace) -> Layout:
     if args.layout == "folders":
-        return SnapshotFolders(spark, args.root, mixed_types=getattr(args, "mixed_types", False))
+        return SnapshotFolders(spark, args.root)
     return DatedTables.in_lake(spark, args.root)
 
 
@@ -133,8 +134,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> object:
         raise SystemExit("the folder's name does not end in its kind, so give --kind")
     table = WarehouseTable(args.table, kind, COLUMNS[kind])
     table = next((t for t in scratch_tables() if args.scratch and t.name == args.table), table)
-    for source, target in args.rename:
-        table = table.with_column(source, name=target, loaded_from=source)
+    table = table.renamed(dict(args.rename))
     journal = BatchStore(spark, args.journal)
     return _describe(
         {table: loading.load_folder(spark, args.folder, table, _warehouse(spark, args), journal)}
@@ -144,7 +144,16 @@ def load(spark: SparkSession, args: argparse.Namespace) -> object:
 def load_day(spark: SparkSession, args: argparse.Namespace) -> object:
     """Load what one feed has stored for one date into its three tables."""
     job = (spark, args.root, args.feed, args.date, _groups(spark, args), _warehouse(spark, args))
-    return _describe(loading.run_daily_load(*job, _layout(spark, args), args.load_id))
+    options = (_layout(spark, args), args.load_id, dict(args.rename))
+    return _describe(loading.run_daily_load(*job, *options))
+
+
+def reload(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Widen the columns that kept rows out of the feeds' tables, and load those rows."""
+    warehouse, journal = _warehouse(spark, args), BatchStore(spark, args.journal)
+    for table in warehouse_tables(warehouse, args.feeds):
+        reload_rejected(table, warehouse, journal)
+    return "all rejected rows are loaded"
 
 
 def run_day(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -165,7 +174,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    names = ("rules", "lake", "day", "feed", "warehouse", "once")
+    names = ("rules", "lake", "day", "feed", "warehouse", "once", "names")
     shared = {name: argparse.ArgumentParser(add_help=False) for name in names}
     add = {name: options.add_argument for name, options in shared.items()}
     add["rules"]("--settings", help="folder with the tables feed_groups and category_rules")
@@ -179,6 +188,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     add["warehouse"]("--jdbc-option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
     add["warehouse"]("--location", help="where new catalog tables keep their files")
     add["once"]("--load-id", help="runs with one id load a feed and date only once")
+    add["names"]("--rename", type=_pair, action="append", default=[], metavar="COLUMN=NAME_THERE")
     return shared
 
 
@@ -211,15 +221,16 @@ def build_parser() -> argparse.ArgumentParser:
     add("--feeds", nargs="+", default=list(FEED_FOLDERS))
     add("--scratch", action="store_true")
     add("--reset", action="store_true", help="drop existing tables first")
-    add = command(load, "warehouse")
+    add = command(load, "warehouse", "names")
     add("folder")
     add("table")
     add("--journal", required=True, help="folder that keeps the rejected rows")
     add("--kind", choices=KINDS)
     add("--scratch", action="store_true", help="the table is one of the scratch schema's")
-    add("--rename", type=_pair, action="append", default=[], metavar="COLUMN=NAME_IN_TABLE")
-    add = command(load_day, "lake", "rules", "day", "feed", "warehouse", "once")
-    add("--mixed-types", action="store_true", help="the folders differ in their column types")
+    command(load_day, "lake", "rules", "day", "feed", "warehouse", "once", "names")
+    add = command(reload, "warehouse")
+    add("journal", help="folder that keeps the rejected rows, such as <root>/load_journal")
+    add("--feeds", nargs="+", default=list(FEED_FOLDERS))
     command(run_day, "lake", "rules", "day", "warehouse", "once")
     add = command(report)
     add("name", choices=sorted(available_reports()), metavar="NAME", help="one of: %(choices)s")

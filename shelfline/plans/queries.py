@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from shelfline.config import FLAG, PRODUCT, REVIEW, feeds_of
 from shelfline.functions.times import local_time
-from shelfline.operators.normalize import normalize_feeds, stack_kinds
+from shelfline.operators.normalize import normalize_feeds, stack_kinds, union_all
 from shelfline.operators.repair import repair_files
 from shelfline.plans import brand_summary, catalog, cleaning, loading, results, upkeep
+from shelfline.plans.rejections import reload_rejected
 from shelfline.quality.reconcile import reconcile
-from shelfline.schemas import column_names, feed_table
+from shelfline.schemas import WarehouseTable, column_names
 from shelfline.session import new_id, run_together, work_dir
 from shelfline.sinks.batches import BatchStore
 from shelfline.sinks.jdbc import trial_database
@@ -108,18 +109,10 @@ def recover_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_product_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads all staged products into their feeds' warehouse tables and reads them back."""
-    folder = tables.table_path(data_dir, tables.STAGED_TABLES[PRODUCT])
-    feeds = sorted({*loading.feeds_in(tables.staged(spark, data_dir)), *tables.LISTING_TABLES})
+    products, feeds = tables.staged(spark, data_dir), list(tables.LISTING_TABLES)
     warehouse, journal = fresh_warehouse(spark), fresh_store(spark, "journal")
-    targets = create_tables(warehouse, [feed_table(feed, PRODUCT) for feed in feeds])
-    loads = (
-        partial(
-            loading.load_folder, spark, folder, table, warehouse, journal, F.col("feed") == feed
-        )
-        for feed, table in zip(feeds, targets)
-    )
-    run_together(spark, loads)
-    return results.loaded_rows(warehouse, targets)
+    loaded = loading.load_feeds(products, PRODUCT, warehouse, journal, feeds=feeds)
+    return results.loaded_rows(warehouse, loaded)
 
 
 def _staged_by_table(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> loading.Loads:
@@ -151,6 +144,27 @@ def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(staged, warehouse)
 
 
+def widen_and_reload_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads all staged rows, widens the columns that kept some out, and loads those rows too.
+
+    Returns each text column's width before and after, and its table's rows before and after.
+    """
+    warehouse, journal = fresh_warehouse(spark, track_loads=True), fresh_store(spark, "journal")
+    loads = (
+        partial(loading.load_feeds, rows, kind, warehouse, journal)
+        for kind, rows in tables.staged_tables(spark, data_dir).items()
+    )
+
+    def repair(table: WarehouseTable) -> DataFrame:
+        first_rows = warehouse.read(table).count()
+        widened = reload_rejected(table, warehouse, journal)
+        return results.width_changes(warehouse, table, widened, first_rows)
+
+    loaded = [table for rejections in run_together(spark, loads) for table in rejections]
+    none = spark.createDataFrame([], results.WIDTH_CHANGES_SCHEMA)
+    return union_all([none, *run_together(spark, (partial(repair, table) for table in loaded))])
+
+
 def load_cleaned_day(spark: SparkSession, data_dir: str, run_date: str = "20250707") -> DataFrame:
     """Cleans and stores all raw records, then runs each feed's daily load for one date."""
     root, groups = work_dir(spark, "lake"), tables.feed_groups(spark, data_dir)

@@ -15,6 +15,10 @@ from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.curated import scan_folders
 
 ROW_COUNTS = {PRODUCT: "product_rows", FLAG: "flag_rows", REVIEW: "review_rows"}
+WIDTH_CHANGES_SCHEMA = (
+    "table_name string, column_name string, old_width int, new_width int, max_bytes int, "
+    "first_rows bigint, row_count bigint"
+)
 
 
 def rows_per_kind(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -90,3 +94,26 @@ def table_columns(warehouse: Warehouse, tables: Iterable[WarehouseTable]) -> Dat
         )
 
     return union_all(map(describe, tables))
+
+
+def width_changes(
+    warehouse: Warehouse, before: WarehouseTable, after: WarehouseTable, first_rows: int
+) -> DataFrame:
+    """One row per column of crawled text: its widths, its longest value, and the table's rows."""
+    columns = [
+        F.struct(
+            F.lit(new.name).alias("column_name"),
+            F.lit(old.width).alias("old_width"),
+            F.lit(new.width).alias("new_width"),
+            F.max(F.octet_length(new.name)).alias("max_bytes"),
+        )
+        for old, new in zip(before.columns, after.columns)
+        if new.width and new.name != "capacity"
+    ]
+    measures = (F.array(*columns).alias("columns"), F.count("*").alias("row_count"))
+    return warehouse.read(after).agg(*measures).select(
+        F.lit(after.name).alias("table_name"),
+        F.inline("columns"),
+        F.lit(first_rows).cast("bigint").alias("first_rows"),
+        "row_count",
+    )

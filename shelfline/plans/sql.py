@@ -152,3 +152,13 @@ SELECT feed, coalesce(trim(brandname, ' '), '') AS brand, day, count(*) AS row_c
     min(saleprice) FILTER (saleprice > 0) AS min_price,
         max(saleprice) FILTER (saleprice > 0) AS max_price
 FROM {x.dated("staged_products")} GROUP BY ALL"""
+
+WIDEN_AND_RELOAD_REJECTED = " UNION ALL ".join(
+    f"""SELECT feed || '_{kind}_table' AS table_name, '{name}' AS column_name, {width} AS old_width,
+        greatest(max(strlen({name})), {width})::INTEGER AS new_width,
+        max(strlen({name}))::INTEGER AS max_bytes, count(*) FILTER ({x.fits(kind)}) AS first_rows,
+        count(*) AS row_count
+    FROM {table} GROUP BY feed"""
+    for kind, table in x.STAGED.items()
+    for name, width in x.WIDTHS[kind].items()
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from shelfline.config import FLAG, KINDS, PRODUCT, REVIEW, STAR_SHARE_FIELDS
@@ -55,6 +56,13 @@ class WarehouseTable:
         )
         return replace(self, columns=columns)
 
+    def renamed(self, names: Mapping[str, str]) -> WarehouseTable:
+        """The same table with the new names for those of its columns that `names` lists."""
+        table = self
+        for source, target in names.items():
+            table = table.with_column(source, name=target, loaded_from=source)
+        return table
+
 
 # Columns of the three warehouse tables, in table order.
 COLUMNS = {
@@ -104,6 +112,5 @@ def feed_table(feed: str, kind: str) -> WarehouseTable:
 def scratch_tables() -> list[WarehouseTable]:
     """The unprefixed tables for trial loads, with a narrower detail and an older column name."""
     product, *children = (WarehouseTable(f"{kind}_table", kind, COLUMNS[kind]) for kind in KINDS)
-    product = product.with_column("detail", width=200)
-    product = product.with_column("ingredients", name="ingredient", loaded_from="ingredients")
+    product = product.with_column("detail", width=200).renamed({"ingredients": "ingredient"})
     return [product, *children]

@@ -14,7 +14,7 @@ from shelfline.sinks.warehouse import checked_name
 
 # Connection properties that are meant for Spark's JDBC source and not for the database.
 SPARK_OPTIONS = ("driver", "batchsize", "numpartitions", "isolationlevel", "fetchsize")
-DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000"}
+DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": "16"}
 
 # The codes of java.sql.Types, and how the warehouse tables spell them.
 SQL_TYPES = {
@@ -33,8 +33,8 @@ LOAD_LOG = WarehouseTable(
 def sink_jdbc_append(rows: DataFrame, url: str, table: str, properties: Mapping[str, str]) -> None:
     """Appends rows by column name, in batches, with one connection and transaction per task.
 
-    Set `numPartitions` to bound the connections. A task that is retried after its transaction went
-    through inserts its rows again; `JdbcWarehouse` guards against that.
+    `numPartitions`, by default 16, bounds the connections. A task that is retried after its
+    transaction went through inserts its rows again; `JdbcWarehouse` guards against that.
     """
     rows.write.jdbc(url, table, "append", {**DEFAULT_OPTIONS, **properties})
 
@@ -96,6 +96,14 @@ class JdbcWarehouse:
                 if database.has_table(self.schema, staging_name):
                     database.execute(f"DROP TABLE {staging}")
 
+    def widen(self, table: WarehouseTable, widths: Mapping[str, int]) -> None:
+        with self._database() as database:
+            for column, width in widths.items():
+                database.execute(
+                    f"ALTER TABLE {database.quote(self.schema, table.name)} "
+                    f"ALTER COLUMN {database.quote(column)} SET DATA TYPE VARCHAR({width:d})"
+                )
+
     def read(self, table: WarehouseTable, slices: int = 8) -> DataFrame:
         """The table's rows, fetched over `slices` connections that split it by capture second."""
         with self._database() as database:

@@ -128,16 +128,13 @@ class SnapshotFolders:
 
     Use it where other programs expect these folders. Rows from the raw directory `source_dir` are
     stored directly under `root`. The three appends are separate, so a stop can fall between them.
-    Set `mixed_types` to read folders from a writer whose column types differ from file to file.
+    Folders from other writers, whose column types differ from file to file, can be read too.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, source_dir: str = "", mixed_types: bool = False
-    ):
+    def __init__(self, spark: SparkSession, root: str, source_dir: str = ""):
         self.spark = spark
         self.root = root
         self.source_dir = source_dir
-        self.mixed_types = mixed_types
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         run_together(self.spark, (partial(self._append, t, rows) for t, rows in tables.items()))
@@ -145,9 +142,7 @@ class SnapshotFolders:
     def read_day(
         self, kind: str, groups: Sequence[FeedGroup], run_date: str | dt.date
     ) -> DataFrame:
-        return scan_curated_for_date(
-            self.spark, self.root, groups, kind, run_date, self.mixed_types
-        )
+        return scan_curated_for_date(self.spark, self.root, groups, kind, run_date)
 
     def _append(self, table: str, rows: DataFrame) -> None:
         if table == FILES:

@@ -8,15 +8,19 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.config import INDICATOR_FIELDS, FeedGroup
+from shelfline.functions.numbers import parse_indicator, plain_decimal
 from shelfline.functions.paths import directory_of
+from shelfline.operators.columns import column_types
 from shelfline.schemas import COLUMNS
 from shelfline.sources.raw import compact_run_date, relative_path
-from shelfline.storage import Storage, TaskFolder, escape_glob, join_path
+from shelfline.storage import Storage, TaskFolder, escape_glob, join_path, task_folder
 
 
 def stored_schema(kind: str) -> T.StructType:
@@ -31,17 +35,21 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(path)
 
 
+def scan_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Like `scan_parquet`, but also takes files that disagree on the type of a kind's column."""
+    if _merged_types(spark.read, [path]) is not None:
+        return scan_parquet(spark, path)
+    scan = spark.read.schema(stored_schema(kind)).parquet(path)
+    return _read_converting(scan, path).drop("uri")
+
+
 def scan_folders(
-    spark: SparkSession,
-    root: str,
-    patterns: Sequence[str],
-    schema: T.StructType | str,
-    mixed_types: bool = False,
+    spark: SparkSession, root: str, patterns: Sequence[str], schema: T.StructType | str
 ) -> DataFrame:
     """The rows of the folders that match globs below `root`, with their relative `folder`.
 
-    A column that a folder lacks is null. Giving the schema spares reading every file's footer.
-    `mixed_types` is slower, but also takes folders that hold a column in some other type.
+    A column that a folder lacks is null. If some file holds a column in another type than `schema`
+    says, each file is read in its own types and converted, which is slower.
     """
     storage = Storage(spark, root)
     globs = [join_path(escape_glob(root), pattern) for pattern in patterns]
@@ -49,33 +57,64 @@ def scan_folders(
     if not matching:
         return spark.createDataFrame([], schema).withColumn("folder", F.lit(None).cast("string"))
     scan = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*matching)
-    if mixed_types:
-        rows = _read_converting(storage.input_files(scan), scan.schema)
-    else:
+    found = _merged_types(spark.read.option("recursiveFileLookup", True), matching)
+    wanted = column_types(scan).items()
+    if found is not None and all(found.get(name, kind) == kind for name, kind in wanted):
         rows = scan.withColumn("uri", F.col("_metadata.file_path"))
+    else:
+        rows = _read_converting(scan, root)
     folder = directory_of(relative_path(F.col("uri"), storage.absolute(root)))
     return rows.withColumn("folder", folder).drop("uri")
 
 
-def _read_converting(files: DataFrame, schema: T.StructType) -> DataFrame:
-    """Reads each file's columns as text and converts them; what does not convert is null.
+def _merged_types(reader: DataFrameReader, paths: Sequence[str]) -> dict[str, T.DataType] | None:
+    """The column types in the files' footers, or None if they disagree."""
+    try:
+        return column_types(reader.option("mergeSchema", True).parquet(*paths))
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" in str(error):
+            return None
+        if "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return {}
+        raise
+
 
-    Spark's reader needs one type per column across all files of a scan, so the tasks use Arrow.
+def _read_converting(scan: DataFrame, root: str) -> DataFrame:
+    """The scan's files, each read in its own types and converted; what does not convert is null.
+
+    Spark's reader needs one type per column across all files, so the tasks use Arrow. A column of
+    doubles comes back as the warehouse spells it, so that text in its place can stay as it is.
     """
-    names = schema.names
+    spark, names = scan.sparkSession, scan.columns
+    doubles = [field.name for field in scan.schema if isinstance(field.dataType, T.DoubleType)]
+    columns = [*names, *(f"{name}_number" for name in doubles), "uri"]
+    options = task_folder(spark, root).s3_options
+
+    def as_texts(rows: pa.RecordBatch, uri: str) -> pa.RecordBatch:
+        found = dict(zip(map(str.lower, rows.schema.names), rows.columns))
+        for name in doubles:
+            if name.lower() in found and not pa.types.is_string(found[name.lower()].type):
+                found[f"{name}_number".lower()] = found.pop(name.lower())
+        found["uri"], absent = pa.repeat(uri, len(rows)), pa.nulls(len(rows))
+        texts = [found.get(name.lower(), absent).cast(pa.string()) for name in columns]
+        return pa.record_batch(texts, columns)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            system, path = TaskFolder(unquote(uri)).open()
+            system, path = TaskFolder(unquote(uri), options).open()
             with pq.ParquetFile(path, filesystem=system) as file:
-                for rows in file.iter_batches():
-                    found = dict(zip(map(str.lower, rows.schema.names), rows.columns))
-                    absent = pa.nulls(rows.num_rows)
-                    texts = [found.get(name.lower(), absent).cast(pa.string()) for name in names]
-                    yield pa.record_batch([*texts, pa.repeat(uri, rows.num_rows)], [*names, "uri"])
+                yield from (as_texts(rows, uri) for rows in file.iter_batches())
+
+    def converted(field: T.StructField) -> Column:
+        if field.name in doubles:
+            return F.coalesce(field.name, plain_decimal(F.col(f"{field.name}_number")))
+        if field.name in INDICATOR_FIELDS:
+            return parse_indicator(F.col(field.name)).cast(field.dataType)
+        return F.col(field.name).try_cast(field.dataType)
 
-    texts = files.mapInArrow(read, ", ".join(f"`{name}` string" for name in (*names, "uri")))
-    return texts.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in schema})
+    files = Storage(spark, root).input_files(scan)
+    texts = files.mapInArrow(read, ", ".join(f"`{name}` string" for name in columns))
+    return texts.select(*(converted(field).alias(field.name) for field in scan.schema), "uri")
 
 
 def scan_curated_for_date(
@@ -84,10 +123,9 @@ def scan_curated_for_date(
     groups: Sequence[FeedGroup],
     kind: str,
     run_date: str | dt.date,
-    mixed_types: bool = False,
 ) -> DataFrame:
     """The rows of the groups' folders whose name contains the run date and ends in `_<kind>`."""
     name = f"*{compact_run_date(run_date)}*_{kind}"
     directories = sorted({escape_glob(group.curated_directory) for group in groups})
     patterns = [join_path(directory, name) for directory in directories]
-    return scan_folders(spark, root, patterns, stored_schema(kind), mixed_types)
+    return scan_folders(spark, root, patterns, stored_schema(kind))

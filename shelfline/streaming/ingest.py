@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfline.config import CATEGORY_RULES, CategoryRule, FeedGroup, feeds_of
 from shelfline.functions.paths import file_name, run_dates
 from shelfline.plans.cleaning import clean_files, file_dates, unfinished_files
-from shelfline.plans.loading import by_feed, load_tables
+from shelfline.plans.loading import load_feeds
 from shelfline.schemas import feed_table
 from shelfline.session import cached
 from shelfline.sinks.batches import BatchStore, partitions_of
@@ -58,8 +58,7 @@ def start_loading(
     create_tables(warehouse, [feed_table(feed, kind) for feed in feeds])
 
     def load(batch: DataFrame, key: str) -> None:
-        with cached(batch):
-            load_tables(by_feed(batch, kind, feeds), warehouse, journal, key)
+        load_feeds(batch, kind, warehouse, journal, key, feeds)
 
     return start_batches(staged.where(listed_in(groups)), journal, load, interval)
 
