@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.analytics.facts import flag_rows, priced_rows
+from shelfline.operators.joins import join_back
 from shelfline.operators.sequences import dated, with_previous
 from shelfline.session import cached
-from shelfline.sinks.batches import BatchStore, every_partition, partitions_of
+from shelfline.sinks.batches import BatchStore, partitions_of
 from shelfline.streaming.runner import start_batches
 
 PRODUCT_KEY = ["feed", "goodsname"]
@@ -20,7 +21,7 @@ LATEST = "latest"
 PRICE_DROPS = "price_drops"
 OBSERVATION_SCHEMA = (
     "feed string, goodsname string, createdat timestamp_ntz, previous_at timestamp_ntz, "
-    "previous_price int, saleprice int, day date"
+    "previous_price int, saleprice int, day date, sign int"
 )
 
 SIGHTINGS = "sightings"
@@ -40,44 +41,58 @@ def start_price_drops(
 ) -> StreamingQuery:
     """Keeps an alert for each observation at least `percent` cheaper than the one before it.
 
-    A late row takes its place in time and can overturn alerts, so a batch recomputes the days from
-    its earliest one on. It needs nothing older: each stored observation names its predecessor, and
-    `latest` holds every product's last one.
+    A late row takes its place in time and can overturn alerts, so a batch recomputes its own
+    products from its earliest day on. It needs nothing older: each stored observation names its
+    predecessor, and `latest` has every product's last one. Only differences are written, as rows
+    with a `sign`: 1 for a new row and -1 for one that no longer holds.
     """
+    price, before = (F.col(name).cast("bigint") for name in ("saleprice", "previous_price"))
+    is_drop = price * 100 <= before * (100 - percent)
 
     def update(batch: DataFrame, key: str) -> None:
         with cached(_lowest_prices(batch)) as arrived:
             since = arrived.agg(F.min("createdat").cast("date")).first()[0]
             if since is None:
                 return
+            newest = _last_points(arrived)
+
+            def of_batch(rows: DataFrame) -> DataFrame:
+                return join_back(rows, newest.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
 
             def recent(partition) -> bool:
                 return partition["day"] >= since.isoformat()
 
-            stored = store.read(OBSERVATIONS, recent, OBSERVATION_SCHEMA)
+            stored = _net(of_batch(store.read(OBSERVATIONS, recent, OBSERVATION_SCHEMA)))
             predecessors = stored.where(F.col("previous_at").isNotNull()).select(
                 *PRODUCT_KEY, "previous_at", "previous_price"
             )
-            latest = store.read(LATEST, schema=arrived.schema)
+            latest = of_batch(store.read(LATEST, schema=arrived.schema))
             points = stored.select(*POINT).union(predecessors).union(latest).union(arrived)
-            with cached(_timeline(_lowest_prices(points))) as timeline:
-                observations = timeline.where(F.col("day") >= since)
-                price, before = (F.col(c).cast("bigint") for c in ("saleprice", "previous_price"))
-                last = timeline.groupBy(*PRODUCT_KEY).agg(
-                    F.max("createdat").alias("createdat"),
-                    F.max_by("saleprice", "createdat").alias("saleprice"),
-                )
-                tables = {
-                    OBSERVATIONS: observations,
-                    PRICE_DROPS: observations.where(price * 100 <= before * (100 - percent)),
-                    LATEST: last,
-                }
-                replace = {OBSERVATIONS: recent, PRICE_DROPS: recent, LATEST: every_partition}
-                store.commit(tables, key, ["day"], replace)
+            current = _timeline(_lowest_prices(points)).where(F.col("day") >= since)
+            signed = current.withColumn("sign", F.lit(1))
+            with cached(_net(signed.unionByName(stored.withColumn("sign", F.lit(-1))))) as changes:
+                tables = {OBSERVATIONS: changes, PRICE_DROPS: changes.where(is_drop)}
+                store.commit({**tables, LATEST: newest}, key, ["day"])
+        store.tidy(LATEST, fold=_last_points)
+        for table in (OBSERVATIONS, PRICE_DROPS):
+            store.tidy(table, ["day"], _net)
 
     return start_batches(priced_rows(products).select(*POINT), store, update, interval)
 
 
+def _last_points(points: DataFrame) -> DataFrame:
+    last = F.max(F.struct("createdat", (-F.col("saleprice")).alias("minus_price"))).alias("last")
+    lasts = points.groupBy(*PRODUCT_KEY).agg(last)
+    price = (-F.col("last.minus_price")).alias("saleprice")
+    return lasts.select(*PRODUCT_KEY, "last.createdat", price)
+
+
+def _net(signed: DataFrame) -> DataFrame:
+    """The rows that are left when those of opposite `sign` have cancelled out."""
+    total = F.sum("sign").cast("int").alias("sign")
+    return signed.groupBy(signed.drop("sign").columns).agg(total).where(F.col("sign") != 0)
+
+
 def _timeline(points: DataFrame) -> DataFrame:
     linked = with_previous(points, PRODUCT_KEY, "createdat", F.struct("createdat", "saleprice"))
     return linked.select(
@@ -90,7 +105,7 @@ def _timeline(points: DataFrame) -> DataFrame:
 
 
 def price_drops(store: BatchStore) -> DataFrame:
-    return store.read(PRICE_DROPS, schema=OBSERVATION_SCHEMA).drop("day")
+    return _net(store.read(PRICE_DROPS, schema=OBSERVATION_SCHEMA)).drop("day", "sign")
 
 
 def start_promoted_soldouts(

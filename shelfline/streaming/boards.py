@@ -19,8 +19,6 @@ HOURLY_VOLUME_SCHEMA = (
     "last_landed timestamp_ntz"
 )
 RANK_BOARD = "rank_board"
-# The board is partitioned by a hash of the category, so a batch rewrites only those that it names.
-BOARD_BUCKETS = 256
 RANK_BOARD_SCHEMA = (
     "source_group string, goodsname string, last_seen timestamp_ntz, rank int, saleprice int, "
     "best_rank int, best_at timestamp_ntz"
@@ -72,14 +70,17 @@ def _best_and_latest(entries: DataFrame) -> DataFrame:
         F.min(newest_first).alias("latest"), F.min(F.struct("best_rank", "best_at")).alias("best")
     )
     current = ("latest.last_seen", "latest.rank", "latest.saleprice")
-    bucket = F.pmod(F.xxhash64("source_group"), F.lit(BOARD_BUCKETS)).alias("bucket")
-    return board.select("source_group", "goodsname", *current, "best.*", bucket)
+    return board.select("source_group", "goodsname", *current, "best.*")
 
 
 def start_rank_board(
     products: DataFrame, store: BatchStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Keeps every product's latest and best rank per category. Late rows cannot set it back."""
+    """Keeps every product's latest and best rank per category. Late rows cannot set it back.
+
+    A batch appends one entry for each of its own products and reads nothing. `rank_board` merges
+    the entries of a product, and every few batches they are merged for good.
+    """
     entries = ranked_rows(products).select(
         "source_group",
         "goodsname",
@@ -90,14 +91,12 @@ def start_rank_board(
         F.col("createdat").alias("best_at"),
     )
 
-    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return _best_and_latest(stored.unionByName(changed))
-
-    def update(batch: DataFrame, key: str) -> None:
-        store.merge(RANK_BOARD, _best_and_latest(batch), "bucket", upsert, key)
+    def upsert(batch: DataFrame, key: str) -> None:
+        store.commit({RANK_BOARD: _best_and_latest(batch)}, key)
+        store.tidy(RANK_BOARD, fold=_best_and_latest)
 
-    return start_batches(entries, store, update, interval)
+    return start_batches(entries, store, upsert, interval)
 
 
 def rank_board(store: BatchStore) -> DataFrame:
-    return store.read(RANK_BOARD, schema=RANK_BOARD_SCHEMA).drop("bucket")
+    return _best_and_latest(store.read(RANK_BOARD, schema=RANK_BOARD_SCHEMA))

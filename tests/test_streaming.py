@@ -13,6 +13,7 @@ from shelfline.config import FLAG, PRODUCT, FeedGroup
 from shelfline.plans import results
 from shelfline.schemas import feed_table
 from shelfline.session import new_id
+from shelfline.sinks import batches
 from shelfline.sinks.batches import BatchStore
 from shelfline.sinks.layouts import DatedTables
 from shelfline.sinks.warehouse import CatalogWarehouse
@@ -242,6 +243,43 @@ def test_a_late_row_overturns_an_alert_without_rewriting_older_days(spark, tmp_p
     assert_rows(deliver(("a", 15, 0)), [("b", 10, 11), ("b", 11, 25)])
 
 
+def test_a_row_that_is_a_year_late_writes_no_other_product(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_LOOSE_BATCHES", 2)
+    schema = (
+        "feed string, source_group string, goodsname string, createdat string, rank int, "
+        "saleprice int"
+    )
+    folder = str(tmp_path / "input")
+    board, drops = (BatchStore(spark, str(tmp_path / name)) for name in ("board", "drops"))
+    stored = [(board, boards.RANK_BOARD), (drops, alerts.OBSERVATIONS), (drops, alerts.LATEST)]
+
+    def deliver(*points) -> set[str]:
+        """The products for which the batch wrote rows."""
+        before = [{folder.split("/")[0] for folder in s.folders(table)} for s, table in stored]
+        rows = [("rank", "food", name, f"{day} 12:00:00", *rest) for name, day, *rest in points]
+        spark.createDataFrame(rows, schema).write.parquet(folder, "append")
+        stream = spark.readStream.schema(schema).parquet(folder)
+        boards.start_rank_board(stream, board).awaitTermination()
+        alerts.start_price_drops(stream, drops).awaitTermination()
+        return {
+            row.goodsname
+            for (store, table), old in zip(stored, before)
+            for row in store.read(table, lambda part: f"batch={part['batch']}" not in old).collect()
+        }
+
+    assert deliver(("a", "2025-06-01", 5, 70), ("b", "2025-06-02", 6, 50)) == {"a", "b"}
+    assert deliver(("a", "2024-06-01", 1, 100)) == {"a"}
+    assert_rows(alerts.price_drops(drops).select("previous_price", "saleprice"), [(100, 70)])
+
+    # The third batch sets off the compaction, which must change no answer.
+    deliver(("a", "2025-01-01", 9, 80), ("b", "2025-06-03", 2, 40))
+    assert len(board.folders(boards.RANK_BOARD)) == len(drops.folders(alerts.LATEST)) == 1
+    assert_rows(boards.rank_board(board).select("rank", "best_rank"), [(5, 1), (2, 2)])
+    assert_rows(
+        alerts.price_drops(drops).select("previous_price", "saleprice"), [(100, 80), (50, 40)]
+    )
+
+
 def test_promoted_soldouts_match_whichever_side_comes_first(spark, odd_dir, tmp_path, store):
     inputs = [tables.staged(spark, odd_dir, kind) for kind in (PRODUCT, FLAG)]
     deliver_scrambled(
