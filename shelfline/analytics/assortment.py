@@ -29,7 +29,7 @@ def listing_changes(products: DataFrame) -> DataFrame:
     )
     history = Window.partitionBy(*LISTED_PRODUCT).orderBy("day")
     day, before, after, price = (F.col(c) for c in ("day", "day_before", "day_after", "price"))
-    neighbours = prices.join(calendar, ["source_group", "day"]).withColumns(
+    neighbours = join_back(prices, calendar, ["source_group", "day"]).withColumns(
         {
             "was_there": F.lag("day").over(history).eqNullSafe(before),
             "stays": F.lead("day").over(history).eqNullSafe(after),

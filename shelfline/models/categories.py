@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.analytics.facts import formulas
 from shelfline.config import BRAND_FEED, RANK_FEED
+from shelfline.operators.joins import join_back
 from shelfline.session import checkpointed
 
 SMOOTHING = 1.0
@@ -70,8 +71,7 @@ def classify(training: DataFrame, unlabelled: DataFrame) -> DataFrame:
     )
     score = F.col("prior") + F.col("evidence") + F.col("known") * F.col("unseen")
     best = (
-        evidence.join(known, "goodsname")
-        .join(priors, "label")
+        join_back(evidence.join(known, "goodsname"), priors, ["label"])
         .groupBy("goodsname")
         .agg(F.min(F.struct(-F.round(score, 9), "label"))["label"].alias("best"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.analytics.facts import LISTED_PRODUCT, of_feed
 from shelfline.config import RANK_FEED
 from shelfline.functions.times import epoch_seconds
+from shelfline.operators.joins import join_back
 from shelfline.operators.sequences import dated
 
 
@@ -31,7 +32,7 @@ def fair_prices(products: DataFrame) -> DataFrame:
         slope.alias("slope"), F.avg(size).alias("mean_size"), F.avg(price).alias("mean_price")
     )
     expected = F.exp(F.col("mean_price") + F.col("slope") * (size - F.col("mean_size")))
-    return offers.join(curves, "source_group").select(
+    return join_back(offers, curves, ["source_group"]).select(
         *offers.columns,
         "slope",
         expected.alias("expected_price"),

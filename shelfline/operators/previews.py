@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import functions as fn
-from shelfline.config import BRAND_FEED, COUNT_FIELDS, INDICATOR_FIELDS, RANK_FEED
+from shelfline.config import BRAND_FEED, INDICATOR_FIELDS, RANK_FEED, STAR_SHARE_FIELDS
 from shelfline.operators import categories, children, columns, normalize, profile
 from shelfline.sources import tables
 
@@ -51,8 +51,11 @@ def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_percent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw five-star share beside its number, or null."""
-    return _beside(spark, data_dir, ["pctof5"], fn.parse_percent(F.col("pctof5")))
+    """Each record's five raw star shares beside their numbers, or null."""
+    shares = tables.all_listings(spark, data_dir, "record_id", *STAR_SHARE_FIELDS)
+    return shares.withColumns(
+        {f"{name}_result": fn.parse_percent(F.col(name)) for name in STAR_SHARE_FIELDS}
+    )
 
 
 def fallback_original_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +115,13 @@ def drop_unwanted_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The optional fields of the ranking feed, which delivers no column named `ingredients`."""
-    records = columns.add_missing_columns(tables.listings(spark, data_dir, RANK_FEED))
-    return records.select(*RECORD, "capacity", "detail", "ingredients")
+    """The optional fields of both feeds, once aliases are merged and absent columns are added."""
+
+    def optional_fields(raw: DataFrame) -> DataFrame:
+        records = columns.add_missing_columns(columns.rename_aliases(raw))
+        return records.select(*RECORD, "capacity", "detail", "ingredients")
+
+    return tables.across_feeds(spark, data_dir, optional_fields)
 
 
 def encode_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +134,16 @@ def encode_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_int_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank and review count of the ranking feed as numbers, with 0 for junk."""
-    records = tables.listings(spark, data_dir, RANK_FEED).select(*RECORD, *COUNT_FIELDS)
-    return columns.coerce_int_columns(records)
+    """Indicators, rank, review count and star shares of both feeds as numbers, with 0 for junk."""
+
+    def numbers(raw: DataFrame) -> DataFrame:
+        shares = {name: fn.parse_percent(F.col(name)) for name in STAR_SHARE_FIELDS}
+        prepared = columns.encode_indicators(raw.withColumns(shares))
+        return columns.coerce_int_columns(prepared).select(
+            *RECORD, *columns.present(raw, columns.INT_FIELDS)
+        )
+
+    return tables.across_feeds(spark, data_dir, numbers)
 
 
 def fill_nulls_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,12 +191,11 @@ def halve_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows and columns of each raw and staged table."""
+    """The number of rows and partitions, and the schema, of each raw and staged table."""
     names = ["snapshot_files", *tables.LISTING_TABLES.values(), *tables.STAGED_TABLES.values()]
     profiles = {
         name: profile.profile_input(tables.read_table(spark, data_dir, name)) for name in names
     }
     return normalize.union_all(
-        summary.select(F.lit(name).alias("table_name"), "row_count", "column_count")
-        for name, summary in profiles.items()
+        summary.select(F.lit(name).alias("table_name"), "*") for name, summary in profiles.items()
     )

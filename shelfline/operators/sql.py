@@ -70,7 +70,9 @@ EXTRACT_QUANTITIES = _beside(
         THEN coalesce(array_to_string({x.quantities("capacity")}, '|'), '') END""",
 )
 PARSE_PRICE = _beside("saleprice", x.whole_part("saleprice", ","))
-PARSE_PERCENT = _beside("pctof5", x.whole_part("pctof5", "%"))
+PARSE_PERCENT = f"""
+SELECT *, {", ".join(f"{x.whole_part(name, '%')} AS {name}_result" for name in SHARES)}
+FROM {x.both_feeds(", ".join(SHARES))}"""
 FALLBACK_ORIGINAL_PRICE = _beside(
     "saleprice, originalprice",
     f"coalesce(nullif({x.whole_part('originalprice', ',')}, 0), {x.whole_part('saleprice', ',')})",
@@ -104,17 +106,29 @@ SELECT 'pb' AS feed, * EXCLUDE (reviewdetail, review_detail, convenience, durabi
 FROM brand_listings"""
 
 ADD_MISSING_COLUMNS = """
-SELECT 'rank' AS feed, record_id, capacity, detail, '' AS ingredients FROM rank_listings"""
+SELECT 'rank' AS feed, record_id, capacity, detail, ingredient AS ingredients FROM rank_listings
+UNION ALL
+SELECT 'pb', record_id, capacity, detail, coalesce(ingredients, ingredient) FROM brand_listings"""
 
 ENCODE_INDICATORS = f"""
 SELECT * FROM {x.both_feeds(
     "try_cast(ispb AS SMALLINT) AS ispb, try_cast(issoldout AS SMALLINT) AS issoldout"
 )}"""
 
+_INDICATORS = ", ".join(
+    f"coalesce(try_cast({name} AS SMALLINT), 0)::INTEGER AS {name}"
+    for name in ("ispb", "issoldout")
+)
+_COUNTS = ", ".join(
+    f"coalesce({x.whole_part(name, symbol)}, 0) AS {name}"
+    for name, symbol in [("numofreviews", ","), *((name, "%") for name in SHARES)]
+)
 COERCE_INT_COLUMNS = f"""
-SELECT 'rank' AS feed, record_id, coalesce({x.whole_part("rank", ",")}, 0) AS rank,
-    coalesce({x.whole_part("numofreviews", ",")}, 0) AS numofreviews
-FROM rank_listings"""
+SELECT 'rank' AS feed, record_id, {_INDICATORS}, coalesce({x.whole_part("rank", ",")}, 0) AS rank,
+    {_COUNTS}
+FROM rank_listings
+UNION ALL
+SELECT 'pb', record_id, {_INDICATORS}, NULL, {_COUNTS} FROM brand_listings"""
 
 FILL_NULLS_BY_TYPE = f"""
 SELECT * REPLACE (
@@ -152,9 +166,3 @@ FROM (SELECT *, unnest(reviewdetail) AS item FROM rank_listings)
 WHERE item IS NOT NULL"""
 
 HALVE_PARTITIONS = "SELECT * FROM staged_products"
-
-PROFILE_INPUT = " UNION ALL ".join(
-    f"""SELECT '{name}' AS table_name, count(*) AS row_count,
-        (SELECT count(*)::INTEGER FROM (DESCRIBE {name})) AS column_count FROM {name}"""
-    for name in ("snapshot_files", "rank_listings", "brand_listings", *x.STAGED.values())
-)
