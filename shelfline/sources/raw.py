@@ -168,7 +168,7 @@ def scan_json_lenient(
     empty = _empty_files(_binary_scan(spark, paths, None), Storage(spark, paths[0]), "").select(
         F.concat(F.lit("/"), "path").alias("source_path"), F.lit("").alias(CORRUPT_RECORD)
     )
-    return records.unionByName(empty, allowMissingColumns=True)
+    return records if empty.isEmpty() else records.unionByName(empty, allowMissingColumns=True)
 
 
 def _read_json(
@@ -202,7 +202,8 @@ def _read_inferring(spark: SparkSession, paths: list[str]) -> DataFrame:
     for field in records.schema:
         spellings[field.name.lower()].append(field)
     if len(spellings) == len(records.columns):
-        return _read_json(spark, paths, records.drop("source_path").schema)
+        again = _read_json(spark, paths, records.drop("source_path").schema)
+        return again.select(*map(column, records.columns))
 
     def merged(fields: list[T.StructField]) -> Column:
         common = fields[0].dataType if len({f.dataType for f in fields}) == 1 else T.StringType()
