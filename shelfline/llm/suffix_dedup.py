@@ -98,7 +98,8 @@ def _repeated_spans(
     copies = join_back(candidates, variants.where(F.col("copies") > 1), ["anchor", "content"])
     if keep_first:
         copies = copies.where(place != F.col("first"))
-    spans = copies.select(*KEY, "start", (F.col("start") + F.col("size")).alias("end"))
+    end = (F.col("start") + F.col("size")).alias("end")
+    spans = stored(copies.select(*KEY, "start", end), "copies")
 
     firsts = variants.select("anchor", "first.*")
     contested = _with_bytes(join_back(firsts, _shared_anchors(firsts), ["anchor"]), texts)
@@ -109,7 +110,8 @@ def _repeated_spans(
         contested = contested.where(~crowded)
     matcher = partial(_match_pieces, window=window, keep_first=keep_first)
     batch_rows = max(1, SORT_BYTES // window)
-    return spans.union(map_groups(contested, "anchor", matcher, SPAN_SCHEMA, batch_rows))
+    matched = map_groups(contested, "anchor", matcher, SPAN_SCHEMA, batch_rows)
+    return spans.union(stored(matched, "matches"))
 
 
 def _shared_anchors(pieces: DataFrame) -> DataFrame:
