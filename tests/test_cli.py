@@ -131,3 +131,13 @@ def test_a_jvm_in_the_posix_locale_garbles_no_text(spark, tmp_path):
 def test_a_daily_run_needs_its_groups(run, lake):
     with pytest.raises(SystemExit, match="--groups"):
         run("backfill", lake)
+
+
+def test_a_rejected_row_is_reloaded(spark, run, tmp_path, schema):
+    write_files(tmp_path, {FILE: json.dumps([{**RECORD, "totalComment": "far too many words"}])})
+    day = (tmp_path, "--groups", "pb=acme", "--date", "20250716", "--schema", schema)
+    assert "pb_product_table: 1 rows rejected" in run("run-day", *day)
+    for _ in range(2):
+        run("reload", tmp_path / "load_journal", "--feeds", "pb", "--schema", schema)
+    loaded = spark.table(f"{schema}.pb_product_table")
+    assert_rows(loaded.select("goodsname", "totalcomment"), [("Gel", "far too many words")])
