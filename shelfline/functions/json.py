@@ -42,9 +42,8 @@ FRACTION = (
 # decimals, a needless zero or over seven whole digits. The second finds every flag list that is not
 # plainly a list, null or ordinary text.
 RESPELLED = (
-    r"[0-9][eE][-+]?[0-9]++[\s,\]}/]"
-    r"|\.(?=[0-9]++[\s,\]}/])"
-    r"(?:[0-9]{4}|[0-9]+0(?![0-9])|(?<=[0-9]{8}\.)|(?<=(?<![0-9])0[0-9]{1,6}\.))"
+    r"[.eE](?<=[0-9].)(?<![a-zA-Z][0-9]{1,3}.)(?=[-+]?[0-9]++[\s,\]}/])"
+    r"(?:(?<!\.)|[0-9]{4}|[0-9]+0(?![0-9])|(?<=[0-9]{8}\.)|(?<=(?<![0-9])0[0-9]{1,6}\.))"
 )
 AMBIGUOUS_FLAGS = r"""[fF](?i:laglist)["']?+(?!\s*+:\s*+(?:\[|null|["'][^\[\\]))"""
 
@@ -120,7 +119,7 @@ def parse_records(body: Column, ignore_case: bool = True, with_kinds: bool = Fal
     typed = parse(_quote_fractions(_mark_strings(body)), marked=True)
     if with_kinds:
         return typed
-    needs_marks = body.rlike(f"{AMBIGUOUS_FLAGS}|{RESPELLED}")
+    needs_marks = body.rlike(AMBIGUOUS_FLAGS) | body.rlike(RESPELLED)
     return F.when(needs_marks, typed).otherwise(parse(body, marked=False))
 
 
@@ -152,11 +151,11 @@ def review_items(text: Column) -> Column:
     def pick(item: Column) -> Column:
         return F.struct(*(field_text(item, name).alias(name) for name in REVIEW_FIELDS))
 
-    text = _keep_spelling(text)
+    exact = _keep_spelling(text)
     # Only a list that holds something other than objects needs to be read item by item.
-    each_item = F.array_compact(F.from_json(text, "array<string>", PARSER_OPTIONS))
+    each_item = F.array_compact(F.from_json(exact, "array<string>", PARSER_OPTIONS))
     items = F.coalesce(
-        F.array_compact(F.from_json(text, f"array<{TEXT_MAP}>", PARSER_OPTIONS)),
+        F.array_compact(F.from_json(exact, f"array<{TEXT_MAP}>", PARSER_OPTIONS)),
         F.transform(each_item, lambda item: F.from_json(item, TEXT_MAP)),
         F.when(text.isNotNull(), F.array()),
     )
