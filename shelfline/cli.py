@@ -91,14 +91,17 @@ def _describe(rejections: loading.Rejections) -> str:
 
 def clean(spark: SparkSession, args: argparse.Namespace) -> object:
     """Clean one JSON snapshot, or all below a folder, into per-snapshot Parquet folders."""
-    return cleaning.clean_snapshot_files(spark, args.input, args.output, _rules(spark, args))
+    job = (spark, args.input, args.output, _rules(spark, args))
+    return cleaning.clean_snapshot_files(*job, args.typed_fields)
 
 
 def clean_day(spark: SparkSession, args: argparse.Namespace) -> object:
     """Clean one feed's snapshots of one date."""
     job = (spark, args.root, args.feed, args.date, _groups(spark, args), _rules(spark, args))
+    if args.typed_fields and args.layout != "folders":
+        raise SystemExit("--typed-fields needs --layout folders")
     if not args.replace:
-        return cleaning.run_daily_cleaning(*job, _layout(spark, args))
+        return cleaning.run_daily_cleaning(*job, _layout(spark, args), args.typed_fields)
     if args.layout == "folders":
         raise SystemExit("--replace needs the dated layout")
     return cleaning.reclean_day(*job)
@@ -174,7 +177,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    names = ("rules", "lake", "day", "feed", "warehouse", "once", "names")
+    names = ("rules", "lake", "day", "feed", "warehouse", "once", "names", "types")
     shared = {name: argparse.ArgumentParser(add_help=False) for name in names}
     add = {name: options.add_argument for name, options in shared.items()}
     add["rules"]("--settings", help="folder with the tables feed_groups and category_rules")
@@ -189,6 +192,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     add["warehouse"]("--location", help="where new catalog tables keep their files")
     add["once"]("--load-id", help="runs with one id load a feed and date only once")
     add["names"]("--rename", type=_pair, action="append", default=[], metavar="COLUMN=NAME_THERE")
+    add["types"]("--typed-fields", action="store_true", help="store unknown fields as columns too")
     return shared
 
 
@@ -208,10 +212,10 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
-    add = command(clean, "rules")
+    add = command(clean, "rules", "types")
     add("input")
     add("output")
-    add = command(clean_day, "lake", "rules", "day", "feed")
+    add = command(clean_day, "lake", "rules", "day", "feed", "types")
     add("--replace", action="store_true", help="replace the date's output instead of appending")
     command(backfill, "lake", "rules")
     add = command(watch, "lake", "rules")

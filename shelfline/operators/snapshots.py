@@ -16,6 +16,7 @@ from shelfline.operators.columns import applied, with_computed
 CORRUPT = "corrupt"
 NO_NAMES = "no_names"
 EXTRA_FIELDS = "extra_fields"
+EXTRA_TYPES = "extra_types"
 
 
 def parse_bodies(files: DataFrame, ignore_case: bool = True, with_kinds: bool = False) -> DataFrame:

@@ -15,14 +15,24 @@ from pyspark.sql import functions as F
 from shelfline.config import (
     CATEGORY_RULES,
     CURATED_AREA,
+    PRODUCT,
     RAW_AREA,
     CategoryRule,
     FeedGroup,
     groups_of,
 )
-from shelfline.functions.paths import UNDATED, directory_of, feed_of, file_name, run_dates
+from shelfline.functions.paths import (
+    UNDATED,
+    directory_of,
+    feed_of,
+    file_name,
+    name_date,
+    run_dates,
+)
 from shelfline.operators import snapshots
+from shelfline.operators.joins import broadcast_if_small
 from shelfline.operators.normalize import Tables, normalize_feeds, normalize_snapshots
+from shelfline.quality.files import unknown_field_types
 from shelfline.session import cached, collect_few
 from shelfline.sinks.batches import MAX_PARTITIONS
 from shelfline.sinks.layouts import FILES, DatedTables, Layout, SnapshotFolders
@@ -51,11 +61,14 @@ def clean_files(
     files: DataFrame,
     store: Callable[[Tables], None],
     rules: Sequence[CategoryRule] = CATEGORY_RULES,
+    typed_fields: bool = False,
 ) -> CleaningReport:
     """Cleans whole files (`path`, `body`) and hands the three tables and `files` to `store`.
 
     An unusable file is set aside in `files` and stops no other. Unknown fields, however many,
     reach the products as text in the map `extra_fields`; `with_extra_columns` types them.
+    `typed_fields` costs a second read, and adds the types that each file gives its own unknown
+    fields. `SnapshotFolders` then stores those fields as columns too.
     """
     with cached(snapshots.split_files(files)) as split:
         handled = snapshots.files_of(split)
@@ -71,7 +84,11 @@ def clean_files(
         if largest > MAX_RECORDS_PER_TASK:
             # One task must parse a JSON file, but need not also clean and write all its records.
             records = records.hint("rebalance", "source_path", "record_id")
-        store({**normalize_snapshots(records, rules), FILES: handled})
+        tables = normalize_snapshots(records, rules)
+        if typed_fields:
+            types = broadcast_if_small(unknown_field_types(files))
+            tables[PRODUCT] = tables[PRODUCT].join(types, "source_path", "left")
+        store({**tables, FILES: handled})
     level = logging.WARNING if report.corrupt_files or report.nameless_files else logging.INFO
     log.log(level, "%s", report)
     return report
@@ -82,6 +99,7 @@ def clean_snapshot_files(
     input_path: str,
     output_dir: str,
     rules: Sequence[CategoryRule] = CATEGORY_RULES,
+    typed_fields: bool = False,
 ) -> CleaningReport:
     """Cleans one snapshot, or all below a folder, into `pp_<stem>_<kind>` folders in `output_dir`.
 
@@ -100,7 +118,7 @@ def clean_snapshot_files(
     folders = SnapshotFolders(spark, output_dir, source_dir)
     group = file_name(directory_of(F.col("path")))
     placed = files.withColumns({"feed": feed_of(F.col("path")), "source_group": group})
-    return clean_files(placed, folders.append, rules)
+    return clean_files(placed, folders.append, rules, typed_fields)
 
 
 def run_daily_cleaning(
@@ -111,13 +129,37 @@ def run_daily_cleaning(
     groups: Sequence[FeedGroup],
     rules: Sequence[CategoryRule] = CATEGORY_RULES,
     layout: Layout | None = None,
+    typed_fields: bool = False,
 ) -> CleaningReport:
     """Cleans the feed's files of one date and appends them, by default to `DatedTables`.
 
     Running it twice stores the day twice; `reclean_day` is the repeatable form.
     """
     files = raw.scan_snapshots_for_date(spark, root, groups_of(feed, groups), run_date)
-    return clean_files(files, (layout or DatedTables.in_lake(spark, root)).append, rules)
+    layout = layout or DatedTables.in_lake(spark, root)
+    return clean_files(files, layout.append, rules, typed_fields)
+
+
+def clean_all_dates(
+    spark: SparkSession,
+    root: str,
+    groups: Sequence[FeedGroup],
+    layout: Layout,
+    rules: Sequence[CategoryRule] = CATEGORY_RULES,
+    typed_fields: bool = False,
+) -> CleaningReport:
+    """Appends the groups' files date by date, however late they landed. Undated ones are left out.
+
+    A name with two dates counts for the first. Unlike `backfill_cleaning` this works with either
+    layout, but takes no note of what is already stored.
+    """
+    date = F.date_format(name_date(file_name(F.col("path"))), "yyyyMMdd")
+    found = raw.scan_snapshots(spark, root, groups).select(date).dropna().distinct()
+    report = CleaningReport()
+    for (day,) in sorted(collect_few(found, "file dates", MAX_PARTITIONS)):
+        files = raw.scan_snapshots_for_date(spark, root, groups, day).where(date == day)
+        report += clean_files(files, layout.append, rules, typed_fields)
+    return report
 
 
 def reclean_day(

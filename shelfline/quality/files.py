@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.config import KNOWN_FIELDS, FeedGroup
 from shelfline.functions.numbers import without
 from shelfline.functions.paths import directory_of, file_name, name_date
-from shelfline.operators.snapshots import parse_bodies, spelled_fields
+from shelfline.operators.snapshots import EXTRA_TYPES, parse_bodies, spelled_fields
 
 BIGINT_DIGITS = 20
 MAX_DECIMAL_DIGITS = 38
@@ -110,6 +110,27 @@ def file_schemas(files: DataFrame) -> DataFrame:
     )
 
 
+def unknown_field_types(files: DataFrame) -> DataFrame:
+    """Per `source_path` with unknown fields: `extra_types`, from each one's name to its type.
+
+    Keys that differ only in case are one field. That is a string if their types differ, and so is
+    a field with an object that is always empty, for which Parquet has no type.
+    """
+
+    def is_unknown(key: Column) -> Column:
+        return ~F.lower(key).isin(*KNOWN_FIELDS)
+
+    # Only these files need the slower parse that tells the kinds of values.
+    concerned = parse_bodies(files).where(F.exists(F.flatten("records.keys"), is_unknown))
+    fields = field_types(concerned).where(is_unknown(F.col("field")))
+    data_type = F.min("data_type")
+    storable = (data_type == F.max("data_type")) & ~data_type.contains("STRUCT<>")
+    entry = F.struct(F.min("field"), F.when(storable, data_type).otherwise("STRING"))
+    entries = fields.groupBy("path", F.lower("field")).agg(entry.alias("entry"))
+    types = F.map_from_entries(F.sort_array(F.collect_list("entry"))).alias(EXTRA_TYPES)
+    return entries.groupBy(F.col("path").alias("source_path")).agg(types)
+
+
 def missed_files(files: DataFrame, groups: Sequence[FeedGroup]) -> DataFrame:
     """The files that no daily run takes: in an `unlisted_directory`, with `no_date`, or `late`."""
     path = F.col("path")

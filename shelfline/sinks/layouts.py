@@ -19,9 +19,11 @@ from shelfline.config import CURATED_AREA, KINDS, FeedGroup, feeds_of, groups_of
 from shelfline.functions import paths
 from shelfline.functions.times import local_time
 from shelfline.operators.columns import add_missing_columns
+from shelfline.operators.snapshots import EXTRA_TYPES
 from shelfline.session import run_together
 from shelfline.sinks.batches import BatchStore, PartitionFilter
 from shelfline.sinks.parquet import append_to_folders, sink_parquet_append
+from shelfline.sinks.typed_fields import append_typed
 from shelfline.sources.curated import scan_curated_for_date, stored_schema
 from shelfline.sources.raw import compact_run_date
 from shelfline.storage import join_path
@@ -129,6 +131,7 @@ class SnapshotFolders:
     Use it where other programs expect these folders. Rows from the raw directory `source_dir` are
     stored directly under `root`. The three appends are separate, so a stop can fall between them.
     Folders from other writers, whose column types differ from file to file, can be read too.
+    Products that come with `extra_types` get a typed column for each unknown field of their file.
     """
 
     def __init__(self, spark: SparkSession, root: str, source_dir: str = ""):
@@ -152,9 +155,8 @@ class SnapshotFolders:
         path = F.col("source_path")
         below = F.substr(path, F.lit(len(self.source_dir) + 2)) if self.source_dir else path
         directory = F.nullif(paths.curated_directory(paths.directory_of(below)), F.lit(""))
-        append_to_folders(
-            rows, self.root, F.concat_ws("/", directory, paths.snapshot_folder(path, table))
-        )
+        append = append_typed if EXTRA_TYPES in rows.columns else append_to_folders
+        append(rows, self.root, F.concat_ws("/", directory, paths.snapshot_folder(path, table)))
 
 
 def listed_in(groups: Sequence[FeedGroup]) -> Column:

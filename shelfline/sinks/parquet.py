@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,19 +39,33 @@ def sink_parquet_append(rows: DataFrame, out: str, kind: str, stem: str | None =
     return folder
 
 
-def append_to_folders(rows: DataFrame, root: str, folder: Column) -> int:
+def append_to_folders(
+    rows: DataFrame,
+    root: str,
+    folder: Column,
+    reshape: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]] = lambda batch: [batch],
+) -> int:
     """Appends each row to the Parquet folder `<root>/<folder>`, all in one job; returns the rows.
 
     Spark's own writer can only name folders `column=value`, so the tasks write through Arrow, one
     hidden draft per task and folder. Only when all tasks have succeeded does a second job give the
     drafts their visible names. So a failed job or task shows no row, and a retry doubles none.
+
+    `reshape` may give some of a folder's rows other columns; they then get a file of their own.
     """
     target, run = task_folder(rows.sparkSession, root), new_id()
 
     def write_drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = target.open()
-        name = f"part-{TaskContext.get().partitionId():05}-{run}.parquet"
-        for relative, pieces in itertools.groupby(_by_folder(batches), key=lambda piece: piece[0]):
+        shaped = (
+            (relative, piece)
+            for batch in batches
+            for relative, placed in runs_of(batch, FOLDER)
+            for piece in reshape(placed.drop_columns([FOLDER]))
+        )
+        files = itertools.groupby(shaped, key=lambda piece: (piece[0], piece[1].schema))
+        for number, ((relative, _), pieces) in enumerate(files):
+            name = f"part-{TaskContext.get().partitionId():05}-{number}-{run}.parquet"
             directory = path_below(base, relative)
             draft = f"{directory}/.{uuid.uuid4().hex}"
             system.create_dir(directory)
@@ -74,13 +88,12 @@ def append_to_folders(rows: DataFrame, root: str, folder: Column) -> int:
     return published.agg(F.sum("rows")).first()[0] or 0
 
 
-def _by_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    for batch in batches:
-        runs = pc.run_end_encode(batch[FOLDER])
-        ends = runs.run_ends.to_pylist()
-        data = batch.drop_columns([FOLDER])
-        for folder, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield folder, data.slice(start, end - start)
+def runs_of(batch: pa.RecordBatch, column: str) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Each stretch of rows with one value in `column`, after that value."""
+    runs = pc.run_end_encode(batch[column])
+    ends = runs.run_ends.to_pylist()
+    for value, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+        yield value, batch.slice(start, end - start)
 
 
 def _write_file(system, path: str, batches: Iterator[pa.RecordBatch]) -> int:
