@@ -77,19 +77,35 @@ class BatchStore:
         table, the stored partitions that the new rows take the place of. Returns whether anything
         was published.
         """
+        return self.publish(self.prepare(tables, key, partition_by, replace))
+
+    def prepare(
+        self,
+        tables: Mapping[str, DataFrame],
+        key: str | None = None,
+        partition_by: Sequence[str] = (),
+        replace: Mapping[str, PartitionFilter] | None = None,
+    ) -> dict | None:
+        """The first half of `commit`: writes the rows where no reader sees them yet.
+
+        Returns the log entry to `publish`, or None if `key` is already published.
+        """
         key = key or new_id()
         if self.has(key):
-            return False
+            return None
         retired = {table: self.folders(table, where) for table, where in (replace or {}).items()}
         batch = f"batch={new_id()}"
         writes = (partial(self.write, t, batch, rows, partition_by) for t, rows in tables.items())
-        entry = {
+        return {
             "key": key,
             "added": dict(zip(tables, run_together(self.spark, writes))),
             "retired": retired,
             "fields": {table: rows.schema.jsonValue()["fields"] for table, rows in tables.items()},
         }
-        return self._log.append(entry)
+
+    def publish(self, entry: dict | None) -> bool:
+        """Makes a prepared batch visible, unless its key is taken; returns whether it did."""
+        return entry is not None and self._log.append(entry)
 
     def merge(
         self,

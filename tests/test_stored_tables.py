@@ -249,3 +249,12 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
 def test_a_large_table_is_not_collected_as_settings(spark):
     with pytest.raises(ValueError, match="at most 5 rules"):
         collect_few(spark.range(6), "rules", 5)
+
+
+def test_a_prepared_batch_shows_only_once_it_is_published(spark, tmp_path):
+    store, rows = BatchStore(spark, str(tmp_path)), spark.createDataFrame([("a", 1)], SCHEMA)
+    batch, rival = (store.prepare({"t": rows}, "key") for _ in range(2))
+    assert not store.has("key") and store.read("t", schema=SCHEMA).isEmpty()
+    assert store.publish(batch) and not store.publish(rival)
+    assert not store.publish(store.prepare({"t": rows}, "key"))
+    assert store.read("t").count() == 1

@@ -114,7 +114,7 @@ def test_flags_load_once_although_a_batch_fails_after_its_rows_are_in(
 
     def start(flags):
         with monkeypatch.context() as patch:
-            patch.setattr(store, "commit", lambda *_: 1 / 0)
+            patch.setattr(store, "publish", lambda *_: 1 / 0)
             with pytest.raises(Exception, match="ZeroDivisionError"):
                 ingest.start_loading(flags, FLAG, groups, warehouse, store).awaitTermination()
         return ingest.start_loading(flags, FLAG, groups, warehouse, store)
