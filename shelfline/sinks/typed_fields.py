@@ -21,9 +21,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
 from shelfline.config import LINEAGE_COLUMNS, PRODUCT
-from shelfline.operators.snapshots import EXTRA_FIELDS, EXTRA_TYPES
+from shelfline.operators.snapshots import EXTRA_FIELDS, EXTRA_TYPES, with_extra_columns
 from shelfline.session import collect_few
 from shelfline.sinks.parquet import append_to_folders, runs_of
+from shelfline.sources.curated import stored_schema
 from shelfline.storage import Storage, TaskFolder, task_folder
 
 TEXTS = "_texts"
@@ -51,6 +52,16 @@ def append_typed(products: DataFrame, root: str, folder: Column) -> int:
     return append_to_folders(products.withColumn(TEXTS, texts), root, folder, reshape)
 
 
+def scan_products(spark: SparkSession, path: str, fields: T.StructType | str) -> DataFrame:
+    """The product folders that `path` matches as one table, whatever types their files chose.
+
+    The unknown `fields` come from their texts, in the types asked for; what does not fit is null.
+    """
+    texts = T.MapType(T.StringType(), T.StringType())
+    schema = stored_schema(PRODUCT).add("source_path", "string").add(EXTRA_FIELDS, texts)
+    return with_extra_columns(spark.read.schema(schema).parquet(path), fields)
+
+
 def read_typed_fields(spark: SparkSession, root: str) -> DataFrame:
     """One row per product below `root` and typed field of its file, with the type it is stored in.
 

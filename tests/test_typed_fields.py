@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from shelfline.config import PRODUCT, FeedGroup
 from shelfline.plans import cleaning
 from shelfline.sinks.layouts import SnapshotFolders
-from shelfline.sinks.typed_fields import column_name, read_typed_fields
+from shelfline.sinks.typed_fields import column_name, read_typed_fields, scan_products
 from shelfline.sources.curated import scan_parquet
 from tests import brute_force as plain
 from tests.compare import assert_rows
@@ -72,6 +72,9 @@ def test_each_file_types_its_own_fields_and_all_stay_loadable(spark, tmp_path):
     assert first["box"] == {"parts": [{"n": 1}], "w": Decimal("1.5")}
     assert (first["tags"], first["huge"]) == (["x", "1"], 1e40)
     assert (first["feed"], first["feed_"]) == ("pb", "own")
+    together = scan_products(spark, f"{folders.root}/{CLEAN}/*_product", "lot string")
+    lots = {row.goodsname: row.lot for row in together.collect()}
+    assert lots == {"a": None, "b": None, "c": "12", "d": "1", "e": None}
     day = folders.read_day(PRODUCT, GROUPS, "20250716")
     assert_rows(day.select("goodsname"), [(name,) for name in "abcde"])
 
