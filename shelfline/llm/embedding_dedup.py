@@ -3,7 +3,8 @@
 Identical vectors are folded into one. Each distinct vector goes to the cells that it probes, where
 it is compared with the vectors at home there. A pair counts only where it meets first, which any
 task can work out from the two vectors. So a task returns a count and a tree root per vector, and
-no list of pairs is ever shuffled.
+no list of pairs is ever shuffled. The members of a tight crowd are certain to link, so they are
+counted, and compared only with the vectors outside it.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.arrays import join_trees, run_heads
+from shelfline.llm.crowds import SAMPLE_ROWS, Crowds, links_within, sample_vectors
 from shelfline.llm.frames import id_order, map_groups, order_id, stored, unkeyed
-from shelfline.llm.grouping import tiled, with_component_first
-from shelfline.llm.lattice import LatticeTables, visits
+from shelfline.llm.grouping import NO_CROWD, tiled, with_component_first
+from shelfline.llm.lattice import LatticeTables, unit_vectors, visits
 from shelfline.operators.joins import join_back
 
 THRESHOLD = 0.9
@@ -37,12 +39,14 @@ def near_duplicate_vectors(
     cell_rows: int = CELL_ROWS,
     tile_rows: int = TILE_ROWS,
     seed: int = 0,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Adds `n_links`, `component_id` and `kept` to rows of `vec_id` and `embedding`.
 
     Two rows link if their cosine, in double precision, is at least `threshold`. A pair right at the
     threshold is found with probability `recall`, closer ones more often and identical ones always.
-    `component_id` is the smallest id that links reach, and the row with that id is `kept`.
+    `component_id` is the smallest id that links reach, and the row with that id is `kept`. At most
+    `sample_rows` vectors are collected to find the centres of crowds; every row is indexed.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and neither do vectors of different lengths. Repeated rows link with each other, and rows that
@@ -53,20 +57,22 @@ def near_duplicate_vectors(
     rows = embeddings.select(
         id_order("vec_id").alias("order"), "embedding", F.struct("*").alias("row")
     )
-    distinct = (
-        rows.where(_has_direction(F.col("embedding")))
-        .groupBy("embedding")
-        .agg(F.min("order").alias("first"), F.count("*").alias("copies"))
+    usable = rows.where(_has_direction(F.col("embedding")))
+    crowds = Crowds.find(sample_vectors(usable, embeddings.count(), sample_rows), threshold)
+    distinct = usable.groupBy("embedding").agg(
+        F.min("order").alias("first"), F.count("*").alias("copies")
     )
-    nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    numbers = {"node": F.monotonically_increasing_id(), "crowd": crowds.of(F.col("embedding"))}
+    nodes = stored(distinct.withColumns(numbers), "vectors")
     count, dimension = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     tables = LatticeTables.plan(dimension or 1, count / cell_rows, threshold, recall, PROBES, seed)
-    found = stored(_links(nodes, _Matcher(tables, threshold), tile_rows), "links")
+    compared = _links(nodes, _Matcher(tables, threshold), tile_rows)
+    found = stored(compared.union(links_within(nodes)), "links")
 
     edges = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     firsts = with_component_first(nodes.select("node", "first"), edges)
-    groups = nodes.drop("first").join(firsts, "node").join(degrees, "node", "left")
+    groups = nodes.drop("first", "crowd").join(firsts, "node").join(degrees, "node", "left")
     first = F.coalesce("first", "order")
     return unkeyed(
         join_back(rows, groups, ["embedding"], "left"),
@@ -88,17 +94,16 @@ def _links(nodes: DataFrame, matcher: _Matcher, tile_rows: int) -> DataFrame:
         return matcher.probe(vectors)
 
     cells = F.arrow_udf(probe_cells, "array<long>")("embedding")
-    probes = nodes.select("node", "copies", "embedding", F.posexplode(cells).alias("slot", "cell"))
+    carried = ("node", "copies", "crowd", "embedding")
+    probes = nodes.select(*carried, F.posexplode(cells).alias("slot", "cell"))
     table = (F.col("slot") / matcher.tables.probes).cast("int")
     visitors = probes.select(
-        "node",
-        "copies",
-        "embedding",
+        *carried,
         table.alias("table"),
         (F.col("slot") % matcher.tables.probes == 0).alias("at_home"),
         F.xxhash64(table, "cell", F.size("embedding")).alias("bucket"),
     )
-    groups = tiled(visitors, tile_rows).drop("bucket")
+    groups = tiled(visitors, tile_rows, "crowd").drop("bucket")
     return map_groups(groups, "group", matcher.link, "node long, links long, root long", BATCH_ROWS)
 
 
@@ -127,10 +132,11 @@ class _Matcher:
         return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(linked)
 
     def _first_meetings(self, group: dict, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a group that reach the threshold and have met nowhere before."""
-        residents = np.flatnonzero(group["at_home"])
+        """The pairs of a group that reach the threshold, share no crowd and have not met before."""
+        residents, crowds = np.flatnonzero(group["at_home"]), group["crowd"][:, None]
         close = units @ units[residents].T >= self.threshold
         close[residents, np.arange(len(residents))] = False
+        close &= (crowds == NO_CROWD) | (crowds != group["crowd"][residents])
         if group["low_tile"][0] != group["high_tile"][0]:
             close &= group["tile"][:, None] != group["tile"][residents]
         involved = close.any(axis=1)
@@ -153,9 +159,4 @@ class _Matcher:
         return members[guests], members[hosts]
 
     def _units(self, vectors: pa.Array) -> np.ndarray:
-        """The vectors at length one, filled up with zeros to the tables' dimension."""
-        sizes, dimension = vectors.value_lengths().to_numpy(), self.tables.projections.shape[1]
-        values = np.zeros((len(vectors), dimension))
-        values[np.arange(dimension) < sizes[:, None]] = vectors.flatten().to_numpy()
-        values /= np.abs(values).max(axis=1, keepdims=True)
-        return values / np.sqrt((values * values).sum(axis=1, keepdims=True))
+        return unit_vectors(vectors, self.tables.projections.shape[1])

@@ -8,27 +8,49 @@ from pyspark.sql import functions as F
 from shelfline.operators.components import connected_components
 from shelfline.operators.joins import broadcast_if_small, join_back
 
+NO_CROWD = -1
 
-def tiled(rows: DataFrame, tile_rows: int) -> DataFrame:
+
+def tiled(rows: DataFrame, tile_rows: int, crowd_column: str | None = None) -> DataFrame:
     """Splits each `bucket` into groups of bounded size without separating any two of its `node`s.
 
     The nodes of a bucket larger than `tile_rows` are dealt into tiles, and every pair of tiles
     becomes a `group`. Two nodes meet in the group whose `low_tile` and `high_tile` are their own
     `tile`s. A small bucket is one tile and one group.
+
+    Nodes with the same number in `crowd_column`, other than `NO_CROWD`, need not meet. The largest
+    crowd of a large bucket gets tiles of its own, which pair only with the tiles of the rest.
     """
-    sizes = rows.groupBy("bucket").count().where(F.col("count") > tile_rows)
-    large = sizes.select("bucket", F.ceil(F.col("count") / tile_rows).cast("int").alias("tiles"))
-    tiles = F.coalesce("tiles", F.lit(1))
-    dealt = rows.join(broadcast_if_small(large), "bucket", "left").select(
+    crowd = F.col(crowd_column) if crowd_column else F.lit(NO_CROWD)
+    layouts = _tile_counts(rows.select("bucket", crowd.alias("crowd")), tile_rows)
+    apart = F.coalesce(crowd == F.col("largest_crowd"), F.lit(False))
+    rest, own = F.coalesce("rest_tiles", F.lit(1)), F.coalesce("crowd_tiles", F.lit(0))
+    draw, partners = F.xxhash64("node"), F.when(apart, rest).otherwise(rest + own)
+    tile = F.when(apart, rest + F.pmod(draw, own)).otherwise(F.pmod(draw, rest))
+    dealt = rows.join(broadcast_if_small(layouts), "bucket", "left").select(
         *rows.columns,
-        F.pmod(F.xxhash64("node"), tiles).cast("int").alias("tile"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("partner"),
+        tile.cast("int").alias("tile"),
+        F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))).alias("partner"),
     )
     low, high = F.least("tile", "partner"), F.greatest("tile", "partner")
     group = F.xxhash64("bucket", low, high)
     return dealt.withColumns({"low_tile": low, "high_tile": high, "group": group}).drop("partner")
 
 
+def _tile_counts(rows: DataFrame, tile_rows: int) -> DataFrame:
+    """For each large `bucket`: its `largest_crowd`, and the tiles that it and the rest need."""
+    crowd = F.when(F.col("crowd") != NO_CROWD, F.struct("count", "crowd"))
+    sizes = rows.groupBy("bucket", "crowd").count()
+    buckets = sizes.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(crowd).alias("most"))
+    members = F.coalesce("most.count", F.lit(0))
+    return buckets.where(F.col("size") > tile_rows).select(
+        "bucket",
+        F.col("most.crowd").alias("largest_crowd"),
+        F.ceil(members / tile_rows).cast("int").alias("crowd_tiles"),
+        F.ceil((F.col("size") - members) / tile_rows).cast("int").alias("rest_tiles"),
+    )
+
+
 def with_component_first(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Replaces each `node`'s `first` by the smallest among the nodes that edges `a`-`b` connect."""
     roots = connected_components(edges)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 
 MIN_CELLS = 32
 MAX_BLOCKS = 3
@@ -32,6 +33,14 @@ def _minimal_vectors() -> np.ndarray:
 NEIGHBOURS = _minimal_vectors()
 
 
+def unit_vectors(vectors: pa.Array, dimension: int) -> np.ndarray:
+    """Lists of finite numbers, not all zero, at length one and filled up with zeros."""
+    sizes, values = vectors.value_lengths().to_numpy(), np.zeros((len(vectors), dimension))
+    values[np.arange(dimension) < sizes[:, None]] = vectors.flatten().to_numpy()
+    values /= np.abs(values).max(axis=1, keepdims=True)
+    return values / np.sqrt((values * values).sum(axis=1, keepdims=True))
+
+
 def nearest_points(points: np.ndarray) -> np.ndarray:
     """The nearest point of E8 to each point along the last axis (Conway and Sloane, 1982)."""
     whole, halves = _nearest_even(points), _nearest_even(points - 0.5) + 0.5

@@ -5,9 +5,14 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from shelfline.llm import queries
+from shelfline.llm.crowds import SAMPLE_ROWS, Crowds
 from shelfline.llm.embedding_dedup import near_duplicate_vectors
+from shelfline.llm.grouping import NO_CROWD, tiled
 from shelfline.llm.lattice import NEIGHBOURS, LatticeTables, nearest_points, visits
 from tests.llm.corpus import assert_columns_survive, bag, smallest_reachable, with_clashing_columns
 
@@ -52,17 +57,50 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert links.max() == 1 and links[:1200].mean() >= 0.93 and not links[1200:].any()
 
 
-def test_a_crowd_is_counted_once_across_tables_and_tiles(spark):
+def brute_force(vectors: np.ndarray) -> Counter:
+    close, ids = unit(vectors) @ unit(vectors).T >= 0.9, list(range(len(vectors)))
+    firsts = smallest_reachable(ids, lambda i, j: close[i, j])
+    return Counter(zip(ids, close.sum(axis=1) - 1, firsts, np.equal(ids, firsts)))
+
+
+@pytest.mark.parametrize("sample_rows", [0, SAMPLE_ROWS])
+def test_a_crowd_is_counted_once_across_tables_and_tiles(spark, sample_rows):
     chance = np.random.default_rng(5)
     centres = np.repeat(unit(chance.normal(size=(3, 64))), [120, 30, 2], axis=0)
     vectors = np.vstack((centres + chance.normal(0, 0.02, centres.shape), centres[-40:]))
     vectors = np.vstack((vectors, chance.normal(size=(60, 64))))
-    close = unit(vectors) @ unit(vectors).T >= 0.9
-    ids = list(range(len(vectors)))
-    firsts = smallest_reachable(ids, lambda i, j: close[i, j])
-    expected = Counter(zip(ids, close.sum(axis=1) - 1, firsts, np.equal(ids, firsts)))
-    result = near_duplicate_vectors(frame(spark, vectors), recall=0.9999, tile_rows=25)
-    assert bag(result, "vec_id", "n_links", "component_id", "kept") == expected
+    rows = frame(spark, vectors)
+    result = near_duplicate_vectors(rows, recall=0.9999, tile_rows=25, sample_rows=sample_rows)
+    assert bag(result, "vec_id", "n_links", "component_id", "kept") == brute_force(vectors)
+
+
+def test_touching_crowds_with_ragged_edges(spark):
+    chance = np.random.default_rng(6)
+    centres = np.repeat(np.vstack(pairs_at(0.92, 1, 7)), [140, 70], axis=0)
+    vectors = centres + chance.normal(size=centres.shape) * chance.uniform(0, 0.05, (210, 1))
+    numbers = Crowds.find(vectors.tolist(), 0.9).numbers(pa.array(vectors.tolist()))
+    assert {NO_CROWD, 0, 1} <= set(numbers)
+    result = near_duplicate_vectors(frame(spark, vectors), recall=0.999999, tile_rows=25)
+    assert bag(result, "vec_id", "n_links", "component_id", "kept") == brute_force(vectors)
+
+
+@pytest.mark.parametrize("threshold", [-1, 0, 0.5, 0.9, 0.999])
+def test_all_members_of_a_crowd_link(threshold):
+    vectors = np.random.default_rng(8).normal(size=(1500, 2))
+    crowds = Crowds.find([*vectors[:500].tolist(), [1.0]], threshold)
+    *numbers, longer = crowds.numbers(pa.array([*vectors.tolist(), [*crowds.centres[0], 0.0]]))
+    together = np.equal.outer(numbers, numbers) & np.not_equal(numbers, NO_CROWD)
+    assert together.any() and (unit(vectors) @ unit(vectors).T >= threshold)[together].all()
+    assert longer == NO_CROWD
+
+
+def test_a_crowd_travels_once_per_tile_of_outsiders(spark):
+    # Bucket 0 holds a crowd of 1,000 and five outsiders, and bucket 1 nothing but a crowd.
+    node = F.col("id")
+    bucket, crowd = (node >= 1005).cast("long"), F.when(node < 5, NO_CROWD).otherwise(0)
+    rows = spark.range(2000).withColumns({"node": node, "bucket": bucket, "crowd": crowd})
+    trips = bag(tiled(rows, 10, "crowd").groupBy("node").count(), "count")
+    assert trips == Counter({(1,): 1000, (101,): 5})
 
 
 def test_odd_vectors(spark):
