@@ -30,6 +30,7 @@ CELL_ROWS = 96
 PROBES = 4
 TILE_ROWS = 768
 BATCH_ROWS = 4096
+DIGEST = ("digest_high", "digest_low")
 
 
 def near_duplicate_vectors(
@@ -72,10 +73,11 @@ def near_duplicate_vectors(
     edges = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     firsts = with_component_first(nodes.select("node", "first"), edges)
-    groups = nodes.drop("first", "crowd").join(firsts, "node").join(degrees, "node", "left")
+    digests = _with_digest(nodes).select(*DIGEST, "node", "copies")
+    groups = digests.join(firsts, "node").join(degrees, "node", "left")
     first = F.coalesce("first", "order")
     return unkeyed(
-        join_back(rows, groups, ["embedding"], "left"),
+        join_back(_with_digest(rows), groups, DIGEST, "left"),
         n_links=F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0)),
         component_id=order_id(first),
         kept=first == F.col("order"),
@@ -87,6 +89,12 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
+def _with_digest(rows: DataFrame) -> DataFrame:
+    """Adds 128 bits that stand for the `embedding` in a join. The size tells of null values."""
+    parts = ("embedding", F.size("embedding"))
+    return rows.withColumns(dict(zip(DIGEST, (F.xxhash64(*parts), F.xxhash64(*parts[::-1])))))
+
+
 def _links(nodes: DataFrame, matcher: _Matcher, tile_rows: int) -> DataFrame:
     """Rows of a `node`, the `links` that it gains in one group, and its tree's `root` there."""
 

@@ -116,6 +116,13 @@ def test_odd_vectors(spark):
     assert_columns_survive(result)
 
 
+def test_only_equal_vectors_share_a_result(spark):
+    vectors = [[3.0, 0.0], [3.0, -0.0], [3.0], [3.0, None], [3.0, None, 0.0], [0.0, 3.0]]
+    result = near_duplicate_vectors(spark.createDataFrame(list(enumerate(vectors)), VECTORS))
+    expected = [(0, 1, 0), (1, 1, 0), *((vec_id, 0, vec_id) for vec_id in range(2, 6))]
+    assert bag(result, "vec_id", "n_links", "component_id") == Counter(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], VECTORS)).count() == 0
 
