@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.arrays import run_heads
@@ -70,6 +72,16 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcasts an object of bounded size with its class, which the executors may not have."""
+
+    class WithItsClass:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithItsClass())
+
+
 def text_udf(
     function: Callable[..., pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:

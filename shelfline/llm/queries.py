@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.llm.bpe import decode_ids, encode_texts
 from shelfline.llm.decontamination import decontaminate
 from shelfline.llm.embedding_dedup import near_duplicate_vectors
 from shelfline.llm.extraction import extract_main_text
 from shelfline.llm.frames import text_bytes
+from shelfline.llm.hard_negatives import mine_hard_negatives
 from shelfline.llm.labels import in_fold
+from shelfline.llm.lexical_search import search
 from shelfline.llm.packing import pack_documents
 from shelfline.llm.quality import score_quality, train_quality
 from shelfline.llm.simhash import near_duplicate_groups
@@ -103,6 +106,30 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples for every fiftieth vector, after one label in seven has been moved on as noise."""
+    vec_id, label = F.col("vec_id"), F.col("label")
+    noisy = F.when(vec_id % 7 == 0, (label.cast("long") + 1) % 10).otherwise(label)
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", noisy)
+    return mine_hard_negatives(vectors, is_anchor=vec_id % 50 == 0)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return search(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of what they decode to."""
+    decoded = decode_ids(encode_texts(_texts(spark, data_dir)))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with `ids_crc32`, by which a reader can verify the ids."""
     places = ("doc_tokens", "sequence_id", "offset")
