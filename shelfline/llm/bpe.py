@@ -29,11 +29,12 @@ from tokenizers.pre_tokenizers import PreTokenizer
 from shelfline.llm.arrays import offsets_of
 from shelfline.llm.frames import broadcast_object
 from shelfline.llm.pair_index import Merges, merge_words
-from shelfline.llm.texts import as_bytes, binary_array, chunks
+from shelfline.llm.texts import as_bytes, binary_array, chunks, slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 INDEX_BYTES = 24 << 20
 CHUNK_BYTES = 1 << 20
+CHUNK_TOKENS = 1 << 18
 UNKNOWN = -1
 
 # What a tokenizer file may ask for, but this encoder does not do.
@@ -84,7 +85,9 @@ def decode_ids(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     decoder = broadcast_object(rows.sparkSession, Decoder.of(_definition(tokenizer_path)))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (decoder.value.decode(ids) for ids in batches)
+        for lists in batches:
+            for part in slices(lists.value_lengths().fill_null(0).to_numpy(), CHUNK_TOKENS):
+                yield decoder.value.decode(lists[part])
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))
 
@@ -171,6 +174,7 @@ class Encoder:
             lists.append(pa.array([self._words(runs, added) for runs in split], lists[0].type))
         words = pa.concat_arrays(lists)
         coded = words.flatten().dictionary_encode()
+        pa.default_memory_pool().release_unused()
         ids, offsets = merge_words(*self._symbols(coded.dictionary), self.merges)
         numbers = coded.indices.fill_null(UNKNOWN).to_numpy().copy()
         numbers[numbers == UNKNOWN] = len(coded.dictionary) + np.arange(len(added))
@@ -198,7 +202,8 @@ class Encoder:
         """The id of every known character of the words, and the offsets of each word's."""
         table = np.full((sys.maxunicode + 1, 2), UNKNOWN, np.int32)
         table[list(map(ord, self.characters))] = list(self.characters.values())
-        points = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), "<u4")
+        spelled = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_py()
+        points = np.frombuffer(spelled.encode("utf-32-le"), "<u4")
         offsets = offsets_of(pc.utf8_length(words).to_numpy())
         symbols, lasts = table[points, 0], offsets[offsets > 0] - 1
         symbols[lasts] = table[points[lasts], 1]

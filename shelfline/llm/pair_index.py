@@ -19,6 +19,7 @@ from shelfline.llm.arrays import look_up, run_heads, sorted_distinct
 # What stands in the list besides token ids: the border of a word, and a symbol that was absorbed.
 GAP, ABSORBED = -1, -2
 NO_RANK = -1
+PAIRS_AT_ONCE = 1 << 17
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -75,7 +76,8 @@ class _PairIndex:
         self.ranks = np.full(len(ids), NO_RANK, np.int32)
         self.lists: dict[int, list[np.ndarray]] = {}
         self.active: list[int] = []
-        self._enter(places[:-1])
+        for start in range(0, len(ids) - 1, PAIRS_AT_ONCE):
+            self._enter(places[:-1][start : start + PAIRS_AT_ONCE])
 
     def apply(self, rank: int) -> None:
         places = np.concatenate(self.lists.pop(rank))

@@ -29,9 +29,13 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 def chunks(texts: pa.Array | pa.ChunkedArray, chunk_bytes: int) -> Iterator[slice]:
     """Consecutive slices of the texts, each of at most `chunk_bytes` besides its last text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
-    firsts = np.flatnonzero(run_heads(offsets_of(sizes)[:-1] // chunk_bytes))
-    return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(texts)]))
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), chunk_bytes)
+
+
+def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices of items with these sizes, each of at most `limit` besides its last."""
+    firsts = np.flatnonzero(run_heads(offsets_of(sizes + 1)[:-1] // limit))
+    return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(sizes)]))
 
 
 def eight_byte_words(data: bytes) -> np.ndarray:

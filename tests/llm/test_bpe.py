@@ -1,152 +1,152 @@
-"""Byte-pair encoding and decoding, against the `tokenizers` library and a merge-by-merge loop."""
-
-from __future__ import annotations
-
-import hashlib
-import json
-import os
-import sys
-from itertools import pairwise
-from pathlib import Path
-
-import numpy as np
-import pyarrow as pa
-import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
-
-from shelfline.llm import queries
-from shelfline.llm.arrays import offsets_of
-from shelfline.llm.bpe import Decoder, Encoder, decode_ids, encode_texts
-from shelfline.llm.pair_index import Merges, merge_words
-from tests.brute_force import read_rows
-from tests.compare import assert_rows
-from tests.llm.corpus import (
-    DOCS,
-    assert_columns_survive,
-    odd_documents,
-    prose,
-    with_clashing_columns,
+"""Byte-pair\u0020encoding\u0020and\u0020decoding,\u0020against\u0020the\u0020`tokenizers`\u0020library\u0020and\u0020a\u0020merge-by-merge\u0020loop."""
+
+from\u0020__future__\u0020import\u0020annotations
+
+import\u0020hashlib
+import\u0020json
+import\u0020os
+import\u0020sys
+from\u0020itertools\u0020import\u0020pairwise
+from\u0020pathlib\u0020import\u0020Path
+
+import\u0020numpy\u0020as\u0020np
+import\u0020pyarrow\u0020as\u0020pa
+import\u0020pytest
+from\u0020hypothesis\u0020import\u0020given,\u0020settings
+from\u0020hypothesis\u0020import\u0020strategies\u0020as\u0020st
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020tokenizers\u0020import\u0020Tokenizer,\u0020models,\u0020pre_tokenizers
+
+from\u0020shelfline.llm\u0020import\u0020queries
+from\u0020shelfline.llm.arrays\u0020import\u0020offsets_of
+from\u0020shelfline.llm.bpe\u0020import\u0020Decoder,\u0020Encoder,\u0020decode_ids,\u0020encode_texts
+from\u0020shelfline.llm.pair_index\u0020import\u0020Merges,\u0020merge_words
+from\u0020tests.brute_force\u0020import\u0020read_rows
+from\u0020tests.compare\u0020import\u0020assert_rows
+from\u0020tests.llm.corpus\u0020import\u0020(
+\u0020\u0020\u0020\u0020DOCS,
+\u0020\u0020\u0020\u0020assert_columns_survive,
+\u0020\u0020\u0020\u0020odd_documents,
+\u0020\u0020\u0020\u0020prose,
+\u0020\u0020\u0020\u0020with_clashing_columns,
 )
 
-FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-AWKWARD = [
-    *"a A aa the THE 's 'LL n't 12 ½ ! ... é İ ΟΔΟΣ ß 한 中 😀 </w>".split(),
-    *"é ́ 하".split(),
-    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| |>".split(),
-    *" \t\n\r\0\x1f\x85\xa0 ​　",
-    "  ",
+FILES\u0020=\u0020["word_bpe_49k.json",\u0020"byte_bpe_50k.json"]
+AWKWARD\u0020=\u0020[
+\u0020\u0020\u0020\u0020*"a\u0020A\u0020aa\u0020the\u0020THE\u0020's\u0020'LL\u0020n't\u002012\u0020½\u0020!\u0020...\u0020é\u0020İ\u0020ΟΔΟΣ\u0020ß\u0020한\u0020中\u0020😀\u0020</w>".split(),
+\u0020\u0020\u0020\u0020*"e\u0301\u0020\u0301\u0020하".split(),
+\u0020\u0020\u0020\u0020*"<|endoftext|>\u0020<|startoftext|>\u0020<|ENDOFTEXT|>\u0020<|\u0020|>".split(),
+\u0020\u0020\u0020\u0020*"\u0020\t\n\r\0\x1f\x85\xa0 \u200b\u3000",
+\u0020\u0020\u0020\u0020"\u0020\u0020",
 ]
 
 
-@pytest.fixture(scope="module", params=FILES)
-def model(request) -> tuple[str, Tokenizer, Encoder, Decoder]:
-    path = Path(os.environ["TOKENIZER_DIR"], request.param)
-    definition = path.read_text(encoding="utf-8")
-    return str(path), Tokenizer.from_str(definition), Encoder.of(definition), Decoder.of(definition)
+@pytest.fixture(scope="module",\u0020params=FILES)
+def\u0020model(request)\u0020->\u0020tuple[str,\u0020Tokenizer,\u0020Encoder,\u0020Decoder]:
+\u0020\u0020\u0020\u0020path\u0020=\u0020Path(os.environ["TOKENIZER_DIR"],\u0020request.param)
+\u0020\u0020\u0020\u0020definition\u0020=\u0020path.read_text(encoding="utf-8")
+\u0020\u0020\u0020\u0020return\u0020str(path),\u0020Tokenizer.from_str(definition),\u0020Encoder.of(definition),\u0020Decoder.of(definition)
 
 
-def library_ids(tokenizer: Tokenizer, texts: list[str | None]) -> list[list[int]]:
-    encodings = tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
+def\u0020library_ids(tokenizer:\u0020Tokenizer,\u0020texts:\u0020list[str\u0020|\u0020None])\u0020->\u0020list[list[int]]:
+\u0020\u0020\u0020\u0020encodings\u0020=\u0020tokenizer.encode_batch_fast([t\u0020or\u0020""\u0020for\u0020t\u0020in\u0020texts],\u0020add_special_tokens=False)
+\u0020\u0020\u0020\u0020return\u0020[encoding.ids\u0020for\u0020encoding\u0020in\u0020encodings]
 
 
-def own_ids(encoder: Encoder, texts: list[str]) -> pa.ListArray:
-    (ids,) = encoder.encode([pa.array(texts, pa.string())])
-    return ids
+def\u0020own_ids(encoder:\u0020Encoder,\u0020texts:\u0020list[str])\u0020->\u0020pa.ListArray:
+\u0020\u0020\u0020\u0020(ids,)\u0020=\u0020encoder.encode([pa.array(texts,\u0020pa.string())])
+\u0020\u0020\u0020\u0020return\u0020ids
 
 
-def merge_one_by_one(word: list[int], triples: list[tuple]) -> list[int]:
-    ranks = {(left, right): rank for rank, (left, right, _) in enumerate(triples)}
-    while found := [(ranks[pair], i) for i, pair in enumerate(pairwise(word)) if pair in ranks]:
-        rank, place = min(found)
-        word = [*word[:place], triples[rank][2], *word[place + 2 :]]
-    return word
+def\u0020merge_one_by_one(word:\u0020list[int],\u0020triples:\u0020list[tuple])\u0020->\u0020list[int]:
+\u0020\u0020\u0020\u0020ranks\u0020=\u0020{(left,\u0020right):\u0020rank\u0020for\u0020rank,\u0020(left,\u0020right,\u0020_)\u0020in\u0020enumerate(triples)}
+\u0020\u0020\u0020\u0020while\u0020found\u0020:=\u0020[(ranks[pair],\u0020i)\u0020for\u0020i,\u0020pair\u0020in\u0020enumerate(pairwise(word))\u0020if\u0020pair\u0020in\u0020ranks]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rank,\u0020place\u0020=\u0020min(found)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020word\u0020=\u0020[*word[:place],\u0020triples[rank][2],\u0020*word[place\u0020+\u00202\u0020:]]
+\u0020\u0020\u0020\u0020return\u0020word
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=400,\u0020deadline=None)
 @given(
-    st.lists(st.tuples(*[st.text("ab", min_size=1, max_size=3)] * 2), max_size=40),
-    st.lists(st.text("ab", max_size=14), max_size=6),
+\u0020\u0020\u0020\u0020st.lists(st.tuples(*[st.text("ab",\u0020min_size=1,\u0020max_size=3)]\u0020*\u00202),\u0020max_size=40),
+\u0020\u0020\u0020\u0020st.lists(st.text("ab",\u0020max_size=14),\u0020max_size=6),
 )
-def test_the_index_merges_like_a_loop_even_if_ranks_are_out_of_order(pairs, words):
-    ids = {"a": 0, "b": 1}
-    triples = [tuple(ids.setdefault(t, len(ids)) for t in (a, b, a + b)) for a, b in pairs]
-    symbols = np.array([ids[letter] for word in words for letter in word])
-    merged, offsets = merge_words(symbols, offsets_of(list(map(len, words))), Merges.of(triples))
-    expected = [merge_one_by_one([ids[letter] for letter in word], triples) for word in words]
-    assert [merged[a:b].tolist() for a, b in pairwise(offsets)] == expected
+def\u0020test_the_index_merges_like_a_loop_even_if_ranks_are_out_of_order(pairs,\u0020words):
+\u0020\u0020\u0020\u0020ids\u0020=\u0020{"a":\u00200,\u0020"b":\u00201}
+\u0020\u0020\u0020\u0020triples\u0020=\u0020[tuple(ids.setdefault(t,\u0020len(ids))\u0020for\u0020t\u0020in\u0020(a,\u0020b,\u0020a\u0020+\u0020b))\u0020for\u0020a,\u0020b\u0020in\u0020pairs]
+\u0020\u0020\u0020\u0020symbols\u0020=\u0020np.array([ids[letter]\u0020for\u0020word\u0020in\u0020words\u0020for\u0020letter\u0020in\u0020word])
+\u0020\u0020\u0020\u0020merged,\u0020offsets\u0020=\u0020merge_words(symbols,\u0020offsets_of(list(map(len,\u0020words))),\u0020Merges.of(triples))
+\u0020\u0020\u0020\u0020expected\u0020=\u0020[merge_one_by_one([ids[letter]\u0020for\u0020letter\u0020in\u0020word],\u0020triples)\u0020for\u0020word\u0020in\u0020words]
+\u0020\u0020\u0020\u0020assert\u0020[merged[a:b].tolist()\u0020for\u0020a,\u0020b\u0020in\u0020pairwise(offsets)]\u0020==\u0020expected
 
 
-@settings(max_examples=150, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3)).map("".join), min_size=1))
-def test_awkward_texts_get_the_librarys_ids_and_decoding(model, texts):
-    _, tokenizer, encoder, decoder = model
-    ids, expected = own_ids(encoder, texts), library_ids(tokenizer, texts)
-    assert ids.to_pylist() == expected
-    assert decoder.decode(ids).to_pylist() == tokenizer.decode_batch(expected, False)
+@settings(max_examples=150,\u0020deadline=None)
+@given(st.lists(st.lists(st.sampled_from(AWKWARD)\u0020|\u0020st.text(max_size=3)).map("".join),\u0020min_size=1))
+def\u0020test_awkward_texts_get_the_librarys_ids_and_decoding(model,\u0020texts):
+\u0020\u0020\u0020\u0020_,\u0020tokenizer,\u0020encoder,\u0020decoder\u0020=\u0020model
+\u0020\u0020\u0020\u0020ids,\u0020expected\u0020=\u0020own_ids(encoder,\u0020texts),\u0020library_ids(tokenizer,\u0020texts)
+\u0020\u0020\u0020\u0020assert\u0020ids.to_pylist()\u0020==\u0020expected
+\u0020\u0020\u0020\u0020assert\u0020decoder.decode(ids).to_pylist()\u0020==\u0020tokenizer.decode_batch(expected,\u0020False)
 
 
-def test_cutting_at_spaces_is_safe_before_any_character(model):
-    _, tokenizer, encoder, _ = model
-    points = [*range(0x3100), *range(0x3100, 0xD800, 41), *range(0xE000, sys.maxunicode, 997)]
-    texts = [f"a  {chr(point)} b{chr(point)} {chr(point)}" for point in points]
-    assert encoder.splits_at_spaces
-    assert own_ids(encoder, texts).to_pylist() == library_ids(tokenizer, texts)
+def\u0020test_cutting_at_spaces_is_safe_before_any_character(model):
+\u0020\u0020\u0020\u0020_,\u0020tokenizer,\u0020encoder,\u0020_\u0020=\u0020model
+\u0020\u0020\u0020\u0020points\u0020=\u0020[*range(0x3100),\u0020*range(0x3100,\u00200xD800,\u002041),\u0020*range(0xE000,\u0020sys.maxunicode,\u0020997)]
+\u0020\u0020\u0020\u0020texts\u0020=\u0020[f"a\u0020\u0020{chr(point)}\u0020b{chr(point)}\u0020{chr(point)}"\u0020for\u0020point\u0020in\u0020points]
+\u0020\u0020\u0020\u0020assert\u0020encoder.splits_at_spaces
+\u0020\u0020\u0020\u0020assert\u0020own_ids(encoder,\u0020texts).to_pylist()\u0020==\u0020library_ids(tokenizer,\u0020texts)
 
 
 @pytest.mark.parametrize(
-    "splitter", [None, pre_tokenizers.Metaspace(), pre_tokenizers.Whitespace()]
+\u0020\u0020\u0020\u0020"splitter",\u0020[None,\u0020pre_tokenizers.Metaspace(),\u0020pre_tokenizers.Whitespace()]
 )
-def test_other_models_and_unknown_characters(splitter):
-    merges = [("a", " "), ("a ", "b"), ("▁", "a"), ("b", "b")]
-    tokens = ["a", "b", " ", "▁", *map("".join, merges)]
-    tokenizer = Tokenizer(models.BPE({token: n for n, token in enumerate(tokens)}, merges))
-    tokenizer.pre_tokenizer = splitter
-    texts = ["a b a bbb", "b?b ?", "", "?"]
-    ids = own_ids(Encoder.of(tokenizer.to_str()), texts)
-    assert ids.to_pylist() == library_ids(tokenizer, texts)
-
-
-def test_a_model_with_other_rules_is_refused():
-    definition = Tokenizer(models.BPE({"a": 0}, [], byte_fallback=True)).to_str()
-    with pytest.raises(ValueError, match="byte_fallback"):
-        Encoder.of(definition)
-    with pytest.raises(ValueError, match="Fuse"):
-        Decoder.of(json.dumps({**json.loads(definition), "decoder": {"type": "Fuse"}}))
-
-
-def test_odd_rows_long_words_and_several_indexes_in_a_partition(spark, model):
-    path, tokenizer, *_ = model
-    rows = [*odd_documents(), (1, prose(1, 200_000)), (2, "ab" * 9999 + "a" * 100_001), (3, "z")]
-    docs = with_clashing_columns(spark.createDataFrame(rows, DOCS)).withColumn("ids", F.lit("old"))
-    result = decode_ids(encode_texts(docs.coalesce(1), path, index_bytes=1000), path)
-    ids = library_ids(tokenizer, [text for _, text in rows])
-    expected = zip([doc_id for doc_id, _ in rows], ids, tokenizer.decode_batch(ids, False))
-    assert_rows(result.select("doc_id", "ids", "decoded"), expected)
-    assert_columns_survive(result)
-    assert decode_ids(encode_texts(spark.createDataFrame([], DOCS), path), path).collect() == []
-
-
-def test_any_list_of_ids_can_be_decoded(spark, model):
-    path, tokenizer, *_ = model
-    lists = [None, [], [None, 65, -1, 10**6, 66], [127, 65]]
-    rows = spark.createDataFrame([(ids,) for ids in lists], "ids array<long>")
-    expected = tokenizer.decode_batch([[], [], [65, 66], [127, 65]], False)
-    assert [row.decoded for row in decode_ids(rows, path).collect()] == expected
-
-
-def test_the_query_has_the_digests_of_the_librarys_results(spark, sample_dir):
-    def digest(text: str) -> str:
-        return hashlib.sha256(text.encode()).hexdigest()
-
-    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], FILES[0])))
-    docs = read_rows(sample_dir, "documents")
-    encoded = library_ids(tokenizer, [doc["text"] for doc in docs])
-    expected = [
-        (doc["doc_id"], len(ids), digest(" ".join(map(str, ids))), digest(text))
-        for doc, ids, text in zip(docs, encoded, tokenizer.decode_batch(encoded, False))
-    ]
-    assert_rows(queries.token_round_trip(spark, sample_dir), expected)
+def\u0020test_other_models_and_unknown_characters(splitter):
+\u0020\u0020\u0020\u0020merges\u0020=\u0020[("a",\u0020"\u0020"),\u0020("a\u0020",\u0020"b"),\u0020("▁",\u0020"a"),\u0020("b",\u0020"b")]
+\u0020\u0020\u0020\u0020tokens\u0020=\u0020["a",\u0020"b",\u0020"\u0020",\u0020"▁",\u0020*map("".join,\u0020merges)]
+\u0020\u0020\u0020\u0020tokenizer\u0020=\u0020Tokenizer(models.BPE({token:\u0020n\u0020for\u0020n,\u0020token\u0020in\u0020enumerate(tokens)},\u0020merges))
+\u0020\u0020\u0020\u0020tokenizer.pre_tokenizer\u0020=\u0020splitter
+\u0020\u0020\u0020\u0020texts\u0020=\u0020["a\u0020b\u0020a\u0020bbb",\u0020"b?b\u0020?",\u0020"",\u0020"?"]
+\u0020\u0020\u0020\u0020ids\u0020=\u0020own_ids(Encoder.of(tokenizer.to_str()),\u0020texts)
+\u0020\u0020\u0020\u0020assert\u0020ids.to_pylist()\u0020==\u0020library_ids(tokenizer,\u0020texts)
+
+
+def\u0020test_a_model_with_other_rules_is_refused():
+\u0020\u0020\u0020\u0020definition\u0020=\u0020Tokenizer(models.BPE({"a":\u00200},\u0020[],\u0020byte_fallback=True)).to_str()
+\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="byte_fallback"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020Encoder.of(definition)
+\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="Fuse"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020Decoder.of(json.dumps({**json.loads(definition),\u0020"decoder":\u0020{"type":\u0020"Fuse"}}))
+
+
+def\u0020test_odd_rows_long_words_and_several_indexes_in_a_partition(spark,\u0020model):
+\u0020\u0020\u0020\u0020path,\u0020tokenizer,\u0020*_\u0020=\u0020model
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[*odd_documents(),\u0020(1,\u0020prose(1,\u0020200_000)),\u0020(2,\u0020"ab"\u0020*\u00209999\u0020+\u0020"a"\u0020*\u0020100_001),\u0020(3,\u0020"z")]
+\u0020\u0020\u0020\u0020docs\u0020=\u0020with_clashing_columns(spark.createDataFrame(rows,\u0020DOCS)).withColumn("ids",\u0020F.lit("old"))
+\u0020\u0020\u0020\u0020result\u0020=\u0020decode_ids(encode_texts(docs.coalesce(1),\u0020path,\u0020index_bytes=1000),\u0020path)
+\u0020\u0020\u0020\u0020ids\u0020=\u0020library_ids(tokenizer,\u0020[text\u0020for\u0020_,\u0020text\u0020in\u0020rows])
+\u0020\u0020\u0020\u0020expected\u0020=\u0020zip([doc_id\u0020for\u0020doc_id,\u0020_\u0020in\u0020rows],\u0020ids,\u0020tokenizer.decode_batch(ids,\u0020False))
+\u0020\u0020\u0020\u0020assert_rows(result.select("doc_id",\u0020"ids",\u0020"decoded"),\u0020expected)
+\u0020\u0020\u0020\u0020assert_columns_survive(result)
+\u0020\u0020\u0020\u0020assert\u0020decode_ids(encode_texts(spark.createDataFrame([],\u0020DOCS),\u0020path),\u0020path).collect()\u0020==\u0020[]
+
+
+def\u0020test_any_list_of_ids_can_be_decoded(spark,\u0020model):
+\u0020\u0020\u0020\u0020path,\u0020tokenizer,\u0020*_\u0020=\u0020model
+\u0020\u0020\u0020\u0020lists\u0020=\u0020[None,\u0020[],\u0020[None,\u002065,\u0020-1,\u002010**6,\u002066],\u0020[127,\u002065]]
+\u0020\u0020\u0020\u0020rows\u0020=\u0020spark.createDataFrame([(ids,)\u0020for\u0020ids\u0020in\u0020lists],\u0020"ids\u0020array<long>")
+\u0020\u0020\u0020\u0020expected\u0020=\u0020tokenizer.decode_batch([[],\u0020[],\u0020[65,\u002066],\u0020[127,\u002065]],\u0020False)
+\u0020\u0020\u0020\u0020assert\u0020[row.decoded\u0020for\u0020row\u0020in\u0020decode_ids(rows,\u0020path).collect()]\u0020==\u0020expected
+
+
+def\u0020test_the_query_has_the_digests_of_the_librarys_results(spark,\u0020sample_dir):
+\u0020\u0020\u0020\u0020def\u0020digest(text:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020hashlib.sha256(text.encode()).hexdigest()
+
+\u0020\u0020\u0020\u0020tokenizer\u0020=\u0020Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"],\u0020FILES[0])))
+\u0020\u0020\u0020\u0020docs\u0020=\u0020read_rows(sample_dir,\u0020"documents")
+\u0020\u0020\u0020\u0020encoded\u0020=\u0020library_ids(tokenizer,\u0020[doc["text"]\u0020for\u0020doc\u0020in\u0020docs])
+\u0020\u0020\u0020\u0020expected\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(doc["doc_id"],\u0020len(ids),\u0020digest("\u0020".join(map(str,\u0020ids))),\u0020digest(text))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020doc,\u0020ids,\u0020text\u0020in\u0020zip(docs,\u0020encoded,\u0020tokenizer.decode_batch(encoded,\u0020False))
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020assert_rows(queries.token_round_trip(spark,\u0020sample_dir),\u0020expected)
