@@ -12,21 +12,31 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.analytics import queries as reports
-from shelfline.config import CATEGORY_RULES, FEED_FOLDERS, KINDS, CategoryRule, FeedGroup
+from shelfline.config import (
+    CATEGORY_RULES,
+    CURATED_AREA,
+    FEED_FOLDERS,
+    KINDS,
+    CategoryRule,
+    FeedGroup,
+)
 from shelfline.models import queries as models
 from shelfline.operators import previews
 from shelfline.operators import queries as steps
 from shelfline.plans import cleaning, loading
+from shelfline.plans.ledger import account_for_lake
 from shelfline.plans.rejections import reload_rejected
+from shelfline.plans.resync import resync_lake
 from shelfline.quality import queries as audits
 from shelfline.schemas import COLUMNS, WarehouseTable, scratch_tables
 from shelfline.session import build_session
 from shelfline.sinks.batches import BatchStore
+from shelfline.sinks.catalog import CatalogWarehouse
 from shelfline.sinks.jdbc import JdbcWarehouse
 from shelfline.sinks.layouts import DatedTables, Layout, SnapshotFolders
-from shelfline.sinks.warehouse import CatalogWarehouse, Warehouse, create_tables, warehouse_tables
+from shelfline.sinks.warehouse import Warehouse, create_tables, warehouse_tables
 from shelfline.sources import raw, tables
-from shelfline.streaming.ingest import start_cleaning
+from shelfline.streaming.ingest import start_watching
 
 # Credentials come from the environment, so that they stay out of process lists and shell history.
 CREDENTIAL_VARIABLES = {"user": "SHELFLINE_JDBC_USER", "password": "SHELFLINE_JDBC_PASSWORD"}
@@ -91,17 +101,14 @@ def _describe(rejections: loading.Rejections) -> str:
 
 def clean(spark: SparkSession, args: argparse.Namespace) -> object:
     """Clean one JSON snapshot, or all below a folder, into per-snapshot Parquet folders."""
-    job = (spark, args.input, args.output, _rules(spark, args))
-    return cleaning.clean_snapshot_files(*job, args.typed_fields)
+    return cleaning.clean_snapshot_files(spark, args.input, args.output, _rules(spark, args))
 
 
 def clean_day(spark: SparkSession, args: argparse.Namespace) -> object:
     """Clean one feed's snapshots of one date."""
     job = (spark, args.root, args.feed, args.date, _groups(spark, args), _rules(spark, args))
-    if args.typed_fields and args.layout != "folders":
-        raise SystemExit("--typed-fields needs --layout folders")
     if not args.replace:
-        return cleaning.run_daily_cleaning(*job, _layout(spark, args), args.typed_fields)
+        return cleaning.run_daily_cleaning(*job, _layout(spark, args))
     if args.layout == "folders":
         raise SystemExit("--replace needs the dated layout")
     return cleaning.reclean_day(*job)
@@ -114,12 +121,24 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> object:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> object:
     """Clean snapshots as they land."""
-    files = raw.stream_snapshots(spark, args.root, _groups(spark, args), args.max_files)
-    output = DatedTables.in_lake(spark, args.root)
-    start_cleaning(files, output, _rules(spark, args), args.interval).awaitTermination()
+    job = (spark, args.root, _groups(spark, args), DatedTables.in_lake(spark, args.root))
+    start_watching(*job, _rules(spark, args), args.interval, args.max_files).awaitTermination()
     return "all landed files are cleaned"
 
 
+def account(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Clean the dated snapshots that are not done yet, and store a ledger of every file."""
+    job = (spark, args.root, _groups(spark, args), _rules(spark, args))
+    ledger = account_for_lake(*job, skipped=[CURATED_AREA, loading.JOURNAL_AREA, *args.skip])
+    outcomes = sorted(ledger.groupBy("outcome").count().collect())
+    return "\n".join(f"{outcome}: {count} files" for outcome, count in outcomes)
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Finish showing the per-snapshot folders of a run that stopped, instead of repeating it."""
+    return f"{SnapshotFolders(spark, args.output).drafts.resume()} rows published"
+
+
 def create(spark: SparkSession, args: argparse.Namespace) -> object:
     """Create the warehouse tables of each feed, or the three tables of a scratch schema."""
     warehouse = _warehouse(spark, args)
@@ -159,6 +178,13 @@ def reload(spark: SparkSession, args: argparse.Namespace) -> object:
     return "all rejected rows are loaded"
 
 
+def resync(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Remove surplus rows from the warehouse tables and add missing ones, to match the lake."""
+    job = (spark, args.root, _warehouse(spark, args), args.feeds, _layout(spark, args))
+    changes = sorted(resync_lake(*job).groupBy("table_name").sum("removed", "added").collect())
+    return "\n".join("{}: {} rows removed, {} added".format(*change) for change in changes)
+
+
 def run_day(spark: SparkSession, args: argparse.Namespace) -> object:
     """Clean and load one date of all feeds."""
     job = (spark, args.root, args.date, _groups(spark, args), _warehouse(spark, args))
@@ -177,7 +203,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    names = ("rules", "lake", "day", "feed", "warehouse", "once", "names", "types")
+    names = ("rules", "lake", "day", "feed", "warehouse", "once", "names", "layout")
     shared = {name: argparse.ArgumentParser(add_help=False) for name in names}
     add = {name: options.add_argument for name, options in shared.items()}
     add["rules"]("--settings", help="folder with the tables feed_groups and category_rules")
@@ -185,14 +211,13 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     add["lake"]("--groups", type=_pair, action="append", default=[], metavar="FEED=NAME,NAME")
     add["day"]("--date", type=_date, default=dt.date.today(), help="default: today")
     add["feed"]("--feed", required=True)
-    add["feed"]("--layout", choices=("dated", "folders"), default="dated")
+    add["layout"]("--layout", choices=("dated", "folders"), default="dated")
     add["warehouse"]("--schema", default="preprocessed_data")
     add["warehouse"]("--jdbc-url", help="default: tables in Spark's own catalog")
     add["warehouse"]("--jdbc-option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
     add["warehouse"]("--location", help="where new catalog tables keep their files")
     add["once"]("--load-id", help="runs with one id load a feed and date only once")
     add["names"]("--rename", type=_pair, action="append", default=[], metavar="COLUMN=NAME_THERE")
-    add["types"]("--typed-fields", action="store_true", help="store unknown fields as columns too")
     return shared
 
 
@@ -212,15 +237,19 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
-    add = command(clean, "rules", "types")
+    add = command(clean, "rules")
     add("input")
     add("output")
-    add = command(clean_day, "lake", "rules", "day", "feed", "types")
+    add = command(clean_day, "lake", "rules", "day", "feed", "layout")
     add("--replace", action="store_true", help="replace the date's output instead of appending")
     command(backfill, "lake", "rules")
     add = command(watch, "lake", "rules")
     add("--interval", help="such as '1 minute'; without it the job ends when it has caught up")
-    add("--max-files", type=int, help="per batch")
+    add("--max-files", type=int, help="about so many per batch")
+    add = command(account, "lake", "rules")
+    add("--skip", nargs="+", default=[], metavar="FOLDER", help="of the lake, to leave out")
+    add = command(publish)
+    add("output", help="the folder that the stopped run wrote to")
     add = command(create, "warehouse")
     add("--feeds", nargs="+", default=list(FEED_FOLDERS))
     add("--scratch", action="store_true")
@@ -231,10 +260,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("--journal", required=True, help="folder that keeps the rejected rows")
     add("--kind", choices=KINDS)
     add("--scratch", action="store_true", help="the table is one of the scratch schema's")
-    command(load_day, "lake", "rules", "day", "feed", "warehouse", "once", "names")
+    command(load_day, "lake", "rules", "day", "feed", "layout", "warehouse", "once", "names")
     add = command(reload, "warehouse")
     add("journal", help="folder that keeps the rejected rows, such as <root>/load_journal")
     add("--feeds", nargs="+", default=list(FEED_FOLDERS))
+    add = command(resync, "layout", "warehouse")
+    add("root", help="folder or URI that holds the cleaned tables")
+    add("--feeds", nargs="+", help="default: all that have cleaned rows")
     command(run_day, "lake", "rules", "day", "warehouse", "once")
     add = command(report)
     add("name", choices=sorted(available_reports()), metavar="NAME", help="one of: %(choices)s")

@@ -72,6 +72,10 @@ KNOWN_FIELDS = (*KEPT_FIELDS, *UNWANTED_FIELDS)
 # Columns that say where a row came from. All three tables carry those that the input has.
 LINEAGE_COLUMNS = ("feed", "source_group", "source_path", "record_id")
 
+# The maps that hold a product's unknown fields as texts, and the types that its file gives them.
+EXTRA_FIELDS = "extra_fields"
+EXTRA_TYPES = "extra_types"
+
 
 @dataclass(frozen=True)
 class CategoryRule:

@@ -53,7 +53,8 @@ def _quote_fractions(text: Column) -> Column:
     return F.regexp_replace(text, rf"(?s)\G((?:{other})*+)({FRACTION})", '$1"$2"')
 
 
-def _keep_spelling(text: Column) -> Column:
+def keep_spelling(text: Column) -> Column:
+    """JSON text whose numbers stay as they are spelled when they are read as strings."""
     return F.when(text.rlike(RESPELLED), _quote_fractions(text)).otherwise(text)
 
 
@@ -95,6 +96,29 @@ def _record(members: Column, ignore_case: bool = True, marked: bool = False) ->
     )
 
 
+def text_maps(body: Column) -> Column:
+    """The objects of a body as maps of texts, with a null among them if the body is corrupt."""
+    single = F.array(F.from_json(body, TEXT_MAP, PARSER_OPTIONS))
+    return F.coalesce(F.from_json(body, f"array<{TEXT_MAP}>", PARSER_OPTIONS), single)
+
+
+def is_one_value(body: Column) -> Column:
+    """Whether a body parses to its very end."""
+    followed = F.concat(F.lit("["), body, F.lit('\n,"end of body"]'))
+    values = F.from_json(followed, "array<string>", PARSER_OPTIONS)
+    return F.slice(values, 2, 2).eqNullSafe(F.lit(["end of body"]))
+
+
+def marked_members(body: Column) -> Column:
+    """The `key` as spelled and the `value` of every member of a body's records; null if corrupt.
+
+    The values are texts from which their kinds can be told. At any depth, a string starts with an
+    added space, and a fraction is a string without one.
+    """
+    objects = F.transform(F.array(_quote_fractions(_mark_strings(body))), text_maps)[0]
+    return F.flatten(F.transform(objects, lambda members: F.map_entries(members)))
+
+
 def parse_records(body: Column, ignore_case: bool = True, with_kinds: bool = False) -> Column:
     """The records of a body: its first JSON value, if that is an object or an array of objects.
 
@@ -103,10 +127,6 @@ def parse_records(body: Column, ignore_case: bool = True, with_kinds: bool = Fal
     without. A record's texts never depend on the other records of its body.
     """
 
-    def objects(text: Column) -> Column:
-        single = F.array(F.from_json(text, TEXT_MAP, PARSER_OPTIONS))
-        return F.coalesce(F.from_json(text, f"array<{TEXT_MAP}>", PARSER_OPTIONS), single)
-
     def parse(text: Column, marked: bool) -> Column:
         def records(found: Column) -> Column:
             only_objects = F.forall(found, lambda members: members.isNotNull())
@@ -114,7 +134,7 @@ def parse_records(body: Column, ignore_case: bool = True, with_kinds: bool = Fal
             return F.when(only_objects, indexed)
 
         # Passing through a one-element array names each result, so that it is computed only once.
-        return F.transform(F.transform(F.array(text), objects), records)[0]
+        return F.transform(F.transform(F.array(text), text_maps), records)[0]
 
     typed = parse(_quote_fractions(_mark_strings(body)), marked=True)
     if with_kinds:
@@ -141,7 +161,7 @@ def flag_labels(record: Column) -> Column:
     """The elements of a record's flag list, or the untrimmed pieces of its comma-separated text."""
     text = field_text(record, "flaglist")
     is_list = F.coalesce(field_kind(record, "flaglist") == "array", text.startswith("["))
-    elements = F.from_json(_keep_spelling(text), "array<string>")
+    elements = F.from_json(keep_spelling(text), "array<string>")
     return F.when(is_list, elements).otherwise(F.split(text, ","))
 
 
@@ -151,7 +171,7 @@ def review_items(text: Column) -> Column:
     def pick(item: Column) -> Column:
         return F.struct(*(field_text(item, name).alias(name) for name in REVIEW_FIELDS))
 
-    exact = _keep_spelling(text)
+    exact = keep_spelling(text)
     # Only a list that holds something other than objects needs to be read item by item.
     each_item = F.array_compact(F.from_json(exact, "array<string>", PARSER_OPTIONS))
     items = F.coalesce(

@@ -44,3 +44,14 @@ def too_wide(table: WarehouseTable) -> Column:
     """The conformed columns whose text exceeds their width in bytes, joined by ','; else ''."""
     texts = [column for column in table.columns if column.width]
     return F.concat_ws(",", *(F.when(F.octet_length(c.name) > c.width, c.name) for c in texts))
+
+
+def row_digest(table: WarehouseTable) -> Column:
+    """A SHA-256 that conformed rows share if all their columns are equal, null equalling null."""
+    # Adding zero makes -0.0 and 0.0 one value, as they are to a database.
+    values = (
+        (F.col(c.name) + 0.0 if c.base_type == "FLOAT" else F.col(c.name)).alias(c.name)
+        for c in table.columns
+    )
+    text = F.to_json(F.struct(*values), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.unhex(F.sha2(text, 256))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -12,13 +14,27 @@ def profile_input(frame: DataFrame) -> DataFrame:
     return per_partition.agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
         F.count("*").alias("partitions"),
-        F.lit(len(frame.columns)).alias("column_count"),
-        F.lit(
-            ", ".join(f"{name} {data_type}" for name, data_type in frame.dtypes)
-        ).alias("columns"),
+        *(F.lit(value).alias(name) for name, value in _shape(frame).items()),
     )
 
 
+def profiled(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """The same rows, profiled by the write that takes them, at the cost of no job or scan.
+
+    After that write, the function gives `row_count`, `column_count`, `columns` and the value of
+    each aggregate in `measures`. Called before, it waits for the write.
+    """
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    observed = frame.observe(observation, F.count("*").alias("row_count"), *named)
+    return observed, lambda: {**observation.get, **_shape(frame)}
+
+
+def _shape(frame: DataFrame) -> dict:
+    columns = ", ".join(f"{name} {data_type}" for name, data_type in frame.dtypes)
+    return {"column_count": len(frame.columns), "columns": columns}
+
+
 def halve_partitions(frame: DataFrame) -> DataFrame:
     """Merges the partitions pairwise without a shuffle.
 

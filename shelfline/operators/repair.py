@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.json import COMMENT, STRING, parse_records
+from shelfline.functions.json import COMMENT, STRING, is_one_value, parse_records
 from shelfline.operators.columns import with_computed
 from shelfline.operators.snapshots import parse_bodies
 
@@ -53,6 +53,8 @@ def repair_files(files: DataFrame) -> DataFrame:
     """
     read = F.coalesce(F.array_size("records"), F.lit(0))
     counted = parse_bodies(files).withColumn("records_read", read).drop("records")
+    # Only the files that are corrupt, or go on after their first value, reach the Python worker.
+    counted = counted.where((F.col("records_read") == 0) | ~is_one_value(F.col("body")))
     objects = F.col("objects")
     suspect = with_computed(counted, "objects", leading_objects(F.col("body")))
     suspect = suspect.where(F.size(objects) > F.col("records_read"))

@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.config import FIELD_ALIASES, KEPT_FIELDS, KNOWN_FIELDS
+from shelfline.config import EXTRA_FIELDS, EXTRA_TYPES, FIELD_ALIASES, KEPT_FIELDS, KNOWN_FIELDS
 from shelfline.functions import json
-from shelfline.functions.numbers import parse_indicator, strict_int, without
+from shelfline.functions.casts import from_text
+from shelfline.functions.inference import member_types
+from shelfline.functions.numbers import parse_indicator, strict_int
 from shelfline.operators.columns import applied, with_computed
 
 CORRUPT = "corrupt"
 NO_NAMES = "no_names"
-EXTRA_FIELDS = "extra_fields"
-EXTRA_TYPES = "extra_types"
 
 
 def parse_bodies(files: DataFrame, ignore_case: bool = True, with_kinds: bool = False) -> DataFrame:
@@ -53,11 +53,22 @@ def _unknown_fields(record: Column) -> Column:
     return F.map_from_entries(entries)
 
 
+def _unknown_members(body: Column) -> Column:
+    def is_unknown(key: Column) -> Column:
+        return ~key.isin(*KNOWN_FIELDS)
+
+    # Only the files with such a field need the slower parse that tells the kinds of values.
+    concerned = F.exists(F.flatten("records.keys"), is_unknown)
+    members = F.filter(json.marked_members(body), lambda member: is_unknown(F.lower(member.key)))
+    return F.when(concerned, members)
+
+
 def split_files(files: DataFrame) -> DataFrame:
-    """One row per record with the raw fields that cleaning keeps, from a single parse of each body.
+    """One row per record with the raw fields that cleaning keeps, from a single read of each body.
 
     An unusable file gives one row without a `record_id`, which keeps its `reason` and `body`.
-    Fields that no rule knows are kept as text in the map `extra_fields`.
+    Fields that no rule knows are kept as text in the map `extra_fields`, by their lower-cased name.
+    `extra_types` has their spelling and the type that all their values in this file have together.
     """
     carried = [name for name in files.columns if name not in ("path", "body")]
     usable = F.col("reason").isNull()
@@ -67,6 +78,7 @@ def split_files(files: DataFrame) -> DataFrame:
         "reason",
         F.when(~usable, F.col("body")).alias("body"),
         F.when(F.col("records").isNotNull(), F.size("records")).otherwise(0).alias("file_records"),
+        member_types(applied(_unknown_members, "body"), ignore_case=True).alias(EXTRA_TYPES),
         F.when(usable, F.col("records")).alias("records"),
     )
     rows = rows.select("*", F.posexplode_outer("records").alias("position", "record"))
@@ -79,13 +91,14 @@ def split_files(files: DataFrame) -> DataFrame:
         F.col("position").cast("bigint").alias("record_id"),
         *(applied(_raw_field, "record", name).alias(name) for name in KEPT_FIELDS),
         applied(_unknown_fields, "record").alias(EXTRA_FIELDS),
+        EXTRA_TYPES,
     )
 
 
 def records_of(split: DataFrame) -> DataFrame:
     """The raw records among the rows of `split_files`."""
     records = split.where(F.col("record_id").isNotNull())
-    return records.drop("reason", "body", "file_records", "landed_at")
+    return records.drop("reason", "body", "file_records", "landed_at", "bytes")
 
 
 def files_of(split: DataFrame) -> DataFrame:
@@ -129,18 +142,11 @@ def spelled_fields(files: DataFrame) -> DataFrame:
 
 
 def with_extra_columns(products: DataFrame, schema: T.StructType | str) -> DataFrame:
-    """Adds the unknown fields that `schema` names as typed columns; what does not fit is null.
+    """Gives the unknown fields that `schema` names the types it asks for; a misfit is null.
 
-    Stored products keep all such fields as text, so that files which disagree on a field's type can
-    share a table. `file_schemas` says which fields and types a file has.
+    This pins a type for a consumer, whatever the stored column has widened to.
     """
-
-    def typed(field: T.StructField) -> Column:
-        text = F.col(EXTRA_FIELDS)[field.name.lower()]
-        if isinstance(field.dataType, (T.ArrayType, T.StructType)):
-            return F.from_json(text, field.dataType, json.PARSER_OPTIONS)
-        is_decimal = isinstance(field.dataType, T.DecimalType)
-        return (without(text, ",") if is_decimal else text).try_cast(field.dataType)
-
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return products.withColumns({field.name: typed(field) for field in fields})
+    texts = F.col(EXTRA_FIELDS)
+    typed = {field.name: from_text(texts[field.name.lower()], field.dataType) for field in fields}
+    return products.withColumns(typed)

@@ -1,4 +1,4 @@
-"""The cleaning jobs. Each parses its raw files once, however many there are, in one application."""
+"""The cleaning jobs. Each lists and reads its raw files once, however many there are."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
+from itertools import batched
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,33 +17,25 @@ from pyspark.sql import functions as F
 from shelfline.config import (
     CATEGORY_RULES,
     CURATED_AREA,
-    PRODUCT,
     RAW_AREA,
     CategoryRule,
     FeedGroup,
     groups_of,
 )
-from shelfline.functions.paths import (
-    UNDATED,
-    directory_of,
-    feed_of,
-    file_name,
-    name_date,
-    run_dates,
-)
+from shelfline.functions.paths import directory_of, feed_of, file_name, name_date, run_dates
 from shelfline.operators import snapshots
-from shelfline.operators.joins import broadcast_if_small
 from shelfline.operators.normalize import Tables, normalize_feeds, normalize_snapshots
-from shelfline.quality.files import unknown_field_types
 from shelfline.session import cached, collect_few
 from shelfline.sinks.batches import MAX_PARTITIONS
 from shelfline.sinks.layouts import FILES, DatedTables, Layout, SnapshotFolders
 from shelfline.sources import raw
+from shelfline.sources.listing import Listing
 from shelfline.storage import Storage, escape_glob
 
 log = logging.getLogger(__name__)
 
 MAX_RECORDS_PER_TASK = 100_000
+DATES_PER_BATCH = 7
 
 
 @dataclass(frozen=True)
@@ -61,14 +55,11 @@ def clean_files(
     files: DataFrame,
     store: Callable[[Tables], None],
     rules: Sequence[CategoryRule] = CATEGORY_RULES,
-    typed_fields: bool = False,
 ) -> CleaningReport:
     """Cleans whole files (`path`, `body`) and hands the three tables and `files` to `store`.
 
     An unusable file is set aside in `files` and stops no other. Unknown fields, however many,
-    reach the products as text in the map `extra_fields`; `with_extra_columns` types them.
-    `typed_fields` costs a second read, and adds the types that each file gives its own unknown
-    fields. `SnapshotFolders` then stores those fields as columns too.
+    come with the types that their own file gives them, and either layout stores them as columns.
     """
     with cached(snapshots.split_files(files)) as split:
         handled = snapshots.files_of(split)
@@ -85,9 +76,6 @@ def clean_files(
             # One task must parse a JSON file, but need not also clean and write all its records.
             records = records.hint("rebalance", "source_path", "record_id")
         tables = normalize_snapshots(records, rules)
-        if typed_fields:
-            types = broadcast_if_small(unknown_field_types(files))
-            tables[PRODUCT] = tables[PRODUCT].join(types, "source_path", "left")
         store({**tables, FILES: handled})
     level = logging.WARNING if report.corrupt_files or report.nameless_files else logging.INFO
     log.log(level, "%s", report)
@@ -99,7 +87,6 @@ def clean_snapshot_files(
     input_path: str,
     output_dir: str,
     rules: Sequence[CategoryRule] = CATEGORY_RULES,
-    typed_fields: bool = False,
 ) -> CleaningReport:
     """Cleans one snapshot, or all below a folder, into `pp_<stem>_<kind>` folders in `output_dir`.
 
@@ -112,13 +99,12 @@ def clean_snapshot_files(
     directory = path if storage.is_directory(path) else path.rpartition("/")[0]
     in_lake = re.fullmatch(rf"(.*)/({RAW_AREA}(?:/.*)?)", directory)
     root, source_dir = in_lake.groups() if in_lake else (directory, "")
-    files = raw.scan_files(spark, f"{root}/", [escape_glob(path)])
     # Input and output may both be the lake's root.
-    files = files.where(~F.col("path").startswith(f"{CURATED_AREA}/"))
+    files = raw.scan_files(spark, f"{root}/", [escape_glob(path)], skipped=[CURATED_AREA])
     folders = SnapshotFolders(spark, output_dir, source_dir)
     group = file_name(directory_of(F.col("path")))
     placed = files.withColumns({"feed": feed_of(F.col("path")), "source_group": group})
-    return clean_files(placed, folders.append, rules, typed_fields)
+    return clean_files(placed, folders.append, rules)
 
 
 def run_daily_cleaning(
@@ -129,7 +115,6 @@ def run_daily_cleaning(
     groups: Sequence[FeedGroup],
     rules: Sequence[CategoryRule] = CATEGORY_RULES,
     layout: Layout | None = None,
-    typed_fields: bool = False,
 ) -> CleaningReport:
     """Cleans the feed's files of one date and appends them, by default to `DatedTables`.
 
@@ -137,7 +122,7 @@ def run_daily_cleaning(
     """
     files = raw.scan_snapshots_for_date(spark, root, groups_of(feed, groups), run_date)
     layout = layout or DatedTables.in_lake(spark, root)
-    return clean_files(files, layout.append, rules, typed_fields)
+    return clean_files(files, layout.append, rules)
 
 
 def clean_all_dates(
@@ -146,20 +131,21 @@ def clean_all_dates(
     groups: Sequence[FeedGroup],
     layout: Layout,
     rules: Sequence[CategoryRule] = CATEGORY_RULES,
-    typed_fields: bool = False,
+    dates_per_batch: int | None = None,
 ) -> CleaningReport:
-    """Appends the groups' files date by date, however late they landed. Undated ones are left out.
+    """Appends the groups' files of every date, however late they landed, but no undated one.
 
-    A name with two dates counts for the first. Unlike `backfill_cleaning` this works with either
-    layout, but takes no note of what is already stored.
+    All dates share one scan, unless `dates_per_batch` has them follow each other. Unlike
+    `backfill_cleaning` this works with either layout, but takes no note of what is already stored.
     """
-    date = F.date_format(name_date(file_name(F.col("path"))), "yyyyMMdd")
-    found = raw.scan_snapshots(spark, root, groups).select(date).dropna().distinct()
-    report = CleaningReport()
-    for (day,) in sorted(collect_few(found, "file dates", MAX_PARTITIONS)):
-        files = raw.scan_snapshots_for_date(spark, root, groups, day).where(date == day)
-        report += clean_files(files, layout.append, rules, typed_fields)
-    return report
+    listing, date = raw.list_snapshots(spark, root, groups), name_date(file_name(F.col("path")))
+    batches = [date.isNotNull()]
+    if dates_per_batch:
+        found = listing.files.select(date.cast("string")).dropna().distinct()
+        days = sorted(day for (day,) in collect_few(found, "file dates", MAX_PARTITIONS))
+        batches = [date.cast("string").isin(*few) for few in batched(days, dates_per_batch)]
+    scans = (listing.narrowed(listing.files.where(batch)).read() for batch in batches)
+    return sum((clean_files(files, layout.append, rules) for files in scans), CleaningReport())
 
 
 def reclean_day(
@@ -183,7 +169,7 @@ def backfill_cleaning(
     groups: Sequence[FeedGroup],
     rules: Sequence[CategoryRule] = CATEGORY_RULES,
     tables: DatedTables | None = None,
-    dates_per_batch: int = 7,
+    dates_per_batch: int = DATES_PER_BATCH,
 ) -> CleaningReport:
     """Cleans every file of the groups that is not done yet, a few dates at a time.
 
@@ -191,15 +177,28 @@ def backfill_cleaning(
     point and started again: it loses at most the batch in hand and never stores a file twice.
     """
     tables = tables or DatedTables.in_lake(spark, root)
-    dates = file_dates(unfinished_files(raw.scan_snapshots(spark, root, groups), tables))
+    return clean_unfinished(raw.list_snapshots(spark, root, groups), tables, rules, dates_per_batch)
+
+
+def clean_unfinished(
+    listing: Listing,
+    tables: DatedTables,
+    rules: Sequence[CategoryRule] = CATEGORY_RULES,
+    dates_per_batch: int = DATES_PER_BATCH,
+    files_per_batch: int | None = None,
+) -> CleaningReport:
+    """Cleans the listed files that `tables` does not have yet, and opens no other.
+
+    A batch holds at most `dates_per_batch` dates, and about `files_per_batch` files if that is set.
+    """
     report = CleaningReport()
-    for start in range(0, len(dates), dates_per_batch):
-        batch = dates[start : start + dates_per_batch]
-        first_dates = ",".join(date.partition("-")[0] for date in batch)
-        names = None if UNDATED in batch else f"*{{{first_dates}}}*"
-        files = raw.scan_snapshots(spark, root, groups, names)
-        due = unfinished_files(files.where(_file_date().isin(batch)), tables, batch)
-        report += clean_files(due, tables.append, rules)
+    for dates in batched(file_dates(unfinished_files(listing.files, tables)), dates_per_batch):
+        of_dates = listing.files.where(_file_date().isin(*dates))
+        due = listing.narrowed(unfinished_files(of_dates, tables, dates))
+        parts = ceil(due.count / files_per_batch) if files_per_batch else 1
+        for part in range(parts):
+            files = due.read().where(F.pmod(F.xxhash64("path"), parts) == part)
+            report += clean_files(files, tables.append, rules)
     return report
 
 

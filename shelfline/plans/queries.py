@@ -21,10 +21,11 @@ from shelfline.quality.reconcile import reconcile
 from shelfline.schemas import WarehouseTable, column_names
 from shelfline.session import new_id, run_together, work_dir
 from shelfline.sinks.batches import BatchStore
+from shelfline.sinks.catalog import CatalogWarehouse
 from shelfline.sinks.jdbc import trial_database
 from shelfline.sinks.layouts import DatedTables, listed_in
 from shelfline.sinks.parquet import sink_parquet_append, write_table
-from shelfline.sinks.warehouse import CatalogWarehouse, create_tables, warehouse_tables
+from shelfline.sinks.warehouse import create_tables, warehouse_tables
 from shelfline.sources import tables
 from shelfline.sources.curated import scan_parquet
 from shelfline.storage import join_path

@@ -41,9 +41,8 @@ def reload_rejected(
 
 def _rejected(table: WarehouseTable, journal: BatchStore, loads: list[str]) -> DataFrame:
     stored = journal.read(REJECTED, lambda partition: partition["load_id"] in loads)
-    schema = ", ".join(f"`{column.name}` {column.spark_type}" for column in table.columns)
     rows = stored.where(F.col("table_name") == table.name)
-    return rows.select(F.from_json("row", schema).alias("row")).select("row.*")
+    return rows.select(F.from_json("row", table.spark_schema).alias("row")).select("row.*")
 
 
 def _done_key(table: WarehouseTable, load: str) -> str:

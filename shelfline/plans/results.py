@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfline.config import FLAG, KINDS, PRODUCT, REVIEW
+from shelfline.config import EXTRA_TYPES, FLAG, KINDS, PRODUCT, REVIEW
+from shelfline.datatypes import FIELD
+from shelfline.functions.casts import SCALARS, exact_text, scalars
+from shelfline.operators.columns import column
 from shelfline.operators.normalize import stack_kinds, union_all
 from shelfline.plans.loading import Rejections
-from shelfline.schemas import WarehouseTable
+from shelfline.schemas import WarehouseTable, column_names
+from shelfline.sinks.typed_fields import RESERVED_NAMES, field_name
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.curated import scan_folders
+from shelfline.sources.footers import scans_by_footer
 
 ROW_COUNTS = {PRODUCT: "product_rows", FLAG: "flag_rows", REVIEW: "review_rows"}
+FIELD_VALUES_SCHEMA = "path string, goodsname string, field string, data_type string, value string"
 WIDTH_CHANGES_SCHEMA = (
     "table_name string, column_name string, old_width int, new_width int, max_bytes int, "
     "first_rows bigint, row_count bigint"
@@ -49,6 +57,58 @@ def rows_per_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def file_field_values(spark: SparkSession, root: str) -> DataFrame:
+    """One row per product in the folders below `root` and unknown field of its file.
+
+    `field` is spelled as in that file, `data_type` is the type that its column is stored in, and
+    `value` its text, which is null for doubles, lists and objects.
+    """
+
+    @cache
+    def described(name: str, data_type: T.DataType) -> Column:
+        return F.struct(
+            F.lit(field_name(name)).alias("name"),
+            F.lit(data_type.simpleString()).alias("data_type"),
+            exact_text(column(name), data_type).alias("value"),
+        )
+
+    parts, known = [spark.createDataFrame([], FIELD_VALUES_SCHEMA)], column_names(PRODUCT)
+    spelled = F.filter(F.map_keys(EXTRA_TYPES), lambda field: F.lower(field) == F.col("name"))
+    is_product = F.col("_metadata.file_path").rlike(rf"_{PRODUCT}/[^/]*\z")
+    for scan in scans_by_footer(spark, [root], recursiveFileLookup=True):
+        unknown = [f for f in scan.schema if f.name not in (*known, *RESERVED_NAMES)]
+        if unknown and {"goodsname", EXTRA_TYPES} <= set(scan.columns):
+            values = F.inline(F.array(*(described(f.name, f.dataType) for f in unknown)))
+            rows = scan.where(is_product).select("source_path", "goodsname", EXTRA_TYPES, values)
+            field = F.explode(spelled).alias("field")
+            parts.append(rows.select(_path(), "goodsname", field, "data_type", "value"))
+    return union_all(parts)
+
+
+def table_field_values(products: DataFrame) -> DataFrame:
+    """One row per product of a dated table and scalar, at any depth, in its unknown fields.
+
+    `data_type` is the type of the whole `field`. See `scalars` for `place` and `value`.
+    """
+
+    def described(field: str, name: str, data_type: T.DataType) -> Column:
+        return F.struct(
+            F.lit(field).alias("field"),
+            F.lit(data_type.simpleString()).alias("data_type"),
+            scalars(column(name), data_type).alias("scalars"),
+        )
+
+    unknown = [field for field in products.schema if FIELD in field.metadata]
+    fields = F.array(*(described(f.metadata[FIELD], f.name, f.dataType) for f in unknown))
+    typed = fields.cast(f"array<struct<field: string, data_type: string, scalars: {SCALARS}>>")
+    rows = products.select(_path(), "goodsname", F.inline_outer(typed))
+    return rows.select("path", "goodsname", "field", "data_type", F.inline("scalars"))
+
+
+def _path() -> Column:
+    return F.col("source_path").alias("path")
+
+
 def loaded_rows(warehouse: Warehouse, tables: Iterable[WarehouseTable]) -> DataFrame:
     """The rows of warehouse tables of one kind, with their `table_name`."""
     return union_all(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions import directory_of, file_name, parse_price, strict_timestamp
+from shelfline.functions import clean_name, directory_of, file_name, parse_price, strict_timestamp
+from shelfline.operators.columns import applied
 from shelfline.operators.joins import join_back
 from shelfline.session import checkpointed
 
@@ -27,6 +30,54 @@ MIN_LOG_SPREAD = 0.1
 MIN_RATE_SPREAD = 0.05
 
 
+@dataclass(frozen=True)
+class FaultLimits:
+    """How far a delivery may stray from what is usual for its list before it counts as broken."""
+
+    least_size: float = 0.6
+    price_factor: float = 2.0
+    rate_rise: float = 0.3
+
+
+def judge_deliveries(records: DataFrame, limits: FaultLimits = FaultLimits()) -> DataFrame:
+    """One row per `source`, `source_path` and `landed_at`, with its measures and if it is `broken`.
+
+    The measures are its `records`, the `median_price` of those that have one, and the shares
+    `bad_names`, `bad_prices` and `bad_times` that cleaning cannot use. What is usual is their exact
+    median over the deliveries of the same source, directory and list. A list with too few
+    deliveries to tell has no broken one.
+    """
+    price, path = applied(parse_price, "saleprice"), F.col("source_path")
+    faults = {
+        "bad_names": F.coalesce(applied(clean_name, "goodsname"), F.lit("")) == "",
+        "bad_prices": F.col("price").isNull(),
+        "bad_times": applied(strict_timestamp, "createdat").isNull(),
+    }
+    priced = records.withColumn("price", F.when(price > 0, price))
+    measured = priced.groupBy("source", "source_path", "landed_at").agg(
+        F.count("*").alias("records"),
+        F.median("price").alias("median_price"),
+        *(F.avg(fault.cast("int")).alias(name) for name, fault in faults.items()),
+    )
+    place = F.concat_ws("/", directory_of(path), F.regexp_extract(file_name(path), LIST_IN_NAME, 1))
+    deliveries = checkpointed(measured.withColumn("list", place))
+    medians = (F.median(name).alias(name) for name in ("records", "median_price", *faults))
+    lists = deliveries.groupBy("source", "list").agg(
+        F.count("*").alias("deliveries"), F.struct(*medians).alias("usual")
+    )
+
+    level, usual = F.col("median_price"), F.col("usual")
+    signs = F.array(
+        F.col("records") < limits.least_size * usual["records"],
+        level * limits.price_factor < usual["median_price"],
+        level > limits.price_factor * usual["median_price"],
+        *(F.col(name) > usual[name] + limits.rate_rise for name in faults),
+    )
+    broken = (F.col("deliveries") >= MIN_SNAPSHOTS) & F.array_max(signs)
+    judged = join_back(deliveries, lists, ["source", "list"])
+    return judged.select(*measured.columns, broken.alias("broken"))
+
+
 def _delivery_measures(records: DataFrame) -> DataFrame:
     path, price = F.col("source_path"), parse_price(F.col("saleprice"))
     list_name = F.concat_ws(

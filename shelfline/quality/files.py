@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.config import KNOWN_FIELDS, FeedGroup
-from shelfline.functions.numbers import without
+from shelfline.functions.inference import member_types
+from shelfline.functions.json import marked_members
 from shelfline.functions.paths import directory_of, file_name, name_date
-from shelfline.operators.snapshots import EXTRA_TYPES, parse_bodies, spelled_fields
-
-BIGINT_DIGITS = 20
-MAX_DECIMAL_DIGITS = 38
+from shelfline.operators.columns import applied
+from shelfline.operators.snapshots import parse_bodies, spelled_fields
 
 
 def file_profiles(files: DataFrame) -> DataFrame:
@@ -49,49 +48,11 @@ def field_types(files: DataFrame) -> DataFrame:
     texts and nulls say nothing, and values of several kinds make a string. Unlike the reader, this
     infers any number of files in one job without mixing them.
     """
-    text, kind, digits = F.col("text"), F.col("kind"), F.col("digits")
-    values = spelled_fields(files.select("path", "body")).withColumn("digits", without(text, ","))
-    is_whole = (kind == "number") & ~text.contains(".") & text.try_cast("bigint").isNotNull()
-    is_decimal = (
-        kind.isin("number", "string") & digits.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
-    )
-    family = (
-        F.when((kind == "null") | (text == ""), F.lit(None))
-        .when(is_decimal, "number")
-        .otherwise(kind)
-    )
-
-    def count_digits(pattern: str) -> Column:
-        return F.length(F.regexp_extract(digits, pattern, 1))
-
-    whole_digits = (
-        F.when(is_whole, BIGINT_DIGITS)
-        .when(is_decimal, count_digits(r"\A[+-]?0*([0-9]*)"))
-        .when(kind == "number", MAX_DECIMAL_DIGITS + 1)
-    )
-    structure = F.when(kind.isin("array", "object"), F.try_parse_json(text))
-    fields = values.withColumn("family", family).groupBy("path", "field").agg(
-        F.when(F.min("family") == F.max("family"), F.min("family")).alias("family"),
-        F.bool_and(is_whole | F.col("family").isNull()).alias("whole"),
-        F.max(whole_digits).alias("whole_digits"),
-        F.coalesce(F.max(F.when(is_decimal, count_digits(r"\.([0-9]*)"))), F.lit(0)).alias("scale"),
-        F.schema_of_variant_agg(structure).alias("nested"),
-    )
-    precision = F.greatest(F.col("whole_digits") + F.col("scale"), F.lit(1))
-    number = (
-        F.when(F.col("whole"), "BIGINT")
-        .when(precision > MAX_DECIMAL_DIGITS, "DOUBLE")
-        .otherwise(F.format_string("DECIMAL(%d,%d)", precision, "scale"))
-    )
-    nested = F.regexp_replace("nested", r"(?<=<|: )(VOID|VARIANT)(?=[>,])", "STRING")
-    nested = F.regexp_replace(nested, r"\bOBJECT<", "STRUCT<")
-    data_type = (
-        F.when(F.col("family") == "number", number)
-        .when(F.col("family") == "boolean", "BOOLEAN")
-        .when(F.col("family").isNotNull() & F.col("nested").contains("<"), nested)
-        .otherwise("STRING")
-    )
-    return fields.select("path", "field", data_type.alias("data_type"))
+    types = member_types(applied(marked_members, "body"))
+    fields = files.select("path", types.alias("types")).select("path", F.explode("types"))
+    # Quoted member names are stepped over, whatever they spell.
+    closed = F.regexp_replace("value", r"\G((?:`[^`]*+`|[^`V])*+)VOID", "$1STRING")
+    return fields.select("path", F.col("key").alias("field"), closed.alias("data_type"))
 
 
 def file_schemas(files: DataFrame) -> DataFrame:
@@ -110,39 +71,19 @@ def file_schemas(files: DataFrame) -> DataFrame:
     )
 
 
-def unknown_field_types(files: DataFrame) -> DataFrame:
-    """Per `source_path` with unknown fields: `extra_types`, from each one's name to its type.
-
-    Keys that differ only in case are one field. That is a string if their types differ, and so is
-    a field with an object that is always empty, for which Parquet has no type.
-    """
-
-    def is_unknown(key: Column) -> Column:
-        return ~F.lower(key).isin(*KNOWN_FIELDS)
-
-    # Only these files need the slower parse that tells the kinds of values.
-    concerned = parse_bodies(files).where(F.exists(F.flatten("records.keys"), is_unknown))
-    fields = field_types(concerned).where(is_unknown(F.col("field")))
-    data_type = F.min("data_type")
-    storable = (data_type == F.max("data_type")) & ~data_type.contains("STRUCT<>")
-    entry = F.struct(F.min("field"), F.when(storable, data_type).otherwise("STRING"))
-    entries = fields.groupBy("path", F.lower("field")).agg(entry.alias("entry"))
-    types = F.map_from_entries(F.sort_array(F.collect_list("entry"))).alias(EXTRA_TYPES)
-    return entries.groupBy(F.col("path").alias("source_path")).agg(types)
+def passed_over(groups: Sequence[FeedGroup]) -> Column:
+    """Why no date's run takes a `path`: `unlisted_directory` or `no_date`; null if one does."""
+    path = F.col("path")
+    listed = directory_of(path).isin([group.directory for group in groups])
+    undated = name_date(file_name(path)).isNull()
+    return F.when(~listed, "unlisted_directory").when(undated, "no_date")
 
 
 def missed_files(files: DataFrame, groups: Sequence[FeedGroup]) -> DataFrame:
     """The files that no daily run takes: in an `unlisted_directory`, with `no_date`, or `late`."""
-    path = F.col("path")
-    listed = F.array_contains(F.lit([group.directory for group in groups]), directory_of(path))
     delay = F.datediff(F.col("landed_at").cast("date"), "file_date")
-    reason = (
-        F.when(~listed, "unlisted_directory")
-        .when(F.col("file_date").isNull(), "no_date")
-        .when(delay > 0, "late")
-    )
-    judged = files.withColumn("file_date", name_date(file_name(path))).withColumn("reason", reason)
+    reason = F.coalesce(passed_over(groups), F.when(delay > 0, "late"))
+    dated = files.withColumn("file_date", name_date(file_name(F.col("path"))))
+    missed = dated.withColumn("reason", reason).where(F.col("reason").isNotNull())
     days_late = F.when(F.col("reason") == "late", delay).alias("days_late")
-    return (
-        judged.where(F.col("reason").isNotNull()).select("path", "reason", "file_date", days_late)
-    )
+    return missed.select("path", "reason", "file_date", days_late)

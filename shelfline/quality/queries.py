@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfline.operators.normalize import union_all
 from shelfline.quality import anomalies, files, records, staged
 from shelfline.sources import tables
 
+CRAWL_COLUMNS = ("source_path", "landed_at", "goodsname", "saleprice", "createdat")
+
 
 def profile_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records and which fields each raw file holds before any cleaning."""
@@ -48,9 +52,17 @@ def unread_capacity_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_broken_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery of the three crawls, flagged if it is far from what is usual for its list."""
+    crawls = (
+        tables.read_table(spark, data_dir, name).select(F.lit(name).alias("source"), *CRAWL_COLUMNS)
+        for name in (*tables.LISTING_TABLES.values(), tables.NIGHT_LISTINGS)
+    )
+    return anomalies.judge_deliveries(union_all(crawls))
+
+
+def snapshot_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot scored against its list's usual size, price level and null rates."""
-    columns = ("source_path", "landed_at", "goodsname", "saleprice", "createdat")
-    return anomalies.broken_snapshots(tables.all_listings(spark, data_dir, *columns))
+    return anomalies.broken_snapshots(tables.all_listings(spark, data_dir, *CRAWL_COLUMNS))
 
 
 def warehouse_width_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,3 +126,29 @@ FROM (
         avgreview IS NULL OR avgreview NOT BETWEEN 1 AND 5 AS odd_rating
     FROM staged_products)
 GROUP BY ALL"""
+
+_CRAWLS = " UNION ALL ".join(
+    f"SELECT '{table}' AS source, source_path, landed_at, goodsname, saleprice, createdat "
+    f"FROM {table}"
+    for table in ("rank_listings", "brand_listings", "night_listings")
+)
+
+DETECT_BROKEN_SNAPSHOTS = f"""
+SELECT *, count(*) OVER list >= 5 AND coalesce(
+        records < 0.6::DOUBLE * median(records) OVER list
+        OR median_price < median(median_price) OVER list / 2
+        OR median_price > median(median_price) OVER list * 2
+        OR bad_names > median(bad_names) OVER list + 0.3
+        OR bad_prices > median(bad_prices) OVER list + 0.3
+        OR bad_times > median(bad_times) OVER list + 0.3, false) AS broken
+FROM (
+    SELECT source, source_path, landed_at, count(*) AS records,
+        median(price::DOUBLE) FILTER (price > 0) AS median_price,
+        count(*) FILTER (coalesce(name, '') = '') / count(*) AS bad_names,
+        count(*) FILTER (coalesce(price, 0) <= 0) / count(*) AS bad_prices,
+        count(*) FILTER (time IS NULL) / count(*) AS bad_times
+    FROM (SELECT *, {x.whole_part("saleprice", ",")} AS price, {x.clean_name()} AS name,
+        {x.timestamp()} AS time FROM ({_CRAWLS}))
+    GROUP BY ALL)
+WINDOW list AS (PARTITION BY source, {x.directory("source_path")},
+    regexp_extract({x.file_name()}, '_l[0-9]+_'))"""

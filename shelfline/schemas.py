@@ -48,6 +48,10 @@ class WarehouseTable:
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    @property
+    def spark_schema(self) -> str:
+        return ", ".join(f"`{column.name}` {column.spark_type}" for column in self.columns)
+
     def with_column(self, current_name: str, **changes) -> WarehouseTable:
         """The same table with one column's name, width or source changed."""
         columns = tuple(

@@ -2,16 +2,20 @@
 
 A job writes each batch to folders of its own and then publishes it with one small log entry:
 
-    <root>/<table>/batch=<id>/<partition>=<value>/part-*.parquet
+    <root>/<table>/batch=<id>-<schema id>/<partition>=<value>/part-*.parquet
     <root>/_log/
 
 Readers see only published folders. So a job that stops between two writes leaves nothing half
 done, a retried batch is recognised by its key, and replacing a partition overwrites no file.
+
+A batch may bring new columns and other types. The table then has all columns, each in a type wide
+enough for every batch, and older files are converted as they are read.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import hashlib
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote
@@ -20,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfline.operators.evolution import agreeing_groups, in_schema, widest_schema
+from shelfline.operators.normalize import union_all
 from shelfline.session import cached, collect_few, new_id, run_together
 from shelfline.sinks.commit_log import CommitLog
 from shelfline.storage import Storage, escape_glob, join_path
@@ -94,13 +100,18 @@ class BatchStore:
         if self.has(key):
             return None
         retired = {table: self.folders(table, where) for table, where in (replace or {}).items()}
-        batch = f"batch={new_id()}"
-        writes = (partial(self.write, t, batch, rows, partition_by) for t, rows in tables.items())
+        batch, writes, fields = new_id(), [], {}
+        for table, rows in tables.items():
+            schema = rows.schema.toNullable()
+            schema_id = hashlib.sha1(schema.json().encode()).hexdigest()[:12]
+            fields[table] = {schema_id: schema.jsonValue()["fields"]}
+            folder = f"batch={batch}-{schema_id}"
+            writes.append(partial(self.write, table, folder, rows, partition_by))
         return {
             "key": key,
             "added": dict(zip(tables, run_together(self.spark, writes))),
             "retired": retired,
-            "fields": {table: rows.schema.jsonValue()["fields"] for table, rows in tables.items()},
+            "fields": fields,
         }
 
     def publish(self, entry: dict | None) -> bool:
@@ -135,8 +146,8 @@ class BatchStore:
     ) -> None:
         """Rewrites the chosen partitions, filled by many small batches, as one batch.
 
-        `fold` may merge rows that readers would merge anyway. Batches that are appended meanwhile
-        stay as they are.
+        The new files have the table's current types. `fold` may merge rows that readers would merge
+        anyway. Batches that are appended meanwhile stay as they are.
         """
         batches = {partition_values(folder)["batch"] for folder in self.folders(table, where)}
 
@@ -190,19 +201,32 @@ class BatchStore:
         schema: T.StructType | str | None = None,
     ) -> DataFrame:
         """The rows in the chosen partitions. With `schema`, the table need not exist yet."""
-        schema = self._schema(table) or schema
+        paths, base = defaultdict(list), join_path(self.root, table)
+        for folder in self.folders(table, where):
+            schema_id = partition_values(folder)["batch"].partition("-")[2]
+            paths[schema_id].append(escape_glob(join_path(base, folder)))
+        written = self._schemas(table)
+        schema = widest_schema(written.values()) or schema
         if schema is None:
             raise LookupError(f"nothing is published in table {table!r} under {self.root}")
-        empty = self.spark.createDataFrame([], schema).limit(0)
-        base = join_path(self.root, table)
-        paths = [escape_glob(join_path(base, folder)) for folder in self.folders(table, where)]
         if not paths:
-            return empty
-        # Declaring the batch id keeps Spark from guessing a number or date type for it.
-        stored = T.StructType([*empty.schema, T.StructField("batch", T.StringType())])
-        rows = self.spark.read.schema(stored).option("basePath", base).parquet(*paths)
-        return rows.select(*(f"`{name}`" for name in empty.columns))
-
-    def _schema(self, table: str) -> T.StructType | None:
-        fields = [T.StructField.fromJson(field) for field in self._log.fields(table)]
-        return T.StructType(fields).toNullable() if fields else None
+            return self.spark.createDataFrame([], schema).limit(0)
+
+        def scan(types: Mapping[str, T.DataType], schema_ids: list[str]) -> DataFrame:
+            stored = [T.StructField(f.name, types.get(f.name.lower(), f.dataType)) for f in schema]
+            # Declaring the batch id keeps Spark from guessing a number or date type for it.
+            reader = self.spark.read.schema(T.StructType(stored).add("batch", "string"))
+            folders = (path for schema_id in schema_ids for path in paths[schema_id])
+            rows = reader.option("basePath", base).parquet(*folders)
+            return rows.select(*in_schema(rows, schema))
+
+        types = {key: {f.name.lower(): f.dataType for f in written[key]} for key in paths}
+        return union_all(scan(*group) for group in agreeing_groups(types))
+
+    def schema(self, table: str) -> T.StructType:
+        """Every column that the table was ever given, in a type that holds all its values."""
+        return widest_schema(self._schemas(table).values())
+
+    def _schemas(self, table: str) -> dict[str, T.StructType]:
+        described = self._log.fields(table).items()
+        return {key: T.StructType.fromJson({"fields": fields}) for key, fields in described}

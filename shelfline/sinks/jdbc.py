@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, ExitStack, closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.schemas import WarehouseColumn, WarehouseTable
-from shelfline.session import checkpointed, is_single_machine, new_id
-from shelfline.sinks.warehouse import checked_name
+from shelfline.session import is_single_machine, new_id, shared_dir
+from shelfline.sinks.warehouse import checked_name, staged_rows
+from shelfline.storage import Storage
 
 # Connection properties that are meant for Spark's JDBC source and not for the database.
 SPARK_OPTIONS = ("driver", "batchsize", "numpartitions", "isolationlevel", "fetchsize")
@@ -75,26 +76,36 @@ class JdbcWarehouse:
             if not database.has_table(self.schema, LOAD_LOG.name):
                 self._create(database, LOAD_LOG)
 
-    def append(self, table: WarehouseTable, rows: DataFrame, load_id: str | None = None) -> None:
+    def table_names(self) -> list[str]:
         with self._database() as database:
-            if load_id and self._has_load(database, table, load_id):
-                return
-            staging_name = f"staging_{new_id()}"
-            staging = database.quote(self.schema, staging_name)
-            names = {name: database.fold(name) for name in (*table.column_names, ROW_NUMBER)}
+            return database.tables(self.schema)
 
-        # The checkpoint fixes the row numbers, so that a retried task repeats the same ones.
-        numbered = rows.select(
-            *table.column_names, F.monotonically_increasing_id().alias(ROW_NUMBER)
-        )
-        numbered = checkpointed(numbered).withColumnsRenamed(names)
-        try:
-            sink_jdbc_append(numbered, self.url, staging, self._staging_properties(table, names))
-            self._publish(table, staging, load_id)
-        finally:
+    def scratch(self) -> AbstractContextManager[str]:
+        shared = shared_dir(self.spark)
+        return Storage(self.spark, shared).scratch(shared, "load")
+
+    def append(self, table: WarehouseTable, rows: DataFrame, load_id: str | None = None) -> None:
+        if not self._has_load(table, load_id):
+            with self._written(table, rows) as folder:
+                self.adopt(table, folder, load_id)
+
+    def adopt(self, table: WarehouseTable, folder: str, load_id: str | None = None) -> None:
+        if self._has_load(table, load_id):
+            return
+        with self._staging(table, folder) as staging, self._database() as database:
+            self._insert(database, table, staging)
+            if load_id:
+                log = database.quote(self.schema, LOAD_LOG.name)
+                entry = f"'{checked_name(table.name)}', '{checked_name(load_id)}'"
+                database.execute(f"INSERT INTO {log} VALUES ({entry})")
+
+    def amend(self, table: WarehouseTable, remove: DataFrame, add: DataFrame) -> None:
+        with ExitStack() as stack:
+            folders = [stack.enter_context(self._written(table, rows)) for rows in (remove, add)]
+            doomed, added = (stack.enter_context(self._staging(table, f)) for f in folders)
             with self._database() as database:
-                if database.has_table(self.schema, staging_name):
-                    database.execute(f"DROP TABLE {staging}")
+                self._delete(database, table, doomed)
+                self._insert(database, table, added)
 
     def widen(self, table: WarehouseTable, widths: Mapping[str, int]) -> None:
         with self._database() as database:
@@ -132,21 +143,62 @@ class JdbcWarehouse:
             return self.properties
         return {**self.properties, "createTableColumnTypes": ", ".join(texts)}
 
-    def _publish(self, table: WarehouseTable, staging: str, load_id: str | None) -> None:
+    @contextmanager
+    def _written(self, table: WarehouseTable, rows: DataFrame) -> Iterator[str]:
+        with self.scratch() as folder:
+            typed = (F.col(c.name).cast(c.spark_type).alias(c.name) for c in table.columns)
+            rows.select(*typed).write.parquet(folder)
+            yield folder
+
+    @contextmanager
+    def _staging(self, table: WarehouseTable, folder: str) -> Iterator[str]:
+        """A table of the database with the folder's rows, for the length of a block."""
         with self._database() as database:
-            target = database.quote(self.schema, table.name)
-            quoted = {column: database.quote(column.name) for column in table.columns}
-            names = ", ".join(quoted.values())
-            values = ", ".join(
-                f"CAST({name} AS {column.sql_type}) AS {name}" if column.width else name
-                for column, name in quoted.items()
-            )
-            distinct = f"SELECT DISTINCT {database.quote(ROW_NUMBER)}, {values} FROM {staging}"
-            database.execute(f"INSERT INTO {target} ({names}) SELECT {names} FROM ({distinct}) s")
-            if load_id:
-                log = database.quote(self.schema, LOAD_LOG.name)
-                entry = f"'{checked_name(table.name)}', '{checked_name(load_id)}'"
-                database.execute(f"INSERT INTO {log} VALUES ({entry})")
+            staging_name = f"staging_{new_id()}"
+            staging = database.quote(self.schema, staging_name)
+            names = {name: database.fold(name) for name in (*table.column_names, ROW_NUMBER)}
+        # The rows come straight from files, so a retried task repeats the same numbers.
+        rows = staged_rows(self.spark, table, folder)
+        numbered = rows.withColumn(ROW_NUMBER, F.monotonically_increasing_id())
+        try:
+            properties = self._staging_properties(table, names)
+            sink_jdbc_append(numbered.withColumnsRenamed(names), self.url, staging, properties)
+            yield staging
+        finally:
+            with self._database() as database:
+                if database.has_table(self.schema, staging_name):
+                    database.execute(f"DROP TABLE {staging}")
+
+    def _insert(self, database: _Database, table: WarehouseTable, staging: str) -> None:
+        target = database.quote(self.schema, table.name)
+        names = ", ".join(map(database.quote, table.column_names))
+        rows = self._distinct_rows(database, table, staging)
+        database.execute(f"INSERT INTO {target} ({names}) SELECT {names} FROM ({rows}) s")
+
+    def _delete(self, database: _Database, table: WarehouseTable, staging: str) -> None:
+        target = database.quote(self.schema, table.name)
+
+        def same(column: WarehouseColumn) -> str:
+            own, other = (f"{side}.{database.quote(column.name)}" for side in (target, "s"))
+            if column.width:
+                # Plain equalities allow a hash join. Some databases ignore trailing blanks in them.
+                lengths = f"COALESCE(LENGTH({own}), -1) = COALESCE(LENGTH({other}), -1)"
+                return f"COALESCE({own}, '') = COALESCE({other}, '') AND {lengths}"
+            value = f"CAST({own} AS REAL)" if column.base_type == "FLOAT" else own
+            return f"({value} = {other} OR {own} IS NULL AND {other} IS NULL)"
+
+        rows = self._distinct_rows(database, table, staging)
+        matching = f"SELECT 1 FROM ({rows}) s WHERE {' AND '.join(map(same, table.columns))}"
+        database.execute(f"DELETE FROM {target} WHERE EXISTS ({matching})")
+
+    @staticmethod
+    def _distinct_rows(database: _Database, table: WarehouseTable, staging: str) -> str:
+        quoted = {column: database.quote(column.name) for column in table.columns}
+        values = ", ".join(
+            f"CAST({name} AS {column.sql_type}) AS {name}" if column.width else name
+            for column, name in quoted.items()
+        )
+        return f"SELECT DISTINCT {database.quote(ROW_NUMBER)}, {values} FROM {staging}"
 
     def _create(self, database: _Database, table: WarehouseTable) -> None:
         columns = ", ".join(f"{database.quote(c.name)} {c.sql_type}" for c in table.columns)
@@ -156,9 +208,13 @@ class JdbcWarehouse:
         log = database.quote(self.schema, LOAD_LOG.name)
         return f"{log} WHERE {database.quote('table_name')} = '{checked_name(table.name)}'"
 
-    def _has_load(self, database: _Database, table: WarehouseTable, load_id: str) -> bool:
-        same_load = f"{database.quote('load_id')} = '{checked_name(load_id)}'"
-        return database.finds(f"SELECT 1 FROM {self._log_entries(database, table)} AND {same_load}")
+    def _has_load(self, table: WarehouseTable, load_id: str | None) -> bool:
+        if not load_id:
+            return False
+        with self._database() as database:
+            same_load = f"{database.quote('load_id')} = '{checked_name(load_id)}'"
+            entries = self._log_entries(database, table)
+            return database.finds(f"SELECT 1 FROM {entries} AND {same_load}")
 
     @contextmanager
     def _database(self) -> Iterator[_Database]:
@@ -240,6 +296,11 @@ class _Database:
             self._catalog.getTables(None, *key, None), "TABLE_SCHEM", "TABLE_NAME"
         )
 
+    def tables(self, schema: str) -> list[str]:
+        found = self._catalog.getTables(None, self.fold(schema), "%", None)
+        rows = self._rows(found, "TABLE_SCHEM", "TABLE_NAME")
+        return sorted(name.lower() for owner, name in rows if owner == self.fold(schema))
+
     def columns(self, schema: str, table: str) -> list[tuple[str, str]]:
         found = self._catalog.getColumns(None, self.fold(schema), self.fold(table), None)
         rows = self._rows(found, "COLUMN_NAME", "DATA_TYPE", "TYPE_NAME", "COLUMN_SIZE")

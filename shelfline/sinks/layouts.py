@@ -1,30 +1,38 @@
 """The two ways of laying out cleaned tables. The daily jobs work with either.
 
 Besides the three kinds, both store a `files` table: one row per raw file with its number of records
-and, if it was unusable, the reason and its text.
+and, if it was unusable, the reason and its text. Both store every unknown field as a typed column.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Collection, Mapping, Sequence
-from functools import partial
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.config import CURATED_AREA, KINDS, FeedGroup, feeds_of, groups_of
+from shelfline.config import (
+    CURATED_AREA,
+    FEED_FOLDERS,
+    KINDS,
+    PRODUCT,
+    FeedGroup,
+    feeds_of,
+    groups_of,
+)
 from shelfline.functions import paths
 from shelfline.functions.times import local_time
 from shelfline.operators.columns import add_missing_columns
-from shelfline.operators.snapshots import EXTRA_TYPES
-from shelfline.session import run_together
-from shelfline.sinks.batches import BatchStore, PartitionFilter
-from shelfline.sinks.parquet import append_to_folders, sink_parquet_append
-from shelfline.sinks.typed_fields import append_typed
-from shelfline.sources.curated import scan_curated_for_date, stored_schema
+from shelfline.operators.normalize import union_all
+from shelfline.sinks.batches import NULL_PARTITION, BatchStore, PartitionFilter
+from shelfline.sinks.drafts import Drafts
+from shelfline.sinks.parquet import write_drafts
+from shelfline.sinks.typed_fields import UnknownFields
+from shelfline.sources.curated import scan_curated_for_date, scan_folders, stored_schema
 from shelfline.sources.raw import compact_run_date
 from shelfline.storage import join_path
 
@@ -42,11 +50,16 @@ class Layout(Protocol):
     ) -> DataFrame:
         """The groups' rows from files whose name contains the date, with their `folder`."""
 
+    def read_appends(self, kind: str) -> DataFrame:
+        """All rows of a kind, with the columns by which `first_appends` tells double runs."""
+
 
 class DatedTables:
     """One table per kind, partitioned by `feed` and `file_date`, published a batch at a time.
 
     This is the layout for large volumes: few, large files, and the three tables never disagree.
+    The product table gains a column for each new field, and a column widens when a later file needs
+    it. Its type is then that of all the field's raw values together, whatever order they came in.
     """
 
     PARTITIONS = ("feed", "file_date")
@@ -62,7 +75,7 @@ class DatedTables:
 
     def append(self, tables: Mapping[str, DataFrame], key: str | None = None) -> None:
         """Adds rows to all tables at once. A batch whose `key` is already stored adds nothing."""
-        self.store.commit(self._stamped(tables), key, self.PARTITIONS)
+        self.store.commit(self._completed(tables), key, self.PARTITIONS)
 
     def replace_day(
         self, tables: Mapping[str, DataFrame], feeds: Collection[str], run_date: str | dt.date
@@ -70,7 +83,7 @@ class DatedTables:
         """Makes the given rows all that the feeds hold from files whose name contains the date."""
         day = self._day_filter(feeds, run_date)
         replace = dict.fromkeys((*KINDS, FILES), day)
-        self.store.commit(self._stamped(tables), None, self.PARTITIONS, replace)
+        self.store.commit(self._completed(tables), None, self.PARTITIONS, replace)
 
     def read(self, kind: str) -> DataFrame:
         """All rows of a kind, in the shape that the load jobs and the reports take."""
@@ -86,6 +99,10 @@ class DatedTables:
         rows = self.store.read(kind, day, self._empty_schema(kind))
         return self._with_folder(rows.where(listed_in(groups)), kind)
 
+    def read_appends(self, kind: str) -> DataFrame:
+        # Two files may share a stem, and so the name of a folder, without being a double run.
+        return self.read(kind).withColumn("folder", F.col("source_path"))
+
     def files(self, file_dates: Collection[str] | None = None) -> DataFrame:
         """The raw files that are done: all, or those in the given `file_date` partitions."""
         return self.store.read(
@@ -97,8 +114,11 @@ class DatedTables:
         date = compact_run_date(run_date)
         return lambda partition: partition["feed"] in feeds and date in partition["file_date"]
 
-    @staticmethod
-    def _stamped(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def _completed(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The tables with their partition columns, and the products with their unknown fields."""
+        if PRODUCT in tables:
+            fields, so_far = UnknownFields.of(tables.get(FILES)), self.store.schema(PRODUCT)
+            tables = {**tables, PRODUCT: fields.as_table_columns(tables[PRODUCT], so_far)}
         path = F.col("source_path")
         stamps = {
             "file_date": paths.run_dates(paths.file_name(path)),
@@ -118,7 +138,7 @@ class DatedTables:
         schema = stored_schema(kind)
         for name in ("feed", "source_group", "source_path"):
             schema.add(name, "string")
-        return schema
+        return schema.add("written_at", "timestamp_ntz")
 
     @staticmethod
     def _with_folder(rows: DataFrame, kind: str) -> DataFrame:
@@ -129,34 +149,52 @@ class SnapshotFolders:
     """A Parquet folder per snapshot and kind, in a directory tree that mirrors the raw one.
 
     Use it where other programs expect these folders. Rows from the raw directory `source_dir` are
-    stored directly under `root`. The three appends are separate, so a stop can fall between them.
-    Folders from other writers, whose column types differ from file to file, can be read too.
-    Products that come with `extra_types` get a typed column for each unknown field of their file.
+    stored directly under `root`. Each file's unknown fields have the types that it alone gives
+    them. Folders from other writers, whose column types differ from file to file, can be read too.
+
+    No row shows before all tables are written. If a run stops while they are being published, the
+    same run again, or `drafts.resume`, completes it and doubles nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, source_dir: str = ""):
         self.spark = spark
         self.root = root
         self.source_dir = source_dir
+        self.drafts = Drafts(spark, root)
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
-        run_together(self.spark, (partial(self._append, t, rows) for t, rows in tables.items()))
+        fields = UnknownFields.of(tables.get(FILES))
+        self.drafts.publish(union_all(self._draft(*each, fields) for each in tables.items()))
 
     def read_day(
         self, kind: str, groups: Sequence[FeedGroup], run_date: str | dt.date
     ) -> DataFrame:
         return scan_curated_for_date(self.spark, self.root, groups, kind, run_date)
 
-    def _append(self, table: str, rows: DataFrame) -> None:
+    def read_appends(self, kind: str) -> DataFrame:
+        schema = stored_schema(kind).add("source_path", "string")
+        pattern = f"{CURATED_AREA}/*/*/*_{kind}"
+        rows = scan_folders(self.spark, self.root, [pattern], schema, with_appends=True)
+        _, area, group = (F.split("folder", "/")[level] for level in range(3))
+        feeds = (F.when(area == folder, feed) for feed, folder in FEED_FOLDERS.items())
+        place = {"feed": F.coalesce(*feeds, area), "source_group": group}
+        return rows.withColumns({**place, "folder": F.coalesce("source_path", "folder")})
+
+    def _draft(self, table: str, rows: DataFrame, fields: UnknownFields) -> DataFrame:
         if table == FILES:
-            area = "" if self.source_dir else CURATED_AREA
-            sink_parquet_append(rows.hint("rebalance"), join_path(self.root, area), FILES)
-            return
+            area = FILES if self.source_dir else join_path(CURATED_AREA, FILES)
+            folder = F.concat(F.lit(f"{area}/feed="), F.coalesce("feed", F.lit(NULL_PARTITION)))
+            return write_drafts(rows.hint("rebalance"), self.root, folder, reshape=_without_feed)
         path = F.col("source_path")
         below = F.substr(path, F.lit(len(self.source_dir) + 2)) if self.source_dir else path
         directory = F.nullif(paths.curated_directory(paths.directory_of(below)), F.lit(""))
-        append = append_typed if EXTRA_TYPES in rows.columns else append_to_folders
-        append(rows, self.root, F.concat_ws("/", directory, paths.snapshot_folder(path, table)))
+        folder = F.concat_ws("/", directory, paths.snapshot_folder(path, table))
+        rows, reshape = fields.as_file_columns(rows) if table == PRODUCT else (rows, None)
+        return write_drafts(rows, self.root, folder, path, reshape)
+
+
+def _without_feed(rows: pa.RecordBatch) -> pa.RecordBatch:
+    return rows.drop_columns(["feed"])
 
 
 def listed_in(groups: Sequence[FeedGroup]) -> Column:

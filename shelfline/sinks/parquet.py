@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,11 +13,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.columns import present
-from shelfline.session import checkpointed, new_id
+from shelfline.operators.columns import column, present
+from shelfline.session import new_id
+from shelfline.sinks.drafts import DRAFT_SCHEMA, Drafts
 from shelfline.storage import join_path, path_below, task_folder
 
-FOLDER = "_folder"
+FOLDER, SOURCE, CHECKSUM = "_folder", "_source", "_checksum"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -39,67 +40,86 @@ def sink_parquet_append(rows: DataFrame, out: str, kind: str, stem: str | None =
     return folder
 
 
-def append_to_folders(
+def append_to_folders(rows: DataFrame, root: str, folder: Column) -> int:
+    """Appends each row to the Parquet folder `<root>/<folder>`; returns the number of rows.
+
+    A failed job or task shows no row and a retry doubles none. After a stop amid the publishing,
+    the same call completes it; see `Drafts`.
+    """
+    return Drafts(rows.sparkSession, root).publish(write_drafts(rows, root, folder))
+
+
+def write_drafts(
     rows: DataFrame,
     root: str,
     folder: Column,
-    reshape: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]] = lambda batch: [batch],
-) -> int:
-    """Appends each row to the Parquet folder `<root>/<folder>`, all in one job; returns the rows.
+    source: Column | None = None,
+    reshape: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+) -> DataFrame:
+    """The list of hidden files that hold the rows. They are written as the list is computed.
 
     Spark's own writer can only name folders `column=value`, so the tasks write through Arrow, one
-    hidden draft per task and folder. Only when all tasks have succeeded does a second job give the
-    drafts their visible names. So a failed job or task shows no row, and a retry doubles none.
-
-    `reshape` may give some of a folder's rows other columns; they then get a file of their own.
+    file per task, folder and `source`. `reshape` may give the rows of each source other columns.
     """
     target, run = task_folder(rows.sparkSession, root), new_id()
 
-    def write_drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = target.open()
-        shaped = (
-            (relative, piece)
+        placed = (
+            (relative, origin, piece)
             for batch in batches
-            for relative, placed in runs_of(batch, FOLDER)
-            for piece in reshape(placed.drop_columns([FOLDER]))
+            for relative, of_folder in runs_of(batch, FOLDER)
+            for origin, piece in runs_of(of_folder, SOURCE)
         )
-        files = itertools.groupby(shaped, key=lambda piece: (piece[0], piece[1].schema))
-        for number, ((relative, _), pieces) in enumerate(files):
-            name = f"part-{TaskContext.get().partitionId():05}-{number}-{run}.parquet"
-            directory = path_below(base, relative)
-            draft = f"{directory}/.{uuid.uuid4().hex}"
+        files = []
+        for (relative, origin), pieces in itertools.groupby(placed, lambda piece: piece[:2]):
+            directory, draft = path_below(base, relative), f".{uuid.uuid4().hex}"
+            name = f"part-{TaskContext.get().partitionId():05}-{len(files)}-{run}.parquet"
             system.create_dir(directory)
-            written = _write_file(system, draft, (batch for _, batch in pieces))
-            file = {"draft": [draft], "path": [f"{directory}/{name}"], "rows": [written]}
-            yield pa.record_batch(file)
-
-    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = target.open()
-        for batch in batches:
-            for file in batch.to_pylist():
-                draft, final = system.get_file_info([file["draft"], file["path"]])
-                if draft.is_file or not final.is_file:
-                    system.move(file["draft"], file["path"])
-            yield batch.select(["rows"])
-
-    ordered = rows.withColumn(FOLDER, folder).sortWithinPartitions(FOLDER)
-    drafts = ordered.mapInArrow(write_drafts, "draft string, path string, rows bigint")
-    published = checkpointed(drafts).mapInArrow(publish, "rows bigint")
-    return published.agg(F.sum("rows")).first()[0] or 0
-
-
-def runs_of(batch: pa.RecordBatch, column: str) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Each stretch of rows with one value in `column`, after that value."""
-    runs = pc.run_end_encode(batch[column])
+            totals = _write_file(system, f"{directory}/{draft}", (p[2] for p in pieces), reshape)
+            files.append((run, relative, origin, draft, name, *totals))
+        if files:
+            yield pa.record_batch(list(zip(*files)), DRAFT_SCHEMA.names)
+
+    hashable = (
+        F.to_json(column(name)) if "map<" in data_type else column(name)
+        for name, data_type in rows.dtypes
+        if not name.startswith("_")
+    )
+    placing = {
+        FOLDER: folder,
+        SOURCE: F.lit("") if source is None else source,
+        CHECKSUM: F.xxhash64(*hashable),
+    }
+    ordered = rows.withColumns(placing).sortWithinPartitions(FOLDER, SOURCE)
+    return ordered.mapInArrow(write, DRAFT_SCHEMA)
+
+
+def runs_of(batch: pa.RecordBatch, name: str) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Each stretch of rows with one value in the named column, after that value."""
+    runs = pc.run_end_encode(batch[name])
     ends = runs.run_ends.to_pylist()
     for value, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
         yield value, batch.slice(start, end - start)
 
 
-def _write_file(system, path: str, batches: Iterator[pa.RecordBatch]) -> int:
-    first, written = next(batches), 0
-    with pq.ParquetWriter(path, first.schema, filesystem=system, store_schema=False) as writer:
-        for batch in itertools.chain([first], batches):
+def _write_file(
+    system: pa.fs.FileSystem,
+    path: str,
+    batches: Iterator[pa.RecordBatch],
+    reshape: Callable[[pa.RecordBatch], pa.RecordBatch] | None,
+) -> tuple[int, int]:
+    """Returns the number of rows, and the sum of their checksums modulo 2^64."""
+
+    def stored(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own = batch.drop_columns([FOLDER, SOURCE, CHECKSUM])
+        return reshape(own) if reshape else own
+
+    pairs = ((batch[CHECKSUM], stored(batch)) for batch in batches)
+    first, written, sums = next(pairs), 0, []
+    with pq.ParquetWriter(path, first[1].schema, filesystem=system, store_schema=False) as writer:
+        for checksums, batch in itertools.chain([first], pairs):
             writer.write_batch(batch)
-            written += batch.num_rows
-    return written
+            written += len(batch)
+            sums.append(pc.sum(checksums))
+    return written, pc.sum(pa.array(sums)).as_py()

@@ -1,148 +1,158 @@
-"""Unknown fields as typed columns of per-snapshot Parquet files.
+"""Unknown fields as typed columns of the stored products, in either layout.
 
-Spark infers the types, each from its own file, and hands them on in the map `extra_types`. A
-DataFrame has one schema for all rows, so the columns themselves are added as each file is written.
-The texts stay in `extra_fields`, by which files that disagree on a type can be read as one table.
+Cleaning hands over two maps per product: `extra_types`, the type that its own file gives each
+unknown field, and `extra_fields`, their texts. Here the texts are spelled as those types have them,
+and built-in casts make the columns. Both maps are stored too, which is what lets a column widen
+later without the raw files.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Mapping
-from decimal import Decimal
-from functools import partial
-from urllib.parse import unquote
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
-from shelfline.config import LINEAGE_COLUMNS, PRODUCT
-from shelfline.operators.snapshots import EXTRA_FIELDS, EXTRA_TYPES, with_extra_columns
+from shelfline.config import EXTRA_FIELDS, EXTRA_TYPES, LINEAGE_COLUMNS
+from shelfline.datatypes import (
+    FIELD,
+    MAX_DIGITS,
+    STRING,
+    from_ddl,
+    inferred_field,
+    storable,
+    wider,
+    with_leaves,
+)
+from shelfline.functions.casts import as_text, from_text
+from shelfline.operators.columns import with_computed
+from shelfline.operators.evolution import widest_schema
 from shelfline.session import collect_few
-from shelfline.sinks.parquet import append_to_folders, runs_of
-from shelfline.sources.curated import stored_schema
-from shelfline.storage import Storage, TaskFolder, task_folder
 
-TEXTS = "_texts"
-RESERVED_NAMES = (*LINEAGE_COLUMNS, EXTRA_FIELDS, EXTRA_TYPES, "folder", "")
-FILL_VALUES = {pa.string(): "", pa.int64(): 0}
-VALUES_SCHEMA = "source_path string, goodsname string, field string, data_type string, value string"
+MAX_FIELD_TYPES = 100_000
+VALUES = "_values"
+# The columns that storing and reading add beside those of a record.
+RESERVED_NAMES = (
+    *LINEAGE_COLUMNS,
+    EXTRA_FIELDS,
+    EXTRA_TYPES,
+    *("folder", "file_date", "written_at", "append", "batch", "_metadata", ""),
+)
 
 
 def column_name(field: str) -> str:
-    """The field as it is spelled, with one more `_` if the library has a use for that name."""
-    return f"{field}_" if field.lower().rstrip("_") in RESERVED_NAMES else field
-
-
-def append_typed(products: DataFrame, root: str, folder: Column) -> int:
-    """Like `append_to_folders`, with a column for each field in the products' `extra_types`.
-
-    Absent, null and empty values become '' in a string column, 0 in a bigint one, and else null.
-    """
-    used = products.select(F.explode(F.map_values(EXTRA_TYPES))).distinct()
-    types = {
-        name: to_arrow_type(T.DataType.fromDDL(name)) for (name,) in collect_few(used, "data types")
-    }
-    texts = F.transform(F.map_keys(EXTRA_TYPES), lambda field: F.col(EXTRA_FIELDS)[F.lower(field)])
-    reshape = partial(_with_columns, types=types)
-    return append_to_folders(products.withColumn(TEXTS, texts), root, folder, reshape)
-
-
-def scan_products(spark: SparkSession, path: str, fields: T.StructType | str) -> DataFrame:
-    """The product folders that `path` matches as one table, whatever types their files chose.
-
-    The unknown `fields` come from their texts, in the types asked for; what does not fit is null.
-    """
-    texts = T.MapType(T.StringType(), T.StringType())
-    schema = stored_schema(PRODUCT).add("source_path", "string").add(EXTRA_FIELDS, texts)
-    return with_extra_columns(spark.read.schema(schema).parquet(path), fields)
-
-
-def read_typed_fields(spark: SparkSession, root: str) -> DataFrame:
-    """One row per product below `root` and typed field of its file, with the type it is stored in.
-
-    `value` is the stored value as text, and null for doubles, arrays and structs.
-    """
-    storage, options = Storage(spark, root), task_folder(spark, root).s3_options
-    if not storage.exists(root):
-        return spark.createDataFrame([], VALUES_SCHEMA)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            system, path = TaskFolder(unquote(uri), options).open()
-            with pq.ParquetFile(path, filesystem=system) as file:
-                if EXTRA_TYPES in file.schema_arrow.names:
-                    yield from (values for rows in file.iter_batches() for values in _values(rows))
-
-    scan = spark.read.schema("goodsname string").option("recursiveFileLookup", True).parquet(root)
-    files = storage.input_files(scan).where(F.col("uri").rlike(rf"_{PRODUCT}/[^/]*\z"))
-    return files.mapInArrow(read, VALUES_SCHEMA)
-
-
-def _with_columns(
-    products: pa.RecordBatch, types: Mapping[str, pa.DataType]
-) -> Iterator[pa.RecordBatch]:
-    for _, rows in runs_of(products, "source_path"):
-        fields, texts = rows[EXTRA_TYPES][0].as_py() or [], rows[TEXTS].to_pylist()
-        rows = rows.drop_columns([TEXTS])
-        for place, (field, name) in enumerate(fields):
-            values = [_from_text(row[place], types[name]) for row in texts]
-            rows = rows.append_column(column_name(field), pa.array(values, types[name]))
-        yield rows
-
-
-def _from_text(text: str | None, kind: pa.DataType) -> object:
-    if not text:
-        return FILL_VALUES.get(kind)
-    if not pa.types.is_nested(kind):
-        return _converted(text, kind)
-    # An object with a repeated key had no say in the type, so it may not fit.
-    try:
-        return pa.scalar(_converted(json.loads(text, parse_float=Decimal), kind), kind).as_py()
-    except (ArithmeticError, AttributeError, TypeError, ValueError):
-        return None
-
-
-def _converted(value, kind: pa.DataType) -> object:
-    if value is None or isinstance(value, str) and pa.types.is_string(kind):
-        return value
-    if pa.types.is_string(kind):
-        return json.dumps(value, default=float, ensure_ascii=False, separators=(",", ":"))
-    if pa.types.is_list(kind):
-        return [_converted(item, kind.value_type) for item in value]
-    if pa.types.is_struct(kind):
-        return {field.name: _converted(value.get(field.name), field.type) for field in kind}
-    if pa.types.is_boolean(kind):
-        return value in (True, "true")
-    number = Decimal(str(value).replace(",", ""))
-    if pa.types.is_decimal(kind):
-        return number
-    return int(number) if pa.types.is_integer(kind) else float(number)
-
-
-def _values(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for _, products in runs_of(rows, "source_path"):
-        for field, _ in products[EXTRA_TYPES][0].as_py() or []:
-            column = products[column_name(field)]
-            yield pa.record_batch(
-                {
-                    "source_path": products["source_path"],
-                    "goodsname": products["goodsname"],
-                    "field": [field] * len(column),
-                    "data_type": [from_arrow_type(column.type).simpleString()] * len(column),
-                    "value": _as_text(column),
-                }
-            )
-
-
-def _as_text(column: pa.Array) -> pa.Array:
-    if pa.types.is_nested(column.type) or pa.types.is_floating(column.type):
-        return pa.nulls(len(column), pa.string())
-    if pa.types.is_decimal(column.type):
-        plain = [None if number is None else f"{number:f}" for number in column.to_pylist()]
-        return pa.array(plain, pa.string())
-    return column.cast(pa.string())
+    """The lower-cased field, with one more `_` if the library has a use for that name."""
+    return field.lower() + "_" * (field.lower().rstrip("_") in RESERVED_NAMES)
+
+
+def field_name(column: str) -> str:
+    """The lower-cased field that `column_name` was given."""
+    return column.removesuffix("_") if column.rstrip("_") in RESERVED_NAMES else column
+
+
+@dataclass(frozen=True)
+class UnknownFields:
+    """The lower-cased unknown fields of some files, each with the types that those give it."""
+
+    types: Mapping[str, list[str]]
+
+    @classmethod
+    def of(cls, files: DataFrame | None) -> UnknownFields:
+        """Those in the `extra_types` of a run's `files` table. Listings come without one."""
+        types = defaultdict(list)
+        if files is not None and EXTRA_TYPES in files.columns:
+            pairs = files.select(F.explode(EXTRA_TYPES)).select(F.lower("key"), "value").distinct()
+            for field, name in sorted(collect_few(pairs, "types of fields", MAX_FIELD_TYPES)):
+                types[field].append(name)
+        return cls(dict(types))
+
+    def as_table_columns(self, products: DataFrame, table: Iterable[T.StructField]) -> DataFrame:
+        """Adds a column per field, of a type wide enough for these files and the `table` so far."""
+        if not self.types:
+            return products
+        own = [
+            inferred_field(column_name(field), field, reduce(wider, map(from_ddl, names)))
+            for field, names in self.types.items()
+        ]
+        known = [column for column in table if column.metadata.get(FIELD) in self.types]
+
+        def typed(column: T.StructField) -> Column:
+            value = from_text(F.col(EXTRA_FIELDS)[column.metadata[FIELD]], column.dataType)
+            return value.alias(column.name, metadata=column.metadata)
+
+        return self._respelled(products).select("*", *map(typed, widest_schema([own, known])))
+
+    def as_file_columns(
+        self, products: DataFrame
+    ) -> tuple[DataFrame, Callable[[pa.RecordBatch], pa.RecordBatch] | None]:
+        """The products with their typed values, and a step that lays out one file's as columns.
+
+        A DataFrame has one schema for all rows, so it holds a list of values for each type in use.
+        """
+        if not self.types:
+            return products, None
+        by_type = self._names_by(storable)
+
+        def values(data_type: T.DataType, names: list[str]) -> Column:
+            fields = F.map_keys(F.map_filter(EXTRA_TYPES, lambda _, name: name.isin(names)))
+            return F.transform(fields, lambda field: from_text(_text_of(field), data_type))
+
+        lists = (values(*each).alias(str(slot)) for slot, each in enumerate(by_type.items()))
+        slots = {name: slot for slot, names in enumerate(by_type.values()) for name in names}
+        typed = self._respelled(products).withColumn(VALUES, F.struct(*lists))
+        return typed, partial(_lay_out, slots=slots)
+
+    def _names_by(self, key: Callable[[T.DataType], T.DataType]) -> dict[T.DataType, list[str]]:
+        groups = defaultdict(list)
+        for name in sorted({name for names in self.types.values() for name in names}):
+            groups[key(from_ddl(name))].append(name)
+        return groups
+
+    def _respelled(self, products: DataFrame) -> DataFrame:
+        """Gives every product a text for each field of its file, as that file's type spells it.
+
+        Decimals get their type's scale. Absent, null and empty values become '' in a string, 0 in a
+        bigint, and else null.
+        """
+
+        def roomy(leaf: T.DataType) -> T.DataType:
+            is_decimal = isinstance(leaf, T.DecimalType)
+            return T.DecimalType(MAX_DIGITS, leaf.scale) if is_decimal else leaf
+
+        def entry(typed: Column) -> Column:
+            text = F.nullif(_text_of(typed.key), F.lit(""))
+            cases = []
+            for kind, names in self._names_by(lambda t: with_leaves(storable(t), roomy)).items():
+                if kind in (STRING, T.LongType()):
+                    spelled = F.coalesce(text, F.lit("" if kind == STRING else "0"))
+                elif "decimal(" in kind.simpleString():
+                    spelled = as_text(from_text(text, kind), kind)
+                else:
+                    continue
+                cases.append(F.when(typed.value.isin(names), spelled))
+            return F.struct(F.lower(typed.key), F.coalesce(*cases, text))
+
+        texts = F.map_from_entries(F.transform(F.map_entries(EXTRA_TYPES), entry))
+        return with_computed(products, EXTRA_FIELDS, F.coalesce(texts, EXTRA_FIELDS))
+
+
+def _text_of(field: Column) -> Column:
+    return F.col(EXTRA_FIELDS)[F.lower(field)]
+
+
+def _lay_out(rows: pa.RecordBatch, slots: Mapping[str, int]) -> pa.RecordBatch:
+    """Gives the products of one raw file a column for each of its fields. No value is touched."""
+    lists, taken = rows[VALUES].flatten(), Counter()
+    laid_out = rows.drop_columns([VALUES])
+    types, texts = (rows[name][0].as_py() or [] for name in (EXTRA_TYPES, EXTRA_FIELDS))
+    for (_, name), (field, _) in zip(types, texts):
+        values = pc.list_element(lists[slots[name]], taken[slots[name]])
+        laid_out = laid_out.append_column(column_name(field), values)
+        taken[slots[name]] += 1
+    return laid_out

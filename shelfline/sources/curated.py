@@ -1,26 +1,31 @@
-"""Cleaned tables in the per-snapshot layout: `<group directory>/pp_<stem>_<kind>/`."""
+"""Cleaned tables in the per-snapshot layout: `<group directory>/pp_<stem>_<kind>/`.
+
+Files may differ in their columns and in the types of those. Spark's own reader reads all rows.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
-
-import pyarrow as pa
-import pyarrow.parquet as pq
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.config import INDICATOR_FIELDS, FeedGroup
+from shelfline.config import FIELD_ALIASES, INDICATOR_FIELDS, FeedGroup
+from shelfline.datatypes import STRING
 from shelfline.functions.numbers import parse_indicator, plain_decimal
-from shelfline.functions.paths import directory_of
-from shelfline.operators.columns import column_types
+from shelfline.functions.paths import directory_of, relative_path
+from shelfline.operators.columns import applied, column_types, rename_aliases
+from shelfline.operators.evolution import in_schema, widest_schema
+from shelfline.operators.normalize import union_all
 from shelfline.schemas import COLUMNS
-from shelfline.sources.raw import compact_run_date, relative_path
-from shelfline.storage import Storage, TaskFolder, escape_glob, join_path, task_folder
+from shelfline.sources.footers import agreeing_scans
+from shelfline.sources.raw import compact_run_date
+from shelfline.storage import Storage, escape_glob, join_path, literal_of
+
+# The id that a writer puts into the names of all the files of one append.
+APPEND_ID = r"-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16})[-._]"
 
 
 def stored_schema(kind: str) -> T.StructType:
@@ -31,90 +36,83 @@ def stored_schema(kind: str) -> T.StructType:
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """One Parquet file, folder or glob of folders, with the columns of all of its files."""
-    return spark.read.option("mergeSchema", True).parquet(path)
+    """One Parquet file, folder or glob of folders, with the columns of all of its files.
+
+    Where files disagree on a column's type it gets the narrowest that holds them all: a wider
+    number, an object with all members, or else a string with each value's own text.
+    """
+    folder = literal_of(path)
+    is_folder = folder and Storage(spark, folder).is_directory(folder)
+    scans = agreeing_scans(spark, [path], **({"basePath": folder} if is_folder else {}))
+    if not scans:
+        raise FileNotFoundError(f"no Parquet files in {path}")
+    if len(scans) == 1:
+        return scans[0]
+    schema = widest_schema(scan.schema for scan in scans)
+    return union_all(scan.select(*in_schema(scan, schema)) for scan in scans)
 
 
 def scan_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Like `scan_parquet`, but also takes files that disagree on the type of a kind's column."""
-    if _merged_types(spark.read, [path]) is not None:
-        return scan_parquet(spark, path)
-    scan = spark.read.schema(stored_schema(kind)).parquet(path)
-    return _read_converting(scan, path).drop("uri")
+    """The warehouse columns of a kind, and any `folder`, from whatever types the files have."""
+    schema = stored_schema(kind).add("folder", STRING)
+    return _in_types(spark, [path], schema, [])
 
 
 def scan_folders(
-    spark: SparkSession, root: str, patterns: Sequence[str], schema: T.StructType | str
+    spark: SparkSession,
+    root: str,
+    patterns: Sequence[str],
+    schema: T.StructType | str,
+    with_appends: bool = False,
 ) -> DataFrame:
     """The rows of the folders that match globs below `root`, with their relative `folder`.
 
-    A column that a folder lacks is null. If some file holds a column in another type than `schema`
-    says, each file is read in its own types and converted, which is slower.
-    """
-    storage = Storage(spark, root)
-    globs = [join_path(escape_glob(root), pattern) for pattern in patterns]
-    matching = [glob for glob in globs if storage.matches(glob)]
-    if not matching:
-        return spark.createDataFrame([], schema).withColumn("folder", F.lit(None).cast("string"))
-    scan = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*matching)
-    found = _merged_types(spark.read.option("recursiveFileLookup", True), matching)
-    wanted = column_types(scan).items()
-    if found is not None and all(found.get(name, kind) == kind for name, kind in wanted):
-        rows = scan.withColumn("uri", F.col("_metadata.file_path"))
-    else:
-        rows = _read_converting(scan, root)
-    folder = directory_of(relative_path(F.col("uri"), storage.absolute(root)))
-    return rows.withColumn("folder", folder).drop("uri")
-
-
-def _merged_types(reader: DataFrameReader, paths: Sequence[str]) -> dict[str, T.DataType] | None:
-    """The column types in the files' footers, or None if they disagree."""
-    try:
-        return column_types(reader.option("mergeSchema", True).parquet(*paths))
-    except (PySparkException, Py4JJavaError) as error:
-        if "CANNOT_MERGE" in str(error):
-            return None
-        if "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return {}
-        raise
-
-
-def _read_converting(scan: DataFrame, root: str) -> DataFrame:
-    """The scan's files, each read in its own types and converted; what does not convert is null.
-
-    Spark's reader needs one type per column across all files, so the tasks use Arrow. A column of
-    doubles comes back as the warehouse spells it, so that text in its place can stay as it is.
+    A column that a folder lacks is null, and so is a value that does not convert to its type in
+    `schema`. A column of doubles that some file holds as text stays text, with the numbers spelled
+    as the warehouse does. `with_appends` adds each file's `written_at` and the id of its `append`.
     """
-    spark, names = scan.sparkSession, scan.columns
-    doubles = [field.name for field in scan.schema if isinstance(field.dataType, T.DoubleType)]
-    columns = [*names, *(f"{name}_number" for name in doubles), "uri"]
-    options = task_folder(spark, root).s3_options
-
-    def as_texts(rows: pa.RecordBatch, uri: str) -> pa.RecordBatch:
-        found = dict(zip(map(str.lower, rows.schema.names), rows.columns))
-        for name in doubles:
-            if name.lower() in found and not pa.types.is_string(found[name.lower()].type):
-                found[f"{name}_number".lower()] = found.pop(name.lower())
-        found["uri"], absent = pa.repeat(uri, len(rows)), pa.nulls(len(rows))
-        texts = [found.get(name.lower(), absent).cast(pa.string()) for name in columns]
-        return pa.record_batch(texts, columns)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            system, path = TaskFolder(unquote(uri), options).open()
-            with pq.ParquetFile(path, filesystem=system) as file:
-                yield from (as_texts(rows, uri) for rows in file.iter_batches())
-
-    def converted(field: T.StructField) -> Column:
-        if field.name in doubles:
-            return F.coalesce(field.name, plain_decimal(F.col(f"{field.name}_number")))
-        if field.name in INDICATOR_FIELDS:
-            return parse_indicator(F.col(field.name)).cast(field.dataType)
-        return F.col(field.name).try_cast(field.dataType)
-
-    files = Storage(spark, root).input_files(scan)
-    texts = files.mapInArrow(read, ", ".join(f"`{name}` string" for name in columns))
-    return texts.select(*(converted(field).alias(field.name) for field in scan.schema), "uri")
+    storage, name = Storage(spark, root), F.col("_metadata.file_name")
+    globs = (join_path(escape_glob(root), pattern) for pattern in patterns)
+    path = relative_path(F.col("_metadata.file_path"), storage.absolute(root))
+    added = {"folder string": directory_of(path)}
+    if with_appends:
+        added["written_at timestamp_ntz"] = F.col("_metadata.file_modification_time")
+        added["append string"] = F.regexp_extract(name, APPEND_ID, 1)
+    return _in_types(
+        spark,
+        [glob for glob in globs if storage.matches(glob)],
+        T.StructType.fromDDL(schema) if isinstance(schema, str) else schema,
+        list(zip(T.StructType.fromDDL(", ".join(added)), added.values())),
+        recursiveFileLookup=True,
+    )
+
+
+def _in_types(
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: T.StructType,
+    added: Sequence[tuple[T.StructField, Column]],
+    **options: object,
+) -> DataFrame:
+    aliases = [alias for alias, name in FIELD_ALIASES.items() if name in schema.names]
+    scans = agreeing_scans(spark, paths, [*schema.names, *aliases], **options) if paths else []
+    if not scans:
+        return spark.createDataFrame([], T.StructType([*schema, *(field for field, _ in added)]))
+    texts = {name for scan in scans for name, kind in column_types(scan).items() if kind == STRING}
+    spelled = {f.name.lower() for f in schema if f.dataType == T.DoubleType()} & texts
+    fields = [T.StructField(f.name, STRING) if f.name.lower() in spelled else f for f in schema]
+
+    def conformed(scan: DataFrame) -> DataFrame:
+        readings = {field.name: value.cast(field.dataType) for field, value in added}
+        for name, kind in column_types(scan).items():
+            if name in spelled and isinstance(kind, T.NumericType):
+                readings[name] = applied(plain_decimal, name)
+            elif name in INDICATOR_FIELDS and kind == STRING:
+                readings[name] = applied(parse_indicator, name)
+        rows = rename_aliases(scan.withColumns(readings))
+        return rows.select(*in_schema(rows, fields), *(field.name for field, _ in added))
+
+    return union_all(map(conformed, scans))
 
 
 def scan_curated_for_date(

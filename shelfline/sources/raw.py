@@ -1,7 +1,7 @@
 """Raw JSON snapshots on a file system.
 
-The jobs read whole files as rows of `path`, `landed_at` and `body`, with `path` relative to the
-lake's root. Any number of files is then one scan, and no file's content can affect another's.
+The jobs read whole files as rows of `path`, `bytes`, `landed_at` and `body`, with `path` relative
+to the lake's root. Any number of files is then one scan, and no file's content affects another's.
 """
 
 from __future__ import annotations
@@ -10,25 +10,23 @@ import datetime as dt
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.config import FeedGroup
-from shelfline.functions.json import RELAXED_SYNTAX
+from shelfline.datatypes import wider
+from shelfline.functions.casts import converted
+from shelfline.functions.json import COMMENT, PARSER_OPTIONS, text_maps
 from shelfline.functions.paths import directory_of
-from shelfline.operators.columns import column, present
-from shelfline.session import work_dir
-from shelfline.storage import Storage, escape_glob, join_path, task_folder
+from shelfline.operators.columns import present, with_computed
+from shelfline.sources.listing import Listing, Search, list_files
+from shelfline.storage import Storage, escape_glob
 
 CORRUPT_RECORD = "_corrupt_record"
-FILE_SCHEMA = "path string, landed_at timestamp_ntz, body string"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# A stream otherwise ignores files that are a week older than the newest one it has seen.
-ANY_AGE = "36500d"
 
 
 def compact_run_date(run_date: str | dt.date) -> str:
@@ -40,69 +38,25 @@ def compact_run_date(run_date: str | dt.date) -> str:
     return f"{run_date.year:04}{run_date.month:02}{run_date.day:02}"
 
 
-def relative_path(uri: Column, root: str) -> Column:
-    """The decoded path below the absolute folder `root` of a file's percent-encoded URI."""
-    without_host = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-    decoded = F.url_decode(F.replace(without_host, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(root) + 2))
-
-
-def _as_files(scan: DataFrame, root: str) -> DataFrame:
-    # Filters on a path that comes from `_metadata` skip files before they are opened.
-    return scan.select(
-        relative_path(F.col("_metadata.file_path"), root).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
-
-
 def scan_files(
-    spark: SparkSession, root: str, paths: Sequence[str], name_glob: str | None = None
+    spark: SparkSession,
+    root: str,
+    paths: Sequence[str],
+    name_glob: str = "*",
+    skipped: Sequence[str] = (),
 ) -> DataFrame:
     """Every file in or below `paths`, which are files, folders or globs under `root`.
 
-    That includes the files that Spark's own scans pass over: empty ones, and those whose name
-    starts with `_` or `.`. Folders with such a name hold unfinished work and stay hidden.
+    That includes empty files and those whose name starts with `_` or `.`. Folders with such a name
+    hold unfinished work and stay hidden, as do markers like `_SUCCESS` and the `skipped` folders.
     """
-    if not paths:
-        return spark.createDataFrame([], FILE_SCHEMA)
     storage = Storage(spark, root)
-    absolute_root = storage.absolute(root)
-    scan = _binary_scan(spark, paths, name_glob)
-    empty = _empty_files(scan, storage, absolute_root).withColumn("body", F.lit(""))
-    files = _as_files(scan, absolute_root).unionByName(empty, allowMissingColumns=True)
-    hidden = {uri for path in paths for uri in storage.hidden_files(path, name_glob)}
-    relative = sorted(storage.absolute(uri)[len(absolute_root) + 1 :] for uri in hidden)
-    if not relative:
-        return files
-    return files.unionByName(_read_in_tasks(spark, root, relative), allowMissingColumns=True)
-
-
-def _binary_scan(spark: SparkSession, paths: Sequence[str], name_glob: str | None) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return (reader.option("pathGlobFilter", name_glob) if name_glob else reader).load(list(paths))
-
-
-def _empty_files(scan: DataFrame, storage: Storage, root: str) -> DataFrame:
-    """The `path` of each file that a scan lists but gives no row for. They are failed crawls."""
-    listed = storage.input_files(scan).select(relative_path(F.col("uri"), root).alias("path"))
-    return listed.join(_as_files(scan, root).select("path"), "path", "left_anti")
-
-
-def _read_in_tasks(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
-    folder = task_folder(spark, root)
-
-    def read_files(names: pa.Array) -> pa.Array:
-        system, base = folder.open()
-        bodies = []
-        for name in names.to_pylist():
-            with system.open_input_file(f"{base.rstrip('/')}/{name}") as file:
-                bodies.append(file.read())
-        return pa.array(bodies, pa.binary())
-
-    content = F.arrow_udf(read_files, "binary")("path")
-    names = spark.createDataFrame([(path,) for path in paths], "path string")
-    return names.withColumn("body", F.make_valid_utf8(content.cast("string")))
+    if absent := [path for path in paths if not storage.matches(path)]:
+        raise FileNotFoundError(", ".join(absent))
+    depth = storage.absolute(root).count("/")
+    patterns = ["/".join(storage.absolute(path).split("/")[depth + 1 :]) for path in paths]
+    search = Search(name_glob=name_glob, skipped=tuple(skipped))
+    return list_files(spark, root, patterns, search).read()
 
 
 def in_groups(files: DataFrame, groups: Sequence[FeedGroup]) -> DataFrame:
@@ -119,107 +73,94 @@ def in_groups(files: DataFrame, groups: Sequence[FeedGroup]) -> DataFrame:
     return listed.withColumns({"feed": lookup("feed"), "source_group": lookup("name")})
 
 
-def scan_snapshots(
-    spark: SparkSession, root: str, groups: Sequence[FeedGroup], name_glob: str | None = None
-) -> DataFrame:
-    """The files that lie directly in the groups' directories. A missing directory has none."""
-    storage = Storage(spark, root)
-    directories = sorted({join_path(root, group.directory) for group in groups})
-    # The scan descends into subdirectories, so it must not be given a folder twice.
-    outermost = [d for d in directories if not any(d.startswith(f"{o}/") for o in directories)]
-    existing = [escape_glob(directory) for directory in outermost if storage.exists(directory)]
-    return in_groups(scan_files(spark, root, existing, name_glob), groups)
+def list_snapshots(
+    spark: SparkSession,
+    root: str,
+    groups: Sequence[FeedGroup],
+    name_glob: str = "*",
+    scratch: str | None = None,
+) -> Listing:
+    """Every file directly in the groups' directories, whatever its name, with its group.
+
+    A missing directory has none.
+    """
+    directories = [escape_glob(group.directory) for group in groups]
+    search = Search(recursive=False, work_files=True, name_glob=name_glob)
+    listing = list_files(spark, root, directories, search, scratch)
+    return replace(listing, files=in_groups(listing.files, groups))
 
 
 def scan_snapshots_for_date(
     spark: SparkSession, root: str, groups: Sequence[FeedGroup], run_date: str | dt.date
 ) -> DataFrame:
     """The groups' files whose name contains the run date. No other file is opened."""
-    return scan_snapshots(spark, root, groups, f"*{compact_run_date(run_date)}*")
-
-
-def stream_snapshots(
-    spark: SparkSession, root: str, groups: Sequence[FeedGroup], max_files: int | None = None
-) -> DataFrame:
-    """The files directly in the groups' directories as they land, however late they are.
-
-    Files must appear whole, as on an object store or by a rename.
-    """
-    directories = sorted({escape_glob(group.directory).replace(",", r"\,") for group in groups})
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    reader = reader.option("recursiveFileLookup", True).option("maxFileAge", ANY_AGE)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    scan = reader.load(join_path(escape_glob(root), "{" + ",".join(directories) + "}"))
-    return in_groups(_as_files(scan, Storage(spark, root).absolute(root)), groups)
+    return list_snapshots(spark, root, groups, f"*{compact_run_date(run_date)}*").read()
 
 
 def scan_json_lenient(
     spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | str | None = None
 ) -> DataFrame:
-    """Whole-file JSON in relaxed syntax through Spark's JSON reader, with `source_path` added.
+    """The records of whole JSON files in relaxed syntax, as `parse_json_lenient` gives them.
 
-    Without a schema it is inferred, preferring decimals, which costs a pass. Keys that differ only
-    in case then become one column. Unparseable text, an empty file's included, is kept for
-    `capture_corrupt_json`.
+    Files are found as by `scan_files`, and `source_path` is their absolute path.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    records = _read_inferring(spark, paths) if schema is None else _read_json(spark, paths, schema)
-    empty = _empty_files(_binary_scan(spark, paths, None), Storage(spark, paths[0]), "").select(
-        F.concat(F.lit("/"), "path").alias("source_path"), F.lit("").alias(CORRUPT_RECORD)
-    )
-    return records if empty.isEmpty() else records.unionByName(empty, allowMissingColumns=True)
+    files = scan_files(spark, Storage(spark, paths[0]).qualified("/"), paths)
+    return parse_json_lenient(files.withColumn("path", F.concat(F.lit("/"), "path")), schema)
 
 
-def _read_json(
-    spark: SparkSession, paths: list[str], schema: T.StructType | str | None = None
-) -> DataFrame:
-    reader = spark.read.options(
-        **RELAXED_SYNTAX,
-        multiLine=True,
-        recursiveFileLookup=True,
-        encoding="UTF-8",
-        prefersDecimal=True,
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord=CORRUPT_RECORD,
-    )
-    if schema is not None:
-        fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
-        wanted = [field for field in fields if field.name != CORRUPT_RECORD]
-        reader = reader.schema(T.StructType(wanted).add(CORRUPT_RECORD, T.StringType()))
-    path = F.concat(F.lit("/"), relative_path(F.col("_metadata.file_path"), ""))
-    return reader.json(paths).withColumn("source_path", path)
+def parse_json_lenient(files: DataFrame, schema: T.StructType | str | None = None) -> DataFrame:
+    """One typed row per record in the `body` of each file, with its `path` as `source_path`.
 
-
-def _read_inferring(spark: SparkSession, paths: list[str]) -> DataFrame:
+    Without a schema, Spark infers one over all bodies, preferring decimals, which costs a pass.
+    Keys that differ only in case then become one column, wide enough for them all. With a schema,
+    a value that does not fit is null. An unparseable or empty body gives one row with its text in
+    `_corrupt_record`, for `capture_corrupt_json`.
+    """
+    body = F.col("body")
+    readable = F.forall(text_maps(body), lambda members: members.isNotNull())
+    given = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = given or _inferred(files.select(F.when(readable, body).otherwise("?")))
+    record = T.StructType([field for field in fields if field.name != CORRUPT_RECORD])
+
+    is_list = body.rlike(rf"(?s)\A(?:\s|{COMMENT})*+\[")
+    many = F.from_json(body, T.ArrayType(record), PARSER_OPTIONS)
+    parsed = F.when(is_list, many).otherwise(F.array(F.from_json(body, record, PARSER_OPTIONS)))
+    # Members are told apart by their position, since Spark ignores the case of their names.
+    numbered = T.StructType([T.StructField(str(n), f.dataType) for n, f in enumerate(record)])
+    rows = with_computed(files, "records", F.when(readable, parsed).cast(T.ArrayType(numbered)))
+    rows = rows.select(
+        F.col("path").alias("source_path"),
+        F.when(F.col("records").isNull(), body).alias(CORRUPT_RECORD),
+        F.coalesce("records", F.array(F.lit(None))).alias("records"),
+    ).withColumn("record", F.explode("records"))
+
+    spellings = defaultdict(list)
+    for number, field in enumerate(record):
+        spellings[field.name.lower()].append((F.col("record")[str(number)], field))
+
+    def merged(found: list[tuple[Column, T.StructField]]) -> Column:
+        common = reduce(wider, (field.dataType for _, field in found))
+        values = (converted(value, field.dataType, common) for value, field in found)
+        return F.coalesce(*values).alias(found[0][1].name)
+
+    corrupt = [CORRUPT_RECORD] if given or CORRUPT_RECORD in fields.names else []
+    return rows.select(*corrupt, *map(merged, spellings.values()), "source_path")
+
+
+def _inferred(bodies: DataFrame) -> T.StructType:
     """Infers in a session that tells cases apart, as any other would lose all but one spelling."""
-    exact = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if key.startswith("fs."):
-            exact.conf.set(key, value)
+    exact = bodies.sparkSession.newSession()
     exact.conf.set("spark.sql.caseSensitive", "true")
-    records, spellings = _read_json(exact, paths), defaultdict(list)
-    for field in records.schema:
-        spellings[field.name.lower()].append(field)
-    if len(spellings) == len(records.columns):
-        again = _read_json(spark, paths, records.drop("source_path").schema)
-        return again.select(*map(column, records.columns))
-
-    def merged(fields: list[T.StructField]) -> Column:
-        common = fields[0].dataType if len({f.dataType for f in fields}) == 1 else T.StringType()
-        return F.coalesce(*(column(f.name).cast(common) for f in fields)).alias(fields[0].name)
-
-    table = work_dir(spark, "records")
-    records.select(*map(merged, spellings.values())).write.parquet(table)
-    return spark.read.parquet(table)
+    reader = exact.read.options(
+        **PARSER_OPTIONS, prefersDecimal=True, columnNameOfCorruptRecord=CORRUPT_RECORD
+    )
+    return reader.json(bodies.rdd.map(lambda row: row[0])).schema
 
 
 def capture_corrupt_json(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Splits the result of `scan_json_lenient` into parsed records and rows of unparseable text."""
     if not present(records, [CORRUPT_RECORD]):
         records = records.withColumn(CORRUPT_RECORD, F.lit(None).cast("string"))
-    # Spark refuses a scan that reads nothing but the corrupt text, so the test names one field too.
-    fields = [name for name in records.columns if name not in (CORRUPT_RECORD, "source_path")]
-    probe = F.array(F.col(CORRUPT_RECORD), *(column(name).cast("string") for name in fields[:1]))
-    corrupt = F.get(F.slice(probe, 1, 1), 0).isNotNull()
+    corrupt = F.col(CORRUPT_RECORD).isNotNull()
     return records.where(~corrupt).drop(CORRUPT_RECORD), records.where(corrupt)

@@ -23,6 +23,7 @@ from shelfline.sinks.layouts import DATED_AREA, DatedTables
 from shelfline.storage import Storage, join_path
 
 LISTING_TABLES = {RANK_FEED: "rank_listings", BRAND_FEED: "brand_listings"}
+NIGHT_LISTINGS = "night_listings"
 STAGED_TABLES = {PRODUCT: "staged_products", FLAG: "staged_flags", REVIEW: "staged_reviews"}
 
 

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shelfline.session import new_id
 
-# What writers leave beside their files.
-MARKER_NAME = re.compile(r"_SUCCESS|_metadata|_common_metadata|\..*\.crc")
+GLOB_TOKEN = re.compile(r"\\.|\[[^\]]+\]|.", re.S)
 S3_SCHEMES = ("s3", "s3a")
 # Hadoop's S3A settings, below `fs.s3a.`, and what Arrow calls them.
 S3_OPTIONS = {
@@ -35,6 +35,27 @@ def escape_glob(text: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
 
 
+def literal_of(glob: str) -> str | None:
+    """The one text that a glob matches; None if it has wildcards."""
+    tokens = GLOB_TOKEN.findall(glob)
+    return None if any(t[0] in "*?[{" for t in tokens) else "".join(t[-1] for t in tokens)
+
+
+def glob_regex(glob: str) -> re.Pattern:
+    """A Hadoop glob as a pattern for whole names or paths."""
+    symbols = {"*": "[^/]*", "?": "[^/]", "{": "(?:", ",": "|", "}": ")"}
+    parts, depth = [], 0
+    for token in GLOB_TOKEN.findall(glob):
+        if token in symbols and (depth or token not in ",}"):
+            depth += (token == "{") - (token == "}")
+            parts.append(symbols[token])
+        elif token[0] == "[" and token[1:]:
+            parts.append("[^" + token[2:] if token[1] == "!" else token)
+        else:
+            parts.append(re.escape(token[-1]))
+    return re.compile("".join(parts))
+
+
 @dataclass(frozen=True)
 class TaskFolder:
     """A folder as Python tasks reach it: its qualified path, and the session's S3 settings."""
@@ -53,6 +74,15 @@ class TaskFolder:
         system, base = pyarrow.fs.FileSystem.from_uri(f"{scheme}://{host}")
         return system, base.rstrip("/") + rest.removeprefix(f"//{host}")
 
+    def is_reachable(self) -> bool:
+        """Whether Arrow has a client for this file system, and may look at the folder."""
+        try:
+            system, base = self.open()
+            system.get_file_info(base)
+        except (OSError, pyarrow.ArrowException):
+            return False
+        return True
+
 
 def s3_options(spark: SparkSession, bucket: str) -> dict[str, object]:
     """The session's `fs.s3a` keys and endpoint for a bucket, as arguments of Arrow's client."""
@@ -85,7 +115,10 @@ def path_below(base: str, relative: str) -> str:
 
 
 class Storage:
-    """The Hadoop file system of `root`, with the session's credentials. It deletes only drafts."""
+    """The Hadoop file system of `root`, with the session's credentials.
+
+    It deletes nothing but the drafts and scratch folders that it has just made.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark.sparkContext._jvm
@@ -120,32 +153,28 @@ class Storage:
         names = (path.rpartition("/")[2] for path in paths)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def input_files(self, scan: DataFrame) -> DataFrame:
-        """The percent-encoded `uri` of each file that a scan has listed, empty ones included.
-
-        The list stays in the JVM, where the scan holds it already.
-        """
-        uris = self._jvm.scala.collection.mutable.ArraySeq.make(scan._jdf.inputFiles()).toSeq()
-        strings = self._jvm.org.apache.spark.sql.Encoders.STRING()
-        spark = scan.sparkSession
-        listed = spark._jsparkSession.createDataset(uris, strings)
-        return DataFrame(listed.toDF(), spark).toDF("uri")
-
-    def hidden_files(self, pattern: str, name_glob: str | None = None) -> Iterator[str]:
-        """The files at or below a glob that Spark passes over for a leading `_` or `.`.
-
-        Hidden folders, in which writers keep unfinished work, and their markers do not count.
-        """
-        name = pattern.rpartition("/")[2]
-        levels, folders = [pattern] if name.startswith(("_", ".")) else [], pattern
-        while self.matches(f"{folders}/*"):
-            levels.append(f"{folders}/[_.]*")
-            folders += "/[^_.]*"
-        wanted = self._jvm.org.apache.hadoop.fs.GlobFilter(name_glob or "*")
-        for level in levels:
-            for entry in self._fs.globStatus(self._path(level), wanted) or ():
-                if entry.isFile() and not MARKER_NAME.fullmatch(entry.getPath().getName()):
-                    yield entry.getPath().toString()
+    def below_top(self, paths: Sequence[str]) -> tuple[str, list[str]]:
+        """The top folder of the file system, and the paths or globs relative to it."""
+        return self.qualified("/"), [self.absolute(path).lstrip("/") for path in paths]
+
+    def holds(self, path: str) -> bool:
+        """Whether a qualified path lies in this file system, so that files can be moved there."""
+        return urlsplit(path)[:2] == urlsplit(self.qualified("/"))[:2]
+
+    def move(self, source: str, target: str) -> None:
+        """Renames a file or folder to a path that does not exist yet."""
+        self._fs.mkdirs(self._path(target).getParent())
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    @contextmanager
+    def scratch(self, parent: str, label: str) -> Iterator[str]:
+        """The path of a new folder in `parent`, which is deleted at the end of the block."""
+        path = join_path(parent, f"{label}-{new_id()}")
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)
 
     def _texts(self, java_array) -> list[str]:
         # Fetching the elements one by one would take a call to the JVM for each.

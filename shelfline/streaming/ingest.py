@@ -5,32 +5,62 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.config import CATEGORY_RULES, CategoryRule, FeedGroup, feeds_of
 from shelfline.functions.paths import file_name, run_dates
-from shelfline.plans.cleaning import clean_files, file_dates, unfinished_files
+from shelfline.plans.cleaning import clean_files, clean_unfinished, file_dates, unfinished_files
 from shelfline.plans.loading import load_feeds
 from shelfline.schemas import feed_table
-from shelfline.session import cached
+from shelfline.session import cached, shared_dir, work_dir
 from shelfline.sinks.batches import BatchStore, partitions_of
 from shelfline.sinks.layouts import DatedTables, listed_in
 from shelfline.sinks.warehouse import Warehouse, create_tables
-from shelfline.streaming.runner import start_batches
+from shelfline.sources.raw import list_snapshots
+from shelfline.storage import Storage
+from shelfline.streaming.runner import start_batches, triggered
 
 FIRST_DELIVERIES = "first_deliveries"
 RECORD_IDENTITY = ("source_path", "goodsname", "createdat", "rank", "saleprice")
 
 
+def start_watching(
+    spark: SparkSession,
+    root: str,
+    groups: Sequence[FeedGroup],
+    tables: DatedTables,
+    rules: Sequence[CategoryRule] = CATEGORY_RULES,
+    interval: str | None = None,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Cleans the files in the groups' directories as they land, whatever their name, size or age.
+
+    Spark's file stream cannot see empty files or hidden names, and remembers every name in the
+    Spark driver. So this stream is only a clock. At each tick the executors list the directories,
+    and the `files` table says what is new. That table is all the state there is: each file is
+    stored once, across any restart. Files must appear whole, as on an object store or by a rename.
+    """
+    shared = shared_dir(spark)
+
+    def catch_up(*_: object) -> None:
+        with Storage(spark, shared).scratch(shared, "listing") as scratch:
+            listing = list_snapshots(spark, root, groups, scratch=scratch)
+            clean_unfinished(listing, tables, rules, files_per_batch=max_files)
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = triggered(ticks.writeStream.foreachBatch(catch_up), interval)
+    return writer.option("checkpointLocation", work_dir(spark, "ticks")).start()
+
+
 def start_cleaning(
     files: DataFrame,
     tables: DatedTables,
     rules: Sequence[CategoryRule] = CATEGORY_RULES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Cleans a stream of whole files, such as `stream_snapshots` gives, into the three tables.
+    """Cleans a stream of whole files, as rows of `path` and `body`, into the three tables.
 
     Files that a backfill or a daily run has already stored there are skipped.
     """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfline.sinks.batches import BatchStore
 from shelfline.storage import join_path
@@ -36,7 +36,12 @@ def start_batches(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.foreachBatch(handle).outputMode("update" if stateful else "append")
-    writer = (
-        writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    )
-    return writer.option("checkpointLocation", join_path(store.root, "_checkpoint")).start()
+    checkpoint = join_path(store.root, "_checkpoint")
+    return triggered(writer, interval).option("checkpointLocation", checkpoint).start()
+
+
+def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
+    """Runs a batch every `interval`; without one, until what has arrived is worked off."""
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)

@@ -250,12 +250,33 @@ def clean_files(files: dict[str, str]) -> dict[str, list[dict]]:
     }
 
 
+def passed_over(path: str, directories: set[str]) -> str | None:
+    """Why no date's run takes a file."""
+    directory, _, name = path.rpartition("/")
+    digits = next((run for run in re.findall("[0-9]+", name) if len(run) == 8), "")
+    is_dated = real_time(f"{digits[:4]}-{digits[4:6]}-{digits[6:]} 00:00:00")
+    return "unlisted_directory" if directory not in directories else None if is_dated else "no_date"
+
+
+def ledger(files: dict[str, str], directories: set[str]) -> list[tuple]:
+    lines = []
+    for path, body in files.items():
+        records, counts = records_in(body), [0] * 5
+        damage = "corrupt" if body else "empty"
+        outcome = passed_over(path, directories) or (damage if records is None else "cleaned")
+        if outcome == "cleaned":
+            dropped = sum(not clean_name(text_of(record.last("goodsname"))) for record in records)
+            counts = [len(records), dropped, *map(len, clean_file(path, body).values())]
+        lines.append((path, len(body.encode()), outcome, *counts))
+    return lines
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
-def bodies(data_dir: str) -> dict[str, str]:
-    return {row["path"]: row["body"] for row in read_rows(data_dir, "snapshot_files")}
+def bodies(data_dir: str, table: str = "snapshot_files") -> dict[str, str]:
+    return {row["path"]: row["body"] for row in read_rows(data_dir, table)}
 
 
 def write_files(root: Path, files: dict[str, str]) -> None:

@@ -7,7 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from shelfline.session import build_session
+from shelfline.session import build_session, new_id
+from shelfline.sinks import jdbc
+from shelfline.sinks.batches import BatchStore
+from shelfline.sinks.catalog import CatalogWarehouse
 from tests import odd_tables
 
 
@@ -52,3 +55,16 @@ def any_ansi_mode(request, spark):
     spark.conf.set("spark.sql.ansi.enabled", request.param)
     yield
     spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+@pytest.fixture(params=["catalog", "jdbc"])
+def warehouse(request, spark, tmp_path):
+    schema = f"test_{new_id()}"
+    if request.param == "jdbc":
+        return jdbc.trial_database(spark, schema)
+    return CatalogWarehouse(spark, schema, str(tmp_path / "it's here"), track_loads=True)
+
+
+@pytest.fixture
+def journal(spark, tmp_path):
+    return BatchStore(spark, str(tmp_path / "journal"))

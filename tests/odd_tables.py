@@ -117,6 +117,26 @@ ODD_BODIES = [
     "flagList: ['\\'', null]} {",
 ]
 
+PILOT_NAMES = (
+    *"STEM.json _STEM.json .STEM.json .STEM.crc STEM STEM[1].txt STEM*.json STEM#2?.json".split(),
+    *("STEM {a,b}.json", "STEM%20 100%.json", "try=2_STEM.json", "재수집 STEM.json._COPYING_"),
+)
+# Fields that no rule knows. A file draws each field's JSON values from one of its lists.
+PILOT_FIELDS = {
+    "lot": [["12", "7"], ['"0082"', '"1,200.5"'], ['"X7"', "1.50"], ["1.5", "2.25"]],
+    "stock": [["3", "-1"], ["null"]],
+    "weight": [["102"], ["3.125", "20"], ["0.00000001"]],
+    "gift.wrap": [["true", "false"], ["0", "1"]],
+    "reach": [["1000000000000000435759032"], ["51.333333333333336"]],
+    "feed": [['"app"', '"[draft]"']],
+    "배송 메모": [['"Keep dry "'], ["[]"]],
+    "sizes": [["[]"], ["[10, null, 20]"], ['[7.50, "1,000", ""]']],
+    "codes": [["[1.5, 10]"], ['["a", 2]']],
+    "seller": [['"상회"'], ['{"name": "상회", "grade": 1}']],
+    "box": [["{}"], ['{"w": 1, "구역": null}'], ['{"w": 0.5, "구역": {"days": [[1, 2], []]}}']],
+    "options": [['[{"extra": 3600}, ""]'], ['[{"extra": 400.5, "soldOut": true}]']],
+}
+
 
 def _write(folder: Path, name: str, types: dict, rows: list[dict]) -> None:
     table = pa.Table.from_pylist(rows, pa.schema(types))
@@ -328,8 +348,30 @@ def _write_staged(folder: Path, rng: random.Random) -> None:
         _write(folder, name, {key: known.get(key, TEXT) for key in rows[0]}, rows)
 
 
+def _write_pilot_files(folder: Path, rng: random.Random) -> None:
+    def record(fields: dict[str, list[str]]) -> str:
+        values = {key: rng.choice([*choices * 3, "null", '""']) for key, choices in fields.items()}
+        members = [f'"{key}": {value}' for key, value in values.items()]
+        known = [f'"goodsName": "{rng.choice(["a", "b", "크림", "[tag]"])}"', '"flagList": "x,y"']
+        return "{" + ", ".join(known + [m for m in members if rng.random() < 0.9]) + "}"
+
+    directories = [group.directory for group in GROUPS]
+    directories += [f"{directories[0]}/_temporary", f"{directories[0]}/.a/b", "elsewhere"]
+    rows = []
+    for number, name in enumerate(PILOT_NAMES * 4):
+        drawn = rng.sample(sorted(PILOT_FIELDS.items()), 6)
+        fields = {rng.choice([key, key.upper()]): rng.choice(kinds) for key, kinds in drawn}
+        body = "[" + ", ".join(record(fields) for _ in range(rng.randint(1, 4))) + "]"
+        # Some bodies are empty or cut off on purpose.
+        body = rng.choice([*[body] * 12, "", body[:-9], "[]", '{"error": "busy", "lot": 0.125}'])
+        stem = f"n{number}_{rng.choice([20250714, 20250715, 20250716, 20250631])}"
+        path = f"{rng.choice(directories[:2] * 3 + directories)}/{name.replace('STEM', stem)}"
+        rows.append({"path": path, "landed_at": dt.datetime(2025, 7, 20), "body": body})
+    _write(folder, "pilot_files", {"path": TEXT, "landed_at": TIME, "body": TEXT}, rows)
+
+
 def write_all(folder: Path, seed: int = 7) -> None:
-    """Writes all eight tables of a data folder."""
+    """Writes all the shop tables of a data folder."""
     rng = random.Random(seed)
     groups = [
         {"source_group": g.name, "feed": g.feed, "raw_dir": f"{g.directory}/"} for g in GROUPS
@@ -342,3 +384,5 @@ def write_all(folder: Path, seed: int = 7) -> None:
     _write_listings(folder, rng, "pb", "brand_listings")
     _write_snapshot_files(folder, rng)
     _write_staged(folder, rng)
+    _write_listings(folder, rng, "rank", "night_listings")
+    _write_pilot_files(folder, rng)

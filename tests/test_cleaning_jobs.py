@@ -87,11 +87,8 @@ def test_one_file_is_appended_directly_to_the_output_directory(spark, tmp_path):
         cleaning.clean_snapshot_files(spark, str(tmp_path / path), f"{tmp_path}/out/")
 
     stem = "pp_a[1]_20250716_093000"
-    assert (
-        {
-            entry.name for entry in (tmp_path / "out").iterdir()
-        } == {f"{stem}_product", f"{stem}_flag", "files"}
-    )
+    written = {entry.name for entry in (tmp_path / "out").iterdir()}
+    assert written == {f"{stem}_product", f"{stem}_flag", "files", "_drafts"}
     products = spark.read.parquet(f"{tmp_path}/out/*_product")
     assert "link" not in products.columns
     typed = with_extra_columns(products, "Origin string, stock bigint, weight decimal(3,2)")

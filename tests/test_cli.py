@@ -141,3 +141,25 @@ def test_a_rejected_row_is_reloaded(spark, run, tmp_path, schema):
         run("reload", tmp_path / "load_journal", "--feeds", "pb", "--schema", schema)
     loaded = spark.table(f"{schema}.pb_product_table")
     assert_rows(loaded.select("goodsname", "totalcomment"), [("Gel", "far too many words")])
+
+
+def test_the_ledger_leaves_out_the_lakes_own_output(run, lake):
+    write_files(lake, {"notes/.todo": "x", FILE.replace("acme_", "_empty_"): ""})
+    run("clean", lake, lake)
+    assert run("publish", lake) == "0 rows published"
+    for _ in range(2):
+        outcome = run("account", lake, "--groups", "pb=acme")
+    assert outcome == "cleaned: 1 files\nempty: 1 files\nunlisted_directory: 1 files"
+
+
+@pytest.mark.parametrize("layout", ["dated", "folders"])
+def test_a_resync_undoes_a_day_that_was_cleaned_twice(spark, run, lake, schema, layout):
+    day = (lake, "--feed", "pb", "--groups", "pb=acme", "--date", "20250716", "--layout", layout)
+    run("clean-day", *day)
+    # This file shares the first one's stem, and so its folders.
+    write_files(lake, {FILE.replace(".json", ".txt"): json.dumps([{**RECORD, "flagList": "c"}])})
+    run("clean-day", *day)
+    run("load-day", *day, "--schema", schema)
+    outcome = run("resync", lake, "--layout", layout, "--schema", schema)
+    assert "pb_flag_table: 2 rows removed, 0 added" in outcome
+    assert_rows(spark.table(f"{schema}.pb_flag_table").select("flagname"), ["a", "b", "c"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfline.analytics import assortment
 from shelfline.analytics import queries as reports
 from shelfline.models import categories, forecast, matching, price_levels, queries, segments
-from shelfline.quality.anomalies import broken_snapshots
+from shelfline.quality.anomalies import broken_snapshots, judge_deliveries
 from shelfline.sources.tables import staged
 from tests import brute_force as plain
 from tests.compare import assert_rows, rows_of
@@ -250,6 +250,11 @@ def test_planted_crawler_faults_are_found_and_nothing_else(spark):
         [(f"d/rank_l1_{day}.json", fault) for day, fault in faults.items()]
         + [("new/b.json", "no_price")],
     )
+    judged = judge_deliveries(spark.createDataFrame(rows, schema.replace("feed", "source")))
+    assert_rows(
+        judged.where("broken IS NOT false").select("source_path"),
+        [(f"d/rank_l1_{day}.json",) for day in faults],
+    )
 
 
 def test_small_distinct_counts_are_exact(spark, data_dir):

@@ -123,6 +123,32 @@ def test_inference_merges_spellings_and_an_empty_file_is_corrupt(spark, tmp_path
     assert_rows(corrupt.select("source_path", raw.CORRUPT_RECORD), [(f"{tmp_path}/empty.json", "")])
 
 
+def test_the_typed_scan_reads_or_reports_every_name(spark, tmp_path):
+    # Two of the bodies are broken on purpose.
+    files = {
+        "_x.json": '/* list */ [{"isPB": 1, "box": {"w": 1}}, {"isPb": 2.5}]',
+        ".y*[1].txt": "{Box: {h: 'tall'}, ispb: '1,200'}",
+        "_none.json": "[]",
+        "_cut.json": '[{"lost": 1}, {"a"',
+        "_scalars.json": "[1, 2]",
+    }
+    plain.write_files(tmp_path, files)
+    parsed, corrupt = raw.capture_corrupt_json(raw.scan_json_lenient(spark, str(tmp_path)))
+    assert [name.lower() for name in parsed.columns] == ["box", "ispb", "source_path"]
+    assert_rows(
+        parsed.select(F.col("ispb").cast("string"), "box.w", "box.h"),
+        [("1.0", 1, None), ("2.5", None, None), ("1200.0", None, "tall")],
+    )
+    broken = [(f"{tmp_path}/{name}", files[name]) for name in ("_cut.json", "_scalars.json")]
+    assert_rows(corrupt.select("source_path", raw.CORRUPT_RECORD), broken)
+
+    declared = raw.scan_json_lenient(spark, f"{tmp_path}/_[xc]*.json", "isPB int")
+    assert_rows(declared.drop("source_path"), [(None, 1), (None, None), (files["_cut.json"], None)])
+    assert_rows(raw.scan_json_lenient(spark, broken[0][0]), [broken[0][::-1]])
+    with pytest.raises(FileNotFoundError):
+        raw.scan_json_lenient(spark, f"{tmp_path}/absent.json")
+
+
 def test_damaged_files_are_recovered(spark, data_dir):
     expected = []
     for path, body in plain.bodies(data_dir).items():

@@ -15,8 +15,8 @@ from shelfline.schemas import feed_table
 from shelfline.session import new_id
 from shelfline.sinks import batches
 from shelfline.sinks.batches import BatchStore
+from shelfline.sinks.catalog import CatalogWarehouse
 from shelfline.sinks.layouts import DatedTables
-from shelfline.sinks.warehouse import CatalogWarehouse
 from shelfline.sources import raw, tables
 from shelfline.streaming import alerts, boards, ingest
 from tests import brute_force as plain
@@ -70,7 +70,8 @@ def grouped(rows: list[dict], *keys: str) -> dict[tuple, list[dict]]:
     return groups
 
 
-def test_files_are_cleaned_once_as_they_land(spark, tmp_path):
+@pytest.mark.parametrize("source", ["lake", "rows"])
+def test_files_are_cleaned_once_as_they_land(spark, tmp_path, source):
     groups = [FeedGroup.standard("pb", "acme"), FeedGroup.standard("rank", "a,b")]
     root, output = tmp_path / "lake", DatedTables.in_lake(spark, str(tmp_path / "lake"))
     body = json.dumps([{"goodsName": "[x] a", "flagList": ["f"]}])
@@ -84,12 +85,20 @@ def test_files_are_cleaned_once_as_they_land(spark, tmp_path):
         {"raw_data/non_pb/a,b/late_20250101.json": body, "raw_data/pb/other/d.json": body},
         {},
     ]
+
+    def start(files):
+        if source == "lake":
+            return ingest.start_watching(spark, str(root), groups, output, max_files=1)
+        if files is not deliveries[0]:
+            forget_last_batch(output.store)
+        rows = spark.createDataFrame(list(files.items()), "path string, body string")
+        rows.write.mode("append").parquet(str(tmp_path / "arrivals"))
+        stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "arrivals"))
+        return ingest.start_cleaning(raw.in_groups(stream, groups), output)
+
     for files in deliveries:
         plain.write_files(root, files)
-        ingest.start_cleaning(
-            raw.stream_snapshots(spark, str(root), groups), output
-        ).awaitTermination()
-        forget_last_batch(output.store)
+        start(files).awaitTermination()
     expected = [
         ("raw_data/pb/acme/a_20250716.json", "pb"),
         ("raw_data/non_pb/a,b/late_20250101.json", "rank"),

@@ -1,19 +1,23 @@
-"""Unknown fields as typed columns of the per-snapshot folders."""
+"""Unknown fields as typed columns of the per-snapshot folders and of the dated table."""
 
 from __future__ import annotations
 
 import json
+import re
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 
 from shelfline.config import PRODUCT, FeedGroup
-from shelfline.plans import cleaning
-from shelfline.sinks.layouts import SnapshotFolders
-from shelfline.sinks.typed_fields import column_name, read_typed_fields, scan_products
+from shelfline.plans import cleaning, results
+from shelfline.sinks.layouts import DatedTables, SnapshotFolders
+from shelfline.sinks.typed_fields import column_name, field_name
 from shelfline.sources.curated import scan_parquet
+from shelfline.streaming.ingest import start_watching
 from tests import brute_force as plain
-from tests.compare import assert_rows
+from tests import plain_types
+from tests.compare import assert_rows, rows_of
 
 GROUPS = [FeedGroup.standard("pb", "acme")]
 RAW, CLEAN = "raw_data/pb/acme", "preprocessed_data/pb/acme"
@@ -53,9 +57,7 @@ MIXED_VALUES = {
 def test_each_file_types_its_own_fields_and_all_stay_loadable(spark, tmp_path):
     plain.write_files(tmp_path / "in", FILES)
     folders = SnapshotFolders(spark, str(tmp_path / "out"))
-    report = cleaning.clean_all_dates(
-        spark, str(tmp_path / "in"), GROUPS, folders, typed_fields=True
-    )
+    report = cleaning.clean_all_dates(spark, str(tmp_path / "in"), GROUPS, folders)
     assert (report.files, report.corrupt_files) == (5, 1)
 
     expected = [
@@ -65,38 +67,97 @@ def test_each_file_types_its_own_fields_and_all_stay_loadable(spark, tmp_path):
     ]
     expected.append((f"{RAW}/lot_20250716.json", "c", "lot", "bigint", "12"))
     expected.append((f"{RAW}/lot_20250716.txt", "d", "Lot", "string", "1"))
-    assert_rows(read_typed_fields(spark, folders.root), expected)
+    assert_rows(results.file_field_values(spark, folders.root), expected)
 
     mixed = scan_parquet(spark, f"{folders.root}/{CLEAN}/pp_mixed_20250716_product")
     first = mixed.orderBy("goodsname").first().asDict(recursive=True)
     assert first["box"] == {"parts": [{"n": 1}], "w": Decimal("1.5")}
     assert (first["tags"], first["huge"]) == (["x", "1"], 1e40)
     assert (first["feed"], first["feed_"]) == ("pb", "own")
-    together = scan_products(spark, f"{folders.root}/{CLEAN}/*_product", "lot string")
+    together = scan_parquet(spark, f"{folders.root}/{CLEAN}/*_product")
     lots = {row.goodsname: row.lot for row in together.collect()}
     assert lots == {"a": None, "b": None, "c": "12", "d": "1", "e": None}
     day = folders.read_day(PRODUCT, GROUPS, "20250716")
     assert_rows(day.select("goodsname"), [(name,) for name in "abcde"])
 
 
-def test_a_file_gets_the_same_columns_alone_and_in_a_daily_run(spark, tmp_path):
+def test_a_file_gets_the_same_columns_from_every_job(spark, tmp_path):
     many = {f"field{number}": number for number in range(300)}
-    path, lake = f"{RAW}/many_20250716.json", tmp_path / "in"
-    other = {f"{RAW}/other_20250716.json": '{"goodsName": "b", "field1": "text"}'}
-    plain.write_files(lake, {path: json.dumps({"goodsName": "a", **many}), **other})
-    cleaning.clean_snapshot_files(spark, str(lake / path), str(tmp_path / "one"), typed_fields=True)
+    path, lake = f"{RAW}/_many_20250716.json", tmp_path / "in"
+    plain.write_files(lake, {path: json.dumps({"goodsName": "a", **many})})
+    daily, backfill, stream = (DatedTables(spark, str(tmp_path / name)) for name in "abc")
+    cleaning.run_daily_cleaning(spark, str(lake), "pb", "20250716", GROUPS, layout=daily)
+    cleaning.backfill_cleaning(spark, str(lake), GROUPS, tables=backfill)
+    start_watching(spark, str(lake), GROUPS, stream).awaitTermination()
+
+    plain.write_files(lake, {f"{RAW}/other_20250716.json": '{"goodsName": "b", "field1": "text"}'})
+    cleaning.clean_snapshot_files(spark, str(lake / path), str(tmp_path / "one"))
     folders = SnapshotFolders(spark, str(tmp_path / "day"))
-    cleaning.run_daily_cleaning(
-        spark, str(lake), "pb", "20250716", GROUPS, layout=folders, typed_fields=True
-    )
+    cleaning.run_daily_cleaning(spark, str(lake), "pb", "20250716", GROUPS, layout=folders)
+
+    single = tmp_path / "one" / "pp__many_20250716_product"
+    alone = pq.read_table(single)
+    together = pq.read_table(tmp_path / "day" / CLEAN / single.name)
+    assert alone == together and alone.select(list(many)).to_pylist() == [many]
+    expected = spark.read.parquet(str(single))
+    for tables in (daily, backfill, stream):
+        products = tables.read(PRODUCT).drop("file_date", "written_at", "folder")
+        assert sorted(products.dtypes) == sorted(expected.dtypes)
+        assert products.first().asDict() == expected.first().asDict()
+
+
+# Day by day, `lot` widens to a decimal and then to a string, and `late` gets its first value.
+DAYS = {
+    "20250714": '[{"goodsName": "a", "Lot": 12, "late": "", "box": {"w": 1}}, {"goodsName": "b"}]',
+    "20250715": '{"goodsName": "c", "lot": 1.50, "late": 4, "box": {"w": 0.5, "h": [1]}}',
+    "20250716": '{"goodsName": "d", "lot": "X7", "batch": true}',
+}
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["forwards", "backwards"])
+def test_columns_are_added_and_widened_without_the_earlier_raw_files(spark, tmp_path, step):
+    tables = DatedTables(spark, str(tmp_path / "out"))
+    for date, body in list(DAYS.items())[::step]:
+        plain.write_files(tmp_path / date, {f"{RAW}/x_{date}.json": body})
+        cleaning.run_daily_cleaning(spark, str(tmp_path / date), "pb", date, GROUPS, layout=tables)
+
+    def unknown_fields():
+        products = DatedTables(spark, tables.store.root).read(PRODUCT)
+        return products.select("goodsname", "lot", "late", "box.w", "box.h", "batch_")
+
+    types = ["string", "string", "bigint", "decimal(21,1)", "array<bigint>", "boolean"]
+    expected = [
+        ("a", "12", None, Decimal("1.0"), None, None),
+        ("b", "0", None, None, None, None),
+        ("c", "1.50", 4, Decimal("0.5"), [1], None),
+        ("d", "X7", None, None, None, True),
+    ]
+    assert [data_type for _, data_type in unknown_fields().dtypes] == types
+    assert sorted(rows_of(unknown_fields())) == expected
+    tables.store.compact(PRODUCT, DatedTables.PARTITIONS)
+    assert sorted(rows_of(unknown_fields())) == expected
+    compacted = map(pq.read_schema, unknown_fields().inputFiles())
+    assert all(schema.field("lot").type == "string" for schema in compacted)
+
+
+@pytest.mark.usefixtures("any_ansi_mode")
+def test_awkward_fields_match_a_typing_value_by_value(spark, odd_dir, tmp_path):
+    files = plain.bodies(odd_dir, "pilot_files")
+    frame = spark.createDataFrame(list(files.items()), "path string, body string")
+    dated, folders = DatedTables(spark, f"{tmp_path}/a"), SnapshotFolders(spark, f"{tmp_path}/b")
+
+    def store(tables):
+        dated.append(tables)
+        folders.append(tables)
 
-    alone = pq.read_table(tmp_path / "one" / "pp_many_20250716_product")
-    daily = pq.read_table(tmp_path / "day" / CLEAN / "pp_many_20250716_product")
-    assert alone.select(sorted(alone.column_names)) == daily.select(sorted(daily.column_names))
-    assert alone.select(list(many)).to_pylist() == [many]
+    cleaning.clean_files(frame.selectExpr("*", "'pb' AS feed").coalesce(2), store)
+    assert_rows(results.table_field_values(dated.read(PRODUCT)), plain_types.table_values(files))
+    visible = {path: body for path, body in files.items() if not re.search("/[._][^/]*/", path)}
+    assert_rows(results.file_field_values(spark, folders.root), plain_types.file_values(visible))
 
 
 def test_no_two_fields_share_a_column():
     fields = ["feed", "feed_", "Source_Path", "", "_", "origin", "origin_"]
-    columns = ["feed_", "feed__", "Source_Path_", "_", "__", "origin", "origin_"]
+    columns = ["feed_", "feed__", "source_path_", "_", "__", "origin", "origin_"]
     assert [column_name(field) for field in fields] == columns
+    assert [field_name(column) for column in columns] == [field.lower() for field in fields]
