@@ -1,70 +1,88 @@
-"""Main-text extraction by differencing each page against the page with the nearest URL.
+"""Main-text extraction by differencing each page against the pages with the nearest URLs.
 
-Pages that sit side by side on one host come from one template, so the lines that they share, in
-the same order, are the template. Two things differencing cannot know are taken from the markup:
-menus and adverts that change from page to page are dropped beforehand, and the paragraphs of a
-declared article stay even if the neighbour happens to have them too.
+Pages that sit side by side on one host come from one template. All text lines of a page are aligned
+with those of each neighbour. A line that most neighbours share is template and is deleted; one that
+a single neighbour has is a copied story and stays. What differencing cannot know is then taken from
+the markup: adverts, menus and comments that change from page to page go too, and the prose of a
+declared article stays even if the neighbours quote it.
 
-Only line hashes travel between pages. Neighbours come from one range sort over all hosts, so a
-host with a third of all pages is spread like any other.
+Each page is parsed once, and only line hashes travel between pages. Neighbours come from one range
+sort over all hosts, so a host with a third of all pages is spread like any other.
 """
 
 from __future__ import annotations
 
-import os
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfline.llm.frames import KEY, KEY_SCHEMA, keyed, stored, text_udf, unkeyed
-from shelfline.llm.markup import text_lines
+from shelfline.llm.markup import INSIDE, OUTSIDE, UNDECLARED, text_lines
+from shelfline.operators.groups import top_per_group
 from shelfline.operators.joins import join_back
 
-#: A neighbour that has more of a page's text than this is a copy of it and shows no template.
-MAX_SHARED = 0.9
+NEIGHBOURS_PER_SIDE = 2
+PAGES_AT_ONCE = 256
 URL = r"(?s)^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)([^#]*)"
 TRACKING_PARAMETER = r"[?&](?:utm_\w+|fbclid|gclid|ref)=[^&]*"
-PLACE = ("host", "path")
-MASK_TYPE = pa.list_(pa.bool_())
-LINES_TYPE = pa.list_(pa.struct([("text", pa.string()), ("certain", pa.bool_())]))
+# How a path says that it is another edition of a story.
+EDITION = r"[/._?&-](amp|print|mobile)(?:=\w*)?(?=[/&]|\.html?|$)"
+PLACE = ("host", "story", "edition")
+LINES_TYPE = pa.list_(pa.struct([("text", pa.string()), ("role", pa.int8())]))
 
 
-def extract_main_text(pages: DataFrame, max_shared: float = MAX_SHARED) -> DataFrame:
+def extract_main_text(pages: DataFrame, neighbours: int = NEIGHBOURS_PER_SIDE) -> DataFrame:
     """Replaces each page's `html` by `text`: the blocks of its article, joined by blank lines.
 
-    Also needs `page_id` and `url`. Null html gives an empty text. A page with no other address on
-    its host, or with a null or hostless URL, is judged by its markup alone. Pages with the same
-    address are never each other's neighbour, and repeated rows get the same text.
+    Also needs `page_id` and `url`. A page is compared with so many `neighbours` on either side.
+    Null html gives an empty text. A page with no other address on its host, or with a null or
+    hostless URL, is judged by its markup alone. Pages with the same address are never each other's
+    neighbour, and repeated rows get the same text.
     """
-    rows = keyed(pages, "page_id", "url", "html").withColumn("lines", _lines(F.col("row.html")))
+    rows = parsed_pages(pages)
+    # Where the markup has already decided every template line, the join need not carry them.
+    templates = template_lines(rows, neighbours).where("undeclared > 0").select(*KEY, "template")
+    marked = rows.join(stored(templates, "templates"), list(KEY), "left")
+
+    def stays(line: Column, place: Column) -> Column:
+        is_template = F.coalesce(F.get("template", place), F.lit(False))
+        return (line.role == INSIDE) | (line.role == UNDECLARED) & ~is_template
+
+    return unkeyed(marked, text=F.array_join(F.filter("lines", stays)["text"], "\n\n"))
+
+
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """The keyed pages, stored with their `lines` in place of their html."""
+
+    def parse(pages: list[bytes]) -> pa.Array:
+        return pa.array([text_lines(page.decode(errors="replace")) for page in pages], LINES_TYPE)
+
+    lines = text_udf(parse, "array<struct<text: string, role: byte>>")(
+        F.col("row.html").cast("string")
+    )
+    rows = keyed(pages, "page_id", "url", "html")
+    return stored(rows.withColumns({"lines": lines, "row": rows.row.dropFields("html")}), "lines")
+
+
+def template_lines(rows: DataFrame, neighbours: int = NEIGHBOURS_PER_SIDE) -> DataFrame:
+    """Per parsed page with a host: which lines are `template`, and how many `undeclared` ones."""
     path = F.regexp_replace(F.regexp_extract("row.url", URL, 2), TRACKING_PARAMETER, "")
     outlines = rows.select(
         *KEY,
         F.lower(F.regexp_extract("row.url", URL, 1)).alias("host"),
-        path.alias("path"),
+        F.regexp_replace(path, EDITION, "").alias("story"),
+        F.regexp_extract(path, EDITION, 1).alias("edition"),
         F.transform("lines", lambda line: F.xxhash64(line.text)).alias("hashes"),
-        F.transform("lines", lambda line: F.length(line.text)).alias("sizes"),
-        F.col("lines.certain").alias("certain"),
+        F.col("lines.role").alias("roles"),
     )
     outlines = stored(outlines.where(F.col("host") != "").dropDuplicates(list(KEY)), "outlines")
     addresses = outlines.groupBy(*PLACE).agg(F.min_by("hashes", F.struct(*KEY)).alias("hashes"))
-
-    def difference_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            masks = [_template_mask(page, max_shared) for page in batch.to_pylist()]
-            marked = batch.select(KEY).append_column("template", pa.array(masks, MASK_TYPE))
-            yield marked.filter(pa.array([any(mask) for mask in masks], pa.bool_()))
-
-    paired = join_back(outlines, _neighbours(addresses), PLACE)
-    templates = paired.mapInArrow(difference_pages, f"{KEY_SCHEMA}, template array<boolean>")
-    marked = rows.withColumn("row", F.col("row").dropFields("html")).join(
-        stored(templates, "templates"), list(KEY), "left"
-    )
-    own = F.filter("lines.text", lambda _, i: ~F.coalesce(F.get("template", i), F.lit(False)))
-    return unkeyed(marked, text=F.array_join(own, "\n\n"))
+    paired = join_back(outlines, _neighbours(addresses, neighbours), PLACE)
+    return paired.mapInArrow(_difference, f"{KEY_SCHEMA}, template array<boolean>, undeclared long")
 
 
 def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
@@ -99,45 +117,68 @@ def _scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return row
 
 
-def _template_mask(page: dict, max_shared: float) -> list[bool]:
-    """Which lines to delete: those shared with the nearer neighbour that is no copy of the page."""
-
-    def closeness(neighbour: dict) -> int:
-        return len(os.path.commonprefix([page["path"], neighbour["path"]]))
-
-    for neighbour in sorted(page["neighbours"], key=closeness, reverse=True):
-        shared = set(common_subsequence(page["hashes"], neighbour["hashes"]))
-        if sum(page["sizes"][line] for line in shared) <= max_shared * sum(page["sizes"]):
-            return [line in shared and not certain for line, certain in enumerate(page["certain"])]
-    return []
-
-
-def _lines(page: Column) -> Column:
-    def parse_pages(pages: list[bytes]) -> pa.Array:
-        return pa.array([text_lines(page.decode(errors="replace")) for page in pages], LINES_TYPE)
-
-    parse = text_udf(parse_pages, "array<struct<text: string, certain: boolean>>")
-    return parse(page.cast("string"))
+def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), PAGES_AT_ONCE):
+            part, masks, undeclared = batch[start : start + PAGES_AT_ONCE], [], []
+            for page in part.to_pylist():
+                template = _template(page)
+                masks.append([place in template for place in range(len(page["roles"]))])
+                undeclared.append(sum(page["roles"][place] == UNDECLARED for place in template))
+            found = {"template": pa.array(masks, pa.list_(pa.bool_())), "undeclared": undeclared}
+            yield pa.record_batch({name: part[name] for name in KEY} | found)
+
+
+def _template(page: dict) -> set[int]:
+    """The places of the lines that belong to the page's frame."""
+    wanted = {place for place, role in enumerate(page["roles"]) if role != OUTSIDE}
+
+    def shared_with(neighbours: list[dict]) -> list[set[int]]:
+        # Equal neighbours count once, and one with all of the page's text is a copy, not a witness.
+        distinct = {tuple(neighbour["hashes"]) for neighbour in neighbours}
+        alignments = (set(common_subsequence(page["hashes"], hashes)) for hashes in distinct)
+        return [shared for shared in alignments if not wanted <= shared]
+
+    others = [other for other in page["neighbours"] if other["story"] != page["story"]]
+    alike = [other for other in others if other["edition"] == page["edition"]]
+    witnesses = shared_with(alike) or shared_with(others)
+    # A neighbour that shares nothing has another template, and no say in the majority.
+    needed = max(sum(map(bool, witnesses)) // 2 + 1, min(len(witnesses), 2))
+    votes = Counter(place for shared in witnesses for place in shared)
+    if template := {place for place, count in votes.items() if count >= needed}:
+        return template
+    # Between two editions of one story it is the other way round: the frames differ.
+    editions = shared_with([other for other in page["neighbours"] if other not in others])
+    story = wanted & set().union(*editions)
+    return wanted - story if story else set()
+
+
+def _neighbours(addresses: DataFrame, per_side: int) -> DataFrame:
+    """For each address, the ones just before and after it on its host, with their line hashes.
+
+    Where one side has too few, the other makes up for them.
+    """
+    count = 2 * per_side
+    ranged = addresses.repartitionByRange(*PLACE).withColumn("part", F.spark_partition_id())
+    ranged = stored(ranged, "addresses").withColumn("page", F.struct(*PLACE, "hashes"))
 
+    def around(pages: str, window: WindowSpec) -> list[Column]:
+        frames = (window.rowsBetween(-count, -1), window.rowsBetween(1, count))
+        return [F.collect_list(pages).over(frame) for frame in frames]
 
-def _neighbours(addresses: DataFrame) -> DataFrame:
-    """For each address, the ones just before and after it on its host, with their line hashes."""
-    ranged = addresses.repartitionByRange(*PLACE).select(
-        F.spark_partition_id().alias("part"), F.struct(*PLACE, "hashes").alias("page")
-    )
-    ranged = stored(ranged, "addresses")
     # One row per range, from which the pages at a range's ends get their outer neighbours.
-    ends = ranged.groupBy("part").agg(F.min("page").alias("first"), F.max("page").alias("last"))
-    across = Window.orderBy("part")
-    before, after = F.lag("last").over(across), F.lead("first").over(across)
+    heads = top_per_group(ranged, ["part"], PLACE, count)
+    tails = top_per_group(ranged, ["part"], [F.desc(name) for name in PLACE], count)
+    ends = heads.union(tails).groupBy("part").agg(F.sort_array(F.collect_set("page")).alias("ends"))
+    before, after = map(F.flatten, around("ends", Window.orderBy("part")))
     outer = ends.select("part", before.alias("before"), after.alias("after"))
-    within = Window.partitionBy("part").orderBy("page.host", "page.path")
-    inner = ranged.select(
-        "*", F.lag("page").over(within).alias("previous"), F.lead("page").over(within).alias("next")
-    )
-    sides = F.array(F.coalesce("previous", "before"), F.coalesce("next", "after"))
-    return inner.join(outer, "part").select(
-        "page.host",
-        "page.path",
-        F.filter(sides, lambda side: side.host == F.col("page.host")).alias("neighbours"),
+
+    previous, following = around("page", Window.partitionBy("part").orderBy(*PLACE))
+    inner = ranged.withColumns({"previous": previous, "following": following})
+    sides = (F.reverse(F.concat("before", "previous")), F.concat("following", "after"))
+    on_host = [F.filter(side, lambda other: other.host == F.col("host")) for side in sides]
+    nearest = (
+        F.slice(side, 1, F.greatest(F.lit(per_side), count - F.size(opposite)))
+        for side, opposite in (on_host, on_host[::-1])
     )
+    return inner.join(outer, "part").select(*PLACE, F.concat(*nearest).alias("neighbours"))

@@ -1,10 +1,11 @@
-"""The text lines of a web page, without what its own markup declares to be furniture."""
+"""All text lines of a web page, each with what the page's own markup declares it to be."""
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import count, groupby, takewhile
 from typing import NamedTuple
 
 
@@ -37,10 +38,15 @@ LAYOUT_WORDS = _names(
     "navbar navigation newsletter notice pager pagination popup search share sharing sidebar "
     "signup social subscribe toolbar topbar widget"
 )
+# A name counts only if all its other words are of these, so `related-posts` but not `related-work`.
+QUALIFIER_WORDS = _names(
+    "area bar block bottom box button buttons container form global header inner item items left "
+    "link links list main outer page panel post posts primary right secondary section side site "
+    "slot top unit wrap wrapper"
+)
 
-PAGE, MAIN, ARTICLE = range(3)
-MAX_LINK_SHARE = 0.7
-MIN_ARTICLE_SHARE = 0.25
+#: What the markup says of a line: it is no part of the article, it may be, or it is.
+OUTSIDE, UNDECLARED, INSIDE = range(3)
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -50,7 +56,7 @@ TOKEN = re.compile(
     re.I | re.S | re.X,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-MODIFIER_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+WORD_CHARACTER = re.compile(r"\w")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Longer numbers are beyond Unicode, and Python refuses to read very long ones.
@@ -58,26 +64,40 @@ HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Line(NamedTuple):
-    """One block of text. It is `certain` if the page declares it to be prose of its article."""
-
     text: str
-    certain: bool
+    role: int
 
 
 class _Element(NamedTuple):
+    """An open element. Numbers stand for elements around it, or itself; 0 for none."""
+
     tag: str = ""
     block: str = ""
-    region: int = PAGE
+    article: int = 0
+    main: bool = False
     furniture: bool = False
-    layout: bool = False
+    named_furniture: int = 0
+    named_layout: int = 0
     header: bool = False
     link: bool = False
 
+    @property
+    def named(self) -> int:
+        return max(self.named_furniture, self.named_layout)
+
+
+class _Block(NamedTuple):
+    place: int
+    text: str
+    element: _Element
+    only_links: bool
+
 
 def text_lines(page: str) -> list[Line]:
-    """The blocks that may belong to the article, in page order, decoded and with single spaces.
+    """Every block of text in page order, decoded and with single spaces, and its role.
 
-    Broken markup is read much as a browser would. One line break is a space; two end a block.
+    Only the prose of a declared article is `INSIDE`. Broken markup is read much as a browser would.
+    One line break is a space; two end a block.
     """
     reader, position = _Reader(), 0
     for token in TOKEN.finditer(page):
@@ -91,34 +111,66 @@ def text_lines(page: str) -> list[Line]:
             reader.open(tag.lower(), attributes)
     reader.text(page[position:])
     reader.end_line()
-    return _of_article(reader.lines)
+    roles = _roles(reader.blocks)
+    return [Line(block.text, roles.get(block.place, OUTSIDE)) for block in reader.blocks]
+
+
+def _roles(blocks: list[_Block]) -> dict[int, int]:
+    """The role of each block that may belong to the article, by its place.
+
+    A name never removes an article that has the title. Nor does it remove the title's element, or
+    an article that it stands on, if that would leave nothing.
+    """
+    shown = [block for block in blocks if not block.element.furniture]
+    titled = {block.element.named for block in shown if block.element.block == "h1"}
+
+    def stays(element: _Element, last_resort: bool) -> bool:
+        if not element.named or element.article and element.named in titled:
+            return True
+        return last_resort and element.named in (*titled, element.article)
+
+    attempts = ([b for b in shown if stays(b.element, resort)] for resort in (False, True))
+    return next(filter(None, map(_region_roles, attempts)), {})
+
+
+def _region_roles(blocks: list[_Block]) -> dict[int, int]:
+    """Takes the declared articles, or else the main region or the page without its link lists."""
+    before = takewhile(lambda block: not block.element.article, blocks)
+    follows_story = any(block.element.block in ("h1", "p") for block in before)
+    roles = {}
+    for article, grouped in groupby(blocks, lambda block: block.element.article):
+        own = list(grouped)
+        if article and not (follows_story and _is_teaser(own)):
+            roles |= {b.place: INSIDE if b.element.block in PROSE else UNDECLARED for b in own}
+
+    def may_be_link(element: _Element) -> bool:
+        return element.block in HEADINGS or element.main and element.block in PROSE
+
+    worded = [block for block in blocks if not block.only_links or may_be_link(block.element)]
+    in_main = [block for block in worded if block.element.main]
+    return roles or {block.place: UNDECLARED for block in in_main or worded}
 
 
-def _of_article(lines: list[tuple[str, _Element]]) -> list[Line]:
-    """The lines of the innermost kind of region that holds enough text to be more than a teaser."""
-    total = sum(len(text) for text, _ in lines)
-    for region in (ARTICLE, MAIN):
-        inside = [(text, element) for text, element in lines if element.region >= region]
-        if sum(len(text) for text, _ in inside) >= MIN_ARTICLE_SHARE * total:
-            return [Line(text, element.block in PROSE) for text, element in inside]
-    return [Line(text, False) for text, _ in lines]
+def _is_teaser(article: list[_Block]) -> bool:
+    kinds = {block.element.block for block in article}
+    return "h1" not in kinds and (article[0].only_links or kinds.isdisjoint(PROSE))
 
 
 class _Reader:
-    """Follows the open elements, and gathers the text of each block that is not furniture."""
+    """Follows the open elements and gathers each block's text, apart from the furniture in it."""
 
     def __init__(self):
-        self.lines: list[tuple[str, _Element]] = []
-        self._stack, self._open = [_Element()], Counter()
-        self._parts, self._linked, self._after_break = [], 0, False
+        self.blocks: list[_Block] = []
+        self._stack, self._open, self._numbers = [_Element()], Counter(), count(1)
+        self._parts, self._after_break = defaultdict(list), False
 
     def text(self, raw: str) -> None:
         element = self._stack[-1]
-        if element.furniture or element.layout or element.header and element.block not in HEADINGS:
-            return
+        # In an article's own header, bare text is the byline.
+        if element.header and element.block not in PROSE:
+            element = element._replace(furniture=True)
         text = html.unescape(HUGE_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
-        self._parts.append(text)
-        self._linked += len(text.strip()) if element.link else 0
+        self._parts[element.furniture, element.named].append((text, element))
         self._after_break &= text.isspace()
 
     def open(self, tag: str, attributes: str) -> None:
@@ -131,7 +183,7 @@ class _Reader:
             self.end_line()
         closes_itself = tag not in BLOCKS and attributes.endswith(('"/', "'/", " /"))
         if tag not in VOID and not closes_itself:
-            self._stack.append(_child(self._stack[-1], tag, attributes))
+            self._stack.append(_child(self._stack[-1], tag, attributes, next(self._numbers)))
             self._open[tag] += 1
 
     def close(self, tag: str, implied: bool = False) -> None:
@@ -146,51 +198,52 @@ class _Reader:
                 break
 
     def end_line(self) -> None:
-        if not self._parts:
-            return
-        text, element = " ".join("".join(self._parts).split()), self._stack[-1]
-        may_be_link = element.block in HEADINGS or element.region and element.block == "p"
-        if text and (may_be_link or self._linked <= MAX_LINK_SHARE * len(text)):
-            self.lines.append((text, element))
-        self._parts, self._linked, self._after_break = [], 0, False
+        for parts in self._parts.values():
+            if text := " ".join("".join(piece for piece, _ in parts).split()):
+                plain = "".join(piece for piece, element in parts if not element.link)
+                only_links = not WORD_CHARACTER.search(plain) and any(e.link for _, e in parts)
+                self.blocks.append(_Block(len(self.blocks), text, parts[0][1], only_links))
+        self._parts.clear()
+        self._after_break = False
 
     def _line_break(self) -> None:
         if self._after_break:
             self.end_line()
         else:
-            self._parts.append(" ")
+            self.text(" ")
             self._after_break = True
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+def _child(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
     is_named = attributes and tag not in ("html", "body")
-    words, hidden = _hints(attributes) if is_named else ((), False)
-    region = PAGE
-    if tag == "article" or "articlebody" in words:
-        region = ARTICLE
-    elif tag == "main" or "role=main" in words:
-        region = MAIN
+    words, hidden = _hints(attributes, bool(parent.article)) if is_named else ((), False)
+    is_article = tag == "article" or "articlebody" in words
+    is_main = tag == "main" or "role=main" in words
+    is_region, in_region = is_article or is_main, parent.article or parent.main
     is_header = tag == "header" or "header" in words
-    named_layout = tag == "form" or not LAYOUT_WORDS.isdisjoint(words)
+    is_layout = tag == "form" or not LAYOUT_WORDS.isdisjoint(words) or is_header and not in_region
     return _Element(
         tag,
         block=tag if tag in BLOCKS else parent.block,
-        region=max(parent.region, region),
-        furniture=parent.furniture
-        or hidden
-        or tag in FURNITURE
-        or not FURNITURE_WORDS.isdisjoint(words),
-        layout=not region and (parent.layout or named_layout or is_header and not parent.region),
-        header=not region and (parent.header or is_header),
+        article=parent.article or number * is_article,
+        main=parent.main or is_main,
+        furniture=parent.furniture or hidden or tag in FURNITURE,
+        named_furniture=parent.named_furniture if FURNITURE_WORDS.isdisjoint(words) else number,
+        named_layout=0 if is_region else number if is_layout else parent.named_layout,
+        header=not is_region and (parent.header or is_header),
         link=tag == "a" and "href" in attributes.lower() or parent.link and tag not in BLOCKS,
     )
 
 
-def _hints(attributes: str) -> tuple[set[str], bool]:
-    """The words by which an element is named, and whether it is hidden."""
+def _hints(attributes: str, in_article: bool) -> tuple[set[str], bool]:
+    """The words of those of an element's names that are wholly known, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in NAME_WORD.findall(MODIFIER_CLASS.sub("", names))}
-    words |= {values.get("itemprop", "").lower(), f"role={values.get('role')}"}
+    words = {values.get("itemprop", "").lower(), f"role={values.get('role')}"}
+    for attribute in ("class", "id", "role"):
+        for name in values.get(attribute, "").split():
+            own = {word.lower() for word in NAME_WORD.findall(name)}
+            if not own - QUALIFIER_WORDS - FURNITURE_WORDS - LAYOUT_WORDS:
+                # Within an article an id is often made from a heading, such as "Search".
+                words |= own - LAYOUT_WORDS if in_article and attribute == "id" else own
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     return words, hidden or bool(HIDING_STYLE.search(values.get("style", "")))

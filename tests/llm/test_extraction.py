@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 from collections import Counter
 from functools import cache
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 
 from shelfline.llm import queries
 from shelfline.llm.extraction import common_subsequence, extract_main_text
-from shelfline.llm.markup import text_lines
+from shelfline.llm.markup import OUTSIDE, text_lines
 from tests import brute_force as plain
 from tests.llm.corpus import assert_columns_survive, bag, prose, with_clashing_columns
 
@@ -56,13 +57,23 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<article><p>x</p><div class=comments><article>c</article></div></article>y", ["x"]),
         ("<div class=has-sidebar><main>text<aside>s</aside></main></div>", ["text"]),
         ("<p>the whole story</p><article>ad</article>", ["the whole story", "ad"]),
+        ("<article class='post comments-open'><p>x</article>", ["x"]),
+        ("<div class=sponsored><article><h1>T</h1><p class=ad>a</article></div>y", ["T"]),
+        ("<div class=widget><h1>T</h1><p>x</div><div class=sidebar>s</div>", ["T", "x"]),
+        ("<div class=content-sidebar-wrap><p>x<div class=related-posts>r</div></div>", ["x"]),
+        ("<article><p id=binary-search>a<p id=related-work>b<p id=search>c", ["a", "b", "c"]),
+        ("<article><header><h1>T</h1><p>Lead</header><p>x</article>", ["T", "Lead", "x"]),
+        ("<article><p>x<li><a href=a>cited</a><td><a href=b>cell</a>", ["x", "cited", "cell"]),
+        ("<article><p>x</article>" + "<div><p>A long remark by a reader</div>" * 4, ["x"]),
+        ("<h1>T</h1><p>x<article><h2><a href=a>More</a></h2></article>", ["T", "x", "More"]),
+        ("<p>in <button>b</button>one<span class=ad>a</span> line", ["in one line"]),
         ("<p>cut off <a href='x", ["cut off"]),
         ("<![if x]>a</div></>b&#" + "9" * 5000 + ";", ["a", "b\ufffd"]),
     ],
     ids=lambda value: "" if isinstance(value, list) else value[:24],
 )
 def test_lines_of_a_page(page, lines):
-    assert [line.text for line in text_lines(page)] == lines
+    assert [line.text for line in text_lines(page) if line.role != OUTSIDE] == lines
 
 
 def test_differencing_removes_each_hosts_template_across_sorted_ranges(spark):
@@ -80,13 +91,51 @@ def test_differencing_removes_each_hosts_template_across_sorted_ranges(spark):
     assert found == Counter({key: 1 for key in expected if key[0] < 40})
 
 
+def test_long_menus_editions_and_copied_stories(spark):
+    def framed(frame: str, text: str) -> str:
+        return f"<div>{frame} top</div><div>{text}</div><div>{frame} end</div>"
+
+    menu = [f"Menu {number}" for number in range(30)]
+    cases = [(f"a.example/{n}", templated("a", *menu, f"No {n}"), f"No {n}") for n in range(2)]
+    cases += [(f"b.example/1{end}", framed(end, "twin"), "twin") for end in ("", "/amp")]
+    cases += [(f"c.example/{n}{end}", framed(end, n), n) for n in "123" for end in ("", "?amp=1")]
+    cases += [(f"d.example/{n}", framed("d", str(n)), str(n)) for n in (1, 2, 4)]
+    cases += [("d.example/3", framed("guest", "2"), "guest top\n\n2\n\nguest end")]
+    pages = spark.createDataFrame([(0, f"//{url}", html) for url, html, _ in cases], PAGES)
+    expected = Counter((f"//{url}", text) for url, _, text in cases)
+    assert bag(extract_main_text(pages), "url", "text") == expected
+
+
+def test_pairing_and_deletion_match_a_page_by_page_version(spark):
+    chance, pages = random.Random(1), {}
+    for number in range(90):
+        # Lines keep one order, so the longest common subsequence of two pages is all they share.
+        frame = [f"frame {line}" for line in range(8) if chance.random() < 0.6]
+        pages[f"h{min(number % 7, 4)}", f"/{chance.random()}"] = [*frame, f"story {number}"]
+
+    expected, order = Counter(), sorted(pages)
+    for place, address in enumerate(order):
+        on_host = (other for other in order if other[0] == address[0])
+        near = sorted(on_host, key=lambda other: abs(order.index(other) - place))[1:5]
+        shared = [{*pages[other]} & {*pages[address]} for other in near]
+        needed = max(len([lines for lines in shared if lines]) // 2 + 1, 2)
+        own = [line for line in pages[address] if sum(line in lines for lines in shared) < needed]
+        expected["//" + "".join(address), "\n\n".join(own)] += 1
+
+    rows = [(0, "//" + "".join(address), "<hr>".join(lines)) for address, lines in pages.items()]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "60")
+    assert bag(extract_main_text(session.createDataFrame(rows, PAGES)), "url", "text") == expected
+
+
 def test_copies_declared_articles_and_odd_rows(spark):
     story, other, long = prose(1, 30), prose(2, 30), [prose(n, 5) for n in range(3, 20_000)]
     article = "<article><p>Same lead</p><p>{}</p><div>Tell a friend</div></article>"
     cases = [
         (1, "http://a.example/1", templated("a", story), story),
         (2, "http://A.example/1?utm_source=x#top", templated("a", story), story),
-        (3, "http://a.example/1-print", templated("a", story), None),
+        (3, "http://a.example/1-print", templated("a", story), story),
         (4, "http://a.example/0", templated("a", other), other),
         (5, "http://b.example/1", article.format(story), f"Same lead\n\n{story}"),
         (5, "http://b.example/1", article.format(story), f"Same lead\n\n{story}"),
@@ -97,11 +146,10 @@ def test_copies_declared_articles_and_odd_rows(spark):
         (8, "junk", None, ""),
         (9, "http://d.example/", "", ""),
     ]
-    unchanged = f"Welcome to a\n\nDaily news\n\n{story}\n\nImprint of a"
     pages = with_clashing_columns(spark.createDataFrame([case[:3] for case in cases], PAGES))
     result = extract_main_text(pages.withColumn("text", pages.url)).cache()
     assert bag(result, "page_id", "url", "text") == Counter(
-        (page_id, url, unchanged if text is None else text) for page_id, url, _, text in cases
+        (page_id, url, text) for page_id, url, _, text in cases
     )
     assert_columns_survive(result)
 
