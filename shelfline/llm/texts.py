@@ -10,9 +10,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from shelfline.llm.arrays import GOLDEN_RATIO, mix, offsets_of, ranges, run_heads
 
+BLOB_BYTES = 128
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 _SPACE = string.whitespace.encode()
@@ -107,7 +109,10 @@ class Words:
 def _slice_hashes(data: bytes, places: np.ndarray, left: np.ndarray) -> np.ndarray:
     loads, seeds = eight_byte_words(data), left.astype(np.uint64) * GOLDEN_RATIO
     hashes = mix(seeds + (loads[places] & LOW_BYTES[np.minimum(left, 8)]))
-    longer = np.arange(len(places))
+    # Every step below costs as much for one word as for many, so a blob is hashed on its own.
+    blobs = np.flatnonzero(left > BLOB_BYTES)
+    hashes[blobs] = [xxhash.xxh3_64_intdigest(data[places[n] : places[n] + left[n]]) for n in blobs]
+    longer, left = np.arange(len(places)), np.where(left > BLOB_BYTES, 0, left)
     while len(more := np.flatnonzero(left > 8)):
         longer, places, left = longer[more], places[more] + 8, left[more] - 8
         hashes[longer] = mix(hashes[longer] + (loads[places] & LOW_BYTES[np.minimum(left, 8)]))

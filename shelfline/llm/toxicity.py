@@ -23,10 +23,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrays import look_up, sigmoid, sorted_distinct
+from shelfline.llm.arrays import look_up, run_heads, sigmoid, sorted_distinct
 from shelfline.llm.frames import CHUNK_BYTES, stored, text_udf
 from shelfline.llm.labels import MAX_TRAINING_ROWS, labelled_texts
-from shelfline.llm.texts import LETTERS_AND_DIGITS, Words, as_bytes, chunks, list_array
+from shelfline.llm.texts import LETTERS_AND_DIGITS, Words, as_bytes, chunks, list_array, slices
 
 # Neutral names of groups. The terms in one line can stand in for each other.
 IDENTITY_TERMS = (
@@ -44,16 +44,18 @@ PREFIX_BYTES = (4, 5, 6, 7)
 #: A term is frequent in a text that has it at least once in so many words.
 FREQUENT_EVERY = 250
 SWEEPS = 25
+#: So many features enter the fit at first. Their number then doubles until no other would help.
+FIRST_FEATURES = 256
+POSTINGS_AT_ONCE = 1 << 20
 # So many imagined texts without any feature keep the bias finite.
 PRIOR_TOXIC, PRIOR_CLEAN = 0.5, 1.5
 
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the fit. The Spark driver holds `max_rows * (1 + swaps) * max_features` bits."""
+    """Settings of the fit. The Spark driver holds the features of `max_rows` texts, sparsely."""
 
     max_rows: int = MAX_TRAINING_ROWS
-    max_features: int = 2048
     sparsity: float = 0.5
     shrinkage: float = 0.02
     counterfactual_weight: float = 1.0
@@ -97,22 +99,14 @@ def train_toxicity(
     See `labelled_texts` for odd labels. Without any label, every text scores 0.25.
     """
     sample = stored(labelled_texts(docs, labels, label, training.max_rows), "toxicity-sample")
-    features = _telling_features(sample, training.max_features)
-    ranked, features = np.argsort(np.argsort(features)), np.sort(features)
-    swapper = IdentitySwapper(training.identity_terms)
-
-    def encode_variants(texts: list[bytes]) -> pa.Array:
-        variants = [[text, *swapper.variants(text, training.swaps)] for text in texts]
-        owners = np.repeat(np.arange(len(texts)), [len(group) for group in variants])
-        bits = np.zeros((len(owners), len(features)), bool)
-        bits[_present([text for group in variants for text in group], features)] = True
-        packed = [row.tobytes() for row in np.packbits(bits, axis=1)]
-        return list_array(pa.array(packed, pa.binary()), owners, len(texts))
-
-    variants = text_udf(encode_variants, "array<binary>")("text").alias("variants")
-    rows = sorted(sample.select("text_hash", "label", variants).collect())
-    weights, bias = _fit(rows, ranked, training)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    rows = sample.select("text_hash", "label").toArrow().sort_by("text_hash")
+    targets = rows["label"].to_numpy()
+    postings = _postings(sample, rows["text_hash"].to_numpy(), targets, training)
+    fit = _Fit(postings["slots"].combine_chunks(), targets, training)
+    fit.run()
+    features = postings["feature"].to_numpy()
+    chosen = sorted(np.flatnonzero(fit.weights), key=features.__getitem__)
+    return ToxicityModel(features[chosen], fit.weights[chosen], fit.bias)
 
 
 class IdentitySwapper:
@@ -170,72 +164,113 @@ def _present(texts: Sequence[bytes], features: np.ndarray) -> tuple[np.ndarray,
     return owners[found], columns
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features that lean most clearly towards toxic texts, by their z-score, best first."""
+def _postings(
+    sample: DataFrame, hashes: np.ndarray, targets: np.ndarray, training: Training
+) -> pa.Table:
+    """Every `feature` that two toxic texts have and that leans their way, the clearest first.
 
-    def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch["text"], 4 * CHUNK_BYTES):
-                owners, own = _features(as_bytes(batch["text"][part]))
-                features, group, texts = np.unique(own, return_inverse=True, return_counts=True)
-                is_toxic = batch["label"][part].to_numpy()[owners] == 1
-                toxic = np.bincount(group[is_toxic], minlength=len(features))
-                yield pa.record_batch({"feature": features, "texts": texts, "toxic": toxic})
+    Its `slots` say where it occurs. There is one slot for each text, in the order of `hashes`, and
+    then two for each counterfactual copy: for the features that it loses and those that it gains.
+    """
+    swapper = IdentitySwapper(training.identity_terms)
 
-    rate = sample.agg(F.avg("label")).first()[0] or 0.0
-    counts = (
-        sample.mapInArrow(count_features, "feature long, texts long, toxic long")
-        .groupBy("feature")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    )
-    lean = (F.col("toxic") - rate * F.col("texts")) / F.sqrt("texts")
-    best = counts.where((F.col("toxic") > 1) & (lean > 0)).orderBy(lean.desc(), "feature")
-    return np.array([row.feature for row in best.limit(max_features).collect()], np.int64)
-
-
-def _fit(rows: list, sweep_order: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
-    """Coordinate descent on log loss, the two weight penalties and the counterfactual one."""
-    size = len(sweep_order)
-    targets = np.array([row.label for row in rows], float)
-    texts = _bit_columns([row.variants[0] for row in rows], size)
-    originals = _bit_columns([row.variants[0] for row in rows for _ in row.variants[1:]], size)
-    swapped = _bit_columns([variant for row in rows for variant in row.variants[1:]], size)
-    losses = [np.setdiff1d(a, b, assume_unique=True) for a, b in zip(originals, swapped)]
-    gains = [np.setdiff1d(b, a, assume_unique=True) for a, b in zip(originals, swapped)]
-    pair_weight = training.counterfactual_weight / max(1, training.swaps)
-
-    bias = float(np.log((targets.sum() + PRIOR_TOXIC) / ((1 - targets).sum() + PRIOR_CLEAN)))
-    weights, logits = np.zeros(size), np.zeros(len(rows))
-    gaps = np.zeros(sum(len(row.variants) - 1 for row in rows))
-    for _ in range(SWEEPS):
-        for feature in sweep_order:
-            having, lost, gained = texts[feature], losses[feature], gains[feature]
-            chances = sigmoid(logits[having] + bias)
-            slope = (
-                (chances - targets[having]).sum()
-                + training.sparsity
-                + training.shrinkage * weights[feature]
-                + pair_weight * (gaps[lost].sum() - gaps[gained].sum())
-            )
-            curvature = (
-                (chances * (1 - chances)).sum()
-                + training.shrinkage
-                + pair_weight * (len(lost) + len(gained))
+    def occurrences(texts: list[bytes], rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        owners, features = _features(texts)
+        yield features, rows[owners]
+        for row, text in zip(rows, texts):
+            for copy, variant in enumerate(swapper.variants(text, training.swaps)):
+                side, features = _features([text, variant])
+                for gained in (0, 1):
+                    changed = np.setdiff1d(features[side == gained], features[side != gained])
+                    slot = len(hashes) + 2 * (row * training.swaps + copy) + gained
+                    yield changed, np.full(len(changed), slot)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_toxic = np.pad(targets, (0, 2 * training.swaps * len(targets)))
+        for texts in (b[part] for b in batches for part in chunks(b["text"], 4 * CHUNK_BYTES)):
+            rows = np.searchsorted(hashes, texts["text_hash"].to_numpy())
+            features, slots = map(np.concatenate, zip(*occurrences(as_bytes(texts["text"]), rows)))
+            order = np.argsort(features)
+            heads, slots = run_heads(features[order]), slots[order]
+            groups, count = np.cumsum(heads) - 1, heads.sum()
+            yield pa.record_batch(
+                {
+                    "feature": features[order[heads]],
+                    "texts": np.bincount(groups[slots < len(hashes)], minlength=count),
+                    "toxic": np.bincount(groups[is_toxic[slots] == 1], minlength=count),
+                    "slots": list_array(pa.array(slots, pa.int32()), groups, count),
+                }
             )
-            if step := max(-weights[feature], min(1.0, max(-1.0, -slope / curvature))):
-                weights[feature] += step
-                logits[having] += step
-                gaps[lost] += step
-                gaps[gained] -= step
-        chances, base = sigmoid(logits + bias), sigmoid(np.float64(bias))
-        slope = (chances - targets).sum() + PRIOR_CLEAN * base - PRIOR_TOXIC * (1 - base)
-        curvature = chances @ (1 - chances) + (PRIOR_CLEAN + PRIOR_TOXIC) * base * (1 - base)
-        bias -= float(np.clip(slope / curvature, -1, 1))
-    return weights, bias
 
+    parts = sample.mapInArrow(post, "feature long, texts long, toxic long, slots array<int>")
+    features = parts.groupBy("feature").agg(
+        F.sum("texts").alias("texts"),
+        F.sum("toxic").alias("toxic"),
+        F.sort_array(F.flatten(F.collect_list("slots"))).alias("slots"),
+    )
+    surplus = F.col("toxic") - float(targets.sum() / max(len(targets), 1)) * F.col("texts")
+    leaning = features.where((F.col("toxic") > 1) & (surplus > 0))
+    ordered = leaning.orderBy((surplus / F.sqrt("texts")).desc(), "feature")
+    return ordered.select("feature", "slots").toArrow()
+
+
+class _Fit:
+    """Coordinate descent on log loss, the two weight penalties and the counterfactual one.
 
-def _bit_columns(packed_rows: list[bytes], size: int) -> list[np.ndarray]:
-    """For each of `size` bits, the rows in which it is set."""
-    packed = np.frombuffer(b"".join(packed_rows), np.uint8).reshape(len(packed_rows), -(-size // 8))
-    columns = np.ascontiguousarray(packed.T)
-    return [np.flatnonzero(columns[bit // 8] & (128 >> bit % 8)) for bit in range(size)]
+    Most weights stay zero. So only a working set is swept, and it grows until the penalty would
+    hold every feature outside it at zero anyway.
+    """
+
+    def __init__(self, slots: pa.ListArray, targets: np.ndarray, training: Training):
+        self.slots, self.offsets = slots.values.to_numpy(), slots.offsets.to_numpy()
+        self.targets, self.training = targets, training
+        self.pair_weight = training.counterfactual_weight / max(1, training.swaps)
+        self.weights, self.logits = np.zeros(len(slots)), np.zeros(len(targets))
+        self.gaps = np.zeros(len(targets) * training.swaps)
+        odds = (targets.sum() + PRIOR_TOXIC) / ((1 - targets).sum() + PRIOR_CLEAN)
+        self.bias = float(np.log(odds))
+
+    def run(self) -> None:
+        working = np.zeros(len(self.weights), bool)
+        while len(helpful := np.flatnonzero((self._slopes() < 0) & ~working)):
+            working[helpful[: max(FIRST_FEATURES, working.sum())]] = True
+            for sweep in range(SWEEPS):
+                for feature in np.flatnonzero(self.weights if sweep % 5 else working):
+                    self._step(feature)
+                self._step_bias()
+
+    def _slopes(self) -> np.ndarray:
+        """How the loss changes with each weight that is zero."""
+        pulls = np.outer(self.gaps, [self.pair_weight, -self.pair_weight])
+        by_slot = np.append(sigmoid(self.logits + self.bias) - self.targets, pulls)
+        slopes = np.full(len(self.weights), float(self.training.sparsity))
+        for part in slices(np.diff(self.offsets), POSTINGS_AT_ONCE):
+            start, end = self.offsets[part.start], self.offsets[part.stop]
+            values = by_slot[self.slots[start:end]]
+            slopes[part] += np.add.reduceat(values, self.offsets[part] - start)
+        return slopes
+
+    def _step(self, feature: int) -> None:
+        slots = self.slots[self.offsets[feature] : self.offsets[feature + 1]]
+        having = slots[slots < len(self.targets)]
+        copies, gained = np.divmod(slots[len(having) :] - len(self.targets), 2)
+        signs, chances = 1 - 2 * gained, sigmoid(self.logits[having] + self.bias)
+        slope = (
+            (chances - self.targets[having]).sum()
+            + self.training.sparsity
+            + self.training.shrinkage * self.weights[feature]
+            + self.pair_weight * (self.gaps[copies] @ signs)
+        )
+        curvature = (
+            chances @ (1 - chances) + self.training.shrinkage + self.pair_weight * len(copies)
+        )
+        if step := max(-self.weights[feature], min(1.0, max(-1.0, -slope / curvature))):
+            self.weights[feature] += step
+            self.logits[having] += step
+            self.gaps[copies] += step * signs
+
+    def _step_bias(self) -> None:
+        chances, base = sigmoid(self.logits + self.bias), sigmoid(np.float64(self.bias))
+        slope = (chances - self.targets).sum() + PRIOR_CLEAN * base - PRIOR_TOXIC * (1 - base)
+        curvature = chances @ (1 - chances) + (PRIOR_CLEAN + PRIOR_TOXIC) * base * (1 - base)
+        self.bias -= float(np.clip(slope / curvature, -1, 1))

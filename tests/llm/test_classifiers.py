@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+import time
 import zlib
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -13,7 +17,9 @@ from pyspark.sql import functions as F
 
 from shelfline.llm import quality, queries, toxicity
 from shelfline.llm.arrays import sigmoid
-from shelfline.llm.labels import labelled_texts
+from shelfline.llm.labels import in_fold, labelled_texts
+from shelfline.llm.texts import BETWEEN_SPACES, Words
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import (
     DOCS,
     assert_columns_survive,
@@ -99,6 +105,77 @@ def test_odd_rows_and_empty_tables_get_defined_scores(spark, labelled):
         assert_columns_survive(result)
 
 
+def word_hash(word: bytes) -> int:
+    return int(Words.of([word], BETWEEN_SPACES).hashes()[0])
+
+
+def test_a_rare_insult_counts_and_scores_match_a_word_by_word_sum(spark):
+    # Thousands of features of one long rant lean more clearly than the made-up insult does.
+    toxic = [f"{prose(1, 3000)} {n}" for n in range(6)] + [f"you zork {n}" for n in range(3)]
+    texts = toxic + [f"you too {n}" for n in range(100, 160)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    marks = [(n, 1, int(text in toxic)) for n, text in enumerate(texts)]
+    model = toxicity.train_toxicity(docs, spark.createDataFrame(marks, LABELS))
+    weights = dict(zip(model.features.view(np.uint64).tolist(), model.weights))
+
+    def score(text: str) -> float:
+        words = re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower())
+        starts = [word[:size] for word in words for size in (4, 5, 6, 7) if len(word) > size]
+        hashes = [*map(word_hash, words), *(2**64 - 1 - word_hash(start) for start in starts)]
+        uses = Counter(value // 2 * 2 for value in hashes)
+        frequent = [term + 1 for term, count in uses.items() if count * 250 >= len(words)]
+        logit = model.bias + sum(weights.get(feature, 0) for feature in (*uses, *frequent))
+        return 1 / (1 + math.exp(-logit))
+
+    probes = ["such a ZORK!", "such a pity", toxic[0], f"{prose(2, 400)} zork", ""]
+    scored = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(probes)), DOCS), model)
+    assert_rows(scored.select("doc_id", "score"), enumerate(map(score, probes)))
+    assert score(probes[0]) > 0.5 > score(probes[1])
+
+
+def test_quality_scores_match_a_word_by_word_network(spark):
+    texts = [prose(n, 30) if n % 2 else f"buy buy now!!! {n} $$$" for n in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    labels = spark.createDataFrame([(n, n % 2, 0) for n in range(40)], LABELS)
+    vectors, network, temperature = model = quality.train_quality(
+        docs, labels, training=SMALL_VECTORS
+    )
+
+    def score(text: str) -> float:
+        words = re.findall(rb"[A-Za-z0-9\x80-\xff]+|[^A-Za-z0-9\x80-\xff\s]+", text.encode())
+        slots = [(word_hash(word) >> 32) * len(vectors) >> 32 for word in words]
+        mean = sum(vectors[slot] for slot in slots) / len(slots)
+        shares = (len(set(slots)), sum(a == b for a, b in zip(slots, slots[1:])))
+        inputs = [*mean, math.hypot(*mean), math.log(len(slots)), *np.divide(shares, len(slots))]
+        first, first_bias, second, (second_bias,) = network.layers
+        units = (inputs - network.centre) / network.spread @ first + first_bias
+        logit = sum(max(unit, 0) * weight for unit, weight in zip(units, second)) + second_bias
+        return 1 / (1 + math.exp(-logit / temperature))
+
+    scored = quality.score_quality(docs, model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx(list(map(score, texts)), abs=1e-4)
+
+
+def test_a_word_of_megabytes_is_hashed_at_once():
+    blob, start = b"ab" * 1_000_000, time.process_time()
+    hashes = Words.of([blob, blob + b"c x", b"x " + blob], BETWEEN_SPACES).hashes().tolist()
+    assert time.process_time() - start < 1
+    assert [hashes.index(value) for value in hashes] == [0, 1, 2, 2, 0]
+
+
+@pytest.mark.parametrize(
+    ("query", "label", "folds", "fold"),
+    [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 3, 1)],
+)
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path, query, label, folds, fold):
+    (tmp_path / "documents.parquet").symlink_to(Path(sample_dir, "documents.parquet"))
+    held_out = in_fold(F.col("doc_id"), folds, fold)
+    flipped = F.when(held_out, 1 - F.col(label)).otherwise(F.col(label))
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet").withColumn(label, flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert_rows(query(spark, str(tmp_path)), rows_of(query(spark, sample_dir)))
+
+
 def test_words_with_the_same_neighbours_get_similar_vectors(spark):
     texts = [f"the {animal} sleeps" for animal in ("cat", "dog")] + ["prices rose sharply"]
     docs = spark.createDataFrame([*enumerate(texts), (9, prose(1, 300))], DOCS)

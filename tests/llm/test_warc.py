@@ -102,10 +102,15 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     assert read_records(index, str(tmp_path)).count() == 0
 
 
-def test_the_report_on_the_sample(spark, sample_dir):
-    expected = Counter(
-        (page["page_id"], len(page["html"].encode()), digest(page["html"]))
-        for page in plain.read_rows(sample_dir, "pages")
-    )
-    report = queries.archived_pages(spark, sample_dir)
-    assert bag(report, "page_id", "payload_bytes", "payload_digest") == expected
+def test_the_report_on_the_sample_with_copied_pages(spark, sample_dir, tmp_path):
+    rows = [(page["page_id"], page["html"]) for page in plain.read_rows(sample_dir, "pages")]
+    rows += [(page_id + shift, html) for shift in (-(10**6), 10**6) for page_id, html in rows[::9]]
+    pages = spark.createDataFrame([(page_id, "//a", html) for page_id, html in rows], PAGES)
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    firsts, expected = {}, Counter()
+    for page_id, html in sorted(rows):
+        record = ("revisit", firsts[html]) if html in firsts else ("response", None)
+        firsts.setdefault(html, page_id)
+        expected[page_id, len(html.encode()), digest(html), *record] += 1
+    report = queries.archived_pages(spark, str(tmp_path))
+    assert bag(report, *report.columns) == expected
