@@ -6,8 +6,12 @@ between sentences, much inside a sentence. With `cost[j]` the cheapest way to en
 `j`, the best previous cut minimises `cost[i] + place[i]` over those within one window's reach: a
 sliding minimum, which a monotone queue yields in constant time per cut.
 
-Spark sorts the documents into ranges, and each task solves one stretch of a few megabytes after
-the other. Every stretch ends in one partly filled sequence, which is about 0.05% of its tokens.
+The stream is solved in stretches of a few megabytes, each of which ends in one partly filled
+sequence, about 0.05% of its tokens. A document's stretch follows from the bytes before it, so the
+result depends on the data alone and not on partitions, batches or the run.
+
+A window whose length is a power of two is stored without padding. Its unused room is charged like
+any other's, as it takes up a sequence; otherwise windows of a single token would be free.
 """
 
 from __future__ import annotations
@@ -16,23 +20,28 @@ import os
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrays import ranges, sorted_distinct
-from shelfline.llm.frames import KEY, keyed
-from shelfline.llm.texts import as_bytes, binary_array, chunks
+from shelfline.llm.arrays import offsets_of, ranges, run_heads, sorted_distinct
+from shelfline.llm.frames import KEY, keyed, stored, text_bytes
+from shelfline.llm.texts import as_bytes, binary_array
 from shelfline.llm.tokenizing import Encoder, boundary_tables, sentence_starts
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 STRETCH_BYTES = 3 << 20
+STRETCHES_PER_TASK = 8
+#: Tasks get more stretches rather than exceed this number, as their first keys are broadcast.
+MAX_TASKS = 500_000
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -58,6 +67,7 @@ def pack_documents(
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_id: int = END_OF_DOCUMENT,
     penalties: Penalties = Penalties(),
+    stretch_bytes: int = STRETCH_BYTES,
 ) -> DataFrame:
     """Cuts the token ids of each `text`, followed by `end_id`, into pieces and places them.
 
@@ -71,42 +81,93 @@ def pack_documents(
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     definition = path.read_text(encoding="utf-8")
-    model = docs.sparkSession.sparkContext.broadcast((definition, boundary_tables(definition)))
+    context = docs.sparkSession.sparkContext
+    model = context.broadcast((definition, boundary_tables(definition)))
+    texts = keyed(docs.select("doc_id", "text")).select(
+        *KEY, F.col("row.doc_id").cast("long").alias("doc_id"), text_bytes("row.text").alias("text")
+    )
+    starts = _task_starts(texts, stretch_bytes)
+    tasks = context.broadcast((_keys(*starts.select(KEY).columns), starts["before"].to_numpy()))
+
+    def task_of(order: pa.Array, digest: pa.Array) -> pa.Array:
+        numbers = np.searchsorted(tasks.value[0], _keys(order, digest), "right") - 1
+        return pa.array(numbers, pa.int32())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, next_sequence = None, TaskContext.get().partitionId() << 32
+        encoder, before = Encoder(model.value[0]), tasks.value[1][TaskContext.get().partitionId()]
+        for number, stretch in _stretches(batches, before, stretch_bytes):
+            encoded = encoder.encode(as_bytes(stretch["text"]))
+            ids, offsets, sentences = _stream(*encoded, model.value[1], end_id)
+            candidates = candidate_cuts(offsets, sentences, sequence_tokens, penalties)
+            cuts = cheapest_cuts(*candidates, sequence_tokens)
+            yield _pieces(stretch["doc_id"], ids, offsets, cuts, number << 32)
+
+    if not len(starts):
+        return docs.sparkSession.createDataFrame([], PIECE_SCHEMA)
+    dealt = texts.withColumn("task", F.arrow_udf(task_of, "int")(*KEY))
+    ordered = dealt.repartitionById(len(starts), "task").sortWithinPartitions(*KEY)
+    return ordered.select("doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)
+
+
+def _task_starts(texts: DataFrame, stretch_bytes: int) -> pa.Table:
+    """The first `KEY` of each task's whole stretches, with the bytes `before` it, in order."""
+    sizes = texts.groupBy(*KEY).agg(F.sum(F.length("text") + 1).alias("bytes"))
+    ranged = sizes.repartitionByRange(*KEY).withColumn("part", F.spark_partition_id())
+    parts = stored(ranged, "sizes")
+    stretches = (parts.agg(F.sum("bytes")).first()[0] or 0) // stretch_bytes + 1
+    per_core = stretches // texts.sparkSession.sparkContext.defaultParallelism
+    per_task = max(min(per_core // 2, STRETCHES_PER_TASK), stretches // MAX_TASKS + 1)
+
+    def earlier(window: WindowSpec) -> Column:
+        return F.sum("bytes").over(window) - F.col("bytes")
+
+    totals = parts.groupBy("part").agg(F.sum("bytes").alias("bytes"))
+    bases = totals.select("part", earlier(Window.orderBy("part")).alias("base"))
+    before = F.col("base") + earlier(Window.partitionBy("part").orderBy(*KEY))
+    placed = parts.join(bases, "part").withColumn("before", before)
+    tasks = placed.groupBy(F.expr(f"before div {per_task * stretch_bytes}"))
+    firsts = tasks.agg(F.min(F.struct("before", *KEY)).alias("first"))
+    return firsts.select("first.*").toArrow().sort_by("before")
+
+
+def _keys(order: pa.Array, digest: pa.Array) -> np.ndarray:
+    return np.asarray(np.rec.fromarrays([order.to_numpy(), digest.to_numpy()], names=KEY))
+
+
+def _stretches(
+    batches: Iterator[pa.RecordBatch], before: int, stretch_bytes: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The number and the documents of each stretch, however they are batched."""
+
+    def parts(position: int) -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
-            encoder = encoder or Encoder(model.value[0])
-            for part in chunks(batch["text"], STRETCH_BYTES):
-                encoded = encoder.encode(as_bytes(batch["text"][part]))
-                ids, offsets, sentences = _stream(*encoded, model.value[1], end_id)
-                candidates = candidate_cuts(offsets, sentences, sequence_tokens, penalties)
-                cuts = cheapest_cuts(*candidates, sequence_tokens)
-                yield _pieces(batch["doc_id"][part], ids, offsets, cuts, next_sequence)
-                next_sequence += len(cuts) - 1
-
-    ordered = keyed(docs.select("doc_id", "text")).repartitionByRange(*KEY)
-    texts = ordered.sortWithinPartitions(*KEY).select(
-        F.col("row.doc_id").cast("long").alias("doc_id"),
-        F.col("row.text").cast("string").alias("text"),
-    )
-    return texts.mapInArrow(pack, PIECE_SCHEMA)
+            offsets = position + offsets_of(pc.binary_length(batch["text"]).to_numpy() + 1)
+            numbers, position = offsets[:-1] // stretch_bytes, offsets[-1]
+            for start, end in pairwise([*np.flatnonzero(run_heads(numbers)), len(batch)]):
+                yield int(numbers[start]), batch[start:end]
+
+    for number, found in groupby(parts(before), lambda part: part[0]):
+        yield number, pa.concat_batches([batch for _, batch in found])
 
 
 def padded_sequences(
     pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pad_id: int = END_OF_DOCUMENT
 ) -> DataFrame:
-    """One row per sequence: its real `length`, its `piece_offsets`, and its padded `ids`."""
+    """One row per sequence: its real `length`, its `piece_offsets`, and its `ids`.
+
+    The ids are padded to `sequence_tokens`, unless their number is a power of two.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(
         parts.alias("parts"), F.sum("length").alias("length")
     )
     joined = F.aggregate("parts.ids", F.lit(b""), lambda done, more: F.concat(done, more))
+    size = F.when(F.bit_count("length") == 1, F.col("length")).otherwise(sequence_tokens)
     return sequences.select(
         "sequence_id",
         "length",
         F.col("parts.offset").alias("piece_offsets"),
-        F.rpad(joined, 4 * sequence_tokens, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
+        F.rpad(joined, 4 * size.cast("int"), F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
     )
 
 

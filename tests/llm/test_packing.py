@@ -14,11 +14,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfline.llm import queries
+from shelfline.llm import packing, queries
 from shelfline.llm.packing import TOKENIZER_FILE, cheapest_cuts, pack_documents, padded_sequences
 from shelfline.llm.tokenizing import Encoder
 from tests import brute_force as plain
-from tests.llm.corpus import DOCS, odd_documents, order, prose, with_clashing_columns
+from tests.llm.corpus import DOCS, bag, odd_documents, order, prose, with_clashing_columns
 
 FRAGMENTS = [*" \n\r\t\x0b\x1c\xa0\u3000aé한1!'", "  ", " b", "'s", "'ll", "<|endoftext|>"]
 
@@ -89,11 +89,37 @@ def test_every_id_lies_in_one_piece_and_the_order_is_kept(spark):
     assert assert_gapless(pieces, 128) < 0.02
 
     sequences = padded_sequences(packed, 128, pad_id=7).orderBy("sequence_id").collect()
-    assert all(row.ids[4 * row.length :] == b"\7\0\0\0" * (128 - row.length) for row in sequences)
+    for row in sequences:
+        padding = 0 if row.length.bit_count() == 1 else 128 - row.length
+        assert row.ids[4 * row.length :] == b"\7\0\0\0" * padding
     stream = b"".join(row.ids[: 4 * row.length] for row in sequences)
     assert stream == b"".join(piece.ids for piece in pieces)
 
 
+def test_the_pieces_depend_on_no_partitioning_or_batch_size(spark, monkeypatch):
+    rows = [*odd_documents(), *((n, prose(n, n % 90)) for n in range(200, 400)), *[(5, "a")] * 3000]
+
+    def pieces(partitions: int, batch_rows: int, tasks: int) -> Counter:
+        monkeypatch.setattr(packing, "MAX_TASKS", tasks)
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        docs = session.createDataFrame(rows, DOCS).repartition(partitions)
+        return bag(pack_documents(docs, sequence_tokens=128, stretch_bytes=5000), "*")
+
+    first = pieces(1, 10_000, tasks=2)
+    assert first == pieces(7, 13, tasks=9)
+    assert len({piece[4] >> 32 for piece in first}) > 10
+
+
+def test_a_length_that_is_a_power_of_two_is_not_padded(spark):
+    rows = [(length, 0, length, bytes(4 * length)) for length in (1, 3, 4, 12, 16)]
+    pieces = spark.createDataFrame(rows, ["sequence_id", "offset", "length", "ids"])
+    sizes = {row.length: len(row.ids) // 4 for row in padded_sequences(pieces, 16).collect()}
+    assert sizes == {1: 1, 3: 16, 4: 4, 12: 16, 16: 16}
+
+
 def test_windows_end_with_sentences_where_they_can(spark):
     text = " ".join(f"This is sentence number {'one ' * (n % 5)}here." for n in range(300))
     docs = spark.createDataFrame([(1, text)], DOCS)

@@ -69,3 +69,12 @@ def test_the_run_packs_what_survives(spark, corpus_dir):
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, spark.createDataFrame([], DOCUMENTS), corpus_dir).count() == 0
+
+
+def test_every_stage_takes_a_very_long_text_and_two_texts_under_one_id(spark, corpus_dir):
+    texts = [(1, prose(20, 150_000)), (2, prose(21, 60)), (2, prose(22, 60))]
+    docs = spark.createDataFrame([(n, text, None, None, len(text)) for n, text in texts], DOCUMENTS)
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, corpus_dir), name)
+    encode, packed = plain_encoder(), docs.where("start = 0").select("doc_id", "doc_tokens")
+    assert sorted(packed.collect()) == sorted((n, len(encode(text)) + 1) for n, text in texts)
