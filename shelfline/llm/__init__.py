@@ -4,7 +4,8 @@ Nothing else in the library imports this package. Its operators share these conv
 
 - A null text is an empty text.
 - Every input row gives one output row, with all its columns. An input column that has the name of
-  an output column is replaced. Packing and the archive index have their own rows and columns.
+  an output column is replaced. Packing, searching, mining and the archive index have their own
+  rows and columns.
 - Where "earlier" or "smallest" is decided by id, a null id comes after all others.
 - An empty table gives an empty result with the usual columns.
 - A task works on a few megabytes at a time, or on one text if that is longer.

@@ -13,15 +13,16 @@ from shelfline.llm.bpe import decode_ids, encode_texts
 from shelfline.llm.decontamination import decontaminate
 from shelfline.llm.embedding_dedup import near_duplicate_vectors
 from shelfline.llm.extraction import extract_main_text
-from shelfline.llm.frames import text_bytes
+from shelfline.llm.frames import KEY, keyed, text_bytes
 from shelfline.llm.hard_negatives import mine_hard_negatives
 from shelfline.llm.labels import in_fold
 from shelfline.llm.lexical_search import search
 from shelfline.llm.packing import pack_documents
 from shelfline.llm.quality import score_quality, train_quality
 from shelfline.llm.simhash import near_duplicate_groups
+from shelfline.llm.spans import with_cut
 from shelfline.llm.substring_dedup import remove_earlier_passages
-from shelfline.llm.suffix_dedup import remove_repeats
+from shelfline.llm.suffix_dedup import MIN_BYTES, PASSAGE_BYTES, find_repeats
 from shelfline.llm.toxicity import score_toxicity, train_toxicity
 from shelfline.llm.warc import read_records, write_archives
 from shelfline.session import work_dir
@@ -86,16 +87,29 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document once every copy of each repeated 400-byte string is gone."""
-    cut = remove_repeats(_texts(spark, data_dir), keep_first=False, whole_characters=False)
-    size = F.length(text_bytes()).cast("long")
-    return cut.select(
-        "doc_id",
+    """How much of each document is repeated anywhere, and its text without the later copies.
+
+    The first five columns audit the corpus: what is left once every copy of each repeated 400-byte
+    string is gone. `kept_text` is what one would train on, and `n_later_removed` the bytes that it
+    lacks. There the first copy stays, and passages count from the pipeline's 200 bytes on.
+    """
+    rows, size = keyed(_texts(spark, data_dir)), F.length(text_bytes("row.text")).cast("long")
+    all_copies = find_repeats(rows, MIN_BYTES, keep_first=False)
+    later_copies = find_repeats(rows, PASSAGE_BYTES, keep_first=True)
+    audit = F.struct(
         size.alias("n_bytes"),
         (size - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    audited = with_cut(rows.join(all_copies, list(KEY), "left")).withColumn("audit", audit)
+    marked = audited.drop("spans").join(later_copies, list(KEY), "left")
+    return with_cut(marked, whole_characters=True).select(
+        "row.doc_id",
+        "audit.*",
+        (size - F.length("kept")).alias("n_later_removed"),
+        F.col("kept").cast("string").alias("kept_text"),
+    )
 
 
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,8 @@ from shelfline.llm.texts import LOW_BYTES, as_bytes, chunks, eight_byte_words
 from shelfline.operators.joins import join_back
 
 MIN_BYTES = 400
+#: Short enough for any passage of fifty words whose words average three letters or more.
+PASSAGE_BYTES = 200
 BUCKET_PIECES = 512
 SCAN_BYTES = 1 << 16
 SORT_BYTES = 1 << 18
@@ -69,16 +71,24 @@ def remove_repeats(
     Null and short texts have no spans. Different texts under one id are ordered by their hash.
     Repeated rows are copies of each other but tie for first, so `keep_first` spares them all.
     """
+    rows = keyed(docs)
+    spans = find_repeats(rows, min_bytes, keep_first, bucket_pieces)
+    cut = with_cut(rows.join(spans, list(KEY), "left"), whole_characters)
+    return unkeyed(cut, spans=F.col("spans"), kept=F.col("kept"))
+
+
+def find_repeats(
+    rows: DataFrame, min_bytes: int, keep_first: bool, bucket_pieces: int = BUCKET_PIECES
+) -> DataFrame:
+    """The `KEY` and the unmerged `spans` of each of the keyed documents that loses any bytes."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    rows = keyed(docs)
     base = F.lit(0).cast("long").alias("base")
     texts = rows.select(*KEY, base, text_bytes("row.text").alias("data"))
     grams = sorted({max(1, min_bytes // 4), min_bytes - min_bytes // 16, min_bytes})
     found = _repeated_spans(texts, min_bytes, grams, keep_first, bucket_pieces)
     spans = found.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    cut = with_cut(rows.join(stored(spans, "repeats"), list(KEY), "left"), whole_characters)
-    return unkeyed(cut, spans=F.col("spans"), kept=F.col("kept"))
+    return stored(spans, "repeats")
 
 
 def _repeated_spans(

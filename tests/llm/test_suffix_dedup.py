@@ -107,5 +107,12 @@ def test_the_report_on_the_sample(spark, sample_dir):
         )
         for (doc_id, text), mask in zip(rows, removed_bytes(rows, 400, keep_first=False))
     )
-    report = queries.repeated_bytes(spark, sample_dir)
+    report = queries.repeated_bytes(spark, sample_dir).cache()
     assert bag(report, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+
+    trimmed = Counter()
+    for (doc_id, text), mask in zip(rows, removed_bytes(rows, 200, keep_first=True)):
+        marks = iter(mask)
+        kept = "".join(c for c in text or "" if not all([next(marks) for _ in c.encode()]))
+        trimmed[doc_id, len(mask) - len(kept.encode()), kept] += 1
+    assert bag(report, "doc_id", "n_later_removed", "kept_text") == trimmed
