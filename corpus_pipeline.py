@@ -16,13 +16,10 @@ from shelfline.llm.frames import stored
 from shelfline.llm.packing import pack_documents
 from shelfline.llm.queries import with_checksums
 from shelfline.llm.simhash import drop_near_duplicates
-from shelfline.llm.suffix_dedup import remove_repeats
+from shelfline.llm.suffix_dedup import PASSAGE_BYTES, remove_repeats
 from shelfline.llm.toxicity import drop_toxic, train_toxicity
 from shelfline.sources.tables import read_table
 
-#: Short enough for any passage of fifty words whose words average three letters or more.
-REPEAT_BYTES = 200
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that a classifier fitted on the labelled ones rejects."""
@@ -36,7 +33,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts every later copy of a repeated passage, and drops documents of which nothing is left."""
-    return _apply_cuts(remove_repeats(_wrapped(docs), REPEAT_BYTES))
+    return _apply_cuts(remove_repeats(_wrapped(docs), PASSAGE_BYTES))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
