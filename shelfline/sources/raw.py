@@ -51,12 +51,14 @@ def scan_files(
     hold unfinished work and stay hidden, as do markers like `_SUCCESS` and the `skipped` folders.
     """
     storage = Storage(spark, root)
-    if absent := [path for path in paths if not storage.matches(path)]:
-        raise FileNotFoundError(", ".join(absent))
     depth = storage.absolute(root).count("/")
     patterns = ["/".join(storage.absolute(path).split("/")[depth + 1 :]) for path in paths]
     search = Search(name_glob=name_glob, skipped=tuple(skipped))
-    return list_files(spark, root, patterns, search).read()
+    listing = list_files(spark, root, patterns, search)
+    in_doubt = paths if len(paths) > 1 or not listing.count else []
+    if absent := [path for path in in_doubt if not storage.matches(path)]:
+        raise FileNotFoundError(", ".join(absent))
+    return listing.read()
 
 
 def in_groups(files: DataFrame, groups: Sequence[FeedGroup]) -> DataFrame:
