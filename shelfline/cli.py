@@ -32,6 +32,7 @@ from shelfline.schemas import COLUMNS, WarehouseTable, scratch_tables
 from shelfline.session import build_session
 from shelfline.sinks.batches import BatchStore
 from shelfline.sinks.catalog import CatalogWarehouse
+from shelfline.sinks.drafts import DRAFTS_AREA
 from shelfline.sinks.jdbc import JdbcWarehouse
 from shelfline.sinks.layouts import DatedTables, Layout, SnapshotFolders
 from shelfline.sinks.warehouse import Warehouse, create_tables, warehouse_tables
@@ -40,6 +41,7 @@ from shelfline.streaming.ingest import start_watching
 
 # Credentials come from the environment, so that they stay out of process lists and shell history.
 CREDENTIAL_VARIABLES = {"user": "SHELFLINE_JDBC_USER", "password": "SHELFLINE_JDBC_PASSWORD"}
+OUTPUT_AREAS = (CURATED_AREA, DRAFTS_AREA, loading.JOURNAL_AREA)
 
 
 def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -129,7 +131,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> object:
 def account(spark: SparkSession, args: argparse.Namespace) -> object:
     """Clean the dated snapshots that are not done yet, and store a ledger of every file."""
     job = (spark, args.root, _groups(spark, args), _rules(spark, args))
-    ledger = account_for_lake(*job, skipped=[CURATED_AREA, loading.JOURNAL_AREA, *args.skip])
+    ledger = account_for_lake(*job, skipped=[*OUTPUT_AREAS, *args.skip])
     outcomes = sorted(ledger.groupBy("outcome").count().collect())
     return "\n".join(f"{outcome}: {count} files" for outcome, count in outcomes)
 

@@ -66,7 +66,7 @@ def wider_field(left: T.StructField, right: T.StructField) -> T.StructField:
     if INFERRED in left.metadata and INFERRED in right.metadata:
         inferred = wider(from_ddl(left.metadata[INFERRED]), from_ddl(right.metadata[INFERRED]))
         return inferred_field(left.name, left.metadata[FIELD], inferred)
-    if left.dataType == right.dataType:
+    if left.dataType == right.dataType and INFERRED not in left.metadata:
         return left
     return T.StructField(left.name, storable(wider(left.dataType, right.dataType)))
 

@@ -6,7 +6,7 @@ Files may differ in their columns and in the types of those. Spark's own reader
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +52,14 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return union_all(scan.select(*in_schema(scan, schema)) for scan in scans)
 
 
-def scan_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The warehouse columns of a kind, and any `folder`, from whatever types the files have."""
-    schema = stored_schema(kind).add("folder", STRING)
-    return _in_types(spark, [path], schema, [])
+def scan_folder(spark: SparkSession, path: str, kind: str, texts: Iterable[str] = ()) -> DataFrame:
+    """The warehouse columns of a kind, from whatever types the files have, and further `texts`."""
+    schema = stored_schema(kind)
+    further = (T.StructField(name, STRING) for name in texts if name not in schema.names)
+    scans = _conformed_scans(spark, [path], T.StructType([*schema, *further]), {})
+    if not scans:
+        raise FileNotFoundError(f"no Parquet files in {path}")
+    return union_all(scans)
 
 
 def scan_folders(
@@ -74,45 +78,40 @@ def scan_folders(
     storage, name = Storage(spark, root), F.col("_metadata.file_name")
     globs = (join_path(escape_glob(root), pattern) for pattern in patterns)
     path = relative_path(F.col("_metadata.file_path"), storage.absolute(root))
-    added = {"folder string": directory_of(path)}
+    added = {"folder": directory_of(path)}
     if with_appends:
-        added["written_at timestamp_ntz"] = F.col("_metadata.file_modification_time")
-        added["append string"] = F.regexp_extract(name, APPEND_ID, 1)
-    return _in_types(
-        spark,
-        [glob for glob in globs if storage.matches(glob)],
-        T.StructType.fromDDL(schema) if isinstance(schema, str) else schema,
-        list(zip(T.StructType.fromDDL(", ".join(added)), added.values())),
-        recursiveFileLookup=True,
-    )
-
-
-def _in_types(
+        added["written_at"] = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+        added["append"] = F.regexp_extract(name, APPEND_ID, 1)
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    matching = [glob for glob in globs if storage.matches(glob)]
+    scans = _conformed_scans(spark, matching, schema, added, recursiveFileLookup=True)
+    return union_all(scans or [spark.read.schema(schema).parquet().withColumns(added)])
+
+
+def _conformed_scans(
     spark: SparkSession,
     paths: Sequence[str],
     schema: T.StructType,
-    added: Sequence[tuple[T.StructField, Column]],
+    added: Mapping[str, Column],
     **options: object,
-) -> DataFrame:
+) -> list[DataFrame]:
     aliases = [alias for alias, name in FIELD_ALIASES.items() if name in schema.names]
     scans = agreeing_scans(spark, paths, [*schema.names, *aliases], **options) if paths else []
-    if not scans:
-        return spark.createDataFrame([], T.StructType([*schema, *(field for field, _ in added)]))
     texts = {name for scan in scans for name, kind in column_types(scan).items() if kind == STRING}
     spelled = {f.name.lower() for f in schema if f.dataType == T.DoubleType()} & texts
     fields = [T.StructField(f.name, STRING) if f.name.lower() in spelled else f for f in schema]
 
     def conformed(scan: DataFrame) -> DataFrame:
-        readings = {field.name: value.cast(field.dataType) for field, value in added}
+        readings = dict(added)
         for name, kind in column_types(scan).items():
             if name in spelled and isinstance(kind, T.NumericType):
                 readings[name] = applied(plain_decimal, name)
             elif name in INDICATOR_FIELDS and kind == STRING:
                 readings[name] = applied(parse_indicator, name)
         rows = rename_aliases(scan.withColumns(readings))
-        return rows.select(*in_schema(rows, fields), *(field.name for field, _ in added))
+        return rows.select(*in_schema(rows, fields), *added)
 
-    return union_all(map(conformed, scans))
+    return list(map(conformed, scans))
 
 
 def scan_curated_for_date(

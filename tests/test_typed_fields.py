@@ -140,6 +140,19 @@ def test_columns_are_added_and_widened_without_the_earlier_raw_files(spark, tmp_
     assert all(schema.field("lot").type == "string" for schema in compacted)
 
 
+def test_a_column_that_listings_have_filled_too_keeps_their_values(spark, tmp_path):
+    def clean(value: str) -> None:
+        file = (f"{RAW}/x_20250716.json", f'{{"goodsName": "a", "origin": {value}}}')
+        cleaning.clean_files(spark.createDataFrame([file], ["path", "body"]), tables.append)
+
+    tables = DatedTables(spark, str(tmp_path))
+    assert results.table_field_values(tables.read(PRODUCT)).isEmpty()
+    clean("null")
+    tables.append({PRODUCT: spark.createDataFrame([(f"{RAW}/y", "KR")], ["source_path", "origin"])})
+    clean("82")
+    assert_rows(tables.read(PRODUCT).select("origin"), [("",), ("KR",), ("82",)])
+
+
 @pytest.mark.usefixtures("any_ansi_mode")
 def test_awkward_fields_match_a_typing_value_by_value(spark, odd_dir, tmp_path):
     files = plain.bodies(odd_dir, "pilot_files")
