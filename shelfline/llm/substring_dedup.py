@@ -2,53 +2,55 @@
 
 Every run of `2b - 1` words contains one of its document's non-overlapping blocks of `b` words. So
 it is enough to index those blocks, a `b`-th of all positions, and to probe them with every rolling
-window of `b` words. The documents are dealt into shards, and three passes run over them:
+window of `b` words. The documents are dealt into shards, which are stored once in the shared folder
+and opened by four passes:
 
-1. *Probe.* Each shard sends the 32-bit fingerprints of its blocks and of its rolling windows to
-   the index buckets, packed, and learns which of them hit.
+1. *Probe.* Each shard sends the fingerprints of its blocks and of its rolling windows to the index,
+   and learns which of them hit.
 2. *Extend.* Each hit is extended by the missing words, in every split between left and right, and
-   is compared with the equally extended blocks by a 64-bit hash. Comparing extensions rather than
-   pairs of hits keeps a block that a third of all documents share from costing its square.
-3. *Merge.* Extensions that an earlier document has are merged into maximal repeats.
-
-A shard sends each value at most twice, so no passage, however common, makes a bucket large.
+   meets the equally extended blocks by a 64-bit hash. Comparing extensions rather than pairs of
+   hits keeps a block that a third of all documents share from costing its square.
+3. *Claim.* Extensions that an earlier document seems to have are joined into passages.
+4. *Verify.* Each passage goes to the shard of that document and is compared with it word by word,
+   so no hash collision removes a word. What holds is merged into maximal repeats.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrays import (
-    look_up,
-    merge_spans,
-    ranges,
-    rolling_hashes,
-    run_heads,
-    sorted_distinct,
-)
-from shelfline.llm.frames import KEY, KEY_SCHEMA, keyed, stored, text_bytes, unkeyed
-from shelfline.llm.spans import SPANS_TYPE, covered_words, with_cut
-from shelfline.llm.texts import BETWEEN_SPACES, Words, as_bytes, binary_array
-from shelfline.operators.joins import join_back
+from shelfline.llm.anchor_index import EXTENSION, MAX_FAN, PARCEL_SCHEMA, Extensions, Probes
+from shelfline.llm.arrays import look_up, merge_spans, ranges, rolling_hashes, run_heads
+from shelfline.llm.frames import KEY, KEY_SCHEMA, keyed, stored, text_bytes, text_udf, unkeyed
+from shelfline.llm.spans import SPANS_TYPE, covered_words, cut_texts, flat_spans
+from shelfline.llm.texts import BETWEEN_SPACES, Words, as_bytes, chunks
+from shelfline.session import new_id, work_dir
+from shelfline.sinks.parquet import runs_of
+from shelfline.storage import TaskFolder, task_folder
 
 WINDOW_WORDS = 13
 SHARD_BYTES = 3 << 20
-SHARDS_PER_BUCKET = 3
+SHARDS_PER_TASK = 3
 
-FINGERPRINT = np.dtype("<u4")
-EXTENSION = np.dtype([("hash", "<u8"), ("order", "<i8")])
-PARCEL_SCHEMA = "bucket long, shard long, indexed boolean, items binary"
-REPEAT_SCHEMA = f"{KEY_SCHEMA}, n_words long, n_removed long, spans {SPANS_TYPE}"
+CLAIM_SCHEMA = f"origin long, {KEY_SCHEMA}, start long, text binary"
+SPAN_SCHEMA = f"{KEY_SCHEMA}, start long, end long"
+RESULT_TYPE = f"struct<n_words: long, n_removed: long, spans: {SPANS_TYPE}, kept: binary>"
 
 
 def remove_earlier_passages(
-    docs: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    shard_bytes: int = SHARD_BYTES,
+    max_fan: int = MAX_FAN,
 ) -> DataFrame:
     """Removes each word in a run of `window_words` words that a smaller `doc_id` also has.
 
@@ -61,66 +63,77 @@ def remove_earlier_passages(
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    rows = keyed(docs)
+    spark, rows = docs.sparkSession, keyed(docs)
     texts = rows.select(*KEY, text_bytes("row.text").alias("text"))
-    shard_count = (texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // shard_bytes + 1
-    anchors = BlockAnchors(window_words, shard_count // SHARDS_PER_BUCKET + 1)
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64(*KEY), shard_count)).repartition("shard")
+    count = (texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // shard_bytes + 1
+    probes, extensions = Probes.among(count, max_fan), Extensions.among(count, max_fan)
+    folder = task_folder(spark, work_dir(spark, "shards"))
+    anchors = BlockAnchors(window_words, folder, probes, extensions)
+    tasks = max(count // SHARDS_PER_TASK, min(count, spark.sparkContext.defaultParallelism))
+
+    def per_shard(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
+        task = F.pmod("sender", F.lit(tasks)).cast("int")
+        dealt = stored(parcels, "parcels").withColumn("task", task).repartitionById(tasks, "task")
+        shards = dealt.groupBy("task", "sender")
+        return shards.applyInArrow(lambda key, table: step(key[1].as_py(), table), schema)
+
+    dealt = texts.withColumn("shard", F.pmod(F.xxhash64(*KEY), count)).repartition("shard")
     shards = dealt.dropDuplicates(["shard", *KEY]).groupBy("shard")
-
-    def with_replies(replies: DataFrame, step: Callable, schema: str) -> DataFrame:
-        paired = shards.cogroup(replies.groupBy("shard"))
-        return paired.applyInArrow(lambda shard, parcels: step(shard, parcels), schema)
-
-    probes = shards.applyInArrow(lambda shard: anchors.probe(shard), PARCEL_SCHEMA)
-    hits = stored(probes.groupBy("bucket").applyInArrow(_hits, PARCEL_SCHEMA), "hits")
-    extensions = with_replies(hits, anchors.extend, PARCEL_SCHEMA)
-    matches = stored(extensions.groupBy("bucket").applyInArrow(_matches, PARCEL_SCHEMA), "matches")
-    repeats = with_replies(matches, anchors.merge, REPEAT_SCHEMA)
-
-    cut = with_cut(join_back(rows, stored(repeats, "repeats"), KEY))
+    saved = shards.applyInArrow(lambda shard: anchors.save(shard), "sender long")
+    hits = probes.replies(per_shard(saved, anchors.probe, PARCEL_SCHEMA))
+    matches = extensions.replies(per_shard(hits, anchors.extend, PARCEL_SCHEMA))
+    # Rebalancing splits the claims on a shard whose passages very many documents repeat.
+    claims = per_shard(matches, anchors.claim, CLAIM_SCHEMA).hint("rebalance", "origin")
+    verified = claims.sortWithinPartitions("origin").mapInArrow(anchors.verify, SPAN_SCHEMA)
+    repeats = verified.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+    marked = rows.join(stored(repeats, "repeats"), list(KEY), "left")
+    text = text_bytes("row.text")
     return unkeyed(
-        cut,
-        n_words=F.col("n_words"),
-        n_removed=F.col("n_removed"),
-        spans=F.col("spans"),
-        kept=F.col("kept").cast("string"),
+        marked.withColumn("cut", text_udf(_cut_words, RESULT_TYPE)(text, "spans")),
+        n_words=F.col("cut.n_words"),
+        n_removed=F.col("cut.n_removed"),
+        spans=F.col("cut.spans"),
+        kept=F.coalesce("cut.kept", text).cast("string"),
     )
 
 
 @dataclass(frozen=True)
 class BlockAnchors:
-    """The three passes over one shard."""
+    """The passes over one shard."""
 
     window: int
-    buckets: int
+    folder: TaskFolder
+    probes: Probes
+    extensions: Extensions
 
     @property
     def block(self) -> int:
         return (self.window + 1) // 2
 
-    def probe(self, shard: pa.Table) -> pa.Table:
-        """The shard's distinct blocks, and its distinct probes other than the blocks themselves."""
-        words = _words(shard)
+    def save(self, shard: pa.Table) -> pa.Table:
+        """Stores a shard in the order of its ids. A retry replaces it by the same, all at once."""
+        (system, base), number = self.folder.open(), shard["shard"][0].as_py()
+        draft = f"{base}/.{new_id()}"
+        system.create_dir(base)
+        ordered = shard.sort_by([(name, "ascending") for name in KEY])
+        pq.write_table(ordered, draft, filesystem=system, compression="zstd", use_dictionary=False)
+        system.move(draft, f"{base}/{number}.parquet")
+        return pa.table({"sender": [number]})
+
+    def probe(self, number: int, _: pa.Table) -> pa.Table:
+        words = _words(self._load(number))
         places, keys = self._block_keys(words, words.hashes())
         aligned = (places - words.first_words[words.owners()[places]]) % self.block == 0
-        blocks = np.sort(keys[aligned])
-        heads = run_heads(blocks)
-        probes = sorted_distinct(np.concatenate((keys[~aligned], blocks[~heads])))
-        number = shard["shard"][0].as_py()
-        return pa.concat_tables(
-            _parcels(sent >> 32, number, sent.astype(FINGERPRINT), indexed)
-            for sent, indexed in ((blocks[heads], True), (probes, False))
-        )
+        return self.probes.send(keys, aligned, number)
 
-    def extend(self, shard: pa.Table, hits: pa.Table) -> pa.Table:
-        """Each distinct window around a hit, with the first and the last document that has it."""
+    def extend(self, number: int, hits: pa.Table) -> pa.Table:
+        """Each window around a hit."""
+        shard = self._load(number)
         words = _words(shard)
         word_hashes, owners = words.hashes(), words.owners()
-        fingerprints, parcels = _unpack(hits, FINGERPRINT)
-        hit_keys = np.sort(hits["bucket"].to_numpy()[parcels] << 32 | fingerprints)
         places, keys = self._block_keys(words, word_hashes)
-        anchors = places[look_up(hit_keys, keys)[0]]
+        anchors = places[look_up(np.sort(self.probes.receive(hits)[0]), keys)[0]]
 
         text_firsts, text_ends = (words.first_words[owners[anchors] + end] for end in (0, 1))
         lows = np.maximum(anchors - (self.window - self.block), text_firsts)
@@ -128,97 +141,93 @@ class BlockAnchors:
         lows, highs = merge_spans(lows[lows < highs], highs[lows < highs])
         windows = ranges(lows, highs - lows)
 
-        hashes = rolling_hashes(word_hashes, self.window)[windows]
-        orders = shard["row_order"].to_numpy()[owners[windows]]
-        distinct, group, earliest = _earliest(hashes, orders)
-        latest = earliest.copy()
-        np.maximum.at(latest, group, orders)
-        again = _extensions(distinct, latest)[latest > earliest]
-        items = np.concatenate((_extensions(distinct, earliest), again))
-        buckets = (items["hash"] % self.buckets).astype(np.int64)
-        return _parcels(buckets, shard["shard"][0].as_py(), items)
-
-    def merge(self, shard: pa.Table, matches: pa.Table) -> pa.Table:
-        """Each document's maximal repeats: the union of its windows that an earlier one has."""
-        words, known = _words(shard), _unpack(matches, EXTENSION)[0]
-        known = known[np.argsort(known["hash"])]
-        windows = words.windows(self.window)
-        found, places = look_up(
-            known["hash"].copy(), rolling_hashes(words.hashes(), self.window)[windows]
+        items = np.empty(len(windows), EXTENSION)
+        items["hash"] = rolling_hashes(word_hashes, self.window)[windows]
+        items["order"], items["origin"] = shard["row_order"].to_numpy()[owners[windows]], number
+        return self.extensions.send(items, number)
+
+    def claim(self, number: int, matches: pa.Table) -> pa.Table:
+        """The passages whose windows all seem to be in earlier documents of one `origin` shard."""
+        shard, firsts = self._load(number), self.extensions.firsts(matches)
+        words = _words(shard)
+        windows, hashes, orders = self._windows(shard, words)
+        found, places = look_up(firsts["hash"].copy(), hashes)
+        later = orders[found] > firsts["order"][places]
+        windows, origins = windows[found[later]], firsts["origin"][places[later]]
+        owners = words.owners()[windows]
+
+        steps = windows - np.arange(len(windows))
+        heads = run_heads(steps) | run_heads(origins) | run_heads(owners)
+        starts = words.starts[windows[heads]]
+        ends = words.ends[windows[np.roll(heads, -1)] + self.window - 1]
+        return pa.table(
+            {
+                "origin": origins[heads].astype(np.int64),
+                **{name: shard[name].take(owners[heads]) for name in KEY},
+                "start": starts - words.text_starts[owners[heads]],
+                "text": pa.array([words.data[a:b] for a, b in zip(starts, ends)], pa.binary()),
+            }
         )
-        orders = shard["row_order"].to_numpy()[words.owners()[windows[found]]]
-        later = windows[found[orders > known["order"][places]]]
-        removed, spans = covered_words(words, later, self.window)
-        keys = {name: shard[name] for name in KEY}
-        return pa.table({**keys, "n_words": words.counts, "n_removed": removed, "spans": spans})
+
+    def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The byte spans of the claimed windows whose words an earlier document really has."""
+        runs = (run for batch in batches for run in runs_of(batch, "origin"))
+        for origin, found in groupby(runs, lambda run: run[0]):
+            confirm = self._verifier(self._load(origin))
+            for _, claims in found:
+                yield from (confirm(claims[part]) for part in chunks(claims["text"], SHARD_BYTES))
+
+    def _verifier(self, shard: pa.Table) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+        source = _words(shard)
+        spelled = source.spellings().dictionary_encode()
+        source_ids = spelled.indices.to_numpy()
+        source_windows, source_hashes, source_orders = self._windows(shard, source)
+        # Of equal hashes the earliest comes first, as the shard is in the order of its ids.
+        by_hash = np.argsort(source_hashes, kind="stable")
+        known = source_hashes[by_hash]
+
+        def confirm(claims: pa.RecordBatch) -> pa.RecordBatch:
+            words = _words(claims)
+            ids = pc.index_in(words.spellings(), spelled.dictionary).fill_null(-1).to_numpy()
+            windows, hashes, orders = self._windows(claims, words)
+            found, places = look_up(known, hashes)
+            own, other = windows[found], source_windows[by_hash[places]]
+            holds = orders[found] > source_orders[by_hash[places]]
+            for step in range(self.window):
+                holds &= ids[own + step] == source_ids[other + step]
+            starts, ends, rows = flat_spans(covered_words(words, own[holds], self.window)[1])
+            base = claims["start"].to_numpy()[rows]
+            keys = {name: claims[name].take(rows) for name in KEY}
+            return pa.record_batch({**keys, "start": base + starts, "end": base + ends})
+
+        return confirm
+
+    def _load(self, number: int) -> pa.Table:
+        system, base = self.folder.open()
+        with pq.ParquetFile(f"{base}/{number}.parquet", filesystem=system) as file:
+            return file.read(use_threads=False)
 
     def _block_keys(self, words: Words, word_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of every rolling window, and its bucket and fingerprint in one number."""
+        """The first word and the key of every rolling window of a block's length."""
         places = words.windows(self.block)
-        hashes = rolling_hashes(word_hashes, self.block)[places]
-        return places, ((hashes >> 32) * self.buckets >> 32 << 32 | hashes & 0xFFFFFFFF).view("i8")
-
-
-def _hits(bucket: pa.Table) -> pa.Table:
-    """Tells each shard which of its fingerprints belong to a block that occurs more than once."""
-    fingerprints, parcels = _unpack(bucket, FINGERPRINT)
-    entries = np.sort(fingerprints.astype(np.uint64) << 32 | parcels.astype(np.uint64))
-    heads = run_heads(entries >> 32)
-    entries = entries[~(heads & np.roll(heads, -1))]
-    fingerprints, parcels = (entries >> 32).astype(FINGERPRINT), entries.astype(np.uint32)
-    blocks = fingerprints[bucket["indexed"].to_numpy()[parcels]]
-    hit = look_up(blocks, fingerprints)[0]
-    shards = bucket["shard"].to_numpy()[parcels[hit]]
-    return _parcels(bucket["bucket"][0].as_py(), shards, fingerprints[hit])
-
-
-def _matches(bucket: pa.Table) -> pa.Table:
-    """Tells each shard that has a later copy of a window which document has it first."""
-    items, parcels = _unpack(bucket, EXTENSION)
-    _, group, earliest = _earliest(items["hash"], items["order"])
-    later = items["order"] > earliest[group]
-    replies = _extensions(items["hash"][later], earliest[group[later]])
-    shards = bucket["shard"].to_numpy()[parcels[later]]
-    return _parcels(bucket["bucket"][0].as_py(), shards, replies)
-
-
-def _words(shard: pa.Table) -> Words:
-    return Words.of(as_bytes(shard["text"]), BETWEEN_SPACES)
-
-
-def _earliest(hashes: np.ndarray, orders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct hashes, the index of each given one among them, and their smallest orders."""
-    distinct, group = np.unique(hashes, return_inverse=True)
-    earliest = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, group, orders)
-    return distinct, group, earliest
-
-
-def _extensions(hashes: np.ndarray, orders: np.ndarray) -> np.ndarray:
-    items = np.empty(len(hashes), EXTENSION)
-    items["hash"], items["order"] = hashes, orders
-    return items
-
-
-def _parcels(buckets, shards, items: np.ndarray, indexed: bool = False) -> pa.Table:
-    """One row per bucket and shard with its items packed. One of the two is the same for all."""
-    buckets, shards = (np.broadcast_to(np.int64(side), len(items)) for side in (buckets, shards))
-    order = np.argsort(buckets + shards, kind="stable")
-    firsts = np.flatnonzero(run_heads((buckets + shards)[order]))
-    packed = binary_array(items[order].tobytes(), np.append(firsts, len(items)) * items.itemsize)
-    return pa.table(
-        {
-            "bucket": buckets[order[firsts]],
-            "shard": shards[order[firsts]],
-            "indexed": np.full(len(firsts), indexed),
-            "items": packed,
-        }
-    )
+        return places, self.probes.keys(rolling_hashes(word_hashes, self.block)[places])
+
+    def _windows(self, texts: pa.Table | pa.RecordBatch, words: Words) -> tuple[np.ndarray, ...]:
+        """The first word and the hash of every window, and the order of its document."""
+        windows = words.windows(self.window)
+        hashes = rolling_hashes(words.hashes(), self.window)[windows]
+        return windows, hashes, texts["row_order"].to_numpy()[words.owners()[windows]]
+
+
+def _words(texts: pa.Table | pa.RecordBatch) -> Words:
+    return Words.of(as_bytes(texts["text"]), BETWEEN_SPACES)
 
 
-def _unpack(parcels: pa.Table, item_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """All items, and the row that each came in."""
-    packed = as_bytes(parcels["items"])
-    sizes = np.array([len(items) // item_type.itemsize for items in packed], np.int64)
-    rows = np.repeat(np.arange(len(packed), dtype=np.uint32), sizes)
-    return np.frombuffer(b"".join(packed), item_type), rows
+def _cut_words(texts: list[bytes], spans: pa.ListArray) -> pa.Array:
+    """Joins the spans whose words touch or overlap, and counts and cuts them."""
+    words, (starts, ends, owners) = Words.of(texts, BETWEEN_SPACES), flat_spans(spans)
+    bases = words.text_starts[owners]
+    firsts, stops = (np.searchsorted(words.starts, bases + places) for places in (starts, ends))
+    removed, merged = covered_words(words, firsts, stops - firsts)
+    columns = [words.counts, removed, merged, cut_texts(texts, merged)]
+    return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "spans", "kept"])
