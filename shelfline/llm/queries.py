@@ -14,7 +14,6 @@ from shelfline.llm.decontamination import decontaminate
 from shelfline.llm.embedding_dedup import near_duplicate_vectors
 from shelfline.llm.extraction import extract_main_text
 from shelfline.llm.frames import KEY, keyed, text_bytes
-from shelfline.llm.hard_negatives import mine_hard_negatives
 from shelfline.llm.labels import in_fold
 from shelfline.llm.lexical_search import search
 from shelfline.llm.packing import pack_documents
@@ -120,14 +119,6 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
-def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triples for every fiftieth vector, after one label in seven has been moved on as noise."""
-    vec_id, label = F.col("vec_id"), F.col("label")
-    noisy = F.when(vec_id % 7 == 0, (label.cast("long") + 1) % 10).otherwise(label)
-    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", noisy)
-    return mine_hard_negatives(vectors, is_anchor=vec_id % 50 == 0)
-
-
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty documents that match each benchmark item best."""
     return search(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))

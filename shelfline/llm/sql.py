@@ -1,26 +1,4 @@
-"""DuckDB SQL that states what the queries of the same name return, for the tests."""
-
-HARD_NEGATIVES = """
-WITH usable AS (
-    SELECT vec_id AS id, CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END AS label,
-        list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
-    FROM embeddings
-    WHERE label IS NOT NULL
-        AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
-), pairs AS (
-    SELECT a.id AS anchor, r.id, a.label = r.label AS same_label,
-        list_inner_product(a.vector, r.vector)::BIGINT AS score
-    FROM usable a JOIN usable r ON a.id <> r.id WHERE a.id % 50 = 0
-), positives AS (
-    SELECT * FROM pairs WHERE same_label
-    QUALIFY row_number() OVER (PARTITION BY anchor ORDER BY score DESC, id) <= 5
-)
-SELECT p.anchor AS anchor_id, p.id AS positive_id,
-    (row_number() OVER (PARTITION BY p.anchor, p.id ORDER BY n.score DESC, n.id))::INTEGER AS rank,
-    n.id AS negative_id, p.score AS positive_score, n.score AS negative_score
-FROM positives p JOIN pairs n ON n.anchor = p.anchor
-WHERE NOT n.same_label AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
-QUALIFY rank <= 3"""
+"""DuckDB SQL that states what the query of the same name returns, for the tests."""
 
 _TERMS = r"""unnest(regexp_extract_all(
     translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
