@@ -9,8 +9,9 @@ others prune the pairs in a bucket, and only what is left gets the full Hamming
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations, count, repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from shelfline.llm.arrays import join_trees
 from shelfline.llm.frames import KEY, keyed, map_groups, order_id, stored, text_udf, unkeyed
 from shelfline.llm.grouping import tiled, with_component_first
-from shelfline.operators.joins import join_back
+from shelfline.operators.components import connected_components
+from shelfline.operators.joins import broadcast_if_small, join_back
 
 BITS = 64
 HASH_SEED = 42
@@ -31,6 +33,8 @@ TILE_ROWS = 512
 BUCKET_ROWS = 16
 MAX_KEY_LINKS = 4
 BATCH_ROWS = 20_000
+COMPARED = ("group", "start", "node")
+EDGE_SCHEMA = "a long, b long"
 
 
 def near_duplicate_groups(
@@ -81,6 +85,8 @@ def linked_fingerprints(nodes: DataFrame, max_distance: int, tile_rows: int) ->
     """Edges `a`-`b` that connect the same distinct fingerprints, in `node`, as all their links do.
 
     Each task returns a spanning forest, so a crowd of near copies never turns into all its pairs.
+    In a bucket of over `tile_rows`, sorted neighbours are linked first, which joins nearly all of a
+    crowd in linear time. Only the rest is then compared with everything, tile by tile.
     """
     ring = Ring(max_distance)
     node = F.col("node")
@@ -91,9 +97,31 @@ def linked_fingerprints(nodes: DataFrame, max_distance: int, tile_rows: int) ->
         )
         for table, (start, mask) in enumerate(ring.keys_for(nodes.count()))
     ]
-    groups = tiled(nodes.select("node", F.inline(F.array(*keys))), tile_rows)
-    rows = groups.select("group", "start", "node")
-    return map_groups(rows, "group", ring.spanning_forest, "a long, b long", BATCH_ROWS)
+    rows = nodes.select("node", F.inline(F.array(*keys))).withColumn("group", F.col("bucket"))
+    sizes = rows.groupBy("bucket").count()
+    large = broadcast_if_small(sizes.where(F.col("count") > tile_rows).select("bucket"))
+
+    def forests(groups: DataFrame) -> DataFrame:
+        return map_groups(groups, "group", ring.spanning_forest, EDGE_SCHEMA, BATCH_ROWS)
+
+    if large.isEmpty():
+        return forests(rows.select(*COMPARED))
+    small, crowded = (rows.join(large, "bucket", how) for how in ("left_anti", "left_semi"))
+    roots = connected_components(_neighbour_links(crowded.select(*COMPARED), ring, tile_rows))
+    placed = crowded.join(roots, "node", "left").withColumn("crowd", F.coalesce("root", "node"))
+    groups = small.select(*COMPARED).union(tiled(placed, tile_rows, "crowd").select(*COMPARED))
+    return forests(groups).union(roots.select("node", "root"))
+
+
+def _neighbour_links(rows: DataFrame, ring: Ring, reach: int) -> DataFrame:
+    """The links between fingerprints that stand close in the sorted order of their bucket."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from ring.spanning_forest(pa.table(batch), reach).to_batches()
+
+    ordered = rows.repartitionByRange("group", "node").sortWithinPartitions("group", "node")
+    return ordered.mapInArrow(link, EDGE_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -160,12 +188,15 @@ class Ring:
             alive, spent = alive[within], spent[within]
         return alive
 
-    def spanning_forest(self, table: pa.Table) -> pa.Table:
-        """Compares the fingerprints within each group, and points each at the root of its tree."""
+    def spanning_forest(self, table: pa.Table, reach: int | None = None) -> pa.Table:
+        """Compares the fingerprints within each group, and points each at the root of its tree.
+
+        With a `reach`, only those that are fewer rows apart are compared.
+        """
         groups, starts, values = (table[name].to_numpy() for name in ("group", "start", "node"))
         nodes, places = np.unique(values, return_inverse=True)
         roots, rows = np.arange(len(nodes)), np.arange(len(table))
-        for gap in count(1):
+        for gap in range(1, reach or len(table)):
             rows = rows[rows + gap < len(table)]
             rows = rows[groups[rows] == groups[rows + gap]]
             if not len(rows):

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfline.llm import queries
+from shelfline.llm import simhash as simhashing
 from shelfline.llm.simhash import (
     Ring,
     drop_near_duplicates,
@@ -80,6 +81,25 @@ def test_tiles_lose_no_link_in_a_crowd(spark):
     ) == smallest_reachable(prints, lambda i, j: (prints[i] ^ prints[j]).bit_count() <= 4)
 
 
+def test_the_rows_compared_grow_in_step_with_a_crowd(spark, monkeypatch):
+    words, sizes, tiled = prose(1, 300).split(), [], simhashing.tiled
+
+    def counted(*arguments):
+        groups = tiled(*arguments)
+        sizes.append(groups.count())
+        return groups
+
+    def edited(number: int) -> bytes:
+        changed = random.Random(number).sample(range(len(words)), 2)
+        return " ".join(f"w{number}" if n in changed else w for n, w in enumerate(words)).encode()
+
+    monkeypatch.setattr(simhashing, "tiled", counted)
+    prints = {simhashing._simhash(edited(number), 4) for number in range(20_000)}
+    linked_fingerprints(spark.createDataFrame(zip(prints), "node long"), 4, tile_rows=256)
+    # Each fingerprint has five keys. All pairs of tiles would take over fifty rows for each.
+    assert len(prints) > 5000 and sizes[0] < 10 * len(prints), (len(prints), sizes)
+
+
 def test_groups_match_brute_force(spark):
     rows = near_copies()
     result = near_duplicate_groups(with_clashing_columns(spark.createDataFrame(rows, DOCS))).cache()
