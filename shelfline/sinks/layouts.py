@@ -24,9 +24,10 @@ from shelfline.config import (
     feeds_of,
     groups_of,
 )
+from shelfline.datatypes import FIELD
 from shelfline.functions import paths
 from shelfline.functions.times import local_time
-from shelfline.operators.columns import add_missing_columns
+from shelfline.operators.columns import add_missing_columns, column
 from shelfline.operators.normalize import union_all
 from shelfline.sinks.batches import NULL_PARTITION, BatchStore, PartitionFilter
 from shelfline.sinks.drafts import Drafts
@@ -86,9 +87,14 @@ class DatedTables:
         self.store.commit(self._completed(tables), None, self.PARTITIONS, replace)
 
     def read(self, kind: str) -> DataFrame:
-        """All rows of a kind, in the shape that the load jobs and the reports take."""
+        """All rows of a kind, with every column that any batch has brought."""
         return self._with_folder(self.store.read(kind, schema=self._empty_schema(kind)), kind)
 
+    def read_known(self, kind: str) -> DataFrame:
+        """The same without unknown fields, whose names could clash with a job's own columns."""
+        rows = self.read(kind)
+        return rows.select(*(column(f.name) for f in rows.schema if FIELD not in f.metadata))
+
     def read_all(self) -> dict[str, DataFrame]:
         return {kind: self.read(kind) for kind in KINDS}
 
@@ -101,7 +107,7 @@ class DatedTables:
 
     def read_appends(self, kind: str) -> DataFrame:
         # Two files may share a stem, and so the name of a folder, without being a double run.
-        return self.read(kind).withColumn("folder", F.col("source_path"))
+        return self.read_known(kind).withColumn("folder", F.col("source_path"))
 
     def files(self, file_dates: Collection[str] | None = None) -> DataFrame:
         """The raw files that are done: all, or those in the given `file_date` partitions."""

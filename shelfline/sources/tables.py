@@ -68,7 +68,7 @@ def staged(spark: SparkSession, data_dir: str, kind: str = PRODUCT) -> DataFrame
     The root of a lake also serves as a data folder: its dated tables are the staged ones.
     """
     if Storage(spark, data_dir).exists(join_path(data_dir, DATED_AREA)):
-        return DatedTables.in_lake(spark, data_dir).read(kind)
+        return DatedTables.in_lake(spark, data_dir).read_known(kind)
     return read_table(spark, data_dir, STAGED_TABLES[kind])
 
 

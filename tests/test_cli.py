@@ -21,6 +21,8 @@ RECORD = {
     "createdAt": "2025-07-16 09:41:07",
     "flagList": "a,b",
     "ingredient": "water",
+    # Unknown fields that are named like columns which the jobs use inside.
+    **dict.fromkeys(("first_append", "target", "too_wide", "digest"), 1),
 }
 
 

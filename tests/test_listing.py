@@ -9,6 +9,7 @@ from shelfline.plans.ledger import LEDGER, account_for_lake
 from shelfline.sinks.layouts import DatedTables
 from shelfline.sources import listing, tables
 from shelfline.sources.listing import Search, list_files
+from shelfline.sources.raw import scan_files
 from shelfline.storage import escape_glob, glob_regex, literal_of
 from tests import brute_force as plain
 from tests.compare import assert_rows
@@ -50,6 +51,13 @@ def test_a_tree_that_takes_several_passes_is_listed_once(spark, tmp_path, monkey
     assert len(list((tmp_path / "passes").iterdir())) > 2
 
 
+@pytest.mark.parametrize("name", ["_SUCCESS", "x:y", ".[1]*?{a,b}\\#%20.json"])
+def test_a_file_that_is_named_outright_is_read_alone(spark, tmp_path, name):
+    plain.write_files(tmp_path, {name: "wanted", ".1xxa#%20.json": "other"})
+    files = scan_files(spark, str(tmp_path), [escape_glob(f"{tmp_path}/{name}")])
+    assert_rows(files.select("path", "body"), [(name, "wanted")])
+
+
 def test_a_filter_on_the_listing_opens_no_other_file(spark, tmp_path):
     plain.write_files(tmp_path, {"a/kept": "1", "b/gone": "2", "c/unmatched": "3"})
     files = list_files(spark, str(tmp_path), ["{a,b}", "missing/*"]).read()
