@@ -78,10 +78,13 @@ def test_widening_keeps_files_and_loads_and_survives_a_stop(spark, catalog, jour
     def load():
         loading.load_tables({FLAG_TABLE: flags(spark, "x")}, catalog, journal, "once")
 
+    def stop_before_the_last_rename(statement: str):
+        return 1 / 0 if "successor` RENAME" in statement else sql(statement)
+
     load()
     files, sql = catalog.read(FLAG_TABLE).inputFiles(), spark.sql
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(spark, "sql", lambda text: 1 / 0 if "RENAME" in text else sql(text))
+        patch.setattr(spark, "sql", stop_before_the_last_rename)
         catalog.widen(FLAG_TABLE, {"flagname": 200})
     load()
     assert as_defined(catalog, FLAG_TABLE).columns[-1].width == 200
