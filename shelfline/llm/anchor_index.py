@@ -1,15 +1,17 @@
 """The distributed index of the fixed-block anchors: what shards send to it, and what it replies.
 
 A shard packs its items into one *parcel* per bucket. With very many shards and buckets those would
-be tiny, and a passage of every shard would flood its bucket. So parcels travel in hops. A *relay*
-merges those of at most `fan` senders, drops repeats, and splits the rest over `fan` finer buckets;
-replies come back the same way. Neither a sender's rows nor any group grows with the corpus.
+be tiny, and a passage of every shard would flood its bucket. So parcels travel in two hops. A
+*relay* merges those of `fan` shards, drops repeats, and splits the rest over `fan` finer buckets;
+replies come back the same way. The fan is the square root of the number of shards, about 5,700 at
+100 TB. It bounds a shard's parcels, and the copies of a passage that meet in any one group.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfline.llm.arrays import look_up, run_heads, sorted_distinct
 from shelfline.llm.texts import as_bytes, binary_array
 
-MAX_FAN = 256
+TO_RELAYS, TO_BUCKETS = range(2)
 PARCEL_SCHEMA = "bucket long, sender long, indexed boolean, items binary"
 #: A window's hash, with the order of a document that has it and that document's shard.
 EXTENSION = np.dtype([("hash", "<u8"), ("order", "<i8"), ("origin", "<u4")])
@@ -30,36 +32,27 @@ class Exchange:
     """The way of parcels to their buckets and back. Subclasses say what is in them."""
 
     fan: int
-    hops: int
 
     @classmethod
-    def among(cls, shards: int, max_fan: int = MAX_FAN):
-        hops = max(math.ceil(math.log(shards, max_fan)), 1)
-        return cls(math.ceil(shards ** (1 / hops)), hops)
+    def among(cls, shards: int) -> Self:
+        return cls(math.isqrt(shards - 1) + 1)
 
-    def replies(self, parcels: DataFrame, hop: int = 0) -> DataFrame:
+    def replies(self, parcels: DataFrame) -> DataFrame:
         """The parcels that come back to each `sender`."""
-        if hop == self.hops - 1:
-            return parcels.groupBy("bucket").applyInArrow(lambda t: self.decide(t), PARCEL_SCHEMA)
-
-        def forward(received: pa.Table) -> pa.Table:
-            return self.forward(received, received["relay"][0].as_py(), hop)
-
-        def answer(received: pa.Table, replies: pa.Table) -> pa.Table:
-            return self.answer(received, replies, hop)
-
         relayed = parcels.withColumn("relay", F.expr(f"sender div {self.fan}"))
         relays = relayed.repartition("relay", "bucket").groupBy("relay", "bucket")
-        replies = self.replies(relays.applyInArrow(forward, PARCEL_SCHEMA), hop + 1)
-        back = replies.withColumn("coarse", F.expr(f"bucket div {self.fan}"))
-        return relays.cogroup(back.groupBy("sender", "coarse")).applyInArrow(answer, PARCEL_SCHEMA)
+        merged = relays.applyInArrow(lambda key, t: self.forward(t, key[0].as_py()), PARCEL_SCHEMA)
+        decided = merged.groupBy("bucket").applyInArrow(lambda t: self.decide(t), PARCEL_SCHEMA)
+        back = decided.withColumn("coarse", F.expr(f"bucket div {self.fan}"))
+        answered = relays.cogroup(back.groupBy("sender", "coarse"))
+        return answered.applyInArrow(lambda sent, found: self.answer(sent, found), PARCEL_SCHEMA)
 
     def final_buckets(self, hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> 32) * self.fan**self.hops >> 32).view(np.int64)
+        return ((hashes >> 32) * self.fan**2 >> 32).view(np.int64)
 
     def span(self, hop: int) -> int:
         """How many final buckets one bucket of this hop stands for."""
-        return self.fan ** (self.hops - 1 - hop)
+        return self.fan if hop == TO_RELAYS else 1
 
 
 class Probes(Exchange):
@@ -71,7 +64,9 @@ class Probes(Exchange):
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         return self.final_buckets(hashes) << 32 | (hashes & 0xFFFFFFFF).view(np.int64)
 
-    def send(self, keys: np.ndarray, indexed: np.ndarray, sender: int, hop: int = 0) -> pa.Table:
+    def send(
+        self, keys: np.ndarray, indexed: np.ndarray, sender: int, hop: int = TO_RELAYS
+    ) -> pa.Table:
         """The distinct blocks, and the distinct probes other than the blocks themselves."""
         blocks = np.sort(keys[indexed])
         heads = run_heads(blocks)
@@ -79,15 +74,15 @@ class Probes(Exchange):
         parcels = (self._pack(blocks[heads], sender, hop, True), self._pack(probes, sender, hop))
         return pa.concat_tables(parcels)
 
-    def receive(self, parcels: pa.Table, hop: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    def receive(self, parcels: pa.Table, hop: int = TO_RELAYS) -> tuple[np.ndarray, np.ndarray]:
         """All keys, and the row that each came in."""
         items, rows = _unpack(parcels, np.dtype((np.uint8, self._width(hop))))
         within = np.pad(items, [(0, 0), (0, 8 - self._width(hop))]).view("<i8").ravel()
         return parcels["bucket"].to_numpy()[rows] * (self.span(hop) << 32) + within, rows
 
-    def forward(self, parcels: pa.Table, relay: int, hop: int) -> pa.Table:
-        keys, rows = self.receive(parcels, hop)
-        return self.send(keys, parcels["indexed"].to_numpy()[rows], relay, hop + 1)
+    def forward(self, parcels: pa.Table, relay: int) -> pa.Table:
+        keys, rows = self.receive(parcels)
+        return self.send(keys, parcels["indexed"].to_numpy()[rows], relay, TO_BUCKETS)
 
     def decide(self, bucket: pa.Table) -> pa.Table:
         fingerprints, rows = _unpack(bucket, np.dtype("<u4"))
@@ -99,10 +94,10 @@ class Probes(Exchange):
         senders = bucket["sender"].to_numpy()[rows[hit]]
         return _parcels(bucket["bucket"][0].as_py(), senders, fingerprints[hit])
 
-    def answer(self, parcels: pa.Table, replies: pa.Table, hop: int) -> pa.Table:
-        keys, rows = self.receive(parcels, hop)
-        hit = look_up(np.sort(self.receive(replies, hop + 1)[0]), keys)[0]
-        return self._pack(keys[hit], parcels["sender"].to_numpy()[rows[hit]], hop)
+    def answer(self, parcels: pa.Table, replies: pa.Table) -> pa.Table:
+        keys, rows = self.receive(parcels)
+        hit = look_up(np.sort(self.receive(replies, TO_BUCKETS)[0]), keys)[0]
+        return self._pack(keys[hit], parcels["sender"].to_numpy()[rows[hit]], TO_RELAYS)
 
     def _width(self, hop: int) -> int:
         return 4 + math.ceil((self.span(hop) - 1).bit_length() / 8)
@@ -116,7 +111,7 @@ class Probes(Exchange):
 class Extensions(Exchange):
     """Tells each sender that has a later copy of a window which document has it first."""
 
-    def send(self, items: np.ndarray, sender: int, hop: int = 0) -> pa.Table:
+    def send(self, items: np.ndarray, sender: int, hop: int = TO_RELAYS) -> pa.Table:
         """Each distinct window, with the first and the last document that has it."""
         items = items[np.lexsort((items["order"], items["hash"]))]
         heads = run_heads(items["hash"])
@@ -130,13 +125,13 @@ class Extensions(Exchange):
         items = items[np.lexsort((items["order"], items["hash"]))]
         return items[run_heads(items["hash"])]
 
-    def forward(self, parcels: pa.Table, relay: int, hop: int) -> pa.Table:
-        return self.send(_unpack(parcels, EXTENSION)[0], relay, hop + 1)
+    def forward(self, parcels: pa.Table, relay: int) -> pa.Table:
+        return self.send(_unpack(parcels, EXTENSION)[0], relay, TO_BUCKETS)
 
     def decide(self, bucket: pa.Table) -> pa.Table:
-        return self.answer(bucket, bucket, self.hops - 1)
+        return self.answer(bucket, bucket)
 
-    def answer(self, parcels: pa.Table, replies: pa.Table, hop: int) -> pa.Table:
+    def answer(self, parcels: pa.Table, replies: pa.Table) -> pa.Table:
         (items, rows), firsts = _unpack(parcels, EXTENSION), self.firsts(replies)
         found, places = look_up(firsts["hash"].copy(), items["hash"])
         later = items["order"][found] > firsts["order"][places]

@@ -28,7 +28,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.anchor_index import EXTENSION, MAX_FAN, PARCEL_SCHEMA, Extensions, Probes
+from shelfline.llm.anchor_index import EXTENSION, PARCEL_SCHEMA, Extensions, Probes
 from shelfline.llm.arrays import look_up, merge_spans, ranges, rolling_hashes, run_heads
 from shelfline.llm.frames import KEY, KEY_SCHEMA, keyed, stored, text_bytes, text_udf, unkeyed
 from shelfline.llm.spans import SPANS_TYPE, covered_words, cut_texts, flat_spans
@@ -47,10 +47,7 @@ RESULT_TYPE = f"struct<n_words: long, n_removed: long, spans: {SPANS_TYPE}, kept
 
 
 def remove_earlier_passages(
-    docs: DataFrame,
-    window_words: int = WINDOW_WORDS,
-    shard_bytes: int = SHARD_BYTES,
-    max_fan: int = MAX_FAN,
+    docs: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Removes each word in a run of `window_words` words that a smaller `doc_id` also has.
 
@@ -66,19 +63,21 @@ def remove_earlier_passages(
     spark, rows = docs.sparkSession, keyed(docs)
     texts = rows.select(*KEY, text_bytes("row.text").alias("text"))
     count = (texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // shard_bytes + 1
-    probes, extensions = Probes.among(count, max_fan), Extensions.among(count, max_fan)
+    probes, extensions = Probes.among(count), Extensions.among(count)
     folder = task_folder(spark, work_dir(spark, "shards"))
     anchors = BlockAnchors(window_words, folder, probes, extensions)
     tasks = max(count // SHARDS_PER_TASK, min(count, spark.sparkContext.defaultParallelism))
 
-    def per_shard(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
+    def dealt(sent: DataFrame) -> DataFrame:
         task = F.pmod("sender", F.lit(tasks)).cast("int")
-        dealt = stored(parcels, "parcels").withColumn("task", task).repartitionById(tasks, "task")
-        shards = dealt.groupBy("task", "sender")
+        return sent.withColumn("task", task).repartitionById(tasks, "task")
+
+    def per_shard(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
+        shards = dealt(stored(parcels, "parcels")).groupBy("task", "sender")
         return shards.applyInArrow(lambda key, table: step(key[1].as_py(), table), schema)
 
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64(*KEY), count)).repartition("shard")
-    shards = dealt.dropDuplicates(["shard", *KEY]).groupBy("shard")
+    sharded = dealt(texts.withColumn("sender", F.pmod(F.xxhash64(*KEY), count)))
+    shards = sharded.dropDuplicates(["task", "sender", *KEY]).groupBy("task", "sender")
     saved = shards.applyInArrow(lambda shard: anchors.save(shard), "sender long")
     hits = probes.replies(per_shard(saved, anchors.probe, PARCEL_SCHEMA))
     matches = extensions.replies(per_shard(hits, anchors.extend, PARCEL_SCHEMA))
@@ -113,7 +112,7 @@ class BlockAnchors:
 
     def save(self, shard: pa.Table) -> pa.Table:
         """Stores a shard in the order of its ids. A retry replaces it by the same, all at once."""
-        (system, base), number = self.folder.open(), shard["shard"][0].as_py()
+        (system, base), number = self.folder.open(), shard["sender"][0].as_py()
         draft = f"{base}/.{new_id()}"
         system.create_dir(base)
         ordered = shard.sort_by([(name, "ascending") for name in KEY])

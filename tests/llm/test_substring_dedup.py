@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from shelfline.llm import queries, substring_dedup
-from shelfline.llm.anchor_index import EXTENSION, MAX_FAN, Extensions, Probes
+from shelfline.llm.anchor_index import EXTENSION, Extensions, Probes
 from shelfline.llm.arrays import rolling_minima
 from shelfline.llm.substring_dedup import remove_earlier_passages
 from tests import brute_force as plain
@@ -41,17 +41,15 @@ def kept_words(rows: list[tuple], window: int) -> list[list[str]]:
     return kept
 
 
-@pytest.mark.parametrize(
-    ("window", "shard_bytes", "fan"), [(13, 1500, 256), (4, 10**6, 256), (13, 600, 3)]
-)
-def test_matches_brute_force_at_every_alignment(spark, window, shard_bytes, fan):
+@pytest.mark.parametrize(("window", "shard_bytes"), [(13, 1500), (4, 10**6)])
+def test_matches_brute_force_at_every_alignment(spark, window, shard_bytes):
     chance, passage = random.Random(1), prose(1, 13)
     texts = [f"{prose(n, n % 9)}\t{passage}\n{prose(n + 40, n % 4)}" for n in range(2, 24)]
     texts += [" ".join(chance.choices("ab", k=chance.randint(0, 90))) for _ in range(40)]
     texts += [f"{prose(70, 20)} {prose(70, 20)}", passage.upper(), passage.rpartition(" ")[0]]
     rows = [*zip(chance.sample(range(100), len(texts)), texts), *odd_documents()]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS))
-    result = remove_earlier_passages(docs, window, shard_bytes, fan).cache()
+    result = remove_earlier_passages(docs, window, shard_bytes).cache()
     expected = Counter(
         (*row, len(words_of(row[1])), len(words_of(row[1])) - len(kept), tuple(kept))
         for row, kept in zip(rows, kept_words(rows, window))
@@ -74,15 +72,15 @@ def test_colliding_hashes_remove_no_word(spark, monkeypatch):
     assert bag(result.where("n_removed > 0"), "doc_id", "n_removed") == {(21, 13): 1}
 
 
-def test_neither_a_shards_rows_nor_a_common_passages_group_grow_with_the_corpus():
+def test_a_shards_rows_and_a_common_passages_group_stay_small_at_100_terabytes():
     shards = 32_000_000
     probes, extensions = Probes.among(shards), Extensions.among(shards)
     keys = probes.keys(np.random.default_rng(1).integers(0, 2**64, 100_000, np.uint64))
     parcels = probes.send(keys, keys % 7 == 0, sender=0)
-    assert len(parcels) <= 2 * MAX_FAN and sorted(probes.receive(parcels)[0]) == sorted(keys)
+    assert len(parcels) <= 2 * 5657 and sorted(probes.receive(parcels)[0]) == sorted(keys)
 
     common = (extensions.send(np.array([(7, n, n)], EXTENSION), n) for n in range(extensions.fan))
-    (relayed,) = extensions.forward(pa.concat_tables(common), relay=0, hop=0)["items"].to_pylist()
+    (relayed,) = extensions.forward(pa.concat_tables(common), relay=0)["items"].to_pylist()
     assert len(relayed) == 2 * EXTENSION.itemsize
 
 
