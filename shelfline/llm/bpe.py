@@ -1,9 +1,9 @@
 """Byte-pair encoding and decoding of a corpus, with the ids that `tokenizers` gives.
 
-A task cuts the texts of its partition at spaces and keeps each distinct stretch once. The file's
-own normaliser and pre-tokeniser turn those into words, which keeps the Unicode rules exactly the
-library's. All distinct words are then merged together through one pair occurrence index. Nothing
-is shuffled, and only the model is broadcast.
+A task cuts the texts of its partition between words and keeps each distinct stretch once. Any that
+is more than ASCII letters goes through the file's own normaliser and pre-tokeniser, which keeps the
+Unicode rules exactly the library's. All distinct words are then merged together through one pair
+occurrence index. Nothing is shuffled, and only the model is broadcast.
 """
 
 from __future__ import annotations
@@ -48,7 +48,11 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The first bytes of the white space beyond ASCII, and the bytes that begin other non-ASCII
 # characters or are letters.
 SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-WORD_LEADS = string.ascii_letters.encode() + bytes(range(0xC0, 0x100)).translate(None, SPACE_LEADS)
+LETTERS = string.ascii_letters.encode()
+WORD_LEADS = LETTERS + bytes(range(0xC0, 0x100)).translate(None, SPACE_LEADS)
+# After a letter, each of these ends the word.
+STOPS = b".,;:!?\n"
+IS_STOP = bytes(byte in STOPS for byte in range(256))
 # The bytes that a byte-level vocabulary writes as themselves. The rest get U+0100 onwards.
 PRINTED_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -119,7 +123,7 @@ class Encoder:
     #: The id of each character of the vocabulary, within a word and at its end.
     characters: dict[str, tuple[int, int]]
     merges: Merges
-    splits_at_spaces: bool
+    splits_words: bool
 
     @classmethod
     def of(cls, definition: str) -> Encoder:
@@ -138,7 +142,7 @@ class Encoder:
             {token["content"]: token["id"] for token in added},
             {c: (ids.get(c, UNKNOWN), ids.get(c + suffix, UNKNOWN)) for c in alphabet},
             Merges.of([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]]),
-            _splits_at_spaces(file),
+            _splits_words(file),
         )
 
     def encode(self, parts: Sequence[pa.Array]) -> Iterator[pa.ListArray]:
@@ -156,10 +160,12 @@ class Encoder:
         contents = as_bytes(texts)
         data, text_offsets = b"".join(contents), offsets_of([len(text) for text in contents])
         is_border = np.zeros(len(data) + 1, bool)
-        if self.splits_at_spaces:
+        if self.splits_words:
             codes = np.frombuffer(data, np.uint8)
             spaces = np.flatnonzero(codes[:-1] == ord(" "))
             is_border[spaces] = np.isin(codes[spaces + 1], list(WORD_LEADS), kind="table")
+            stops = np.flatnonzero(np.frombuffer(data.translate(IS_STOP), bool)[1:]) + 1
+            is_border[stops] = np.isin(codes[stops - 1], list(LETTERS), kind="table")
         is_border[text_offsets] = True
         borders = np.flatnonzero(is_border)
         return binary_array(data, borders), np.searchsorted(borders, text_offsets)
@@ -168,9 +174,11 @@ class Encoder:
         """The ids of each stretch. Equal words, and added tokens, are looked up by number."""
         names = sorted(self.added, key=len, reverse=True)
         finder = re.compile(f"({'|'.join(map(re.escape, names)) or '(?!)'})")
-        added, lists = [], [pa.array([], pa.list_(pa.string()))]
-        for part in chunks(stretches, CHUNK_BYTES // 8):
-            split = (finder.split(stretch) for stretch in stretches[part].to_pylist())
+        plain = pc.and_(pc.match_substring_regex(stretches, r"^ [A-Za-z]+$"), self.splits_words)
+        others = stretches.filter(pc.invert(plain))
+        added, lists = [], [self._plain_words(stretches.filter(plain))]
+        for part in chunks(others, CHUNK_BYTES // 8):
+            split = (finder.split(stretch) for stretch in others[part].to_pylist())
             lists.append(pa.array([self._words(runs, added) for runs in split], lists[0].type))
         words = pa.concat_arrays(lists)
         coded = words.flatten().dictionary_encode()
@@ -180,7 +188,17 @@ class Encoder:
         numbers[numbers == UNKNOWN] = len(coded.dictionary) + np.arange(len(added))
         offsets = np.append(offsets, len(ids) + 1 + np.arange(len(added))).astype(np.int32)
         tokens = pa.ListArray.from_arrays(offsets, np.append(ids, np.array(added, np.int32)))
-        return _joined(tokens.take(numbers), words.offsets.to_numpy())
+        places = pc.rank(plain, "descending", tiebreaker="first").to_numpy() - 1
+        return _joined(tokens.take(numbers), words.offsets.to_numpy()).take(places)
+
+    def _plain_words(self, stretches: pa.Array) -> pa.ListArray:
+        """The one word in each stretch of a space and ASCII letters, changed as one sample is."""
+        words = pc.utf8_slice_codeunits(stretches, 1)
+        if len(words):
+            (sample,) = self._words([" A"], [])
+            cased = pc.ascii_lower(words) if sample.endswith("a") else words
+            words = pc.binary_join_element_wise(sample[:-1], cased, "")
+        return pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32), words)
 
     def _words(self, runs: list[str], added: list[int]) -> list[str | None]:
         """The words of text runs that alternate with added tokens, which go to `added` instead."""
@@ -216,8 +234,8 @@ def _joined(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
 
 
-def _splits_at_spaces(file: dict) -> bool:
-    """Whether a text gets the same ids when it is cut before each space that begins a word."""
+def _splits_words(file: dict) -> bool:
+    """Whether a text gets the same ids when it is cut where `Encoder._stretches` would."""
 
     def steps(name: str, members: str) -> list[dict]:
         return file[name].get(members, [file[name]]) if file[name] else []
@@ -236,7 +254,7 @@ def _splits_at_spaces(file: dict) -> bool:
     return (
         all(map(is_byte_level, later))
         and all(step in harmless for step in steps("normalizer", "normalizers"))
-        and not any(b" " in name or name[0] in WORD_LEADS for name in names)
+        and not any(set(name) & set(b" " + STOPS) or name[0] in WORD_LEADS for name in names)
     )
 
 

@@ -89,11 +89,11 @@ def test_awkward_texts_get_the_librarys_ids_and_decoding(model, texts):
     assert decoder.decode(ids).to_pylist() == tokenizer.decode_batch(expected, False)
 
 
-def test_cutting_at_spaces_is_safe_before_any_character(model):
+def test_cutting_between_words_is_safe_beside_any_character(model):
     _, tokenizer, encoder, _ = model
     points = [*range(0x3100), *range(0x3100, 0xD800, 41), *range(0xE000, sys.maxunicode, 997)]
-    texts = [f"a  {chr(point)} b{chr(point)} {chr(point)}" for point in points]
-    assert encoder.splits_at_spaces
+    texts = [f"a  {chr(point)} B{chr(point)}. {chr(point)}c.{chr(point)}" for point in points]
+    assert encoder.splits_words
     assert own_ids(encoder, texts).to_pylist() == library_ids(tokenizer, texts)
 
 
