@@ -62,6 +62,13 @@ def test_a_load_is_one_write_and_caches_nothing(spark, catalog, journal, monkeyp
     assert [entry.name[:13] for entry in Path(catalog.location).iterdir()] == [FLAG_TABLE.name]
 
 
+def test_a_folder_from_elsewhere_is_copied_and_not_moved(spark, catalog, tmp_path):
+    create_tables(catalog, [FLAG_TABLE])
+    flags(spark, "x").drop("createdat").write.parquet(folder := str(tmp_path / "theirs"))
+    catalog.adopt(FLAG_TABLE, folder)
+    assert labels_in(catalog).count() == spark.read.parquet(folder).count() == 1
+
+
 def test_one_write_serves_feeds_whose_tables_differ(spark, warehouse, journal):
     older = feed_table("rank", PRODUCT).renamed({"ingredients": "ingredient"})
     (older,) = create_tables(warehouse, [older.with_column("goodsname", width=3)])
