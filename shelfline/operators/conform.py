@@ -47,11 +47,8 @@ def too_wide(table: WarehouseTable) -> Column:
 
 
 def row_digest(table: WarehouseTable) -> Column:
-    """A SHA-256 that conformed rows share if all their columns are equal, null equalling null."""
-    # Adding zero makes -0.0 and 0.0 one value, as they are to a database.
-    values = (
-        (F.col(c.name) + 0.0 if c.base_type == "FLOAT" else F.col(c.name)).alias(c.name)
-        for c in table.columns
-    )
-    text = F.to_json(F.struct(*values), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return F.unhex(F.sha2(text, 256))
+    """128 bits that conformed rows share if all their columns are equal, null equalling null."""
+    values = [F.col(column.name).cast(column.spark_type) for column in table.columns]
+    # The hash passes over nulls, so it is told where they are.
+    parts = [*values, *map(F.isnull, values)]
+    return F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(*parts[::-1]).alias("low"))
