@@ -1,16 +1,20 @@
 """Near-duplicate embeddings, by lattice hashing and an exact check of the cosine.
 
-Identical vectors are folded into one. Each distinct vector goes to the cells that it probes, where
-it is compared with the vectors at home there. A pair counts only where it meets first, which any
-task can work out from the two vectors. So a task returns a count and a tree root per vector, and
-no list of pairs is ever shuffled. The members of a tight crowd are certain to link, so they are
-counted, and compared only with the vectors outside it.
+Identical vectors are folded into one. Each distinct vector visits the cells that it probes, where
+it meets the vectors at home there. It first sends only a short code, which proves most visits to be
+in vain; the vector itself follows to the cells where a link remains possible. Both steps take a few
+tables at a time and free their shuffle files in between, so more tables need no more disk.
+
+A pair counts only where it meets first, which any task can work out from the two vectors. So a task
+returns a count and a tree root per vector, and no list of pairs is ever shuffled. The members of a
+tight crowd are certain to link, so they are counted, and compared only with the vectors outside it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,7 @@ from shelfline.llm.crowds import SAMPLE_ROWS, Crowds, links_within, sample_vecto
 from shelfline.llm.frames import id_order, map_groups, order_id, stored, unkeyed
 from shelfline.llm.grouping import NO_CROWD, tiled, with_component_first
 from shelfline.llm.lattice import LatticeTables, unit_vectors, visits
+from shelfline.llm.vector_codes import VectorCodes, may_reach
 from shelfline.operators.joins import join_back
 
 THRESHOLD = 0.9
@@ -30,6 +35,13 @@ CELL_ROWS = 96
 PROBES = 4
 TILE_ROWS = 768
 BATCH_ROWS = 4096
+#: Small groups are compared together, in one matrix of about this many rows.
+BLOCK_ROWS = 256
+#: What a visit weighs in a shuffle, besides its code or vector.
+VISIT_BYTES = 28
+#: One pass shuffles about this many times the vectors' size, or the minimum if that is more.
+PASS_COPIES = 2
+MIN_PASS_BYTES = 32 << 20
 DIGEST = ("digest_high", "digest_low")
 
 
@@ -41,6 +53,7 @@ def near_duplicate_vectors(
     tile_rows: int = TILE_ROWS,
     seed: int = 0,
     sample_rows: int = SAMPLE_ROWS,
+    pass_bytes: int | None = None,
 ) -> DataFrame:
     """Adds `n_links`, `component_id` and `kept` to rows of `vec_id` and `embedding`.
 
@@ -48,6 +61,8 @@ def near_duplicate_vectors(
     threshold is found with probability `recall`, closer ones more often and identical ones always.
     `component_id` is the smallest id that links reach, and the row with that id is `kept`. At most
     `sample_rows` vectors are collected to find the centres of crowds; every row is indexed.
+    One pass takes as many tables as shuffle about `pass_bytes`, by default twice the vectors' size,
+    and at least one. That trades disk for the number of Spark jobs, and never changes the result.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and neither do vectors of different lengths. Repeated rows link with each other, and rows that
@@ -67,8 +82,10 @@ def near_duplicate_vectors(
     nodes = stored(distinct.withColumns(numbers), "vectors")
     count, dimension = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     tables = LatticeTables.plan(dimension or 1, count / cell_rows, threshold, recall, PROBES, seed)
-    compared = _links(nodes, _Matcher(tables, threshold), tile_rows)
-    found = stored(compared.union(links_within(nodes)), "links")
+    matcher = _Matcher(tables, VectorCodes.draw(dimension or 1, seed), threshold)
+    pass_bytes = pass_bytes or max(MIN_PASS_BYTES, PASS_COPIES * count * matcher.vector_bytes)
+    suspects = _suspects(nodes, count, matcher, tile_rows, pass_bytes)
+    found = _links(suspects, matcher, tile_rows, pass_bytes).union(links_within(nodes))
 
     edges = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -95,76 +112,170 @@ def _with_digest(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict(zip(DIGEST, (F.xxhash64(*parts), F.xxhash64(*parts[::-1])))))
 
 
-def _links(nodes: DataFrame, matcher: _Matcher, tile_rows: int) -> DataFrame:
+def _suspects(
+    nodes: DataFrame, count: int, matcher: _Matcher, tile_rows: int, pass_bytes: int
+) -> DataFrame:
+    """The nodes whose codes leave a link possible, with the `slots` of the visits that do so."""
+
+    def encode_vectors(vectors: pa.Array) -> pa.Array:
+        return matcher.codes.encode(matcher.units(vectors))
+
+    def screen(tables: range) -> DataFrame:
+        groups = _groups(_visits(coded, matcher, tables), "code", tile_rows)
+        left = map_groups(groups, "group", matcher.screen, "node long, slot int", BATCH_ROWS)
+        return stored(left, "visits")
+
+    coded = nodes.withColumn("code", F.arrow_udf(encode_vectors, "binary")("embedding"))
+    total_bytes = count * len(matcher.tables) * PROBES * (matcher.codes.size + VISIT_BYTES)
+    passes = _passes(len(matcher.tables), total_bytes, pass_bytes)
+    left = reduce(DataFrame.union, map(screen, passes))
+    slots = left.groupBy("node").agg(F.collect_set("slot").alias("slots"))
+    return stored(nodes.join(slots, "node"), "suspects")
+
+
+def _links(suspects: DataFrame, matcher: _Matcher, tile_rows: int, pass_bytes: int) -> DataFrame:
     """Rows of a `node`, the `links` that it gains in one group, and its tree's `root` there."""
 
+    def compare(tables: range) -> DataFrame:
+        left = _visits(suspects, matcher, tables).where(F.array_contains("slots", F.col("slot")))
+        groups = _groups(left, "embedding", tile_rows)
+        schema = "node long, links long, root long"
+        return stored(map_groups(groups, "group", matcher.link, schema, BATCH_ROWS), "links")
+
+    trips = suspects.agg(F.sum(F.size("slots"))).first()[0] or 0
+    passes = _passes(len(matcher.tables), trips * (matcher.vector_bytes + VISIT_BYTES), pass_bytes)
+    return reduce(DataFrame.union, map(compare, passes))
+
+
+def _passes(tables: int, total_bytes: int, pass_bytes: int) -> list[range]:
+    """The numbers of tables that shuffle `total_bytes` in all, in runs of about `pass_bytes`."""
+    step = max(1, tables * pass_bytes // max(1, total_bytes))
+    return [range(first, min(first + step, tables)) for first in range(0, tables, step)]
+
+
+def _visits(nodes: DataFrame, matcher: _Matcher, tables: range) -> DataFrame:
+    """A row per node and `bucket` that it probes in `tables`. `slot` numbers a node's probes."""
+
     def probe_cells(vectors: pa.Array) -> pa.Array:
-        return matcher.probe(vectors)
+        return matcher.probe(vectors, tables)
 
     cells = F.arrow_udf(probe_cells, "array<long>")("embedding")
-    carried = ("node", "copies", "crowd", "embedding")
-    probes = nodes.select(*carried, F.posexplode(cells).alias("slot", "cell"))
-    table = (F.col("slot") / matcher.tables.probes).cast("int")
-    visitors = probes.select(
-        *carried,
-        table.alias("table"),
-        (F.col("slot") % matcher.tables.probes == 0).alias("at_home"),
-        F.xxhash64(table, "cell", F.size("embedding")).alias("bucket"),
+    probes = nodes.withColumn("length", F.size("embedding")).select(
+        "*", F.posexplode(cells).alias("place", "cell")
     )
-    groups = tiled(visitors, tile_rows, "crowd").drop("bucket")
-    return map_groups(groups, "group", matcher.link, "node long, links long, root long", BATCH_ROWS)
+    slot = F.col("place") + tables.start * PROBES
+    bucket = F.xxhash64((slot / PROBES).cast("int"), "cell", "length")
+    return probes.withColumns({"slot": slot, "bucket": bucket})
+
+
+def _groups(visitors: DataFrame, cargo: str, tile_rows: int) -> DataFrame:
+    carried = visitors.select("node", "copies", "crowd", "slot", "bucket", cargo)
+    groups = tiled(carried, tile_rows, "crowd")
+    across = (F.col("low_tile") != F.col("high_tile")).alias("across")
+    return groups.select("group", "node", "copies", "crowd", "slot", "tile", across, cargo)
+
+
+@dataclass(frozen=True)
+class _Block:
+    """A run of whole groups: its `rows`, and whether each `meets` each of the `residents`."""
+
+    rows: slice
+    residents: np.ndarray
+    meets: np.ndarray
+
+    @classmethod
+    def split(cls, groups: pa.Table) -> Iterator[_Block]:
+        names = ("group", "slot", "crowd", "tile", "across")
+        columns = [groups[name].to_numpy() for name in names]
+        heads, start = np.append(np.flatnonzero(run_heads(columns[0])), len(groups)), 0
+        while start < len(groups):
+            end = heads[np.searchsorted(heads, min(start + BLOCK_ROWS, len(groups)))]
+            group, slot, crowd, tile, across = (column[start:end] for column in columns)
+            residents = np.flatnonzero(slot % PROBES == 0)
+            meets = group[:, None] == group[residents]
+            meets[residents, np.arange(len(residents))] = False
+            if (crowd != NO_CROWD).any():
+                meets &= (crowd[:, None] == NO_CROWD) | (crowd[:, None] != crowd[residents])
+            if across.any():
+                meets &= ~across[:, None] | (tile[:, None] != tile[residents])
+            yield cls(slice(start, end), residents, meets)
+            start = end
 
 
 @dataclass(frozen=True)
 class _Matcher:
     tables: LatticeTables
+    codes: VectorCodes
     threshold: float
 
-    def probe(self, vectors: pa.Array) -> pa.Array:
-        units = self._units(vectors)
-        cells = np.hstack([self.tables.cells(units, table) for table in range(len(self.tables))])
+    @property
+    def vector_bytes(self) -> int:
+        return 4 * self.tables.projections.shape[1]
+
+    def units(self, vectors: pa.Array) -> np.ndarray:
+        return unit_vectors(vectors, self.tables.projections.shape[1])
+
+    def probe(self, vectors: pa.Array, tables: range) -> pa.Array:
+        units = self.units(vectors)
+        cells = np.hstack([self.tables.cells(units, table) for table in tables])
         offsets = np.arange(len(units) + 1, dtype=np.int32) * cells.shape[1]
         return pa.ListArray.from_arrays(offsets, cells.ravel())
 
+    def screen(self, rows: pa.Table) -> pa.Table:
+        """The visits on which a node, as guest or host, meets one that it may link with."""
+        points, errors = self.codes.decode(rows["code"].combine_chunks())
+        wanted = np.zeros(len(rows), bool)
+        for block in _Block.split(rows):
+            near = may_reach(
+                points[block.rows], errors[block.rows], block.residents, self.threshold
+            )
+            near &= block.meets
+            wanted[block.rows] = near.any(axis=1)
+            wanted[block.rows][block.residents] |= near.any(axis=0)
+        return rows.select(["node", "slot"]).filter(wanted)
+
     def link(self, rows: pa.Table) -> pa.Table:
-        units = self._units(rows["embedding"].combine_chunks())
-        columns = {name: rows[name].to_numpy() for name in rows.column_names if name != "embedding"}
-        links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        for low, high in pairwise([*np.flatnonzero(run_heads(columns["group"])), len(rows)]):
-            group = {name: values[low:high] for name, values in columns.items()}
-            guests, hosts = self._first_meetings(group, units[low:high])
-            for ours, theirs in ((guests, hosts), (hosts, guests)):
-                np.add.at(links, ours + low, group["copies"][theirs])
-            join_trees(roots, guests + low, hosts + low)
-        nodes, linked = columns["node"], links > 0
-        return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(linked)
-
-    def _first_meetings(self, group: dict, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a group that reach the threshold, share no crowd and have not met before."""
-        residents, crowds = np.flatnonzero(group["at_home"]), group["crowd"][:, None]
-        close = units @ units[residents].T >= self.threshold
-        close[residents, np.arange(len(residents))] = False
-        close &= (crowds == NO_CROWD) | (crowds != group["crowd"][residents])
-        if group["low_tile"][0] != group["high_tile"][0]:
-            close &= group["tile"][:, None] != group["tile"][residents]
-        involved = close.any(axis=1)
-        involved[residents] |= close.any(axis=0)
-        members, number = np.flatnonzero(involved), np.cumsum(involved, dtype=np.int32) - 1
-        guests, hosts = np.nonzero(close)
-        guests, hosts = number[guests], number[residents][hosts]
-
-        table, nodes = group["table"][0], group["node"][members]
-        for earlier in range(table + 1):
-            if not len(guests):
+        units = self.units(rows["embedding"].combine_chunks())
+        nodes, copies, slots = (rows[name].to_numpy() for name in ("node", "copies", "slot"))
+        links, roots = np.zeros(len(rows), np.int64), nodes.copy()
+        for block in _Block.split(rows):
+            part, residents = block.rows, block.residents
+            close = block.meets & (units[part] @ units[part][residents].T >= self.threshold)
+            self._keep_first_meetings(close, residents, units[part], nodes[part], slots[part])
+            if close.any():
+                links[part] = close @ copies[part][residents]
+                links[part][residents] += np.einsum("i,ij->j", copies[part], close)
+                roots[part] = nodes[part][_tree_roots(close, residents)]
+        return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
+
+    def _keep_first_meetings(
+        self,
+        close: np.ndarray,
+        residents: np.ndarray,
+        units: np.ndarray,
+        nodes: np.ndarray,
+        slots: np.ndarray,
+    ) -> None:
+        """Clears the pairs that met before. A table is decoded only for the rows still in doubt."""
+        own_tables, cells = slots // PROBES, np.zeros((len(units), PROBES), np.int64)
+        for table in range(own_tables.max() + 1):
+            doubtful = np.flatnonzero((own_tables >= table) & close.any(axis=1))
+            if not len(doubtful):
                 break
-            cells = self.tables.cells(units[members], earlier)
-            if earlier < table:
-                met = visits(cells, guests, hosts) | visits(cells, hosts, guests)
-            else:
-                # Where each visits the other, the visit of the smaller node counts.
-                met = visits(cells, hosts, guests) & (nodes[hosts] < nodes[guests])
-            guests, hosts = guests[~met], hosts[~met]
-        return members[guests], members[hosts]
-
-    def _units(self, vectors: pa.Array) -> np.ndarray:
-        return unit_vectors(vectors, self.tables.projections.shape[1])
+            needed = np.union1d(doubtful, residents[close[doubtful].any(axis=0)])
+            cells[needed], guests = self.tables.cells(units[needed], table), doubtful[:, None]
+            earlier = own_tables[guests] > table
+            # Where each visits the other in its own table, the visit of the smaller node counts.
+            met = visits(cells, residents, guests) & (earlier | (nodes[residents] < nodes[guests]))
+            if earlier.any():
+                met |= earlier & visits(cells, guests, residents)
+            close[doubtful] &= ~met
+
+
+def _tree_roots(close: np.ndarray, residents: np.ndarray) -> np.ndarray:
+    """The first row of each row's component. One link per row leaves few pairs to be listed."""
+    roots, linked = np.arange(len(close)), np.flatnonzero(close.any(axis=1))
+    join_trees(roots, linked, residents[close.argmax(axis=1)[linked]])
+    guests, hosts = np.nonzero(close & (roots[:, None] != roots[residents]))
+    join_trees(roots, guests, residents[hosts])
+    return roots

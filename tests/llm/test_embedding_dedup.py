@@ -14,6 +14,7 @@ from shelfline.llm.crowds import SAMPLE_ROWS, Crowds
 from shelfline.llm.embedding_dedup import near_duplicate_vectors
 from shelfline.llm.grouping import NO_CROWD, tiled
 from shelfline.llm.lattice import NEIGHBOURS, LatticeTables, nearest_points, visits
+from shelfline.llm.vector_codes import VectorCodes, may_reach
 from tests.llm.corpus import assert_columns_survive, bag, smallest_reachable, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -50,6 +51,48 @@ def test_recall_holds_when_the_tables_are_planned_for_a_large_corpus():
     assert np.any([visits(c, left, np.roll(right, 1)) for c in cells], 0).mean() < 0.02
 
 
+def left_open(units: np.ndarray, threshold: float) -> np.ndarray:
+    codes = VectorCodes.draw(units.shape[1], seed=0)
+    sliced = codes.encode(np.vstack((-units[:1], units)))[1:]
+    return may_reach(*codes.decode(sliced), np.arange(len(units)), threshold)
+
+
+@pytest.mark.parametrize("dimension", [1, 2, 7, 64, 769])
+@pytest.mark.parametrize("threshold", [-1, 0, 0.9, 0.999, 1])
+def test_codes_never_rule_out_a_link(dimension, threshold):
+    chance = np.random.default_rng(dimension)
+    # Heavy tails, an axis, and the direction that the code's own transform turns onto an axis.
+    worst = VectorCodes.draw(dimension, seed=0).signs[:dimension]
+    seeds = unit(np.vstack((chance.standard_cauchy((8, dimension)), np.eye(1, dimension), worst)))
+    noise = unit(chance.normal(size=(400, dimension))) * chance.uniform(0, 0.6, (400, 1))
+    units = unit(np.vstack((seeds, seeds, np.repeat(seeds, 40, axis=0) + noise)))
+    assert left_open(units, threshold)[units @ units.T >= threshold - 1e-12].all()
+
+
+@pytest.mark.parametrize("tails", ["normal", "standard_cauchy"])
+def test_codes_rule_out_distant_pairs(tails):
+    units = unit(getattr(np.random.default_rng(9), tails)(size=(600, 64)))
+    assert left_open(units, 0.9)[units @ units.T < 0.7].mean() < 1e-3
+
+
+def test_every_pair_that_meets_counts_once_in_any_number_of_passes(spark):
+    chance = np.random.default_rng(10)
+    centres = np.repeat(unit(chance.normal(size=(61, 64))), [300] + [5] * 60, axis=0)
+    units = unit(centres + chance.normal(0, 0.041, centres.shape))
+    tables = LatticeTables.plan(64, len(units) / 8, threshold=0.9, recall=0.8, probes=4, seed=0)
+    ids = np.arange(len(units))
+    met = np.any([visits(tables.cells(units, t), ids[:, None], ids) for t in range(len(tables))], 0)
+    linked = (met | met.T) & (units @ units.T >= 0.9)
+    firsts = smallest_reachable(ids.tolist(), lambda i, j: linked[i, j])
+    assert len(tables) > 1
+    for pass_bytes in (1, None):
+        result = near_duplicate_vectors(
+            frame(spark, units), recall=0.8, cell_rows=8, tile_rows=100, pass_bytes=pass_bytes
+        )
+        found = bag(result, "vec_id", "n_links", "component_id")
+        assert found == Counter(zip(ids, linked.sum(axis=1) - 1, firsts))
+
+
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     vectors = np.vstack((*pairs_at(0.9001, 600, 3), *pairs_at(0.8999, 200, 4)))
     result = near_duplicate_vectors(frame(spark, vectors), cell_rows=8).orderBy("vec_id").collect()
