@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.arrays import join_trees, run_heads
 from shelfline.llm.crowds import SAMPLE_ROWS, Crowds, links_within, sample_vectors
-from shelfline.llm.frames import id_order, map_groups, order_id, stored, unkeyed
+from shelfline.llm.frames import freeing_shuffles, id_order, map_groups, order_id, stored, unkeyed
 from shelfline.llm.grouping import NO_CROWD, tiled, with_component_first
 from shelfline.llm.lattice import LatticeTables, unit_vectors, visits
 from shelfline.llm.vector_codes import VectorCodes, may_reach
@@ -170,7 +170,8 @@ def _visits(nodes: DataFrame, matcher: _Matcher, tables: range) -> DataFrame:
 
 def _groups(visitors: DataFrame, cargo: str, tile_rows: int) -> DataFrame:
     carried = visitors.select("node", "copies", "crowd", "slot", "bucket", cargo)
-    groups = tiled(carried, tile_rows, "crowd")
+    with freeing_shuffles(visitors.sparkSession):
+        groups = tiled(carried, tile_rows, "crowd")
     across = (F.col("low_tile") != F.col("high_tile")).alias("across")
     return groups.select("group", "node", "copies", "crowd", "slot", "tile", across, cargo)
 
