@@ -172,35 +172,33 @@ def _groups(visitors: DataFrame, cargo: str, tile_rows: int) -> DataFrame:
     carried = visitors.select("node", "copies", "crowd", "slot", "bucket", cargo)
     with freeing_shuffles(visitors.sparkSession):
         groups = tiled(carried, tile_rows, "crowd")
-    across = (F.col("low_tile") != F.col("high_tile")).alias("across")
-    return groups.select("group", "node", "copies", "crowd", "slot", "tile", across, cargo)
+    across = (F.col("high_tile") != F.col("low_tile")).alias("across")
+    upper = (F.col("tile") != F.col("low_tile")).alias("upper")
+    return groups.select("group", "node", "copies", "crowd", "slot", across, upper, cargo)
 
 
-@dataclass(frozen=True)
-class _Block:
-    """A run of whole groups: its `rows`, and whether each `meets` each of the `residents`."""
-
-    rows: slice
-    residents: np.ndarray
-    meets: np.ndarray
-
-    @classmethod
-    def split(cls, groups: pa.Table) -> Iterator[_Block]:
-        names = ("group", "slot", "crowd", "tile", "across")
-        columns = [groups[name].to_numpy() for name in names]
-        heads, start = np.append(np.flatnonzero(run_heads(columns[0])), len(groups)), 0
-        while start < len(groups):
-            end = heads[np.searchsorted(heads, min(start + BLOCK_ROWS, len(groups)))]
-            group, slot, crowd, tile, across = (column[start:end] for column in columns)
-            residents = np.flatnonzero(slot % PROBES == 0)
-            meets = group[:, None] == group[residents]
-            meets[residents, np.arange(len(residents))] = False
-            if (crowd != NO_CROWD).any():
-                meets &= (crowd[:, None] == NO_CROWD) | (crowd[:, None] != crowd[residents])
-            if across.any():
-                meets &= ~across[:, None] | (tile[:, None] != tile[residents])
-            yield cls(slice(start, end), residents, meets)
-            start = end
+def _blocks(groups: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All meetings in whole groups, as rows of guests, rows of hosts, and which of them meet.
+
+    In a group across two tiles, the guests of each tile meet only the hosts of the other.
+    """
+    names = ("group", "slot", "crowd", "across", "upper")
+    group, slot, crowd, across, upper = (groups[name].to_numpy() for name in names)
+    own_tile = 2 * np.cumsum(run_heads(group), dtype=np.int32) + upper
+    visited_tile = own_tile ^ across
+    visitors, residents = np.argsort(visited_tile), np.flatnonzero(slot % PROBES == 0)
+    residents = residents[np.argsort(own_tile[residents])]
+    wanted, offered, start = visited_tile[visitors], own_tile[residents], 0
+    while start < len(groups):
+        last = wanted[min(start + BLOCK_ROWS, len(groups)) - 1]
+        end = np.searchsorted(wanted, last + 1)
+        low, high = np.searchsorted(offered, (wanted[start], last + 1))
+        guests, hosts = visitors[start:end], residents[low:high]
+        meets = (wanted[start:end, None] == offered[low:high]) & (guests[:, None] != hosts)
+        if (crowd[hosts] != NO_CROWD).any():
+            meets &= (crowd[hosts] == NO_CROWD) | (crowd[guests, None] != crowd[hosts])
+        yield guests, hosts, meets
+        start = end
 
 
 @dataclass(frozen=True)
@@ -226,57 +224,56 @@ class _Matcher:
         """The visits on which a node, as guest or host, meets one that it may link with."""
         points, errors = self.codes.decode(rows["code"].combine_chunks())
         wanted = np.zeros(len(rows), bool)
-        for block in _Block.split(rows):
-            near = may_reach(
-                points[block.rows], errors[block.rows], block.residents, self.threshold
-            )
-            near &= block.meets
-            wanted[block.rows] = near.any(axis=1)
-            wanted[block.rows][block.residents] |= near.any(axis=0)
+        for guests, hosts, meets in _blocks(rows):
+            near = meets & may_reach(points, errors, guests, hosts, self.threshold)
+            wanted[guests] |= near.any(axis=1)
+            wanted[hosts] |= near.any(axis=0)
         return rows.select(["node", "slot"]).filter(wanted)
 
     def link(self, rows: pa.Table) -> pa.Table:
         units = self.units(rows["embedding"].combine_chunks())
         nodes, copies, slots = (rows[name].to_numpy() for name in ("node", "copies", "slot"))
-        links, roots = np.zeros(len(rows), np.int64), nodes.copy()
-        for block in _Block.split(rows):
-            part, residents = block.rows, block.residents
-            close = block.meets & (units[part] @ units[part][residents].T >= self.threshold)
-            self._keep_first_meetings(close, residents, units[part], nodes[part], slots[part])
+        links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows), dtype=np.int32)
+        for guests, hosts, meets in _blocks(rows):
+            close = meets & (units[guests] @ units[hosts].T >= self.threshold)
+            both = np.concatenate((guests, hosts))
+            self._keep_first_meetings(close, units[both], nodes[both], slots[guests] // PROBES)
             if close.any():
-                links[part] = close @ copies[part][residents]
-                links[part][residents] += np.einsum("i,ij->j", copies[part], close)
-                roots[part] = nodes[part][_tree_roots(close, residents)]
-        return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
+                links[guests] += np.einsum("ij,j->i", close, copies[hosts])
+                links[hosts] += np.einsum("ij,i->j", close, copies[guests])
+                _join_close(roots, guests, hosts, close)
+        return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
     def _keep_first_meetings(
-        self,
-        close: np.ndarray,
-        residents: np.ndarray,
-        units: np.ndarray,
-        nodes: np.ndarray,
-        slots: np.ndarray,
+        self, close: np.ndarray, units: np.ndarray, nodes: np.ndarray, own_tables: np.ndarray
     ) -> None:
-        """Clears the pairs that met before. A table is decoded only for the rows still in doubt."""
-        own_tables, cells = slots // PROBES, np.zeros((len(units), PROBES), np.int64)
+        """Clears the pairs that met before. A table is decoded only for the rows still in doubt.
+
+        `units` and `nodes` list the guests and then the hosts, and `own_tables` the guests.
+        """
+        hosts = np.arange(len(close), len(units))
+        cells = np.zeros((len(units), PROBES), np.min_scalar_type(len(units) * PROBES))
         for table in range(own_tables.max() + 1):
             doubtful = np.flatnonzero((own_tables >= table) & close.any(axis=1))
             if not len(doubtful):
                 break
-            needed = np.union1d(doubtful, residents[close[doubtful].any(axis=0)])
-            cells[needed], guests = self.tables.cells(units[needed], table), doubtful[:, None]
-            earlier = own_tables[guests] > table
-            # Where each visits the other in its own table, the visit of the smaller node counts.
-            met = visits(cells, residents, guests) & (earlier | (nodes[residents] < nodes[guests]))
-            if earlier.any():
-                met |= earlier & visits(cells, guests, residents)
-            close[doubtful] &= ~met
-
-
-def _tree_roots(close: np.ndarray, residents: np.ndarray) -> np.ndarray:
-    """The first row of each row's component. One link per row leaves few pairs to be listed."""
-    roots, linked = np.arange(len(close)), np.flatnonzero(close.any(axis=1))
-    join_trees(roots, linked, residents[close.argmax(axis=1)[linked]])
-    guests, hosts = np.nonzero(close & (roots[:, None] != roots[residents]))
-    join_trees(roots, guests, residents[hosts])
-    return roots
+            needed = np.concatenate((doubtful, hosts[close[doubtful].any(axis=0)]))
+            # Short numbers compare much faster than the cells' keys.
+            keys = self.tables.cells(units[needed], table)
+            cells[needed] = np.searchsorted(np.sort(keys, axis=None), keys)
+            past, present = doubtful[own_tables[doubtful] > table], own_tables == table
+            guests = past[:, None]
+            close[past] &= ~(visits(cells, guests, hosts) | visits(cells, hosts, guests))
+            # Where each visits the other, the visit of the smaller node counts.
+            guests = np.argwhere(present)
+            close[present] &= ~(visits(cells, hosts, guests) & (nodes[hosts] < nodes[guests]))
+
+
+def _join_close(
+    roots: np.ndarray, guests: np.ndarray, hosts: np.ndarray, close: np.ndarray
+) -> None:
+    """Joins the trees of all close pairs. After one link per guest, few are left to be listed."""
+    linked = close.any(axis=1)
+    join_trees(roots, guests[linked], hosts[close.argmax(axis=1)[linked]])
+    left, right = np.nonzero(close & (roots[guests, None] != roots[hosts]))
+    join_trees(roots, guests[left], hosts[right])

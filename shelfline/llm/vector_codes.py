@@ -63,12 +63,12 @@ class VectorCodes:
 
 
 def may_reach(
-    points: np.ndarray, errors: np.ndarray, others: np.ndarray, threshold: float
+    points: np.ndarray, errors: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
 ) -> np.ndarray:
-    """Whether the vector of each point can have a cosine of `threshold` with each of `others`,
-    which are indexes of points."""
-    reach = errors + np.float32(np.sqrt(2 - 2 * threshold) / 2)
-    return points @ points[others].T >= 1 - MARGIN - (reach[:, None] + reach[others]) ** 2 / 2
+    """Whether each of the `left` rows can have a cosine of `threshold` with each of the `right`."""
+    radii = errors + np.float32(np.sqrt(2 - 2 * threshold) / 2)
+    least = 1 - MARGIN - (radii[left, None] + radii[right]) ** 2 / 2
+    return points[left] @ points[right].T >= least
 
 
 def _points(levels: np.ndarray) -> np.ndarray:

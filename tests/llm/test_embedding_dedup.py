@@ -53,8 +53,8 @@ def test_recall_holds_when_the_tables_are_planned_for_a_large_corpus():
 
 def left_open(units: np.ndarray, threshold: float) -> np.ndarray:
     codes = VectorCodes.draw(units.shape[1], seed=0)
-    sliced = codes.encode(np.vstack((-units[:1], units)))[1:]
-    return may_reach(*codes.decode(sliced), np.arange(len(units)), threshold)
+    sliced, rows = codes.encode(np.vstack((-units[:1], units)))[1:], np.arange(len(units))
+    return may_reach(*codes.decode(sliced), rows, rows, threshold)
 
 
 @pytest.mark.parametrize("dimension", [1, 2, 7, 64, 769])
