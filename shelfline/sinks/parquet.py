@@ -19,6 +19,8 @@ from shelfline.sinks.drafts import DRAFT_SCHEMA, Drafts
 from shelfline.storage import join_path, path_below, task_folder
 
 FOLDER, SOURCE, CHECKSUM = "_folder", "_source", "_checksum"
+# How much of its rows a task holds in order to bring those of each folder together.
+GROUPING_BYTES = 8 << 20
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -60,14 +62,17 @@ def write_drafts(
 
     Spark's own writer can only name folders `column=value`, so the tasks write through Arrow, one
     file per task, folder and `source`. `reshape` may give the rows of each source other columns.
+
+    Rows are grouped in memory, `GROUPING_BYTES` at a time, and never spilled. A folder whose rows
+    lie further apart than that gets several files; sort such an input first to have fewer.
     """
-    target, run = task_folder(rows.sparkSession, root), new_id()
+    target, run, limit = task_folder(rows.sparkSession, root), new_id(), GROUPING_BYTES
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = target.open()
         placed = (
             (relative, origin, piece)
-            for batch in batches
+            for batch in _grouped(batches, limit)
             for relative, of_folder in runs_of(batch, FOLDER)
             for origin, piece in runs_of(of_folder, SOURCE)
         )
@@ -91,8 +96,30 @@ def write_drafts(
         SOURCE: F.lit("") if source is None else source,
         CHECKSUM: F.xxhash64(*hashable),
     }
-    ordered = rows.withColumns(placing).sortWithinPartitions(FOLDER, SOURCE)
-    return ordered.mapInArrow(write, DRAFT_SCHEMA)
+    return rows.withColumns(placing).mapInArrow(write, DRAFT_SCHEMA)
+
+
+def _grouped(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows in stretches of about `limit` bytes, each grouped by folder and source.
+
+    Groups keep the order in which they appear, so one that runs into the next stretch stays whole.
+    """
+
+    def grouped(stretch: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(stretch)
+        stretch.clear()
+        codes = [pc.dictionary_encode(rows[name], "encode").indices for name in (FOLDER, SOURCE)]
+        order = [(FOLDER, "ascending"), (SOURCE, "ascending")]
+        return rows.take(pc.sort_indices(pa.record_batch(codes, [FOLDER, SOURCE]), order))
+
+    stretch, size = [], 0
+    for batch in batches:
+        stretch.append(batch)
+        if (size := size + batch.nbytes) >= limit:
+            yield grouped(stretch)
+            size = 0
+    if stretch:
+        yield grouped(stretch)
 
 
 def runs_of(batch: pa.RecordBatch, name: str) -> Iterator[tuple[str, pa.RecordBatch]]:
