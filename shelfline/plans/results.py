@@ -18,7 +18,7 @@ from shelfline.plans.loading import Rejections
 from shelfline.schemas import WarehouseTable, column_names
 from shelfline.sinks.typed_fields import RESERVED_NAMES, field_name
 from shelfline.sinks.warehouse import Warehouse
-from shelfline.sources.curated import scan_folders
+from shelfline.sources.curated import scan_text_column
 from shelfline.sources.footers import scans_by_footer
 
 ROW_COUNTS = {PRODUCT: "product_rows", FLAG: "flag_rows", REVIEW: "review_rows"}
@@ -47,7 +47,7 @@ def rows_per_group(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def rows_per_folder(spark: SparkSession, root: str) -> DataFrame:
     """Rows and distinct names of every per-snapshot folder below `root`."""
-    rows = scan_folders(spark, root, [""], "goodsname string")
+    rows = scan_text_column(spark, root, "goodsname")
     kind = F.regexp_extract("folder", rf"(?:\A|/)pp_[^/]*_({'|'.join(KINDS)})\z", 1)
     return (
         rows.withColumn("kind", kind)

@@ -102,11 +102,16 @@ class Listing:
         body = F.make_valid_utf8(F.col("content").cast("string"))
         return fetched.withColumn("body", body).drop("content")
 
-    def fetch(self, read: Callable[[FileSystem, str], bytes], total_bytes: int = 0) -> DataFrame:
-        """The files with the `content` that `read` gets from each, in tasks of even size."""
-        root, cost = self.root, total_bytes + OPEN_BYTES * self.count
+    def dealt(self, total_bytes: int = 0) -> DataFrame:
+        """The files in tasks of even size, for reading `total_bytes` from them."""
+        cost = total_bytes + OPEN_BYTES * self.count
         cores = self.files.sparkSession.sparkContext.defaultParallelism
         tasks = max(ceil(cost / MAX_TASK_BYTES), min(cost // MIN_TASK_BYTES, cores), 1)
+        return self.files.repartition(tasks, "path")
+
+    def fetch(self, read: Callable[[FileSystem, str], bytes], total_bytes: int = 0) -> DataFrame:
+        """The files with the `content` that `read` gets from each, in tasks of even size."""
+        root = self.root
 
         def fetch_files(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             system, base = root.open()
@@ -118,7 +123,7 @@ class Listing:
                         yield pa.array(pool.map(partial(read, system), located), pa.binary())
 
         content = F.arrow_udf(fetch_files, "binary")("path", "bytes")
-        return self.files.repartition(tasks, "path").withColumn("content", content)
+        return self.dealt(total_bytes).withColumn("content", content)
 
 
 def _read_whole(system: FileSystem, path: str) -> bytes:
