@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,16 +72,22 @@ def file_field_values(spark: SparkSession, root: str) -> DataFrame:
             exact_text(column(name), data_type).alias("value"),
         )
 
-    parts, known = [spark.createDataFrame([], FIELD_VALUES_SCHEMA)], column_names(PRODUCT)
+    parts = [spark.createDataFrame([], FIELD_VALUES_SCHEMA)]
+    known = {*column_names(PRODUCT), *RESERVED_NAMES}
     spelled = F.filter(F.map_keys(EXTRA_TYPES), lambda field: F.lower(field) == F.col("name"))
-    is_product = F.col("_metadata.file_path").rlike(rf"_{PRODUCT}/[^/]*\z")
-    for scan in scans_by_footer(spark, [root], recursiveFileLookup=True):
-        unknown = [f for f in scan.schema if f.name not in (*known, *RESERVED_NAMES)]
-        if unknown and {"goodsname", EXTRA_TYPES} <= set(scan.columns):
-            values = F.inline(F.array(*(described(f.name, f.dataType) for f in unknown)))
-            rows = scan.where(is_product).select("source_path", "goodsname", EXTRA_TYPES, values)
-            field = F.explode(spelled).alias("field")
-            parts.append(rows.select(_path(), "goodsname", field, "data_type", "value"))
+    is_product = F.col("path").rlike(rf"_{PRODUCT}/[^/]*\z")
+
+    def has_unknown(names: Collection[str]) -> bool:
+        return {"goodsname", EXTRA_TYPES} <= set(names) and not set(names) <= known
+
+    for scan in scans_by_footer(
+        spark, [root], where=is_product, having=has_unknown, recursiveFileLookup=True
+    ):
+        unknown = [f for f in scan.schema if f.name not in known]
+        values = F.inline(F.array(*(described(f.name, f.dataType) for f in unknown)))
+        rows = scan.select("source_path", "goodsname", EXTRA_TYPES, values)
+        field = F.explode(spelled).alias("field")
+        parts.append(rows.select(_path(), "goodsname", field, "data_type", "value"))
     return union_all(parts)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 import pyarrow.compute as pc
@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,22 +49,32 @@ def scans_by_footer(
     spark: SparkSession,
     paths: Sequence[str],
     columns: Collection[str] | None = None,
+    where: Column | None = None,
+    having: Callable[[Collection[str]], bool] = lambda names: True,
     **options: object,
 ) -> list[DataFrame]:
     """Like `agreeing_scans`, with every file read in exactly the types that it was written in.
 
     Tasks list the files and read their footers, but no rows. The Spark driver gets each distinct
-    schema once, and the names of the files, which it needs for any scan.
+    schema once, and the names of the files, which it needs for any scan. It never hears of those
+    whose `path` fails `where`, or whose column names fail `having`.
     """
     root, patterns = Storage(spark, paths[0]).below_top(paths)
     describe = partial(_footer, wanted=columns and {name.lower() for name in columns})
-    described = list_files(spark, root, patterns, DATA_FILES).fetch(describe).where("bytes > 0")
+    listing = list_files(spark, root, patterns, DATA_FILES)
+    if where is not None:
+        listing = listing.narrowed(listing.files.where(where))
+    described = listing.fetch(describe).where("bytes > 0")
     footers = checkpointed(described.select("path", "content", F.sha1("content").alias("schema")))
     distinct = footers.groupBy("schema").agg(F.min(F.struct("path", "content")).alias("sample"))
     found = collect_few(distinct, "Parquet schemas", MAX_SCHEMAS)
     samples = dict(sorted(found, key=lambda row: row.sample.path))
     schemas = {digest: json.loads(sample.content) for digest, sample in samples.items()}
+    schemas = {digest: schema for digest, schema in schemas.items() if having(schema)}
     names = {name.lower(): name for schema in reversed(schemas.values()) for name in schema}
+    if len(schemas) < len(samples):
+        chosen = spark.createDataFrame([(digest,) for digest in schemas], "schema string")
+        footers = footers.join(F.broadcast(chosen), "schema", "left_semi")
     files = footers.select("path", "schema").toArrow()
 
     def located(path: str) -> str:
