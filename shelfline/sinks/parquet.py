@@ -21,6 +21,7 @@ from shelfline.storage import join_path, path_below, task_folder
 FOLDER, SOURCE, CHECKSUM = "_folder", "_source", "_checksum"
 # How much of its rows a task holds in order to bring those of each folder together.
 GROUPING_BYTES = 8 << 20
+LONG_TEXTS = ("detail", "ingredients", "body")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -144,7 +145,11 @@ def _write_file(
 
     pairs = ((batch[CHECKSUM], stored(batch)) for batch in batches)
     first, written, sums = next(pairs), 0, []
-    with pq.ParquetWriter(path, first[1].schema, filesystem=system, store_schema=False) as writer:
+    # The least and greatest of long texts would fill much of a small file, and skip none.
+    ranged = [field.name for field in first[1].schema if field.name not in LONG_TEXTS]
+    with pq.ParquetWriter(
+        path, first[1].schema, filesystem=system, store_schema=False, write_statistics=ranged
+    ) as writer:
         for checksums, batch in itertools.chain([first], pairs):
             writer.write_batch(batch)
             written += len(batch)
