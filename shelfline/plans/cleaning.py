@@ -25,7 +25,7 @@ from shelfline.config import (
 from shelfline.functions.paths import directory_of, feed_of, file_name, name_date, run_dates
 from shelfline.operators import snapshots
 from shelfline.operators.normalize import Tables, normalize_feeds, normalize_snapshots
-from shelfline.session import cached, collect_few
+from shelfline.session import cached, collect_few, small_arrow_batches
 from shelfline.sinks.batches import MAX_PARTITIONS
 from shelfline.sinks.layouts import FILES, DatedTables, Layout, SnapshotFolders
 from shelfline.sources import raw
@@ -61,7 +61,7 @@ def clean_files(
     An unusable file is set aside in `files` and stops no other. Unknown fields, however many,
     come with the types that their own file gives them, and either layout stores them as columns.
     """
-    with cached(snapshots.split_files(files)) as split:
+    with small_arrow_batches(files.sparkSession), cached(snapshots.split_files(files)) as split:
         handled = snapshots.files_of(split)
         largest, *counts = handled.agg(
             F.coalesce(F.max("records"), F.lit(0)),
