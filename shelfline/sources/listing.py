@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, batched, chain, groupby
 from math import ceil
 
 import pyarrow as pa
@@ -39,6 +39,7 @@ from shelfline.storage import (
 log = logging.getLogger(__name__)
 
 FOLDERS_PER_TASK = 64
+ENTRIES_PER_BATCH = 4096
 FETCH_THREADS = 8
 # A task fetches at least and at most about so many bytes. Opening a file counts as the third.
 MIN_TASK_BYTES, MAX_TASK_BYTES, OPEN_BYTES = 1 << 20, 32 << 20, 16 << 10
@@ -176,7 +177,7 @@ def _landed_at(name: str) -> Column:
     return F.col(name).cast("timestamp_ntz").alias("landed_at")
 
 
-def _entries(rows: list[dict]) -> pa.RecordBatch:
+def _entries(rows: Sequence[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, ENTRY_TYPE))
 
 
@@ -187,9 +188,9 @@ def _walk(
     system, base = root.open()
     wanted = glob_regex(search.name_glob).fullmatch
     todo = deque(folder for batch in batches for folder in batch.to_pylist())
-    allowance = len(todo) + extra_folders
+    allowance, files = len(todo) + extra_folders, []
     while todo and allowance:
-        folder, files, allowance = todo.popleft(), [], allowance - 1
+        folder, allowance = todo.popleft(), allowance - 1
         segment, *rest = folder["rest"] or [None]
         for entry in _matches(system, join_path(base, folder["path"]) or "/", segment):
             name = entry.base_name
@@ -199,9 +200,10 @@ def _walk(
             elif entry.is_file and not rest and wanted(name):
                 if search.work_files or segment == name or not MARKER_NAME.fullmatch(name):
                     files.append({"path": path, "bytes": entry.size, "modified": entry.mtime})
-        if files:
-            yield _entries(files)
-    yield _entries(list(todo))
+            if len(files) == ENTRIES_PER_BATCH:
+                yield _entries(files)
+                files = []
+    yield from map(_entries, batched(chain(files, todo), ENTRIES_PER_BATCH))
 
 
 def _matches(system: FileSystem, directory: str, segment: str | None) -> list[FileInfo]:
