@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from functools import partial
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
@@ -14,14 +15,30 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfline.operators.evolution import agreeing_groups
 from shelfline.session import checkpointed, collect_few, run_together
-from shelfline.sources.listing import Search, list_files
-from shelfline.storage import Storage, escape_glob, join_path
+from shelfline.sources.listing import BATCH_BYTES, Listing, Search, list_files
+from shelfline.storage import Storage, escape_glob, join_path, literal_of, task_folder
 
 MAX_SCHEMAS = 100_000
 DATA_FILES = Search(name_glob="[^_.]*")
+# Beyond so many paths Spark's reader starts a task for each, just to list it.
+MANY_FILES = 32
+SMALL_FILE_BYTES, ROWS_PER_PIECE, PIECES_PER_BATCH = 4 << 20, 4096, 64
+#: The footer types that Arrow and Spark's reader read alike.
+PLAIN_TYPES = {
+    "string": T.StringType(),
+    "large_string": T.StringType(),
+    "bool": T.BooleanType(),
+    "int8": T.ByteType(),
+    "int16": T.ShortType(),
+    "int32": T.IntegerType(),
+    "int64": T.LongType(),
+    "float": T.FloatType(),
+    "double": T.DoubleType(),
+}
 
 
 def agreeing_scans(
@@ -45,6 +62,22 @@ def agreeing_scans(
     return scans_by_footer(spark, paths, columns, **options)
 
 
+def glob_scans(spark: SparkSession, glob: str, columns: Collection[str]) -> list[DataFrame]:
+    """Like `agreeing_scans`, for one path that may match a great many folders of small files.
+
+    Tasks list those files and read them, so that they cost the Spark driver nothing each. Spark's
+    reader keeps what it is better at: few or large files, partition folders and richer types.
+    """
+    root, (pattern,) = Storage(spark, glob).below_top([glob])
+    if literal_of(glob) is None and "{" not in glob and task_folder(spark, root).is_reachable():
+        listing = list_files(spark, root, [pattern], DATA_FILES)
+        nested = F.size(F.split("path", "/")) > len(pattern.split("/")) + 1
+        suits = listing.count > MANY_FILES and listing.size < SMALL_FILE_BYTES * listing.count
+        if suits and listing.files.where(nested).isEmpty():
+            return _scans(spark, root, listing, columns, in_tasks=True)
+    return agreeing_scans(spark, [glob], columns)
+
+
 def scans_by_footer(
     spark: SparkSession,
     paths: Sequence[str],
@@ -60,27 +93,58 @@ def scans_by_footer(
     whose `path` fails `where`, or whose column names fail `having`.
     """
     root, patterns = Storage(spark, paths[0]).below_top(paths)
-    describe = partial(_footer, wanted=columns and {name.lower() for name in columns})
     listing = list_files(spark, root, patterns, DATA_FILES)
     if where is not None:
         listing = listing.narrowed(listing.files.where(where))
+    return _scans(spark, root, listing, columns, having, **options)
+
+
+def _scans(
+    spark: SparkSession,
+    root: str,
+    listing: Listing,
+    columns: Collection[str] | None,
+    having: Callable[[Collection[str]], bool] = lambda names: True,
+    in_tasks: bool = False,
+    **options: object,
+) -> list[DataFrame]:
+    """With `in_tasks`, files that have only `PLAIN_TYPES` are not handed to Spark's reader."""
+    describe = partial(_footer, wanted=columns and {name.lower() for name in columns})
     described = listing.fetch(describe).where("bytes > 0")
-    footers = checkpointed(described.select("path", "content", F.sha1("content").alias("schema")))
+    digest = F.sha1("content").alias("schema")
+    footers = checkpointed(described.select("path", "bytes", "content", digest))
     distinct = footers.groupBy("schema").agg(F.min(F.struct("path", "content")).alias("sample"))
     found = collect_few(distinct, "Parquet schemas", MAX_SCHEMAS)
     samples = dict(sorted(found, key=lambda row: row.sample.path))
     schemas = {digest: json.loads(sample.content) for digest, sample in samples.items()}
     schemas = {digest: schema for digest, schema in schemas.items() if having(schema)}
     names = {name.lower(): name for schema in reversed(schemas.values()) for name in schema}
-    if len(schemas) < len(samples):
-        chosen = spark.createDataFrame([(digest,) for digest in schemas], "schema string")
-        footers = footers.join(F.broadcast(chosen), "schema", "left_semi")
-    files = footers.select("path", "schema").toArrow()
+    lowered = {d: {name.lower(): kind for name, kind in s.items()} for d, s in schemas.items()}
+
+    def files_of(digests: Collection[str]) -> DataFrame:
+        if len(digests) == len(samples):
+            return footers
+        chosen = spark.createDataFrame(pa.table({"schema": pa.array(list(digests), pa.string())}))
+        return footers.join(F.broadcast(chosen), "schema", "left_semi")
+
+    def is_plain(digest: str) -> bool:
+        return bool(schemas[digest]) and set(schemas[digest].values()) <= set(PLAIN_TYPES)
+
+    def read(types: Mapping[str, str], digests: list[str]) -> DataFrame:
+        fields = [T.StructField(names[name], PLAIN_TYPES[kind]) for name, kind in types.items()]
+        own = listing.narrowed(files_of(digests).select("path", "bytes"))
+        return read_in_tasks(own, T.StructType(fields))
+
+    plain = {digest: lowered.pop(digest) for digest in schemas if in_tasks and is_plain(digest)}
+    reads = run_together(spark, (partial(read, *group) for group in agreeing_groups(plain)))
+    if not lowered:
+        return reads
+    files = files_of(lowered).select("path", "schema").toArrow()
 
     def located(path: str) -> str:
         return escape_glob(join_path(root, path))
 
-    spark_types = _spark_types(spark, {located(samples[d].path): schemas[d] for d in schemas})
+    spark_types = _spark_types(spark, {located(samples[d].path): schemas[d] for d in lowered})
 
     def scan(types: Mapping[str, str], digests: list[str]) -> DataFrame:
         fields = [T.StructField(names[name], spark_types[kind]) for name, kind in types.items()]
@@ -88,8 +152,44 @@ def scans_by_footer(
         reader = spark.read.options(**options).schema(T.StructType(fields))
         return reader.parquet(*map(located, own))
 
-    lowered = {d: {name.lower(): kind for name, kind in s.items()} for d, s in schemas.items()}
-    return run_together(spark, (partial(scan, *group) for group in agreeing_groups(lowered)))
+    scans = run_together(spark, (partial(scan, *group) for group in agreeing_groups(lowered)))
+    return [*reads, *scans]
+
+
+def read_in_tasks(listing: Listing, schema: T.StructType) -> DataFrame:
+    """The listed Parquet files' columns in `schema`, whatever their case; null if one is absent."""
+    target, wanted = listing.root, to_arrow_schema(schema)
+    fields = [(field.name.lower(), field.type) for field in wanted]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = target.open()
+
+        def pieces(path: str) -> Iterator[pa.RecordBatch]:
+            with system.open_input_file(join_path(base, path)) as stream:
+                file = pq.ParquetFile(stream)
+                own = {name.lower(): name for name in file.schema_arrow.names}
+                found = [own[name] for name, _ in fields if name in own]
+                for rows in file.iter_batches(ROWS_PER_PIECE, columns=found, use_threads=False):
+                    values = [
+                        rows[own[name]] if name in own else pa.nulls(len(rows), kind)
+                        for name, kind in fields
+                    ]
+                    yield pa.RecordBatch.from_arrays(values, schema=wanted)
+
+        few, size = [], 0
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            for piece in pieces(path):
+                few.append(piece)
+                size += piece.get_total_buffer_size()
+                if size >= BATCH_BYTES or len(few) == PIECES_PER_BATCH:
+                    yield pa.concat_batches(few)
+                    few, size = [], 0
+        if few:
+            yield pa.concat_batches(few)
+
+    # Neighbouring folders hold like rows, which take less room where they are written together.
+    files = listing.files.select("path").repartitionByRange(listing.tasks(listing.size), "path")
+    return files.sortWithinPartitions("path").mapInArrow(read, schema)
 
 
 def _footer(system: FileSystem, path: str, wanted: Collection[str] | None) -> bytes:

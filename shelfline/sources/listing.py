@@ -103,12 +103,15 @@ class Listing:
         body = F.make_valid_utf8(F.col("content").cast("string"))
         return fetched.withColumn("body", body).drop("content")
 
-    def dealt(self, total_bytes: int = 0) -> DataFrame:
-        """The files in tasks of even size, for reading `total_bytes` from them."""
+    def tasks(self, total_bytes: int = 0) -> int:
+        """How many tasks should read `total_bytes` from the files."""
         cost = total_bytes + OPEN_BYTES * self.count
         cores = self.files.sparkSession.sparkContext.defaultParallelism
-        tasks = max(ceil(cost / MAX_TASK_BYTES), min(cost // MIN_TASK_BYTES, cores), 1)
-        return self.files.repartition(tasks, "path")
+        return max(ceil(cost / MAX_TASK_BYTES), min(cost // MIN_TASK_BYTES, cores), 1)
+
+    def dealt(self, total_bytes: int = 0) -> DataFrame:
+        """The files in tasks of even size, for reading `total_bytes` from them."""
+        return self.files.repartition(self.tasks(total_bytes), "path")
 
     def fetch(self, read: Callable[[FileSystem, str], bytes], total_bytes: int = 0) -> DataFrame:
         """The files with the `content` that `read` gets from each, in tasks of even size."""
