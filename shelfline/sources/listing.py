@@ -9,9 +9,10 @@ pass deals them out again. Jobs then filter that table, and fetch only the files
 from __future__ import annotations
 
 import logging
+import os
 import re
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import partial
@@ -19,7 +20,7 @@ from itertools import accumulate, batched, chain, groupby
 from math import ceil
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -209,12 +210,21 @@ def _walk(
     yield from map(_entries, batched(chain(files, todo), ENTRIES_PER_BATCH))
 
 
-def _matches(system: FileSystem, directory: str, segment: str | None) -> list[FileInfo]:
+def _matches(system: FileSystem, directory: str, segment: str | None) -> Iterable[FileInfo]:
     if segment and (name := literal_of(segment)):
         return [system.get_file_info(join_path(directory, name))]
-    entries = system.get_file_info(FileSelector(directory, allow_not_found=True))
     matches = glob_regex(segment or "*").fullmatch
-    return [entry for entry in entries if matches(entry.base_name)]
+    return (entry for entry in _contents(system, directory) if matches(entry.base_name))
+
+
+def _contents(system: FileSystem, directory: str) -> Iterator[FileInfo]:
+    """What lies in a directory. Arrow gives it all at once, so a mounted one is read in pieces."""
+    if isinstance(system, LocalFileSystem) and os.path.isdir(directory.encode()):
+        with os.scandir(directory.encode()) as found:
+            for few in batched(found, ENTRIES_PER_BATCH):
+                yield from system.get_file_info([entry.path.decode() for entry in few])
+    else:
+        yield from system.get_file_info(FileSelector(directory, allow_not_found=True))
 
 
 def _list_with_spark(

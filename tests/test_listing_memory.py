@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pyarrow as pa
 
 from shelfline.sources import listing
@@ -19,3 +21,33 @@ def test_a_large_directory_is_returned_in_pieces(tmp_path):
     assert max(map(len, pieces)) < FILES / 2
     found = sorted(path for piece in pieces for path in piece["path"].to_pylist())
     assert found == sorted([*(f"{number}.json" for number in range(FILES)), "later"])
+
+
+def test_finding_one_file_takes_no_more_memory_in_a_larger_directory(tmp_path):
+    def peak_bytes(files: int) -> int:
+        folder = tmp_path / str(files)
+        folder.mkdir()
+        for number in range(files):
+            (folder / f"{number}.json").touch()
+        top = pa.RecordBatch.from_pylist([{"path": "", "rest": []}])
+        search = listing.Search(name_glob="7.*")
+        walk = listing._walk([top], TaskFolder(f"file:{folder}"), search, 0)
+        tracemalloc.start()
+        try:
+            assert [piece["path"].to_pylist() for piece in walk] == [["7.json"]]
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(4 * FILES) < 1.5 * peak_bytes(FILES)
+
+
+def test_links_are_followed_and_broken_ones_passed_over(tmp_path):
+    (tmp_path / "스킨케어").mkdir()
+    (tmp_path / "스킨케어" / "a.json").write_text("[]")
+    (tmp_path / "linked").symlink_to(tmp_path / "스킨케어")
+    (tmp_path / "broken.json").symlink_to(tmp_path / "nowhere")
+    tops = pa.RecordBatch.from_pylist([{"path": path, "rest": []} for path in ("", "absent")])
+    pieces = listing._walk([tops], TaskFolder(f"file:{tmp_path}"), listing.Search(), 2)
+    found = {entry["path"]: entry["bytes"] for piece in pieces for entry in piece.to_pylist()}
+    assert found == {"스킨케어/a.json": 2, "linked/a.json": 2}
